@@ -1,0 +1,145 @@
+"""The recommendation runs: the two-stage cascade, stage by stage or as a whole, and the single-model run."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from cartcast.concurrency import together
+from cartcast.operators.blending import ENSEMBLE_MODELS, blend, require_models, stack_predictions
+from cartcast.operators.events import IDS, PAIR
+from cartcast.operators.scoring import cascade_prefilter, ensemble_mean, model_predictions, score_gate, tested_features
+from cartcast.operators.selection import Budget, Grid, NothingSelected, best_threshold
+from cartcast.plans.feature_store import FeatureStore
+from cartcast.sources.inputs import Inputs
+from cartcast.sources.models import Ensemble, load_ensemble
+from cartcast.sources.store import TableFolder, clustered, materialize
+from cartcast.sources.text import write_recommendations
+
+SURVIVORS = "survivors"
+PREDICTIONS = "predictions"
+
+
+@dataclass(frozen=True)
+class Cascade:
+    """A few models gate all candidates; all models score the survivors; a threshold fits them to the budget."""
+
+    prefilter: Sequence[int] = range(5)
+    models: Sequence[int] = ENSEMBLE_MODELS
+    gate: float = 2.0
+    budget: Budget = 38_000
+    grid: Grid = Grid(500, 2500, 500)
+
+
+@dataclass(frozen=True)
+class SingleModel:
+    """One model scores all candidates; those above the gate are fitted to the budget."""
+
+    model: int = 50
+    gate: float = 1.3
+    budget: Budget = 33_000
+    grid: Grid = Grid(0, 1000, 100)
+
+
+def cascade_scores(matrix: DataFrame, ensemble: Ensemble, cascade: Cascade = Cascade()) -> DataFrame:
+    """The survivors' blended scores in one pass over a matrix, with nothing saved on the way."""
+    survivors = cascade_prefilter(matrix, ensemble.only(cascade.prefilter), cascade.gate)
+    return ensemble_mean(survivors, ensemble.only(cascade.models), PAIR)
+
+
+def single_model_scores(matrix: DataFrame, ensemble: Ensemble, run: SingleModel = SingleModel()) -> DataFrame:
+    """The pairs that the one model scores above its gate."""
+    return score_gate(ensemble_mean(matrix, ensemble.only([run.model]), PAIR), run.gate)
+
+
+class CascadeStages:
+    """The two scoring stages. Each keeps its output beside the feature tables and builds what it needs first."""
+
+    def __init__(self, features: FeatureStore, ensemble: Ensemble, cascade: Cascade = Cascade()):
+        self.features = features
+        self.ensemble = ensemble
+        self.cascade = cascade
+        self._folder = features.folder
+        self._prefilter = ensemble.only(cascade.prefilter)
+        self._stamp = f"{features.stamp};{self._prefilter.digest()};{cascade.gate}"
+
+    def survivors(self) -> DataFrame:
+        """The candidates that pass the gate, with their ids and manifest features but no scores."""
+
+        def prefilter() -> DataFrame:
+            matrix = self.features.matrix(self.ensemble.manifest)
+            return cascade_prefilter(matrix, self._prefilter, self.cascade.gate).drop("score")
+
+        return self._folder.ensure(SURVIVORS, prefilter, stamp=self._stamp)
+
+    def prefilter_scores(self) -> DataFrame:
+        """The survivors' ids with the score that let them through."""
+        return ensemble_mean(self.survivors(), self._prefilter, IDS).withColumnRenamed("score", "prefilter_score")
+
+    def predictions(self) -> DataFrame:
+        """Every model's score for every survivor, from one pass, stored with one partition per model."""
+        models = self.ensemble.only(self.cascade.models)
+
+        def score() -> DataFrame:
+            return clustered(model_predictions(self.survivors(), models), "model_no")
+
+        stored = self._folder.ensure(PREDICTIONS, score, "model_no", f"{self._stamp};{models.digest()}")
+        return stored.select("model_no", *PAIR, "score")
+
+    def rescore(self, model: int) -> DataFrame:
+        """Replace the predictions of one model and return those of all models scored so far."""
+        rows = model_predictions(self.survivors(), self.ensemble.only([model]))
+        self._folder.write_partition(PREDICTIONS, rows, "model_no", model)
+        return self._folder.load(PREDICTIONS).select("model_no", *PAIR, "score")
+
+
+def publish(scores: DataFrame, budget: Budget, grid: Grid, destinations: Sequence[str]) -> DataFrame:
+    """Select from stored scores and write the pairs to each destination. Fails, writing nothing, if there are none."""
+    cutoff = best_threshold(scores, budget, grid)
+    if not cutoff.selected:
+        raise NothingSelected(f"no pair scores above the threshold {cutoff.threshold}")
+    selected = cutoff.apply(scores)
+    write_recommendations(clustered(selected.select(*PAIR), *PAIR).sortWithinPartitions(*PAIR), destinations)
+    return selected
+
+
+def blend_and_select(
+    predictions: DataFrame | Mapping[int, DataFrame], destinations: Sequence[str], cascade: Cascade = Cascade()
+) -> DataFrame:
+    """The last stage, from stacked predictions or from one table per model number."""
+    stacked = stack_predictions(predictions) if isinstance(predictions, Mapping) else predictions
+    _, scores = together(
+        stacked.sparkSession,
+        lambda: require_models(stacked, cascade.models),
+        lambda: materialize(blend(stacked, cascade.models)),
+    )
+    return publish(scores, cascade.budget, cascade.grid, destinations)
+
+
+def recommend(
+    inputs: Inputs,
+    work: TableFolder,
+    destinations: Sequence[str],
+    as_of: date,
+    cascade: Cascade = Cascade(),
+    ensemble: Ensemble | None = None,
+) -> DataFrame:
+    """The nightly run, from the log to the result files. The models are those in ``inputs`` unless given.
+
+    The models are checked before any data is read. Each stage is saved in ``work``; a failure stops the later ones,
+    and calling this again resumes after the last that finished.
+    """
+    ensemble = ensemble or load_ensemble(inputs, sorted({*cascade.prefilter, *cascade.models}))
+    stages = CascadeStages(FeatureStore(work.child("features"), as_of, inputs, work), ensemble, cascade)
+    if stages.survivors().isEmpty():
+        raise NothingSelected(f"no candidate passes the gate of {cascade.gate}")
+    return blend_and_select(stages.predictions(), destinations, cascade)
+
+
+def recommend_single_model(
+    features: FeatureStore, ensemble: Ensemble, destinations: Sequence[str], run: SingleModel = SingleModel()
+) -> DataFrame:
+    """The stand-alone run: score the stored features with one model and write the result files."""
+    matrix = features.matrix(tested_features(ensemble.only([run.model])))
+    return publish(materialize(single_model_scores(matrix, ensemble, run)), run.budget, run.grid, destinations)
