@@ -105,7 +105,7 @@ def precision_recall_curve(scores: DataFrame, purchases: DataFrame, grid: Grid =
 
 
 def backtest_models(labelled_days: Mapping[date, DataFrame], ensemble: Ensemble) -> DataFrame:
-    """How well each model ranks each day's purchases among that day's candidates, from labelled matrices."""
+    """How well each model ranks each day's purchases among that day's candidates, from labelled vectors."""
     days = reduce(DataFrame.unionByName, (rows.withColumn("as_of", F.lit(day)) for day, rows in labelled_days.items()))
     keys = ["as_of", "model_no"]
     measured = roc_auc(model_predictions(days, ensemble, ["as_of", "label"]), keys)

@@ -81,11 +81,11 @@ def feature_drift(train: DataFrame, test: DataFrame, names: Sequence[str]) -> Da
     return _per_feature(summary.join(distances, "slot", "left"), names)
 
 
-def feature_quantiles(matrix: DataFrame, names: Sequence[str], accuracy: int = 1000) -> DataFrame:
-    """The nine deciles of each feature of a matrix, as 32-bit floats, each within ``1 / accuracy`` in rank."""
+def feature_quantiles(vectors: DataFrame, names: Sequence[str], accuracy: int = 1000) -> DataFrame:
+    """The nine deciles of each slot of the feature vectors, each within ``1 / accuracy`` in rank."""
     shares = [decile / 10 for decile in range(1, 10)]
     sketched = (
-        matrix.selectExpr(f"posexplode({vector(names)}) AS (slot, value)")
+        vectors.selectExpr("posexplode(features) AS (slot, value)")
         .groupBy("slot")
         .agg(F.count("value").alias("filled"), F.percentile_approx("value", shares, accuracy).alias("deciles"))
     )

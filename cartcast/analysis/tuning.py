@@ -11,16 +11,14 @@ from pyspark.sql import functions as F
 from cartcast.analysis.evaluation import roc_auc
 from cartcast.functions.decay import Decay
 from cartcast.functions.time import age_days
-from cartcast.functions.trees import batch_tree
+from cartcast.functions.trees import batch_columns, batch_tree, splits_of
 from cartcast.operators.blending import ENSEMBLE_MODELS, usable_predictions
 from cartcast.operators.candidates import CANDIDATE_DAYS
 from cartcast.operators.events import PAIR, trailing_window
 from cartcast.operators.labels import with_label
-from cartcast.operators.matrix import model_input
 from cartcast.operators.ordered import top_per_group
 from cartcast.operators.scope import CatalogScope
-from cartcast.operators.scoring import tested_features
-from cartcast.sources.models import Ensemble, local_table, splits_of
+from cartcast.sources.models import Ensemble, local_table
 from cartcast.sources.store import materialize
 
 
@@ -80,27 +78,26 @@ def choose_prefilter_models(predictions: DataFrame, count: int = 5, models: Sequ
     return local_table(predictions.sparkSession, picks, "round_no INT, model_no BIGINT, mse DOUBLE")
 
 
-def knockout_importance(matrix: DataFrame, ensemble: Ensemble, model_no: int, gate: float) -> DataFrame:
+def knockout_importance(vectors: DataFrame, ensemble: Ensemble, model_no: int, gate: float) -> DataFrame:
     """Per manifest feature, how one model's scores move when that feature alone goes missing.
 
     For each feature only the trees that test it are evaluated again, and a task hands on nothing but its tallies.
     """
-    ensemble = ensemble.only([model_no])
-    model, manifest = ensemble.models[model_no], ensemble.manifest
-    base = model.base_score
+    model, manifest = ensemble.only([model_no]).models[model_no], ensemble.manifest
+    base, columns_of = model.base_score, batch_columns(len(manifest))
     trees = [(batch_tree(tree), {split.slot for split in splits_of(tree)}) for tree in model.trees]
-    tested = {split.slot for split in ensemble.splits()}
+    tested = set().union(*(slots for _, slots in trees))
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, moved = 0, np.zeros(len(manifest))
         changed, flipped = np.zeros((2, len(manifest)), np.int64)
         for batch in batches:
-            columns = {slot: batch[manifest[slot]].to_numpy(zero_copy_only=False) for slot in tested}
+            columns = list(columns_of(batch["features"]))
             start, missing = np.full(len(batch), base), np.full(len(batch), np.nan, np.float32)
             leaves = [tree(columns) for tree, _ in trees]
             whole = sum(leaves, start)
             for slot in tested:
-                reduced = columns | {slot: missing}
+                reduced = [*columns[:slot], missing, *columns[slot + 1 :]]
                 without = sum((tree(reduced) if slot in slots else leaf for (tree, slots), leaf in zip(trees, leaves)), start)
                 changed[slot] += np.count_nonzero(without != whole)
                 flipped[slot] += np.count_nonzero((without > gate) != (whole > gate))
@@ -112,7 +109,7 @@ def knockout_importance(matrix: DataFrame, ensemble: Ensemble, model_no: int, ga
     schema = "feature STRING, changed BIGINT, flipped BIGINT, moved DOUBLE, pairs BIGINT"
     nothing = local_table(matrix.sparkSession, [(name, 0, 0, 0.0, 0) for name in manifest], schema)
     return (
-        model_input(matrix, tested_features(ensemble), PAIR)
+        vectors.select("features")
         .mapInArrow(tally, schema)
         .union(nothing)
         .groupBy("feature")

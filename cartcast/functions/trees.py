@@ -1,38 +1,59 @@
-"""The tree rule in its two forms: as a SQL expression, and as a routine over a batch of rows."""
+"""Decision trees, and their evaluation over a batch of rows.
 
-from collections.abc import Callable, Mapping, Sequence
+The routines made here close over NumPy and Arrow alone, so Python workers need not have this package installed.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+
+
+class Split(NamedTuple):
+    """Go to ``yes`` if the feature in ``slot``, as a 32-bit float, is below ``value``, and to ``no`` if it is not."""
+
+    slot: int
+    value: float
+    yes: Tree
+    no: Tree
+    missing: Tree
+
+
+# A tree is its root split, or the value of its only leaf.
+Tree = Split | float
+
+
+def branches(split: Split) -> list[Tree]:
+    """The distinct children of a split. Missing values nearly always share one of the two others."""
+    shared = split.missing is split.yes or split.missing is split.no
+    return [split.yes, split.no] if shared else [split.yes, split.no, split.missing]
+
 
-from cartcast.sources.models import Model, Split, Tree
+def splits_of(tree: Tree) -> Iterator[Split]:
+    if isinstance(tree, Split):
+        yield tree
+        for branch in branches(tree):
+            yield from splits_of(branch)
 
 
-def tree_sql(tree: Tree, columns: Sequence[str]) -> str:
-    """A tree's leaf value as nested ``if`` over float ``columns``, one per slot."""
-    if not isinstance(tree, Split):
-        return f"{tree!r}D"
-    column, bound = columns[tree.slot], f"float('{tree.value!r}')"
-    yes, no = tree_sql(tree.yes, columns), tree_sql(tree.no, columns)
-    # A comparison with null is not true, so the branch for missing values goes last.
-    if tree.missing is tree.no:
-        return f"if({column} < {bound}, {yes}, {no})"
-    if tree.missing is tree.yes:
-        return f"if({column} >= {bound}, {no}, {yes})"
-    return f"if({column} IS NULL, {tree_sql(tree.missing, columns)}, if({column} < {bound}, {yes}, {no}))"
+def batch_columns(slots: int) -> Callable[[pa.ListArray], np.ndarray]:
+    """A routine from a batch of feature vectors to one contiguous float32 column per slot, with NaN for missing."""
 
+    def columns(vectors: pa.ListArray) -> np.ndarray:
+        rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), slots)
+        return np.ascontiguousarray(rows.T, np.float32)
 
-def model_sql(model: Model, columns: Sequence[str]) -> str:
-    """A model's score. Adding the leaves with ``aggregate`` keeps the trees out of generated code, where they would
-    make a method too long for the JIT compiler and run several times slower."""
-    leaves = ", ".join(tree_sql(tree, columns) for tree in model.trees)
-    return f"aggregate(array({leaves}), {model.base_score!r}D, (total, leaf) -> total + leaf)"
+    return columns
 
 
-def batch_tree(tree: Tree) -> Callable[[Mapping[int, np.ndarray]], np.ndarray]:
-    """A routine from float32 columns by slot, with NaN for missing, to each row's leaf value.
+def batch_tree(tree: Tree) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
+    """A routine from ``batch_columns`` to each row's leaf value.
 
     It compares whole columns and blends small leaf numbers without branching, which runs several times faster than
-    following each row down the tree. It closes over NumPy alone, so workers need not have this package installed.
+    following each row down the tree.
     """
     leaves: list[float] = []
     steps: list[tuple] = []
@@ -53,7 +74,7 @@ def batch_tree(tree: Tree) -> Callable[[Mapping[int, np.ndarray]], np.ndarray]:
     compile_node(tree)
     values, number = np.array(leaves), np.min_scalar_type(len(leaves)).type
 
-    def leaf_values(columns: Mapping[int, np.ndarray]) -> np.ndarray:
+    def leaf_values(columns: Sequence[np.ndarray]) -> np.ndarray:
         stack = []
         with np.errstate(over="ignore"):
             for test, place, bound in steps:

@@ -61,13 +61,13 @@ def _prefixed(prefix: str, formulas: dict[str, str]) -> dict[str, str]:
     return {prefix + name: formula for name, formula in formulas.items()}
 
 
-def _pivot(label: str, amount: str, condition: str = "true") -> tuple[dict[str, str], dict[str, str]]:
+def _pivot(label: str, amount: str, condition: str = "") -> tuple[dict[str, str], dict[str, str]]:
     """Sum ``amount`` per behaviour. Returns the aggregates and the profile's sums over them.
 
-    Multiplying by 0 rather than choosing 0 keeps a null amount null, so a key with nothing but nulls gets nulls.
+    A sum without rows is 0 if the key has any amount at all, and null if it has none.
     """
     aggregates = {
-        f"{label}_{name}": f"sum({amount} * CAST(behavior = {code} AND {condition} AS INT))"
+        f"{label}_{name}": f"coalesce(sum(if(behavior = {code}{condition}, {amount}, NULL)), 0 * max({amount}))"
         for name, code in BEHAVIORS.items()
     }
     return aggregates, behavior_sums({name: f"{label}_{name}" for name in BEHAVIORS})
@@ -100,7 +100,7 @@ def decay_ladder(prefix: str, as_of: date, decay: Decay) -> Family:
     """
     aggregates, features = {}, {}
     for horizon in range(1, decay.days + 1):
-        rung, sums = _pivot(f"ticks{horizon}", "ticks", f"age <= {horizon}")
+        rung, sums = _pivot(f"ticks{horizon}", "ticks", f" AND age <= {horizon}")
         counts = {name: decay.weight(total) for name, total in sums.items()}
         ratios = conversion_rates(sums, zero_fill=True) | behavior_shares(sums, zero_fill=True)
         aggregates |= rung

@@ -15,7 +15,7 @@ from cartcast.functions.behavior import BEHAVIORS
 from cartcast.functions.decay import STEEP_FIVE_DAYS, TEN_DAYS
 from cartcast.functions.time import days_before, in_window
 from cartcast.operators.candidates import CANDIDATE_DAYS
-from cartcast.operators.events import IDS, PAIR, USER_CATEGORY, history_cutoff
+from cartcast.operators.events import DAILY, IDS, PAIR, USER_CATEGORY, history_cutoff
 from cartcast.operators.families import Family, conversion, decay_ladder, decayed, profile, recency
 from cartcast.operators.ranks import RANK_FEATURES, user_item_ranks
 from cartcast.operators.scope import CatalogScope
@@ -110,8 +110,21 @@ def per_user_category(
     return family.finish(touched.where("recent"), USER_CATEGORY)
 
 
+def fold_old_days(activity: DataFrame, as_of: date) -> DataFrame:
+    """Give one date to all activity older than the longest window. No feature for ``as_of`` or later can tell."""
+    oldest = days_before(as_of, TEN_DAYS.days + 1)
+    return activity.withColumn("event_date", F.expr(f"greatest(event_date, DATE '{oldest}')"))
+
+
+def _ladder_days(activity: DataFrame, as_of: date, key: str) -> DataFrame:
+    """At most 44 counts per key. A ladder's forty sums then run over these, and the shuffles carry narrow rows."""
+    folded = fold_old_days(history_cutoff(activity, as_of), as_of)
+    return folded.groupBy(key, *DAILY).agg(F.sum("cnt").alias("cnt"))
+
+
 def user_features(activity: DataFrame, as_of: date, names: Names = None) -> DataFrame:
-    return per_user(activity, as_of, _user_family(as_of).only(names))
+    days = _ladder_days(activity, as_of, "user_id")
+    return _user_family(as_of).only(names).by(days.repartition("user_id"), ["user_id"])
 
 
 def item_features(activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None) -> DataFrame:
@@ -119,7 +132,8 @@ def item_features(activity: DataFrame, scope: CatalogScope, as_of: date, names:
 
 
 def category_features(activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None) -> DataFrame:
-    return per_category(activity, scope, as_of, _category_family(as_of).only(names))
+    days = scope.in_categories(_ladder_days(activity, as_of, "category_id"))
+    return _category_family(as_of).only(names).by(days.repartition("category_id"), ["category_id"])
 
 
 def user_category_features(activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartcast.operators.layout import input_bytes
+
 # The most rows of a few numbers each that may be sent to every executor: some 100 MB as a hash table.
 BROADCAST_ROWS = 2_000_000
 
@@ -17,8 +19,9 @@ def broadcast_limit(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Count a narrow table to learn whether it may be broadcast."""
-    return rows.count() <= broadcast_limit(rows)
+    """Whether a narrow table, no larger than what it is read from, may be broadcast. It is counted unless that is tiny."""
+    limit = broadcast_limit(rows)
+    return limit >= 0 and (input_bytes(rows) <= limit or rows.count() <= limit)
 
 
 def _forget_partitioning(rows: DataFrame) -> DataFrame:

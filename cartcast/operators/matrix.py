@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cartcast.functions.behavior import BEHAVIORS
-from cartcast.operators.events import IDS, PAIR
+from cartcast.operators.events import IDS
 from cartcast.operators.features import (
     CATEGORY,
     GRAINS,
@@ -43,9 +43,13 @@ def feature_tables(activity: DataFrame, scope: CatalogScope, as_of: date, names:
     return {grain: grain.build(activity, scope, as_of, names) for grain in needed_grains(names)}
 
 
+def _ids(grain: Grain) -> Sequence[str]:
+    return IDS if grain is USER_ITEM else grain.keys
+
+
 def select_features(table: DataFrame, grain: Grain, names: Names = None) -> DataFrame:
     """A feature table cut to its ids and those of ``names`` that belong to its grain."""
-    return table.selectExpr(*(IDS if grain is USER_ITEM else grain.keys), *grain.among(names))
+    return table.selectExpr(*_ids(grain), *grain.among(names))
 
 
 def assemble_matrix(tables: FeatureTables) -> DataFrame:
@@ -62,35 +66,50 @@ def feature_matrix(activity: DataFrame, scope: CatalogScope, as_of: date, names:
     return assemble_matrix(feature_tables(activity, scope, as_of, names))
 
 
-def packed_matrix(tables: FeatureTables) -> DataFrame:
-    """The whole matrix with one array per grain, in ascending order of feature name.
-
-    Each table is packed before it is joined: once per user or category rather than once per candidate.
-    """
-    packed, filled = {}, []
-    for grain in GRAINS:
-        column = f"{grain.prefix}features"
-        ids = IDS if grain is USER_ITEM else grain.keys
-        packed[grain] = tables[grain].selectExpr(*ids, f"{vector(grain.features, 'DOUBLE')} AS {column}")
-        filled.append(f"coalesce({column}, array_repeat(CAST(NULL AS DOUBLE), {len(grain.features)})) AS {column}")
-    return assemble_matrix(packed).selectExpr(*IDS, *filled)
-
-
 def vector(names: Sequence[str], element: str = "FLOAT") -> str:
     """The named features as one array, with nulls kept."""
     return f"CAST(array({', '.join(names)}) AS ARRAY<{element}>)"
 
 
-def model_input(matrix: DataFrame, manifest: Sequence[str], keep: Sequence[str] = tuple(IDS)) -> DataFrame:
-    """The ``keep`` columns, then the manifest's features in its order, rounded to the 32-bit floats that models read."""
-    return matrix.selectExpr(*keep, *(f"CAST({name} AS FLOAT) AS {name}" for name in manifest))
+def _assemble_packed(tables: FeatureTables, names: Names, element: str) -> DataFrame:
+    """The matrix with an array ``<prefix>features`` per grain.
 
+    Tables are packed before they are joined, so the joins move a few compact columns rather than hundreds.
+    """
+    return assemble_matrix(
+        {
+            grain: tables[grain].selectExpr(*_ids(grain), f"{vector(grain.among(names), element)} AS {grain.prefix}features")
+            for grain in needed_grains(names)
+        }
+    )
 
-def feature_vectors(matrix: DataFrame, manifest: Sequence[str]) -> DataFrame:
-    """Each candidate's ``features`` in manifest order, and how many of them are ``missing``."""
-    check_manifest(manifest)
-    vectors = matrix.selectExpr(*PAIR, f"{vector(manifest)} AS features")
-    return vectors.selectExpr("*", "size(features) - size(array_compact(features)) AS missing")
+
+def packed_matrix(tables: FeatureTables) -> DataFrame:
+    """The whole matrix with one array per grain, in ascending order of feature name. No array is null."""
+    filled = (
+        f"coalesce({grain.prefix}features, array_repeat(double(NULL), {len(grain.features)})) AS {grain.prefix}features"
+        for grain in GRAINS
+    )
+    return _assemble_packed(tables, None, "DOUBLE").selectExpr(*IDS, *filled)
+
+
+def feature_vectors(tables: FeatureTables, manifest: Sequence[str]) -> DataFrame:
+    """What models read: each candidate's ids and its ``features`` in manifest order, as 32-bit floats with nulls kept."""
+    packed = _assemble_packed(tables, manifest, "FLOAT")
+    places: dict[str, int] = {}
+    cases = []
+    for grain in needed_grains(manifest):
+        start = len(places)
+        places |= {name: start + offset for offset, name in enumerate(grain.among(manifest))}
+        cases.append(f"WHEN place < {len(places)} THEN {grain.prefix}features[place - {start}]")
+    order = ", ".join(str(places[name]) for name in manifest)
+    return packed.selectExpr(*IDS, f"transform(array({order}), place -> CASE {' '.join(cases)} END) AS features")
+
+
+def named_features(vectors: DataFrame, manifest: Sequence[str]) -> DataFrame:
+    """Replace ``features`` by one named column per slot."""
+    others = [name for name in vectors.columns if name != "features"]
+    return vectors.selectExpr(*others, *(f"get(features, {slot}) AS {name}" for slot, name in enumerate(manifest)))
 
 
 def pair_activity_shares(matrix: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.time import days_before, midnight
 from cartcast.operators.candidates import CANDIDATE_DAYS
 from cartcast.operators.events import DAILY, IDS, PAIR, ROLLUP_KEY, USER_CATEGORY, history_cutoff, trailing_window
+from cartcast.operators.layout import clustered, is_small
 from cartcast.operators.scope import CatalogScope
 
 TIMES = ["first_ts", "last_ts"]
@@ -26,6 +27,15 @@ def rollup(activity: DataFrame, keys: Sequence[str] = tuple(ROLLUP_KEY)) -> Data
     return activity.groupBy(*keys).agg(*measures())
 
 
+def base_rollup(activity: DataFrame, *more_keys: str) -> DataFrame:
+    """The finest rollup, laid out for storing.
+
+    A large one is clustered by user, so that the many aggregates by user that read it combine before they shuffle.
+    """
+    rolled = rollup(activity, [*more_keys, *ROLLUP_KEY])
+    return rolled if is_small(activity) else clustered(rolled, *more_keys, "user_id")
+
+
 def category_rollup(activity: DataFrame, scope: CatalogScope, keys: Sequence[str]) -> DataFrame:
     """The activity in catalogue categories by ``keys``; unlisted items count too."""
     return scope.aggregate_categories(activity, keys, *measures()).select(*keys, *MEASURES)

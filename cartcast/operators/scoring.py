@@ -1,72 +1,41 @@
-"""Scoring the feature matrix with tree models, and the first stage of the cascade."""
+"""Scoring feature vectors with tree models, and the first stage of the cascade.
+
+Models are data, not query plan: thousands of splits as SQL would take longer to plan and compile than to run. Rows
+pass through Arrow in batches instead, all models in one pass and without a shuffle.
+"""
 
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from cartcast.functions.trees import batch_tree, model_sql
+from cartcast.functions.trees import batch_columns, batch_tree
 from cartcast.operators.events import IDS, PAIR
-from cartcast.operators.matrix import model_input
 from cartcast.sources.models import Ensemble
 
-# Up to this many splits, models become a SQL expression and rows never leave the JVM. Beyond it, planning and
-# compiling the expression costs more than sending the rows through Arrow.
-MAX_SQL_SPLITS = 1_000
-
-
-def score_column(number: int) -> str:
-    return f"score_{number}"
-
-
-def mean_score(numbers: Sequence[int]) -> str:
-    return f"({' + '.join(map(score_column, numbers))}) / {len(numbers)}"
-
-
-def tested_features(ensemble: Ensemble) -> list[str]:
-    """The manifest's features that some split tests. No others need to be computed or read to score."""
-    return [ensemble.manifest[slot] for slot in sorted({split.slot for split in ensemble.splits()})]
 
-
-def score_models(matrix: DataFrame, ensemble: Ensemble, keep: Sequence[str] = tuple(IDS)) -> DataFrame:
-    """The ``keep`` columns and ``score_<number>`` for each model, in one pass and without a shuffle."""
-    tested = tested_features(ensemble)
-    rows = model_input(matrix, tested, [name for name in keep if name not in tested])
-    if sum(1 for _ in ensemble.splits()) <= MAX_SQL_SPLITS:
-        return score_in_sql(rows, ensemble, keep)
-    return score_in_batches(rows, ensemble, keep)
-
-
-def score_in_sql(rows: DataFrame, ensemble: Ensemble, keep: Sequence[str]) -> DataFrame:
-    scores = (f"{model_sql(model, ensemble.manifest)} AS {score_column(no)}" for no, model in ensemble.models.items())
-    return rows.selectExpr(*keep, *scores)
-
-
-def score_in_batches(rows: DataFrame, ensemble: Ensemble, keep: Sequence[str]) -> DataFrame:
-    slots = {split.slot: ensemble.manifest[split.slot] for split in ensemble.splits()}
-    models = {
-        score_column(number): (model.base_score, [batch_tree(tree) for tree in model.trees])
-        for number, model in ensemble.models.items()
-    }
-    kept = list(keep)
+def score_models(vectors: DataFrame, ensemble: Ensemble, keep: Sequence[str] = tuple(IDS)) -> DataFrame:
+    """The ``keep`` columns, the models' ``scores`` in the ensemble's order, and their mean as ``score``."""
+    models = [(model.base_score, [batch_tree(tree) for tree in model.trees]) for model in ensemble.models.values()]
+    columns_of, kept = batch_columns(len(ensemble.manifest)), list(keep)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = {slot: batch[name].to_numpy(zero_copy_only=False) for slot, name in slots.items()}
-            scores = [
-                sum((tree(columns) for tree in trees), np.full(len(batch), base)) for base, trees in models.values()
-            ]
-            yield pa.record_batch([*(batch[name] for name in kept), *scores], [*kept, *models])
+            columns = columns_of(batch["features"])
+            scores = [sum((tree(columns) for tree in trees), np.full(len(batch), base)) for base, trees in models]
+            by_row = pa.FixedSizeListArray.from_arrays(np.stack(scores, axis=1).ravel(), len(models))
+            added = [by_row.cast(pa.list_(pa.float64())), sum(scores) / len(models)]
+            yield pa.record_batch([*(batch[name] for name in kept), *added], [*kept, "scores", "score"])
 
-    schema = StructType([*(rows.schema[name] for name in kept), *(StructField(name, DoubleType()) for name in models)])
-    return rows.mapInArrow(score, schema)
+    schema = StructType([vectors.schema[name] for name in kept]).add("scores", ArrayType(DoubleType())).add("score", "double")
+    return vectors.select(*dict.fromkeys([*kept, "features"])).mapInArrow(score, schema)
 
 
-def ensemble_mean(matrix: DataFrame, ensemble: Ensemble, keep: Sequence[str] = tuple(IDS)) -> DataFrame:
+def ensemble_mean(vectors: DataFrame, ensemble: Ensemble, keep: Sequence[str] = tuple(IDS)) -> DataFrame:
     """The ``keep`` columns and the models' mean as ``score``."""
-    return score_models(matrix, ensemble, keep).selectExpr(*keep, f"{mean_score(list(ensemble.models))} AS score")
+    return score_models(vectors, ensemble, keep).drop("scores")
 
 
 def score_gate(scored: DataFrame, gate: float) -> DataFrame:
@@ -74,33 +43,27 @@ def score_gate(scored: DataFrame, gate: float) -> DataFrame:
     return scored.where(f"score > {float(gate)!r}D AND NOT isnan(score)")
 
 
-def cascade_prefilter(matrix: DataFrame, prefilter: Ensemble, gate: float) -> DataFrame:
-    """The survivors: the rows whose mean ``score`` exceeds the gate, with their ids and manifest features."""
-    rows = model_input(matrix, prefilter.manifest)
-    return score_gate(ensemble_mean(rows, prefilter, rows.columns), gate)
+def cascade_prefilter(vectors: DataFrame, prefilter: Ensemble, gate: float) -> DataFrame:
+    """The survivors: the rows, features and all, whose mean ``score`` exceeds the gate."""
+    return score_gate(ensemble_mean(vectors, prefilter, vectors.columns), gate)
 
 
-def model_predictions(matrix: DataFrame, ensemble: Ensemble, keep: Sequence[str] = tuple(PAIR)) -> DataFrame:
-    """One row per row of the matrix and model: ``model_no``, the ``keep`` columns and ``score``."""
-    entries = ", ".join(f"struct({no}L AS model_no, {score_column(no)} AS score)" for no in ensemble.models)
-    stacked = score_models(matrix, ensemble, keep).selectExpr(*keep, f"inline(array({entries}))")
-    return stacked.select("model_no", *keep, "score")
+def model_predictions(vectors: DataFrame, ensemble: Ensemble, keep: Sequence[str] = tuple(PAIR)) -> DataFrame:
+    """One row per vector and model: ``model_no``, the ``keep`` columns and ``score``."""
+    numbers = ", ".join(f"{number}L" for number in ensemble.models)
+    stacked = score_models(vectors, ensemble, keep).selectExpr(*keep, "posexplode(scores) AS (place, score)")
+    return stacked.selectExpr(f"array({numbers})[place] AS model_no", *keep, "score")
 
 
-def ensemble_spread(matrix: DataFrame, ensemble: Ensemble, prefilter: Sequence[int]) -> DataFrame:
+def ensemble_spread(vectors: DataFrame, ensemble: Ensemble, prefilter: Sequence[int]) -> DataFrame:
     """Each pair's mean over all models and over the ``prefilter`` ones, and how far the models disagree."""
     numbers = list(ensemble.models)
-    means = score_models(matrix, ensemble, PAIR).selectExpr(
-        *PAIR,
-        f"{mean_score(numbers)} AS score",
-        f"{mean_score(prefilter)} AS prefilter_score",
-        f"array({', '.join(map(score_column, numbers))}) AS scores",
-    )
+    prefilter_sum = " + ".join(f"scores[{numbers.index(number)}]" for number in prefilter)
     squares = "aggregate(scores, 0D, (total, one) -> total + (one - score) * (one - score))"
-    return means.selectExpr(
+    return score_models(vectors, ensemble, PAIR).selectExpr(
         *PAIR,
         "score",
-        "prefilter_score",
+        f"({prefilter_sum}) / {len(prefilter)} AS prefilter_score",
         "array_min(scores) AS min_score",
         "array_max(scores) AS max_score",
         f"sqrt({squares} / {len(numbers)}) AS score_stddev",

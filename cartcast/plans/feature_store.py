@@ -1,5 +1,6 @@
 """Building and keeping one prediction day's rollup, candidates and feature tables."""
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property, partial
 
@@ -8,11 +9,11 @@ from pyspark.sql import DataFrame
 from cartcast.concurrency import together
 from cartcast.operators.events import IDS, invalid_rows
 from cartcast.operators.features import USER_ITEM, Grain, Names
-from cartcast.operators.matrix import FeatureTables, assemble_matrix, needed_grains, select_features
-from cartcast.operators.rollups import rollup
+from cartcast.operators.matrix import FeatureTables, assemble_matrix, feature_vectors, needed_grains, select_features
+from cartcast.operators.rollups import base_rollup
 from cartcast.plans.day import PredictionDay
 from cartcast.sources.inputs import Inputs
-from cartcast.sources.store import TableFolder, clustered
+from cartcast.sources.store import TableFolder
 
 CANDIDATES = "candidates"
 
@@ -54,10 +55,10 @@ class FeatureStore:
     def _activity(self) -> DataFrame:
         day, work = self._day, self._work
         if work is None:
-            return day.activity
+            return day.shared_activity()
         rolled, _ = together(
             work.spark,
-            lambda: work.ensure("rollup", lambda: clustered(rollup(day.activity), "user_id"), stamp=self.stamp),
+            lambda: work.ensure("rollup", lambda: base_rollup(day.activity), stamp=self.stamp),
             lambda: work.ensure("invalid_rows", lambda: invalid_rows(day.log), stamp=self.stamp),
         )
         return rolled
@@ -95,3 +96,6 @@ class FeatureStore:
 
     def matrix(self, names: Names = None) -> DataFrame:
         return assemble_matrix(self.tables(names))
+
+    def vectors(self, manifest: Sequence[str]) -> DataFrame:
+        return feature_vectors(self.tables(manifest), manifest)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from cartcast.concurrency import together
 from cartcast.operators.catalog import LISTING
 from cartcast.operators.joins import lookup
-from cartcast.sources.store import TableFolder, clustered, materialize
+from cartcast.operators.layout import clustered
+from cartcast.sources.store import TableFolder, materialize
 from cartcast.sources.text import LINE_KEY, OK, accepted, distinct_lines, parse_catalog_lines, parse_log_lines, rejected
 from cartcast.sources.versioned import VersionedTable
 

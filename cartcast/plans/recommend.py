@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from cartcast.concurrency import together
 from cartcast.operators.blending import ENSEMBLE_MODELS, blend, require_models, stack_predictions
 from cartcast.operators.events import IDS, PAIR
-from cartcast.operators.scoring import cascade_prefilter, ensemble_mean, model_predictions, score_gate, tested_features
+from cartcast.operators.layout import clustered
+from cartcast.operators.scoring import cascade_prefilter, ensemble_mean, model_predictions, score_gate
 from cartcast.operators.selection import Budget, Grid, NothingSelected, best_threshold
 from cartcast.plans.feature_store import FeatureStore
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import Ensemble, load_ensemble
-from cartcast.sources.store import TableFolder, clustered, materialize
+from cartcast.sources.store import TableFolder, materialize
 from cartcast.sources.text import write_recommendations
 
 SURVIVORS = "survivors"
@@ -42,15 +43,15 @@ class SingleModel:
     grid: Grid = Grid(0, 1000, 100)
 
 
-def cascade_scores(matrix: DataFrame, ensemble: Ensemble, cascade: Cascade = Cascade()) -> DataFrame:
-    """The survivors' blended scores in one pass over a matrix, with nothing saved on the way."""
-    survivors = cascade_prefilter(matrix, ensemble.only(cascade.prefilter), cascade.gate)
+def cascade_scores(vectors: DataFrame, ensemble: Ensemble, cascade: Cascade = Cascade()) -> DataFrame:
+    """The survivors' blended scores in one pass, with nothing saved on the way."""
+    survivors = cascade_prefilter(vectors, ensemble.only(cascade.prefilter), cascade.gate)
     return ensemble_mean(survivors, ensemble.only(cascade.models), PAIR)
 
 
-def single_model_scores(matrix: DataFrame, ensemble: Ensemble, run: SingleModel = SingleModel()) -> DataFrame:
+def single_model_scores(vectors: DataFrame, ensemble: Ensemble, run: SingleModel = SingleModel()) -> DataFrame:
     """The pairs that the one model scores above its gate."""
-    return score_gate(ensemble_mean(matrix, ensemble.only([run.model]), PAIR), run.gate)
+    return score_gate(ensemble_mean(vectors, ensemble.only([run.model]), PAIR), run.gate)
 
 
 class CascadeStages:
@@ -68,8 +69,8 @@ class CascadeStages:
         """The candidates that pass the gate, with their ids and manifest features but no scores."""
 
         def prefilter() -> DataFrame:
-            matrix = self.features.matrix(self.ensemble.manifest)
-            return cascade_prefilter(matrix, self._prefilter, self.cascade.gate).drop("score")
+            vectors = self.features.vectors(self.ensemble.manifest)
+            return cascade_prefilter(vectors, self._prefilter, self.cascade.gate).drop("score")
 
         return self._folder.ensure(SURVIVORS, prefilter, stamp=self._stamp)
 
@@ -82,7 +83,7 @@ class CascadeStages:
         models = self.ensemble.only(self.cascade.models)
 
         def score() -> DataFrame:
-            return clustered(model_predictions(self.survivors(), models), "model_no")
+            return model_predictions(self.survivors(), models)
 
         stored = self._folder.ensure(PREDICTIONS, score, "model_no", f"{self._stamp};{models.digest()}")
         return stored.select("model_no", *PAIR, "score")
@@ -141,5 +142,5 @@ def recommend_single_model(
     features: FeatureStore, ensemble: Ensemble, destinations: Sequence[str], run: SingleModel = SingleModel()
 ) -> DataFrame:
     """The stand-alone run: score the stored features with one model and write the result files."""
-    matrix = features.matrix(tested_features(ensemble.only([run.model])))
-    return publish(materialize(single_model_scores(matrix, ensemble, run)), run.budget, run.grid, destinations)
+    vectors = features.vectors(ensemble.manifest)
+    return publish(materialize(single_model_scores(vectors, ensemble, run)), run.budget, run.grid, destinations)

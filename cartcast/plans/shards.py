@@ -19,10 +19,10 @@ from cartcast.operators.events import (
     log_activity,
     trailing_window,
 )
-from cartcast.operators.rollups import MEASURES, category_rollup, item_rollup, merge_rollups, rollup
+from cartcast.operators.rollups import MEASURES, base_rollup, category_rollup, item_rollup, merge_rollups, rollup
 from cartcast.operators.scope import CatalogScope
 from cartcast.sources.inputs import Inputs
-from cartcast.sources.store import TableFolder, clustered, materialize
+from cartcast.sources.store import TableFolder, materialize
 
 SHARD = "shard"
 
@@ -61,12 +61,12 @@ class ShardRollups:
     def load(self, inputs: Inputs, as_of: date, shard: int | None = None) -> None:
         """Reduce all shards, or one, whose earlier output is then the only thing replaced."""
         log = inputs.log if shard is None else inputs.log.where(F.col(SHARD) == shard)
-        activity = materialize(clustered(rollup(log_activity(log, as_of), [SHARD, *ROLLUP_KEY]), SHARD, "user_id"))
+        activity = materialize(base_rollup(log_activity(log, as_of), SHARD))
         tables = partial_tables(activity, CatalogScope(inputs.catalog), as_of) | {"invalid_rows": invalid_rows(log)}
 
         def save(name: str) -> None:
             if shard is None:
-                self.folder.write(name, clustered(tables[name], SHARD), SHARD)
+                self.folder.write(name, tables[name], SHARD)
             else:
                 self.folder.write_partition(name, tables[name], SHARD, shard)
 

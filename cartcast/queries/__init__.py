@@ -4,13 +4,17 @@ Whatever a job saves goes to a fresh scratch folder under ``spark.checkpoint.dir
 call the job itself or use the command line. ``sql/`` states most results a second time, for DuckDB, as a check.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.plans.day import PredictionDay
 from cartcast.sources.inputs import Inputs
-from cartcast.sources.store import clustered, scratch
+from cartcast.sources.store import scratch
 
 PREDICTION_DAY = date(2014, 12, 19)
 
@@ -21,4 +25,15 @@ def prediction_day(spark: SparkSession, data_dir: str) -> PredictionDay:
 
 def saved(name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Save rows as a table and return them the way a later job would load them."""
-    return scratch(rows.sparkSession).save(name, clustered(rows, partition_by) if partition_by else rows, partition_by)
+    return scratch(rows.sparkSession).save(name, rows, partition_by)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if not found.ispkg]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

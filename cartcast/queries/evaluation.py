@@ -6,8 +6,6 @@ from cartcast.analysis import evaluation, shortlists, tuning
 from cartcast.concurrency import together
 from cartcast.functions.decay import Decay
 from cartcast.operators.labels import with_label
-from cartcast.operators.matrix import model_input
-from cartcast.operators.scoring import tested_features
 from cartcast.operators.selection import select_by_budget
 from cartcast.plans.recommend import Cascade, SingleModel, cascade_scores, single_model_scores
 from cartcast.queries import prediction_day
@@ -21,17 +19,17 @@ def evaluate_selected_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of both runs, and of open carts and all candidates as baselines."""
     day = prediction_day(spark, data_dir)
     models = load_ensemble(day.inputs, [*Cascade.models, SingleModel.model])
-    matrix = materialize(model_input(day.matrix(models.manifest), models.manifest))
+    vectors = materialize(day.vectors(models.manifest))
     cascade, single = together(
         spark,
-        lambda: select_by_budget(materialize(cascade_scores(matrix, models)), Cascade.budget, Cascade.grid),
-        lambda: select_by_budget(materialize(single_model_scores(matrix, models)), SingleModel.budget, SingleModel.grid),
+        lambda: select_by_budget(materialize(cascade_scores(vectors, models)), Cascade.budget, Cascade.grid),
+        lambda: select_by_budget(materialize(single_model_scores(vectors, models)), SingleModel.budget, SingleModel.grid),
     )
     selections = {
         "cascade": cascade,
         "single_model": single,
         "open_carts": shortlists.open_carts(day.recent(), day.scope, day.as_of),
-        "all_candidates": matrix,
+        "all_candidates": vectors,
     }
     return evaluation.evaluate_selections(selections, day.purchases())
 
@@ -46,15 +44,20 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cascade's precision, recall and F1 at every threshold."""
     day = prediction_day(spark, data_dir)
     ensemble = load_ensemble(day.inputs, Cascade.models)
-    return evaluation.precision_recall_curve(cascade_scores(day.matrix(ensemble.manifest), ensemble), day.purchases())
+    return evaluation.precision_recall_curve(cascade_scores(day.vectors(ensemble.manifest), ensemble), day.purchases())
 
 
 def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplied model's area under the ROC curve on the prediction day and the day before."""
     today = prediction_day(spark, data_dir)
     models = load_ensemble(today.inputs)
-    days = {day.as_of: day.labelled_matrix(tested_features(models)) for day in (today.previous(), today)}
-    return evaluation.backtest_models(days, models)
+    earlier = today.previous()
+    labelled = together(
+        spark,
+        lambda: materialize(earlier.labelled_vectors(models.manifest)),
+        lambda: materialize(today.labelled_vectors(models.manifest)),
+    )
+    return evaluation.backtest_models(dict(zip((earlier.as_of, today.as_of), labelled)), models)
 
 
 def cascade_gate_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +75,7 @@ def feature_knockout_importance(spark: SparkSession, data_dir: str) -> DataFrame
     """How much the stand-alone model misses each feature."""
     day = prediction_day(spark, data_dir)
     model = load_ensemble(day.inputs, [SingleModel.model])
-    return tuning.knockout_importance(day.matrix(tested_features(model)), model, SingleModel.model, SingleModel.gate)
+    return tuning.knockout_importance(day.vectors(model.manifest), model, SingleModel.model, SingleModel.gate)
 
 
 def tune_decay_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:

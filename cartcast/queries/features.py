@@ -24,10 +24,14 @@ def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved("user_profile", features.per_user(day.activity, lagged, features.user_profile(day.as_of)))
 
 
+def _ladder_names(prefix: str) -> list[str]:
+    return list(families.decay_ladder(prefix, PREDICTION_DAY, TEN_DAYS).features)
+
+
 def user_decay_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's decayed profile for horizons of one to ten days; saved wide, returned as a row per horizon."""
     day = prediction_day(spark, data_dir)
-    ladder = features.per_user(day.recent(TEN_DAYS.days), day.as_of, families.decay_ladder("u_", day.as_of, TEN_DAYS))
+    ladder = features.user_features(day.recent(TEN_DAYS.days), day.as_of, _ladder_names("u_"))
     return features.ladder_rows(saved("user_decay_ladder", ladder), "user_id", "u_")
 
 
@@ -41,8 +45,7 @@ def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_decay_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogue category's decayed profile for horizons of one to ten days, as a row per horizon."""
     day = prediction_day(spark, data_dir)
-    family = families.decay_ladder("c_", day.as_of, TEN_DAYS)
-    ladder = features.per_category(day.recent(TEN_DAYS.days), day.scope, day.as_of, family)
+    ladder = features.category_features(day.recent(TEN_DAYS.days), day.scope, day.as_of, _ladder_names("c_"))
     return features.ladder_rows(saved("category_decay_ladder", ladder), "category_id", "c_")
 
 
@@ -124,8 +127,8 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's manifest features in model order, with missing values kept."""
     day = prediction_day(spark, data_dir)
-    manifest = load_manifest(day.inputs)
-    return matrix.feature_vectors(day.matrix(manifest), manifest)
+    vectors = day.vectors(load_manifest(day.inputs)).drop("category_id")
+    return vectors.selectExpr("*", "size(features) - size(array_compact(features)) AS missing")
 
 
 def pair_activity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +152,4 @@ def backfill_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The previous day's labelled matrix, without user and item ids and repeatably shuffled."""
     day = prediction_day(spark, data_dir).previous()
-    manifest = load_manifest(day.inputs)
-    export = backfill.export_training_matrix(day, manifest, scratch(spark))
-    return export.selectExpr("row_id", "category_id", f"{matrix.vector(manifest)} AS features", "label", "shuffle_pos")
+    return backfill.export_training_matrix(day, load_manifest(day.inputs), scratch(spark))

@@ -65,4 +65,4 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated deciles of each model feature over all candidates."""
     day = prediction_day(spark, data_dir)
     manifest = load_manifest(day.inputs)
-    return monitoring.feature_quantiles(day.matrix(manifest), manifest)
+    return monitoring.feature_quantiles(day.vectors(manifest), manifest)

@@ -53,7 +53,7 @@ def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's score from all 50 models, without a gate, and how far the models disagree."""
     day = prediction_day(spark, data_dir)
     ensemble = load_ensemble(day.inputs, Cascade.models)
-    return scoring.ensemble_spread(day.matrix(scoring.tested_features(ensemble)), ensemble, Cascade.prefilter)
+    return scoring.ensemble_spread(day.vectors(ensemble.manifest), ensemble, Cascade.prefilter)
 
 
 def threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:

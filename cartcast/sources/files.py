@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -49,6 +50,10 @@ class Files:
             return json.loads(bytes(stream.readAllBytes()))
         except json.JSONDecodeError:
             return None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() in ("ChecksumException", "EOFException"):
+                return None
+            raise
         finally:
             stream.close()
 

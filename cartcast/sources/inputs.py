@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.sources.files import Files
-from cartcast.sources.text import read_lines, scan_behavior_log, scan_item_catalog
+from cartcast.sources.text import number_lines, read_text, scan_behavior_log, scan_item_catalog
 
 SCHEMAS = {
     "behavior_log": (
@@ -25,8 +25,8 @@ SCHEMAS = {
 _TEXT_READERS = {
     "behavior_log": scan_behavior_log,
     "item_catalog": scan_item_catalog,
-    "log_lines": read_lines,
-    "catalog_lines": read_lines,
+    "log_lines": number_lines,
+    "catalog_lines": number_lines,
 }
 
 
@@ -49,15 +49,18 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         if self._is_text(name):
-            return _TEXT_READERS[name](self.spark, self.path(name))
+            return _TEXT_READERS[name](read_text(self.spark.read, self.path(name)))
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its Parquet files, in the order in which they arrive."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """The table as a stream of its files. Deliveries in text files come unnumbered; see ``number_lines``."""
+        reader, path = self.spark.readStream, self.path(name)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        path = f"{self.folder}/{name}.parquet"
+        if self._is_text(name):
+            text, parse = read_text(reader, path), _TEXT_READERS[name]
+            return text if parse is number_lines else parse(text)
+        reader = reader.schema(SCHEMAS[name])
         # A stream needs a folder or a pattern, so a table that is one file is named by a pattern that only it fits.
         return reader.parquet(path if self._files.is_folder(path) else f"{self.folder}/{{{name}.parquet}}")
 

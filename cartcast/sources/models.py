@@ -7,13 +7,13 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartcast.concurrency import together
+from cartcast.functions.trees import Split, Tree, branches
 from cartcast.operators.features import check_manifest
 from cartcast.sources.inputs import SCHEMAS, Inputs
 from cartcast.sources.store import TableFolder
@@ -24,20 +24,6 @@ MAX_MODEL_ROWS = 5_000_000
 LEAF = -1
 
 
-class Split(NamedTuple):
-    """Go to ``yes`` if the feature in ``slot``, as a 32-bit float, is below ``value``, and to ``no`` if it is not."""
-
-    slot: int
-    value: float
-    yes: Tree
-    no: Tree
-    missing: Tree
-
-
-# A tree is its root split, or the value of its only leaf.
-Tree = Split | float
-
-
 @dataclass(frozen=True)
 class Model:
     """Scores a row as ``base_score`` plus one leaf of each tree, added in double precision."""
@@ -61,9 +47,6 @@ class Ensemble:
         _require_models(numbers, self.models)
         return Ensemble(self.manifest, {number: self.models[number] for number in numbers})
 
-    def splits(self) -> Iterator[Split]:
-        return (split for model in self.models.values() for tree in model.trees for split in splits_of(tree))
-
     def node_rows(self) -> list[tuple]:
         """The rows of ``model_nodes``."""
         return [
@@ -79,19 +62,6 @@ class Ensemble:
         return hashlib.sha256(repr((self.manifest, bases, self.node_rows())).encode()).hexdigest()
 
 
-def branches(split: Split) -> list[Tree]:
-    """The distinct children of a split. Missing values nearly always share one of the two others."""
-    shared = split.missing is split.yes or split.missing is split.no
-    return [split.yes, split.no] if shared else [split.yes, split.no, split.missing]
-
-
-def splits_of(tree: Tree) -> Iterator[Split]:
-    if isinstance(tree, Split):
-        yield tree
-        for branch in branches(tree):
-            yield from splits_of(branch)
-
-
 def _flatten(tree: Tree) -> Iterator[tuple]:
     queue = [tree]
     for node_no, node in enumerate(queue):

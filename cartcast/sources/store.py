@@ -7,11 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cartcast.operators.layout import by_partition
 from cartcast.sources.files import Files, shared_folder
 
 FINISHED = "_finished.json"
 REWRITE = "_rewrite_"
 
+_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class TableFolder:
     """The tables of one job. Only ``root/<table name>`` is ever replaced, never ``root`` or anything else in it.
@@ -58,8 +61,8 @@ class TableFolder:
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None, stamp: str = "") -> None:
         """Replace the table. A partition column comes last when the table is loaded."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        (writer.partitionBy(partition_by) if partition_by else writer).parquet(self.path(name))
+        writer = by_partition(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        writer.options(**_OPTIONS).parquet(self.path(name), mode="overwrite")
         self._mark(name, rows.schema, stamp)
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None, stamp: str = "") -> DataFrame:
@@ -80,7 +83,7 @@ class TableFolder:
         """Replace the partition ``column=value``, even by no rows, and leave all others as they are."""
         note = f"{self.path(name)}/{REWRITE}{value}.json"
         self.files.write_note(note, {"finished": False})
-        rows.drop(column).write.mode("overwrite").parquet(self.path(f"{name}/{column}={value}"))
+        rows.drop(column).write.options(**_OPTIONS).parquet(self.path(f"{name}/{column}={value}"), mode="overwrite")
         self._mark(name, rows.schema, stamp)
         self.files.write_note(note, {"finished": True})
 
@@ -98,10 +101,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage. They are written to shared storage, so they outlive executors."""
     spark = rows.sparkSession
     path = scratch(spark).path("rows")
-    rows.write.parquet(path)
+    rows.write.options(**_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def clustered(rows: DataFrame, *columns: str) -> DataFrame:
-    """Gather equal values before a partitioned write, so that files are few and large. Spark splits a hot value."""
-    return rows.hint("rebalance", *columns)

@@ -2,8 +2,9 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cartcast.functions.behavior import BEHAVIORS
 from cartcast.functions.parsing import event_day, event_timestamp, is_event_time, strict_id, tab_fields
@@ -30,8 +31,9 @@ _CATALOG_FIELDS = {
 }
 
 
-def _text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n").selectExpr(
+def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of the files under ``path``, each with its file's name and the start of the block that it lies in."""
+    return reader.text(path, lineSep="\n").selectExpr(
         "_metadata.file_name", "_metadata.file_block_start AS block_start", "value AS line_text"
     )
 
@@ -45,12 +47,14 @@ def _split(lines: DataFrame, layout: dict[str, str]) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, line_no, line_text`` for every line of the files under ``path``, numbered from 1 in each file.
+def number_lines(text: DataFrame) -> DataFrame:
+    """``file_name, line_no, line_text`` for ``read_text``, numbered from 1 in each file. Numbered lines pass through.
 
     A large file is read by many tasks. Each numbers its own block, and the blocks' line counts give the offsets.
     """
-    lines = _text(spark, path).withColumn("position", F.monotonically_increasing_id())
+    if "line_no" in text.columns:
+        return text
+    lines = text.withColumn("position", F.monotonically_increasing_id())
     so_far = Window.partitionBy("file_name").orderBy("block_start")
     shifts = (
         lines.groupBy("file_name", "block_start")
@@ -62,18 +66,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def scan_behavior_log(spark: SparkSession, path: str) -> DataFrame:
+def scan_behavior_log(text: DataFrame) -> DataFrame:
     """Log shards as the ``behavior_log`` table. A file's shard is the last number in its name.
 
     A field that cannot be read is null, so its row is later set aside with a reason.
     """
     shard = r"coalesce(try_cast(regexp_extract(file_name, '(\\d+)\\D*$') AS INT), 0) AS shard"
-    return _split(_text(spark, path), _LOG_FIELDS).selectExpr(*_LOG_FIELDS, shard)
+    return _split(text, _LOG_FIELDS).selectExpr(*_LOG_FIELDS, shard)
 
 
-def scan_item_catalog(spark: SparkSession, path: str) -> DataFrame:
+def scan_item_catalog(text: DataFrame) -> DataFrame:
     """Catalogue files as the ``item_catalog`` table. Repeated listings stay."""
-    return _split(_text(spark, path), _CATALOG_FIELDS).select(*_CATALOG_FIELDS)
+    return _split(text, _CATALOG_FIELDS).select(*_CATALOG_FIELDS)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

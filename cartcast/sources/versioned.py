@@ -9,7 +9,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.sources.store import TableFolder, clustered
+from cartcast.sources.store import TableFolder
 
 VERSION = "version"
 
@@ -31,7 +31,7 @@ class VersionedTable:
         return found if not found or self.folder.has(self._name(found[-1])) else found[:-1]
 
     def write(self, version: int, rows: DataFrame, partition_by: str | None = None) -> None:
-        self.folder.write(self._name(version), clustered(rows, partition_by) if partition_by else rows, partition_by)
+        self.folder.write(self._name(version), rows, partition_by)
 
     def partitions(self, version: int) -> list[str]:
         """The partition folders of a version, as ``column=value``."""

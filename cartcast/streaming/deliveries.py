@@ -4,13 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cartcast.operators.matrix import feature_matrix
+from cartcast.operators.matrix import feature_tables, feature_vectors
 from cartcast.operators.scope import CatalogScope
-from cartcast.operators.scoring import ensemble_mean, tested_features
+from cartcast.operators.scoring import ensemble_mean
 from cartcast.plans.ingest import EventStore
 from cartcast.plans.maintenance import StoredRollup
 from cartcast.sources.models import Ensemble
 from cartcast.sources.store import TableFolder
+from cartcast.sources.text import number_lines
 from cartcast.sources.versioned import VersionedTable
 from cartcast.streaming.job import StreamJob
 
@@ -21,7 +22,7 @@ def ingest_deliveries(lines: DataFrame, folder: TableFolder) -> StreamJob:
     The store knows which lines it holds, so the stream keeps no state of its own.
     """
     store = EventStore(folder)
-    return StreamJob(lines, folder, lambda batch, _: store.load(batch), store.ledger)
+    return StreamJob(lines, folder, lambda batch, _: store.load(number_lines(batch)), store.ledger)
 
 
 def rescore_candidates(
@@ -39,12 +40,12 @@ def rescore_candidates(
         rollup.start(log)
         version = rollup.table.versions()[-1]
         if version not in scores.versions():
-            matrix = feature_matrix(rollup.activity(), scope, as_of, tested_features(models))
-            scores.write(version, ensemble_mean(matrix, models))
+            tables = feature_tables(rollup.activity(), scope, as_of, models.manifest)
+            scores.write(version, ensemble_mean(feature_vectors(tables, models.manifest), models))
         return scores.newest()
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        rollup.merge(log, batch)
+        rollup.merge(log, number_lines(batch))
         refresh()
 
     return StreamJob(lines, folder, sink, refresh)
