@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cartcast.functions.time import age_days
 from cartcast.operators.events import PAIR, trailing_window
 from cartcast.operators.ordered import BLOCK, magnitude_block
+from cartcast.operators.replay import DAY
 from cartcast.operators.scope import CatalogScope
 from cartcast.operators.scoring import model_predictions
 from cartcast.operators.selection import Grid, sums_above
@@ -104,11 +105,10 @@ def precision_recall_curve(scores: DataFrame, purchases: DataFrame, grid: Grid =
     )
 
 
-def backtest_models(labelled_days: Mapping[date, DataFrame], ensemble: Ensemble) -> DataFrame:
-    """How well each model ranks each day's purchases among that day's candidates, from labelled vectors."""
-    days = reduce(DataFrame.unionByName, (rows.withColumn("as_of", F.lit(day)) for day, rows in labelled_days.items()))
-    keys = ["as_of", "model_no"]
-    measured = roc_auc(model_predictions(days, ensemble, ["as_of", "label"]), keys)
-    expected = [(day, number) for day in labelled_days for number in ensemble.models]
-    every = local_table(days.sparkSession, expected, "as_of DATE, model_no BIGINT")
+def backtest_models(labelled: DataFrame, ensemble: Ensemble, days: Sequence[date]) -> DataFrame:
+    """How well each model ranks each day's purchases among its candidates, from labelled vectors with an ``as_of``."""
+    keys = [DAY, "model_no"]
+    measured = roc_auc(model_predictions(labelled, ensemble, [DAY, "label"]), keys)
+    expected = [(day, number) for day in days for number in ensemble.models]
+    every = local_table(labelled.sparkSession, expected, f"{DAY} DATE, model_no BIGINT")
     return every.join(measured, keys, "left").fillna(0, ["candidates", "bought"])

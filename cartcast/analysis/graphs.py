@@ -1,6 +1,7 @@
 """Iterative jobs over links between items, and between users and items."""
 
 from collections.abc import Iterator
+from contextlib import closing
 from datetime import date
 
 import numpy as np
@@ -8,14 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.functions.decay import TEN_DAYS, Decay
+from cartcast.functions.decay import TEN_DAYS
 from cartcast.functions.time import age_days
 from cartcast.operators.events import PAIR, trailing_window
-from cartcast.operators.joins import broadcast_limit, lookup
+from cartcast.operators.joins import lookup
 from cartcast.operators.scope import CatalogScope
 from cartcast.sources.store import materialize
 
-_STEPS_BETWEEN_CHECKPOINTS = 4
+# A node with fewer links than this is no burden to a task.
+HUB_LINKS = 100_000
+
+_STEPS_BETWEEN_CHECKPOINTS = 2
 
 
 def _contract_partitions(edges: DataFrame) -> DataFrame:
@@ -64,30 +68,59 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return lookup(members, sizes, ["root"]).selectExpr("node AS item_id", "root AS group_id", "group_size")
 
 
+class _Links:
+    """Weighted links laid out once by their ``source`` end, so that only the nodes' values move in each step.
+
+    The links of hubs, the few nodes that would overfill a partition, stay spread out and get their values by broadcast.
+    """
+
+    def __init__(self, links: DataFrame, source: str, target: str, partitions: int, hub_links: int):
+        self.source, self.target = source, target
+        hubs = [row[source] for row in links.groupBy(source).count().where(F.col("count") > hub_links).collect()]
+        self._is_hub = F.col(source).isin(hubs)
+        self._spread = links.where(self._is_hub) if hubs else None
+        self._placed = links.where(~self._is_hub).repartition(partitions, source).sortWithinPartitions(source).persist()
+        self._placed.count()
+
+    def send(self, nodes: DataFrame) -> DataFrame:
+        """Send each node's ``flow`` per unit of weight. Returns each target's ``total`` weight and what it ``received``."""
+        flows = nodes.select(self.source, "flow")
+        reached = self._placed.join(flows.hint("merge"), self.source)
+        if self._spread is not None:
+            reached = reached.union(lookup(self._spread, flows.where(self._is_hub), [self.source], small=True))
+        return reached.groupBy(self.target).agg(F.expr("sum(weight * flow) AS received"), F.expr("sum(weight) AS total"))
+
+    def close(self) -> None:
+        self._placed.unpersist()
+
+
 def item_walk_popularity(
-    activity: DataFrame, scope: CatalogScope, as_of: date, steps: int = 20, damping: float = 0.85, decay: Decay = TEN_DAYS
+    activity: DataFrame, scope: CatalogScope, as_of: date, steps: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Each recently touched catalogue item's share of a random walk from items to users and back.
 
-    Links weigh their decayed activity. A node's ``flow`` is what it sends per unit of link weight, so links need no
-    normalising. If users and items are few enough to broadcast, the links are never shuffled.
+    A link weighs its pair's ten-day decayed activity.
     """
-    weight = F.expr(f"double(sum(cnt * {decay.ticks(age_days(as_of))})) AS weight")
-    links = materialize(scope.aggregate_items(trailing_window(activity, as_of, decay.days), PAIR, weight).drop("listings"))
-    nodes = links.agg(*(F.count_distinct(key).alias(key) for key in PAIR)).first()
-    share = 1 / max(nodes["item_id"], 1)
-
-    def spread(flows: DataFrame, source: str, target: str) -> DataFrame:
-        reached = lookup(links, flows.select(source, "flow"), [source], small=nodes[source] <= broadcast_limit(links))
-        return reached.groupBy(target).agg(F.expr("sum(weight * flow) AS received"), F.expr("sum(weight) AS total"))
+    weight = F.expr(f"double(sum(cnt * {TEN_DAYS.ticks(age_days(as_of))})) AS weight")
+    recent = trailing_window(activity, as_of, TEN_DAYS.days)
+    links = materialize(scope.aggregate_items(recent, PAIR, weight).drop("listings"))
+    link_count, item_count = links.selectExpr("count(*)", "count(DISTINCT item_id)").first()
+    share = 1 / max(item_count, 1)
+    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A hub holds more than a partition's share of the links, so there are fewer hubs than partitions.
+    layout = partitions, max(link_count // partitions, HUB_LINKS)
 
     def settle(items: DataFrame, popularity: str) -> DataFrame:
         return items.selectExpr("item_id", f"{popularity} AS popularity", f"({popularity}) / total AS flow")
 
-    items = settle(links.groupBy("item_id").agg(F.sum("weight").alias("total")), f"{share!r}D")
-    for step in range(steps):
-        if step and step % _STEPS_BETWEEN_CHECKPOINTS == 0:
-            items = materialize(items)
-        users = spread(items, "item_id", "user_id").selectExpr("user_id", "received / total AS flow")
-        items = settle(spread(users, "user_id", "item_id"), f"{(1 - damping) * share!r}D + {damping!r}D * received")
+    with (
+        closing(_Links(links, "item_id", "user_id", *layout)) as to_users,
+        closing(_Links(links, "user_id", "item_id", *layout)) as to_items,
+    ):
+        items = settle(links.groupBy("item_id").agg(F.sum("weight").alias("total")), f"{share!r}D")
+        for step in range(1, steps + 1):
+            users = to_users.send(items).selectExpr("user_id", "received / total AS flow")
+            items = settle(to_items.send(users), f"{(1 - damping) * share!r}D + {damping!r}D * received")
+            if step == steps or step % _STEPS_BETWEEN_CHECKPOINTS == 0:
+                items = materialize(items)
     return items.drop("flow")

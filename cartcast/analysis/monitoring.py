@@ -1,18 +1,16 @@
-"""The distributions of the features over all candidates.
-
-A user's or item's feature counts once per candidate. Rather than join the matrix to repeat it, these jobs read each
-feature table once and weigh its rows by their number of candidates.
-"""
+"""The distributions of the features over all candidates."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.features import USER_ITEM
+from cartcast.operators.features import FEATURES, USER_ITEM
 from cartcast.operators.matrix import FeatureTables, vector
 from cartcast.operators.ordered import BLOCK, magnitude_block, running_sums
+from cartcast.operators.replay import DAY
 from cartcast.sources.models import local_table
 from cartcast.sources.store import materialize
 
@@ -20,25 +18,20 @@ from cartcast.sources.store import materialize
 _BLOCKS_PER_DOUBLING = 64
 
 
-def weighted_values(tables: FeatureTables, candidates: DataFrame, names: Sequence[str], element: str) -> DataFrame:
-    """``slot, value, weight``: the feature ``names[slot]`` has this value, possibly null, in ``weight`` candidates."""
-    slots = {name: slot for slot, name in enumerate(names)}
+def _weighted_values(tables: FeatureTables, candidates: DataFrame) -> DataFrame:
+    """``slot, value, weight``: the feature ``FEATURES[slot]`` has this value, possibly null, in so many candidates."""
     parts = []
     for grain, table in tables.items():
-        features = grain.among(slots)
-        if not features:
-            continue
-        packed = table.selectExpr(*grain.keys, f"{vector(features, element)} AS packed")
+        packed = table.selectExpr(*grain.keys, f"{vector(grain.features, 'DOUBLE')} AS packed")
         if grain is USER_ITEM:
             weighted = packed.selectExpr("packed", "1L AS weight")
         else:
             counts = candidates.groupBy(*grain.keys).agg(F.count("*").alias("weight"))
             weighted = counts.join(packed, list(grain.keys), "left")
-        nulls = f"array_repeat(CAST(NULL AS {element}), {len(features)})"
-        slot = f"array({', '.join(str(slots[name]) for name in features)})[place]"
-        values = weighted.selectExpr("weight", f"posexplode(coalesce(packed, {nulls})) AS (place, value)")
-        parts.append(values.selectExpr(f"{slot} AS slot", "value", "weight"))
-    return reduce(DataFrame.union, parts)
+        values = f"coalesce(packed, array_repeat(double(NULL), {len(grain.features)})) AS packed"
+        parts.append(weighted.selectExpr(f"{FEATURES.index(grain.features[0])} AS first_slot", values, "weight"))
+    exploded = reduce(DataFrame.union, parts).selectExpr("first_slot", "weight", "posexplode(packed) AS (place, value)")
+    return exploded.selectExpr("first_slot + place AS slot", "value", "weight")
 
 
 def _per_feature(by_slot: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -47,9 +40,13 @@ def _per_feature(by_slot: DataFrame, names: Sequence[str]) -> DataFrame:
     return features.join(by_slot, "slot", "left").drop("slot")
 
 
-def feature_column_stats(values: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Counts, range and mean of each feature in ``weighted_values``, to catch empty, constant or runaway columns."""
-    stats = values.groupBy("slot").agg(
+def feature_column_stats(tables: FeatureTables, candidates: DataFrame) -> DataFrame:
+    """Counts, range and mean of each of the 502 features, to catch empty, constant or runaway columns.
+
+    A user's or item's feature counts once per candidate. Rather than join the matrix to repeat it, this reads each
+    feature table once and weighs its rows by their number of candidates.
+    """
+    stats = _weighted_values(tables, candidates).groupBy("slot").agg(
         F.expr("sum(if(value IS NULL, 0, weight)) AS filled"),
         F.expr("sum(if(value IS NULL, weight, 0)) AS null_count"),
         F.expr("sum(if(value = 0, weight, 0)) AS zero_count"),
@@ -57,16 +54,17 @@ def feature_column_stats(values: DataFrame, names: Sequence[str]) -> DataFrame:
         F.expr("max(value) AS max_value"),
         F.expr("try_divide(sum(value * weight), sum(if(value IS NULL, 0, weight))) AS mean_value"),
     )
-    return _per_feature(stats, names).fillna(0, ["filled", "null_count", "zero_count"])
+    return _per_feature(stats, FEATURES).fillna(0, ["filled", "null_count", "zero_count"])
 
 
-def feature_drift(train: DataFrame, test: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Null shares, means and the exact Kolmogorov-Smirnov distance between two days' ``weighted_values``."""
-    days = ("train", "test")
-    both = train.selectExpr("slot", "value", "weight AS train", "0L AS test").union(
-        test.selectExpr("slot", "value", "0L AS train", "weight AS test")
+def feature_drift(vectors: DataFrame, names: Sequence[str], train_day: date, test_day: date) -> DataFrame:
+    """Null shares, means and the exact Kolmogorov-Smirnov distance of each slot between two days ``as_of``."""
+    days = {"train": train_day, "test": test_day}
+    counts = materialize(
+        vectors.selectExpr(DAY, "posexplode(features) AS (slot, value)")
+        .groupBy("slot", "value")
+        .agg(*(F.expr(f"count_if({DAY} = DATE '{as_of}') AS {day}") for day, as_of in days.items()))
     )
-    counts = materialize(both.groupBy("slot", "value").agg(*(F.sum(day).alias(day) for day in days)))
     summary = counts.groupBy("slot").agg(
         *(F.expr(f"try_divide(sum(if(value IS NULL, {day}, 0)), sum({day})) AS {day}_null_share") for day in days),
         *(

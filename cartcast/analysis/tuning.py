@@ -107,7 +107,7 @@ def knockout_importance(vectors: DataFrame, ensemble: Ensemble, model_no: int, g
         yield pa.record_batch(tallies | {"pairs": [pairs] * len(manifest)})
 
     schema = "feature STRING, changed BIGINT, flipped BIGINT, moved DOUBLE, pairs BIGINT"
-    nothing = local_table(matrix.sparkSession, [(name, 0, 0, 0.0, 0) for name in manifest], schema)
+    nothing = local_table(vectors.sparkSession, [(name, 0, 0, 0.0, 0) for name in manifest], schema)
     return (
         vectors.select("features")
         .mapInArrow(tally, schema)

@@ -17,8 +17,12 @@ from cartcast.functions.time import days_before, in_window
 from cartcast.operators.candidates import CANDIDATE_DAYS
 from cartcast.operators.events import DAILY, IDS, PAIR, USER_CATEGORY, history_cutoff
 from cartcast.operators.families import Family, conversion, decay_ladder, decayed, profile, recency
+from cartcast.operators.layout import is_small
 from cartcast.operators.ranks import RANK_FEATURES, user_item_ranks
+from cartcast.operators.replay import day_keys
+from cartcast.operators.rollups import base_rollup
 from cartcast.operators.scope import CatalogScope
+from cartcast.sources.store import materialize
 
 Names = Collection[str] | None
 
@@ -68,19 +72,19 @@ def _user_category_family(as_of: date) -> Family:
 
 def per_user(activity: DataFrame, as_of: date, family: Family) -> DataFrame:
     """A family's features for every user, over all items."""
-    return family.by(history_cutoff(activity, as_of), ["user_id"])
+    return family.by(history_cutoff(activity, as_of), day_keys(activity, ["user_id"]))
 
 
 def per_category(activity: DataFrame, scope: CatalogScope, as_of: date, family: Family) -> DataFrame:
     """A family's features for every catalogue category, over listed and unlisted items."""
-    history = family.prepare(history_cutoff(activity, as_of))
-    return family.finish(scope.aggregate_categories(history, ["category_id"], *family.measures()), ["category_id"])
+    history, keys = family.prepare(history_cutoff(activity, as_of)), day_keys(activity, ["category_id"])
+    return family.finish(scope.aggregate_categories(history, keys, *family.measures()), keys)
 
 
 def per_item(activity: DataFrame, scope: CatalogScope, as_of: date, family: Family) -> DataFrame:
     """A family's features for every catalogue item, over all users."""
-    history = family.prepare(history_cutoff(activity, as_of))
-    return family.finish(scope.aggregate_items(history, ["item_id"], *family.measures()), ["item_id"])
+    history, keys = family.prepare(history_cutoff(activity, as_of)), day_keys(activity, ["item_id"])
+    return family.finish(scope.aggregate_items(history, keys, *family.measures()), keys)
 
 
 def recent_category(as_of: date, days: int = CANDIDATE_DAYS) -> str:
@@ -95,19 +99,19 @@ def per_candidate(
 
     The same aggregate tells which pairs are candidates, so there is no join to the candidate set.
     """
-    history = family.prepare(history_cutoff(activity, as_of))
-    pairs = scope.aggregate_items(history, PAIR, F.expr(recent_category(as_of, days)), *family.measures())
-    return family.finish(pairs.where("category_id IS NOT NULL"), IDS)
+    history, keys = family.prepare(history_cutoff(activity, as_of)), day_keys(activity, PAIR)
+    pairs = scope.aggregate_items(history, keys, F.expr(recent_category(as_of, days)), *family.measures())
+    return family.finish(pairs.where("category_id IS NOT NULL"), day_keys(activity, IDS))
 
 
 def per_user_category(
     activity: DataFrame, scope: CatalogScope, as_of: date, family: Family, days: int = CANDIDATE_DAYS
 ) -> DataFrame:
     """A family's features over the whole history of every candidate user-category."""
-    history = family.prepare(history_cutoff(activity, as_of))
+    history, keys = family.prepare(history_cutoff(activity, as_of)), day_keys(activity, USER_CATEGORY)
     recent = F.expr(f"bool_or({in_window(as_of, days)}) AS recent")
-    touched = scope.aggregate_categories(history, USER_CATEGORY, recent, *family.measures())
-    return family.finish(touched.where("recent"), USER_CATEGORY)
+    touched = scope.aggregate_categories(history, keys, recent, *family.measures())
+    return family.finish(touched.where("recent"), keys)
 
 
 def fold_old_days(activity: DataFrame, as_of: date) -> DataFrame:
@@ -116,15 +120,23 @@ def fold_old_days(activity: DataFrame, as_of: date) -> DataFrame:
     return activity.withColumn("event_date", F.expr(f"greatest(event_date, DATE '{oldest}')"))
 
 
-def _ladder_days(activity: DataFrame, as_of: date, key: str) -> DataFrame:
+def shared_history(activity: DataFrame, first_day: date) -> DataFrame:
+    """Activity that every grain can afford to read, for the features of ``first_day`` and later days.
+
+    A large log is read and parsed once, into a stored rollup. A small one is cheaper to read again.
+    """
+    return activity if is_small(activity) else materialize(base_rollup(fold_old_days(activity, first_day)))
+
+
+def _ladder_days(activity: DataFrame, as_of: date, keys: Sequence[str]) -> DataFrame:
     """At most 44 counts per key. A ladder's forty sums then run over these, and the shuffles carry narrow rows."""
     folded = fold_old_days(history_cutoff(activity, as_of), as_of)
-    return folded.groupBy(key, *DAILY).agg(F.sum("cnt").alias("cnt"))
+    return folded.groupBy(*keys, *DAILY).agg(F.sum("cnt").alias("cnt"))
 
 
 def user_features(activity: DataFrame, as_of: date, names: Names = None) -> DataFrame:
-    days = _ladder_days(activity, as_of, "user_id")
-    return _user_family(as_of).only(names).by(days.repartition("user_id"), ["user_id"])
+    keys = day_keys(activity, ["user_id"])
+    return _user_family(as_of).only(names).by(_ladder_days(activity, as_of, keys).repartition(*keys), keys)
 
 
 def item_features(activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None) -> DataFrame:
@@ -132,8 +144,9 @@ def item_features(activity: DataFrame, scope: CatalogScope, as_of: date, names:
 
 
 def category_features(activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None) -> DataFrame:
-    days = scope.in_categories(_ladder_days(activity, as_of, "category_id"))
-    return _category_family(as_of).only(names).by(days.repartition("category_id"), ["category_id"])
+    keys = day_keys(activity, ["category_id"])
+    days = scope.in_categories(_ladder_days(activity, as_of, keys))
+    return _category_family(as_of).only(names).by(days.repartition(*keys), keys)
 
 
 def user_category_features(activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None) -> DataFrame:
@@ -144,7 +157,8 @@ def user_item_features(activity: DataFrame, scope: CatalogScope, as_of: date, na
     """One row per candidate pair with its three ids, counts, recencies and ranks."""
     pairs = per_candidate(activity, scope, as_of, _pair_family(as_of).only(names))
     ranks = [name for name in RANK_FEATURES if names is None or name in names]
-    return pairs.join(user_item_ranks(activity, as_of).select(*PAIR, *ranks), PAIR, "left") if ranks else pairs
+    keys = day_keys(activity, PAIR)
+    return pairs.join(user_item_ranks(activity, as_of).select(*keys, *ranks), keys, "left") if ranks else pairs
 
 
 def any_behavior_hours(prefix: str) -> str:

@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from cartcast.functions.behavior import BUY
 from cartcast.operators.events import PAIR, filter_behavior, normalize_events
 from cartcast.operators.ordered import seeded_shuffle
+from cartcast.operators.replay import DAY, day_keys
 
 SHUFFLE_SEED = 2023
 
 
-def bought_pairs(log: DataFrame, day: date) -> DataFrame:
-    """The distinct pairs with a buy on ``day``, on any item."""
-    return filter_behavior(normalize_events(log, day + timedelta(days=1), days=1), BUY).select(*PAIR).distinct()
+def bought_pairs(log: DataFrame, last: date, days: int = 1) -> DataFrame:
+    """The distinct pairs with a buy, on any item, on each day ``as_of`` of the ``days`` days that end with ``last``."""
+    buys = filter_behavior(normalize_events(log, last + timedelta(days=1), days), BUY)
+    return buys.selectExpr(f"event_date AS {DAY}", *PAIR).distinct()
 
 
 def with_label(rows: DataFrame, bought: DataFrame) -> DataFrame:
-    """Add ``label``: 1 if the row's pair is among the distinct ``bought`` pairs, else 0."""
-    labelled = rows.join(bought.select(*PAIR, F.lit(1).alias("label")), PAIR, "left")
+    """Add ``label``: 1 if the row's pair is among the distinct ``bought`` pairs of its day, else 0."""
+    keys = day_keys(rows, PAIR)
+    labelled = rows.join(bought.select(*keys, F.lit(1).alias("label")), keys, "left")
     return labelled.withColumn("label", F.coalesce("label", F.lit(0)))
 
 

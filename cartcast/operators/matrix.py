@@ -20,6 +20,7 @@ from cartcast.operators.features import (
     check_manifest,
 )
 from cartcast.operators.joins import lookup
+from cartcast.operators.replay import day_keys
 from cartcast.operators.scope import CatalogScope
 
 FeatureTables = Mapping[Grain, DataFrame]
@@ -43,13 +44,13 @@ def feature_tables(activity: DataFrame, scope: CatalogScope, as_of: date, names:
     return {grain: grain.build(activity, scope, as_of, names) for grain in needed_grains(names)}
 
 
-def _ids(grain: Grain) -> Sequence[str]:
-    return IDS if grain is USER_ITEM else grain.keys
+def _ids(table: DataFrame, grain: Grain) -> list[str]:
+    return day_keys(table, IDS if grain is USER_ITEM else grain.keys)
 
 
 def select_features(table: DataFrame, grain: Grain, names: Names = None) -> DataFrame:
     """A feature table cut to its ids and those of ``names`` that belong to its grain."""
-    return table.selectExpr(*_ids(grain), *grain.among(names))
+    return table.selectExpr(*_ids(table, grain), *grain.among(names))
 
 
 def assemble_matrix(tables: FeatureTables) -> DataFrame:
@@ -57,7 +58,7 @@ def assemble_matrix(tables: FeatureTables) -> DataFrame:
     matrix = tables[USER_ITEM]
     for grain in _JOIN_ORDER:
         if grain in tables:
-            matrix = lookup(matrix, tables[grain], grain.keys, "left")
+            matrix = lookup(matrix, tables[grain], _ids(tables[grain], grain), "left")
     return matrix
 
 
@@ -76,12 +77,11 @@ def _assemble_packed(tables: FeatureTables, names: Names, element: str) -> DataF
 
     Tables are packed before they are joined, so the joins move a few compact columns rather than hundreds.
     """
-    return assemble_matrix(
-        {
-            grain: tables[grain].selectExpr(*_ids(grain), f"{vector(grain.among(names), element)} AS {grain.prefix}features")
-            for grain in needed_grains(names)
-        }
-    )
+    packed = {}
+    for grain in needed_grains(names):
+        table, values = tables[grain], vector(grain.among(names), element)
+        packed[grain] = table.selectExpr(*_ids(table, grain), f"{values} AS {grain.prefix}features")
+    return assemble_matrix(packed)
 
 
 def packed_matrix(tables: FeatureTables) -> DataFrame:
@@ -90,7 +90,7 @@ def packed_matrix(tables: FeatureTables) -> DataFrame:
         f"coalesce({grain.prefix}features, array_repeat(double(NULL), {len(grain.features)})) AS {grain.prefix}features"
         for grain in GRAINS
     )
-    return _assemble_packed(tables, None, "DOUBLE").selectExpr(*IDS, *filled)
+    return _assemble_packed(tables, None, "DOUBLE").selectExpr(*_ids(tables[USER_ITEM], USER_ITEM), *filled)
 
 
 def feature_vectors(tables: FeatureTables, manifest: Sequence[str]) -> DataFrame:
@@ -103,7 +103,8 @@ def feature_vectors(tables: FeatureTables, manifest: Sequence[str]) -> DataFrame
         places |= {name: start + offset for offset, name in enumerate(grain.among(manifest))}
         cases.append(f"WHEN place < {len(places)} THEN {grain.prefix}features[place - {start}]")
     order = ", ".join(str(places[name]) for name in manifest)
-    return packed.selectExpr(*IDS, f"transform(array({order}), place -> CASE {' '.join(cases)} END) AS features")
+    features = f"transform(array({order}), place -> CASE {' '.join(cases)} END) AS features"
+    return packed.selectExpr(*_ids(packed, USER_ITEM), features)
 
 
 def named_features(vectors: DataFrame, manifest: Sequence[str]) -> DataFrame:

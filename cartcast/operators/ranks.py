@@ -1,5 +1,6 @@
 """Where each item stands among everything its user touched lately."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,18 +11,17 @@ from cartcast.functions.decay import STEEP_FIVE_DAYS, Decay
 from cartcast.functions.time import age_days
 from cartcast.operators.events import PAIR, trailing_window
 from cartcast.operators.joins import lookup
+from cartcast.operators.replay import day_keys
 
 RANK_FEATURES = ("ui_d5_total_rank", "ui_d5_cart_rank")
 
-_LEVEL = ["user_id", "total_ticks", "cart_ticks"]
-
 
 def decayed_pair_scores(activity: DataFrame, as_of: date, decay: Decay = STEEP_FIVE_DAYS) -> DataFrame:
     """Per pair touched in the window, in the catalogue or not: the ticks of all its events and of its cart adds."""
     return (
         trailing_window(activity, as_of, decay.days)
         .withColumn("ticks", F.expr(f"cnt * {decay.ticks(age_days(as_of))}"))
-        .groupBy(*PAIR)
+        .groupBy(*day_keys(activity, PAIR))
         .agg(
             F.expr("coalesce(sum(ticks), 0) AS total_ticks"),
             F.expr(f"coalesce(sum(if(behavior = {CART}, ticks, NULL)), 0) AS cart_ticks"),
@@ -29,9 +29,9 @@ def decayed_pair_scores(activity: DataFrame, as_of: date, decay: Decay = STEEP_F
     )
 
 
-def _mean_place(score: str) -> Column:
+def _mean_place(user: Sequence[str], score: str) -> Column:
     """The mean of the places that the pairs with this score fill, counted from the user's highest score."""
-    descending = Window.partitionBy("user_id").orderBy(F.desc(score))
+    descending = Window.partitionBy(*user).orderBy(F.desc(score))
     at_or_above = F.sum("pairs").over(descending)
     tied = F.sum("pairs").over(descending.rangeBetween(Window.currentRow, Window.currentRow))
     return at_or_above - (tied - 1) / 2
@@ -44,15 +44,17 @@ def user_item_ranks(activity: DataFrame, as_of: date, decay: Decay = STEEP_FIVE_
     distinct scores, so its items are never sorted in one task.
     """
     scores = decayed_pair_scores(activity, as_of, decay)
-    levels = scores.groupBy(*_LEVEL).agg(F.count("*").alias("pairs"))
+    user = day_keys(activity, ["user_id"])
+    level = [*user, "total_ticks", "cart_ticks"]
+    levels = scores.groupBy(*level).agg(F.count("*").alias("pairs"))
     total_rank, cart_rank = RANK_FEATURES
     ranked = levels.select(
-        *_LEVEL,
-        _mean_place("total_ticks").alias(total_rank),
-        F.when(F.col("cart_ticks") > 0, _mean_place("cart_ticks")).alias(cart_rank),
+        *level,
+        _mean_place(user, "total_ticks").alias(total_rank),
+        F.when(F.col("cart_ticks") > 0, _mean_place(user, "cart_ticks")).alias(cart_rank),
     )
-    return lookup(scores, ranked, _LEVEL).selectExpr(
-        *PAIR,
+    return lookup(scores, ranked, level).selectExpr(
+        *day_keys(activity, PAIR),
         f"{decay.weight('total_ticks')} AS total_score",
         f"{decay.weight('nullif(cart_ticks, 0)')} AS cart_score",
         *RANK_FEATURES,

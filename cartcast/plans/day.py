@@ -5,21 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
-from threading import Lock
 
 from pyspark.sql import DataFrame
 
 from cartcast.functions.time import days_before
 from cartcast.operators.candidates import CANDIDATE_DAYS, candidate_pairs
 from cartcast.operators.events import as_activity, log_activity, normalize_events
-from cartcast.operators.features import Names, fold_old_days
+from cartcast.operators.features import Names, shared_history
 from cartcast.operators.labels import bought_pairs, with_label
-from cartcast.operators.layout import is_small
 from cartcast.operators.matrix import FeatureTables, assemble_matrix, feature_tables, feature_vectors
-from cartcast.operators.rollups import base_rollup
+from cartcast.operators.replay import DAY, replay
 from cartcast.operators.scope import CatalogScope
 from cartcast.sources.inputs import Inputs
-from cartcast.sources.store import materialize
 
 
 class PredictionDay:
@@ -28,8 +25,6 @@ class PredictionDay:
     def __init__(self, inputs: Inputs, as_of: date):
         self.inputs = inputs
         self.as_of = as_of
-        self._rollup: DataFrame | None = None
-        self._rollup_lock = Lock()
 
     @cached_property
     def log(self) -> DataFrame:
@@ -52,55 +47,32 @@ class PredictionDay:
         """The events of the last days before the day; older files and row groups are skipped."""
         return log_activity(self.log, self.as_of, days)
 
-    def shared_activity(self) -> DataFrame:
-        """Activity for the features of this day and the one before, fit to be read by every grain.
-
-        A large log is read and parsed once, into a stored rollup. A small one is cheaper to read again.
-        """
-        if is_small(self.log):
-            return self.activity
-        with self._rollup_lock:
-            if self._rollup is None:
-                self._rollup = materialize(base_rollup(fold_old_days(self.activity, days_before(self.as_of, 1))))
-            return self._rollup
-
     def previous(self) -> PredictionDay:
         """The day before, on which models are trained."""
-        return _DayBefore(self)
+        return PredictionDay(self.inputs, days_before(self.as_of, 1))
 
     def candidates(self) -> DataFrame:
         return candidate_pairs(self.recent(), self.scope, self.as_of)
 
-    def tables(self, names: Names = None) -> FeatureTables:
-        return feature_tables(self.shared_activity(), self.scope, self.as_of, names)
+    def tables(self, names: Names = None, days: int = 1) -> FeatureTables:
+        """The day's feature tables; with more ``days``, those of the days before it too, told apart by ``as_of``."""
+        dates = [days_before(self.as_of, back) for back in range(days)]
+        history = shared_history(self.activity, min(dates))
+        return feature_tables(replay(history, dates) if days > 1 else history, self.scope, self.as_of, names)
 
     def matrix(self, names: Names = None) -> DataFrame:
         return assemble_matrix(self.tables(names))
 
-    def vectors(self, manifest: Sequence[str]) -> DataFrame:
-        return feature_vectors(self.tables(manifest), manifest)
+    def vectors(self, manifest: Sequence[str], days: int = 1) -> DataFrame:
+        return feature_vectors(self.tables(manifest, days), manifest)
 
     def bought(self) -> DataFrame:
         """The pairs bought on the day itself."""
-        return bought_pairs(self.log, self.as_of)
+        return bought_pairs(self.log, self.as_of).drop(DAY)
 
     def purchases(self) -> DataFrame:
         """The pairs bought on the day whose item is in the catalogue: what a run could have got right."""
         return self.scope.with_listings(self.bought(), "left_semi")
 
-    def labelled_vectors(self, manifest: Sequence[str]) -> DataFrame:
-        return with_label(self.vectors(manifest), self.bought())
-
-
-class _DayBefore(PredictionDay):
-    """Shares the later day's pass over the log."""
-
-    def __init__(self, later: PredictionDay):
-        super().__init__(later.inputs, days_before(later.as_of, 1))
-        self._later = later
-
-    def shared_activity(self) -> DataFrame:
-        return self._later.shared_activity()
-
-    def previous(self) -> PredictionDay:
-        return PredictionDay(self.inputs, days_before(self.as_of, 1))
+    def labelled_vectors(self, manifest: Sequence[str], days: int = 1) -> DataFrame:
+        return with_label(self.vectors(manifest, days), bought_pairs(self.log, self.as_of, days))

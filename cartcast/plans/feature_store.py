@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from cartcast.concurrency import together
 from cartcast.operators.events import IDS, invalid_rows
-from cartcast.operators.features import USER_ITEM, Grain, Names
+from cartcast.operators.features import USER_ITEM, Grain, Names, shared_history
 from cartcast.operators.matrix import FeatureTables, assemble_matrix, feature_vectors, needed_grains, select_features
 from cartcast.operators.rollups import base_rollup
 from cartcast.plans.day import PredictionDay
@@ -55,7 +55,7 @@ class FeatureStore:
     def _activity(self) -> DataFrame:
         day, work = self._day, self._work
         if work is None:
-            return day.shared_activity()
+            return shared_history(day.activity, self.as_of)
         rolled, _ = together(
             work.spark,
             lambda: work.ensure("rollup", lambda: base_rollup(day.activity), stamp=self.stamp),

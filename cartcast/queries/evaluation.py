@@ -51,13 +51,8 @@ def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplied model's area under the ROC curve on the prediction day and the day before."""
     today = prediction_day(spark, data_dir)
     models = load_ensemble(today.inputs)
-    earlier = today.previous()
-    labelled = together(
-        spark,
-        lambda: materialize(earlier.labelled_vectors(models.manifest)),
-        lambda: materialize(today.labelled_vectors(models.manifest)),
-    )
-    return evaluation.backtest_models(dict(zip((earlier.as_of, today.as_of), labelled)), models)
+    days = [today.previous().as_of, today.as_of]
+    return evaluation.backtest_models(today.labelled_vectors(models.manifest, len(days)), models, days)
 
 
 def cascade_gate_loss(spark: SparkSession, data_dir: str) -> DataFrame:

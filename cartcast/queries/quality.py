@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.analysis import audits, monitoring, sketches
 from cartcast.operators.events import log_activity, normalize_events
-from cartcast.operators.features import FEATURES
 from cartcast.queries import PREDICTION_DAY, prediction_day
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import load_manifest
@@ -46,19 +45,14 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, zeros, range and mean of each of the 502 features over all candidates."""
     day = prediction_day(spark, data_dir)
-    values = monitoring.weighted_values(day.tables(), day.candidates(), FEATURES, "DOUBLE")
-    return monitoring.feature_column_stats(values, FEATURES)
+    return monitoring.feature_column_stats(day.tables(), day.candidates())
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each model feature's distribution moved since the day before."""
     today = prediction_day(spark, data_dir)
     manifest = load_manifest(today.inputs)
-    train, test = (
-        monitoring.weighted_values(day.tables(manifest), day.candidates(), manifest, "FLOAT")
-        for day in (today.previous(), today)
-    )
-    return monitoring.feature_drift(train, test, manifest)
+    return monitoring.feature_drift(today.vectors(manifest, days=2), manifest, today.previous().as_of, today.as_of)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

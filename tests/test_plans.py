@@ -40,7 +40,7 @@ def test_grains_outside_the_manifest_are_not_computed(day):
 
 
 def test_a_large_log_is_read_once_and_nothing_is_broadcast(day, as_if_large):
-    both_days = day.vectors(["u_view", "c_view", "i_view"]).union(day.previous().vectors(["uc_view"]))
+    both_days = day.vectors(["u_view", "c_view", "i_view", "uc_view"], days=2)
     assert "behavior_log" not in plan(both_days) and "Broadcast" not in plan(both_days)
     assert len({path.rsplit("/", 1)[0] for path in both_days.inputFiles() if "item_catalog" not in path}) == 1
 
