@@ -1 +1 @@
-"""Questions around a run: is the data sound, do the features behave, how good is the result, what else could be offered."""
+"""Questions around a run: is the data sound, do the features behave, how good is the result, what else is on offer."""

@@ -12,6 +12,7 @@ from cartcast.operators.candidates import candidate_pairs
 from cartcast.operators.events import DAILY, FAULT, IDS, PAIR
 from cartcast.operators.joins import fits_broadcast, lookup
 from cartcast.operators.scope import CatalogScope
+from cartcast.sources.parameters import local_table
 from cartcast.sources.store import materialize
 
 
@@ -28,7 +29,7 @@ def log_quality_report(log: DataFrame, as_of: date) -> DataFrame:
 
 
 def catalog_scope_report(activity: DataFrame, scope: CatalogScope) -> DataFrame:
-    """Per day and behaviour: all events, those in catalogue categories, those on its items, and those times listings."""
+    """Per day and behaviour: all events, those in catalogue categories, and those on its items, also by listing."""
     daily = activity.groupBy("item_id", "category_id", *DAILY).agg(F.sum("cnt").alias("cnt"))
     return (
         scope.with_listings(scope.flag_categories(daily), "left")
@@ -78,7 +79,7 @@ def prediction_file_audit(predictions: DataFrame, models: Sequence[int] = ENSEMB
             F.expr("avg(abs(score - blended)) AS mean_abs_diff"),
         )
     )
-    expected = predictions.sparkSession.sql(f"SELECT explode(array({', '.join(f'{no}L' for no in models)})) AS model_no")
+    expected = local_table(predictions.sparkSession, [(number,) for number in models], "model_no BIGINT")
     return (
         expected.join(rows.groupBy("model_no").agg(F.count("*").alias("row_count")), "model_no", "left")
         .join(usable, "model_no", "left")

@@ -14,7 +14,8 @@ from cartcast.operators.replay import DAY
 from cartcast.operators.scope import CatalogScope
 from cartcast.operators.scoring import model_predictions
 from cartcast.operators.selection import Grid, sums_above
-from cartcast.sources.models import Ensemble, local_table
+from cartcast.sources.models import Ensemble
+from cartcast.sources.parameters import local_table
 
 _RATES = (
     "try_divide(hits, selected) AS precision_rate",
@@ -73,6 +74,27 @@ def evaluate_selections(selections: Mapping[str, DataFrame], purchases: DataFram
     return members.agg(F.array(*methods).alias("methods")).selectExpr("inline(methods)").selectExpr("*", *_RATES)
 
 
+def purchase_outcomes(
+    purchases: DataFrame, activity: DataFrame, scores: DataFrame, gate: float, threshold: float
+) -> DataFrame:
+    """Each purchase with how far it got in a run, and so which stage would have to change to catch it.
+
+    ``scores`` holds every candidate's ``prefilter_score`` and ``score``. The ``outcome`` is never_touched,
+    not_a_candidate, stopped_at_gate, below_threshold or selected.
+    """
+    touches = activity.groupBy(*PAIR).agg(F.max("last_ts").alias("last_touch_ts"))
+    outcome = f"""CASE WHEN last_touch_ts IS NULL THEN 'never_touched'
+                       WHEN score IS NULL THEN 'not_a_candidate'
+                       WHEN prefilter_score <= {float(gate)}D THEN 'stopped_at_gate'
+                       WHEN score <= {float(threshold)}D THEN 'below_threshold'
+                       ELSE 'selected' END AS outcome"""
+    return (
+        purchases.join(touches, PAIR, "left")
+        .join(scores, PAIR, "left")
+        .selectExpr(*PAIR, "last_touch_ts", "prefilter_score", "score", outcome)
+    )
+
+
 def candidate_recall_by_window(
     activity: DataFrame, scope: CatalogScope, as_of: date, purchases: DataFrame, longest: int = 10
 ) -> DataFrame:

@@ -46,7 +46,8 @@ def _pull_into_stars(edges: DataFrame) -> DataFrame:
     above = edges.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root")
     jumped = lookup(edges, above, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root")
     lowest = jumped.groupBy("node").agg(F.min("root").alias("lowest"))
-    return lookup(jumped, lowest, ["node"]).selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
+    joined = lookup(jumped, lowest, ["node"])
+    return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
     those.
     """
     a, b = links.columns
-    edges = links.where(f"{a} <> {b}").selectExpr(f"bigint(greatest({a}, {b})) AS node", f"bigint(least({a}, {b})) AS root")
+    edges = links.selectExpr(f"bigint({a}) AS node", f"bigint({b}) AS root").where("node <> root")
     while True:
         edges = materialize(_contract_partitions(edges))
         members = edges.union(edges.selectExpr("root AS node", "root").distinct())
@@ -83,12 +84,13 @@ class _Links:
         self._placed.count()
 
     def send(self, nodes: DataFrame) -> DataFrame:
-        """Send each node's ``flow`` per unit of weight. Returns each target's ``total`` weight and what it ``received``."""
+        """Send each node's ``flow`` per unit of weight. Returns what each target ``received``, and its ``total``."""
         flows = nodes.select(self.source, "flow")
         reached = self._placed.join(flows.hint("merge"), self.source)
         if self._spread is not None:
             reached = reached.union(lookup(self._spread, flows.where(self._is_hub), [self.source], small=True))
-        return reached.groupBy(self.target).agg(F.expr("sum(weight * flow) AS received"), F.expr("sum(weight) AS total"))
+        received, total = F.expr("sum(weight * flow) AS received"), F.expr("sum(weight) AS total")
+        return reached.groupBy(self.target).agg(received, total)
 
     def close(self) -> None:
         self._placed.unpersist()

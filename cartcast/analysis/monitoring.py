@@ -11,7 +11,7 @@ from cartcast.operators.features import FEATURES, USER_ITEM
 from cartcast.operators.matrix import FeatureTables, vector
 from cartcast.operators.ordered import BLOCK, magnitude_block, running_sums
 from cartcast.operators.replay import DAY
-from cartcast.sources.models import local_table
+from cartcast.sources.parameters import local_table
 from cartcast.sources.store import materialize
 
 # A doubling spans 2**23 floats, so no block holds more than some 200,000 distinct values.

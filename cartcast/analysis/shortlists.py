@@ -42,6 +42,7 @@ def open_carts(events: DataFrame, scope: CatalogScope, as_of: date, days: int =
     relevant = filter_behavior(trailing_window(events, as_of, days), VIEW, CART, BUY)
     hourly = scope.aggregate_items(relevant, [*PAIR, "behavior", "ts"], F.count("*").alias("events"))
     last_cart = F.expr(f"max(if(behavior = {CART}, ts, NULL))").over(Window.partitionBy(*PAIR))
+    open_hours = hours_between("cart_ts", midnight(as_of))
     return (
         hourly.withColumn("cart_ts", last_cart)
         .where("ts >= cart_ts")
@@ -51,5 +52,5 @@ def open_carts(events: DataFrame, scope: CatalogScope, as_of: date, days: int =
             F.expr(f"sum(if(behavior = {VIEW} AND ts > cart_ts, events, 0)) AS views_since"),
         )
         .where("NOT bought")
-        .selectExpr(*PAIR, "cart_ts", f"bigint({hours_between('cart_ts', midnight(as_of))}) AS open_hours", "views_since")
+        .selectExpr(*PAIR, "cart_ts", f"bigint({open_hours}) AS open_hours", "views_since")
     )

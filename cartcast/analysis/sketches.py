@@ -53,7 +53,9 @@ def category_reach_ladder(sketches: DataFrame, as_of: date, horizons: int = 10)
     )
 
 
-def budget_cutoffs(scores: DataFrame, percents: Sequence[int] = (1, 2, 5, 10, 20, 50), accuracy: int = 10_000) -> DataFrame:
+def budget_cutoffs(
+    scores: DataFrame, percents: Sequence[int] = (1, 2, 5, 10, 20, 50), accuracy: int = 10_000
+) -> DataFrame:
     """The scores above which the given percentages of all pairs lie, each within ``1 / accuracy`` in rank."""
     quantiles = F.percentile_approx("score", [1 - percent / 100 for percent in percents], accuracy)
     return (

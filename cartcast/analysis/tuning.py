@@ -18,7 +18,8 @@ from cartcast.operators.events import PAIR, trailing_window
 from cartcast.operators.labels import with_label
 from cartcast.operators.ordered import top_per_group
 from cartcast.operators.scope import CatalogScope
-from cartcast.sources.models import Ensemble, local_table
+from cartcast.sources.models import Ensemble
+from cartcast.sources.parameters import local_table
 from cartcast.sources.store import materialize
 
 
@@ -41,14 +42,13 @@ def cascade_gate_loss(labelled_scores: DataFrame, gates: Mapping[int, float]) ->
     return labelled_scores.selectExpr(f"array({tallies}) AS gates").selectExpr("inline(gates)")
 
 
-def choose_prefilter_models(predictions: DataFrame, count: int = 5, models: Sequence[int] = ENSEMBLE_MODELS) -> DataFrame:
-    """Greedily pick the models whose mean comes nearest to the mean of all, over pairs that each scored exactly once.
+def _deviation_products(predictions: DataFrame, models: Sequence[int]) -> tuple[int, np.ndarray]:
+    """The pairs that each model scored exactly once, and the summed products of the models' deviations from their mean.
 
-    The error of any set of models follows from the products of the models' deviations from that mean. One pass sums
-    those products; the choice itself is made on a square with as many rows as there are models.
+    Deviations are scaled by the number of models. They then need no division, so equally good models tie exactly.
     """
     width = len(models)
-    scores = ", ".join(f"max(if(model_no = {number}, double(score), NULL))" for number in sorted(models))
+    scores = ", ".join(f"max(if(model_no = {number}, double(score), NULL))" for number in models)
     complete = (
         usable_predictions(predictions, models)
         .groupBy(*PAIR)
@@ -57,24 +57,35 @@ def choose_prefilter_models(predictions: DataFrame, count: int = 5, models: Sequ
     )
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, total = 0, np.zeros((width, width))
+        pairs, total = 0, np.zeros(width * width)
         for batch in batches:
             values = batch["scores"].flatten().to_numpy().reshape(-1, width)
-            # Scaled by the number of models, deviations need no division, so equally good models tie exactly.
             deviations = values * width - values.sum(axis=1, keepdims=True)
-            pairs, total = pairs + len(values), total + np.einsum("pa,pb->ab", deviations, deviations)
-        if pairs:
-            yield pa.record_batch([np.arange(total.size), total.ravel(), np.full(total.size, pairs)], ["cell", "total", "pairs"])
+            total += np.einsum("pa,pb->ab", deviations, deviations).ravel()
+            pairs += len(values)
+        yield pa.record_batch({"cell": np.arange(total.size), "total": total, "pairs": np.full(total.size, pairs)})
 
     partial_sums = complete.select("scores").mapInArrow(products, "cell BIGINT, total DOUBLE, pairs BIGINT")
-    cells = sorted(partial_sums.groupBy("cell").agg(F.sum("total"), F.sum("pairs")).collect())
+    square, pair_count = np.zeros(width * width), 0
+    for cell, total, pair_count in partial_sums.groupBy("cell").agg(F.sum("total"), F.sum("pairs")).collect():
+        square[cell] = total
+    return pair_count, square.reshape(width, width)
+
+
+def choose_prefilter_models(
+    predictions: DataFrame, count: int = 5, models: Sequence[int] = ENSEMBLE_MODELS
+) -> DataFrame:
+    """Greedily pick the models whose mean comes nearest to the mean of all; the smallest number wins a tie.
+
+    The error of any set of models follows from the products of their deviations, so the predictions are read once.
+    """
+    models = sorted(models)
+    pairs, products = _deviation_products(predictions, models)
     picks, chosen = [], []
-    if cells:
-        square, pairs = np.array([total for _, total, _ in cells]).reshape(width, width), cells[0][2]
-        for size in range(1, min(count, width) + 1):
-            trials = ([*chosen, place] for place in range(width) if place not in chosen)
-            error, chosen = min((square[np.ix_(trial, trial)].sum(), trial) for trial in trials)
-            picks.append((size, sorted(models)[chosen[-1]], max(float(error), 0.0) / (pairs * (size * width) ** 2)))
+    while pairs and len(chosen) < min(count, len(models)):
+        trials = [[*chosen, place] for place in range(len(models)) if place not in chosen]
+        error, chosen = min((float(products[np.ix_(trial, trial)].sum()), trial) for trial in trials)
+        picks.append((len(chosen), models[chosen[-1]], max(error, 0.0) / (pairs * (len(chosen) * len(models)) ** 2)))
     return local_table(predictions.sparkSession, picks, "round_no INT, model_no BIGINT, mse DOUBLE")
 
 
@@ -98,7 +109,8 @@ def knockout_importance(vectors: DataFrame, ensemble: Ensemble, model_no: int, g
             whole = sum(leaves, start)
             for slot in tested:
                 reduced = [*columns[:slot], missing, *columns[slot + 1 :]]
-                without = sum((tree(reduced) if slot in slots else leaf for (tree, slots), leaf in zip(trees, leaves)), start)
+                redone = (tree(reduced) if slot in slots else leaf for (tree, slots), leaf in zip(trees, leaves))
+                without = sum(redone, start)
                 changed[slot] += np.count_nonzero(without != whole)
                 flipped[slot] += np.count_nonzero((without > gate) != (whole > gate))
                 moved[slot] += np.abs(without - whole).sum()
@@ -131,7 +143,8 @@ def compare_decays(
     setting = ["window_days", "coefficient"]
     recent = trailing_window(activity, as_of, max(CANDIDATE_DAYS, *(decay.days for decay in decays)))
     ticks = (F.expr(f"coalesce(sum(cnt * {decay.ticks('age')}), 0) AS ticks_{no}") for no, decay in enumerate(decays))
-    pairs = scope.aggregate_items(recent.withColumn("age", F.expr(age_days(as_of))), PAIR, F.min("age").alias("age"), *ticks)
+    aged = recent.withColumn("age", F.expr(age_days(as_of)))
+    pairs = scope.aggregate_items(aged, PAIR, F.min("age").alias("age"), *ticks)
     entries = ", ".join(
         f"struct({decay.days} AS window_days, {decay.coefficient:d} AS coefficient,"
         f" CAST(ticks_{no} AS DECIMAL(25, 6)) * CAST(listings AS DECIMAL(12)) AS score)"

@@ -102,7 +102,8 @@ class Run:
         return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
     def feature_store(self, work: TableFolder | None = None) -> FeatureStore:
-        return FeatureStore(self.folder("features"), self.options.day, self.inputs if self.options.input else None, work)
+        inputs = self.inputs if self.options.input else None
+        return FeatureStore(self.folder("features"), self.options.day, inputs, work)
 
 
 Job = Callable[[Run], None]
@@ -249,7 +250,8 @@ def stream(run: Run) -> None:
 
     def rescore():
         model = run.ensemble([run.settings(runs.SingleModel(), "model").model])
-        return deliveries.rescore_candidates(inputs.log, inputs.stream("log_lines"), scope(), model, run.day.as_of, folder)
+        lines = inputs.stream("log_lines")
+        return deliveries.rescore_candidates(inputs.log, lines, scope(), model, run.day.as_of, folder)
 
     jobs = {
         "ingest": lambda: deliveries.ingest_deliveries(inputs.stream("log_lines"), folder),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.operators.joins import lookup
-from cartcast.sources.models import local_table, small_table
+from cartcast.sources.parameters import local_table, small_table
 
 
 def fit_calibration(labelled_scores: DataFrame) -> DataFrame:

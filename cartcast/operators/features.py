@@ -153,12 +153,19 @@ def user_category_features(activity: DataFrame, scope: CatalogScope, as_of: date
     return per_user_category(activity, scope, as_of, _user_category_family(as_of).only(names))
 
 
-def user_item_features(activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None) -> DataFrame:
-    """One row per candidate pair with its three ids, counts, recencies and ranks."""
+def user_item_features(
+    activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None, all_items: DataFrame | None = None
+) -> DataFrame:
+    """One row per candidate pair with its three ids, counts, recencies and ranks.
+
+    Ranks count unlisted items too. If ``activity`` lacks those, pass the recent activity on ``all_items``.
+    """
     pairs = per_candidate(activity, scope, as_of, _pair_family(as_of).only(names))
-    ranks = [name for name in RANK_FEATURES if names is None or name in names]
-    keys = day_keys(activity, PAIR)
-    return pairs.join(user_item_ranks(activity, as_of).select(*keys, *ranks), keys, "left") if ranks else pairs
+    wanted = [name for name in RANK_FEATURES if names is None or name in names]
+    if not wanted:
+        return pairs
+    ranks, keys = user_item_ranks(activity if all_items is None else all_items, as_of), day_keys(activity, PAIR)
+    return pairs.join(ranks.select(*keys, *wanted), keys, "left")
 
 
 def any_behavior_hours(prefix: str) -> str:

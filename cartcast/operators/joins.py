@@ -19,7 +19,7 @@ def broadcast_limit(rows: DataFrame) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a narrow table, no larger than what it is read from, may be broadcast. It is counted unless that is tiny."""
+    """Whether a narrow table may be broadcast. Its rows are counted, unless its files have fewer bytes than that."""
     limit = broadcast_limit(rows)
     return limit >= 0 and (input_bytes(rows) <= limit or rows.count() <= limit)
 

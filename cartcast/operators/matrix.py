@@ -94,7 +94,7 @@ def packed_matrix(tables: FeatureTables) -> DataFrame:
 
 
 def feature_vectors(tables: FeatureTables, manifest: Sequence[str]) -> DataFrame:
-    """What models read: each candidate's ids and its ``features`` in manifest order, as 32-bit floats with nulls kept."""
+    """What models read: each candidate's ids and ``features`` in manifest order, as 32-bit floats or nulls."""
     packed = _assemble_packed(tables, manifest, "FLOAT")
     places: dict[str, int] = {}
     cases = []

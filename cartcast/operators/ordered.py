@@ -18,7 +18,7 @@ _HASH_BLOCK_BITS = 16
 
 
 def magnitude_block(value: str, per_doubling: int) -> Column:
-    """A block number that never falls as a finite ``value`` rises, with so many blocks from each number to its double."""
+    """A block number that never falls as a finite ``value`` rises, with so many blocks per doubling."""
     steps_above_zero = f"floor((log2(abs({value})) + 1100) * {per_doubling})"
     return F.expr(f"if({value} = 0, 0, CAST(sign({value}) AS BIGINT) * {steps_above_zero})")
 

@@ -73,6 +73,10 @@ def user_daily_counts(activity: DataFrame, as_of: date) -> DataFrame:
     return rollup(history_cutoff(activity, as_of), ["user_id", *DAILY]).drop(*TIMES)
 
 
+def user_last_time(activity: DataFrame, as_of: date) -> DataFrame:
+    return rollup(history_cutoff(activity, as_of), ["user_id", "behavior"]).drop("cnt", "first_ts")
+
+
 def recent_pair_counts(activity: DataFrame, as_of: date, days: int = CANDIDATE_DAYS) -> DataFrame:
     """Daily counts of every pair touched in the window, in the catalogue or not."""
     return rollup(trailing_window(activity, as_of, days), PAIR + DAILY).drop(*TIMES)

@@ -29,7 +29,8 @@ def score_models(vectors: DataFrame, ensemble: Ensemble, keep: Sequence[str] = t
             added = [by_row.cast(pa.list_(pa.float64())), sum(scores) / len(models)]
             yield pa.record_batch([*(batch[name] for name in kept), *added], [*kept, "scores", "score"])
 
-    schema = StructType([vectors.schema[name] for name in kept]).add("scores", ArrayType(DoubleType())).add("score", "double")
+    schema = StructType([vectors.schema[name] for name in kept])
+    schema.add("scores", ArrayType(DoubleType())).add("score", DoubleType())
     return vectors.select(*dict.fromkeys([*kept, "features"])).mapInArrow(score, schema)
 
 

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from cartcast.concurrency import together
 from cartcast.operators.catalog import LISTING
+from cartcast.operators.events import EVENT
 from cartcast.operators.joins import lookup
 from cartcast.operators.layout import clustered
 from cartcast.sources.store import TableFolder, materialize
 from cartcast.sources.text import LINE_KEY, OK, accepted, distinct_lines, parse_catalog_lines, parse_log_lines, rejected
 from cartcast.sources.versioned import VersionedTable
 
-EVENT = ["user_id", "item_id", "behavior", "category_id", "ts", "event_date"]
-
 # A line is late if its file was closed more than this long after the event.
 LATE_AFTER = "INTERVAL 24 HOURS"
 

@@ -1,6 +1,6 @@
 """Loading a log shard by shard: partial rollups and candidate keys that later jobs merge."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.concurrency import together
+from cartcast.operators import features
 from cartcast.operators.candidates import CANDIDATE_DAYS, candidate_pairs, candidate_user_categories
 from cartcast.operators.events import (
     DAILY,
@@ -19,6 +20,7 @@ from cartcast.operators.events import (
     log_activity,
     trailing_window,
 )
+from cartcast.operators.matrix import FeatureTables, needed_grains
 from cartcast.operators.rollups import MEASURES, base_rollup, category_rollup, item_rollup, merge_rollups, rollup
 from cartcast.operators.scope import CatalogScope
 from cartcast.sources.inputs import Inputs
@@ -72,13 +74,17 @@ class ShardRollups:
 
         together(self.folder.spark, *(partial(save, name) for name in tables))
 
+    def _all_grains(self, table: Callable[[str], DataFrame]) -> DataFrame:
+        tables = (table(grain).withColumn("grain", F.lit(grain)) for grain in PARTIAL_GRAINS)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
     def partials(self) -> DataFrame:
         """All grains in one table; ids outside a row's ``grain`` are null."""
-        stacked = reduce(
-            partial(DataFrame.unionByName, allowMissingColumns=True),
-            (self.folder.load(grain).withColumn("grain", F.lit(grain)) for grain in PARTIAL_GRAINS),
-        )
-        return stacked.select("grain", SHARD, *ROLLUP_KEY, *MEASURES)
+        return self._all_grains(self.folder.load).select("grain", SHARD, *ROLLUP_KEY, *MEASURES)
+
+    def all_merged(self) -> DataFrame:
+        """Like ``partials``, with the shards merged."""
+        return self._all_grains(self.merged).select("grain", *ROLLUP_KEY, *MEASURES)
 
     def merged(self, grain: str) -> DataFrame:
         """One grain's daily rollup over all shards loaded so far."""
@@ -89,3 +95,14 @@ class ShardRollups:
 
     def candidate_user_categories(self) -> DataFrame:
         return self.folder.load("candidate_user_categories").select(*USER_CATEGORY).distinct()
+
+    def feature_tables(self, catalog: DataFrame, as_of: date, names: features.Names = None) -> FeatureTables:
+        """The features of the day that the shards were loaded for, from the partial rollups alone."""
+        # The saved pair counts are already multiplied by the number of listings.
+        scope, load = CatalogScope(catalog, single_listing=True), self.folder.load
+        pairs = load("user_item")
+        tables = {features.USER_ITEM: features.user_item_features(pairs, scope, as_of, names, load("recent_pair"))}
+        for grain in needed_grains(names):
+            if grain not in tables:
+                tables[grain] = grain.build(pairs if grain is features.ITEM else load(grain.name), scope, as_of, names)
+        return tables

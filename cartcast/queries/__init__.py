@@ -1,7 +1,7 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that run one job on an input folder for ``PREDICTION_DAY``.
 
-Whatever a job saves goes to a fresh scratch folder under ``spark.checkpoint.dir``. To keep it, or to choose another day,
-call the job itself or use the command line. ``sql/`` states most results a second time, for DuckDB, as a check.
+Whatever a job saves goes to a fresh scratch folder under ``spark.checkpoint.dir``. To keep it, or to choose another
+day, call the job itself or use the command line. ``sql/`` states most results a second time, for DuckDB, as a check.
 """
 
 import importlib
@@ -30,7 +30,8 @@ def saved(name: str, rows: DataFrame, partition_by: str | None = None) -> DataFr
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of this package's modules, by name."""
-    modules = [importlib.import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__) if not found.ispkg]
+    names = [found.name for found in pkgutil.iter_modules(__path__) if not found.ispkg]
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
     return {
         name: function
         for module in modules

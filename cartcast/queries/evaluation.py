@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cartcast.analysis import evaluation, shortlists, tuning
 from cartcast.concurrency import together
 from cartcast.functions.decay import Decay
+from cartcast.operators.events import PAIR
 from cartcast.operators.labels import with_label
-from cartcast.operators.selection import select_by_budget
+from cartcast.operators.selection import best_threshold, select_by_budget
 from cartcast.plans.recommend import Cascade, SingleModel, cascade_scores, single_model_scores
 from cartcast.queries import prediction_day
 from cartcast.queries.selection import ensemble_scores
@@ -20,10 +21,14 @@ def evaluate_selected_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     day = prediction_day(spark, data_dir)
     models = load_ensemble(day.inputs, [*Cascade.models, SingleModel.model])
     vectors = materialize(day.vectors(models.manifest))
+
+    def selected(scores: DataFrame, run: Cascade | SingleModel) -> DataFrame:
+        return select_by_budget(materialize(scores), run.budget, run.grid)
+
     cascade, single = together(
         spark,
-        lambda: select_by_budget(materialize(cascade_scores(vectors, models)), Cascade.budget, Cascade.grid),
-        lambda: select_by_budget(materialize(single_model_scores(vectors, models)), SingleModel.budget, SingleModel.grid),
+        lambda: selected(cascade_scores(vectors, models), Cascade()),
+        lambda: selected(single_model_scores(vectors, models), SingleModel()),
     )
     selections = {
         "cascade": cascade,
@@ -34,6 +39,14 @@ def evaluate_selected_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.evaluate_selections(selections, day.purchases())
 
 
+def purchase_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of the day's purchases, whether the cascade selected it or at which stage it was lost."""
+    day = prediction_day(spark, data_dir)
+    scores = materialize(ensemble_scores(spark, data_dir).select(*PAIR, "prefilter_score", "score"))
+    cutoff = best_threshold(scores.where(scores.prefilter_score > Cascade.gate), Cascade.budget, Cascade.grid)
+    return evaluation.purchase_outcomes(day.purchases(), day.activity, scores, Cascade.gate, cutoff.threshold)
+
+
 def candidate_recall_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """What candidate windows of one to ten days cost in pairs and reach in purchases."""
     day = prediction_day(spark, data_dir)

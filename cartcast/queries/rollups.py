@@ -1,14 +1,38 @@
-"""Candidates, daily rollups and first and last times."""
+"""Events, candidates, daily rollups and first and last times."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.operators import candidates, rollups
+from cartcast.operators import candidates, events, rollups
+from cartcast.operators.matrix import feature_vectors
 from cartcast.plans.shards import ShardRollups
 from cartcast.queries import PREDICTION_DAY, prediction_day, saved
 from cartcast.sources.inputs import Inputs
+from cartcast.sources.models import load_manifest
 from cartcast.sources.store import scratch
 
 
+def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid log rows, of any date, as typed events."""
+    return events.normalize_events(Inputs(spark, data_dir).log).select(*events.EVENT)
+
+
+def invalid_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log rows that every job ignores, each with the reason."""
+    return events.invalid_rows(Inputs(spark, data_dir).log)
+
+
+def category_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events in catalogue categories, which feed the category and user-category features."""
+    day = prediction_day(spark, data_dir)
+    return day.scope.in_categories(day.events).select(*events.EVENT)
+
+
+def item_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events on catalogue items, which feed the item and pair features, with their number of listings."""
+    day = prediction_day(spark, data_dir)
+    return day.scope.on_items(day.events).select(*events.EVENT, "listings")
+
+
 def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue items that each user touched in the last five days."""
     return saved("candidate_pairs", prediction_day(spark, data_dir).candidates())
@@ -71,8 +95,30 @@ def user_category_first_last_times(spark: SparkSession, data_dir: str) -> DataFr
     return saved("user_category_times", rollups.user_category_first_last_times(day.activity, day.scope, day.as_of))
 
 
+def user_last_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last time of each behaviour of every user."""
+    day = prediction_day(spark, data_dir)
+    return rollups.user_last_time(day.activity, day.as_of)
+
+
+def _loaded_shards(inputs: Inputs) -> ShardRollups:
+    shards = ShardRollups(scratch(inputs.spark))
+    shards.load(inputs, PREDICTION_DAY)
+    return shards
+
+
 def shard_partial_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shard's own daily rollups at five grains, as saved for later merging."""
-    shards = ShardRollups(scratch(spark))
-    shards.load(Inputs(spark, data_dir), PREDICTION_DAY)
-    return shards.partials()
+    return _loaded_shards(Inputs(spark, data_dir)).partials()
+
+
+def merge_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shards' saved rollups, merged into one per grain."""
+    return _loaded_shards(Inputs(spark, data_dir)).all_merged()
+
+
+def feature_vectors_from_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models' input, built from the shards' saved rollups without another look at the log."""
+    inputs = Inputs(spark, data_dir)
+    manifest = load_manifest(inputs)
+    return feature_vectors(_loaded_shards(inputs).feature_tables(inputs.catalog, PREDICTION_DAY, manifest), manifest)

@@ -15,6 +15,7 @@ from cartcast.queries import PREDICTION_DAY, prediction_day
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import load_ensemble
 from cartcast.sources.store import materialize, scratch
+from cartcast.sources.text import read_recommendations
 
 
 def select_pairs_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,13 @@ def blend_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.blend_and_select(Inputs(spark, data_dir).predictions, [scratch(spark).path("result")])
 
 
+def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last stage's result file, as its reader gets it."""
+    destination = scratch(spark).path("result")
+    recommend.blend_and_select(Inputs(spark, data_dir).predictions, [destination])
+    return read_recommendations(spark, destination)
+
+
 def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate's score from all 50 models, without a gate, and how far the models disagree."""
     day = prediction_day(spark, data_dir)

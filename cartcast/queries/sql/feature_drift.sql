@@ -5,7 +5,8 @@ WITH marked AS (
 ),
 shares AS (
     SELECT *, count(value) FILTER (train) OVER up_to / nullif(count(value) FILTER (train) OVER whole, 0) AS train_share,
-           count(value) FILTER (NOT train) OVER up_to / nullif(count(value) FILTER (NOT train) OVER whole, 0) AS test_share
+           count(value) FILTER (NOT train) OVER up_to
+               / nullif(count(value) FILTER (NOT train) OVER whole, 0) AS test_share
     FROM marked
     WINDOW whole AS (PARTITION BY feature), up_to AS (PARTITION BY feature ORDER BY value)
 )

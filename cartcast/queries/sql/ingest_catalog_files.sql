@@ -1,6 +1,7 @@
 -- Each distinct delivered catalogue line with its status and, if that is ok, its listing.
 WITH split AS (
-    SELECT DISTINCT file_name, line_no, string_split(regexp_replace(line_text, '\r$', ''), chr(9)) AS f FROM catalog_lines
+    SELECT DISTINCT file_name, line_no, string_split(regexp_replace(line_text, '\r$', ''), chr(9)) AS f
+    FROM catalog_lines
 ),
 typed AS (
     SELECT *,

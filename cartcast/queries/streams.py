@@ -24,7 +24,8 @@ def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_item_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily counts of catalogue items, kept current from the streamed log."""
     inputs = Inputs(spark, data_dir)
-    return counts.item_daily_counts(inputs.stream("behavior_log"), CatalogScope(inputs.catalog), scratch(spark)).catch_up()
+    scope = CatalogScope(inputs.catalog)
+    return counts.item_daily_counts(inputs.stream("behavior_log"), scope, scratch(spark)).catch_up()
 
 
 def stream_candidate_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +62,5 @@ def stream_rescore_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     model, scope = load_ensemble(inputs, [SingleModel.model]), CatalogScope(inputs.catalog)
     lines = inputs.stream("log_lines")
-    return deliveries.rescore_candidates(inputs.log, lines, scope, model, DAY_AFTER_DELIVERIES, scratch(spark)).catch_up()
+    job = deliveries.rescore_candidates(inputs.log, lines, scope, model, DAY_AFTER_DELIVERIES, scratch(spark))
+    return job.catch_up()

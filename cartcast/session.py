@@ -18,7 +18,9 @@ SETTINGS = {
     # A table has a partition per day or model; listing that many needs no Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Streams keep state for every pair, which must not have to fit in memory.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }

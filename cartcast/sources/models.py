@@ -8,19 +8,13 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
-
 from cartcast.concurrency import together
 from cartcast.functions.trees import Split, Tree, branches
 from cartcast.operators.features import check_manifest
 from cartcast.sources.inputs import SCHEMAS, Inputs
+from cartcast.sources.parameters import local_table, small_table
 from cartcast.sources.store import TableFolder
 
-# Models travel to every scoring task, so their size is bounded.
-MAX_MODEL_ROWS = 5_000_000
-
 LEAF = -1
 
 
@@ -99,16 +93,6 @@ def build_tree(nodes: dict[int, Sequence], slots: int, label: str) -> Tree:
     return link(0)
 
 
-def small_table(table: DataFrame) -> list[tuple]:
-    """The rows of a table of model parameters. Fails if they are too many to hold in memory, or incomplete."""
-    columns = table.coalesce(1).limit(MAX_MODEL_ROWS + 1).toArrow()
-    if columns.num_rows > MAX_MODEL_ROWS:
-        raise ValueError(f"a model table has more than {MAX_MODEL_ROWS:,} rows")
-    if any(column.null_count for column in columns.columns):
-        raise ValueError(f"the model table with columns {columns.column_names} holds nulls")
-    return list(zip(*(column.to_pylist() for column in columns.columns)))
-
-
 def load_manifest(inputs: Inputs) -> tuple[str, ...]:
     """The names of the features that the models read, in slot order."""
     entries = sorted(small_table(inputs.table("feature_manifest")))
@@ -147,13 +131,6 @@ def load_ensemble(inputs: Inputs, numbers: Iterable[int] | None = None) -> Ensem
     return Ensemble(manifest, {number: model(number) for number in wanted})
 
 
-def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A DataFrame of a few rows held in memory, such as a model's parameters. It needs no Python workers."""
-    struct = StructType.fromDDL(schema)
-    columns = {name: pa.array([row[place] for row in rows]) for place, name in enumerate(struct.names)}
-    return spark.createDataFrame(pa.table(columns), struct).coalesce(1)
-
-
 def _save_table(folder: TableFolder, name: str, rows: Sequence[tuple]) -> None:
     folder.write(f"{name}.parquet", local_table(folder.spark, rows, SCHEMAS[name]))
 

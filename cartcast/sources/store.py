@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -87,7 +87,21 @@ class TableFolder:
         self._mark(name, rows.schema, stamp)
         self.files.write_note(note, {"finished": True})
 
-    def _mark(self, name: str, schema: StructType, stamp: str) -> None:
+    def write_each(self, rows: DataFrame, column: str, values: Iterable[object], stamp: str = "") -> None:
+        """In one pass, replace the table ``column=value`` by that value's rows, or by none, for each of the values."""
+        names, without_column = [f"{column}={value}" for value in values], rows.drop(column)
+        for name in names:
+            self._mark(name, without_column.schema, None)
+        writer = by_partition(rows, column).write.options(**_OPTIONS | {"partitionOverwriteMode": "dynamic"})
+        writer.parquet(self.root, mode="overwrite", partitionBy=column)
+        for name in names:
+            was_replaced = not self.files.exists(f"{self.path(name)}/{FINISHED}")
+            if was_replaced:
+                self._mark(name, without_column.schema, stamp)
+            else:
+                self.write(name, without_column.limit(0), stamp=stamp)
+
+    def _mark(self, name: str, schema: StructType, stamp: str | None) -> None:
         self.files.write_note(f"{self.path(name)}/{FINISHED}", {"stamp": stamp, "schema": schema.jsonValue()})
 
 

@@ -2,12 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameReader, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from cartcast.functions.behavior import BEHAVIORS
 from cartcast.functions.parsing import event_day, event_timestamp, is_event_time, strict_id, tab_fields
+from cartcast.sources.store import materialize
 
 OK = "ok"
 LINE_KEY = ["file_name", "line_no"]
@@ -55,6 +56,9 @@ def number_lines(text: DataFrame) -> DataFrame:
     if "line_no" in text.columns:
         return text
     lines = text.withColumn("position", F.monotonically_increasing_id())
+    if text.inputFiles():
+        # Two scans of the same files need not cut them into the same blocks, as that depends on the cluster's size.
+        lines = materialize(lines)
     so_far = Window.partitionBy("file_name").orderBy("block_start")
     shifts = (
         lines.groupBy("file_name", "block_start")
@@ -87,13 +91,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def _with_status(lines: DataFrame, layout: dict[str, str], faults: dict[str, str], values: dict[str, str]) -> DataFrame:
     checks = " ".join(f"WHEN {condition} THEN '{status}'" for status, condition in faults.items())
-    return (
-        _split(lines, layout)
-        .withColumn("status", F.expr(f"CASE WHEN fields IS NULL THEN 'bad_fields' {checks} ELSE '{OK}' END"))
-        .selectExpr(
-            *lines.columns, "status", *(f"if(status = '{OK}', {value}, NULL) AS {name}" for name, value in values.items())
-        )
-    )
+    status = F.expr(f"CASE WHEN fields IS NULL THEN 'bad_fields' {checks} ELSE '{OK}' END")
+    if_ok = (f"if(status = '{OK}', {value}, NULL) AS {name}" for name, value in values.items())
+    return _split(lines, layout).withColumn("status", status).selectExpr(*lines.columns, "status", *if_ok)
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
@@ -123,11 +123,18 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).select(*LINE_KEY, "line_text", "status")
 
 
+def _result_path(destination: str) -> str:
+    return f"{str(destination).rstrip('/')}/{RESULT_NAME}"
+
+
 def write_recommendations(pairs: DataFrame, destinations: Iterable[str]) -> None:
     """Write ``user_id, item_id`` as headerless tab-separated text to ``pairs.tsv`` in each destination folder.
 
     An earlier result is replaced; whatever else the folder holds is left alone.
     """
     for destination in destinations:
-        target = f"{str(destination).rstrip('/')}/{RESULT_NAME}"
-        pairs.select("user_id", "item_id").write.mode("overwrite").csv(target, sep="\t", header=False)
+        pairs.select("user_id", "item_id").write.csv(_result_path(destination), "overwrite", sep="\t", header=False)
+
+
+def read_recommendations(spark: SparkSession, destination: str) -> DataFrame:
+    return spark.read.csv(_result_path(destination), "user_id BIGINT, item_id BIGINT", sep="\t", mode="FAILFAST")

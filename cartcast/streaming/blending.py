@@ -11,19 +11,24 @@ from cartcast.sources.store import TableFolder
 from cartcast.streaming.job import StreamJob, upserting
 
 
-def blend_predictions(predictions: DataFrame, folder: TableFolder, models: Sequence[int] = ENSEMBLE_MODELS) -> StreamJob:
+def _distinct_models(models: Sequence[int]) -> str:
+    """Counts distinct model numbers as bits in 64-bit words, since a stream has no ``count(DISTINCT)``."""
+    bit = "shiftleft(1L, int(model_no & 63))"
+    words = sorted({model // 64 for model in models})
+    return " + ".join(f"bit_count(bit_or(if(shiftright(model_no, 6) = {word}, {bit}, 0)))" for word in words)
+
+
+def blend_predictions(
+    predictions: DataFrame, folder: TableFolder, models: Sequence[int] = ENSEMBLE_MODELS
+) -> StreamJob:
     """Per pair, how many models have reported and, once all have, the blended score.
 
     A pair's state is its sum and one bit per model.
     """
-    words = sorted({model // 64 for model in models})
-    reported = " + ".join(
-        f"bit_count(bit_or(if(shiftright(model_no, 6) = {word}, shiftleft(1L, int(model_no & 63)), 0)))" for word in words
-    )
     running = (
         usable_predictions(predictions, models)
         .groupBy(*PAIR)
-        .agg(F.expr(f"{reported} AS model_count"), F.sum("score").alias("total"))
+        .agg(F.expr(f"{_distinct_models(models)} AS model_count"), F.sum("score").alias("total"))
         .selectExpr(*PAIR, "model_count", f"if(model_count = {len(models)}, total / {len(models)}, NULL) AS score")
     )
     return upserting(running, folder, PAIR)

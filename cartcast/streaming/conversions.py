@@ -20,10 +20,8 @@ def hour_masks(events: DataFrame) -> DataFrame:
     return (
         filter_behavior(events, CART, BUY)
         .withColumn("days_back", F.expr(f"explode(if(behavior = {BUY}, array(0, 1), array(0)))"))
-        .selectExpr(
-            *PAIR, "behavior", "date_sub(event_date, days_back) AS day", "shiftleft(1L, hour(ts) + 24 * days_back) AS bit"
-        )
-        .groupBy(*PAIR, "day")
+        .withColumn("bit", F.expr("shiftleft(1L, hour(ts) + 24 * days_back)"))
+        .groupBy(*PAIR, F.expr("date_sub(event_date, days_back) AS day"))
         .agg(
             F.expr(f"bit_or(if(behavior = {CART}, bit, 0)) AS carts"),
             F.expr(f"bit_or(if(behavior = {BUY}, bit, 0)) AS buys"),
@@ -39,7 +37,8 @@ def matched_carts(masks: DataFrame) -> DataFrame:
         masks.where("carts <> 0")
         .selectExpr("*", "explode(sequence(0, 23)) AS hour")
         .where("getbit(carts, hour) = 1")
-        .selectExpr(*PAIR, "CAST(day AS TIMESTAMP_NTZ) + make_dt_interval(0, hour) AS cart_ts", f"{in_reach} AS in_reach")
+        .withColumn("cart_ts", F.expr("CAST(day AS TIMESTAMP_NTZ) + make_dt_interval(0, hour)"))
+        .withColumn("in_reach", F.expr(in_reach))
         .withColumn("hours_to_buy", F.expr(lowest_bit))
         .selectExpr(*PAIR, "cart_ts", "cart_ts + make_dt_interval(0, hours_to_buy) AS buy_ts", "hours_to_buy")
     )

@@ -28,7 +28,8 @@ def candidate_state(log: DataFrame, scope: CatalogScope, as_of: date, folder: Ta
     State is kept for every pair, so events that came before the one that makes it a candidate still count.
     """
     counts = pair_counts(as_of).only([*(f"ui_{name}" for name in BEHAVIORS), "ui_d10_total"])
-    return upserting(per_candidate(log_activity(log, as_of), scope, as_of, counts + recency("ui_", as_of)), folder, PAIR)
+    candidates = per_candidate(log_activity(log, as_of), scope, as_of, counts + recency("ui_", as_of))
+    return upserting(candidates, folder, PAIR)
 
 
 def category_sliding_counts(

@@ -15,7 +15,8 @@ _COUNTS = {f"{name}_count": code for name, code in BEHAVIORS.items()}
 def active_hours(events: DataFrame) -> DataFrame:
     """Each hour in which a user did something, as a session of its own."""
     counts = (F.expr(f"count_if(behavior = {code}) AS {name}") for name, code in _COUNTS.items())
-    return events.groupBy("user_id", "ts").agg(*counts).selectExpr("user_id", "ts AS start_ts", "ts AS end_ts", *_COUNTS)
+    hours = events.groupBy("user_id", "ts").agg(*counts)
+    return hours.selectExpr("user_id", "ts AS start_ts", "ts AS end_ts", *_COUNTS)
 
 
 def merge_sessions(spans: DataFrame, gap_hours: int = 1) -> DataFrame:

@@ -18,7 +18,7 @@ def stop_after_writing(table: str, marked: bool = False) -> Iterator[None]:
     write_note = Files.write_note
 
     def interrupted(files: Files, path: str, note: dict) -> None:
-        stops = path.endswith(f"/{table}/{FINISHED}")
+        stops = path.endswith(f"/{table}/{FINISHED}") and note["stamp"] is not None
         if marked or not stops:
             write_note(files, path, note)
         if stops:

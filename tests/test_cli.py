@@ -37,7 +37,8 @@ def test_models_trained_on_an_export_can_be_loaded(spark, tiny, tmp_path, capsys
 def test_imported_models_can_be_loaded(spark, tmp_path):
     (tmp_path / "model.json").write_text(json.dumps(saved_booster()))
     (tmp_path / "names.txt").write_text("u_view\nu_conv1\n")
-    main(f"import-models --json {tmp_path}/model.json --manifest {tmp_path}/names.txt --output {tmp_path}".split(), spark)
+    files = f"--json {tmp_path}/model.json --manifest {tmp_path}/names.txt"
+    main(f"import-models {files} --output {tmp_path}".split(), spark)
     assert load_ensemble(Inputs(spark, tmp_path)).manifest == ("u_view", "u_conv1")
 
 

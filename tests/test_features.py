@@ -11,7 +11,7 @@ from cartcast.operators import families, features, rollups
 from cartcast.operators.candidates import candidate_pairs, candidate_user_categories
 from cartcast.operators.events import IDS, PAIR, USER_CATEGORY, invalid_rows, log_activity, normalize_events
 from cartcast.operators.matrix import feature_matrix, feature_tables, feature_vectors
-from cartcast.operators.ranks import user_item_ranks
+from cartcast.operators.ranks import RANK_FEATURES, user_item_ranks
 from cartcast.operators.scope import CatalogScope
 from tests.shop import AS_OF, CATALOG, LOG, VALID_LOG, by_key, event, frame, rows_of
 
@@ -52,7 +52,7 @@ def test_candidate_categories_need_no_listed_item(activity, scope):
 
 
 def test_a_pair_takes_its_smallest_recent_category_and_all_its_history(spark, scope):
-    moved = [event(1, 101, 1, 10, "2014-12-01 10"), event(1, 101, 1, 40, "2014-12-17 10"), event(1, 101, 1, 20, "2014-12-18 10")]
+    moved = [event(1, 101, 1, category, f"2014-12-{day} 10") for category, day in ((10, 11), (40, 17), (20, 18))]
     unlisted_category = [event(1, 101, 1, 5, "2014-12-18 11")]
     activity = log_activity(frame(spark, moved + unlisted_category, "behavior_log"))
     assert rows_of(features.user_item_features(activity, scope, AS_OF, ["ui_view"])) == [(1, 101, 20, 3)]
@@ -127,7 +127,7 @@ def test_views_before_the_first_buy_exclude_its_hour(log, scope):
 
 
 def test_ranks_count_unlisted_items_and_tie_on_equal_fractions(activity):
-    ranks = rows_of(user_item_ranks(activity, AS_OF).where("user_id = 1"), "item_id", "ui_d5_total_rank", "ui_d5_cart_rank")
+    ranks = rows_of(user_item_ranks(activity, AS_OF).where("user_id = 1"), "item_id", *RANK_FEATURES)
     assert ranks == [(101, 2.5, None), (102, 2.5, 1), (301, 1, None)]
 
 
@@ -155,4 +155,5 @@ def test_candidates_keep_their_old_days(activity, scope):
 
 
 def test_invalid_rows_are_set_aside_with_their_first_fault(log):
-    assert rows_of(invalid_rows(log).groupBy("reason").count()) == [("bad_behavior", 2), ("bad_time", 4), ("missing_id", 3)]
+    reasons = rows_of(invalid_rows(log).groupBy("reason").count())
+    assert reasons == [("bad_behavior", 2), ("bad_time", 4), ("missing_id", 3)]

@@ -45,7 +45,8 @@ def test_groups_follow_long_chains_and_hubs_across_partitions(spark, as_if_large
     chain, star, couple = nodes[:400], nodes[400:598], nodes[598:]
     links = [*pairwise(chain), *((max(star), leaf) for leaf in star), tuple(couple), tuple(couple[::-1])]
     groups = connected_groups(frame(spark, links, "item_a BIGINT, item_b BIGINT").repartition(8))
-    assert rows_of(groups) == sorted((node, min(group), len(group)) for group in (chain, star, couple) for node in group)
+    wanted = [(node, min(group), len(group)) for group in (chain, star, couple) for node in group]
+    assert rows_of(groups) == sorted(wanted)
 
 
 def test_the_walk_equals_twenty_products_of_dense_matrices(spark, small_data):

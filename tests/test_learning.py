@@ -42,7 +42,8 @@ def test_boosted_trees_rank_and_size_up_the_purchases_of_another_day(spark):
 
 @pytest.mark.parametrize(("labels", "probability"), [([], 0), ([0, 0], 0), ([1, 1], 1)])
 def test_without_both_labels_the_probability_is_constant(spark, labels, probability):
-    model = training.train_purchase_model(frame(spark, [(1, 1, [0.0] * 6, label) for label in labels], LABELLED), MANIFEST)
+    labelled = frame(spark, [(1, 1, [0.0] * 6, label) for label in labels], LABELLED)
+    model = training.train_purchase_model(labelled, MANIFEST)
     assert rows_of(training.purchase_probabilities(made_up_day(spark, 1, 2), model, [])) == [(probability,)] * 2
 
 

@@ -88,7 +88,8 @@ def test_rerunning_a_shard_replaces_only_its_output(spark, tiny, folder, tmp_pat
     shards.load(corrected.inputs, AS_OF, shard=4)
     assert others < data_files(folder.root)
     assert rows_of(shards.partials().where("shard = 4"), "grain", "user_id") == [("user", 9)]
-    assert rows_of(shards.merged("user").drop(*rollups.TIMES)) == rows_of(rollups.user_daily_counts(corrected.activity, AS_OF))
+    unsharded = rollups.user_daily_counts(corrected.activity, AS_OF)
+    assert rows_of(shards.merged("user"), *unsharded.columns) == rows_of(unsharded)
     assert rows_of(shards.candidate_pairs()) == rows_of(corrected.candidates())
 
 
@@ -96,13 +97,21 @@ def test_a_backfill_skips_finished_days_and_redoes_only_those_asked_for(tiny, fo
     first, middle = date(2014, 12, 17), date(2014, 12, 18)
     with pytest.raises(Stopped), stop_after_writing(f"as_of={middle}"):
         backfill.backfill_pair_features(tiny, folder, first, AS_OF)
-    other_days = {path for path in data_files(folder.root) if f"as_of={middle}" not in path.parts}
+    finished = data_files(folder.path(f"pair_features/as_of={first}"))
     whole = rows_of(backfill.backfill_pair_features(tiny, folder, first, AS_OF))
     before = data_files(folder.root)
+    assert finished and finished < before
+    assert {row[0] for row in whole} == {first, middle, AS_OF}
+
     backfill.backfill_pair_features(tiny, folder, middle, middle, redo=True)
-    assert before & data_files(folder.root) == other_days
+    assert before & data_files(folder.root) == {path for path in before if f"as_of={middle}" not in path.parts}
     assert rows_of(backfill.backfill_pair_features(tiny, folder, first, AS_OF)) == whole
-    assert {row[0] for row in whole} == {first, middle, AS_OF}
+
+
+def test_a_backfilled_day_that_lost_all_candidates_is_emptied(spark, tiny, folder, tmp_path):
+    assert backfill.backfill_pair_features(tiny, folder, AS_OF, AS_OF).count() == 5
+    corrected = Inputs(spark, write_inputs(tmp_path / "corrected", item_catalog=[]))
+    assert backfill.backfill_pair_features(corrected, folder, AS_OF, AS_OF).count() == 0
 
 
 def test_the_export_holds_the_training_days_rows(spark, small_data):

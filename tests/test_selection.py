@@ -13,7 +13,8 @@ from tests.shop import frame, result_pairs, rows_of
 
 
 def scored(spark, scores):
-    return frame(spark, [(1, item, score) for item, score in enumerate(scores)], "user_id BIGINT, item_id BIGINT, score DOUBLE")
+    rows = [(1, item, score) for item, score in enumerate(scores)]
+    return frame(spark, rows, "user_id BIGINT, item_id BIGINT, score DOUBLE")
 
 
 @pytest.mark.parametrize(

@@ -63,7 +63,8 @@ def test_catalogue_lines_keep_the_geohash_as_written(spark):
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
-    files = {"a.txt": [f"line\r{number}" * (number % 4) for number in range(400)], "b.txt": ["only"], "c.txt": ["x", "y"]}
+    many = [f"line\r{number}" * (number % 4) for number in range(400)]
+    files = {"a.txt": many, "b.txt": ["only"], "c.txt": ["x", "y"]}
     (tmp_path / "log_lines").mkdir()
     for name, texts in files.items():
         (tmp_path / "log_lines" / name).write_text("\n".join(texts) + "\n")
