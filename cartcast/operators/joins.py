@@ -7,21 +7,17 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.layout import input_bytes
 
-# The most rows of a few numbers each that may be sent to every executor: some 100 MB as a hash table.
-BROADCAST_ROWS = 2_000_000
+# The most rows of a few numbers each that may be sent to every executor. The default makes some 100 MB.
+BROADCAST_ROWS_SETTING = "spark.cartcast.broadcastRows"
+_DEFAULT_BROADCAST_ROWS = "2000000"
 
 _ANY_NUMBER_OF_PARTITIONS = 1_000_000
 
 
-def broadcast_limit(rows: DataFrame) -> int:
-    """``BROADCAST_ROWS``, or -1 in a session that has turned broadcast joins off."""
-    return -1 if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-") else BROADCAST_ROWS
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a narrow table may be broadcast. Its rows are counted, unless its files have fewer bytes than that."""
-    limit = broadcast_limit(rows)
-    return limit >= 0 and (input_bytes(rows) <= limit or rows.count() <= limit)
+    """Whether a narrow table may be broadcast. Its rows are counted, unless even its bytes are fewer than the limit."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))
+    return input_bytes(rows) <= limit or rows.count() <= limit
 
 
 def _forget_partitioning(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ class Files:
     """Small bookkeeping files and listings on the file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,11 +29,12 @@ class Files:
         return sorted(status.getPath().getName() for status in matches)
 
     def fingerprint(self, path: str) -> str:
-        """Changes when the file or folder is rewritten, or gains or loses data."""
-        target = self._path(path)
-        summary = self._fs.getContentSummary(target)
-        changed = self._fs.getFileStatus(target).getModificationTime()
-        return f"{path}:{summary.getFileCount()}:{summary.getLength()}:{changed}"
+        """Changes when the file, or any data file in the folder, is added, removed or rewritten."""
+        status = self._fs.getFileStatus(self._path(path))
+        if status.isFile():
+            return f"{path}:{status.getLen()}:{status.getModificationTime()}"
+        listing = self._spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        return f"{path}:{listing.selectExpr('bit_xor(xxhash64(path, length, modificationTime))').first()[0]}"
 
     def write_note(self, path: str, note: dict[str, Any]) -> None:
         stream = self._fs.create(self._path(path), True)

@@ -57,17 +57,44 @@ class VersionedTable:
         self.write(version, rows)
         return self.union([version])
 
+    def _needed(self) -> Collection[int]:
+        return self.versions()[-1:]
+
+    def superseded(self) -> list[str]:
+        """The folders that the present state no longer needs. Their owner may delete them once no job reads them."""
+        needed = self._needed()
+        return [self.folder.path(self._name(version)) for version in self.versions() if version not in needed]
+
 
 class PartitionedTable(VersionedTable):
     """A version holds only the partitions that it replaces; the others stay where they are."""
 
+    def _index_path(self, version: int) -> str:
+        return self.folder.path(f"{self._name(version)}/_index.json")
+
+    def _index(self) -> dict[str, int]:
+        """The version that holds each partition. Versions are only listed back to the last one that noted this."""
+        newer: dict[str, int] = {}
+        for version in reversed(self.versions()):
+            noted = self.folder.files.read_note(self._index_path(version))
+            if noted is not None:
+                return noted | newer
+            newer = dict.fromkeys(self.partitions(version), version) | newer
+        return newer
+
+    def _needed(self) -> Collection[int]:
+        return {*self._index().values(), *super()._needed()}
+
+    def write(self, version: int, rows: DataFrame, partition_by: str | None = None) -> None:
+        super().write(version, rows, partition_by)
+        self.folder.files.write_note(self._index_path(version), self._index())
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The present rows of all partitions, or of the given ``column=value`` ones."""
-        versions = self.versions()
-        newest = {partition: version for version in versions for partition in self.partitions(version)}
-        wanted = newest.keys() if partitions is None else newest.keys() & set(partitions)
-        names = [f"{self._name(newest[partition])}/{partition}" for partition in sorted(wanted)]
-        return self._scan(versions[-1], names).drop(VERSION) if names else self.union(versions[-1:]).limit(0)
+        last, index = self.versions()[-1:], self._index()
+        wanted = index.keys() if partitions is None else index.keys() & set(partitions)
+        names = [f"{self._name(index[partition])}/{partition}" for partition in sorted(wanted)]
+        return self._scan(last[0], names).drop(VERSION) if names else self.union(last).limit(0)
 
 
 class KeyedTable(VersionedTable):
@@ -92,6 +119,9 @@ class KeyedTable(VersionedTable):
                     break
         return live
 
+    def _needed(self) -> Collection[int]:
+        return self._live()
+
     def _newest_rows(self, layers: DataFrame) -> DataFrame:
         newest = F.max(VERSION).over(Window.partitionBy(*self.keys))
         return layers.withColumn("newest", newest).where(f"{VERSION} = newest").drop(VERSION, "newest")

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from cartcast.operators.joins import BROADCAST_ROWS_SETTING
 from cartcast.session import build_session
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.store import TableFolder
@@ -74,5 +75,6 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 @pytest.fixture
 def as_if_large(configure: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
     """Makes jobs take the paths meant for inputs too large to broadcast or to read twice."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({BROADCAST_ROWS_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr("cartcast.operators.layout.SMALL_INPUT_BYTES", -1)

@@ -101,6 +101,7 @@ def write_inputs(folder: Path, **tables: Sequence[tuple]) -> str:
     usual = {
         "behavior_log": LOG,
         "item_catalog": CATALOG,
+        "log_lines": [],
         "feature_manifest": MANIFEST,
         "score_models": MODELS,
         "model_nodes": NODES,

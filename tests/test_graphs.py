@@ -8,13 +8,13 @@ import numpy as np
 import pytest
 
 from cartcast.analysis.baskets import bought_together_items
-from cartcast.analysis.graphs import connected_groups
+from cartcast.analysis.graphs import connected_groups, item_walk_popularity
 from cartcast.analysis.tuning import choose_prefilter_models
 from cartcast.operators.events import log_activity
 from cartcast.operators.scope import CatalogScope
-from cartcast.queries import evaluation, shopping
+from cartcast.queries import evaluation, prediction_day, shopping
 from tests.compare import expected
-from tests.shop import event, frame, rows_of
+from tests.shop import event, frame, rows_of, write_inputs
 
 
 def joint_purchases(spark, baskets, **settings):
@@ -49,16 +49,28 @@ def test_groups_follow_long_chains_and_hubs_across_partitions(spark, as_if_large
     assert rows_of(groups) == sorted(wanted)
 
 
-def test_the_walk_equals_twenty_products_of_dense_matrices(spark, small_data):
+def dense_walk(data_dir, steps):
     weights = "SELECT user_id, item_id, sum(1 / (1 + age)) AS weight FROM stated WHERE age <= 10 GROUP BY ALL"
-    links = expected(small_data, "item_history", weights).to_pandas()
+    links = expected(data_dir, "item_history", weights).to_pandas()
     dense = links.pivot(index="item_id", columns="user_id", values="weight").fillna(0)
     to_users, to_items = dense.div(dense.sum(axis=1), axis=0).to_numpy(), (dense / dense.sum()).to_numpy().T
     values = np.full(len(dense), 1 / len(dense))
-    for _ in range(20):
+    for _ in range(steps):
         values = 0.15 / len(dense) + 0.85 * values @ to_users @ to_items
-    popularity = dict(rows_of(shopping.item_walk_popularity(spark, small_data)))
-    assert popularity == pytest.approx(dict(zip(dense.index, values)), rel=1e-10)
+    return pytest.approx(dict(zip(dense.index, values)), rel=1e-10)
+
+
+def test_the_walk_equals_twenty_products_of_dense_matrices(spark, small_data):
+    assert dict(rows_of(shopping.item_walk_popularity(spark, small_data))) == dense_walk(small_data, 20)
+
+
+def test_the_walk_is_the_same_through_a_hub_user_and_a_hub_item(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("cartcast.analysis.graphs.HUB_LINKS", 0)
+    links = [link for other in range(20) for link in ((0, other), (other, 0), (other, other // 2))]
+    log = [event(user, item, 1, 1, f"2014-12-{10 + (user + item) % 9} 10") for user, item in links]
+    data_dir = write_inputs(tmp_path, behavior_log=log, item_catalog=[(item, None, 1) for item in range(20)])
+    day = prediction_day(spark, data_dir)
+    assert dict(rows_of(item_walk_popularity(day.activity, day.scope, day.as_of, steps=3))) == dense_walk(data_dir, 3)
 
 
 def test_the_greedy_choice_equals_trying_every_model_on_the_scores(spark, medium_data):

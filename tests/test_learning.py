@@ -113,6 +113,15 @@ def test_calibration_is_the_least_squares_step_function(spark, as_if_large):
     np.testing.assert_allclose([probability for _, probability in rows_of(applied)], wanted, atol=1e-12)
 
 
+def test_the_shops_scores_are_calibrated_on_the_day_before(spark, small_data):
+    known, fitted = isotonic_by_formula(expected(small_data, "calibration_points").to_pandas())
+    calibrated = learning.calibrate_scores(spark, small_data).toPandas()
+    scores = expected(small_data, "ensemble_scores").to_pandas()
+    assert len(calibrated.merge(scores)) == len(scores) == len(calibrated)
+    wanted = fitted[np.maximum(np.searchsorted(known, calibrated.score, side="right") - 1, 0)]
+    np.testing.assert_allclose(calibrated.probability, wanted, atol=1e-12)
+
+
 def test_without_training_points_there_is_no_probability(spark):
     mapping = calibration.fit_calibration(frame(spark, [], "score DOUBLE, label INT"))
     assert rows_of(calibration.apply_calibration(frame(spark, [(2.0,)], "score DOUBLE"), mapping)) == [(2.0, None)]

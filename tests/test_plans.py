@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartcast.analysis.shortlists import top_items_per_user
 from cartcast.operators.blending import blend
 from cartcast.operators.features import FEATURES
-from cartcast.operators.joins import fits_broadcast, lookup
+from cartcast.operators.joins import BROADCAST_ROWS_SETTING, fits_broadcast, lookup
 from cartcast.operators.ordered import number_rows
 from cartcast.queries import prediction_day
 from tests.shop import rows_of
@@ -45,8 +45,8 @@ def test_a_large_log_is_read_once_and_nothing_is_broadcast(day, as_if_large):
     assert len({path.rsplit("/", 1)[0] for path in both_days.inputFiles() if "item_catalog" not in path}) == 1
 
 
-def test_only_tables_within_the_row_limit_may_be_broadcast(spark, monkeypatch):
-    monkeypatch.setattr("cartcast.operators.joins.BROADCAST_ROWS", 100)
+def test_only_tables_within_the_row_limit_may_be_broadcast(spark, configure):
+    configure({BROADCAST_ROWS_SETTING: "100"})
     assert fits_broadcast(spark.range(100)) and not fits_broadcast(spark.range(101))
 
 

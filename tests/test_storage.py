@@ -7,7 +7,7 @@ import pytest
 
 from cartcast.sources.files import shared_folder
 from cartcast.sources.store import FINISHED, materialize
-from cartcast.sources.versioned import KeyedTable
+from cartcast.sources.versioned import KeyedTable, PartitionedTable
 from tests.faults import Stopped, stop_after_writing
 from tests.shop import frame, rows_of
 
@@ -53,6 +53,17 @@ def test_upserts_replace_whole_keys_across_compactions_and_replays(spark, folder
         wanted |= batch
         assert rows_of(table.read()) == sorted((key, value) for key, values in wanted.items() for value in values)
     assert all("version=4" in path for path in table.read().inputFiles())
+    assert table.superseded() == [folder.path(f"version={version}") for version in range(4)]
+
+
+def test_a_partition_is_read_from_the_last_version_that_wrote_it(spark, folder):
+    table = PartitionedTable(folder)
+    table.write(0, frame(spark, [(1, "a"), (2, "b")], SCHEMA), "key")
+    table.write(1, frame(spark, [(2, "c")], SCHEMA), "key")
+    with pytest.raises(Stopped), stop_after_writing("version=2", marked=True):
+        table.write(2, frame(spark, [(2, "d"), (3, "e")], SCHEMA), "key")
+    assert rows_of(table.read()) == [(1, "a"), (2, "d"), (3, "e")]
+    assert table.superseded() == [folder.path("version=1")]
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
