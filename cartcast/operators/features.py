@@ -17,11 +17,11 @@ from cartcast.functions.time import days_before, in_window
 from cartcast.operators.candidates import CANDIDATE_DAYS
 from cartcast.operators.events import DAILY, IDS, PAIR, USER_CATEGORY, history_cutoff
 from cartcast.operators.families import Family, conversion, decay_ladder, decayed, profile, recency
-from cartcast.operators.layout import is_small
 from cartcast.operators.ranks import RANK_FEATURES, user_item_ranks
 from cartcast.operators.replay import day_keys
 from cartcast.operators.rollups import base_rollup
 from cartcast.operators.scope import CatalogScope
+from cartcast.sources.layout import is_small
 from cartcast.sources.store import materialize
 
 Names = Collection[str] | None

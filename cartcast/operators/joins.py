@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.operators.layout import input_bytes
+from cartcast.sources.layout import input_bytes
 
 # The most rows of a few numbers each that may be sent to every executor. The default makes some 100 MB.
 BROADCAST_ROWS_SETTING = "spark.cartcast.broadcastRows"

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cartcast.functions.time import days_before, midnight
 from cartcast.operators.candidates import CANDIDATE_DAYS
 from cartcast.operators.events import DAILY, IDS, PAIR, ROLLUP_KEY, USER_CATEGORY, history_cutoff, trailing_window
-from cartcast.operators.layout import clustered, is_small
 from cartcast.operators.scope import CatalogScope
+from cartcast.sources.layout import clustered, is_small
 
 TIMES = ["first_ts", "last_ts"]
 MEASURES = ["cnt", *TIMES]

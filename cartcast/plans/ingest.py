@@ -9,7 +9,7 @@ from cartcast.concurrency import together
 from cartcast.operators.catalog import LISTING
 from cartcast.operators.events import EVENT
 from cartcast.operators.joins import lookup
-from cartcast.operators.layout import clustered
+from cartcast.sources.layout import clustered
 from cartcast.sources.store import TableFolder, materialize
 from cartcast.sources.text import LINE_KEY, OK, accepted, distinct_lines, parse_catalog_lines, parse_log_lines, rejected
 from cartcast.sources.versioned import VersionedTable
@@ -82,8 +82,6 @@ class EventStore:
         """Add the lines (``file_name, line_no, line_text`` and, if known, ``closed_at``) that are not stored yet."""
         earlier = self.loads()
         load = max(earlier, default=0) + 1
-        if "closed_at" not in lines.columns:
-            lines = lines.withColumn("closed_at", F.lit(None).cast("timestamp_ntz"))
         parsed = parse_log_lines(self._unseen(distinct_lines(lines), earlier)).persist()
         try:
             if not parsed.count() and earlier:

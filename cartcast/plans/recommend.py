@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from cartcast.concurrency import together
 from cartcast.operators.blending import ENSEMBLE_MODELS, blend, require_models, stack_predictions
 from cartcast.operators.events import IDS, PAIR
-from cartcast.operators.layout import clustered
 from cartcast.operators.scoring import cascade_prefilter, ensemble_mean, model_predictions, score_gate
 from cartcast.operators.selection import Budget, Grid, NothingSelected, best_threshold
 from cartcast.plans.feature_store import FeatureStore
 from cartcast.sources.inputs import Inputs
+from cartcast.sources.layout import clustered
 from cartcast.sources.models import Ensemble, load_ensemble
 from cartcast.sources.store import TableFolder, materialize
 from cartcast.sources.text import write_recommendations
@@ -89,9 +89,13 @@ class CascadeStages:
         return stored.select("model_no", *PAIR, "score")
 
     def rescore(self, model: int) -> DataFrame:
-        """Replace the predictions of one model and return those of all models scored so far."""
+        """Replace the predictions of one model and return those of all models that have scored these survivors."""
         rows = model_predictions(self.survivors(), self.ensemble.only([model]))
-        self._folder.write_partition(PREDICTIONS, rows, "model_no", model)
+        stored = self._folder.stamp(PREDICTIONS)
+        if stored is None or stored.startswith(f"{self._stamp};"):
+            self._folder.write_partition(PREDICTIONS, rows, "model_no", model, f"{self._stamp};")
+        else:
+            self._folder.write(PREDICTIONS, rows, "model_no", f"{self._stamp};")
         return self._folder.load(PREDICTIONS).select("model_no", *PAIR, "score")
 
 

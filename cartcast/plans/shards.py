@@ -60,17 +60,24 @@ class ShardRollups:
     def __init__(self, folder: TableFolder):
         self.folder = folder
 
+    def _require_day(self, as_of: date) -> None:
+        stored = self.folder.stamp("user")
+        if stored not in (None, str(as_of)):
+            raise ValueError(f"the shards in {self.folder.root} were loaded for {stored}, not for {as_of}")
+
     def load(self, inputs: Inputs, as_of: date, shard: int | None = None) -> None:
         """Reduce all shards, or one, whose earlier output is then the only thing replaced."""
+        if shard is not None:
+            self._require_day(as_of)
         log = inputs.log if shard is None else inputs.log.where(F.col(SHARD) == shard)
         activity = materialize(base_rollup(log_activity(log, as_of), SHARD))
         tables = partial_tables(activity, CatalogScope(inputs.catalog), as_of) | {"invalid_rows": invalid_rows(log)}
 
         def save(name: str) -> None:
             if shard is None:
-                self.folder.write(name, tables[name], SHARD)
+                self.folder.write(name, tables[name], SHARD, stamp=str(as_of))
             else:
-                self.folder.write_partition(name, tables[name], SHARD, shard)
+                self.folder.write_partition(name, tables[name], SHARD, shard, stamp=str(as_of))
 
         together(self.folder.spark, *(partial(save, name) for name in tables))
 
@@ -98,6 +105,7 @@ class ShardRollups:
 
     def feature_tables(self, catalog: DataFrame, as_of: date, names: features.Names = None) -> FeatureTables:
         """The features of the day that the shards were loaded for, from the partial rollups alone."""
+        self._require_day(as_of)
         # The saved pair counts are already multiplied by the number of listings.
         scope, load = CatalogScope(catalog, single_listing=True), self.folder.load
         pairs = load("user_item")

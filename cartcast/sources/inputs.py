@@ -54,7 +54,8 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files. Deliveries in text files come unnumbered; see ``number_lines``."""
-        reader, path = self.spark.readStream, self.path(name)
+        # By default Spark skips a file that arrives with a modification time over a week old.
+        reader, path = self.spark.readStream.option("maxFileAge", "36500d"), self.path(name)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._is_text(name):

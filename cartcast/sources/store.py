@@ -7,8 +7,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from cartcast.operators.layout import by_partition
 from cartcast.sources.files import Files, shared_folder
+from cartcast.sources.layout import by_partition
 
 FINISHED = "_finished.json"
 REWRITE = "_rewrite_"
@@ -39,7 +39,7 @@ class TableFolder:
     def stamp(self, name: str) -> str | None:
         """The stamp of a whole table; None if it is missing, unfinished or has a half-rewritten partition."""
         path = self.path(name)
-        marker = self.files.read_note(f"{path}/{FINISHED}")
+        marker = self._marker(name)
         if marker is None:
             return None
         rewrites = (self.files.read_note(f"{path}/{note}") for note in self.files.names(path, f"{REWRITE}*"))
@@ -49,7 +49,7 @@ class TableFolder:
         return self.stamp(name) is not None
 
     def schema(self, name: str) -> StructType:
-        marker = self.files.read_note(f"{self.path(name)}/{FINISHED}")
+        marker = self._marker(name)
         if marker is None:
             raise FileNotFoundError(f"no finished table at {self.path(name)}")
         return StructType.fromJson(marker["schema"])
@@ -80,11 +80,12 @@ class TableFolder:
         return self.save(name, build(), partition_by, stamp)
 
     def write_partition(self, name: str, rows: DataFrame, column: str, value: object, stamp: str = "") -> None:
-        """Replace the partition ``column=value``, even by no rows, and leave all others as they are."""
+        """Replace the partition ``column=value``, even by no rows. Other jobs may replace others meanwhile."""
         note = f"{self.path(name)}/{REWRITE}{value}.json"
         self.files.write_note(note, {"finished": False})
         rows.drop(column).write.options(**_OPTIONS).parquet(self.path(f"{name}/{column}={value}"), mode="overwrite")
-        self._mark(name, rows.schema, stamp)
+        if self._marker(name) != {"stamp": stamp, "schema": rows.schema.jsonValue()}:
+            self._mark(name, rows.schema, stamp)
         self.files.write_note(note, {"finished": True})
 
     def write_each(self, rows: DataFrame, column: str, values: Iterable[object], stamp: str = "") -> None:
@@ -95,12 +96,15 @@ class TableFolder:
         writer = by_partition(rows, column).write.options(**_OPTIONS | {"partitionOverwriteMode": "dynamic"})
         writer.parquet(self.root, mode="overwrite", partitionBy=column)
         for name in names:
-            was_replaced = not self.files.exists(f"{self.path(name)}/{FINISHED}")
+            was_replaced = self._marker(name) is None
             if was_replaced:
                 self._mark(name, without_column.schema, stamp)
             else:
                 self.write(name, without_column.limit(0), stamp=stamp)
 
+    def _marker(self, name: str) -> dict | None:
+        return self.files.read_note(f"{self.path(name)}/{FINISHED}")
+
     def _mark(self, name: str, schema: StructType, stamp: str | None) -> None:
         self.files.write_note(f"{self.path(name)}/{FINISHED}", {"stamp": stamp, "schema": schema.jsonValue()})
 

@@ -85,8 +85,9 @@ def scan_item_catalog(text: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per file and line number. Rows that agree in both are copies from a repeated delivery."""
-    return lines.distinct()
+    """Each line once, however often its file was delivered, with the time when that file was first closed."""
+    closed_at = F.min("closed_at") if "closed_at" in lines.columns else F.lit(None).cast("timestamp_ntz")
+    return lines.groupBy(*LINE_KEY, "line_text").agg(closed_at.alias("closed_at"))
 
 
 def _with_status(lines: DataFrame, layout: dict[str, str], faults: dict[str, str], values: dict[str, str]) -> DataFrame:

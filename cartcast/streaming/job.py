@@ -31,17 +31,12 @@ class StreamJob:
         )
 
     def catch_up(self) -> DataFrame:
-        """Process everything that has arrived and return the stored result."""
+        """Process everything that has arrived and return the stored result. Fails if no file has arrived yet."""
         self.start().awaitTermination()
         return self.result()
 
 
-def upserting(
-    changed: DataFrame,
-    folder: TableFolder,
-    keys: Sequence[str],
-    present: Callable[[DataFrame], DataFrame] = lambda stored: stored,
-) -> StreamJob:
+def upserting(changed: DataFrame, folder: TableFolder, keys: Sequence[str]) -> StreamJob:
     """A job that upserts the changed rows of a streaming aggregate into a stored table after each batch."""
     table = KeyedTable(folder.child("table"), keys)
-    return StreamJob(changed, folder, table.upsert, lambda: present(table.read()))
+    return StreamJob(changed, folder, table.upsert, table.read)

@@ -77,4 +77,4 @@ def as_if_large(configure: Callable[[dict[str, str]], None], monkeypatch: pytest
     """Makes jobs take the paths meant for inputs too large to broadcast or to read twice."""
     configure({BROADCAST_ROWS_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr("cartcast.operators.layout.SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr("cartcast.sources.layout.SMALL_INPUT_BYTES", -1)

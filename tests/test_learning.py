@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 
-from cartcast.learning import calibration, outside, segments, tastes, training
+from cartcast.learning import calibration, nearest, outside, segments, tastes, training
 from cartcast.learning.examples import MISSING, examples, read_trees
 from cartcast.operators.events import PAIR
 from cartcast.operators.scoring import ensemble_mean
@@ -139,9 +139,9 @@ def test_segments_are_tight_and_users_lie_nearest_their_own_centre(spark, medium
 
 def test_the_pruned_search_proposes_exactly_the_best_untouched_items(spark):
     dice = np.random.default_rng(6)
-    users = dice.normal(size=(40, 3)).astype(np.float32)
+    users = dice.normal(size=(150, 3)).astype(np.float32)
     items = (dice.normal(size=(120, 3)) * dice.pareto(2, size=(120, 1))).astype(np.float32)
-    seen = dice.random((40, 120)) < 0.2
+    seen = dice.random((150, 120)) < 0.2
     seen[0], seen[1, 2:] = True, True
     learned = tastes.Tastes(
         frame(spark, list(enumerate(users)), "user_id BIGINT, taste ARRAY<FLOAT>"),
@@ -151,10 +151,11 @@ def test_the_pruned_search_proposes_exactly_the_best_untouched_items(spark):
     ranking = np.argsort(-users.astype(float) @ items.T.astype(float), axis=1)
     wanted = [
         (user, place, item)
-        for user in range(40)
+        for user in range(150)
         for place, item in enumerate([item for item in ranking[user] if not seen[user, item]][:4], start=1)
     ]
-    assert rows_of(tastes.propose_items(learned, touched, limit=4, tile=12), "user_id", "place", "item_id") == wanted
+    proposed = nearest.propose_items(learned, touched, limit=4, block_items=12)
+    assert rows_of(proposed, "user_id", "place", "item_id") == wanted
 
 
 def test_every_user_gets_ten_untouched_items_and_lists_differ(spark, small_data):

@@ -77,6 +77,9 @@ def test_scoring_one_model_at_a_time_equals_scoring_all(tiny, folder):
     assert len(one_by_one) == 12 and one_by_one == rows_of(stages.predictions())
     assert stages.survivors().columns == ["user_id", "item_id", "category_id", "features"]
 
+    stricter = CascadeStages(stages.features, stages.ensemble, Cascade([0], range(3), gate=1.75))
+    assert rows_of(stricter.rescore(1), "model_no", "user_id") == [(1, 1), (1, 5)]
+
 
 def test_rerunning_a_shard_replaces_only_its_output(spark, tiny, folder, tmp_path):
     shards = ShardRollups(folder)
@@ -91,6 +94,9 @@ def test_rerunning_a_shard_replaces_only_its_output(spark, tiny, folder, tmp_pat
     unsharded = rollups.user_daily_counts(corrected.activity, AS_OF)
     assert rows_of(shards.merged("user"), *unsharded.columns) == rows_of(unsharded)
     assert rows_of(shards.candidate_pairs()) == rows_of(corrected.candidates())
+    assert rows_of(shards.candidate_user_categories()) == [(1, 10), (2, 10), (2, 20), (3, 20)]
+    with pytest.raises(ValueError, match="loaded for 2014-12-19"):
+        shards.load(tiny, date(2014, 12, 18), shard=0)
 
 
 def test_a_backfill_skips_finished_days_and_redoes_only_those_asked_for(tiny, folder):

@@ -29,8 +29,9 @@ def test_a_torn_marker_does_not_count(spark, folder):
 
 def test_a_half_rewritten_partition_blocks_the_table_until_it_is_redone(spark, folder):
     folder.write("table", frame(spark, [(1, "a"), (2, "b")], SCHEMA), "key")
-    with pytest.raises(Stopped), stop_after_writing("table"):
-        folder.write_partition("table", frame(spark, [(2, "c")], SCHEMA), "key", 2)
+    failing = spark.range(2).selectExpr("2 AS key", "if(id = 0, 'c', raise_error('task lost')) AS value")
+    with pytest.raises(Exception, match="task lost"):
+        folder.write_partition("table", failing, "key", 2)
     with pytest.raises(FileNotFoundError):
         folder.load("table")
     folder.write_partition("table", frame(spark, [(2, "d")], SCHEMA), "key", 2)

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the arrival order, the batch boundaries and the restarts."""
 
+import os
 from datetime import datetime
 
 import numpy as np
@@ -103,10 +104,11 @@ def test_a_buy_serves_carts_from_its_own_hour_to_a_day_before(spark, folder, tmp
     assert [hours for _, hours in rows_of(job.catch_up(), "cart_ts", "hours_to_buy")] == [None, 24, 0, None]
 
 
-def test_text_files_can_be_streamed_as_they_are_delivered(spark, folder, tmp_path):
+def test_text_files_are_streamed_as_they_are_delivered_however_old(spark, folder, tmp_path):
     (tmp_path / "log_lines").mkdir()
     good = line(1, 2, 3, "", 4, "2014-12-20 10")
-    for name in ("a.txt", "b.txt"):
+    for name, written_at in (("a.txt", 1_700_000_000), ("b.txt", 1_000_000_000)):
         (tmp_path / "log_lines" / name).write_text(f"{good}\n\n{good}\n")
+        os.utime(tmp_path / "log_lines" / name, (written_at, written_at))
         ledger = deliveries.ingest_deliveries(Inputs(spark, tmp_path).stream("log_lines"), folder).catch_up()
     assert rows_of(ledger, "file_name", "ok_lines", "rejected_lines") == [("a.txt", 2, 1), ("b.txt", 2, 1)]
