@@ -14,6 +14,7 @@ from cartcast.functions.time import age_days
 from cartcast.operators.events import PAIR, trailing_window
 from cartcast.operators.joins import lookup
 from cartcast.operators.scope import CatalogScope
+from cartcast.sources.layout import task_count
 from cartcast.sources.store import materialize
 
 # A node with fewer links than this is no burden to a task.
@@ -108,7 +109,7 @@ def item_walk_popularity(
     links = materialize(scope.aggregate_items(recent, PAIR, weight).drop("listings"))
     link_count, item_count = links.selectExpr("count(*)", "count(DISTINCT item_id)").first()
     share = 1 / max(item_count, 1)
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = task_count(links.sparkSession, link_count // HUB_LINKS)
     # A hub holds more than a partition's share of the links, so there are fewer hubs than partitions.
     layout = partitions, max(link_count // partitions, HUB_LINKS)
 

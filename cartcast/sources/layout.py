@@ -1,9 +1,9 @@
-"""How much data lies behind a DataFrame, and how to lay rows out before they are written."""
+"""How much data lies behind a DataFrame, and how to spread rows over tasks and files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # Whatever derives from this much input is small enough for any one task.
-SMALL_INPUT_BYTES = 32 * 2**20
+SMALL_INPUT_BYTES = 16 * 2**20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -16,6 +16,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
+def task_count(spark: SparkSession, wanted: int) -> int:
+    """``wanted`` partitions, but no more than the session shuffles into and, within that, one per core at least."""
+    return min(max(wanted, spark.sparkContext.defaultParallelism), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:
     """Gather equal values into files that are few and evenly large. Spark splits a hot value over several tasks."""
     return rows.hint("rebalance", *columns)
