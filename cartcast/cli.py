@@ -1,15 +1,16 @@
 """Purchase-intent jobs on Spark. Every folder may be on any file system that the cluster can reach."""
 
 import argparse
+import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from fractions import Fraction
 from pathlib import Path
-from typing import TypeVar
+from typing import Any, TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.learning import importing, training
 from cartcast.operators.labels import SHUFFLE_SEED
@@ -19,15 +20,16 @@ from cartcast.plans import backfill as backfills
 from cartcast.plans import maintenance
 from cartcast.plans import recommend as runs
 from cartcast.plans.day import PredictionDay
-from cartcast.plans.feature_store import FeatureStore
+from cartcast.plans.feature_store import FeatureStore, LogSource
 from cartcast.plans.ingest import CatalogDeliveries, EventStore
-from cartcast.plans.shards import ShardRollups
+from cartcast.plans.shards import ShardRollups, ShardSource
 from cartcast.queries import all_queries
 from cartcast.session import build_session
 from cartcast.sources.inputs import SCHEMAS, Inputs
-from cartcast.sources.models import Ensemble, load_ensemble, load_manifest, save_ensemble
+from cartcast.sources.models import Ensemble, load_ensemble, load_gate, load_manifest, save_ensemble
 from cartcast.sources.store import TableFolder
 from cartcast.streaming import blending, conversions, counts, deliveries, sessions
+from cartcast.streaming.job import StreamJob
 
 Settings = TypeVar("Settings")
 
@@ -41,6 +43,7 @@ OPTIONS = {
     "models": {"help": "folder with the manifest and the models; by default the input folder"},
     "work": {"help": "folder for the saved stages of a run"},
     "features": {"help": "folder with the candidates and feature tables"},
+    "shards": {"help": "folder with the shards' partial rollups"},
     "output": {"help": "folder for the job's tables"},
     "export": {"help": "folder with a training export"},
     "result": {"nargs": "+", "help": "folders that each get the result as pairs.tsv"},
@@ -68,7 +71,7 @@ class Run:
         self.spark = spark
         self.options = options
 
-    def required(self, option: str):
+    def required(self, option: str) -> Any:
         value = getattr(self.options, option, None)
         if value is None:
             raise SystemExit(f"--{option} is required here")
@@ -101,9 +104,14 @@ class Run:
         given = {name: getattr(self.options, name) for name in names}
         return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
+    def cascade(self, *names: str) -> runs.Cascade:
+        """The cascade's settings: those on the command line, else the gate saved with the models, else the defaults."""
+        gate = load_gate(TableFolder(self.spark, self.model_tables.folder))
+        return self.settings(runs.Cascade() if gate is None else runs.Cascade(gate=gate), *names)
+
     def feature_store(self, work: TableFolder | None = None) -> FeatureStore:
-        inputs = self.inputs if self.options.input else None
-        return FeatureStore(self.folder("features"), self.options.day, inputs, work)
+        source = LogSource(self.inputs, work) if self.options.input else None
+        return FeatureStore(self.folder("features"), self.options.day, source)
 
 
 Job = Callable[[Run], None]
@@ -121,7 +129,7 @@ def command(required: str, optional: str = "") -> Callable[[Job], Job]:
 @command("input work result day", "models budget gate")
 def recommend(run: Run) -> None:
     """The nightly run, from the log to the result files. Run it again to resume."""
-    cascade = run.settings(runs.Cascade(), "budget", "gate")
+    cascade = run.cascade("budget", "gate")
     models = run.ensemble(cascade.models)
     runs.recommend(run.inputs, run.folder("work"), run.options.result, run.options.day, cascade, models)
 
@@ -133,10 +141,10 @@ def single_model(run: Run) -> None:
     runs.recommend_single_model(run.feature_store(), run.ensemble([settings.model]), run.options.result, settings)
 
 
-@command("input output day", "shard")
+@command("input shards day", "shard")
 def load_shards(run: Run) -> None:
     """Reduce all log shards, or one, to partial rollups and candidate keys."""
-    ShardRollups(run.folder("output")).load(run.inputs, run.options.day, run.options.shard)
+    ShardRollups(run.folder("shards")).load(run.inputs, run.options.day, run.options.shard)
 
 
 @command("input work features day")
@@ -145,17 +153,24 @@ def features(run: Run) -> None:
     run.feature_store(run.folder("work")).build()
 
 
+@command("input shards features day")
+def merge_shards(run: Run) -> None:
+    """Build and save the same from loaded shards; of the input, only the catalogue is read."""
+    source = ShardSource(ShardRollups(run.folder("shards")), run.inputs)
+    FeatureStore(run.folder("features"), run.options.day, source).build()
+
+
 @command("features day", "input models gate")
 def prefilter(run: Run) -> None:
     """The first scoring stage: save the candidates that pass the gate."""
-    cascade = run.settings(runs.Cascade(), "gate")
+    cascade = run.cascade("gate")
     runs.CascadeStages(run.feature_store(), run.ensemble(cascade.prefilter), cascade).survivors()
 
 
 @command("features day", "input models model gate")
 def score(run: Run) -> None:
     """The second scoring stage: save the survivors' predictions from all models, or replace those of one."""
-    cascade = run.settings(runs.Cascade(), "gate")
+    cascade = run.cascade("gate")
     stages = runs.CascadeStages(run.feature_store(), run.ensemble(cascade.models), cascade)
     if run.options.model is None:
         stages.predictions()
@@ -222,11 +237,10 @@ def export_training(run: Run) -> None:
 
 @command("export output", "seed")
 def train(run: Run) -> None:
-    """Train the cascade's 50 models on an export, save them with their manifest, and print the gate to use."""
+    """Train the cascade's 50 models on an export and save them with their manifest and their gate."""
     labelled, manifest = backfills.load_training_matrix(run.folder("export"))
     ensemble, gate = training.train_ensemble(labelled, manifest, seed=run.options.seed)
-    save_ensemble(run.folder("output"), ensemble)
-    print(f"--gate {gate}")
+    save_ensemble(run.folder("output"), ensemble, gate)
 
 
 @command("json output", "manifest")
@@ -242,13 +256,13 @@ def stream(run: Run) -> None:
     """Run a streaming job until it has caught up, or for good. Run it again to resume."""
     inputs, folder = run.inputs, run.folder("output")
 
-    def log():
+    def log() -> DataFrame:
         return inputs.stream("behavior_log")
 
-    def scope():
+    def scope() -> CatalogScope:
         return CatalogScope(inputs.catalog)
 
-    def rescore():
+    def rescore() -> StreamJob:
         model = run.ensemble([run.settings(runs.SingleModel(), "model").model])
         lines = inputs.stream("log_lines")
         return deliveries.rescore_candidates(inputs.log, lines, scope(), model, run.day.as_of, folder)
@@ -266,10 +280,13 @@ def stream(run: Run) -> None:
     run.choose(jobs)().start(run.options.every).awaitTermination()
 
 
-@command("name input", "output")
+@command("name input", "day output")
 def query(run: Run) -> None:
     """Run a ready-made query and show its first rows, or save it as a table."""
-    rows = run.choose(all_queries())(run.spark, run.options.input)
+    chosen = run.choose(all_queries())
+    given, accepted = {"as_of": run.options.day, "output": run.options.output}, inspect.signature(chosen).parameters
+    settings = {name: value for name, value in given.items() if value and name in accepted}
+    rows = chosen(run.spark, run.options.input, **settings)
     if run.options.output:
         run.folder("output").write(run.options.name, rows)
     else:

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from cartcast.concurrency import together
 from cartcast.functions.behavior import BEHAVIORS
 from cartcast.operators.events import IDS
 from cartcast.operators.features import (
@@ -41,7 +43,10 @@ def needed_grains(names: Names) -> list[Grain]:
 
 
 def feature_tables(activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None) -> FeatureTables:
-    return {grain: grain.build(activity, scope, as_of, names) for grain in needed_grains(names)}
+    """The tables that hold these features, or all. They are wide, so they are planned side by side."""
+    grains = needed_grains(names)
+    plans = (partial(grain.build, activity, scope, as_of, names) for grain in grains)
+    return dict(zip(grains, together(activity.sparkSession, *plans)))
 
 
 def _ids(table: DataFrame, grain: Grain) -> list[str]:

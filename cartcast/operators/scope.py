@@ -1,7 +1,6 @@
 """Restricting activity to what the catalogue offers."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +20,8 @@ class CatalogScope:
         self.categories = catalog.select("category_id").where("category_id IS NOT NULL").distinct()
         weight = F.lit(1).cast("bigint") if single_listing else F.count("*")
         self.listings = catalog.where("item_id IS NOT NULL").groupBy("item_id").agg(weight.alias("listings"))
-
-    @cached_property
-    def _items_fit(self) -> bool:
-        return fits_broadcast(self.catalog)
-
-    @cached_property
-    def _categories_fit(self) -> bool:
-        return self._items_fit or fits_broadcast(self.categories)
+        self._items_fit = fits_broadcast(catalog)
+        self._categories_fit = self._items_fit or fits_broadcast(self.categories)
 
     def in_categories(self, rows: DataFrame) -> DataFrame:
         """The rows whose category occurs in the catalogue, whether or not their item does."""

@@ -1,15 +1,24 @@
 """Building and keeping one prediction day's rollup, candidates and feature tables."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 
 from cartcast.concurrency import together
 from cartcast.operators.events import IDS, invalid_rows
-from cartcast.operators.features import USER_ITEM, Grain, Names, shared_history
-from cartcast.operators.matrix import FeatureTables, assemble_matrix, feature_vectors, needed_grains, select_features
+from cartcast.operators.features import USER_ITEM, Grain, Names
+from cartcast.operators.matrix import (
+    FeatureTables,
+    assemble_matrix,
+    feature_tables,
+    feature_vectors,
+    needed_grains,
+    select_features,
+)
 from cartcast.operators.rollups import base_rollup
 from cartcast.plans.day import PredictionDay
 from cartcast.sources.inputs import Inputs
@@ -22,27 +31,60 @@ def table_name(grain: Grain) -> str:
     return f"{grain.name}_features"
 
 
-class FeatureStore:
-    """The candidates and one feature table per grain in ``folder``, built from ``inputs`` when first asked for.
+class FeatureSource(Protocol):
+    """What feature tables can be built from."""
+
+    def fingerprint(self) -> str:
+        """Changes whenever the data behind the features does."""
+
+    def feature_tables(self, as_of: date, names: Names) -> FeatureTables:
+        """The tables with these features, or with all, not yet computed."""
 
-    A table is reused if it is whole, holds the wanted features and was built for this day from these input files, so
-    a restart only rebuilds what is unfinished. Without ``inputs`` the store is read-only.
+
+@dataclass(frozen=True)
+class LogSource:
+    """Features straight from the log and the catalogue.
 
     With a ``work`` folder the log is read once into a saved daily rollup, from which all grains derive, and its invalid
     rows are set aside there.
     """
 
-    def __init__(self, folder: TableFolder, as_of: date, inputs: Inputs | None = None, work: TableFolder | None = None):
+    inputs: Inputs
+    work: TableFolder | None = None
+
+    def fingerprint(self) -> str:
+        return self.inputs.fingerprint("behavior_log", "item_catalog")
+
+    def feature_tables(self, as_of: date, names: Names) -> FeatureTables:
+        day, work = PredictionDay(self.inputs, as_of), self.work
+        if work is None:
+            return day.tables(names)
+        stamp = f"{as_of};{self.inputs.fingerprint('behavior_log')}"
+        rollup, _ = together(
+            work.spark,
+            lambda: work.ensure("rollup", lambda: base_rollup(day.activity), stamp=stamp),
+            lambda: work.ensure("invalid_rows", lambda: invalid_rows(day.log), stamp=stamp),
+        )
+        return feature_tables(rollup, day.scope, as_of, names)
+
+
+class FeatureStore:
+    """The candidates and one feature table per grain in ``folder``, built from ``source`` when first asked for.
+
+    A table is reused if it is whole, holds the wanted features and was built for this day from the same data, so a
+    restart only rebuilds what is unfinished. Without a ``source`` the store is read-only.
+    """
+
+    def __init__(self, folder: TableFolder, as_of: date, source: FeatureSource | None = None):
         self.folder = folder
         self.as_of = as_of
-        self._day = PredictionDay(inputs, as_of) if inputs else None
-        self._work = work
+        self._source = source
 
     @cached_property
     def stamp(self) -> str:
-        """Names the day and the input files behind the tables."""
-        if self._day:
-            return f"{self.as_of};{self._day.inputs.fingerprint('behavior_log', 'item_catalog')}"
+        """Names the day and the data behind the tables."""
+        if self._source:
+            return f"{self.as_of};{self._source.fingerprint()}"
         stored = self.folder.stamp(CANDIDATES)
         if not stored or not stored.startswith(f"{self.as_of};"):
             raise FileNotFoundError(f"{self.folder.root} holds no features for {self.as_of}")
@@ -52,31 +94,17 @@ class FeatureStore:
         name = table_name(grain)
         return self.folder.stamp(name) == self.stamp and set(grain.among(names)) <= set(self.folder.schema(name).names)
 
-    def _activity(self) -> DataFrame:
-        day, work = self._day, self._work
-        if work is None:
-            return shared_history(day.activity, self.as_of)
-        rolled, _ = together(
-            work.spark,
-            lambda: work.ensure("rollup", lambda: base_rollup(day.activity), stamp=self.stamp),
-            lambda: work.ensure("invalid_rows", lambda: invalid_rows(day.log), stamp=self.stamp),
-        )
-        return rolled
-
     def build(self, names: Names = None) -> None:
         """Make sure that the candidates and the tables with these features, or with all, are stored."""
         missing = [grain for grain in needed_grains(names) if not self._is_ready(grain, names)]
         has_candidates = self.folder.stamp(CANDIDATES) == self.stamp
         if has_candidates and not missing:
             return
-        if self._day is None:
+        if self._source is None:
             raise FileNotFoundError(f"{self.folder.root} lacks features of {[grain.name for grain in missing]}")
-        activity, scope = self._activity(), self._day.scope
-
-        def save_features(grain: Grain) -> None:
-            self.folder.write(table_name(grain), grain.build(activity, scope, self.as_of, names), stamp=self.stamp)
-
-        together(self.folder.spark, *(partial(save_features, grain) for grain in missing))
+        tables = self._source.feature_tables(self.as_of, names)
+        writes = (partial(self.folder.write, table_name(grain), tables[grain], stamp=self.stamp) for grain in missing)
+        together(self.folder.spark, *writes)
         if not has_candidates:
             self.folder.write(CANDIDATES, self.folder.load(table_name(USER_ITEM)).select(*IDS), stamp=self.stamp)
 

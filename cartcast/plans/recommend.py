@@ -11,7 +11,7 @@ from cartcast.operators.blending import ENSEMBLE_MODELS, blend, require_models,
 from cartcast.operators.events import IDS, PAIR
 from cartcast.operators.scoring import cascade_prefilter, ensemble_mean, model_predictions, score_gate
 from cartcast.operators.selection import Budget, Grid, NothingSelected, best_threshold
-from cartcast.plans.feature_store import FeatureStore
+from cartcast.plans.feature_store import FeatureStore, LogSource
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.layout import clustered
 from cartcast.sources.models import Ensemble, load_ensemble
@@ -136,7 +136,7 @@ def recommend(
     and calling this again resumes after the last that finished.
     """
     ensemble = ensemble or load_ensemble(inputs, sorted({*cascade.prefilter, *cascade.models}))
-    stages = CascadeStages(FeatureStore(work.child("features"), as_of, inputs, work), ensemble, cascade)
+    stages = CascadeStages(FeatureStore(work.child("features"), as_of, LogSource(inputs, work)), ensemble, cascade)
     if stages.survivors().isEmpty():
         raise NothingSelected(f"no candidate passes the gate of {cascade.gate}")
     return blend_and_select(stages.predictions(), destinations, cascade)

@@ -1,6 +1,7 @@
 """Loading a log shard by shard: partial rollups and candidate keys that later jobs merge."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
@@ -60,7 +61,7 @@ class ShardRollups:
     def __init__(self, folder: TableFolder):
         self.folder = folder
 
-    def _require_day(self, as_of: date) -> None:
+    def require_day(self, as_of: date) -> None:
         stored = self.folder.stamp("user")
         if stored not in (None, str(as_of)):
             raise ValueError(f"the shards in {self.folder.root} were loaded for {stored}, not for {as_of}")
@@ -68,7 +69,7 @@ class ShardRollups:
     def load(self, inputs: Inputs, as_of: date, shard: int | None = None) -> None:
         """Reduce all shards, or one, whose earlier output is then the only thing replaced."""
         if shard is not None:
-            self._require_day(as_of)
+            self.require_day(as_of)
         log = inputs.log if shard is None else inputs.log.where(F.col(SHARD) == shard)
         activity = materialize(base_rollup(log_activity(log, as_of), SHARD))
         tables = partial_tables(activity, CatalogScope(inputs.catalog), as_of) | {"invalid_rows": invalid_rows(log)}
@@ -103,11 +104,22 @@ class ShardRollups:
     def candidate_user_categories(self) -> DataFrame:
         return self.folder.load("candidate_user_categories").select(*USER_CATEGORY).distinct()
 
-    def feature_tables(self, catalog: DataFrame, as_of: date, names: features.Names = None) -> FeatureTables:
-        """The features of the day that the shards were loaded for, from the partial rollups alone."""
-        self._require_day(as_of)
+
+@dataclass(frozen=True)
+class ShardSource:
+    """Features from the partial rollups and the catalogue in ``inputs``, without another look at the log."""
+
+    shards: ShardRollups
+    inputs: Inputs
+
+    def fingerprint(self) -> str:
+        folder = self.shards.folder
+        return folder.files.fingerprint(folder.path("user"))
+
+    def feature_tables(self, as_of: date, names: features.Names) -> FeatureTables:
+        self.shards.require_day(as_of)
         # The saved pair counts are already multiplied by the number of listings.
-        scope, load = CatalogScope(catalog, single_listing=True), self.folder.load
+        scope, load = CatalogScope(self.inputs.catalog, single_listing=True), self.shards.folder.load
         pairs = load("user_item")
         tables = {features.USER_ITEM: features.user_item_features(pairs, scope, as_of, names, load("recent_pair"))}
         for grain in needed_grains(names):

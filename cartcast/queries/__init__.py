@@ -1,7 +1,8 @@
-"""Ready-made queries: functions of ``(spark, data_dir)`` that run one job on an input folder for ``PREDICTION_DAY``.
+"""Ready-made queries: functions of ``(spark, data_dir)`` that run one job or report on an input folder.
 
-Whatever a job saves goes to a fresh scratch folder under ``spark.checkpoint.dir``. To keep it, or to choose another
-day, call the job itself or use the command line. ``sql/`` states most results a second time, for DuckDB, as a check.
+Those that depend on the prediction day also take it, as ``as_of``. Whatever a job saves on the way goes to a fresh
+scratch folder under ``spark.checkpoint.dir``; to keep it, call the job itself or use its command. ``sql/`` states most
+results a second time, for DuckDB, as a check.
 """
 
 import importlib
@@ -19,8 +20,8 @@ from cartcast.sources.store import scratch
 PREDICTION_DAY = date(2014, 12, 19)
 
 
-def prediction_day(spark: SparkSession, data_dir: str) -> PredictionDay:
-    return PredictionDay(Inputs(spark, data_dir), PREDICTION_DAY)
+def prediction_day(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> PredictionDay:
+    return PredictionDay(Inputs(spark, data_dir), as_of)
 
 
 def saved(name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:

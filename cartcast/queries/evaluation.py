@@ -1,5 +1,7 @@
 """How good the runs and their settings are, judged by the purchases of the prediction day."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.analysis import evaluation, shortlists, tuning
@@ -9,16 +11,16 @@ from cartcast.operators.events import PAIR
 from cartcast.operators.labels import with_label
 from cartcast.operators.selection import best_threshold, select_by_budget
 from cartcast.plans.recommend import Cascade, SingleModel, cascade_scores, single_model_scores
-from cartcast.queries import prediction_day
+from cartcast.queries import PREDICTION_DAY, prediction_day
 from cartcast.queries.selection import ensemble_scores
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import load_ensemble
 from cartcast.sources.store import materialize
 
 
-def evaluate_selected_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_selected_pairs(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Precision, recall and F1 of both runs, and of open carts and all candidates as baselines."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     models = load_ensemble(day.inputs, [*Cascade.models, SingleModel.model])
     vectors = materialize(day.vectors(models.manifest))
 
@@ -33,44 +35,44 @@ def evaluate_selected_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     selections = {
         "cascade": cascade,
         "single_model": single,
-        "open_carts": shortlists.open_carts(day.recent(), day.scope, day.as_of),
+        "open_carts": shortlists.open_carts(day.recent(), day.scope, as_of),
         "all_candidates": vectors,
     }
     return evaluation.evaluate_selections(selections, day.purchases())
 
 
-def purchase_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def purchase_outcomes(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """For each of the day's purchases, whether the cascade selected it or at which stage it was lost."""
-    day = prediction_day(spark, data_dir)
-    scores = materialize(ensemble_scores(spark, data_dir).select(*PAIR, "prefilter_score", "score"))
+    day = prediction_day(spark, data_dir, as_of)
+    scores = materialize(ensemble_scores(spark, data_dir, as_of).select(*PAIR, "prefilter_score", "score"))
     cutoff = best_threshold(scores.where(scores.prefilter_score > Cascade.gate), Cascade.budget, Cascade.grid)
     return evaluation.purchase_outcomes(day.purchases(), day.activity, scores, Cascade.gate, cutoff.threshold)
 
 
-def candidate_recall_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_recall_by_window(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """What candidate windows of one to ten days cost in pairs and reach in purchases."""
-    day = prediction_day(spark, data_dir)
-    return evaluation.candidate_recall_by_window(day.recent(10), day.scope, day.as_of, day.purchases(), longest=10)
+    day = prediction_day(spark, data_dir, as_of)
+    return evaluation.candidate_recall_by_window(day.recent(10), day.scope, as_of, day.purchases(), longest=10)
 
 
-def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def precision_recall_curve(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The cascade's precision, recall and F1 at every threshold."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     ensemble = load_ensemble(day.inputs, Cascade.models)
     return evaluation.precision_recall_curve(cascade_scores(day.vectors(ensemble.manifest), ensemble), day.purchases())
 
 
-def backtest_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_models(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each supplied model's area under the ROC curve on the prediction day and the day before."""
-    today = prediction_day(spark, data_dir)
+    today = prediction_day(spark, data_dir, as_of)
     models = load_ensemble(today.inputs)
-    days = [today.previous().as_of, today.as_of]
+    days = [today.previous().as_of, as_of]
     return evaluation.backtest_models(today.labelled_vectors(models.manifest, len(days)), models, days)
 
 
-def cascade_gate_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_gate_loss(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """What gates from 1 to 3, in steps of a quarter, would save and lose."""
-    labelled = with_label(ensemble_scores(spark, data_dir), prediction_day(spark, data_dir).bought())
+    labelled = with_label(ensemble_scores(spark, data_dir, as_of), prediction_day(spark, data_dir, as_of).bought())
     return tuning.cascade_gate_loss(labelled, {quarters: quarters / 4 for quarters in range(4, 13)})
 
 
@@ -79,15 +81,15 @@ def choose_prefilter_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.choose_prefilter_models(Inputs(spark, data_dir).predictions)
 
 
-def feature_knockout_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_knockout_importance(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """How much the stand-alone model misses each feature."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     model = load_ensemble(day.inputs, [SingleModel.model])
     return tuning.knockout_importance(day.vectors(model.manifest), model, SingleModel.model, SingleModel.gate)
 
 
-def tune_decay_coefficient(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_decay_coefficient(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Two windows and four coefficients compared by how well decayed activity alone ranks purchases."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     decays = [Decay(days, coefficient) for days in (5, 10) for coefficient in range(4)]
-    return tuning.compare_decays(day.recent(10), day.scope, day.as_of, day.bought(), decays)
+    return tuning.compare_decays(day.recent(10), day.scope, as_of, day.bought(), decays)

@@ -1,5 +1,7 @@
 """The feature tables one by one, the matrix that joins them, and views derived from it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.functions.decay import TEN_DAYS
@@ -7,149 +9,153 @@ from cartcast.functions.time import days_before
 from cartcast.operators import families, features, matrix, ranks
 from cartcast.operators.scope import CatalogScope
 from cartcast.plans import backfill
-from cartcast.plans.feature_store import FeatureStore
+from cartcast.plans.day import PredictionDay
+from cartcast.plans.feature_store import FeatureStore, LogSource
 from cartcast.queries import PREDICTION_DAY, prediction_day, saved
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import load_manifest
 from cartcast.sources.store import scratch
 
 # User recency is measured from the start of the last logged day, unlike the recency of pairs.
-USER_RECENCY_ANCHOR = days_before(PREDICTION_DAY, 1)
+USER_RECENCY_LAG_DAYS = 1
 
 
-def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_profile(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each user's counts, conversion rates and shares, without the last day."""
-    day = prediction_day(spark, data_dir)
-    lagged = days_before(day.as_of, features.USER_PROFILE_LAG_DAYS)
-    return saved("user_profile", features.per_user(day.activity, lagged, features.user_profile(day.as_of)))
+    day = prediction_day(spark, data_dir, as_of)
+    lagged = days_before(as_of, features.USER_PROFILE_LAG_DAYS)
+    return saved("user_profile", features.per_user(day.activity, lagged, features.user_profile(as_of)))
 
 
-def _ladder_names(prefix: str) -> list[str]:
-    return list(families.decay_ladder(prefix, PREDICTION_DAY, TEN_DAYS).features)
+def _ladder_names(grain: features.Grain) -> list[str]:
+    return [name for name in grain.features if name.startswith(f"{grain.prefix}d")]
 
 
-def user_decay_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_decay_ladder(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each user's decayed profile for horizons of one to ten days; saved wide, returned as a row per horizon."""
-    day = prediction_day(spark, data_dir)
-    ladder = features.user_features(day.recent(TEN_DAYS.days), day.as_of, _ladder_names("u_"))
+    day = prediction_day(spark, data_dir, as_of)
+    ladder = features.user_features(day.recent(TEN_DAYS.days), as_of, _ladder_names(features.USER))
     return features.ladder_rows(saved("user_decay_ladder", ladder), "user_id", "u_")
 
 
-def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_profile(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each catalogue category's counts, conversion rates and shares."""
-    day = prediction_day(spark, data_dir)
-    profile = features.per_category(day.activity, day.scope, day.as_of, families.profile("c_", day.as_of))
+    day = prediction_day(spark, data_dir, as_of)
+    profile = features.per_category(day.activity, day.scope, as_of, families.profile("c_", as_of))
     return saved("category_profile", profile)
 
 
-def category_decay_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_decay_ladder(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each catalogue category's decayed profile for horizons of one to ten days, as a row per horizon."""
-    day = prediction_day(spark, data_dir)
-    ladder = features.category_features(day.recent(TEN_DAYS.days), day.scope, day.as_of, _ladder_names("c_"))
+    day = prediction_day(spark, data_dir, as_of)
+    ladder = features.category_features(day.recent(TEN_DAYS.days), day.scope, as_of, _ladder_names(features.CATEGORY))
     return features.ladder_rows(saved("category_decay_ladder", ladder), "category_id", "c_")
 
 
-def item_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_features(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each catalogue item's profile and ten-day decayed counts, with events counted once per listing."""
-    day = prediction_day(spark, data_dir)
-    return saved("item_features", features.item_features(day.activity, day.scope, day.as_of))
+    day = prediction_day(spark, data_dir, as_of)
+    return saved("item_features", features.item_features(day.activity, day.scope, as_of))
 
 
-def item_features_single_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_features_single_listing(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Item features with every event counted once, so that a chain's many listings do not inflate it."""
-    day = prediction_day(spark, data_dir)
-    return features.item_features(day.activity, CatalogScope(day.inputs.catalog, single_listing=True), day.as_of)
+    day = prediction_day(spark, data_dir, as_of)
+    return features.item_features(day.activity, CatalogScope(day.inputs.catalog, single_listing=True), as_of)
 
 
-def _of_candidates(spark: SparkSession, data_dir: str, family: families.Family, days: int | None = None) -> DataFrame:
-    day = prediction_day(spark, data_dir)
+def _of_candidates(day: PredictionDay, family: families.Family, days: int | None = None) -> DataFrame:
     activity = day.recent(days) if days else day.activity
     return features.per_candidate(activity, day.scope, day.as_of, family).drop("category_id")
 
 
-def _of_user_categories(spark: SparkSession, data_dir: str, family: families.Family) -> DataFrame:
-    day = prediction_day(spark, data_dir)
-    return features.per_user_category(day.activity, day.scope, day.as_of, family)
-
-
-def user_item_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_item_count_features(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each candidate pair's profile and ten-day decayed counts."""
-    return saved("user_item_counts", _of_candidates(spark, data_dir, features.pair_counts(PREDICTION_DAY)))
+    day = prediction_day(spark, data_dir, as_of)
+    return saved("user_item_counts", _of_candidates(day, features.pair_counts(as_of)))
 
 
-def user_item_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_item_recency(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Hours since each candidate pair's last event of each behaviour."""
-    return saved("user_item_recency", _of_candidates(spark, data_dir, families.recency("ui_", PREDICTION_DAY)))
+    day = prediction_day(spark, data_dir, as_of)
+    return saved("user_item_recency", _of_candidates(day, families.recency("ui_", as_of)))
 
 
-def user_item_decayed_steep(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_item_decayed_steep(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each candidate pair's counts over five days under the steeper decay."""
-    return _of_candidates(spark, data_dir, features.steep_pair_counts(PREDICTION_DAY), days=5)
+    day = prediction_day(spark, data_dir, as_of)
+    return _of_candidates(day, features.steep_pair_counts(as_of), days=5)
 
 
-def user_item_view_to_buy(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_item_view_to_buy(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The candidate pairs that went from a view to a buy: how many hours that took, and all their views."""
-    converted = _of_candidates(spark, data_dir, families.conversion("ui_", "listings"))
+    day = prediction_day(spark, data_dir, as_of)
+    converted = _of_candidates(day, families.conversion("ui_", "listings"))
     return converted.where("ui_view_to_buy_hours IS NOT NULL")
 
 
-def user_category_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_category_count_features(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each candidate user-category's profile and ten-day decayed counts."""
-    counts = _of_user_categories(spark, data_dir, features.user_category_counts(PREDICTION_DAY))
+    day = prediction_day(spark, data_dir, as_of)
+    counts = features.per_user_category(day.activity, day.scope, as_of, features.user_category_counts(as_of))
     return saved("user_category_counts", counts)
 
 
-def user_category_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_category_time_features(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each candidate user-category's recencies and, if it converted, its hours from view to buy and its views."""
-    times = _of_user_categories(spark, data_dir, features.user_category_times(PREDICTION_DAY))
+    day = prediction_day(spark, data_dir, as_of)
+    times = features.per_user_category(day.activity, day.scope, as_of, features.user_category_times(as_of))
     return saved("user_category_times", times)
 
 
-def user_item_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_item_ranks(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each recently touched item's rank for its user, by decayed activity and by decayed cart adds."""
-    day = prediction_day(spark, data_dir)
-    return saved("user_item_ranks", ranks.user_item_ranks(day.recent(), day.as_of))
+    day = prediction_day(spark, data_dir, as_of)
+    return saved("user_item_ranks", ranks.user_item_ranks(day.recent(), as_of))
+
+
+def _user_recency(day: PredictionDay) -> DataFrame:
+    return features.user_recency(day.activity, day.as_of, days_before(day.as_of, USER_RECENCY_LAG_DAYS))
 
 
-def user_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_recency(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Hours since each user's last event of each behaviour, and of any."""
-    day = prediction_day(spark, data_dir)
-    return saved("user_recency", features.user_recency(day.activity, day.as_of, USER_RECENCY_ANCHOR))
+    day = prediction_day(spark, data_dir, as_of)
+    return saved("user_recency", _user_recency(day))
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """All 502 features of every candidate, from saved tables, as one array per grain."""
     work = scratch(spark)
-    store = FeatureStore(work.child("features"), PREDICTION_DAY, Inputs(spark, data_dir), work)
+    store = FeatureStore(work.child("features"), as_of, LogSource(Inputs(spark, data_dir), work))
     return matrix.packed_matrix(store.tables())
 
 
-def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_vectors(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each candidate's manifest features in model order, with missing values kept."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     vectors = day.vectors(load_manifest(day.inputs)).drop("category_id")
     return vectors.selectExpr("*", "size(features) - size(array_compact(features)) AS missing")
 
 
-def pair_activity_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_activity_shares(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """How much of its user's, and its user-category's, recent activity each candidate pair accounts for."""
-    return matrix.pair_activity_shares(prediction_day(spark, data_dir).matrix(matrix.SHARE_INPUTS))
+    return matrix.pair_activity_shares(prediction_day(spark, data_dir, as_of).matrix(matrix.SHARE_INPUTS))
 
 
-def relative_recency(spark: SparkSession, data_dir: str) -> DataFrame:
+def relative_recency(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """How long before the user's own last actions each candidate's item and category were last touched."""
-    day = prediction_day(spark, data_dir)
-    own = features.user_recency(day.activity, day.as_of, USER_RECENCY_ANCHOR)
-    return matrix.relative_recency(day.matrix(matrix.RECENCY_INPUTS), own)
+    day = prediction_day(spark, data_dir, as_of)
+    return matrix.relative_recency(day.matrix(matrix.RECENCY_INPUTS), _user_recency(day))
 
 
-def backfill_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_pair_features(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Candidates and pair features as they stood on each of the last seven prediction days."""
-    first = days_before(PREDICTION_DAY, 6)
-    return backfill.backfill_pair_features(Inputs(spark, data_dir), scratch(spark), first, PREDICTION_DAY)
+    first = days_before(as_of, 6)
+    return backfill.backfill_pair_features(Inputs(spark, data_dir), scratch(spark), first, as_of)
 
 
-def export_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_training_matrix(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The previous day's labelled matrix, without user and item ids and repeatably shuffled."""
-    day = prediction_day(spark, data_dir).previous()
+    day = prediction_day(spark, data_dir, as_of).previous()
     return backfill.export_training_matrix(day, load_manifest(day.inputs), scratch(spark))

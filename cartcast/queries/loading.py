@@ -1,6 +1,6 @@
 """Loading deliveries and keeping stored tables current."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,12 +38,12 @@ def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return update_catalog(scratch(spark), inputs.catalog, inputs.table("catalog_lines"))
 
 
-def roll_candidates_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+def roll_candidates_forward(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Which pairs enter, stay and expire when the stored candidates advance by a day."""
-    return roll_candidates(Inputs(spark, data_dir), scratch(spark), PREDICTION_DAY + timedelta(days=1))
+    return roll_candidates(Inputs(spark, data_dir), scratch(spark), as_of + timedelta(days=1))
 
 
-def restate_item_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def restate_item_features(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The item features that late log lines change, as upserted into the saved table."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     return StoredItemFeatures(scratch(spark), day).restate(day.inputs.table("log_lines"))

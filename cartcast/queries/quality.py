@@ -1,5 +1,7 @@
 """Audits of the inputs and monitoring of the features."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.analysis import audits, monitoring, sketches
@@ -9,20 +11,20 @@ from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import load_manifest
 
 
-def log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_quality_report(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Usable, invalid, too recent and repeated log rows per shard."""
-    return audits.log_quality_report(Inputs(spark, data_dir).log, PREDICTION_DAY)
+    return audits.log_quality_report(Inputs(spark, data_dir).log, as_of)
 
 
-def catalog_scope_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_scope_report(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """How much of each day's log the catalogue covers, and how much repeated listings inflate it."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     return audits.catalog_scope_report(log_activity(day.log), day.scope)
 
 
-def catalog_conflict_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_conflict_audit(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Repeated listings and conflicting categories per catalogue item, with the events affected."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     return audits.catalog_conflict_audit(day.activity, day.scope)
 
 
@@ -31,10 +33,10 @@ def prediction_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.prediction_file_audit(Inputs(spark, data_dir).predictions)
 
 
-def crawler_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def crawler_accounts(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Accounts that only view, and how many candidates they add to a run."""
-    day = prediction_day(spark, data_dir)
-    return audits.crawler_accounts(day.events, day.scope, day.as_of)
+    day = prediction_day(spark, data_dir, as_of)
+    return audits.crawler_accounts(day.events, day.scope, as_of)
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,21 +44,21 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_keys(normalize_events(Inputs(spark, data_dir).log))
 
 
-def feature_column_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_column_stats(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Nulls, zeros, range and mean of each of the 502 features over all candidates."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     return monitoring.feature_column_stats(day.tables(), day.candidates())
 
 
-def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_drift(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """How far each model feature's distribution moved since the day before."""
-    today = prediction_day(spark, data_dir)
+    today = prediction_day(spark, data_dir, as_of)
     manifest = load_manifest(today.inputs)
-    return monitoring.feature_drift(today.vectors(manifest, days=2), manifest, today.previous().as_of, today.as_of)
+    return monitoring.feature_drift(today.vectors(manifest, days=2), manifest, today.previous().as_of, as_of)
 
 
-def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_feature_quantiles(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Estimated deciles of each model feature over all candidates."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     manifest = load_manifest(day.inputs)
     return monitoring.feature_quantiles(day.vectors(manifest), manifest)

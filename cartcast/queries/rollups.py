@@ -1,10 +1,12 @@
 """Events, candidates, daily rollups and first and last times."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.operators import candidates, events, rollups
 from cartcast.operators.matrix import feature_vectors
-from cartcast.plans.shards import ShardRollups
+from cartcast.plans.shards import ShardRollups, ShardSource
 from cartcast.queries import PREDICTION_DAY, prediction_day, saved
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import load_manifest
@@ -21,104 +23,105 @@ def invalid_log_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.invalid_rows(Inputs(spark, data_dir).log)
 
 
-def category_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_scope(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The events in catalogue categories, which feed the category and user-category features."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     return day.scope.in_categories(day.events).select(*events.EVENT)
 
 
-def item_scope(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_scope(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The events on catalogue items, which feed the item and pair features, with their number of listings."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     return day.scope.on_items(day.events).select(*events.EVENT, "listings")
 
 
-def candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_pairs(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The catalogue items that each user touched in the last five days."""
-    return saved("candidate_pairs", prediction_day(spark, data_dir).candidates())
+    return saved("candidate_pairs", prediction_day(spark, data_dir, as_of).candidates())
 
 
-def candidate_user_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_user_categories(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The catalogue categories that each user touched in the last five days."""
-    day = prediction_day(spark, data_dir)
-    return saved("candidate_user_categories", candidates.candidate_user_categories(day.recent(), day.scope, day.as_of))
+    day = prediction_day(spark, data_dir, as_of)
+    return saved("candidate_user_categories", candidates.candidate_user_categories(day.recent(), day.scope, as_of))
 
 
-def user_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_daily_counts(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Events per user, day and behaviour, over the whole log."""
-    day = prediction_day(spark, data_dir)
-    return saved("user_daily_counts", rollups.user_daily_counts(day.activity, day.as_of), "event_date")
+    day = prediction_day(spark, data_dir, as_of)
+    return saved("user_daily_counts", rollups.user_daily_counts(day.activity, as_of), "event_date")
 
 
-def category_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_daily_counts(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Events per catalogue category, day and behaviour."""
-    day = prediction_day(spark, data_dir)
-    counts = rollups.category_daily_counts(day.activity, day.scope, day.as_of)
+    day = prediction_day(spark, data_dir, as_of)
+    counts = rollups.category_daily_counts(day.activity, day.scope, as_of)
     return saved("category_daily_counts", counts, "event_date")
 
 
-def item_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_daily_counts(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Events per catalogue item, day and behaviour, counted once per listing."""
-    day = prediction_day(spark, data_dir)
-    return saved("item_daily_counts", rollups.item_daily_counts(day.activity, day.scope, day.as_of), "event_date")
+    day = prediction_day(spark, data_dir, as_of)
+    return saved("item_daily_counts", rollups.item_daily_counts(day.activity, day.scope, as_of), "event_date")
 
 
-def user_item_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_item_daily_counts(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The daily history of the candidate pairs, back to the start of the log."""
-    day = prediction_day(spark, data_dir)
-    counts = rollups.user_item_daily_counts(day.activity, day.scope, day.as_of)
+    day = prediction_day(spark, data_dir, as_of)
+    counts = rollups.user_item_daily_counts(day.activity, day.scope, as_of)
     return saved("user_item_daily_counts", counts, "event_date")
 
 
-def user_category_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_category_daily_counts(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The daily history of the candidate user-categories, back to the start of the log."""
-    day = prediction_day(spark, data_dir)
-    counts = rollups.user_category_daily_counts(day.activity, day.scope, day.as_of)
+    day = prediction_day(spark, data_dir, as_of)
+    counts = rollups.user_category_daily_counts(day.activity, day.scope, as_of)
     return saved("user_category_daily_counts", counts, "event_date")
 
 
-def recent_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_pair_counts(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The last five days' counts of every pair, in the catalogue or not."""
-    day = prediction_day(spark, data_dir)
-    return saved("recent_pair_counts", rollups.recent_pair_counts(day.recent(), day.as_of), "event_date")
+    day = prediction_day(spark, data_dir, as_of)
+    return saved("recent_pair_counts", rollups.recent_pair_counts(day.recent(), as_of), "event_date")
 
 
-def user_item_first_last_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_item_first_last_times(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The first and last time of each behaviour of the candidate pairs."""
-    day = prediction_day(spark, data_dir)
-    return saved("user_item_times", rollups.user_item_first_last_times(day.activity, day.scope, day.as_of))
+    day = prediction_day(spark, data_dir, as_of)
+    return saved("user_item_times", rollups.user_item_first_last_times(day.activity, day.scope, as_of))
 
 
-def user_category_first_last_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_category_first_last_times(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The first and last time of each behaviour of the candidate user-categories."""
-    day = prediction_day(spark, data_dir)
-    return saved("user_category_times", rollups.user_category_first_last_times(day.activity, day.scope, day.as_of))
+    day = prediction_day(spark, data_dir, as_of)
+    return saved("user_category_times", rollups.user_category_first_last_times(day.activity, day.scope, as_of))
 
 
-def user_last_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_last_time(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The last time of each behaviour of every user."""
-    day = prediction_day(spark, data_dir)
-    return rollups.user_last_time(day.activity, day.as_of)
+    day = prediction_day(spark, data_dir, as_of)
+    return rollups.user_last_time(day.activity, as_of)
 
 
-def _loaded_shards(inputs: Inputs) -> ShardRollups:
+def _loaded_shards(inputs: Inputs, as_of: date) -> ShardRollups:
     shards = ShardRollups(scratch(inputs.spark))
-    shards.load(inputs, PREDICTION_DAY)
+    shards.load(inputs, as_of)
     return shards
 
 
-def shard_partial_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_partial_rollups(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each shard's own daily rollups at five grains, as saved for later merging."""
-    return _loaded_shards(Inputs(spark, data_dir)).partials()
+    return _loaded_shards(Inputs(spark, data_dir), as_of).partials()
 
 
-def merge_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_rollups(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The shards' saved rollups, merged into one per grain."""
-    return _loaded_shards(Inputs(spark, data_dir)).all_merged()
+    return _loaded_shards(Inputs(spark, data_dir), as_of).all_merged()
 
 
-def feature_vectors_from_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_vectors_from_shards(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The models' input, built from the shards' saved rollups without another look at the log."""
     inputs = Inputs(spark, data_dir)
     manifest = load_manifest(inputs)
-    return feature_vectors(_loaded_shards(inputs).feature_tables(inputs.catalog, PREDICTION_DAY, manifest), manifest)
+    source = ShardSource(_loaded_shards(inputs, as_of), inputs)
+    return feature_vectors(source.feature_tables(as_of, manifest), manifest)

@@ -2,6 +2,8 @@
 
 from fractions import Fraction
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.analysis import shortlists, sketches
@@ -9,7 +11,7 @@ from cartcast.operators import scoring, selection
 from cartcast.operators.blending import blend
 from cartcast.operators.scope import CatalogScope
 from cartcast.plans import recommend
-from cartcast.plans.feature_store import FeatureStore
+from cartcast.plans.feature_store import FeatureStore, LogSource
 from cartcast.plans.recommend import Cascade, CascadeStages, SingleModel
 from cartcast.queries import PREDICTION_DAY, prediction_day
 from cartcast.sources.inputs import Inputs
@@ -18,30 +20,30 @@ from cartcast.sources.store import materialize, scratch
 from cartcast.sources.text import read_recommendations
 
 
-def select_pairs_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_pairs_cascade(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The nightly run: from the log, through features and both scoring stages, to about 38,000 pairs."""
     work = scratch(spark)
-    return recommend.recommend(Inputs(spark, data_dir), work, [work.path("result")], PREDICTION_DAY)
+    return recommend.recommend(Inputs(spark, data_dir), work, [work.path("result")], as_of)
 
 
-def select_pairs_single_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_pairs_single_model(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The stand-alone run: one model over saved feature tables, to about 33,000 pairs."""
     inputs, work = Inputs(spark, data_dir), scratch(spark)
-    model = load_ensemble(inputs, [SingleModel.model])
-    return recommend.recommend_single_model(FeatureStore(work, PREDICTION_DAY, inputs), model, [work.path("result")])
+    model, features = load_ensemble(inputs, [SingleModel.model]), FeatureStore(work, as_of, LogSource(inputs))
+    return recommend.recommend_single_model(features, model, [work.path("result")])
 
 
-def cascade_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
+def cascade_prefilter(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The first scoring stage: the candidates whose mean over five models passes the gate."""
     inputs = Inputs(spark, data_dir)
-    features = FeatureStore(scratch(spark), PREDICTION_DAY, inputs)
+    features = FeatureStore(scratch(spark), as_of, LogSource(inputs))
     return CascadeStages(features, load_ensemble(inputs, Cascade.prefilter)).prefilter_scores()
 
 
-def score_survivors_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_survivors_per_model(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The second scoring stage: each of the 50 models' scores for each survivor."""
     inputs = Inputs(spark, data_dir)
-    features = FeatureStore(scratch(spark), PREDICTION_DAY, inputs)
+    features = FeatureStore(scratch(spark), as_of, LogSource(inputs))
     return CascadeStages(features, load_ensemble(inputs, Cascade.models)).predictions()
 
 
@@ -57,9 +59,9 @@ def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_recommendations(spark, destination)
 
 
-def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_scores(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Every candidate's score from all 50 models, without a gate, and how far the models disagree."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     ensemble = load_ensemble(day.inputs, Cascade.models)
     return scoring.ensemble_spread(day.vectors(ensemble.manifest), ensemble, Cascade.prefilter)
 

@@ -1,67 +1,69 @@
 """What the log says without a scoring model: shortlists, funnels, joint purchases, popularity and reach."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.analysis import baskets, funnels, graphs, places, shortlists, sketches
 from cartcast.functions.decay import TEN_DAYS
-from cartcast.queries import prediction_day, saved
+from cartcast.queries import PREDICTION_DAY, prediction_day, saved
 
 
-def most_engaged_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def most_engaged_items(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each user's candidates in order of recent engagement."""
-    day = prediction_day(spark, data_dir)
-    return shortlists.most_engaged_items(day.recent(), day.scope, day.as_of)
+    day = prediction_day(spark, data_dir, as_of)
+    return shortlists.most_engaged_items(day.recent(), day.scope, as_of)
 
 
-def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_carts(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Catalogue items carted in the last five days and not bought since."""
-    day = prediction_day(spark, data_dir)
-    return shortlists.open_carts(day.recent(), day.scope, day.as_of)
+    day = prediction_day(spark, data_dir, as_of)
+    return shortlists.open_carts(day.recent(), day.scope, as_of)
 
 
-def candidate_geo_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+def candidate_geo_proximity(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """How near each candidate item is offered to its user's last known place."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     return places.candidate_geo_proximity(day.candidates(), day.events, day.scope.catalog)
 
 
-def views_before_first_buy(spark: SparkSession, data_dir: str) -> DataFrame:
+def views_before_first_buy(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """How much users looked around in a category before they first bought there."""
-    day = prediction_day(spark, data_dir)
-    return funnels.views_before_first_buy(day.events, day.scope, day.as_of)
+    day = prediction_day(spark, data_dir, as_of)
+    return funnels.views_before_first_buy(day.events, day.scope, as_of)
 
 
-def category_ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_ordered_funnel(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """View, then favourite or cart, then buy: how many pairs get how far in each category, and how fast."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     return funnels.category_ordered_funnel(day.events, day.scope)
 
 
-def bought_together_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def bought_together_items(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Catalogue items that were bought together at least twice."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     return baskets.bought_together_items(day.activity, day.scope)
 
 
-def co_purchase_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def co_purchase_groups(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Groups of items connected through repeated joint purchases."""
-    return graphs.connected_groups(bought_together_items(spark, data_dir).select("item_a", "item_b"))
+    return graphs.connected_groups(bought_together_items(spark, data_dir, as_of).select("item_a", "item_b"))
 
 
-def item_walk_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_walk_popularity(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Catalogue items ranked by a random walk over the last ten days' activity."""
-    day = prediction_day(spark, data_dir)
-    return graphs.item_walk_popularity(day.recent(TEN_DAYS.days), day.scope, day.as_of)
+    day = prediction_day(spark, data_dir, as_of)
+    return graphs.item_walk_popularity(day.recent(TEN_DAYS.days), day.scope, as_of)
 
 
-def approx_item_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_item_reach(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Estimated distinct users and buyers of each catalogue item."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     return sketches.item_reach(day.activity, day.scope)
 
 
-def approx_category_reach_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_category_reach_ladder(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Estimated distinct users of each category over one to ten days, from saved daily sketches."""
-    day = prediction_day(spark, data_dir)
+    day = prediction_day(spark, data_dir, as_of)
     daily = saved("category_user_sketches", sketches.daily_category_sketches(day.recent(10), day.scope))
-    return sketches.category_reach_ladder(daily, day.as_of, horizons=10)
+    return sketches.category_reach_ladder(daily, as_of, horizons=10)

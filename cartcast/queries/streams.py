@@ -1,6 +1,6 @@
 """The streaming jobs, each run over all files that have arrived until it has caught up."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,11 +28,11 @@ def stream_item_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.item_daily_counts(inputs.stream("behavior_log"), scope, scratch(spark)).catch_up()
 
 
-def stream_candidate_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_candidate_state(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The candidates with their counts and recencies, kept current from the streamed log."""
     inputs = Inputs(spark, data_dir)
     scope = CatalogScope(inputs.catalog)
-    return counts.candidate_state(inputs.stream("behavior_log"), scope, PREDICTION_DAY, scratch(spark)).catch_up()
+    return counts.candidate_state(inputs.stream("behavior_log"), scope, as_of, scratch(spark)).catch_up()
 
 
 def stream_category_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +57,10 @@ def stream_blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return blending.blend_predictions(Inputs(spark, data_dir).stream("model_predictions"), scratch(spark)).catch_up()
 
 
-def stream_rescore_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_rescore_candidates(spark: SparkSession, data_dir: str, as_of: date = DAY_AFTER_DELIVERIES) -> DataFrame:
     """The coming day's candidates and stand-alone scores, refreshed as log files are delivered."""
     inputs = Inputs(spark, data_dir)
     model, scope = load_ensemble(inputs, [SingleModel.model]), CatalogScope(inputs.catalog)
     lines = inputs.stream("log_lines")
-    job = deliveries.rescore_candidates(inputs.log, lines, scope, model, DAY_AFTER_DELIVERIES, scratch(spark))
+    job = deliveries.rescore_candidates(inputs.log, lines, scope, model, as_of, scratch(spark))
     return job.catch_up()

@@ -17,6 +17,8 @@ from cartcast.sources.store import TableFolder
 
 LEAF = -1
 
+_GATE_NOTE = "gate.json"
+
 
 @dataclass(frozen=True)
 class Model:
@@ -139,8 +141,14 @@ def save_manifest(folder: TableFolder, manifest: Sequence[str]) -> None:
     _save_table(folder, "feature_manifest", list(enumerate(manifest)))
 
 
-def save_ensemble(folder: TableFolder, ensemble: Ensemble) -> None:
-    """Write the three tables that ``load_ensemble`` reads."""
+def load_gate(folder: TableFolder) -> float | None:
+    """The prefilter gate that was saved with the models, if any."""
+    return (folder.files.read_note(folder.path(_GATE_NOTE)) or {}).get("gate")
+
+
+def save_ensemble(folder: TableFolder, ensemble: Ensemble, gate: float | None = None) -> None:
+    """Write the three tables that ``load_ensemble`` reads, and the gate that suits these models' scores."""
+    folder.files.write_note(folder.path(_GATE_NOTE), {"gate": gate})
     bases = [(number, model.base_score) for number, model in ensemble.models.items()]
     together(
         folder.spark,

@@ -5,10 +5,12 @@ import json
 import pytest
 
 from cartcast.cli import COMMANDS, main
+from cartcast.plans.feature_store import FeatureStore
 from cartcast.sources.inputs import Inputs
-from cartcast.sources.models import load_ensemble
+from cartcast.sources.models import load_ensemble, load_gate
+from cartcast.sources.store import TableFolder
 from tests.compare import expected
-from tests.shop import result_pairs
+from tests.shop import AS_OF, line, result_pairs, rows_of
 from tests.test_models import saved_booster
 
 
@@ -26,12 +28,31 @@ def test_the_stages_one_by_one_write_what_the_nightly_run_selects(spark, small_d
         assert result_pairs(tmp_path / name) == sorted(f"{row['user_id']}\t{row['item_id']}" for row in wanted)
 
 
-def test_models_trained_on_an_export_can_be_loaded(spark, tiny, tmp_path, capsys):
+def test_shards_loaded_from_text_one_by_one_merge_into_features(spark, tmp_path):
+    (tmp_path / "behavior_log").mkdir()
+    (tmp_path / "item_catalog").mkdir()
+    (tmp_path / "item_catalog" / "items.txt").write_text("101\ta\t10\n101\tb\t10\n")
+    folders = f"--input {tmp_path} --shards {tmp_path}/shards --day 2014-12-19"
+    for shard in range(2):
+        (tmp_path / "behavior_log" / f"log_{shard}.txt").write_text(line(1, 101, 1, "", 10, f"2014-12-18 1{shard}"))
+        main(f"load-shards {folders} --shard {shard}".split(), spark)
+    main(f"merge-shards {folders} --features {tmp_path}/features".split(), spark)
+    stored = FeatureStore(TableFolder(spark, tmp_path / "features"), AS_OF)
+    names = ["ui_view", "ui_view_hours", "i_view", "uc_view", "c_view", "u_d1_view"]
+    assert rows_of(stored.matrix(names), *names) == [(4, 13, 4, 2, 2, 1)]
+
+
+def test_a_query_can_be_run_for_another_day_and_saved(spark, tiny, folder):
+    main(f"query --name candidate_pairs --input {tiny.folder} --day 2014-12-14 --output {folder.root}".split(), spark)
+    assert rows_of(folder.load("candidate_pairs")) == [(1, 101, 10), (4, 101, 10)]
+
+
+def test_models_trained_on_an_export_can_be_loaded(spark, tiny, tmp_path):
     main(f"export-training --input {tiny.folder} --export {tmp_path}/export --day 2014-12-19".split(), spark)
     main(f"train --export {tmp_path}/export --output {tmp_path}/models".split(), spark)
     ensemble = load_ensemble(Inputs(spark, tmp_path / "models"))
     assert (list(ensemble.models), ensemble.manifest) == (list(range(50)), ("ui_view_hours", "u_total"))
-    assert capsys.readouterr().out == "--gate 1.8\n"
+    assert load_gate(TableFolder(spark, tmp_path / "models")) == 1 + 4 * (1 / 5)
 
 
 def test_imported_models_can_be_loaded(spark, tmp_path):

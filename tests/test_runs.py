@@ -11,7 +11,7 @@ from cartcast.operators import rollups
 from cartcast.operators.selection import NothingSelected
 from cartcast.plans import backfill
 from cartcast.plans.day import PredictionDay
-from cartcast.plans.feature_store import FeatureStore
+from cartcast.plans.feature_store import FeatureStore, LogSource
 from cartcast.plans.recommend import Cascade, CascadeStages, SingleModel, recommend, recommend_single_model
 from cartcast.plans.shards import ShardRollups
 from cartcast.queries.features import export_training_matrix
@@ -54,9 +54,9 @@ def test_a_run_without_survivors_fails_before_writing(tiny, folder, tmp_path):
 def test_a_restart_keeps_finished_feature_tables_and_later_jobs_need_no_log(tiny, folder, tmp_path):
     models = load_ensemble(tiny)
     with pytest.raises(Stopped), stop_after_writing("user_features"):
-        FeatureStore(folder, AS_OF, tiny).build(models.manifest)
+        FeatureStore(folder, AS_OF, LogSource(tiny)).build(models.manifest)
     kept = data_files(folder.path("user_item_features"))
-    FeatureStore(folder, AS_OF, tiny).build(models.manifest)
+    FeatureStore(folder, AS_OF, LogSource(tiny)).build(models.manifest)
     assert kept and kept == data_files(folder.path("user_item_features"))
 
     run = SingleModel(model=1, gate=1.3, budget=10)
@@ -68,7 +68,7 @@ def test_a_restart_keeps_finished_feature_tables_and_later_jobs_need_no_log(tiny
 
 
 def test_scoring_one_model_at_a_time_equals_scoring_all(tiny, folder):
-    stages = CascadeStages(FeatureStore(folder, AS_OF, tiny), load_ensemble(tiny), CASCADE)
+    stages = CascadeStages(FeatureStore(folder, AS_OF, LogSource(tiny)), load_ensemble(tiny), CASCADE)
     for model in (2, 0, 1):
         stages.rescore(model)
     others = data_files(folder.path("predictions/model_no=0"))
