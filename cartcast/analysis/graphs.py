@@ -23,10 +23,10 @@ HUB_LINKS = 100_000
 _STEPS_BETWEEN_CHECKPOINTS = 2
 
 
-def _contract_partitions(edges: DataFrame) -> DataFrame:
+def _collapse_partitions(edges: DataFrame) -> DataFrame:
     """Within each partition, point every node at the smallest node that it is connected to there."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if not ends:
             return
@@ -39,7 +39,7 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
         leaves = nodes != nodes[root]
         yield pa.record_batch({"node": nodes[leaves], "root": nodes[root][leaves]})
 
-    return edges.mapInArrow(contract, "node BIGINT, root BIGINT")
+    return edges.mapInArrow(collapse, "node BIGINT, root BIGINT")
 
 
 def _pull_into_stars(edges: DataFrame) -> DataFrame:
@@ -55,13 +55,13 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """``item_id, group_id, group_size`` for the connected groups of a two-column table of links.
 
     A group is named by its smallest item. Alternating star steps (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014) flatten a chain of any length in a few passes, and contracting within partitions saves most of
+    and Beyond", 2014) flatten a chain of any length in a few passes, and collapsing within partitions saves most of
     those.
     """
     a, b = links.columns
     edges = links.selectExpr(f"bigint({a}) AS node", f"bigint({b}) AS root").where("node <> root")
     while True:
-        edges = materialize(_contract_partitions(edges))
+        edges = materialize(_collapse_partitions(edges))
         members = edges.union(edges.selectExpr("root AS node", "root").distinct())
         if members.groupBy("node").count().where("count > 1").isEmpty():
             break

@@ -39,9 +39,8 @@ def normalize_events(log: DataFrame, before: date | None = None, days: int | Non
         conditions.insert(0, f"event_time < '{before}'")
         if days:
             conditions.insert(0, f"event_time >= '{days_before(before, days)}'")
-    return log.where(" AND ".join(conditions)).withColumns(
-        {"ts": F.expr(event_timestamp("event_time")), "event_date": F.expr(event_day("event_time"))}
-    ).drop("event_time")
+    times = {"ts": F.expr(event_timestamp("event_time")), "event_date": F.expr(event_day("event_time"))}
+    return log.where(" AND ".join(conditions)).withColumns(times).drop("event_time")
 
 
 def invalid_rows(log: DataFrame) -> DataFrame:

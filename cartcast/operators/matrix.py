@@ -11,6 +11,7 @@ from cartcast.functions.behavior import BEHAVIORS
 from cartcast.operators.events import IDS
 from cartcast.operators.features import (
     CATEGORY,
+    FEATURES,
     GRAINS,
     ITEM,
     USER,
@@ -89,27 +90,31 @@ def _assemble_packed(tables: FeatureTables, names: Names, element: str) -> DataF
     return assemble_matrix(packed)
 
 
+def _filled(grain: Grain, element: str) -> str:
+    """A grain's array of all its features; an array of nulls where its table has no row."""
+    return f"coalesce({grain.prefix}features, array_repeat(CAST(NULL AS {element}), {len(grain.features)}))"
+
+
 def packed_matrix(tables: FeatureTables) -> DataFrame:
     """The whole matrix with one array per grain, in ascending order of feature name. No array is null."""
-    filled = (
-        f"coalesce({grain.prefix}features, array_repeat(double(NULL), {len(grain.features)})) AS {grain.prefix}features"
-        for grain in GRAINS
-    )
-    return _assemble_packed(tables, None, "DOUBLE").selectExpr(*_ids(tables[USER_ITEM], USER_ITEM), *filled)
+    packed = _assemble_packed(tables, None, "DOUBLE")
+    arrays = (f"{_filled(grain, 'DOUBLE')} AS {grain.prefix}features" for grain in GRAINS)
+    return packed.selectExpr(*_ids(packed, USER_ITEM), *arrays)
 
 
 def feature_vectors(tables: FeatureTables, manifest: Sequence[str]) -> DataFrame:
     """What models read: each candidate's ids and ``features`` in manifest order, as 32-bit floats or nulls."""
     packed = _assemble_packed(tables, manifest, "FLOAT")
-    places: dict[str, int] = {}
-    cases = []
-    for grain in needed_grains(manifest):
-        start = len(places)
-        places |= {name: start + offset for offset, name in enumerate(grain.among(manifest))}
-        cases.append(f"WHEN place < {len(places)} THEN {grain.prefix}features[place - {start}]")
-    order = ", ".join(str(places[name]) for name in manifest)
-    features = f"transform(array({order}), place -> CASE {' '.join(cases)} END) AS features"
-    return packed.selectExpr(*_ids(packed, USER_ITEM), features)
+    if tuple(manifest) == FEATURES:
+        features = f"concat({', '.join(_filled(grain, 'FLOAT') for grain in GRAINS)})"
+    else:
+        elements = {
+            name: f"get({grain.prefix}features, {place})"
+            for grain in GRAINS
+            for place, name in enumerate(grain.among(manifest))
+        }
+        features = vector([elements[name] for name in manifest])
+    return packed.selectExpr(*_ids(packed, USER_ITEM), f"{features} AS features")
 
 
 def named_features(vectors: DataFrame, manifest: Sequence[str]) -> DataFrame:

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.operators.joins import lookup
+from cartcast.sources.layout import shuffle_partitions
 from cartcast.sources.store import materialize
 
 BLOCK = "block"
 
-_HASH_BLOCK_BITS = 16
-
 
 def magnitude_block(value: str, per_doubling: int) -> Column:
     """A block number that never falls as a finite ``value`` rises, with so many blocks per doubling."""
@@ -58,14 +57,14 @@ def seeded_shuffle(rows: DataFrame, keys: Sequence[str], seed: int, name: str) -
 
     The order depends on the keys and the seed alone. ``rows`` are read more than once.
     """
+    block_bits = shuffle_partitions(rows.sparkSession).bit_length() + 3
     drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), *keys))
-    drawn = drawn.withColumn(BLOCK, F.shiftright("draw", 64 - _HASH_BLOCK_BITS))
-    starts = drawn.groupBy(BLOCK).count().select(
-        BLOCK, (F.sum("count").over(Window.orderBy(BLOCK)) - F.col("count")).alias("start")
-    )
+    drawn = drawn.withColumn(BLOCK, F.shiftright("draw", 64 - block_bits))
+    rows_before = F.sum("count").over(Window.orderBy(BLOCK)) - F.col("count")
+    starts = drawn.groupBy(BLOCK).count().select(BLOCK, rows_before.alias("start"))
     inside = F.row_number().over(Window.partitionBy(BLOCK).orderBy("draw", *keys))
     ordered = drawn.repartitionByRange(BLOCK).withColumn(name, inside)
-    # There are at most 2 ** _HASH_BLOCK_BITS blocks, and broadcasting their starts leaves the rows in order.
+    # There are at most 16 blocks per partition, and broadcasting their starts leaves the rows in order.
     placed = lookup(ordered, starts, [BLOCK], small=True)
     return placed.selectExpr(*rows.columns, f"start + {name} - 1 AS {name}")
 

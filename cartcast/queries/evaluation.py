@@ -1,4 +1,4 @@
-"""How good the runs and their settings are, judged by the purchases of the prediction day."""
+"""How good the runs and their settings are, measured by the purchases of the prediction day."""
 
 from datetime import date
 

@@ -16,9 +16,13 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, wanted: int) -> int:
     """``wanted`` partitions, but no more than the session shuffles into and, within that, one per core at least."""
-    return min(max(wanted, spark.sparkContext.defaultParallelism), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return min(max(wanted, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
 
 def clustered(rows: DataFrame, *columns: str) -> DataFrame:

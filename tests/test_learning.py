@@ -1,4 +1,4 @@
-"""Fitted models, judged on rows that they have not seen or against brute force."""
+"""Fitted models, measured on rows that they have not seen or against brute force."""
 
 import numpy as np
 import pandas as pd
