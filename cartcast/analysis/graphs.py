@@ -87,6 +87,7 @@ class _Links:
     def send(self, nodes: DataFrame) -> DataFrame:
         """Send each node's ``flow`` per unit of weight. Returns what each target ``received``, and its ``total``."""
         flows = nodes.select(self.source, "flow")
+        flows = flows if self._spread is None else materialize(flows)
         reached = self._placed.join(flows.hint("merge"), self.source)
         if self._spread is not None:
             reached = reached.union(lookup(self._spread, flows.where(self._is_hub), [self.source], small=True))

@@ -40,11 +40,16 @@ def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFram
 
 
 def _split(lines: DataFrame, layout: dict[str, str]) -> DataFrame:
-    """Add the typed columns of ``layout``. They and ``fields`` are null where the number of fields is wrong."""
+    """Add the typed columns of ``layout``. They and ``fields`` are null where the number of fields is wrong.
+
+    They come out of a one-row generator, which no filter can pass. Pushed further down, a filter would split and parse
+    the line anew for each of its conditions.
+    """
+    typed = ", ".join(f"{value} AS {name}" for name, value in layout.items())
     return (
         lines.withColumn("fields", F.expr(tab_fields("line_text")))
         .withColumn("fields", F.expr(f"if(size(fields) = {len(layout)}, fields, NULL)"))
-        .selectExpr("*", *(f"{value} AS {name}" for name, value in layout.items()))
+        .selectExpr("*", f"inline_outer(array(struct({typed})))")
     )
 
 

@@ -31,6 +31,11 @@ def test_the_candidate_window_and_column_choice_reach_the_scan(day):
     assert "user_geohash" not in scan and "shard" not in scan
 
 
+def test_a_text_line_is_split_once_however_many_filters_follow(spark, tmp_path):
+    (tmp_path / "behavior_log").mkdir()
+    assert plan(prediction_day(spark, tmp_path).recent()).count("split(") == 1
+
+
 def test_features_stay_in_the_jvm_and_join_on_keys_only(day):
     assert not re.search("Python|MapInArrow|CartesianProduct|NestedLoop|SinglePartition", plan(day.vectors(FEATURES)))
 
