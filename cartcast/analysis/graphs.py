@@ -20,6 +20,7 @@ from cartcast.sources.store import materialize
 # A node with fewer links than this is no burden to a task.
 HUB_LINKS = 100_000
 
+_LINKS_PER_TASK = 500_000
 _STEPS_BETWEEN_CHECKPOINTS = 2
 
 
@@ -110,7 +111,7 @@ def item_walk_popularity(
     links = materialize(scope.aggregate_items(recent, PAIR, weight).drop("listings"))
     link_count, item_count = links.selectExpr("count(*)", "count(DISTINCT item_id)").first()
     share = 1 / max(item_count, 1)
-    partitions = task_count(links.sparkSession, link_count // HUB_LINKS)
+    partitions = task_count(links.sparkSession, link_count // _LINKS_PER_TASK)
     # A hub holds more than a partition's share of the links, so there are fewer hubs than partitions.
     layout = partitions, max(link_count // partitions, HUB_LINKS)
 
