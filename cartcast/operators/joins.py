@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.sources.layout import input_bytes
-
 # The most rows of a few numbers each that may be sent to every executor. The default makes some 100 MB.
 BROADCAST_ROWS_SETTING = "spark.cartcast.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = "2000000"
@@ -15,9 +13,8 @@ _ANY_NUMBER_OF_PARTITIONS = 1_000_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a narrow table may be broadcast. Its rows are counted, unless even its bytes are fewer than the limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))
-    return input_bytes(rows) <= limit or rows.count() <= limit
+    """Whether a narrow table may be broadcast. Its rows are counted, as a small file can hold very many."""
+    return rows.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))
 
 
 def _forget_partitioning(rows: DataFrame) -> DataFrame:
