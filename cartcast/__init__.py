@@ -1,3 +1,10 @@
 """Purchase-intent analytics on Spark: from a shop's behaviour log to the user-item pairs worth putting forward."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in Python workers travels with its task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,16 +1,14 @@
 """Iterative jobs over links between items, and between users and items."""
 
-from collections.abc import Iterator
 from contextlib import closing
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.decay import TEN_DAYS
 from cartcast.functions.time import age_days
+from cartcast.operators.components import connected_components
 from cartcast.operators.events import PAIR, trailing_window
 from cartcast.operators.joins import lookup
 from cartcast.operators.scope import CatalogScope
@@ -24,49 +22,13 @@ _LINKS_PER_TASK = 500_000
 _STEPS_BETWEEN_CHECKPOINTS = 2
 
 
-def _collapse_partitions(edges: DataFrame) -> DataFrame:
-    """Within each partition, point every node at the smallest node that it is connected to there."""
-
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not ends:
-            return
-        nodes, links = np.unique(np.concatenate(ends, axis=1), return_inverse=True)
-        links, root = links.reshape(2, -1), np.arange(len(nodes))
-        while ((roots := root[links])[0] != roots[1]).any():
-            np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        leaves = nodes != nodes[root]
-        yield pa.record_batch({"node": nodes[leaves], "root": nodes[root][leaves]})
-
-    return edges.mapInArrow(collapse, "node BIGINT, root BIGINT")
-
-
-def _pull_into_stars(edges: DataFrame) -> DataFrame:
-    """One large-star and one small-star step over edges that point from a ``node`` to a smaller ``root``."""
-    above = edges.groupBy("node").agg(F.min("root").alias("lowest")).withColumnRenamed("node", "root")
-    jumped = lookup(edges, above, ["root"], "left").selectExpr("node", "coalesce(lowest, root) AS root")
-    lowest = jumped.groupBy("node").agg(F.min("root").alias("lowest"))
-    joined = lookup(jumped, lowest, ["node"])
-    return joined.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
-
-
 def connected_groups(links: DataFrame) -> DataFrame:
     """``item_id, group_id, group_size`` for the connected groups of a two-column table of links.
 
-    A group is named by its smallest item. Alternating star steps (Kiveris et al., "Connected Components in MapReduce
-    and Beyond", 2014) flatten a chain of any length in a few passes, and collapsing within partitions saves most of
-    those.
+    A group is named by its smallest item.
     """
-    a, b = links.columns
-    edges = links.selectExpr(f"bigint({a}) AS node", f"bigint({b}) AS root").where("node <> root")
-    while True:
-        edges = materialize(_collapse_partitions(edges))
-        members = edges.union(edges.selectExpr("root AS node", "root").distinct())
-        if members.groupBy("node").count().where("count > 1").isEmpty():
-            break
-        edges = _pull_into_stars(edges)
+    edges = connected_components(links)
+    members = edges.union(edges.selectExpr("root AS node", "root").distinct())
     sizes = edges.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
     return lookup(members, sizes, ["root"]).selectExpr("node AS item_id", "root AS group_id", "group_size")
 
