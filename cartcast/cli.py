@@ -18,7 +18,7 @@ from cartcast.operators.scope import CatalogScope
 from cartcast.operators.selection import Budget
 from cartcast.plans import backfill as backfills
 from cartcast.plans import maintenance
-from cartcast.plans import recommend as runs
+from cartcast.plans import nightly as runs
 from cartcast.plans.day import PredictionDay
 from cartcast.plans.feature_store import FeatureStore, LogSource
 from cartcast.plans.ingest import CatalogDeliveries, EventStore
@@ -127,18 +127,18 @@ def command(required: str, optional: str = "") -> Callable[[Job], Job]:
 
 
 @command("input work result day", "models budget gate")
-def recommend(run: Run) -> None:
+def nightly(run: Run) -> None:
     """The nightly run, from the log to the result files. Run it again to resume."""
     cascade = run.cascade("budget", "gate")
     models = run.ensemble(cascade.models)
-    runs.recommend(run.inputs, run.folder("work"), run.options.result, run.options.day, cascade, models)
+    runs.select_pairs(run.inputs, run.folder("work"), run.options.result, run.options.day, cascade, models)
 
 
 @command("features result day", "input models model budget gate")
 def single_model(run: Run) -> None:
     """Score saved features with one model and write the result files."""
     settings = run.settings(runs.SingleModel(), "model", "budget", "gate")
-    runs.recommend_single_model(run.feature_store(), run.ensemble([settings.model]), run.options.result, settings)
+    runs.select_with_one_model(run.feature_store(), run.ensemble([settings.model]), run.options.result, settings)
 
 
 @command("input shards day", "shard")

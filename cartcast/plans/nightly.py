@@ -1,4 +1,4 @@
-"""The recommendation runs: the two-stage cascade, stage by stage or as a whole, and the single-model run."""
+"""The selection runs: the two-stage cascade, stage by stage or as a whole, and the single-model run."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -16,7 +16,7 @@ from cartcast.sources.inputs import Inputs
 from cartcast.sources.layout import clustered
 from cartcast.sources.models import Ensemble, load_ensemble
 from cartcast.sources.store import TableFolder, materialize
-from cartcast.sources.text import write_recommendations
+from cartcast.sources.text import write_pairs
 
 SURVIVORS = "survivors"
 PREDICTIONS = "predictions"
@@ -105,7 +105,7 @@ def publish(scores: DataFrame, budget: Budget, grid: Grid, destinations: Sequenc
     if not cutoff.selected:
         raise NothingSelected(f"no pair scores above the threshold {cutoff.threshold}")
     selected = cutoff.apply(scores)
-    write_recommendations(clustered(selected.select(*PAIR), *PAIR).sortWithinPartitions(*PAIR), destinations)
+    write_pairs(clustered(selected.select(*PAIR), *PAIR).sortWithinPartitions(*PAIR), destinations)
     return selected
 
 
@@ -122,7 +122,7 @@ def blend_and_select(
     return publish(scores, cascade.budget, cascade.grid, destinations)
 
 
-def recommend(
+def select_pairs(
     inputs: Inputs,
     work: TableFolder,
     destinations: Sequence[str],
@@ -142,7 +142,7 @@ def recommend(
     return blend_and_select(stages.predictions(), destinations, cascade)
 
 
-def recommend_single_model(
+def select_with_one_model(
     features: FeatureStore, ensemble: Ensemble, destinations: Sequence[str], run: SingleModel = SingleModel()
 ) -> DataFrame:
     """The stand-alone run: score the stored features with one model and write the result files."""

@@ -10,7 +10,7 @@ from cartcast.functions.decay import Decay
 from cartcast.operators.events import PAIR
 from cartcast.operators.labels import with_label
 from cartcast.operators.selection import best_threshold, select_by_budget
-from cartcast.plans.recommend import Cascade, SingleModel, cascade_scores, single_model_scores
+from cartcast.plans.nightly import Cascade, SingleModel, cascade_scores, single_model_scores
 from cartcast.queries import PREDICTION_DAY, prediction_day
 from cartcast.queries.selection import ensemble_scores
 from cartcast.sources.inputs import Inputs

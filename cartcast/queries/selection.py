@@ -10,27 +10,27 @@ from cartcast.analysis import shortlists, sketches
 from cartcast.operators import scoring, selection
 from cartcast.operators.blending import blend
 from cartcast.operators.scope import CatalogScope
-from cartcast.plans import recommend
+from cartcast.plans import nightly
 from cartcast.plans.feature_store import FeatureStore, LogSource
-from cartcast.plans.recommend import Cascade, CascadeStages, SingleModel
+from cartcast.plans.nightly import Cascade, CascadeStages, SingleModel
 from cartcast.queries import PREDICTION_DAY, prediction_day
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import load_ensemble
 from cartcast.sources.store import materialize, scratch
-from cartcast.sources.text import read_recommendations
+from cartcast.sources.text import read_pairs
 
 
 def select_pairs_cascade(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The nightly run: from the log, through features and both scoring stages, to about 38,000 pairs."""
     work = scratch(spark)
-    return recommend.recommend(Inputs(spark, data_dir), work, [work.path("result")], as_of)
+    return nightly.select_pairs(Inputs(spark, data_dir), work, [work.path("result")], as_of)
 
 
 def select_pairs_single_model(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The stand-alone run: one model over saved feature tables, to about 33,000 pairs."""
     inputs, work = Inputs(spark, data_dir), scratch(spark)
     model, features = load_ensemble(inputs, [SingleModel.model]), FeatureStore(work, as_of, LogSource(inputs))
-    return recommend.recommend_single_model(features, model, [work.path("result")])
+    return nightly.select_with_one_model(features, model, [work.path("result")])
 
 
 def cascade_prefilter(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
@@ -49,14 +49,14 @@ def score_survivors_per_model(spark: SparkSession, data_dir: str, as_of: date =
 
 def blend_and_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last stage, on delivered prediction files: blend, fit to the budget and write the result."""
-    return recommend.blend_and_select(Inputs(spark, data_dir).predictions, [scratch(spark).path("result")])
+    return nightly.blend_and_select(Inputs(spark, data_dir).predictions, [scratch(spark).path("result")])
 
 
 def write_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last stage's result file, as its reader gets it."""
     destination = scratch(spark).path("result")
-    recommend.blend_and_select(Inputs(spark, data_dir).predictions, [destination])
-    return read_recommendations(spark, destination)
+    nightly.blend_and_select(Inputs(spark, data_dir).predictions, [destination])
+    return read_pairs(spark, destination)
 
 
 def ensemble_scores(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:

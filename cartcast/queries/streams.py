@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.operators.scope import CatalogScope
-from cartcast.plans.recommend import SingleModel
+from cartcast.plans.nightly import SingleModel
 from cartcast.queries import PREDICTION_DAY
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import load_ensemble

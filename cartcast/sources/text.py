@@ -133,7 +133,7 @@ def _result_path(destination: str) -> str:
     return f"{str(destination).rstrip('/')}/{RESULT_NAME}"
 
 
-def write_recommendations(pairs: DataFrame, destinations: Iterable[str]) -> None:
+def write_pairs(pairs: DataFrame, destinations: Iterable[str]) -> None:
     """Write ``user_id, item_id`` as headerless tab-separated text to ``pairs.tsv`` in each destination folder.
 
     An earlier result is replaced; whatever else the folder holds is left alone.
@@ -142,5 +142,5 @@ def write_recommendations(pairs: DataFrame, destinations: Iterable[str]) -> None
         pairs.select("user_id", "item_id").write.csv(_result_path(destination), "overwrite", sep="\t", header=False)
 
 
-def read_recommendations(spark: SparkSession, destination: str) -> DataFrame:
+def read_pairs(spark: SparkSession, destination: str) -> DataFrame:
     return spark.read.csv(_result_path(destination), "user_id BIGINT, item_id BIGINT", sep="\t", mode="FAILFAST")

@@ -12,7 +12,7 @@ from cartcast.operators.selection import NothingSelected
 from cartcast.plans import backfill
 from cartcast.plans.day import PredictionDay
 from cartcast.plans.feature_store import FeatureStore, LogSource
-from cartcast.plans.recommend import Cascade, CascadeStages, SingleModel, recommend, recommend_single_model
+from cartcast.plans.nightly import Cascade, CascadeStages, SingleModel, select_pairs, select_with_one_model
 from cartcast.plans.shards import ShardRollups
 from cartcast.queries.features import export_training_matrix
 from cartcast.sources.inputs import Inputs
@@ -27,11 +27,11 @@ CASCADE = Cascade(prefilter=[0], models=range(3), gate=1.25, budget=2)
 def test_a_stopped_nightly_run_resumes_after_its_last_finished_stage(tiny, folder, tmp_path):
     result = tmp_path / "result"
     with pytest.raises(Stopped), stop_after_writing("survivors"):
-        recommend(tiny, folder, [result], AS_OF, CASCADE)
+        select_pairs(tiny, folder, [result], AS_OF, CASCADE)
     assert not result.exists() and not folder.child("features").has("predictions")
     finished = data_files(folder.root) - data_files(folder.path("features/survivors"))
 
-    selected = recommend(tiny, folder, [result], AS_OF, CASCADE)
+    selected = select_pairs(tiny, folder, [result], AS_OF, CASCADE)
     assert rows_of(selected) == [(1, 101, 2.25, 1.75), (5, 102, 2.25, 1.75)]
     assert result_pairs(result) == ["1\t101", "5\t102"]
     assert finished < data_files(folder.root)
@@ -39,15 +39,15 @@ def test_a_stopped_nightly_run_resumes_after_its_last_finished_stage(tiny, folde
 
 
 def test_stages_built_from_other_input_are_not_reused(tiny, folder, tmp_path):
-    recommend(tiny, folder, [tmp_path / "result"], AS_OF, CASCADE)
+    select_pairs(tiny, folder, [tmp_path / "result"], AS_OF, CASCADE)
     add_file(tiny.folder, "behavior_log", [event(7, 401, 1, 40, "2014-12-18 12")])
-    recommend(tiny, folder, [tmp_path / "result"], AS_OF, CASCADE)
+    select_pairs(tiny, folder, [tmp_path / "result"], AS_OF, CASCADE)
     assert "7\t401" in result_pairs(tmp_path / "result")
 
 
 def test_a_run_without_survivors_fails_before_writing(tiny, folder, tmp_path):
     with pytest.raises(NothingSelected):
-        recommend(tiny, folder, [tmp_path / "result"], AS_OF, Cascade([0], range(3), gate=9))
+        select_pairs(tiny, folder, [tmp_path / "result"], AS_OF, Cascade([0], range(3), gate=9))
     assert not (tmp_path / "result").exists()
 
 
@@ -60,7 +60,7 @@ def test_a_restart_keeps_finished_feature_tables_and_later_jobs_need_no_log(tiny
     assert kept and kept == data_files(folder.path("user_item_features"))
 
     run = SingleModel(model=1, gate=1.3, budget=10)
-    assert recommend_single_model(FeatureStore(folder, AS_OF), models, [tmp_path / "result"], run).count() == 4
+    assert select_with_one_model(FeatureStore(folder, AS_OF), models, [tmp_path / "result"], run).count() == 4
     with pytest.raises(FileNotFoundError):
         FeatureStore(folder, AS_OF).matrix(["i_view"])
     with pytest.raises(FileNotFoundError):

@@ -8,7 +8,7 @@ import pytest
 
 from cartcast.operators.blending import blend, stack_predictions
 from cartcast.operators.selection import Grid, NothingSelected, best_threshold, threshold_curve
-from cartcast.plans.recommend import Cascade, blend_and_select
+from cartcast.plans.nightly import Cascade, blend_and_select
 from tests.shop import frame, result_pairs, rows_of
 
 
