@@ -95,7 +95,7 @@ def knockout_importance(vectors: DataFrame, ensemble: Ensemble, model_no: int, g
     For each feature only the trees that test it are evaluated again, and a task hands on nothing but its tallies.
     """
     model, manifest = ensemble.only([model_no]).models[model_no], ensemble.manifest
-    base, columns_of = model.base_score, batch_columns(len(manifest))
+    base = model.base_score
     trees = [(batch_tree(tree), {split.slot for split in splits_of(tree)}) for tree in model.trees]
     tested = set().union(*(slots for _, slots in trees))
 
@@ -103,7 +103,7 @@ def knockout_importance(vectors: DataFrame, ensemble: Ensemble, model_no: int, g
         pairs, moved = 0, np.zeros(len(manifest))
         changed, flipped = np.zeros((2, len(manifest)), np.int64)
         for batch in batches:
-            columns = list(columns_of(batch["features"]))
+            columns = list(batch_columns(batch["features"], len(manifest)))
             start, missing = np.full(len(batch), base), np.full(len(batch), np.nan, np.float32)
             leaves = [tree(columns) for tree, _ in trees]
             whole = sum(leaves, start)

@@ -1,16 +1,19 @@
-"""Decision trees, and their evaluation over a batch of rows.
-
-The routines made here close over NumPy and Arrow alone, so Python workers need not have this package installed.
-"""
+"""Decision trees, and their evaluation over a batch of rows."""
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+LEAF = -1
+
+# Following all rows down one level costs about as much as comparing this many whole columns.
+_SPLITS_PER_LEVEL = 12
+
 
 class Split(NamedTuple):
     """Go to ``yes`` if the feature in ``slot``, as a 32-bit float, is below ``value``, and to ``no`` if it is not."""
@@ -39,22 +42,67 @@ def splits_of(tree: Tree) -> Iterator[Split]:
             yield from splits_of(branch)
 
 
-def batch_columns(slots: int) -> Callable[[pa.ListArray], np.ndarray]:
-    """A routine from a batch of feature vectors to one contiguous float32 column per slot, with NaN for missing."""
+def node_rows(tree: Tree) -> Iterator[tuple]:
+    """``node_no, slot, split, yes, no, missing, leaf`` for each node, level by level."""
+    queue = [tree]
+    for node_no, node in enumerate(queue):
+        if not isinstance(node, Split):
+            yield node_no, LEAF, 0.0, LEAF, LEAF, LEAF, node
+            continue
+        first, children = len(queue), branches(node)
+        missing = next(place for place, child in enumerate(children) if child is node.missing)
+        yield node_no, node.slot, node.value, first, first + 1, first + missing, 0.0
+        queue.extend(children)
+
+
+def depth_of(tree: Tree) -> int:
+    return 1 + max(map(depth_of, branches(tree))) if isinstance(tree, Split) else 0
+
 
-    def columns(vectors: pa.ListArray) -> np.ndarray:
-        rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), slots)
-        return np.ascontiguousarray(rows.T, np.float32)
+def batch_columns(vectors: pa.ListArray, slots: int) -> np.ndarray:
+    """A batch of feature vectors as one contiguous float32 column per slot, with NaN for missing."""
+    rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), slots)
+    return np.ascontiguousarray(rows.T, np.float32)
 
-    return columns
+
+class FlatTree(NamedTuple):
+    """A tree as arrays by node. ``children`` holds three per node: yes, no and missing. A leaf is its own child."""
+
+    slots: np.ndarray
+    bounds: np.ndarray
+    children: np.ndarray
+    values: np.ndarray
+    depth: int
+
+    @classmethod
+    def of(cls, tree: Tree) -> FlatTree:
+        numbers, slots, bounds, *children, values = map(np.array, zip(*node_rows(tree)))
+        linked = np.where(slots == LEAF, numbers, children).T.ravel()
+        return cls(np.maximum(slots, 0), bounds.astype(np.float32), linked, values, depth_of(tree))
+
+    def descend(self, columns: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """For each level from the root to the deepest, the node at which each row of ``batch_columns`` stands."""
+        count = len(columns[0])
+        cells, starts, rows, nodes = np.ravel(columns), self.slots * count, np.arange(count), np.zeros(count, np.intp)
+        yield nodes
+        for _ in range(self.depth):
+            tested = cells.take(starts.take(nodes) + rows)
+            branch = (tested >= self.bounds.take(nodes)).view(np.uint8) + 2 * np.isnan(tested).view(np.uint8)
+            nodes = self.children.take(3 * nodes + branch)
+            yield nodes
+
+    def leaf_values(self, columns: Sequence[np.ndarray]) -> np.ndarray:
+        return self.values.take(deque(self.descend(columns), maxlen=1)[0])
 
 
 def batch_tree(tree: Tree) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
-    """A routine from ``batch_columns`` to each row's leaf value.
+    """A routine from ``batch_columns`` to each row's leaf value, whose cost grows no faster than the tree's depth."""
+    is_bushy = sum(1 for _ in splits_of(tree)) > _SPLITS_PER_LEVEL * depth_of(tree)
+    return FlatTree.of(tree).leaf_values if is_bushy else all_splits_at_once(tree)
+
 
-    It compares whole columns and blends small leaf numbers without branching, which runs several times faster than
-    following each row down the tree.
-    """
+def all_splits_at_once(tree: Tree) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
+    """The fastest way through a tree with few splits: compare whole columns, and blend small leaf numbers."""
     leaves: list[float] = []
     steps: list[tuple] = []
 

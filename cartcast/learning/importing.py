@@ -5,7 +5,8 @@ from typing import Any
 
 import numpy as np
 
-from cartcast.sources.models import LEAF, Ensemble, Model, build_tree
+from cartcast.functions.trees import LEAF
+from cartcast.sources.models import Ensemble, Model, build_tree
 
 # The objectives whose prediction is the plain sum of base score and leaves.
 _ADDITIVE_OBJECTIVES = (

@@ -4,7 +4,7 @@ Models are data, not query plan: thousands of splits as SQL would take longer to
 pass through Arrow in batches instead, all models in one pass and without a shuffle.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,11 @@ from cartcast.sources.models import Ensemble
 def score_models(vectors: DataFrame, ensemble: Ensemble, keep: Sequence[str] = tuple(IDS)) -> DataFrame:
     """The ``keep`` columns, the models' ``scores`` in the ensemble's order, and their mean as ``score``."""
     models = [(model.base_score, [batch_tree(tree) for tree in model.trees]) for model in ensemble.models.values()]
-    columns_of, kept = batch_columns(len(ensemble.manifest)), list(keep)
+    slots, kept = len(ensemble.manifest), list(keep)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = columns_of(batch["features"])
+            columns = batch_columns(batch["features"], slots)
             scores = [sum((tree(columns) for tree in trees), np.full(len(batch), base)) for base, trees in models]
             by_row = pa.FixedSizeListArray.from_arrays(np.stack(scores, axis=1).ravel(), len(models))
             added = [by_row.cast(pa.list_(pa.float64())), sum(scores) / len(models)]
@@ -49,11 +49,16 @@ def cascade_prefilter(vectors: DataFrame, prefilter: Ensemble, gate: float) -> D
     return score_gate(ensemble_mean(vectors, prefilter, vectors.columns), gate)
 
 
+def by_model(scored: DataFrame, models: Iterable[int], keep: Sequence[str] = tuple(PAIR)) -> DataFrame:
+    """The result of ``score_models`` as a row per model: ``model_no``, the ``keep`` columns and ``score``."""
+    numbers = ", ".join(f"{number}L" for number in models)
+    stacked = scored.selectExpr(*keep, "posexplode(scores) AS (place, score)")
+    return stacked.selectExpr(f"array({numbers})[place] AS model_no", *keep, "score")
+
+
 def model_predictions(vectors: DataFrame, ensemble: Ensemble, keep: Sequence[str] = tuple(PAIR)) -> DataFrame:
     """One row per vector and model: ``model_no``, the ``keep`` columns and ``score``."""
-    numbers = ", ".join(f"{number}L" for number in ensemble.models)
-    stacked = score_models(vectors, ensemble, keep).selectExpr(*keep, "posexplode(scores) AS (place, score)")
-    return stacked.selectExpr(f"array({numbers})[place] AS model_no", *keep, "score")
+    return by_model(score_models(vectors, ensemble, keep), ensemble.models, keep)
 
 
 def ensemble_spread(vectors: DataFrame, ensemble: Ensemble, prefilter: Sequence[int]) -> DataFrame:

@@ -5,18 +5,16 @@ from __future__ import annotations
 import hashlib
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from cartcast.concurrency import together
-from cartcast.functions.trees import Split, Tree, branches
+from cartcast.functions.trees import LEAF, Split, Tree, node_rows
 from cartcast.operators.features import check_manifest
 from cartcast.sources.inputs import SCHEMAS, Inputs
 from cartcast.sources.parameters import local_table, small_table
 from cartcast.sources.store import TableFolder
 
-LEAF = -1
-
 _GATE_NOTE = "gate.json"
 
 
@@ -49,7 +47,7 @@ class Ensemble:
             (number, tree_no, *node)
             for number, model in self.models.items()
             for tree_no, tree in enumerate(model.trees)
-            for node in _flatten(tree)
+            for node in node_rows(tree)
         ]
 
     def digest(self) -> str:
@@ -58,18 +56,6 @@ class Ensemble:
         return hashlib.sha256(repr((self.manifest, bases, self.node_rows())).encode()).hexdigest()
 
 
-def _flatten(tree: Tree) -> Iterator[tuple]:
-    queue = [tree]
-    for node_no, node in enumerate(queue):
-        if not isinstance(node, Split):
-            yield node_no, LEAF, 0.0, LEAF, LEAF, LEAF, node
-            continue
-        first, children = len(queue), branches(node)
-        missing = next(place for place, child in enumerate(children) if child is node.missing)
-        yield node_no, node.slot, node.value, first, first + 1, first + missing, 0.0
-        queue.extend(children)
-
-
 def _require_models(wanted: Iterable[int], present: Iterable[int]) -> None:
     missing = sorted(set(wanted) - set(present))
     if missing:
