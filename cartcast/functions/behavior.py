@@ -22,7 +22,7 @@ def behavior_sums(counts: Mapping[str, str]) -> dict[str, str]:
 def rate(numerator: str, denominator: str, zero_fill: bool = False) -> str:
     """A ratio that is never NaN or infinite: something over nothing is 1, and 0/0 is null (0 with ``zero_fill``)."""
     fallback = f"sign({numerator})" if zero_fill else f"if({numerator} > 0, 1D, NULL)"
-    return f"if({denominator} = 0, {fallback}, {numerator} / {denominator})"
+    return f"if({denominator} = 0, {fallback}, double({numerator}) / {denominator})"
 
 
 def conversion_rates(sums: Mapping[str, str], zero_fill: bool = False) -> dict[str, str]:

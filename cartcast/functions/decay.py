@@ -2,9 +2,11 @@
 
 import math
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import cached_property
 
-# Up to this scale, the ticks of tens of billions of events of one key still fit a 64-bit sum.
-MAX_SCALE = 2**28
+# Up to these scales, the ticks of tens of billions of events of one key fit a sum of 64 bits, or one of 38 digits.
+_MAX_LONG_SCALE, _MAX_SCALE = 2**28, 10**27
 
 
 @dataclass(frozen=True)
@@ -13,7 +15,7 @@ class Decay:
 
     Floating sums depend on the order of their terms, so they would split true ties and move features across split
     values from one run to the next. Weights are therefore summed as whole *ticks* of ``1 / scale`` and divided once.
-    Where no handy common denominator exists, ticks are plain doubles and the scale is 1.
+    A decay whose weights have no common denominator small enough for that is refused.
     """
 
     days: int = 10
@@ -22,29 +24,25 @@ class Decay:
     def __post_init__(self) -> None:
         if self.days < 1 or self.coefficient < 0:
             raise ValueError(f"a decay needs at least one day and no negative coefficient: {self}")
+        if self.scale > _MAX_SCALE:
+            raise ValueError(f"{self} cannot be summed exactly; take fewer days or a rounder coefficient")
 
-    @property
-    def _common_denominator(self) -> int | None:
-        if self.coefficient != int(self.coefficient):
-            return None
-        common = math.lcm(*(1 + int(self.coefficient) * age for age in range(1, self.days + 1)))
-        return common if common <= MAX_SCALE else None
+    @cached_property
+    def _weights(self) -> list[Fraction]:
+        return [1 / (1 + Fraction(str(self.coefficient)) * age) for age in range(1, self.days + 1)]
 
-    @property
+    @cached_property
     def scale(self) -> int:
-        return self._common_denominator or 1
+        return math.lcm(*(weight.denominator for weight in self._weights))
 
     def ticks(self, age: str) -> str:
         """The weight in ticks of one event of that age; null outside the window."""
-        if self._common_denominator:
-            weight = f"{self.scale}L DIV (1 + {int(self.coefficient)} * {age})"
-        else:
-            weight = f"1D / (1 + {float(self.coefficient)}D * {age})"
-        return f"if({age} >= 1 AND {age} <= {self.days}, {weight}, NULL)"
+        kind = "L" if self.scale <= _MAX_LONG_SCALE else "BD"
+        return f"get(array({', '.join(f'{weight * self.scale}{kind}' for weight in self._weights)}), {age} - 1)"
 
     def weight(self, ticks: str) -> str:
         """Turn a sum of ticks back into a sum of weights."""
-        return f"({ticks} / {self.scale})"
+        return f"({ticks} / {self.scale}D)"
 
 
 TEN_DAYS = Decay(days=10, coefficient=1)
