@@ -1,5 +1,6 @@
 """Joins that stay balanced when one user, item or category holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,18 +9,30 @@ from pyspark.sql import functions as F
 # The most rows of a few numbers each that may be sent to every executor. The default makes some 100 MB.
 BROADCAST_ROWS_SETTING = "spark.cartcast.broadcastRows"
 _DEFAULT_BROADCAST_ROWS = "2000000"
+_NUMBERS_IN_A_ROW = 4
 
 _ANY_NUMBER_OF_PARTITIONS = 1_000_000
+_STREAM_SALTS = 16
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a narrow table may be broadcast. Its rows are counted, as a small file can hold very many."""
-    return rows.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))
+def fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
+    """Whether a table of numbers may be broadcast. A wide row counts as several.
+
+    Its rows are counted, as a small file can hold very many, unless a bound on their ``count`` is given.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))
+    return (rows.count() if count is None else count) * math.ceil(len(rows.columns) / _NUMBERS_IN_A_ROW) <= limit
 
 
 def _forget_partitioning(rows: DataFrame) -> DataFrame:
     """Moves no data, as ``coalesce`` never adds partitions, but later steps can no longer lean on the layout."""
-    return rows if rows.isStreaming else rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+    return rows.coalesce(_ANY_NUMBER_OF_PARTITIONS)
+
+
+def _salted(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    spread = facts.withColumn("salt", F.pmod(F.hash("*"), F.lit(_STREAM_SALTS)))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_SALTS - 1))))
+    return spread.join(copies, [*on, "salt"], how).drop("salt")
 
 
 def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", small: bool = False) -> DataFrame:
@@ -27,8 +40,11 @@ def lookup(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
 
     Pass ``small`` only for a table whose size was checked; it is then broadcast. Otherwise Spark chooses by size. If
     it shuffles, adaptive execution cuts a hot key's partition into pieces, but only when both sides come straight
-    from the join's own shuffles and no later step reuses its partitioning. This join is kept in that shape.
+    from the join's own shuffles and no later step reuses its partitioning. This join is kept in that shape. A
+    stream has no adaptive execution, so its keys are salted.
     """
     if small:
         return facts.join(F.broadcast(table), list(on), how)
+    if facts.isStreaming:
+        return _salted(facts, table, on, how)
     return _forget_partitioning(_forget_partitioning(facts).join(_forget_partitioning(table), list(on), how))

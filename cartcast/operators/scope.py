@@ -43,14 +43,15 @@ class CatalogScope:
     def aggregate_categories(self, activity: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
         """Aggregate the activity in catalogue categories by ``keys``, which include the category.
 
-        A small catalogue filters before the shuffle. A large one is joined to the aggregate, never to raw events.
+        A small catalogue filters before the shuffle, and a large one is joined to the aggregate. A stream is always
+        filtered first, so that its state has one shape, and only the catalogue's keys, whatever the catalogue's size.
         """
-        if self._categories_fit:
+        if self._categories_fit or activity.isStreaming:
             return self.in_categories(activity).groupBy(*keys).agg(*measures)
         return self.in_categories(activity.groupBy(*keys).agg(*measures))
 
     def aggregate_items(self, activity: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-        """Aggregate the activity on catalogue items by ``keys``, which include the item, and add ``listings``."""
-        if self._items_fit:
-            return self.on_items(activity).groupBy(*keys, "listings").agg(*measures)
+        """Likewise aggregate the activity on catalogue items by ``keys``, which include the item. Adds ``listings``."""
+        if self._items_fit or activity.isStreaming:
+            return self.on_items(activity).groupBy(*keys).agg(*measures, F.max("listings").alias("listings"))
         return self.with_listings(self.in_categories(activity).groupBy(*keys).agg(*measures))
