@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.time import age_days
 from cartcast.operators.events import PAIR, trailing_window
+from cartcast.operators.joins import fits_broadcast, lookup
 from cartcast.operators.ordered import BLOCK, magnitude_block
 from cartcast.operators.replay import DAY
 from cartcast.operators.scope import CatalogScope
@@ -16,6 +17,7 @@ from cartcast.operators.scoring import model_predictions
 from cartcast.operators.selection import Grid, sums_above
 from cartcast.sources.models import Ensemble
 from cartcast.sources.parameters import local_table
+from cartcast.sources.store import materialize
 
 _RATES = (
     "try_divide(hits, selected) AS precision_rate",
@@ -82,6 +84,9 @@ def purchase_outcomes(
     ``scores`` holds every candidate's ``prefilter_score`` and ``score``. The ``outcome`` is never_touched,
     not_a_candidate, stopped_at_gate, below_threshold or selected.
     """
+    purchases = materialize(purchases.select(*PAIR))
+    small = fits_broadcast(purchases)
+    activity, scores = (lookup(rows, purchases, PAIR, "left_semi", small) for rows in (activity, scores))
     touches = activity.groupBy(*PAIR).agg(F.max("last_ts").alias("last_touch_ts"))
     outcome = f"""CASE WHEN last_touch_ts IS NULL THEN 'never_touched'
                        WHEN score IS NULL THEN 'not_a_candidate'
