@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from datetime import date
 from fractions import Fraction
 from pathlib import Path
@@ -13,6 +13,7 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.learning import importing, training
+from cartcast.operators.features import FeatureSettings
 from cartcast.operators.labels import SHUFFLE_SEED
 from cartcast.operators.scope import CatalogScope
 from cartcast.operators.selection import Budget
@@ -20,12 +21,12 @@ from cartcast.plans import backfill as backfills
 from cartcast.plans import maintenance
 from cartcast.plans import nightly as runs
 from cartcast.plans.day import PredictionDay
-from cartcast.plans.feature_store import FeatureStore, LogSource
+from cartcast.plans.feature_store import FeatureSource, FeatureStore, LogSource
 from cartcast.plans.ingest import CatalogDeliveries, EventStore
 from cartcast.plans.shards import ShardRollups, ShardSource
 from cartcast.queries import all_queries
 from cartcast.session import build_session
-from cartcast.sources.inputs import SCHEMAS, Inputs
+from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import Ensemble, load_ensemble, load_gate, load_manifest, save_ensemble
 from cartcast.sources.store import TableFolder
 from cartcast.streaming import blending, conversions, counts, deliveries, sessions
@@ -41,7 +42,7 @@ def _budget(text: str) -> Budget:
 OPTIONS = {
     "input": {"help": "folder with the log, the catalogue and deliveries"},
     "models": {"help": "folder with the manifest and the models; by default the input folder"},
-    "work": {"help": "folder for the saved stages of a run"},
+    "work": {"help": "folder with the stored rollup and catalogue, and each day's features and stages"},
     "features": {"help": "folder with the candidates and feature tables"},
     "shards": {"help": "folder with the shards' partial rollups"},
     "output": {"help": "folder for the job's tables"},
@@ -55,14 +56,24 @@ OPTIONS = {
     "gate": {"type": float, "help": "the score that a candidate must exceed to go on"},
     "model": {"type": int, "help": "the number of one model"},
     "shard": {"type": int, "help": "the number of one shard"},
+    "shard-count": {"type": int, "default": 0, "help": "fail unless shards 0 up to this number are all loaded"},
+    "deliveries": {"help": "folder with the night's log_lines, catalog_lines or both"},
+    "candidate-days": {"type": int, "help": "the window of candidates and ranks; 5 by default"},
+    "decay-days": {"type": int, "help": "the window of decayed features; 10 by default"},
+    "decay-coefficient": {"type": float, "help": "k in their weight 1 / (1 + k * age); 1 by default"},
+    "rank-coefficient": {"type": float, "help": "k in the weight behind the ranks; 2 by default"},
     "seed": {"type": int, "default": SHUFFLE_SEED, "help": "the seed of shuffling and sampling"},
     "redo": {"action": "store_true", "help": "also rebuild finished days"},
     "every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "files-per-batch": {"type": int, "help": "work a backlog off in batches of at most this many files"},
+    "retire": {"action": "store_true", "help": "remove the versions that this run writes once they are superseded"},
     "name": {"help": "which one to run"},
     "json": {"nargs": "+", "type": Path, "help": "local XGBoost JSON files, in model order"},
     "manifest": {"type": Path, "help": "a local file with one feature name per line, in input order"},
 }
 
+WINDOWS = "candidate-days decay-days decay-coefficient rank-coefficient"
+
 
 class Run:
     """A parsed command line with the objects that its options stand for."""
@@ -86,9 +97,13 @@ class Run:
     def inputs(self) -> Inputs:
         return Inputs(self.spark, self.required("input"))
 
+    @property
+    def feature_settings(self) -> FeatureSettings:
+        return self.settings(FeatureSettings(), *(field.name for field in fields(FeatureSettings)))
+
     @property
     def day(self) -> PredictionDay:
-        return PredictionDay(self.inputs, self.required("day"))
+        return PredictionDay(self.inputs, self.required("day"), self.feature_settings)
 
     @property
     def model_tables(self) -> Inputs:
@@ -101,7 +116,7 @@ class Run:
         return load_ensemble(self.model_tables, numbers)
 
     def settings(self, defaults: Settings, *names: str) -> Settings:
-        given = {name: getattr(self.options, name) for name in names}
+        given = {name: getattr(self.options, name, None) for name in names}
         return replace(defaults, **{name: value for name, value in given.items() if value is not None})
 
     def cascade(self, *names: str) -> runs.Cascade:
@@ -109,9 +124,20 @@ class Run:
         gate = load_gate(TableFolder(self.spark, self.model_tables.folder))
         return self.settings(runs.Cascade() if gate is None else runs.Cascade(gate=gate), *names)
 
-    def feature_store(self, work: TableFolder | None = None) -> FeatureStore:
-        source = LogSource(self.inputs, work) if self.options.input else None
-        return FeatureStore(self.folder("features"), self.options.day, source)
+    def feature_store(self, source: FeatureSource | None = None) -> FeatureStore:
+        source = source or (LogSource(self.inputs) if self.options.input else None)
+        return FeatureStore(self.folder("features"), self.options.day, source, self.feature_settings)
+
+    def shop(self) -> maintenance.StoredShop:
+        """The stored tables, caught up with the input folder if there is one."""
+        shop = maintenance.StoredShop(self.folder("work"))
+        if self.options.input:
+            shop.take_in(self.inputs)
+        return shop
+
+    def delivered(self, name: str) -> DataFrame | None:
+        folder = Inputs(self.spark, self.options.deliveries) if self.options.deliveries else None
+        return folder.table(name) if folder and folder.has(name) else None
 
 
 Job = Callable[[Run], None]
@@ -126,15 +152,15 @@ def command(required: str, optional: str = "") -> Callable[[Job], Job]:
     return register
 
 
-@command("input work result day", "models budget gate")
+@command("work result day", f"input deliveries models budget gate {WINDOWS}")
 def nightly(run: Run) -> None:
-    """The nightly run, from the log to the result files. Run it again to resume."""
+    """One night: take in new log files and deliveries, and write the result files. Run it again to resume."""
     cascade = run.cascade("budget", "gate")
-    models = run.ensemble(cascade.models)
-    runs.select_pairs(run.inputs, run.folder("work"), run.options.result, run.options.day, cascade, models)
+    models, lines = run.ensemble(cascade.models), map(run.delivered, ("log_lines", "catalog_lines"))
+    runs.run_night(run.shop(), models, run.options.result, run.options.day, cascade, run.feature_settings, *lines)
 
 
-@command("features result day", "input models model budget gate")
+@command("features result day", f"input models model budget gate {WINDOWS}")
 def single_model(run: Run) -> None:
     """Score saved features with one model and write the result files."""
     settings = run.settings(runs.SingleModel(), "model", "budget", "gate")
@@ -147,27 +173,27 @@ def load_shards(run: Run) -> None:
     ShardRollups(run.folder("shards")).load(run.inputs, run.options.day, run.options.shard)
 
 
-@command("input work features day")
+@command("work features day", f"input {WINDOWS}")
 def features(run: Run) -> None:
-    """Build and save the candidates and all 502 features."""
-    run.feature_store(run.folder("work")).build()
+    """Build and save the candidates and all features."""
+    run.feature_store(run.shop()).build()
 
 
-@command("input shards features day")
+@command("input shards features day", f"shard-count {WINDOWS}")
 def merge_shards(run: Run) -> None:
     """Build and save the same from loaded shards; of the input, only the catalogue is read."""
-    source = ShardSource(ShardRollups(run.folder("shards")), run.inputs)
-    FeatureStore(run.folder("features"), run.options.day, source).build()
+    source = ShardSource(ShardRollups(run.folder("shards")), run.inputs, range(run.options.shard_count))
+    run.feature_store(source).build()
 
 
-@command("features day", "input models gate")
+@command("features day", f"input models gate {WINDOWS}")
 def prefilter(run: Run) -> None:
     """The first scoring stage: save the candidates that pass the gate."""
     cascade = run.cascade("gate")
     runs.CascadeStages(run.feature_store(), run.ensemble(cascade.prefilter), cascade).survivors()
 
 
-@command("features day", "input models model gate")
+@command("features day", f"input models model gate {WINDOWS}")
 def score(run: Run) -> None:
     """The second scoring stage: save the survivors' predictions from all models, or replace those of one."""
     cascade = run.cascade("gate")
@@ -181,7 +207,7 @@ def score(run: Run) -> None:
 @command("predictions result", "budget")
 def blend(run: Run) -> None:
     """The last stage: blend predictions, fit them to the budget and write the result files."""
-    tables = [run.spark.read.schema(SCHEMAS["model_predictions"]).parquet(path) for path in run.options.predictions]
+    tables = [runs.read_predictions(run.spark, path) for path in run.options.predictions]
     predictions = tables[0] if len(tables) == 1 else dict(enumerate(tables))
     runs.blend_and_select(predictions, run.options.result, run.settings(runs.Cascade(), "budget"))
 
@@ -198,16 +224,16 @@ def ingest_catalog(run: Run) -> None:
     CatalogDeliveries(run.folder("output")).load(run.inputs.table("catalog_lines"))
 
 
-@command("input output")
+@command("input work")
 def merge_deliveries(run: Run) -> None:
     """Merge delivered log files into the stored daily rollup."""
-    maintenance.StoredRollup(run.folder("output")).merge(run.inputs.log, run.inputs.table("log_lines"))
+    run.shop().rollup.add_deliveries(run.inputs.table("log_lines"))
 
 
-@command("input output")
+@command("input work")
 def update_catalog(run: Run) -> None:
     """Apply a delivered update to the stored catalogue."""
-    maintenance.update_catalog(run.folder("output"), run.inputs.catalog, run.inputs.table("catalog_lines"))
+    run.shop().catalog.update(run.inputs.table("catalog_lines"))
 
 
 @command("input output day")
@@ -216,10 +242,10 @@ def roll_candidates(run: Run) -> None:
     maintenance.roll_candidates(run.inputs, run.folder("output"), run.options.day)
 
 
-@command("input output day")
+@command("input work day")
 def restate_items(run: Run) -> None:
     """Correct the stored item features for late log lines."""
-    maintenance.StoredItemFeatures(run.folder("output"), run.day).restate(run.inputs.table("log_lines"))
+    maintenance.restate_items(run.shop(), run.inputs.table("log_lines"), run.options.day)
 
 
 @command("input output first last", "redo")
@@ -229,7 +255,7 @@ def backfill(run: Run) -> None:
     backfills.backfill_pair_features(run.inputs, run.folder("output"), options.first, options.last, options.redo)
 
 
-@command("input export day", "models seed")
+@command("input export day", f"models seed {WINDOWS}")
 def export_training(run: Run) -> None:
     """Export a past day's labelled feature matrix in shuffled order."""
     backfills.export_training_matrix(run.day, load_manifest(run.model_tables), run.folder("export"), run.options.seed)
@@ -251,33 +277,32 @@ def import_models(run: Run) -> None:
     save_ensemble(run.folder("output"), importing.xgboost_ensemble(saved, manifest))
 
 
-@command("name input output", "day models model every")
+@command("name input output", "day models model every files-per-batch retire")
 def stream(run: Run) -> None:
     """Run a streaming job until it has caught up, or for good. Run it again to resume."""
     inputs, folder = run.inputs, run.folder("output")
 
-    def log() -> DataFrame:
-        return inputs.stream("behavior_log")
+    def arriving(name: str = "behavior_log") -> DataFrame:
+        return inputs.stream(name, run.options.files_per_batch)
 
     def scope() -> CatalogScope:
         return CatalogScope(inputs.catalog)
 
     def rescore() -> StreamJob:
         model = run.ensemble([run.settings(runs.SingleModel(), "model").model])
-        lines = inputs.stream("log_lines")
-        return deliveries.rescore_candidates(inputs.log, lines, scope(), model, run.day.as_of, folder)
+        return deliveries.rescore_candidates(inputs, arriving("log_lines"), model, run.day.as_of, folder)
 
     jobs = {
-        "ingest": lambda: deliveries.ingest_deliveries(inputs.stream("log_lines"), folder),
-        "item-counts": lambda: counts.item_daily_counts(log(), scope(), folder),
-        "category-counts": lambda: counts.category_sliding_counts(log(), scope(), folder),
-        "candidates": lambda: counts.candidate_state(log(), scope(), run.day.as_of, folder),
-        "conversions": lambda: conversions.cart_conversions(log(), folder),
-        "sessions": lambda: sessions.user_sessions(log(), folder),
-        "blend": lambda: blending.blend_predictions(inputs.stream("model_predictions"), folder),
+        "ingest": lambda: deliveries.ingest_deliveries(arriving("log_lines"), folder),
+        "item-counts": lambda: counts.item_daily_counts(arriving(), scope(), folder),
+        "category-counts": lambda: counts.category_sliding_counts(arriving(), scope(), folder),
+        "candidates": lambda: counts.candidate_state(arriving(), scope(), run.day.as_of, folder),
+        "conversions": lambda: conversions.cart_conversions(arriving(), folder),
+        "sessions": lambda: sessions.user_sessions(arriving(), folder),
+        "blend": lambda: blending.blend_predictions(arriving("model_predictions"), folder),
         "rescore": rescore,
     }
-    run.choose(jobs)().start(run.options.every).awaitTermination()
+    run.choose(jobs)().start(run.options.every, run.options.retire).awaitTermination()
 
 
 @command("name input", "day output")

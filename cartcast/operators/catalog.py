@@ -1,4 +1,4 @@
-"""Applying a delivered update to the catalogue."""
+"""Applying a delivered update to the catalogue, and telling whether two catalogues are the same."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,11 @@ from cartcast.operators.joins import lookup
 LISTING = ["item_id", "item_geohash", "category_id"]
 
 
+def catalog_digest(catalog: DataFrame) -> str:
+    """Identifies the listings, in whatever order and files they lie."""
+    return str(catalog.selectExpr(f"sum(CAST(xxhash64(struct({', '.join(LISTING)})) AS DECIMAL(20)))").first()[0])
+
+
 def upsert_listings(catalog: DataFrame, update: DataFrame) -> DataFrame:
     """The new catalogue with each listing's ``origin``: kept, replaced or added.
 

@@ -43,9 +43,15 @@ def normalize_events(log: DataFrame, before: date | None = None, days: int | Non
     return log.where(" AND ".join(conditions)).withColumns(times).drop("event_time")
 
 
+def with_reason(log: DataFrame) -> DataFrame:
+    """Add each row's first fault as ``reason``; null for an event. A line of text may also have ``bad_fields``."""
+    reason = f"if(status = 'bad_fields', status, {FAULT})" if "status" in log.columns else FAULT
+    return log.withColumn("reason", F.expr(reason)).drop("status")
+
+
 def invalid_rows(log: DataFrame) -> DataFrame:
-    """The log rows that are no events, each with its first fault as ``reason``."""
-    return log.withColumn("reason", F.expr(FAULT)).where("reason IS NOT NULL")
+    """The log rows that are no events, each with its ``reason``."""
+    return with_reason(log).where("reason IS NOT NULL")
 
 
 def as_activity(events: DataFrame) -> DataFrame:

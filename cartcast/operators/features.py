@@ -4,24 +4,26 @@ Every function takes activity of any dates and sees nothing from ``as_of`` on. W
 features.
 """
 
+import re
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.behavior import BEHAVIORS
-from cartcast.functions.decay import STEEP_FIVE_DAYS, TEN_DAYS
+from cartcast.functions.decay import STEEP_FIVE_DAYS, TEN_DAYS, Decay
 from cartcast.functions.time import days_before, in_window
 from cartcast.operators.candidates import CANDIDATE_DAYS
-from cartcast.operators.events import DAILY, IDS, PAIR, USER_CATEGORY, history_cutoff
+from cartcast.operators.events import DAILY, IDS, PAIR, USER_CATEGORY, history_cutoff, trailing_window
 from cartcast.operators.families import Family, conversion, decay_ladder, decayed, profile, recency
-from cartcast.operators.ranks import RANK_FEATURES, user_item_ranks
+from cartcast.operators.ranks import rank_features, user_item_ranks
 from cartcast.operators.replay import day_keys
-from cartcast.operators.rollups import base_rollup
+from cartcast.operators.rollups import rollup
 from cartcast.operators.scope import CatalogScope
-from cartcast.sources.layout import is_small
+from cartcast.sources.layout import clustered
 from cartcast.sources.store import materialize
 
 Names = Collection[str] | None
@@ -30,44 +32,78 @@ Names = Collection[str] | None
 USER_PROFILE_LAG_DAYS = 1
 
 
+@dataclass(frozen=True)
+class FeatureSettings:
+    """The windows and decay coefficients of a feature build. Ranks cover the candidate window.
+
+    A feature's name holds its window, as in ``ui_d10_view``, so other windows give other names.
+    """
+
+    candidate_days: int = CANDIDATE_DAYS
+    decay_days: int = TEN_DAYS.days
+    decay_coefficient: float = TEN_DAYS.coefficient
+    rank_coefficient: float = STEEP_FIVE_DAYS.coefficient
+
+    def __str__(self) -> str:
+        return ",".join(f"{name}={float(value)}" for name, value in asdict(self).items())
+
+    @property
+    def decay(self) -> Decay:
+        return Decay(self.decay_days, self.decay_coefficient)
+
+    @property
+    def rank_decay(self) -> Decay:
+        return Decay(self.candidate_days, self.rank_coefficient)
+
+    def choose(self, names: Names = None) -> Collection[str]:
+        """``names``, if these settings give all those features; for None, all the features that they give."""
+        features = tuple(name for grain in GRAINS for name in grain.features_under(self))
+        _refuse_unknown(set(names or ()) - set(features))
+        return features if names is None else names
+
+
 def user_profile(as_of: date) -> Family:
     return profile("u_", days_before(as_of, USER_PROFILE_LAG_DAYS))
 
 
-def pair_counts(as_of: date) -> Family:
-    return profile("ui_", as_of, "listings") + decayed("ui_d10_", as_of, TEN_DAYS, "listings")
+def _counts(prefix: str, as_of: date, decay: Decay, weight: str | None = None) -> Family:
+    return profile(prefix, as_of, weight) + decayed(f"{prefix}d{decay.days}_", as_of, decay, weight)
+
+
+def pair_counts(as_of: date, decay: Decay = TEN_DAYS) -> Family:
+    return _counts("ui_", as_of, decay, "listings")
 
 
 def steep_pair_counts(as_of: date) -> Family:
     return decayed("ui_d5_k2_", as_of, STEEP_FIVE_DAYS, "listings")
 
 
-def user_category_counts(as_of: date) -> Family:
-    return profile("uc_", as_of) + decayed("uc_d10_", as_of, TEN_DAYS)
+def user_category_counts(as_of: date, decay: Decay = TEN_DAYS) -> Family:
+    return _counts("uc_", as_of, decay)
 
 
 def user_category_times(as_of: date) -> Family:
     return recency("uc_", as_of) + conversion("uc_")
 
 
-def _user_family(as_of: date) -> Family:
-    return user_profile(as_of) + decay_ladder("u_", as_of, TEN_DAYS)
+def _user_family(as_of: date, decay: Decay) -> Family:
+    return user_profile(as_of) + decay_ladder("u_", as_of, decay)
 
 
-def _item_family(as_of: date) -> Family:
-    return profile("i_", as_of, "listings") + decayed("i_d10_", as_of, TEN_DAYS, "listings")
+def _item_family(as_of: date, decay: Decay) -> Family:
+    return _counts("i_", as_of, decay, "listings")
 
 
-def _pair_family(as_of: date) -> Family:
-    return pair_counts(as_of) + recency("ui_", as_of)
+def _pair_family(as_of: date, decay: Decay) -> Family:
+    return pair_counts(as_of, decay) + recency("ui_", as_of)
 
 
-def _category_family(as_of: date) -> Family:
-    return profile("c_", as_of) + decay_ladder("c_", as_of, TEN_DAYS)
+def _category_family(as_of: date, decay: Decay) -> Family:
+    return profile("c_", as_of) + decay_ladder("c_", as_of, decay)
 
 
-def _user_category_family(as_of: date) -> Family:
-    return user_category_counts(as_of) + user_category_times(as_of)
+def _user_category_family(as_of: date, decay: Decay) -> Family:
+    return user_category_counts(as_of, decay) + user_category_times(as_of)
 
 
 def per_user(activity: DataFrame, as_of: date, family: Family) -> DataFrame:
@@ -114,57 +150,96 @@ def per_user_category(
     return family.finish(touched.where("recent"), keys)
 
 
-def fold_old_days(activity: DataFrame, as_of: date) -> DataFrame:
+def fold_old_days(activity: DataFrame, as_of: date, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Give one date to all activity older than the longest window. No feature for ``as_of`` or later can tell."""
-    oldest = days_before(as_of, TEN_DAYS.days + 1)
+    oldest = days_before(as_of, max(settings.decay_days, settings.candidate_days) + 1)
     return activity.withColumn("event_date", F.expr(f"greatest(event_date, DATE '{oldest}')"))
 
 
-def shared_history(activity: DataFrame, first_day: date) -> DataFrame:
-    """Activity that every grain can afford to read, for the features of ``first_day`` and later days.
+def shared_history(activity: DataFrame, first_day: date, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
+    """A stored rollup for the features of ``first_day`` and later days, so that the log is read and parsed once.
 
-    A large log is read and parsed once, into a stored rollup. A small one is cheaper to read again.
+    It is clustered by user, so that the many aggregates by user that read it combine before they shuffle.
     """
-    return activity if is_small(activity) else materialize(base_rollup(fold_old_days(activity, first_day)))
+    return materialize(clustered(rollup(fold_old_days(activity, first_day, settings)), "user_id"))
 
 
-def _ladder_days(activity: DataFrame, as_of: date, keys: Sequence[str]) -> DataFrame:
-    """At most 44 counts per key. A ladder's forty sums then run over these, and the shuffles carry narrow rows."""
-    folded = fold_old_days(history_cutoff(activity, as_of), as_of)
+def _ladder_days(activity: DataFrame, as_of: date, keys: Sequence[str], settings: FeatureSettings) -> DataFrame:
+    """Four counts per key and day of the window. A ladder's sums run over these, and the shuffles carry narrow rows."""
+    folded = fold_old_days(history_cutoff(activity, as_of), as_of, settings)
     return folded.groupBy(*keys, *DAILY).agg(F.sum("cnt").alias("cnt"))
 
 
-def user_features(activity: DataFrame, as_of: date, names: Names = None) -> DataFrame:
+def user_features(
+    activity: DataFrame,
+    as_of: date,
+    names: Names = None,
+    settings: FeatureSettings = FeatureSettings(),
+    users: DataFrame | None = None,
+) -> DataFrame:
+    """One row for every user, or for each of the given ``users``."""
     keys = day_keys(activity, ["user_id"])
-    return _user_family(as_of).only(names).by(_ladder_days(activity, as_of, keys).repartition(*keys), keys)
+    days = _ladder_days(activity, as_of, keys, settings).repartition(*keys)
+    wanted = days if users is None else days.join(users, keys, "left_semi")
+    return _user_family(as_of, settings.decay).only(names).by(wanted, keys)
 
 
-def item_features(activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None) -> DataFrame:
-    return per_item(activity, scope, as_of, _item_family(as_of).only(names))
+def _candidates_user_features(
+    activity: DataFrame, scope: CatalogScope, as_of: date, names: Names, settings: FeatureSettings
+) -> DataFrame:
+    """The widest table is worked out, stored and joined only for the users who have a candidate."""
+    touches = scope.on_items(trailing_window(activity, as_of, settings.candidate_days))
+    return user_features(activity, as_of, names, settings, touches.select(*day_keys(activity, ["user_id"])).distinct())
+
+
+def item_features(
+    activity: DataFrame,
+    scope: CatalogScope,
+    as_of: date,
+    names: Names = None,
+    settings: FeatureSettings = FeatureSettings(),
+) -> DataFrame:
+    return per_item(activity, scope, as_of, _item_family(as_of, settings.decay).only(names))
 
 
-def category_features(activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None) -> DataFrame:
+def category_features(
+    activity: DataFrame,
+    scope: CatalogScope,
+    as_of: date,
+    names: Names = None,
+    settings: FeatureSettings = FeatureSettings(),
+) -> DataFrame:
     keys = day_keys(activity, ["category_id"])
-    days = scope.in_categories(_ladder_days(activity, as_of, keys))
-    return _category_family(as_of).only(names).by(days.repartition(*keys), keys)
+    days = scope.in_categories(_ladder_days(activity, as_of, keys, settings))
+    return _category_family(as_of, settings.decay).only(names).by(days.repartition(*keys), keys)
 
 
-def user_category_features(activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None) -> DataFrame:
-    return per_user_category(activity, scope, as_of, _user_category_family(as_of).only(names))
+def _user_category_features(
+    activity: DataFrame, scope: CatalogScope, as_of: date, names: Names, settings: FeatureSettings
+) -> DataFrame:
+    family = _user_category_family(as_of, settings.decay).only(names)
+    return per_user_category(activity, scope, as_of, family, settings.candidate_days)
 
 
 def user_item_features(
-    activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None, all_items: DataFrame | None = None
+    activity: DataFrame,
+    scope: CatalogScope,
+    as_of: date,
+    names: Names = None,
+    settings: FeatureSettings = FeatureSettings(),
+    all_items: DataFrame | None = None,
 ) -> DataFrame:
     """One row per candidate pair with its three ids, counts, recencies and ranks.
 
     Ranks count unlisted items too. If ``activity`` lacks those, pass the recent activity on ``all_items``.
     """
-    pairs = per_candidate(activity, scope, as_of, _pair_family(as_of).only(names))
-    wanted = [name for name in RANK_FEATURES if names is None or name in names]
+    family = _pair_family(as_of, settings.decay).only(names)
+    pairs = per_candidate(activity, scope, as_of, family, settings.candidate_days)
+    wanted = [name for name in rank_features(settings.candidate_days) if names is None or name in names]
     if not wanted:
         return pairs
-    ranks, keys = user_item_ranks(activity if all_items is None else all_items, as_of), day_keys(activity, PAIR)
+    ranks = user_item_ranks(activity if all_items is None else all_items, as_of, settings.rank_decay)
+    keys = day_keys(activity, PAIR)
     return pairs.join(ranks.select(*keys, *wanted), keys, "left")
 
 
@@ -191,40 +266,51 @@ def ladder_rows(ladder: DataFrame, key: str, prefix: str, horizons: int = TEN_DA
 
 @dataclass(frozen=True)
 class Grain:
-    """One feature table: its key, its features in ascending order of name, and how to build it."""
+    """One feature table: its key, its aggregated features, and how to build it."""
 
     name: str
     prefix: str
     keys: Sequence[str]
-    features: tuple[str, ...]
-    build: Callable[[DataFrame, CatalogScope, date, Names], DataFrame]
-
-    def among(self, names: Names) -> list[str]:
-        """This grain's features that are in ``names``; all of them for None."""
-        return [name for name in self.features if names is None or name in names]
+    family: Callable[[date, Decay], Family]
+    build: Callable[[DataFrame, CatalogScope, date, Names, FeatureSettings], DataFrame]
 
+    @cache
+    def features_under(self, settings: FeatureSettings) -> tuple[str, ...]:
+        """This grain's features, in ascending order of name."""
+        aggregated = self.family(date.max, settings.decay).features
+        return tuple(self.among([*aggregated, *rank_features(settings.rank_decay.days)]))
 
-def _names(family: Callable[[date], Family], *more: str) -> tuple[str, ...]:
-    return tuple(sorted([*family(date.max).features, *more]))
+    @property
+    def features(self) -> tuple[str, ...]:
+        return self.features_under(FeatureSettings())
 
+    def among(self, names: Collection[str]) -> list[str]:
+        """Those of ``names`` that belong to this grain, in ascending order."""
+        return sorted({name for name in names if name.startswith(self.prefix)})
 
-def _user_table(activity: DataFrame, _scope: CatalogScope, as_of: date, names: Names) -> DataFrame:
-    return user_features(activity, as_of, names)
 
-
-USER = Grain("user", "u_", ("user_id",), _names(_user_family), _user_table)
-ITEM = Grain("item", "i_", ("item_id",), _names(_item_family), item_features)
-USER_ITEM = Grain("user_item", "ui_", tuple(PAIR), _names(_pair_family, *RANK_FEATURES), user_item_features)
-CATEGORY = Grain("category", "c_", ("category_id",), _names(_category_family), category_features)
-USER_BY_CATEGORY = Grain(
-    "user_category", "uc_", tuple(USER_CATEGORY), _names(_user_category_family), user_category_features
-)
+USER = Grain("user", "u_", ("user_id",), _user_family, _candidates_user_features)
+ITEM = Grain("item", "i_", ("item_id",), _item_family, item_features)
+USER_ITEM = Grain("user_item", "ui_", tuple(PAIR), _pair_family, user_item_features)
+CATEGORY = Grain("category", "c_", ("category_id",), _category_family, category_features)
+USER_BY_CATEGORY = Grain("user_category", "uc_", tuple(USER_CATEGORY), _user_category_family, _user_category_features)
 
 GRAINS = (USER, ITEM, USER_ITEM, CATEGORY, USER_BY_CATEGORY)
 FEATURES = tuple(name for grain in GRAINS for name in grain.features)
 
+_WINDOW = re.compile(r"_d[1-9]\d*_")
+_FEATURES_OF_ANY_WINDOW = {_WINDOW.sub("_d1_", name) for name in FEATURES}
+
+
+def is_feature(name: str) -> bool:
+    """Whether some settings give a feature of this name."""
+    return _WINDOW.sub("_d1_", name) in _FEATURES_OF_ANY_WINDOW
 
-def check_manifest(manifest: Sequence[str]) -> None:
-    unknown = sorted(set(manifest) - set(FEATURES))
+
+def _refuse_unknown(unknown: Collection[str]) -> None:
     if unknown:
-        raise ValueError(f"the manifest names unknown features: {', '.join(unknown)}")
+        raise ValueError(f"the manifest names unknown features: {', '.join(sorted(unknown))}")
+
+
+def check_manifest(manifest: Collection[str]) -> None:
+    _refuse_unknown([name for name in manifest if not is_feature(name)])

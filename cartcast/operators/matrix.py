@@ -1,10 +1,11 @@
 """The feature matrix: one row per candidate pair with the features of all its grains."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartcast.concurrency import together
 from cartcast.functions.behavior import BEHAVIORS
@@ -17,12 +18,13 @@ from cartcast.operators.features import (
     USER,
     USER_BY_CATEGORY,
     USER_ITEM,
+    FeatureSettings,
     Grain,
     Names,
     any_behavior_hours,
     check_manifest,
 )
-from cartcast.operators.joins import lookup
+from cartcast.operators.joins import fits_broadcast, lookup
 from cartcast.operators.replay import day_keys
 from cartcast.operators.scope import CatalogScope
 
@@ -36,25 +38,37 @@ SHARE_INPUTS = [f"{prefix}d10_{name}" for prefix in ("ui_", "u_", "uc_") for nam
 RECENCY_INPUTS = [f"{prefix}{name}_hours" for prefix in ("ui_", "uc_") for name in BEHAVIORS]
 
 
-def needed_grains(names: Names) -> list[Grain]:
+def needed_grains(names: Collection[str]) -> list[Grain]:
     """The grains that hold any of these features. The pair table is always among them: its rows are the candidates."""
-    if names is not None:
-        check_manifest(names)
+    check_manifest(names)
     return [grain for grain in GRAINS if grain is USER_ITEM or grain.among(names)]
 
 
-def feature_tables(activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None) -> FeatureTables:
+def feature_tables(
+    activity: DataFrame,
+    scope: CatalogScope,
+    as_of: date,
+    names: Names = None,
+    settings: FeatureSettings = FeatureSettings(),
+) -> FeatureTables:
     """The tables that hold these features, or all. They are wide, so they are planned side by side."""
-    grains = needed_grains(names)
-    plans = (partial(grain.build, activity, scope, as_of, names) for grain in grains)
+    grains = needed_grains(settings.choose(names))
+    plans = (partial(grain.build, activity, scope, as_of, names, settings) for grain in grains)
     return dict(zip(grains, together(activity.sparkSession, *plans)))
 
 
+def with_category_size(tables: FeatureTables, categories: Callable[[], int]) -> FeatureTables:
+    """Mark the category table for broadcast if so many rows of its width fit. The matrix then never moves by category."""
+    if CATEGORY in tables and fits_broadcast(tables[CATEGORY], categories()):
+        return {**tables, CATEGORY: F.broadcast(tables[CATEGORY])}
+    return tables
+
+
 def _ids(table: DataFrame, grain: Grain) -> list[str]:
     return day_keys(table, IDS if grain is USER_ITEM else grain.keys)
 
 
-def select_features(table: DataFrame, grain: Grain, names: Names = None) -> DataFrame:
+def select_features(table: DataFrame, grain: Grain, names: Collection[str]) -> DataFrame:
     """A feature table cut to its ids and those of ``names`` that belong to its grain."""
     return table.selectExpr(*_ids(table, grain), *grain.among(names))
 
@@ -70,7 +84,7 @@ def assemble_matrix(tables: FeatureTables) -> DataFrame:
 
 def feature_matrix(activity: DataFrame, scope: CatalogScope, as_of: date, names: Names = None) -> DataFrame:
     """The three ids of every candidate and a column for each feature in ``names``, or for all 502."""
-    return assemble_matrix(feature_tables(activity, scope, as_of, names))
+    return assemble_matrix(with_category_size(feature_tables(activity, scope, as_of, names), scope.categories.count))
 
 
 def vector(names: Sequence[str], element: str = "FLOAT") -> str:
@@ -78,7 +92,7 @@ def vector(names: Sequence[str], element: str = "FLOAT") -> str:
     return f"CAST(array({', '.join(names)}) AS ARRAY<{element}>)"
 
 
-def _assemble_packed(tables: FeatureTables, names: Names, element: str) -> DataFrame:
+def _assemble_packed(tables: FeatureTables, names: Collection[str], element: str) -> DataFrame:
     """The matrix with an array ``<prefix>features`` per grain.
 
     Tables are packed before they are joined, so the joins move a few compact columns rather than hundreds.
@@ -90,15 +104,16 @@ def _assemble_packed(tables: FeatureTables, names: Names, element: str) -> DataF
     return assemble_matrix(packed)
 
 
-def _filled(grain: Grain, element: str) -> str:
-    """A grain's array of all its features; an array of nulls where its table has no row."""
-    return f"coalesce({grain.prefix}features, array_repeat(CAST(NULL AS {element}), {len(grain.features)}))"
+def _filled(grain: Grain, names: Collection[str], element: str) -> str:
+    """A grain's array of features; an array of nulls where its table has no row."""
+    return f"coalesce({grain.prefix}features, array_repeat(CAST(NULL AS {element}), {len(grain.among(names))}))"
 
 
 def packed_matrix(tables: FeatureTables) -> DataFrame:
     """The whole matrix with one array per grain, in ascending order of feature name. No array is null."""
-    packed = _assemble_packed(tables, None, "DOUBLE")
-    arrays = (f"{_filled(grain, 'DOUBLE')} AS {grain.prefix}features" for grain in GRAINS)
+    names = [name for grain, table in tables.items() for name in grain.among(table.columns)]
+    packed = _assemble_packed(tables, names, "DOUBLE")
+    arrays = (f"{_filled(grain, names, 'DOUBLE')} AS {grain.prefix}features" for grain in GRAINS)
     return packed.selectExpr(*_ids(packed, USER_ITEM), *arrays)
 
 
@@ -106,7 +121,7 @@ def feature_vectors(tables: FeatureTables, manifest: Sequence[str]) -> DataFrame
     """What models read: each candidate's ids and ``features`` in manifest order, as 32-bit floats or nulls."""
     packed = _assemble_packed(tables, manifest, "FLOAT")
     if tuple(manifest) == FEATURES:
-        features = f"concat({', '.join(_filled(grain, 'FLOAT') for grain in GRAINS)})"
+        features = f"concat({', '.join(_filled(grain, manifest, 'FLOAT') for grain in GRAINS)})"
     else:
         elements = {
             name: f"get({grain.prefix}features, {place})"

@@ -13,7 +13,9 @@ from cartcast.operators.events import PAIR, trailing_window
 from cartcast.operators.joins import lookup
 from cartcast.operators.replay import day_keys
 
-RANK_FEATURES = ("ui_d5_total_rank", "ui_d5_cart_rank")
+
+def rank_features(days: int = STEEP_FIVE_DAYS.days) -> tuple[str, str]:
+    return f"ui_d{days}_total_rank", f"ui_d{days}_cart_rank"
 
 
 def decayed_pair_scores(activity: DataFrame, as_of: date, decay: Decay = STEEP_FIVE_DAYS) -> DataFrame:
@@ -47,7 +49,7 @@ def user_item_ranks(activity: DataFrame, as_of: date, decay: Decay = STEEP_FIVE_
     user = day_keys(activity, ["user_id"])
     level = [*user, "total_ticks", "cart_ticks"]
     levels = scores.groupBy(*level).agg(F.count("*").alias("pairs"))
-    total_rank, cart_rank = RANK_FEATURES
+    total_rank, cart_rank = rank_features(decay.days)
     ranked = levels.select(
         *level,
         _mean_place(user, "total_ticks").alias(total_rank),
@@ -57,5 +59,6 @@ def user_item_ranks(activity: DataFrame, as_of: date, decay: Decay = STEEP_FIVE_
         *day_keys(activity, PAIR),
         f"{decay.weight('total_ticks')} AS total_score",
         f"{decay.weight('nullif(cart_ticks, 0)')} AS cart_score",
-        *RANK_FEATURES,
+        total_rank,
+        cart_rank,
     )

@@ -7,11 +7,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartcast.functions.parsing import event_timestamp
 from cartcast.functions.time import days_before, midnight
 from cartcast.operators.candidates import CANDIDATE_DAYS
-from cartcast.operators.events import DAILY, IDS, PAIR, ROLLUP_KEY, USER_CATEGORY, history_cutoff, trailing_window
+from cartcast.operators.events import (
+    DAILY,
+    IDS,
+    PAIR,
+    ROLLUP_KEY,
+    USER_CATEGORY,
+    as_activity,
+    history_cutoff,
+    trailing_window,
+    with_reason,
+)
 from cartcast.operators.scope import CatalogScope
-from cartcast.sources.layout import clustered, is_small
+from cartcast.sources.store import materialize
 
 TIMES = ["first_ts", "last_ts"]
 MEASURES = ["cnt", *TIMES]
@@ -27,13 +38,21 @@ def rollup(activity: DataFrame, keys: Sequence[str] = tuple(ROLLUP_KEY)) -> Data
     return activity.groupBy(*keys).agg(*measures())
 
 
-def base_rollup(activity: DataFrame, *more_keys: str) -> DataFrame:
-    """The finest rollup, laid out for storing.
+def rollup_with_rejects(log: DataFrame, *more_keys: str) -> tuple[DataFrame, DataFrame]:
+    """The log's finest rollup, and its invalid rows with their ``reason`` and number of ``copies``, both stored.
 
-    A large one is clustered by user, so that the many aggregates by user that read it combine before they shuffle.
+    One pass gives both: an invalid row goes through the aggregate with all its columns as its key.
     """
-    rolled = rollup(activity, [*more_keys, *ROLLUP_KEY])
-    return rolled if is_small(activity) else clustered(rolled, *more_keys, "user_id")
+    rows, keys = with_reason(log), [*more_keys, *ROLLUP_KEY]
+    evidence = [name for name in rows.columns if name not in keys]
+    keyed = rows.selectExpr(
+        *(name for name in rows.columns if name in keys),
+        *(f"if(reason IS NULL, NULL, {name}) AS {name}" for name in evidence),
+        f"if(reason IS NULL, {event_timestamp('event_time')}, NULL) AS ts",
+    )
+    both = materialize(rollup(as_activity(keyed.withColumn("event_date", F.col("ts").cast("date"))), keys + evidence))
+    invalid = both.where("reason IS NOT NULL").selectExpr(*rows.columns, "cnt AS copies")
+    return both.where("reason IS NULL").select(*keys, *MEASURES), invalid
 
 
 def category_rollup(activity: DataFrame, scope: CatalogScope, keys: Sequence[str]) -> DataFrame:

@@ -9,22 +9,29 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from cartcast.functions.time import days_before
-from cartcast.operators.candidates import CANDIDATE_DAYS, candidate_pairs
+from cartcast.operators.candidates import candidate_pairs
 from cartcast.operators.events import as_activity, log_activity, normalize_events
-from cartcast.operators.features import Names, shared_history
+from cartcast.operators.features import FeatureSettings, Names, shared_history
 from cartcast.operators.labels import bought_pairs, with_label
-from cartcast.operators.matrix import FeatureTables, assemble_matrix, feature_tables, feature_vectors
+from cartcast.operators.matrix import (
+    FeatureTables,
+    assemble_matrix,
+    feature_tables,
+    feature_vectors,
+    with_category_size,
+)
 from cartcast.operators.replay import DAY, replay
 from cartcast.operators.scope import CatalogScope
 from cartcast.sources.inputs import Inputs
 
 
 class PredictionDay:
-    """Lazy views for one-off questions about a day. Nothing is saved; ``FeatureStore`` does that."""
+    """Views for one-off questions about a day. Nothing is kept for later jobs; ``FeatureStore`` does that."""
 
-    def __init__(self, inputs: Inputs, as_of: date):
+    def __init__(self, inputs: Inputs, as_of: date, settings: FeatureSettings = FeatureSettings()):
         self.inputs = inputs
         self.as_of = as_of
+        self.settings = settings
 
     @cached_property
     def log(self) -> DataFrame:
@@ -43,28 +50,29 @@ class PredictionDay:
     def activity(self) -> DataFrame:
         return as_activity(self.events)
 
-    def recent(self, days: int = CANDIDATE_DAYS) -> DataFrame:
-        """The events of the last days before the day; older files and row groups are skipped."""
-        return log_activity(self.log, self.as_of, days)
+    def recent(self, days: int | None = None) -> DataFrame:
+        """The events of the last ``days``, or of the candidate window; older files and row groups are skipped."""
+        return log_activity(self.log, self.as_of, days or self.settings.candidate_days)
 
     def previous(self) -> PredictionDay:
         """The day before, on which models are trained."""
-        return PredictionDay(self.inputs, days_before(self.as_of, 1))
+        return PredictionDay(self.inputs, days_before(self.as_of, 1), self.settings)
 
     def candidates(self) -> DataFrame:
-        return candidate_pairs(self.recent(), self.scope, self.as_of)
+        return candidate_pairs(self.recent(), self.scope, self.as_of, self.settings.candidate_days)
 
     def tables(self, names: Names = None, days: int = 1) -> FeatureTables:
         """The day's feature tables; with more ``days``, those of the days before it too, told apart by ``as_of``."""
         dates = [days_before(self.as_of, back) for back in range(days)]
-        history = shared_history(self.activity, min(dates))
-        return feature_tables(replay(history, dates) if days > 1 else history, self.scope, self.as_of, names)
+        history = shared_history(self.activity, min(dates), self.settings)
+        activity = replay(history, dates) if days > 1 else history
+        return feature_tables(activity, self.scope, self.as_of, names, self.settings)
 
     def matrix(self, names: Names = None) -> DataFrame:
-        return assemble_matrix(self.tables(names))
+        return assemble_matrix(with_category_size(self.tables(names), self.scope.categories.count))
 
     def vectors(self, manifest: Sequence[str], days: int = 1) -> DataFrame:
-        return feature_vectors(self.tables(manifest, days), manifest)
+        return feature_vectors(with_category_size(self.tables(manifest, days), self.scope.categories.count), manifest)
 
     def bought(self) -> DataFrame:
         """The pairs bought on the day itself."""

@@ -1,112 +1,129 @@
-"""Building and keeping one prediction day's rollup, candidates and feature tables."""
+"""Building and keeping one prediction day's candidates and feature tables."""
 
-from collections.abc import Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
-from typing import Protocol
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cartcast.concurrency import together
-from cartcast.operators.events import IDS, invalid_rows
-from cartcast.operators.features import USER_ITEM, Grain, Names
+from cartcast.operators.events import IDS
+from cartcast.operators.features import CATEGORY, GRAINS, USER_ITEM, FeatureSettings, Grain, Names
 from cartcast.operators.matrix import (
     FeatureTables,
     assemble_matrix,
-    feature_tables,
     feature_vectors,
     needed_grains,
     select_features,
+    with_category_size,
 )
-from cartcast.operators.rollups import base_rollup
 from cartcast.plans.day import PredictionDay
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.store import TableFolder
+from cartcast.sources.versioned import KeyedTable
 
 CANDIDATES = "candidates"
 
 
-def table_name(grain: Grain) -> str:
-    return f"{grain.name}_features"
-
-
-class FeatureSource(Protocol):
+class FeatureSource(ABC):
     """What feature tables can be built from."""
 
+    @abstractmethod
     def fingerprint(self) -> str:
-        """Changes whenever the data behind the features does."""
+        """Changes whenever all features have to be built anew."""
 
-    def feature_tables(self, as_of: date, names: Names) -> FeatureTables:
+    @abstractmethod
+    def feature_tables(self, as_of: date, names: Names, settings: FeatureSettings) -> FeatureTables:
         """The tables with these features, or with all, not yet computed."""
 
+    def revision(self) -> int:
+        """Rises when events are added under the same fingerprint."""
+        return 0
 
-@dataclass(frozen=True)
-class LogSource:
-    """Features straight from the log and the catalogue.
+    def restated(self, grain: Grain, since: int, as_of: date, names: Names, settings: FeatureSettings) -> DataFrame:
+        """A grain's rows, among them all that events added after revision ``since`` have changed."""
+        return self.feature_tables(as_of, names, settings)[grain]
 
-    With a ``work`` folder the log is read once into a saved daily rollup, from which all grains derive, and its invalid
-    rows are set aside there.
-    """
+
+@dataclass(frozen=True)
+class LogSource(FeatureSource):
+    """Features straight from the log and the catalogue, for a job that runs once."""
 
     inputs: Inputs
-    work: TableFolder | None = None
 
     def fingerprint(self) -> str:
         return self.inputs.fingerprint("behavior_log", "item_catalog")
 
-    def feature_tables(self, as_of: date, names: Names) -> FeatureTables:
-        day, work = PredictionDay(self.inputs, as_of), self.work
-        if work is None:
-            return day.tables(names)
-        stamp = f"{as_of};{self.inputs.fingerprint('behavior_log')}"
-        rollup, _ = together(
-            work.spark,
-            lambda: work.ensure("rollup", lambda: base_rollup(day.activity), stamp=stamp),
-            lambda: work.ensure("invalid_rows", lambda: invalid_rows(day.log), stamp=stamp),
-        )
-        return feature_tables(rollup, day.scope, as_of, names)
+    def feature_tables(self, as_of: date, names: Names, settings: FeatureSettings) -> FeatureTables:
+        return PredictionDay(self.inputs, as_of, settings).tables(names)
 
 
 class FeatureStore:
     """The candidates and one feature table per grain in ``folder``, built from ``source`` when first asked for.
 
-    A table is reused if it is whole, holds the wanted features and was built for this day from the same data, so a
-    restart only rebuilds what is unfinished. Without a ``source`` the store is read-only.
+    A table is reused if it is whole, holds the wanted features and was built for this day and these settings from the
+    same data, so a restart only rebuilds what is unfinished. If the source has merely gained events, the rows that they
+    touch are upserted. Without a ``source`` the store is read-only.
     """
 
-    def __init__(self, folder: TableFolder, as_of: date, source: FeatureSource | None = None):
+    def __init__(
+        self,
+        folder: TableFolder,
+        as_of: date,
+        source: FeatureSource | None = None,
+        settings: FeatureSettings = FeatureSettings(),
+    ):
         self.folder = folder
         self.as_of = as_of
+        self.settings = settings
+        self.stored = {grain: KeyedTable(folder.child(f"{grain.name}_features"), grain.keys) for grain in GRAINS}
         self._source = source
 
-    @cached_property
     def stamp(self) -> str:
-        """Names the day and the data behind the tables."""
+        """Names the day, the settings and the data behind the tables. It ends with the source's revision."""
+        purpose = f"{self.as_of};{self.settings};"
         if self._source:
-            return f"{self.as_of};{self._source.fingerprint()}"
+            return f"{purpose}{self._source.fingerprint()};{self._source.revision()}"
         stored = self.folder.stamp(CANDIDATES)
-        if not stored or not stored.startswith(f"{self.as_of};"):
-            raise FileNotFoundError(f"{self.folder.root} holds no features for {self.as_of}")
+        if not stored or not stored.startswith(purpose):
+            raise FileNotFoundError(f"{self.folder.root} holds no features for {self.as_of} with {self.settings}")
         return stored
 
-    def _is_ready(self, grain: Grain, names: Names) -> bool:
-        name = table_name(grain)
-        return self.folder.stamp(name) == self.stamp and set(grain.among(names)) <= set(self.folder.schema(name).names)
+    def _refresh(self, grains: Sequence[Grain], names: Collection[str], stamp: str) -> None:
+        def usable_stamp(grain: Grain) -> str:
+            held = self.stored[grain].stamp()
+            return held if held and set(grain.among(names)) <= set(self.stored[grain].columns()) else ""
+
+        stale = {grain: held.rpartition(";") for grain in grains if (held := usable_stamp(grain)) != stamp}
+        if stale and self._source is None:
+            raise FileNotFoundError(f"{self.folder.root} lacks features of {[grain.name for grain in stale]}")
+        behind = {grain: int(since) for grain, (basis, _, since) in stale.items() if basis == stamp.rpartition(";")[0]}
+        anew = self._source.feature_tables(self.as_of, names, self.settings) if len(behind) < len(stale) else {}
+
+        def write(grain: Grain) -> None:
+            table = self.stored[grain]
+            if grain in behind:
+                held = grain.among(table.columns())
+                changed = self._source.restated(grain, behind[grain], self.as_of, held, self.settings)
+                table.upsert(changed, table.next_version(), stamp)
+            else:
+                table.replace(anew[grain], stamp)
+
+        together(self.folder.spark, *(partial(write, grain) for grain in stale))
 
     def build(self, names: Names = None) -> None:
-        """Make sure that the candidates and the tables with these features, or with all, are stored."""
-        missing = [grain for grain in needed_grains(names) if not self._is_ready(grain, names)]
-        has_candidates = self.folder.stamp(CANDIDATES) == self.stamp
-        if has_candidates and not missing:
-            return
-        if self._source is None:
-            raise FileNotFoundError(f"{self.folder.root} lacks features of {[grain.name for grain in missing]}")
-        tables = self._source.feature_tables(self.as_of, names)
-        writes = (partial(self.folder.write, table_name(grain), tables[grain], stamp=self.stamp) for grain in missing)
-        together(self.folder.spark, *writes)
-        if not has_candidates:
-            self.folder.write(CANDIDATES, self.folder.load(table_name(USER_ITEM)).select(*IDS), stamp=self.stamp)
+        """Make sure that the candidates and the tables with these features, or with all, are stored and current."""
+        names, stamp = self.settings.choose(names), self.stamp()
+        self._refresh(needed_grains(names), names, stamp)
+        if self.folder.stamp(CANDIDATES) != stamp:
+            self.folder.write(CANDIDATES, self.stored[USER_ITEM].read().select(*IDS), stamp=stamp)
+
+    def table(self, grain: Grain) -> DataFrame:
+        """One grain's current table with all its features. The other grains are left as they are."""
+        self._refresh([grain], grain.features_under(self.settings), self.stamp())
+        return self.stored[grain].read()
 
     def candidates(self) -> DataFrame:
         self.build(names=())
@@ -114,10 +131,10 @@ class FeatureStore:
 
     def tables(self, names: Names = None) -> FeatureTables:
         """The stored tables cut to these features. Other columns, and tables without any of them, are not read."""
+        names = self.settings.choose(names)
         self.build(names)
-        return {
-            grain: select_features(self.folder.load(table_name(grain)), grain, names) for grain in needed_grains(names)
-        }
+        tables = {grain: select_features(self.stored[grain].read(), grain, names) for grain in needed_grains(names)}
+        return with_category_size(tables, lambda: tables[CATEGORY].count())
 
     def matrix(self, names: Names = None) -> DataFrame:
         return assemble_matrix(self.tables(names))

@@ -9,7 +9,7 @@ from cartcast.concurrency import together
 from cartcast.operators.catalog import LISTING
 from cartcast.operators.events import EVENT
 from cartcast.operators.joins import lookup
-from cartcast.sources.layout import SMALL_INPUT_BYTES, clustered, input_bytes, task_count
+from cartcast.sources.layout import clustered
 from cartcast.sources.store import TableFolder, materialize
 from cartcast.sources.text import LINE_KEY, OK, accepted, distinct_lines, parse_catalog_lines, parse_log_lines, rejected
 from cartcast.sources.versioned import VersionedTable
@@ -82,20 +82,15 @@ class EventStore:
         """Add the lines (``file_name, line_no, line_text`` and, if known, ``closed_at``) that are not stored yet."""
         earlier = self.loads()
         load = max(earlier, default=0) + 1
-        # Spark does not merge the partitions of a cached plan by itself, however small the delivery.
-        tasks = task_count(self._spark, input_bytes(lines) // SMALL_INPUT_BYTES)
-        parsed = parse_log_lines(self._unseen(distinct_lines(lines), earlier)).coalesce(tasks).persist()
-        try:
-            if not parsed.count() and earlier:
-                return
-            together(
-                self._spark,
-                lambda: self._events.write(load, accepted(parsed).select(*LINE_KEY, *EVENT), "event_date"),
-                lambda: self._quarantine.write(load, clustered(rejected(parsed), *LINE_KEY)),
-            )
-            self._ledger.write(load, _ledger_entries(parsed).withColumn("load", F.lit(load)))
-        finally:
-            parsed.unpersist()
+        parsed = materialize(parse_log_lines(self._unseen(distinct_lines(lines), earlier)))
+        if earlier and parsed.isEmpty():
+            return
+        together(
+            self._spark,
+            lambda: self._events.write(load, accepted(parsed).select(*LINE_KEY, *EVENT), "event_date"),
+            lambda: self._quarantine.write(load, clustered(rejected(parsed), *LINE_KEY)),
+        )
+        self._ledger.write(load, _ledger_entries(parsed).withColumn("load", F.lit(load)))
 
 
 def _ledger_entries(parsed: DataFrame) -> DataFrame:

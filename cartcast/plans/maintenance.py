@@ -1,113 +1,186 @@
 """Keeping stored tables current as deliveries arrive and days pass. Every job here may be repeated safely."""
 
+import json
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.concurrency import together
 from cartcast.operators.candidates import apply_changes, candidate_changes
-from cartcast.operators.catalog import upsert_listings
-from cartcast.operators.events import DAILY, ROLLUP_KEY, as_activity, history_cutoff, log_activity
-from cartcast.operators.features import item_features
-from cartcast.operators.joins import lookup
-from cartcast.operators.rollups import MEASURES, measures, rollup
+from cartcast.operators.catalog import LISTING, catalog_digest, upsert_listings
+from cartcast.operators.events import ROLLUP_KEY, as_activity, history_cutoff
+from cartcast.operators.features import ITEM, USER, USER_ITEM, FeatureSettings, Grain, Names
+from cartcast.operators.joins import fits_broadcast, lookup
+from cartcast.operators.matrix import FeatureTables, feature_tables
+from cartcast.operators.rollups import MEASURES, measures, rollup_with_rejects
+from cartcast.operators.scope import CatalogScope
 from cartcast.plans.day import PredictionDay
+from cartcast.plans.feature_store import FeatureSource, FeatureStore
 from cartcast.plans.ingest import CatalogDeliveries, EventStore
 from cartcast.sources.inputs import Inputs
-from cartcast.sources.store import TableFolder
-from cartcast.sources.versioned import KeyedTable, PartitionedTable, VersionedTable
+from cartcast.sources.store import TableFolder, materialize
+from cartcast.sources.versioned import PartitionedTable, VersionedTable
+
+
+class Progress(NamedTuple):
+    """How many loads of log files, and of delivered lines, a version of the rollup holds."""
+
+    log_loads: int = 0
+    deliveries: int = 0
 
 
 class StoredRollup:
     """The daily rollup from which every grain derives, partitioned by date.
 
-    Version 0 is the log's. Version n also holds the loads of delivered files up to n, which is how a restart knows
-    what is still to merge. ``delivered`` counts the events of a row that came from deliveries.
+    Log files and delivered lines are merged in once each, and only the dates that they touch are read and written. A
+    version is stamped with its ``Progress``, which is how a restart knows what is still to merge. ``delivered`` counts
+    the events of a row that came from deliveries.
     """
 
     def __init__(self, folder: TableFolder):
         self._spark = folder.spark
+        self._log_files = VersionedTable(folder.child("log_files"))
+        self._invalid_rows = VersionedTable(folder.child("invalid_rows"))
         self.deliveries = EventStore(folder.child("deliveries"))
         self.table = PartitionedTable(folder.child("rollup"))
 
-    def start(self, log: DataFrame) -> None:
-        """Roll up the log, of any dates, unless that has been done."""
-        if not self.table.versions():
-            self.table.write(0, rollup(log_activity(log)).selectExpr("*", "0L AS delivered"), "event_date")
-
-    def merge(self, log: DataFrame, lines: DataFrame) -> None:
-        """Add the delivered lines that are new. Only the dates that they touch are read and written."""
-        together(self._spark, lambda: self.start(log), lambda: self.deliveries.load(lines))
-        merged_up_to = self.table.versions()[-1]
-        pending = [load for load in self.deliveries.loads() if load > merged_up_to]
-        if not pending:
+    def progress(self) -> Progress:
+        return Progress(*json.loads(self.table.stamp() or "[]"))
+
+    def _add(self, added: DataFrame, progress: Progress) -> None:
+        versions = self.table.versions()
+        if versions:
+            dates = added.selectExpr("concat('event_date=', event_date)").distinct().collect()
+            both = self.table.read([partition for (partition,) in dates]).unionByName(added)
+            added = both.groupBy(*ROLLUP_KEY).agg(*measures(), F.sum("delivered").alias("delivered"))
+        self.table.write(max(versions, default=-1) + 1, added, "event_date", json.dumps(progress))
+
+    def _unmerged(self, files: DataFrame, log_loads: int) -> DataFrame:
+        merged = self._log_files.union(range(1, log_loads + 1)).withColumnRenamed("content", "merged")
+        differing = files.join(merged, "name", "left").where("NOT content <=> merged")
+        if changed := differing.where("merged IS NOT NULL").first():
+            raise ValueError(f"{changed.path} is not the file that was merged; roll the log up in a new folder")
+        return differing
+
+    def add_log(self, inputs: Inputs) -> None:
+        """Merge the log's new files. Merged ones are never read again and may be archived, but must not change."""
+        progress, files = self.progress(), inputs.files("behavior_log")
+        if progress.log_loads:
+            files = self._unmerged(files, progress.log_loads)
+        paths = [path for (path,) in files.select("path").collect()]
+        if progress.log_loads and not paths:
             return
-        added = as_activity(self.deliveries.events(pending)).selectExpr(*ROLLUP_KEY, *MEASURES, "cnt AS delivered")
-        both = self.table.read(self.deliveries.dates(pending)).unionByName(added)
-        merged = both.groupBy(*ROLLUP_KEY).agg(*measures(), F.sum("delivered").alias("delivered"))
-        self.table.write(pending[-1], merged, "event_date")
+        activity, invalid = rollup_with_rejects(inputs.with_evidence("behavior_log", paths))
+        load = progress.log_loads + 1
+        together(
+            self._spark,
+            lambda: self._log_files.write(load, files.select("name", "content")),
+            lambda: self._invalid_rows.write(load, invalid),
+        )
+        self._add(activity.selectExpr("*", "0L AS delivered"), progress._replace(log_loads=load))
+
+    def add_deliveries(self, lines: DataFrame) -> None:
+        """Merge the delivered lines that are new."""
+        self.deliveries.load(lines)
+        progress = self.progress()
+        if not progress.log_loads:
+            raise FileNotFoundError(f"no log has been rolled up in {self.table.folder.root}")
+        if pending := [load for load in self.deliveries.loads() if load > progress.deliveries]:
+            added = as_activity(self.deliveries.events(pending)).selectExpr(*ROLLUP_KEY, *MEASURES, "cnt AS delivered")
+            self._add(added, progress._replace(deliveries=pending[-1]))
 
     def activity(self) -> DataFrame:
         return self.table.read().drop("delivered")
 
+    def invalid_rows(self) -> DataFrame:
+        """The log rows that were set aside, with their ``reason`` and number of ``copies``."""
+        return self._invalid_rows.union(range(1, self.progress().log_loads + 1))
+
     def outcomes(self) -> DataFrame:
         """The rollup, telling for each row whether deliveries left it alone, created it or added to it."""
         outcome = "CASE delivered WHEN 0 THEN 'kept' WHEN cnt THEN 'inserted' ELSE 'updated' END AS outcome"
         return self.table.read().selectExpr(*ROLLUP_KEY, *MEASURES, outcome)
 
 
-class StoredItemFeatures:
-    """One day's item features, corrected when late log lines arrive.
+class StoredCatalog:
+    """The catalogue with all updates so far. Each change is a new version, so a stop leaves the old one whole."""
 
-    Affected items are worked out anew from their stored daily history and all their delivered events, so nothing can be
-    added twice and the log is not read again.
-    """
+    def __init__(self, folder: TableFolder):
+        self._folder = folder
+        self._views: dict[int, tuple[str, CatalogScope]] = {}
+        self.deliveries = CatalogDeliveries(folder.child("catalog_deliveries"))
+        self.table = VersionedTable(folder.child("catalog"))
+
+    def start(self, inputs: Inputs) -> None:
+        """Start from the input's catalogue, unless that has been done. A new one takes the place of all updates."""
+        stamp = inputs.fingerprint("item_catalog")
+        if self.table.stamp() != stamp:
+            if inputs.is_text("item_catalog"):
+                unreadable = inputs.with_evidence("item_catalog").where("line_text IS NOT NULL")
+                self._folder.write("invalid_listings", unreadable.select("file_name", "line_text", "status"))
+            self.table.replace(inputs.catalog.withColumn("origin", F.lit("kept")), stamp)
+
+    def update(self, lines: DataFrame) -> None:
+        """Apply one delivered update."""
+        self.table.replace(upsert_listings(self.table.newest(), self.deliveries.load(lines)), self.table.stamp())
+
+    def view(self) -> tuple[str, CatalogScope]:
+        """The digest of the present listings, and their scope."""
+        version = self.table.next_version()
+        if version not in self._views:
+            listings = self.table.newest().select(*LISTING)
+            self._views = {version: (catalog_digest(listings), CatalogScope(listings))}
+        return self._views[version]
+
+
+class StoredShop(FeatureSource):
+    """The rollup, the catalogue and each day's features in one folder, which the nightly run and the upkeep share."""
 
-    _HISTORY_KEY = ["item_id", "category_id", *DAILY]
+    def __init__(self, folder: TableFolder):
+        self.folder = folder
+        self.rollup = StoredRollup(folder)
+        self.catalog = StoredCatalog(folder)
 
-    def __init__(self, folder: TableFolder, day: PredictionDay):
-        self._folder = folder
-        self._day = day
-        self.deliveries = EventStore(folder.child("deliveries"))
-        self.table = KeyedTable(folder.child(f"as_of={day.as_of}/item_features"), ["item_id"])
-
-    def _features(self, activity: DataFrame) -> DataFrame:
-        return item_features(activity, self._day.scope, self._day.as_of)
-
-    def _start(self) -> DataFrame:
-        name = f"as_of={self._day.as_of}/item_history"
-        history = self._folder.ensure(name, lambda: rollup(self._day.activity, self._HISTORY_KEY))
-        if not self.table.exists():
-            self.table.upsert(self._features(history), 0)
-        return history
-
-    def restate(self, lines: DataFrame) -> DataFrame:
-        """Apply delivered lines. Returns the items that changed: their new features and their ``old_total``."""
-        history, _ = together(self._folder.spark, self._start, lambda: self.deliveries.load(lines))
-        applied_up_to = self.table.versions()[-1]
-        pending = [load for load in self.deliveries.loads() if load > applied_up_to]
-        before = self.table.read()
-        changed = before.limit(0)
-        if pending:
-            late = history_cutoff(self.deliveries.events(pending), self._day.as_of)
-            affected = self._day.scope.on_items(late.select("item_id", "category_id").distinct())
-            delivered = rollup(as_activity(self.deliveries.events()), self._HISTORY_KEY)
-            whole = lookup(history.unionByName(delivered), affected.select("item_id"), ["item_id"], "left_semi")
-            changed = self._folder.save(f"as_of={self._day.as_of}/last_restated", self._features(whole))
-            self.table.upsert(changed, pending[-1])
-        with_old = changed.join(before.selectExpr("item_id", "i_total AS old_total"), "item_id", "left")
-        return with_old.select("item_id", "old_total", *changed.columns[1:])
-
-
-def update_catalog(folder: TableFolder, catalog: DataFrame, lines: DataFrame) -> DataFrame:
-    """Apply one delivered update to the catalogue stored in ``folder``, which starts out as ``catalog``.
-
-    The new catalogue is a new version, so a stop leaves the old one whole.
+    def take_in(self, inputs: Inputs) -> None:
+        """Catch up with the log's files and the catalogue in an input folder."""
+        together(self.folder.spark, lambda: self.rollup.add_log(inputs), lambda: self.catalog.start(inputs))
+
+    def features(self, as_of: date, settings: FeatureSettings = FeatureSettings()) -> FeatureStore:
+        return FeatureStore(self.folder.child(f"as_of={as_of}"), as_of, self, settings)
+
+    def fingerprint(self) -> str:
+        return f"{self.folder.root}:{self.rollup.progress().log_loads}:{self.catalog.view()[0]}"
+
+    def feature_tables(self, as_of: date, names: Names, settings: FeatureSettings) -> FeatureTables:
+        return feature_tables(self.rollup.activity(), self.catalog.view()[1], as_of, names, settings)
+
+    def revision(self) -> int:
+        return self.rollup.progress().deliveries
+
+    def restated(self, grain: Grain, since: int, as_of: date, names: Names, settings: FeatureSettings) -> DataFrame:
+        """Only the touched keys are worked out anew, from their whole history, so nothing can be added twice."""
+        # An event moves the ranks of all its user's pairs.
+        keys = USER.keys if grain is USER_ITEM else grain.keys
+        added = history_cutoff(self.rollup.deliveries.events(range(since + 1, self.revision() + 1)), as_of)
+        touched = materialize(added.select(*keys).distinct())
+        history = lookup(self.rollup.activity(), touched, keys, "left_semi", fits_broadcast(touched))
+        return grain.build(history, self.catalog.view()[1], as_of, names, settings)
+
+
+def restate_items(shop: StoredShop, lines: DataFrame, as_of: date) -> DataFrame:
+    """Merge late log lines and correct the day's stored item features, which its scoring reads.
+
+    Returns the items that changed: their new features and their ``old_total``.
     """
-    update = CatalogDeliveries(folder.child("deliveries")).load(lines)
-    stored = VersionedTable(folder.child("catalog"))
-    return stored.replace(upsert_listings(stored.newest() if stored.versions() else catalog, update))
+    features = shop.features(as_of)
+    before = features.table(ITEM).selectExpr("item_id", "i_total AS old_total")
+    shop.rollup.add_deliveries(lines)
+    features.table(ITEM)
+    upserted = features.stored[ITEM].newest()
+    changed = upserted.join(before, "item_id", "left").where("NOT i_total <=> old_total")
+    return changed.select("item_id", "old_total", *upserted.columns[1:])
 
 
 def roll_candidates(inputs: Inputs, folder: TableFolder, to_day: date) -> DataFrame:

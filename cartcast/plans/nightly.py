@@ -1,26 +1,40 @@
 """The selection runs: the two-stage cascade, stage by stage or as a whole, and the single-model run."""
 
+import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.concurrency import together
 from cartcast.operators.blending import ENSEMBLE_MODELS, blend, require_models, stack_predictions
 from cartcast.operators.events import IDS, PAIR
-from cartcast.operators.scoring import cascade_prefilter, ensemble_mean, model_predictions, score_gate
+from cartcast.operators.features import FeatureSettings
+from cartcast.operators.scoring import (
+    by_model,
+    cascade_prefilter,
+    ensemble_mean,
+    model_predictions,
+    score_gate,
+    score_models,
+)
 from cartcast.operators.selection import Budget, Grid, NothingSelected, best_threshold
-from cartcast.plans.feature_store import FeatureStore, LogSource
-from cartcast.sources.inputs import Inputs
+from cartcast.plans.feature_store import FeatureStore
+from cartcast.plans.maintenance import StoredShop
+from cartcast.sources.inputs import SCHEMAS, Inputs
 from cartcast.sources.layout import clustered
 from cartcast.sources.models import Ensemble, load_ensemble
-from cartcast.sources.store import TableFolder, materialize
+from cartcast.sources.store import REWRITE, TableFolder, materialize
 from cartcast.sources.text import write_pairs
 
 SURVIVORS = "survivors"
+SCORES = "scores"
 PREDICTIONS = "predictions"
 
+_LATEST_NIGHT = "latest_night.json"
+
 
 @dataclass(frozen=True)
 class Cascade:
@@ -63,40 +77,62 @@ class CascadeStages:
         self.cascade = cascade
         self._folder = features.folder
         self._prefilter = ensemble.only(cascade.prefilter)
-        self._stamp = f"{features.stamp};{self._prefilter.digest()};{cascade.gate}"
+        self._stamp = f"{features.stamp()};{self._prefilter.digest()};{cascade.gate}"
 
-    def survivors(self) -> DataFrame:
-        """The candidates that pass the gate, with their ids and manifest features but no scores."""
+    @cached_property
+    def _scored_stamp(self) -> str:
+        return f"{self._stamp};{self.ensemble.only(self.cascade.models).digest()}"
 
-        def prefilter() -> DataFrame:
-            vectors = self.features.vectors(self.ensemble.manifest)
-            return cascade_prefilter(vectors, self._prefilter, self.cascade.gate).drop("score")
+    def _gated(self) -> DataFrame:
+        return cascade_prefilter(self.features.vectors(self.ensemble.manifest), self._prefilter, self.cascade.gate)
 
-        return self._folder.ensure(SURVIVORS, prefilter, stamp=self._stamp)
+    def survivors(self) -> DataFrame:
+        """The candidates that pass the gate, with their ids and manifest features but no scores."""
+        return self._folder.ensure(SURVIVORS, lambda: self._gated().drop("score"), stamp=self._stamp)
 
     def prefilter_scores(self) -> DataFrame:
-        """The survivors' ids with the score that let them through."""
-        return ensemble_mean(self.survivors(), self._prefilter, IDS).withColumnRenamed("score", "prefilter_score")
+        """Run the first stage, and return the survivors' ids with the score that let them through."""
+        gated = materialize(self._gated())
+        self._folder.ensure(SURVIVORS, lambda: gated.drop("score"), stamp=self._stamp)
+        return gated.selectExpr(*IDS, "score AS prefilter_score")
 
-    def predictions(self) -> DataFrame:
-        """Every model's score for every survivor, from one pass, stored with one partition per model."""
+    def scores(self) -> DataFrame:
+        """Each survivor's ``scores`` from all models, made in one pass, and their mean as ``score``."""
         models = self.ensemble.only(self.cascade.models)
+        return self._folder.ensure(SCORES, lambda: score_models(self.survivors(), models, PAIR), None, self._scored_stamp)
 
-        def score() -> DataFrame:
-            return model_predictions(self.survivors(), models)
+    def predictions(self) -> DataFrame:
+        """The same as a row per model and survivor, stored with one partition per model."""
+
+        def unstack() -> DataFrame:
+            return by_model(self.scores(), self.cascade.models)
 
-        stored = self._folder.ensure(PREDICTIONS, score, "model_no", f"{self._stamp};{models.digest()}")
+        stored = self._folder.ensure(PREDICTIONS, unstack, "model_no", self._scored_stamp)
         return stored.select("model_no", *PAIR, "score")
 
     def rescore(self, model: int) -> DataFrame:
         """Replace the predictions of one model and return those of all models that have scored these survivors."""
         rows = model_predictions(self.survivors(), self.ensemble.only([model]))
-        stored = self._folder.stamp(PREDICTIONS)
-        if stored is None or stored.startswith(f"{self._stamp};"):
-            self._folder.write_partition(PREDICTIONS, rows, "model_no", model, f"{self._stamp};")
-        else:
-            self._folder.write(PREDICTIONS, rows, "model_no", f"{self._stamp};")
-        return self._folder.load(PREDICTIONS).select("model_no", *PAIR, "score")
+        self._folder.write_partition(PREDICTIONS, rows, "model_no", model, self._scored_stamp)
+        scored = _scored_survivors(self._folder, PREDICTIONS)
+        current = [partition for partition, survivors in scored.items() if survivors == self._stamp]
+        return self._folder.load_partitions(PREDICTIONS, current).select("model_no", *PAIR, "score")
+
+
+def _scored_survivors(folder: TableFolder, name: str) -> dict[str, str | None]:
+    """For each model's partition of saved predictions, the stamp of the survivors in it; None if it is unfinished."""
+    return {partition: stamp and stamp.rpartition(";")[0] for partition, stamp in folder.partition_stamps(name).items()}
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """A table of predictions. If the scoring stage saved it, all its models must have scored the same survivors."""
+    parent, name = posixpath.split(path.rstrip("/"))
+    folder = TableFolder(spark, parent or ".")
+    if folder.files.names(path, f"{REWRITE}*"):
+        scored = set(_scored_survivors(folder, name).values())
+        if len(scored) > 1 or None in scored:
+            raise ValueError(f"some predictions in {path} are unfinished or were made for other survivors")
+    return spark.read.schema(SCHEMAS["model_predictions"]).parquet(path)
 
 
 def publish(scores: DataFrame, budget: Budget, grid: Grid, destinations: Sequence[str]) -> DataFrame:
@@ -122,6 +158,37 @@ def blend_and_select(
     return publish(scores, cascade.budget, cascade.grid, destinations)
 
 
+def run_night(
+    shop: StoredShop,
+    ensemble: Ensemble,
+    destinations: Sequence[str],
+    as_of: date,
+    cascade: Cascade = Cascade(),
+    settings: FeatureSettings = FeatureSettings(),
+    log_lines: DataFrame | None = None,
+    catalog_lines: DataFrame | None = None,
+) -> DataFrame:
+    """One night: apply its deliveries to the stored tables, select from those and write the result files.
+
+    Each stage is saved beside the day's features. A failure stops the later ones, and calling this again resumes after
+    the last that finished and is still current. Once a later night has begun, a scored one keeps its scores.
+    """
+    settings.choose(ensemble.manifest)
+    features, files, note = shop.features(as_of, settings), shop.folder.files, shop.folder.path(_LATEST_NIGHT)
+    if str(as_of) >= (files.read_note(note) or {}).get("as_of", ""):
+        files.write_note(note, {"as_of": str(as_of)})
+    elif features.folder.has(SCORES):
+        return publish(features.folder.load(SCORES), cascade.budget, cascade.grid, destinations)
+    deliveries = (shop.rollup.add_deliveries, log_lines), (shop.catalog.update, catalog_lines)
+    together(shop.folder.spark, *(partial(apply, lines) for apply, lines in deliveries if lines is not None))
+
+    stages = CascadeStages(features, ensemble, cascade)
+    if stages.survivors().isEmpty():
+        raise NothingSelected(f"no candidate passes the gate of {cascade.gate}")
+    stages.predictions()
+    return publish(stages.scores(), cascade.budget, cascade.grid, destinations)
+
+
 def select_pairs(
     inputs: Inputs,
     work: TableFolder,
@@ -129,17 +196,17 @@ def select_pairs(
     as_of: date,
     cascade: Cascade = Cascade(),
     ensemble: Ensemble | None = None,
+    settings: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
-    """The nightly run, from the log to the result files. The models are those in ``inputs`` unless given.
+    """Bring the stored tables in ``work`` up to date with an input folder, and run the night.
 
-    The models are checked before any data is read. Each stage is saved in ``work``; a failure stops the later ones,
-    and calling this again resumes after the last that finished.
+    The models are those in ``inputs`` unless given. They are checked before any data is read.
     """
     ensemble = ensemble or load_ensemble(inputs, sorted({*cascade.prefilter, *cascade.models}))
-    stages = CascadeStages(FeatureStore(work.child("features"), as_of, LogSource(inputs, work)), ensemble, cascade)
-    if stages.survivors().isEmpty():
-        raise NothingSelected(f"no candidate passes the gate of {cascade.gate}")
-    return blend_and_select(stages.predictions(), destinations, cascade)
+    settings.choose(ensemble.manifest)
+    shop = StoredShop(work)
+    shop.take_in(inputs)
+    return run_night(shop, ensemble, destinations, as_of, cascade, settings)
 
 
 def select_with_one_model(

@@ -1,6 +1,6 @@
 """Loading a log shard by shard: partial rollups and candidate keys that later jobs merge."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -9,23 +9,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.concurrency import together
-from cartcast.operators import features
 from cartcast.operators.candidates import CANDIDATE_DAYS, candidate_pairs, candidate_user_categories
-from cartcast.operators.events import (
-    DAILY,
-    IDS,
-    PAIR,
-    ROLLUP_KEY,
-    USER_CATEGORY,
-    invalid_rows,
-    log_activity,
-    trailing_window,
+from cartcast.operators.catalog import catalog_digest
+from cartcast.operators.events import DAILY, IDS, PAIR, ROLLUP_KEY, USER_CATEGORY, history_cutoff, trailing_window
+from cartcast.operators.features import (
+    ITEM,
+    USER,
+    USER_ITEM,
+    FeatureSettings,
+    Grain,
+    Names,
+    user_features,
+    user_item_features,
 )
 from cartcast.operators.matrix import FeatureTables, needed_grains
-from cartcast.operators.rollups import MEASURES, base_rollup, category_rollup, item_rollup, merge_rollups, rollup
+from cartcast.operators.rollups import (
+    MEASURES,
+    category_rollup,
+    item_rollup,
+    merge_rollups,
+    rollup,
+    rollup_with_rejects,
+)
 from cartcast.operators.scope import CatalogScope
+from cartcast.plans.feature_store import FeatureSource
 from cartcast.sources.inputs import Inputs
-from cartcast.sources.store import TableFolder, materialize
+from cartcast.sources.store import TableFolder
 
 SHARD = "shard"
 
@@ -55,32 +64,58 @@ def partial_tables(activity: DataFrame, scope: CatalogScope, as_of: date) -> dic
     }
 
 
+def _stamp(inputs: Inputs, as_of: date) -> str:
+    return f"{as_of};{catalog_digest(inputs.catalog)}"
+
+
 class ShardRollups:
-    """The partial tables in ``folder``, each partitioned by shard."""
+    """The partial tables in ``folder``, each partitioned by shard.
+
+    A shard's note is withdrawn before its tables are touched and written after all of them. It names the day and the
+    catalogue that the shard was reduced for, and the shards that lay beside it in the log.
+    """
 
     def __init__(self, folder: TableFolder):
         self.folder = folder
 
-    def require_day(self, as_of: date) -> None:
-        stored = self.folder.stamp("user")
-        if stored not in (None, str(as_of)):
-            raise ValueError(f"the shards in {self.folder.root} were loaded for {stored}, not for {as_of}")
+    def _notes(self) -> dict[int, dict]:
+        files, root = self.folder.files, self.folder.path("loaded")
+        notes = {int(name.removesuffix(".json")): files.read_note(f"{root}/{name}") for name in files.names(root)}
+        return {shard: note for shard, note in notes.items() if note}
+
+    def _note(self, shards: Iterable[int], note: dict) -> None:
+        for shard in shards:
+            self.folder.files.write_note(self.folder.path(f"loaded/{shard}.json"), note)
+
+    def require_all(self, inputs: Inputs, as_of: date, shards: Iterable[int] = ()) -> None:
+        """Fail unless these shards, and all that any load saw in the log, were loaded for this day and catalogue."""
+        notes, stamp = self._notes(), _stamp(inputs, as_of)
+        expected = {*shards, *notes}.union(*(note["shards"] for note in notes.values()))
+        missing = sorted(shard for shard in expected if notes.get(shard, {}).get("stamp") != stamp)
+        if missing:
+            raise ValueError(f"shards {missing} in {self.folder.root} are not loaded for {as_of} and this catalogue")
 
     def load(self, inputs: Inputs, as_of: date, shard: int | None = None) -> None:
         """Reduce all shards, or one, whose earlier output is then the only thing replaced."""
-        if shard is not None:
-            self.require_day(as_of)
-        log = inputs.log if shard is None else inputs.log.where(F.col(SHARD) == shard)
-        activity = materialize(base_rollup(log_activity(log, as_of), SHARD))
-        tables = partial_tables(activity, CatalogScope(inputs.catalog), as_of) | {"invalid_rows": invalid_rows(log)}
-
-        def save(name: str) -> None:
+        log = inputs.with_evidence("behavior_log")
+        stamp, (activity, invalid), seen = together(
+            self.folder.spark,
+            lambda: _stamp(inputs, as_of),
+            lambda: rollup_with_rejects(log if shard is None else log.where(F.col(SHARD) == shard), SHARD),
+            lambda: sorted(number for (number,) in log.select(SHARD).distinct().dropna().collect()),
+        )
+        tables = partial_tables(history_cutoff(activity, as_of), CatalogScope(inputs.catalog), as_of)
+
+        def save(name: str, rows: DataFrame) -> None:
             if shard is None:
-                self.folder.write(name, tables[name], SHARD, stamp=str(as_of))
+                self.folder.write(name, rows, SHARD, stamp)
             else:
-                self.folder.write_partition(name, tables[name], SHARD, shard, stamp=str(as_of))
+                self.folder.write_partition(name, rows, SHARD, shard, stamp)
 
-        together(self.folder.spark, *(partial(save, name) for name in tables))
+        loading = {*seen, *self._notes()} if shard is None else {shard}
+        self._note(loading, {"stamp": None, "shards": seen})
+        together(self.folder.spark, *(partial(save, *table) for table in (tables | {"invalid_rows": invalid}).items()))
+        self._note(loading, {"stamp": stamp, "shards": seen})
 
     def _all_grains(self, table: Callable[[str], DataFrame]) -> DataFrame:
         tables = (table(grain).withColumn("grain", F.lit(grain)) for grain in PARTIAL_GRAINS)
@@ -106,23 +141,33 @@ class ShardRollups:
 
 
 @dataclass(frozen=True)
-class ShardSource:
-    """Features from the partial rollups and the catalogue in ``inputs``, without another look at the log."""
+class ShardSource(FeatureSource):
+    """Features from all shards' partial rollups and the catalogue in ``inputs``, without another look at the log.
+
+    ``expected`` names shards that must be there even if no load has seen them in the log.
+    """
 
     shards: ShardRollups
     inputs: Inputs
+    expected: Sequence[int] = ()
 
     def fingerprint(self) -> str:
         folder = self.shards.folder
-        return folder.files.fingerprint(folder.path("user"))
+        loads = folder.files.fingerprint(folder.path("loaded"))
+        return f"{loads}:{list(self.expected)}:{self.inputs.fingerprint('item_catalog')}"
 
-    def feature_tables(self, as_of: date, names: features.Names) -> FeatureTables:
-        self.shards.require_day(as_of)
+    def feature_tables(self, as_of: date, names: Names, settings: FeatureSettings = FeatureSettings()) -> FeatureTables:
+        if settings.candidate_days > CANDIDATE_DAYS:
+            raise ValueError(f"the shards hold the pairs of only {CANDIDATE_DAYS} days")
+        self.shards.require_all(self.inputs, as_of, self.expected)
         # The saved pair counts are already multiplied by the number of listings.
         scope, load = CatalogScope(self.inputs.catalog, single_listing=True), self.shards.folder.load
-        pairs = load("user_item")
-        tables = {features.USER_ITEM: features.user_item_features(pairs, scope, as_of, names, load("recent_pair"))}
-        for grain in needed_grains(names):
-            if grain not in tables:
-                tables[grain] = grain.build(pairs if grain is features.ITEM else load(grain.name), scope, as_of, names)
-        return tables
+
+        def build(grain: Grain) -> DataFrame:
+            if grain is USER:
+                return user_features(load("user"), as_of, names, settings)
+            if grain is USER_ITEM:
+                return user_item_features(load("user_item"), scope, as_of, names, settings, load("recent_pair"))
+            return grain.build(load("user_item" if grain is ITEM else grain.name), scope, as_of, names, settings)
+
+        return {grain: build(grain) for grain in needed_grains(settings.choose(names))}

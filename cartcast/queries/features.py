@@ -19,6 +19,9 @@ from cartcast.sources.store import scratch
 # User recency is measured from the start of the last logged day, unlike the recency of pairs.
 USER_RECENCY_LAG_DAYS = 1
 
+# A week of candidates, described by shorter and steeper decays.
+WEEK_AND_STEEP = features.FeatureSettings(candidate_days=7, decay_days=5, decay_coefficient=2, rank_coefficient=1)
+
 
 def user_profile(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Each user's counts, conversion rates and shares, without the last day."""
@@ -126,8 +129,17 @@ def user_recency(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DA
 
 def feature_matrix(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """All 502 features of every candidate, from saved tables, as one array per grain."""
-    work = scratch(spark)
-    store = FeatureStore(work.child("features"), as_of, LogSource(Inputs(spark, data_dir), work))
+    return rebuild_features_with_settings(spark, data_dir, as_of, features.FeatureSettings())
+
+
+def rebuild_features_with_settings(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = PREDICTION_DAY,
+    settings: features.FeatureSettings = WEEK_AND_STEEP,
+) -> DataFrame:
+    """The same matrix under other windows and decay coefficients."""
+    store = FeatureStore(scratch(spark), as_of, LogSource(Inputs(spark, data_dir)), settings)
     return matrix.packed_matrix(store.tables())
 
 

@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.plans.ingest import CatalogDeliveries, EventStore
-from cartcast.plans.maintenance import StoredItemFeatures, StoredRollup, roll_candidates, update_catalog
-from cartcast.queries import PREDICTION_DAY, prediction_day
+from cartcast.plans.maintenance import StoredCatalog, StoredRollup, StoredShop, restate_items, roll_candidates
+from cartcast.queries import PREDICTION_DAY
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.store import scratch
 
@@ -28,14 +28,17 @@ def ingest_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_deliveries_into_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily rollup after new and late log files are merged in, with what happened to each row."""
     inputs, rollup = Inputs(spark, data_dir), StoredRollup(scratch(spark))
-    rollup.merge(inputs.log, inputs.table("log_lines"))
+    rollup.add_log(inputs)
+    rollup.add_deliveries(inputs.table("log_lines"))
     return rollup.outcomes()
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue after a delivered update, with where each listing came from."""
-    inputs = Inputs(spark, data_dir)
-    return update_catalog(scratch(spark), inputs.catalog, inputs.table("catalog_lines"))
+    inputs, catalog = Inputs(spark, data_dir), StoredCatalog(scratch(spark))
+    catalog.start(inputs)
+    catalog.update(inputs.table("catalog_lines"))
+    return catalog.table.newest()
 
 
 def roll_candidates_forward(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
@@ -45,5 +48,6 @@ def roll_candidates_forward(spark: SparkSession, data_dir: str, as_of: date = PR
 
 def restate_item_features(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The item features that late log lines change, as upserted into the saved table."""
-    day = prediction_day(spark, data_dir, as_of)
-    return StoredItemFeatures(scratch(spark), day).restate(day.inputs.table("log_lines"))
+    inputs, shop = Inputs(spark, data_dir), StoredShop(scratch(spark))
+    shop.take_in(inputs)
+    return restate_items(shop, inputs.table("log_lines"), as_of)

@@ -1,17 +1,18 @@
 """Scoring and selecting: the two runs, the cascade's stages, and lists made from scores."""
 
+from datetime import date, timedelta
 from fractions import Fraction
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.analysis import shortlists, sketches
+from cartcast.analysis import explanations, shortlists, sketches
+from cartcast.functions.time import midnight
 from cartcast.operators import scoring, selection
 from cartcast.operators.blending import blend
 from cartcast.operators.scope import CatalogScope
 from cartcast.plans import nightly
 from cartcast.plans.feature_store import FeatureStore, LogSource
+from cartcast.plans.maintenance import StoredShop
 from cartcast.plans.nightly import Cascade, CascadeStages, SingleModel
 from cartcast.queries import PREDICTION_DAY, prediction_day
 from cartcast.sources.inputs import Inputs
@@ -26,6 +27,30 @@ def select_pairs_cascade(spark: SparkSession, data_dir: str, as_of: date = PREDI
     return nightly.select_pairs(Inputs(spark, data_dir), work, [work.path("result")], as_of)
 
 
+def advance_nightly_run(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY + timedelta(2)) -> DataFrame:
+    """Two nights from stored tables. Each takes the log lines closed by then, and the second the catalogue update."""
+    inputs, shop = Inputs(spark, data_dir), StoredShop(scratch(spark))
+    ensemble = load_ensemble(inputs, Cascade.models)
+    shop.take_in(inputs)
+
+    def night(day: date, catalog_lines: DataFrame | None) -> DataFrame:
+        log_lines = inputs.table("log_lines").where(f"closed_at <= {midnight(day)}")
+        destinations = [shop.folder.path(f"results/{day}")]
+        selected = nightly.run_night(shop, ensemble, destinations, day, log_lines=log_lines, catalog_lines=catalog_lines)
+        return selected.selectExpr(f"DATE '{day}' AS as_of", "*")
+
+    return night(as_of, None).union(night(as_of + timedelta(1), inputs.table("catalog_lines")))
+
+
+def explain_selected_pairs(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
+    """The pairs that the cascade selects, each with its score split into a baseline and a share per feature."""
+    day = prediction_day(spark, data_dir, as_of)
+    ensemble = load_ensemble(day.inputs, Cascade.models)
+    vectors = materialize(day.vectors(ensemble.manifest))
+    scores = materialize(nightly.cascade_scores(vectors, ensemble))
+    return explanations.explain_scores(selection.select_by_budget(scores, Cascade.budget), vectors, ensemble)
+
+
 def select_pairs_single_model(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The stand-alone run: one model over saved feature tables, to about 33,000 pairs."""
     inputs, work = Inputs(spark, data_dir), scratch(spark)

@@ -60,7 +60,5 @@ def stream_blend_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rescore_candidates(spark: SparkSession, data_dir: str, as_of: date = DAY_AFTER_DELIVERIES) -> DataFrame:
     """The coming day's candidates and stand-alone scores, refreshed as log files are delivered."""
     inputs = Inputs(spark, data_dir)
-    model, scope = load_ensemble(inputs, [SingleModel.model]), CatalogScope(inputs.catalog)
-    lines = inputs.stream("log_lines")
-    job = deliveries.rescore_candidates(inputs.log, lines, scope, model, as_of, scratch(spark))
-    return job.catch_up()
+    model = load_ensemble(inputs, [SingleModel.model])
+    return deliveries.rescore_candidates(inputs, inputs.stream("log_lines"), model, as_of, scratch(spark)).catch_up()

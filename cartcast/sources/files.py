@@ -6,7 +6,7 @@ import uuid
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Files:
@@ -16,6 +16,7 @@ class Files:
         self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -33,8 +34,30 @@ class Files:
         status = self._fs.getFileStatus(self._path(path))
         if status.isFile():
             return f"{path}:{status.getLen()}:{status.getModificationTime()}"
-        listing = self._spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        return f"{path}:{listing.selectExpr('bit_xor(xxhash64(path, length, modificationTime))').first()[0]}"
+        return f"{path}:{self.listing(path).selectExpr('bit_xor(xxhash64(name, content))').first()[0]}"
+
+    def listing(self, path: str) -> DataFrame:
+        """The data files at or under ``path``: ``path``, the ``name`` below it, and size and time as ``content``."""
+        root = self._fs.makeQualified(self._path(path)).toString()
+        found = self._spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        content = "concat_ws(':', length, unix_millis(modificationTime)) AS content"
+        return found.selectExpr("path", f"substring(path, {len(root) + 1}) AS name", content)
+
+    def move(self, source: str, target: str) -> None:
+        self._fs.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def make_folder(self, folder: str) -> None:
+        """Make the folder if it is missing. Only then may ``remove_own`` remove it later."""
+        if not self.exists(folder) and self._fs.mkdirs(self._path(folder)):
+            self._made.add(folder)
+
+    def remove_own(self, folder: str) -> None:
+        """Remove a folder that this object made. Any other is left alone."""
+        if folder in self._made:
+            self._fs.delete(self._path(folder), True)
+            self._made.remove(folder)
 
     def write_note(self, path: str, note: dict[str, Any]) -> None:
         stream = self._fs.create(self._path(path), True)

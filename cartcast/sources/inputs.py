@@ -1,5 +1,8 @@
 """The input folder: the shop's log, catalogue, deliveries and models, each under a declared schema."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.sources.files import Files
@@ -30,6 +33,10 @@ _TEXT_READERS = {
 }
 
 
+def _columns(name: str) -> list[str]:
+    return [field.split()[0] for field in SCHEMAS[name].split(",")]
+
+
 class Inputs:
     """A folder that holds each input as ``<name>.parquet``.
 
@@ -41,16 +48,31 @@ class Inputs:
         self.folder = str(folder).rstrip("/")
         self._files = Files(spark, self.folder)
 
-    def _is_text(self, name: str) -> bool:
+    def is_text(self, name: str) -> bool:
         return name in _TEXT_READERS and not self._files.exists(f"{self.folder}/{name}.parquet")
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}" + ("" if self._is_text(name) else ".parquet")
+        return f"{self.folder}/{name}" + ("" if self.is_text(name) else ".parquet")
+
+    def has(self, name: str) -> bool:
+        return self._files.exists(self.path(name))
+
+    def files(self, name: str) -> DataFrame:
+        """The table's data files; see ``Files.listing``."""
+        return self._files.listing(self.path(name))
+
+    def with_evidence(self, name: str, files: Sequence[str] = ()) -> DataFrame:
+        """The table, or the rows in some of its ``files``. Bad lines of text keep their file's name and their text."""
+        reader, root = self.spark.read, self.path(name)
+        paths = [re.sub(r"[*?{}\[\]\\]", r"\\\g<0>", file) for file in files] or [root]
+        if files and self._files.is_folder(root):
+            reader = reader.option("basePath", root)
+        if self.is_text(name):
+            return _TEXT_READERS[name](read_text(reader, paths))
+        return reader.schema(SCHEMAS[name]).parquet(*paths)
 
     def table(self, name: str) -> DataFrame:
-        if self._is_text(name):
-            return _TEXT_READERS[name](read_text(self.spark.read, self.path(name)))
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.with_evidence(name).selectExpr(*_columns(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files. Deliveries in text files come unnumbered; see ``number_lines``."""
@@ -58,9 +80,9 @@ class Inputs:
         reader, path = self.spark.readStream.option("maxFileAge", "36500d"), self.path(name)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        if self._is_text(name):
+        if self.is_text(name):
             text, parse = read_text(reader, path), _TEXT_READERS[name]
-            return text if parse is number_lines else parse(text)
+            return text if parse is number_lines else parse(text).select(*_columns(name))
         reader = reader.schema(SCHEMAS[name])
         # A stream needs a folder or a pattern, so a table that is one file is named by a pattern that only it fits.
         return reader.parquet(path if self._files.is_folder(path) else f"{self.folder}/{{{name}.parquet}}")

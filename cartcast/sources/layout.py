@@ -1,19 +1,6 @@
-"""How much data lies behind a DataFrame, and how to spread rows over tasks and files."""
+"""How to spread rows over tasks and files."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-# Whatever derives from this much input is small enough for any one task.
-SMALL_INPUT_BYTES = 16 * 2**20
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` are read from, known without running a job. Huge if Spark cannot tell."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    return input_bytes(rows) <= SMALL_INPUT_BYTES
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -25,16 +12,6 @@ def task_count(spark: SparkSession, wanted: int) -> int:
     return min(max(wanted, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
 
-def clustered(rows: DataFrame, *columns: str) -> DataFrame:
+def clustered(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """Gather equal values into files that are few and evenly large. Spark splits a hot value over several tasks."""
     return rows.hint("rebalance", *columns)
-
-
-def by_partition(rows: DataFrame, column: str) -> DataFrame:
-    """Lay rows out for a write that is partitioned by ``column``.
-
-    A small table's cost is opening its many files, so those are dealt out over the cores rather than to one task.
-    """
-    if not is_small(rows):
-        return clustered(rows, column)
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)

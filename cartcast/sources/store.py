@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cartcast.sources.files import Files, shared_folder
-from cartcast.sources.layout import by_partition
+from cartcast.sources.layout import clustered
 
 FINISHED = "_finished.json"
 REWRITE = "_rewrite_"
@@ -37,13 +37,21 @@ class TableFolder:
         return TableFolder(self.spark, self.path(name))
 
     def stamp(self, name: str) -> str | None:
-        """The stamp of a whole table; None if it is missing, unfinished or has a half-rewritten partition."""
-        path = self.path(name)
+        """The stamp of a whole table; None if it is missing or unfinished, or its partitions' stamps differ."""
         marker = self._marker(name)
-        if marker is None:
-            return None
-        rewrites = (self.files.read_note(f"{path}/{note}") for note in self.files.names(path, f"{REWRITE}*"))
-        return marker["stamp"] if all(note and note["finished"] for note in rewrites) else None
+        if marker is None or not self.files.names(self.path(name), f"{REWRITE}*"):
+            return marker and marker["stamp"]
+        stamps = set(self.partition_stamps(name).values())
+        return stamps.pop() if len(stamps) == 1 else None
+
+    def partition_stamps(self, name: str) -> dict[str, str | None]:
+        """For each ``column=value``, the stamp of the write that it comes from; None if that did not finish."""
+        path, marker = self.path(name), self._marker(name)
+        stamps = dict.fromkeys(self.files.names(path, "*=*"), marker and marker["stamp"])
+        for note in self.files.names(path, f"{REWRITE}*"):
+            partition = note.removeprefix(REWRITE).removesuffix(".json").replace(".", "=", 1)
+            stamps[partition] = (self.files.read_note(f"{path}/{note}") or {}).get("stamp")
+        return stamps
 
     def has(self, name: str) -> bool:
         return self.stamp(name) is not None
@@ -61,7 +69,7 @@ class TableFolder:
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None, stamp: str = "") -> None:
         """Replace the table. A partition column comes last when the table is loaded."""
-        writer = by_partition(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        writer = clustered(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
         writer.options(**_OPTIONS).parquet(self.path(name), mode="overwrite")
         self._mark(name, rows.schema, stamp)
 
@@ -80,20 +88,25 @@ class TableFolder:
         return self.save(name, build(), partition_by, stamp)
 
     def write_partition(self, name: str, rows: DataFrame, column: str, value: object, stamp: str = "") -> None:
-        """Replace the partition ``column=value``, even by no rows. Other jobs may replace others meanwhile."""
-        note = f"{self.path(name)}/{REWRITE}{value}.json"
-        self.files.write_note(note, {"finished": False})
+        """Replace and stamp the partition ``column=value`` alone, even by no rows. Other jobs may replace others."""
+        note = f"{self.path(name)}/{REWRITE}{column}.{value}.json"
+        self.files.write_note(note, {"stamp": None})
         rows.drop(column).write.options(**_OPTIONS).parquet(self.path(f"{name}/{column}={value}"), mode="overwrite")
-        if self._marker(name) != {"stamp": stamp, "schema": rows.schema.jsonValue()}:
-            self._mark(name, rows.schema, stamp)
-        self.files.write_note(note, {"finished": True})
+        if self._marker(name) is None:
+            self._mark(name, rows.schema, None)
+        self.files.write_note(note, {"stamp": stamp})
+
+    def load_partitions(self, name: str, partitions: Iterable[str]) -> DataFrame:
+        """Some ``column=value`` partitions of a table that need not be whole. Their stamps are the caller's to check."""
+        reader = self.spark.read.schema(self.schema(name)).option("basePath", self.path(name))
+        return reader.parquet(*(self.path(f"{name}/{partition}") for partition in partitions))
 
     def write_each(self, rows: DataFrame, column: str, values: Iterable[object], stamp: str = "") -> None:
         """In one pass, replace the table ``column=value`` by that value's rows, or by none, for each of the values."""
         names, without_column = [f"{column}={value}" for value in values], rows.drop(column)
         for name in names:
             self._mark(name, without_column.schema, None)
-        writer = by_partition(rows, column).write.options(**_OPTIONS | {"partitionOverwriteMode": "dynamic"})
+        writer = clustered(rows, column).write.options(**_OPTIONS | {"partitionOverwriteMode": "dynamic"})
         writer.parquet(self.root, mode="overwrite", partitionBy=column)
         for name in names:
             was_replaced = self._marker(name) is None

@@ -1,5 +1,6 @@
 """Headerless tab-separated files: numbering their lines, parsing them, and writing the result file."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -8,11 +9,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cartcast.functions.behavior import BEHAVIORS
 from cartcast.functions.parsing import event_day, event_timestamp, is_event_time, strict_id, tab_fields
+from cartcast.sources.files import Files
 from cartcast.sources.store import materialize
 
 OK = "ok"
 LINE_KEY = ["file_name", "line_no"]
 RESULT_NAME = "pairs.tsv"
+REPLACED_RESULTS = "_replaced"
 
 _BEHAVIOR_CODES = ", ".join(f"'{code}'" for code in BEHAVIORS.values())
 
@@ -31,11 +34,25 @@ _CATALOG_FIELDS = {
     "category_id": strict_id("fields[2]"),
 }
 
+# What can be wrong with a line that has the right number of fields, in the order of checking.
+_LOG_FAULTS = {
+    "bad_id": "user_id IS NULL OR item_id IS NULL OR category_id IS NULL",
+    "bad_behavior": "behavior IS NULL",
+    "bad_time": f"{is_event_time('event_time')} IS NOT TRUE",
+}
+_CATALOG_FAULTS = {"bad_id": "item_id IS NULL OR category_id IS NULL"}
+
+
+def read_text(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+    """The lines of the files under ``path``, each with its file's name and the start of the block that it lies in.
 
-def read_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The lines of the files under ``path``, each with its file's name and the start of the block that it lies in."""
+    A file counts as ``closed_at`` the time when it was last written, in the session's zone.
+    """
     return reader.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_name", "_metadata.file_block_start AS block_start", "value AS line_text"
+        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_block_start AS block_start",
+        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS closed_at",
+        "value AS line_text",
     )
 
 
@@ -54,7 +71,7 @@ def _split(lines: DataFrame, layout: dict[str, str]) -> DataFrame:
 
 
 def number_lines(text: DataFrame) -> DataFrame:
-    """``file_name, line_no, line_text`` for ``read_text``, numbered from 1 in each file. Numbered lines pass through.
+    """The lines of ``read_text`` with a ``line_no``, from 1 in each file. Numbered lines pass through.
 
     A large file is read by many tasks. Each numbers its own block, and the blocks' line counts give the offsets.
     """
@@ -71,22 +88,31 @@ def number_lines(text: DataFrame) -> DataFrame:
         .select("file_name", "block_start", (F.sum("lines").over(so_far) - F.col("last_position")).alias("shift"))
     )
     return lines.join(shifts, ["file_name", "block_start"]).selectExpr(
-        "file_name", "position + shift AS line_no", "line_text"
+        "file_name", "position + shift AS line_no", "closed_at", "line_text"
     )
 
 
+def _checked(lines: DataFrame, layout: dict[str, str], faults: dict[str, str]) -> DataFrame:
+    checks = " ".join(f"WHEN {condition} THEN '{status}'" for status, condition in faults.items())
+    status = F.expr(f"CASE WHEN fields IS NULL THEN 'bad_fields' {checks} ELSE '{OK}' END")
+    return _split(lines, layout).withColumn("status", status)
+
+
+_EVIDENCE = ["status", *(f"if(status = '{OK}', NULL, {name}) AS {name}" for name in ("file_name", "line_text"))]
+
+
 def scan_behavior_log(text: DataFrame) -> DataFrame:
     """Log shards as the ``behavior_log`` table. A file's shard is the last number in its name.
 
-    A field that cannot be read is null, so its row is later set aside with a reason.
+    A field that cannot be read is null. Every line has a ``status``, and a bad one its ``file_name`` and ``line_text``.
     """
     shard = r"coalesce(try_cast(regexp_extract(file_name, '(\\d+)\\D*$') AS INT), 0) AS shard"
-    return _split(text, _LOG_FIELDS).selectExpr(*_LOG_FIELDS, shard)
+    return _checked(text, _LOG_FIELDS, _LOG_FAULTS).selectExpr(*_LOG_FIELDS, shard, *_EVIDENCE)
 
 
 def scan_item_catalog(text: DataFrame) -> DataFrame:
-    """Catalogue files as the ``item_catalog`` table. Repeated listings stay."""
-    return _split(text, _CATALOG_FIELDS).select(*_CATALOG_FIELDS)
+    """Catalogue files as the ``item_catalog`` table, with the same evidence for bad lines. Repeated listings stay."""
+    return _checked(text, _CATALOG_FIELDS, _CATALOG_FAULTS).selectExpr(*_CATALOG_FIELDS, *_EVIDENCE)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -96,28 +122,20 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def _with_status(lines: DataFrame, layout: dict[str, str], faults: dict[str, str], values: dict[str, str]) -> DataFrame:
-    checks = " ".join(f"WHEN {condition} THEN '{status}'" for status, condition in faults.items())
-    status = F.expr(f"CASE WHEN fields IS NULL THEN 'bad_fields' {checks} ELSE '{OK}' END")
     if_ok = (f"if(status = '{OK}', {value}, NULL) AS {name}" for name, value in values.items())
-    return _split(lines, layout).withColumn("status", status).selectExpr(*lines.columns, "status", *if_ok)
+    return _checked(lines, layout, faults).selectExpr(*lines.columns, "status", *if_ok)
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` (bad_fields, bad_id, bad_behavior, bad_time or ok) and, where it is ok, the typed event."""
-    faults = {
-        "bad_id": "user_id IS NULL OR item_id IS NULL OR category_id IS NULL",
-        "bad_behavior": "behavior IS NULL",
-        "bad_time": f"{is_event_time('event_time')} IS NOT TRUE",
-    }
     values = {name: name for name in ("user_id", "item_id", "behavior", "category_id")}
     values |= {"ts": event_timestamp("event_time"), "event_date": event_day("event_time")}
-    return _with_status(lines, _LOG_FIELDS, faults, values)
+    return _with_status(lines, _LOG_FIELDS, _LOG_FAULTS, values)
 
 
 def parse_catalog_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` (bad_fields, bad_id or ok) and, where it is ok, the typed listing."""
-    faults = {"bad_id": "item_id IS NULL OR category_id IS NULL"}
-    return _with_status(lines, _CATALOG_FIELDS, faults, {name: name for name in _CATALOG_FIELDS})
+    return _with_status(lines, _CATALOG_FIELDS, _CATALOG_FAULTS, {name: name for name in _CATALOG_FIELDS})
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -129,18 +147,30 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") != OK).select(*LINE_KEY, "line_text", "status")
 
 
-def _result_path(destination: str) -> str:
-    return f"{str(destination).rstrip('/')}/{RESULT_NAME}"
+def _inside(destination: str, name: str) -> str:
+    return f"{str(destination).rstrip('/')}/{name}"
 
 
 def write_pairs(pairs: DataFrame, destinations: Iterable[str]) -> None:
     """Write ``user_id, item_id`` as headerless tab-separated text to ``pairs.tsv`` in each destination folder.
 
-    An earlier result is replaced; whatever else the folder holds is left alone.
+    All copies are written beside their place before any is moved into it, so a failed write harms no earlier result.
+    That is kept under ``_replaced``, and whatever else the folder holds is left alone.
     """
-    for destination in destinations:
-        pairs.select("user_id", "item_id").write.csv(_result_path(destination), "overwrite", sep="\t", header=False)
+    run, folders = uuid.uuid4().hex, {str(folder): Files(pairs.sparkSession, str(folder)) for folder in destinations}
+    try:
+        for folder, files in folders.items():
+            files.make_folder(_inside(folder, f"_{run}"))
+            pairs.select("user_id", "item_id").write.csv(_inside(folder, f"_{run}/new"), sep="\t", header=False)
+        for folder, files in folders.items():
+            if files.exists(_inside(folder, RESULT_NAME)):
+                files.move(_inside(folder, RESULT_NAME), _inside(folder, f"{REPLACED_RESULTS}/{run}"))
+            files.move(_inside(folder, f"_{run}/new"), _inside(folder, RESULT_NAME))
+    finally:
+        for folder, files in folders.items():
+            files.remove_own(_inside(folder, f"_{run}"))
 
 
 def read_pairs(spark: SparkSession, destination: str) -> DataFrame:
-    return spark.read.csv(_result_path(destination), "user_id BIGINT, item_id BIGINT", sep="\t", mode="FAILFAST")
+    path = _inside(destination, RESULT_NAME)
+    return spark.read.csv(path, "user_id BIGINT, item_id BIGINT", sep="\t", mode="FAILFAST")

@@ -13,6 +13,8 @@ from cartcast.sources.store import TableFolder
 
 VERSION = "version"
 
+_WHOLE, _CHANGES = "whole", "changes"
+
 
 class VersionedTable:
     """Numbered folders, of which a reader wants the newest, or several together."""
@@ -24,14 +26,26 @@ class VersionedTable:
     def _name(version: int) -> str:
         return f"{VERSION}={version}"
 
-    def versions(self) -> list[int]:
-        """The finished versions in ascending order. Only the last folder can be unfinished."""
+    def versions(self, before: int | None = None) -> list[int]:
+        """The finished versions in ascending order, or those ``before`` one. Only the last folder can be unfinished."""
         names = self.folder.files.names(self.folder.root, f"{VERSION}=*")
         found = sorted(int(name.removeprefix(f"{VERSION}=")) for name in names)
-        return found if not found or self.folder.has(self._name(found[-1])) else found[:-1]
+        finished = found if not found or self.folder.has(self._name(found[-1])) else found[:-1]
+        return [version for version in finished if before is None or version < before]
+
+    def next_version(self) -> int:
+        return max(self.versions(), default=0) + 1
+
+    def stamp(self) -> str | None:
+        """What the newest version was built from; None if there is none."""
+        return next((self.folder.stamp(self._name(version)) for version in self.versions()[-1:]), None)
+
+    def columns(self) -> list[str]:
+        return self.folder.schema(self._name(self.versions()[-1])).names
 
-    def write(self, version: int, rows: DataFrame, partition_by: str | None = None) -> None:
-        self.folder.write(self._name(version), rows, partition_by)
+    def write(self, version: int, rows: DataFrame, partition_by: str | None = None, stamp: str = "") -> None:
+        self.folder.files.make_folder(self.folder.path(self._name(version)))
+        self.folder.write(self._name(version), rows, partition_by, stamp)
 
     def partitions(self, version: int) -> list[str]:
         """The partition folders of a version, as ``column=value``."""
@@ -51,19 +65,25 @@ class VersionedTable:
     def newest(self) -> DataFrame:
         return self.union(self.versions()[-1:])
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows``, which may derive from the newest version, as the next one, and return them as stored."""
-        version = max(self.versions(), default=0) + 1
-        self.write(version, rows)
-        return self.union([version])
+    def replace(self, rows: DataFrame, stamp: str = "") -> None:
+        """Store ``rows``, which may derive from the newest version, as the next one."""
+        self.write(self.next_version(), rows, stamp=stamp)
 
-    def _needed(self) -> Collection[int]:
-        return self.versions()[-1:]
+    def _needed(self, before: int | None = None) -> Collection[int]:
+        return self.versions(before)[-1:]
 
-    def superseded(self) -> list[str]:
-        """The folders that the present state no longer needs. Their owner may delete them once no job reads them."""
-        needed = self._needed()
-        return [self.folder.path(self._name(version)) for version in self.versions() if version not in needed]
+    def superseded(self, before: int | None = None) -> list[str]:
+        """The folders that the present state, or that ``before`` a version, no longer needs."""
+        needed = self._needed(before)
+        return [self.folder.path(self._name(version)) for version in self.versions(before) if version not in needed]
+
+    def retire(self) -> None:
+        """Remove the superseded versions that this very object wrote. Those of earlier runs are their owner's to delete.
+
+        The state before the last change stays, for readers that are under way and for a batch that is replayed.
+        """
+        for path in self.superseded(before=self.next_version() - 1):
+            self.folder.files.remove_own(path)
 
 
 class PartitionedTable(VersionedTable):
@@ -72,21 +92,21 @@ class PartitionedTable(VersionedTable):
     def _index_path(self, version: int) -> str:
         return self.folder.path(f"{self._name(version)}/_index.json")
 
-    def _index(self) -> dict[str, int]:
+    def _index(self, before: int | None = None) -> dict[str, int]:
         """The version that holds each partition. Versions are only listed back to the last one that noted this."""
         newer: dict[str, int] = {}
-        for version in reversed(self.versions()):
+        for version in reversed(self.versions(before)):
             noted = self.folder.files.read_note(self._index_path(version))
             if noted is not None:
                 return noted | newer
             newer = dict.fromkeys(self.partitions(version), version) | newer
         return newer
 
-    def _needed(self) -> Collection[int]:
-        return {*self._index().values(), *super()._needed()}
+    def _needed(self, before: int | None = None) -> Collection[int]:
+        return {*self._index(before).values(), *super()._needed(before)}
 
-    def write(self, version: int, rows: DataFrame, partition_by: str | None = None) -> None:
-        super().write(version, rows, partition_by)
+    def write(self, version: int, rows: DataFrame, partition_by: str | None = None, stamp: str = "") -> None:
+        super().write(version, rows, partition_by, stamp)
         self.folder.files.write_note(self._index_path(version), self._index())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -104,23 +124,26 @@ class KeyedTable(VersionedTable):
     bounds how many they have to merge.
     """
 
-    def __init__(self, folder: TableFolder, keys: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self, folder: TableFolder, keys: Sequence[str], compact_every: int = 16, partition_by: str | None = None
+    ):
         super().__init__(folder)
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.partition_by = partition_by
 
-    def _live(self, before: int | None = None) -> list[int]:
+    def _needed(self, before: int | None = None) -> list[int]:
         """The last whole version and those after it."""
         live = []
-        for version in reversed(self.versions()):
-            if before is None or version < before:
-                live.insert(0, version)
-                if self.folder.stamp(self._name(version)) == "whole":
-                    break
+        for version in reversed(self.versions(before)):
+            live.insert(0, version)
+            if self.folder.stamp(self._name(version)).startswith(_WHOLE):
+                break
         return live
 
-    def _needed(self) -> Collection[int]:
-        return self._live()
+    def stamp(self) -> str | None:
+        stored = super().stamp()
+        return stored and stored.partition(";")[2]
 
     def _newest_rows(self, layers: DataFrame) -> DataFrame:
         newest = F.max(VERSION).over(Window.partitionBy(*self.keys))
@@ -129,22 +152,22 @@ class KeyedTable(VersionedTable):
     def _layers(self, versions: Sequence[int]) -> DataFrame:
         return self._scan(versions[-1], [self._name(version) for version in versions])
 
-    def exists(self, before: int | None = None) -> bool:
-        return any(before is None or version < before for version in self.versions())
-
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table now, or as it stood ``before`` a version; optionally ``only`` the keys in a DataFrame."""
-        live = self._live(before)
+        live = self._needed(before)
         rows = self._layers(live) if len(live) > 1 else self.union(live)
         if only is not None:
             rows = rows.join(only, self.keys, "left_semi")
         return self._newest_rows(rows) if len(live) > 1 else rows
 
-    def upsert(self, changed: DataFrame, version: int) -> None:
+    def replace(self, rows: DataFrame, stamp: str = "") -> None:
+        self.write(self.next_version(), rows, self.partition_by, f"{_WHOLE};{stamp}")
+
+    def upsert(self, changed: DataFrame, version: int, stamp: str = "") -> None:
         """Replace all rows of the keys in ``changed``. Fits ``foreachBatch``, with the batch id as the version."""
-        live = self._live(before=version)
+        live = self._needed(before=version)
         compact = len(live) >= self.compact_every
         if compact:
             layers = self._layers(live).unionByName(changed.withColumn(VERSION, F.lit(version)))
             changed = self._newest_rows(layers)
-        self.folder.write(self._name(version), changed, stamp="whole" if compact or not live else "changes")
+        self.write(version, changed, self.partition_by, f"{_WHOLE if compact or not live else _CHANGES};{stamp}")

@@ -4,11 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cartcast.operators.matrix import feature_tables, feature_vectors
-from cartcast.operators.scope import CatalogScope
 from cartcast.operators.scoring import ensemble_mean
 from cartcast.plans.ingest import EventStore
-from cartcast.plans.maintenance import StoredRollup
+from cartcast.plans.maintenance import StoredShop
+from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import Ensemble
 from cartcast.sources.store import TableFolder
 from cartcast.sources.text import number_lines
@@ -26,26 +25,26 @@ def ingest_deliveries(lines: DataFrame, folder: TableFolder) -> StreamJob:
 
 
 def rescore_candidates(
-    log: DataFrame, lines: DataFrame, scope: CatalogScope, models: Ensemble, as_of: date, folder: TableFolder
+    inputs: Inputs, lines: DataFrame, models: Ensemble, as_of: date, folder: TableFolder
 ) -> StreamJob:
     """Keep the candidates for ``as_of`` and their mean score current, over the log and all delivered lines.
 
-    A batch is merged into the stored rollup and all candidates are scored from that: one event moves the features of
-    its whole category, so any real batch touches nearly every candidate.
+    A batch is merged into the stored rollup, and the features of the keys that it touches are upserted. All candidates
+    are then scored, as one event moves the features of its whole category.
     """
-    rollup = StoredRollup(folder)
-    scores = VersionedTable(folder.child(f"scores/as_of={as_of}"))
+    shop = StoredShop(folder)
+    shop.take_in(inputs)
+    features, digest = shop.features(as_of), models.digest()
+    scores = VersionedTable(features.folder.child("live_scores"))
 
     def refresh() -> DataFrame:
-        rollup.start(log)
-        version = rollup.table.versions()[-1]
-        if version not in scores.versions():
-            tables = feature_tables(rollup.activity(), scope, as_of, models.manifest)
-            scores.write(version, ensemble_mean(feature_vectors(tables, models.manifest), models))
+        stamp = f"{features.stamp()};{digest}"
+        if scores.stamp() != stamp:
+            scores.replace(ensemble_mean(features.vectors(models.manifest), models), stamp)
         return scores.newest()
 
     def sink(batch: DataFrame, _batch_id: int) -> None:
-        rollup.merge(log, number_lines(batch))
+        shop.rollup.add_deliveries(number_lines(batch))
         refresh()
 
-    return StreamJob(lines, folder, sink, refresh)
+    return StreamJob(lines, folder, sink, refresh, [shop.rollup.table, *features.stored.values(), scores])

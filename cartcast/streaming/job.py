@@ -7,25 +7,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cartcast.sources.store import TableFolder
-from cartcast.sources.versioned import KeyedTable
+from cartcast.sources.versioned import KeyedTable, VersionedTable
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, a sink that may see a batch twice without harm, and a way to read what the sink has stored."""
+    """A stream, a sink that may see a batch twice without harm, a way to read its result, and its tables."""
 
     rows: DataFrame
     folder: TableFolder
     sink: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
+    tables: Sequence[VersionedTable] = ()
+
+    def start(self, every: str | None = None, retire: bool = False) -> StreamingQuery:
+        """Resume from saved progress. Runs a batch at an interval such as ``"1 minute"``, or until it has caught up.
+
+        With ``retire``, the job removes the versions that it has written as they are superseded.
+        """
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            self.sink(batch, batch_id)
+            for table in self.tables if retire else ():
+                table.retire()
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Resume from saved progress. Runs a batch at an interval such as ``"1 minute"``, or until it has caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", self.folder.path("progress"))
-            .foreachBatch(self.sink)
+            .foreachBatch(process)
             .trigger(**trigger)
             .start()
         )
@@ -39,4 +49,4 @@ class StreamJob:
 def upserting(changed: DataFrame, folder: TableFolder, keys: Sequence[str]) -> StreamJob:
     """A job that upserts the changed rows of a streaming aggregate into a stored table after each batch."""
     table = KeyedTable(folder.child("table"), keys)
-    return StreamJob(changed, folder, table.upsert, table.read)
+    return StreamJob(changed, folder, table.upsert, table.read, [table])

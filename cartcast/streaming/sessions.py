@@ -1,5 +1,7 @@
 """Shopping sessions that grow and join as events arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,21 +18,21 @@ def active_hours(events: DataFrame) -> DataFrame:
     """Each hour in which a user did something, as a session of its own."""
     counts = (F.expr(f"count_if(behavior = {code}) AS {name}") for name, code in _COUNTS.items())
     hours = events.groupBy("user_id", "ts").agg(*counts)
-    return hours.selectExpr("user_id", "ts AS start_ts", "ts AS end_ts", *_COUNTS)
+    return hours.selectExpr("user_id", "date(ts) AS day", "ts AS start_ts", "ts AS end_ts", *_COUNTS)
 
 
-def merge_sessions(spans: DataFrame, gap_hours: int = 1) -> DataFrame:
+def merge_sessions(spans: DataFrame, gap_hours: int = 1, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """Join each user's spans that overlap or lie at most ``gap_hours`` apart.
 
     Spans cover whole hours, so even a crawler brings no more rows to its window than the log has hours.
     """
-    in_order = Window.partitionBy("user_id").orderBy("start_ts", "end_ts")
+    in_order = Window.partitionBy(*keys).orderBy("start_ts", "end_ts")
     reach = F.max("end_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = f"if(start_ts <= reach + INTERVAL {gap_hours} HOURS, 0, 1)"
     return (
         spans.withColumn("reach", reach)
         .withColumn("session", F.sum(F.expr(opens)).over(in_order))
-        .groupBy("user_id", "session")
+        .groupBy(*keys, "session")
         .agg(
             F.min("start_ts").alias("start_ts"),
             F.max("end_ts").alias("end_ts"),
@@ -41,16 +43,22 @@ def merge_sessions(spans: DataFrame, gap_hours: int = 1) -> DataFrame:
 
 
 def user_sessions(log: DataFrame, folder: TableFolder, gap_hours: int = 1) -> StreamJob:
-    """Each batch merges its events into the stored sessions of the users that it touches.
+    """Sessions are stored cut at midnight and partitioned by day, and are joined across midnight when they are read.
 
-    Spark's own session windows need a watermark, or else rewrite all sessions after every batch.
+    So a batch reads only the days that it touches, and rewrites only its users' sessions on those days. Spark's own
+    session windows need a watermark, or else rewrite all sessions after every batch.
     """
-    table = KeyedTable(folder.child("table"), ["user_id"])
+    table = KeyedTable(folder.child("table"), ["user_id", "day"], partition_by="day")
 
     def sink(events: DataFrame, batch_id: int) -> None:
         spans = active_hours(events)
-        if table.exists(before=batch_id):
-            spans = table.read(before=batch_id, only=events.select("user_id").distinct()).unionByName(spans)
-        table.upsert(merge_sessions(spans, gap_hours), batch_id)
+        if table.versions(before=batch_id):
+            days = [day for (day,) in spans.select("day").distinct().collect()]
+            stored = table.read(before=batch_id, only=spans.select(*table.keys).distinct())
+            spans = stored.where(F.col("day").isin(days)).unionByName(spans)
+        table.upsert(merge_sessions(spans, gap_hours, table.keys), batch_id)
+
+    def sessions() -> DataFrame:
+        return merge_sessions(table.read(), gap_hours)
 
-    return StreamJob(normalize_events(log).select("user_id", "ts", "behavior"), folder, sink, table.read)
+    return StreamJob(normalize_events(log).select("user_id", "ts", "behavior"), folder, sink, sessions, [table])
