@@ -30,6 +30,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -43,6 +45,11 @@ def medium_data(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data(data_root: Path) -> str:
+    return str(data_root / "sf0.1")
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> TableFolder:
     return TableFolder(spark, str(tmp_path / "tables"))
@@ -73,8 +80,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[dict[str, str]], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Makes jobs take the paths meant for inputs too large to broadcast or to read twice."""
+def as_if_large(configure: Callable[[dict[str, str]], None]) -> None:
+    """Makes jobs take the paths meant for inputs too large to broadcast."""
     configure({BROADCAST_ROWS_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    monkeypatch.setattr("cartcast.sources.layout.SMALL_INPUT_BYTES", -1)

@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 from cartcast.sources.files import Files
-from cartcast.sources.store import FINISHED
+from cartcast.sources.store import FINISHED, REWRITE
 
 
 class Stopped(Exception):
@@ -26,3 +26,17 @@ def stop_after_writing(table: str, marked: bool = False) -> Iterator[None]:
 
     with patch.object(Files, "write_note", interrupted):
         yield
+
+
+@contextmanager
+def stop_in_rewriting(table: str) -> Iterator[None]:
+    """Stop when one partition of this table has been replaced, just before it is stamped."""
+    write_note = Files.write_note
+
+    def interrupted(files: Files, path: str, note: dict) -> None:
+        if f"/{table}/{REWRITE}" in path and note["stamp"] is not None:
+            raise Stopped(path)
+        write_note(files, path, note)
+
+    with patch.object(Files, "write_note", interrupted):
+        yield

@@ -4,9 +4,10 @@ from datetime import date, datetime
 
 import pytest
 
+from cartcast.operators.features import ITEM
 from cartcast.plans.day import PredictionDay
 from cartcast.plans.ingest import CatalogDeliveries, EventStore
-from cartcast.plans.maintenance import StoredItemFeatures, StoredRollup, roll_candidates, update_catalog
+from cartcast.plans.maintenance import StoredCatalog, StoredRollup, StoredShop, restate_items, roll_candidates
 from cartcast.sources.versioned import VersionedTable
 from tests.faults import Stopped, stop_after_writing
 from tests.shop import AS_OF, by_key, data_files, frame, line, rows_of
@@ -33,11 +34,12 @@ def test_a_file_that_broke_off_is_completed_by_its_second_delivery(spark, folder
 
 def test_a_merge_leaves_other_dates_alone_and_survives_a_stop(spark, tiny, folder):
     rollup = StoredRollup(folder)
-    rollup.merge(tiny.log, frame(spark, FIRST, "log_lines"))
+    rollup.add_log(tiny)
+    rollup.add_deliveries(frame(spark, FIRST, "log_lines"))
     with pytest.raises(Stopped), stop_after_writing("rollup/version=2"):
-        rollup.merge(tiny.log, frame(spark, SECOND, "log_lines"))
+        rollup.add_deliveries(frame(spark, SECOND, "log_lines"))
     for _ in range(2):
-        rollup.merge(tiny.log, frame(spark, SECOND, "log_lines"))
+        rollup.add_deliveries(frame(spark, SECOND, "log_lines"))
     assert rollup.table.versions() == [0, 1, 2]
     assert rollup.table.partitions(2) == ["event_date=2014-12-15", "event_date=2014-12-19"]
     assert rows_of(rollup.outcomes().where("outcome <> 'kept'"), "user_id", "cnt", "last_ts", "outcome") == [
@@ -49,17 +51,22 @@ def test_a_merge_leaves_other_dates_alone_and_survives_a_stop(spark, tiny, folde
 
 def test_a_delivery_of_bad_lines_only_changes_no_count(spark, tiny, folder):
     rollup = StoredRollup(folder)
-    rollup.merge(tiny.log, frame(spark, FIRST[2:], "log_lines"))
+    rollup.add_log(tiny)
+    rollup.add_deliveries(frame(spark, FIRST[2:], "log_lines"))
     assert rows_of(rollup.outcomes().groupBy("outcome").sum("cnt")) == [("kept", 18)]
 
 
 def test_restating_touches_only_items_that_gain_an_event_before_the_day(spark, tiny, folder):
-    items = StoredItemFeatures(folder, PredictionDay(tiny, AS_OF))
-    totals = ("item_id", "old_total", "i_total")
-    assert rows_of(items.restate(frame(spark, FIRST, "log_lines")), *totals) == [(102, 10, 12)]
-    assert rows_of(items.restate(frame(spark, SECOND, "log_lines")), *totals) == [(102, 12, 14)]
-    assert rows_of(items.restate(frame(spark, SECOND, "log_lines")), *totals) == []
-    assert rows_of(items.table.read(), "item_id", "i_total") == [(101, 5), (102, 14), (201, 3)]
+    shop = StoredShop(folder)
+    shop.take_in(tiny)
+
+    def restate(lines):
+        return rows_of(restate_items(shop, frame(spark, lines, "log_lines"), AS_OF), "item_id", "old_total", "i_total")
+
+    assert [restate(lines) for lines in (FIRST, SECOND, SECOND)] == [[(102, 10, 12)], [(102, 12, 14)], []]
+    restated = data_files(folder.path(f"as_of={AS_OF}/item_features"))
+    assert rows_of(shop.features(AS_OF).tables(["i_total"])[ITEM]) == [(101, 5), (102, 14), (201, 3)]
+    assert restated == data_files(folder.path(f"as_of={AS_OF}/item_features"))
 
 
 def test_loading_a_catalogue_file_again_replaces_only_that_file(spark, folder):
@@ -72,13 +79,16 @@ def test_loading_a_catalogue_file_again_replaces_only_that_file(spark, folder):
 def test_a_catalogue_update_is_all_or_nothing_and_repeatable(spark, tiny, folder):
     def update(*texts):
         lines = frame(spark, [("u", number, text) for number, text in enumerate(texts)], "catalog_lines")
-        return update_catalog(folder, tiny.catalog, lines)
+        catalog = StoredCatalog(folder)
+        catalog.start(tiny)
+        catalog.update(lines)
+        return catalog.table.newest()
 
     texts = ("102\tc\t11", "500\td\t50", "500\td\t50", "101\tgarbled")
     updated = rows_of(update(*texts))
     assert [row for row in updated if row[-1] != "kept"] == [(102, "c", 11, "replaced"), *[(500, "d", 50, "added")] * 2]
     assert [row[0] for row in updated if row[-1] == "kept"] == [None, 101, 201, 401]
-    with pytest.raises(Stopped), stop_after_writing("catalog/version=2"):
+    with pytest.raises(Stopped), stop_after_writing("catalog/version=3"):
         update("101\te\t12")
     assert rows_of(VersionedTable(folder.child("catalog")).newest()) == updated
     assert [row[:3] for row in rows_of(update(*texts))] == [row[:3] for row in updated]

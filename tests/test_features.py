@@ -11,7 +11,7 @@ from cartcast.operators import families, features, rollups
 from cartcast.operators.candidates import candidate_pairs, candidate_user_categories
 from cartcast.operators.events import IDS, PAIR, USER_CATEGORY, invalid_rows, log_activity, normalize_events
 from cartcast.operators.matrix import feature_matrix, feature_tables, feature_vectors
-from cartcast.operators.ranks import RANK_FEATURES, user_item_ranks
+from cartcast.operators.ranks import decayed_pair_scores, rank_features, user_item_ranks
 from cartcast.operators.scope import CatalogScope
 from tests.shop import AS_OF, CATALOG, LOG, VALID_LOG, by_key, event, frame, rows_of
 
@@ -97,9 +97,20 @@ def test_a_ladder_is_zero_filled_but_null_without_recent_events(activity):
     assert [idle[name] for name in names] == [None, None, None, None, 1]
 
 
-def test_a_fractional_coefficient_falls_back_to_doubles(activity):
-    users = by_key(features.per_user(activity, AS_OF, families.decayed("x_", AS_OF, Decay(6, 0.5))), "user_id")
-    assert users[4]["x_view"] == pytest.approx(1 / 4)
+@pytest.mark.parametrize("decay", [Decay(6, 0.5), Decay(30, 1), Decay(12, 0.37)], ids=str)
+def test_long_windows_and_fractional_coefficients_are_summed_in_whole_ticks(activity, decay):
+    weights = [1 / (1 + Fraction(str(decay.coefficient)) * age) for age in (11, 10, 6, 1) if age <= decay.days]
+    ticks = by_key(decayed_pair_scores(activity, AS_OF, decay), *PAIR)[1, 101]["total_ticks"]
+    assert Fraction(ticks) == sum(weights) * decay.scale
+    ladder = families.decay_ladder("x_", AS_OF, decay).only(["x_d1_view", "x_d4_cart_share"])
+    at_one, at_four = (1 / (1 + decay.coefficient * age) for age in (1, 4))
+    wanted = {"user_id": 1, "x_d1_view": 3 * at_one, "x_d4_cart_share": at_four / (3 * at_one + 3 * at_four)}
+    assert by_key(features.per_user(activity, AS_OF, ladder), "user_id")[1] == pytest.approx(wanted, rel=1e-14)
+
+
+def test_a_decay_that_cannot_be_summed_exactly_is_refused():
+    with pytest.raises(ValueError, match="exactly"):
+        Decay(200, 1)
 
 
 def test_recency_is_in_hours_to_midnight(activity, matrix):
@@ -127,7 +138,7 @@ def test_views_before_the_first_buy_exclude_its_hour(log, scope):
 
 
 def test_ranks_count_unlisted_items_and_tie_on_equal_fractions(activity):
-    ranks = rows_of(user_item_ranks(activity, AS_OF).where("user_id = 1"), "item_id", *RANK_FEATURES)
+    ranks = rows_of(user_item_ranks(activity, AS_OF).where("user_id = 1"), "item_id", *rank_features())
     assert ranks == [(101, 2.5, None), (102, 2.5, 1), (301, 1, None)]
 
 

@@ -1,18 +1,24 @@
 """Fitted models, measured on rows that they have not seen or against brute force."""
 
+from itertools import filterfalse, islice
+from unittest.mock import PropertyMock, patch
+
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.regression import RandomForestRegressor
 
 from cartcast.learning import calibration, nearest, outside, segments, tastes, training
 from cartcast.learning.examples import MISSING, examples, read_trees
 from cartcast.operators.events import PAIR
 from cartcast.operators.scoring import ensemble_mean
-from cartcast.queries import learning
+from cartcast.operators.selection import NothingSelected
+from cartcast.queries import learning, prediction_day
 from cartcast.sources.models import Ensemble, Model
+from cartcast.sources.text import write_pairs
 from tests.compare import expected
-from tests.shop import frame, rows_of
+from tests.shop import frame, result_pairs, rows_of
 
 MANIFEST = ("ui_cart", "ui_cart_hours", "u_view", "i_view", "c_view", "uc_view")
 LABELLED = "user_id BIGINT, item_id BIGINT, features ARRAY<FLOAT>, label INT"
@@ -67,6 +73,32 @@ def test_a_model_trained_on_the_day_before_beats_chance_on_the_shop(spark, mediu
     assert area_under_curve(scored.probability, scored.label) > 0.6
 
 
+def test_with_enough_purchases_the_model_clearly_beats_decayed_activity(spark, large_data):
+    scored = learning.train_purchase_model(spark, large_data).toPandas()
+    scored = scored.merge(expected(large_data, "user_item_count_features").select([*PAIR, "ui_d10_total"]).to_pandas())
+    assert area_under_curve(scored.probability, scored.label) >= area_under_curve(scored.ui_d10_total, scored.label) + 0.05
+    earlier = prediction_day(spark, large_data).previous()
+    rate = earlier.candidates().join(earlier.bought(), PAIR).count() / earlier.candidates().count()
+    assert rate / 2 <= scored.probability.mean() <= 2 * rate and scored.probability.between(0, 1, "neither").all()
+
+
+def test_a_model_depends_on_its_own_seed_and_not_on_the_cluster(spark):
+    def trained(cores, **settings):
+        with patch.object(SparkContext, "defaultParallelism", PropertyMock(return_value=cores)):
+            return training.train_ensemble(day.repartition(cores), MANIFEST, depth=3, **settings)[0].models
+
+    day = made_up_day(spark, 1, 21_000)
+    both, second = trained(4, models=2, seed=5), trained(2, models=1, seed=6)
+    assert both[0] != both[1] == second[0]
+
+
+def test_retraining_that_selects_nothing_leaves_the_earlier_result(spark, tiny, folder):
+    write_pairs(frame(spark, [(1, 2)], "user_id BIGINT, item_id BIGINT"), [folder.root])
+    with pytest.raises(NothingSelected):
+        learning.retrain_cascade(spark, tiny.folder, output=folder.root)
+    assert result_pairs(folder.root) == ["1\t2"] and folder.load("training_matrix").count() == 5
+
+
 def test_a_retrained_cascade_selects_likelier_buyers(spark, medium_data):
     labels = expected(medium_data, "day_labels").to_pandas()
     selected = learning.retrain_cascade(spark, medium_data).toPandas().merge(labels, how="left")
@@ -137,7 +169,7 @@ def test_segments_are_tight_and_users_lie_nearest_their_own_centre(spark, medium
     assert own.sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_the_pruned_search_proposes_exactly_the_best_untouched_items(spark):
+def test_a_search_of_all_clusters_proposes_exactly_the_best_untouched_items(spark):
     dice = np.random.default_rng(6)
     users = dice.normal(size=(150, 3)).astype(np.float32)
     items = (dice.normal(size=(120, 3)) * dice.pareto(2, size=(120, 1))).astype(np.float32)
@@ -154,10 +186,36 @@ def test_the_pruned_search_proposes_exactly_the_best_untouched_items(spark):
         for user in range(150)
         for place, item in enumerate([item for item in ranking[user] if not seen[user, item]][:4], start=1)
     ]
-    proposed = nearest.propose_items(learned, touched, limit=4, block_items=12)
+    proposed = nearest.propose_items(learned, touched, limit=4, probes=11)
     assert rows_of(proposed, "user_id", "place", "item_id") == wanted
 
 
+def test_on_flat_norms_users_search_few_items_and_find_most_of_the_best(spark):
+    points = np.random.default_rng(7).normal(size=(10_200, 6))
+    users, items = np.split((points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32), [200])
+    learned = tastes.Tastes(
+        frame(spark, list(enumerate(users)), "user_id BIGINT, taste ARRAY<FLOAT>"),
+        frame(spark, list(enumerate(items)), "item_id BIGINT, taste ARRAY<FLOAT>"),
+    )
+    clustered, centres = nearest.cluster_items(learned.items)
+    assert nearest.visits(learned.users, centres, range(8)).join(clustered, "cluster").count() < 0.1 * 200 * 10_000
+    best = {(user, item) for user, own in enumerate(np.argsort(-users @ items.T)[:, :10].tolist()) for item in own}
+    proposed = nearest.propose_items(learned, frame(spark, [], "user_id BIGINT, item_id BIGINT"))
+    assert len(best & set(rows_of(proposed, *PAIR))) > 0.95 * len(best)
+
+
+def test_proposals_hit_like_the_most_popular_items_and_are_far_more_varied(spark, large_data):
+    touched = expected(large_data, "item_history", "SELECT DISTINCT user_id, item_id FROM stated").to_pandas()
+    on_the_day = "SELECT DISTINCT user_id, item_id FROM stated WHERE event_date = '2014-12-19'"
+    next_day = expected(large_data, "logged_events", on_the_day).to_pandas()
+    popular = touched.item_id.value_counts().sort_index().sort_values(ascending=False, kind="stable").index.tolist()
+    untouched = ((user, filterfalse(set(own).__contains__, popular)) for user, own in touched.groupby("user_id").item_id)
+    baseline = pd.DataFrame([(user, item) for user, items in untouched for item in islice(items, 10)], columns=PAIR)
+    proposed = learning.latent_item_candidates(spark, large_data).toPandas()
+    assert 2 * len(proposed.merge(next_day)) >= len(baseline.merge(next_day)) >= 100
+    assert proposed.item_id.nunique() >= 2 * baseline.item_id.nunique()
+
+
 def test_every_user_gets_ten_untouched_items_and_lists_differ(spark, small_data):
     touched = expected(small_data, "item_history", "SELECT DISTINCT user_id, item_id FROM stated").to_pandas()
     proposed = learning.latent_item_candidates(spark, small_data).toPandas()

@@ -7,11 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cartcast.functions.trees import Split, batch_tree
+from cartcast.functions.trees import FlatTree, Split, all_splits_at_once, batch_tree, branches
 from cartcast.learning.importing import xgboost_ensemble
 from cartcast.operators.scoring import model_predictions
+from cartcast.queries.selection import explain_selected_pairs
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import load_ensemble, save_ensemble
+from tests.compare import assert_same_table, expected
 from tests.shop import MODELS, NODES, frame, rows_of, write_inputs
 
 VALUES = st.sampled_from([0.0, float(np.float32(0.1)), 1.0, 2.5])
@@ -36,8 +38,9 @@ def walk(tree, row):
     st.lists(st.tuples(*[VALUES | st.just(math.nan)] * 3), min_size=1, max_size=20),
 )
 def test_batches_reach_the_same_leaves_as_a_walk(tree, rows):
-    leaves = np.broadcast_to(batch_tree(tree)(np.array(rows, np.float32).T), len(rows))
-    assert leaves.tolist() == [walk(tree, row) for row in rows]
+    for routine in all_splits_at_once(tree), FlatTree.of(tree).leaf_values:
+        leaves = np.broadcast_to(routine(np.array(rows, np.float32).T), len(rows))
+        assert leaves.tolist() == [walk(tree, row) for row in rows]
 
 
 def test_a_tree_may_have_more_leaves_than_a_byte_can_number():
@@ -49,7 +52,8 @@ def test_a_tree_may_have_more_leaves_than_a_byte_can_number():
         return Split(0, float(middle), below, search(middle, high), below)
 
     column = np.arange(700, dtype=np.float32)
-    assert batch_tree(search(0, 700))([column]).tolist() == column.tolist()
+    for prepare in all_splits_at_once, batch_tree:
+        assert prepare(search(0, 700))([column]).tolist() == column.tolist()
 
 
 def test_a_value_on_the_split_is_not_below_it_and_null_is_not_zero(spark, tiny):
@@ -59,6 +63,33 @@ def test_a_value_on_the_split_is_not_below_it_and_null_is_not_zero(spark, tiny):
     assert scores == [(2, 1, 1.5), (2, 2, 3.0), (2, 3, 1.5), (2, 4, 3.0)]
 
 
+def test_explanations_credit_each_split_with_the_change_in_the_mean_leaf(spark, small_data):
+    ensemble, candidates = load_ensemble(Inputs(spark, small_data), range(50)), expected(small_data, "feature_vectors")
+    rows = np.array(candidates["features"].to_pylist(), float)
+    credits, baseline = np.zeros(rows.shape), np.mean([model.base_score for model in ensemble.models.values()])
+
+    def credit(node, here, leaves):
+        if isinstance(node, Split):
+            values = rows[:, node.slot]
+            taken = np.select([np.isnan(values), values < node.value], [id(node.missing), id(node.yes)], id(node.no))
+            for child in branches(node):
+                if (there := here & (taken == id(child))).any():
+                    credits[there, node.slot] += (leaves[there].mean() - leaves[here].mean()) / 50
+                    credit(child, there, leaves)
+
+    for tree in (tree for model in ensemble.models.values() for tree in model.trees):
+        leaves = np.array([walk(tree, row) for row in rows])
+        baseline += leaves.mean() / 50
+        credit(tree, np.ones(len(rows), bool), leaves)
+
+    explained = explain_selected_pairs(spark, small_data).toArrow()
+    assert_same_table(explained.select(range(3)), expected(small_data, "select_pairs_cascade").select(range(3)))
+    wanted = {(row["user_id"], row["item_id"]): own for row, own in zip(candidates.to_pylist(), credits)}
+    for row in explained.to_pylist():
+        np.testing.assert_allclose(row["contributions"], wanted[row["user_id"], row["item_id"]], rtol=0, atol=1e-12)
+        assert (row["baseline"], row["score"]) == pytest.approx((baseline, baseline + sum(row["contributions"])), 1e-12)
+
+
 def test_saved_models_load_unchanged(spark, small_data, folder):
     supplied = load_ensemble(Inputs(spark, small_data))
     save_ensemble(folder, supplied)

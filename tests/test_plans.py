@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from cartcast.analysis.shortlists import top_items_per_user
 from cartcast.operators.blending import blend
-from cartcast.operators.features import FEATURES
+from cartcast.operators.features import CATEGORY, FEATURES
 from cartcast.operators.joins import BROADCAST_ROWS_SETTING, fits_broadcast, lookup
 from cartcast.operators.ordered import number_rows
+from cartcast.plans.feature_store import FeatureStore, LogSource
 from cartcast.queries import prediction_day
 from tests.shop import rows_of
 
@@ -41,7 +42,18 @@ def test_features_stay_in_the_jvm_and_join_on_keys_only(day):
 
 
 def test_grains_outside_the_manifest_are_not_computed(day):
-    assert plan(day.vectors(["ui_view", "ui_buy_hours"])).count("behavior_log") == 1
+    scans = [step for step in plan(day.vectors(["ui_view", "ui_buy_hours"])).splitlines() if "FileScan" in step]
+    assert sum("item_catalog" not in scan for scan in scans) == 1
+
+
+def test_the_matrix_does_not_move_by_category_while_that_table_fits(day, folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store, names = FeatureStore(folder, day.as_of, LogSource(day.inputs)), CATEGORY.features[:39]
+    by_category, categories = r"Exchange hashpartitioning\(category_id#\d+L, \d", store.tables(names)[CATEGORY].count()
+    configure({BROADCAST_ROWS_SETTING: str(10 * categories)})
+    assert not re.search(by_category, plan(store.vectors(names)))
+    configure({BROADCAST_ROWS_SETTING: str(10 * categories - 1)})
+    assert re.search(by_category, plan(store.vectors(names)))
 
 
 def test_a_large_log_is_read_once_and_nothing_is_broadcast(day, as_if_large):
@@ -55,6 +67,13 @@ def test_only_tables_within_the_row_limit_may_be_broadcast(spark, configure):
     assert fits_broadcast(spark.range(100)) and not fits_broadcast(spark.range(101))
 
 
+def test_a_small_file_of_many_rows_is_not_broadcast(spark, configure, tmp_path):
+    configure({BROADCAST_ROWS_SETTING: "100000"})
+    spark.range(1_000_000, numPartitions=1).selectExpr("id DIV 100000 AS id").write.parquet(str(tmp_path / "ids"))
+    assert sum(file.stat().st_size for file in (tmp_path / "ids").iterdir()) < 100_000
+    assert not fits_broadcast(spark.read.parquet(str(tmp_path / "ids")))
+
+
 def test_top_lists_are_trimmed_before_the_shuffle(day):
     assert re.search(r"WindowGroupLimit.*Partial", plan(top_items_per_user(blend(day.inputs.predictions))))
 

@@ -12,13 +12,21 @@ from cartcast.operators.selection import NothingSelected
 from cartcast.plans import backfill
 from cartcast.plans.day import PredictionDay
 from cartcast.plans.feature_store import FeatureStore, LogSource
-from cartcast.plans.nightly import Cascade, CascadeStages, SingleModel, select_pairs, select_with_one_model
-from cartcast.plans.shards import ShardRollups
+from cartcast.plans.maintenance import StoredRollup
+from cartcast.plans.nightly import (
+    Cascade,
+    CascadeStages,
+    SingleModel,
+    read_predictions,
+    select_pairs,
+    select_with_one_model,
+)
+from cartcast.plans.shards import ShardRollups, ShardSource
 from cartcast.queries.features import export_training_matrix
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import load_ensemble
 from tests.compare import assert_same_table, expected
-from tests.faults import Stopped, stop_after_writing
+from tests.faults import Stopped, stop_after_writing, stop_in_rewriting
 from tests.shop import AS_OF, LOG, add_file, data_files, event, result_pairs, rows_of, write_inputs
 
 CASCADE = Cascade(prefilter=[0], models=range(3), gate=1.25, budget=2)
@@ -28,14 +36,14 @@ def test_a_stopped_nightly_run_resumes_after_its_last_finished_stage(tiny, folde
     result = tmp_path / "result"
     with pytest.raises(Stopped), stop_after_writing("survivors"):
         select_pairs(tiny, folder, [result], AS_OF, CASCADE)
-    assert not result.exists() and not folder.child("features").has("predictions")
-    finished = data_files(folder.root) - data_files(folder.path("features/survivors"))
+    assert not result.exists() and not folder.child(f"as_of={AS_OF}").has("predictions")
+    finished = data_files(folder.root) - data_files(folder.path(f"as_of={AS_OF}/survivors"))
 
     selected = select_pairs(tiny, folder, [result], AS_OF, CASCADE)
     assert rows_of(selected) == [(1, 101, 2.25, 1.75), (5, 102, 2.25, 1.75)]
     assert result_pairs(result) == ["1\t101", "5\t102"]
     assert finished < data_files(folder.root)
-    assert folder.load("invalid_rows").count() == 9
+    assert StoredRollup(folder).invalid_rows().count() == 9
 
 
 def test_stages_built_from_other_input_are_not_reused(tiny, folder, tmp_path):
@@ -53,7 +61,7 @@ def test_a_run_without_survivors_fails_before_writing(tiny, folder, tmp_path):
 
 def test_a_restart_keeps_finished_feature_tables_and_later_jobs_need_no_log(tiny, folder, tmp_path):
     models = load_ensemble(tiny)
-    with pytest.raises(Stopped), stop_after_writing("user_features"):
+    with pytest.raises(Stopped), stop_after_writing("user_features/version=1"):
         FeatureStore(folder, AS_OF, LogSource(tiny)).build(models.manifest)
     kept = data_files(folder.path("user_item_features"))
     FeatureStore(folder, AS_OF, LogSource(tiny)).build(models.manifest)
@@ -81,6 +89,21 @@ def test_scoring_one_model_at_a_time_equals_scoring_all(tiny, folder):
     assert rows_of(stricter.rescore(1), "model_no", "user_id") == [(1, 1), (1, 5)]
 
 
+def test_a_stopped_rescore_followed_by_new_survivors_leaves_nothing_stale_readable(spark, tiny, folder):
+    stages = CascadeStages(FeatureStore(folder, AS_OF, LogSource(tiny)), load_ensemble(tiny), CASCADE)
+    stages.predictions()
+    with pytest.raises(Stopped), stop_in_rewriting("predictions"):
+        stages.rescore(1)
+    stricter = CascadeStages(stages.features, stages.ensemble, Cascade([0], range(3), gate=1.75))
+    assert rows_of(stricter.rescore(1), "model_no", "user_id") == [(1, 1), (1, 5)]
+    assert not folder.has("predictions")
+    with pytest.raises(ValueError, match="other survivors"):
+        read_predictions(spark, folder.path("predictions"))
+    for model in (0, 2):
+        stricter.rescore(model)
+    assert folder.has("predictions") and read_predictions(spark, folder.path("predictions")).count() == 6
+
+
 def test_rerunning_a_shard_replaces_only_its_output(spark, tiny, folder, tmp_path):
     shards = ShardRollups(folder)
     shards.load(tiny, AS_OF)
@@ -95,8 +118,40 @@ def test_rerunning_a_shard_replaces_only_its_output(spark, tiny, folder, tmp_pat
     assert rows_of(shards.merged("user"), *unsharded.columns) == rows_of(unsharded)
     assert rows_of(shards.candidate_pairs()) == rows_of(corrected.candidates())
     assert rows_of(shards.candidate_user_categories()) == [(1, 10), (2, 10), (2, 20), (3, 20)]
-    with pytest.raises(ValueError, match="loaded for 2014-12-19"):
-        shards.load(tiny, date(2014, 12, 18), shard=0)
+
+
+def merged_candidates(shards, inputs, as_of):
+    store = FeatureStore(shards.folder.child("features"), as_of, ShardSource(shards, inputs))
+    return rows_of(store.candidates())
+
+
+def test_a_merge_needs_every_shard_and_their_catalogue(spark, tiny, folder, tmp_path):
+    inputs = Inputs(spark, write_inputs(tmp_path / "two", behavior_log=[(*row[:-1], row[-1] % 2) for row in LOG]))
+    shards = ShardRollups(folder)
+    shards.load(inputs, AS_OF, shard=1)
+    with pytest.raises(ValueError, match=r"shards \[0\]"):
+        merged_candidates(shards, inputs, AS_OF)
+    shards.load(inputs, AS_OF, shard=0)
+    assert merged_candidates(shards, inputs, AS_OF) == rows_of(PredictionDay(tiny, AS_OF).candidates())
+    with pytest.raises(ValueError, match=r"shards \[2\]"):
+        shards.require_all(inputs, AS_OF, range(3))
+    add_file(inputs.folder, "item_catalog", [(301, None, 30)])
+    with pytest.raises(ValueError, match=r"shards \[0, 1\]"):
+        merged_candidates(shards, inputs, AS_OF)
+
+
+def test_a_stopped_shard_followed_by_another_day_never_mixes_the_two(tiny, folder):
+    shards, other_day = ShardRollups(folder), date(2014, 12, 18)
+    shards.load(tiny, AS_OF)
+    with pytest.raises(Stopped), stop_in_rewriting("user"):
+        shards.load(tiny, AS_OF, shard=2)
+    with pytest.raises(ValueError, match=r"shards \[2\]"):
+        merged_candidates(shards, tiny, AS_OF)
+    shards.load(tiny, other_day, shard=2)
+    with pytest.raises(ValueError, match=r"shards \[0, 1, 3, 4\]"):
+        merged_candidates(shards, tiny, other_day)
+    with pytest.raises(FileNotFoundError):
+        shards.merged("user")
 
 
 def test_a_backfill_skips_finished_days_and_redoes_only_those_asked_for(tiny, folder):

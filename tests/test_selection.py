@@ -9,6 +9,7 @@ import pytest
 from cartcast.operators.blending import blend, stack_predictions
 from cartcast.operators.selection import Grid, NothingSelected, best_threshold, threshold_curve
 from cartcast.plans.nightly import Cascade, blend_and_select
+from cartcast.sources.text import write_pairs
 from tests.shop import frame, result_pairs, rows_of
 
 
@@ -52,6 +53,14 @@ def test_the_result_replaces_an_earlier_one_and_nothing_else(spark, tmp_path):
     assert (destinations[0] / "notes.txt").read_text() == "not ours"
 
 
+def test_a_failed_write_leaves_the_earlier_result(spark, tmp_path):
+    write_pairs(scored(spark, [1.0]), [tmp_path])
+    failing = spark.range(2).selectExpr("id AS user_id", "if(id = 0, id, raise_error('task lost')) AS item_id")
+    with pytest.raises(Exception, match="task lost"):
+        write_pairs(failing, [tmp_path])
+    assert result_pairs(tmp_path) == ["1\t0"]
+
+
 def test_nothing_is_written_without_all_models_or_without_a_selection(spark, tmp_path):
     with pytest.raises(ValueError, match=r"models \[1\]"):
         blend_and_select({0: scored(spark, [9.0])}, [tmp_path], Cascade(models=range(2)))

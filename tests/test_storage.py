@@ -57,6 +57,15 @@ def test_upserts_replace_whole_keys_across_compactions_and_replays(spark, folder
     assert table.superseded() == [folder.path(f"version={version}") for version in range(4)]
 
 
+def test_only_versions_written_in_this_run_are_retired_and_a_replay_still_works(spark, folder):
+    KeyedTable(folder.child("table"), ["key"]).upsert(frame(spark, [(0, "earlier run")], SCHEMA), 0)
+    table = KeyedTable(folder.child("table"), ["key"], compact_every=2)
+    for version in (1, 2, 3, 4, 4):
+        table.upsert(frame(spark, [(version, "this run")], SCHEMA), version)
+        table.retire()
+    assert table.versions() == [0, 2, 3, 4] and rows_of(table.read(), "key") == [(key,) for key in range(5)]
+
+
 def test_a_partition_is_read_from_the_last_version_that_wrote_it(spark, folder):
     table = PartitionedTable(folder)
     table.write(0, frame(spark, [(1, "a"), (2, "b")], SCHEMA), "key")

@@ -8,10 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartcast.cli import main
+from cartcast.operators.joins import BROADCAST_ROWS_SETTING
 from cartcast.operators.scope import CatalogScope
 from cartcast.queries.streams import DAY_AFTER_DELIVERIES
 from cartcast.sources.inputs import SCHEMAS, Inputs
 from cartcast.sources.models import load_ensemble
+from cartcast.sources.versioned import KeyedTable
 from cartcast.streaming import blending, conversions, counts, deliveries, sessions
 from tests.compare import assert_same_table, expected
 from tests.faults import stop_after_writing
@@ -58,7 +61,7 @@ JOBS = {
         "log_lines",
         "rollup/version=2",
         lambda rows, inputs, folder: deliveries.rescore_candidates(
-            inputs.log, rows, CatalogScope(inputs.catalog), load_ensemble(inputs, [50]), DAY_AFTER_DELIVERIES, folder
+            inputs, rows, load_ensemble(inputs, [50]), DAY_AFTER_DELIVERIES, folder
         ),
     ),
 }
@@ -82,6 +85,24 @@ def test_shuffled_arrivals_and_a_replayed_batch_change_nothing(spark, small_data
     assert_same_table(job().catch_up().toArrow(), expected(small_data, name))
 
 
+@pytest.mark.parametrize("name", ["stream_item_daily_counts", "stream_candidate_state"])
+def test_a_stream_resumes_after_the_catalogue_outgrows_the_broadcast(spark, tiny, folder, configure, name):
+    for user, limit in enumerate(["100", "1", "100"], start=7):
+        configure({BROADCAST_ROWS_SETTING: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+        add_file(tiny.folder, "behavior_log", [event(own, 102, 1, 10, "2014-12-18 10") for own in (1, user)])
+        result = JOBS[name][2](tiny.stream("behavior_log"), tiny, folder).catch_up()
+    assert_same_table(result.toArrow(), expected(tiny.folder, name))
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_that_rewrite_only_their_days(spark, tiny, folder):
+    add_file(tiny.folder, "behavior_log", [event(1, 1, 1, 1, "2014-12-15 10")])
+    os.utime(f"{tiny.folder}/behavior_log.parquet/part-0000.parquet", (0, 1_000_000_000))
+    main(f"stream --name sessions --input {tiny.folder} --output {folder.root} --files-per-batch 1".split(), spark)
+    table = KeyedTable(folder.child("table"), ["user_id", "day"])
+    assert table.versions() == [0, 1]
+    assert rows_of(table.newest(), "user_id", "start_ts", "end_ts") == [(1, at(15, 8), at(15, 10))]
+
+
 def at(day, hour):
     return datetime(2014, 12, day, hour)
 

@@ -1,10 +1,12 @@
 """Reading tab-separated files. All broken lines here are made up for the tests."""
 
+import os
 import random
 import re
 from datetime import datetime
 
 from cartcast.operators.events import normalize_events
+from cartcast.plans.maintenance import StoredShop
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.text import parse_catalog_lines, parse_log_lines
 from tests.shop import CATALOG, VALID_LOG, frame, line, rows_of
@@ -69,7 +71,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, configu
     for name, texts in files.items():
         (tmp_path / "log_lines" / name).write_text("\n".join(texts) + "\n")
     wanted = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, start=1)]
-    assert rows_of(Inputs(spark, tmp_path).table("log_lines")) == wanted
+    assert rows_of(Inputs(spark, tmp_path).table("log_lines").drop("closed_at")) == wanted
 
 
 def test_shards_and_catalogue_read_the_same_as_their_tables(spark, tmp_path):
@@ -82,3 +84,21 @@ def test_shards_and_catalogue_read_the_same_as_their_tables(spark, tmp_path):
     inputs = Inputs(spark, tmp_path)
     assert rows_of(normalize_events(inputs.log)) == rows_of(normalize_events(frame(spark, VALID_LOG, "behavior_log")))
     assert rows_of(inputs.catalog) == rows_of(frame(spark, CATALOG, "item_catalog"))
+
+
+def test_bad_lines_are_set_aside_whole_and_late_ones_are_counted(spark, folder, tmp_path):
+    bad_id = line("x", 2, 3, "", 4, "2014-12-20 10")
+    files = {"behavior_log": [GOOD, GOOD + "\textra", bad_id, bad_id], "item_catalog": ["2\t\t4", "2,4"], "log_lines": [GOOD]}
+    for name, texts in files.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part [1].txt").write_text("\n".join(texts))
+    os.utime(tmp_path / "log_lines" / "part [1].txt", (0, datetime(2014, 12, 23).timestamp()))
+    inputs, shop = Inputs(spark, tmp_path), StoredShop(folder)
+    shop.take_in(inputs)
+    shop.rollup.add_deliveries(inputs.table("log_lines"))
+    assert rows_of(shop.rollup.invalid_rows(), "reason", "file_name", "line_text", "copies") == [
+        ("bad_fields", "part [1].txt", GOOD + "\textra", 1),
+        ("missing_id", "part [1].txt", bad_id, 2),
+    ]
+    assert rows_of(folder.load("invalid_listings")) == [("part [1].txt", "2,4", "bad_fields")]
+    assert rows_of(shop.rollup.deliveries.ledger(), "late_lines") == [(1,)]
