@@ -68,7 +68,8 @@ def remove_boilerplate(
     Every row is a page of its site, even a repeated one or one with a null or empty text; those have no lines and are
     unchanged. So are pages whose site is null. Texts of any length are handled whole, and no pages give no rows.
     """
-    keyed = pages.select(F.struct("*").alias("row"), F.col(site_column).alias("site"), digest(text_column).alias("page"))
+    site, page = F.col(site_column).alias("site"), digest(text_column).alias("page")
+    keyed = pages.select(F.struct("*").alias("row"), site, page)
     text, places = F.col("row")[text_column], F.col("places")
     lines = F.split(text, "\n")
     hashed = materialize(keyed.select("site", "page", F.transform(lines, _line_hash).alias("lines")))

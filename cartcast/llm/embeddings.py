@@ -12,7 +12,7 @@ with the square of a label's distinct vectors: labels should be cluster ids or t
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartcast.llm.batches import bounds_of
@@ -50,7 +50,8 @@ def quantise(vectors: pa.Array) -> pa.Array:
     scale = peak(units) / 127
     codes = np.rint(units / scale.repeat(sizes)).astype(np.int8)
     error = length(units - codes * scale.repeat(sizes))
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(bounds, codes), scale, error], ["codes", "scale", "error"])
+    fields = [pa.ListArray.from_arrays(bounds, codes), scale, error]
+    return pa.StructArray.from_arrays(fields, ["codes", "scale", "error"])
 
 
 def _matrix(meeting: pa.Table, column: str) -> np.ndarray:
@@ -91,7 +92,7 @@ def _confirm(meeting: pa.Table, threshold: float) -> pa.Table:
 
 
 def _links(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    def by_meeting(rows: DataFrame):
+    def by_meeting(rows: DataFrame) -> GroupedData:
         # A fixed number of partitions, as meetings take far more work than their bytes suggest to adaptive execution.
         return rows.repartition(shuffle_partitions(rows.sparkSession), *MEETING).groupBy(*MEETING)
 
@@ -102,7 +103,8 @@ def _links(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
         return _confirm(meeting.sort_by("first_id"), threshold)
 
     comparable = ["label", "size"]
-    tiles = distinct.groupBy(*comparable).agg(F.min("node").alias("group"), F.ceil(F.count("*") / tile_rows).alias("tiles"))
+    tile_count = F.ceil(F.count("*") / tile_rows).alias("tiles")
+    tiles = distinct.groupBy(*comparable).agg(F.min("node").alias("group"), tile_count)
     coded = lookup(distinct.select(*comparable, "node", "codes", "scale", "error"), tiles, comparable)
     coded = to_meetings(coded.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles")), F.col("tiles"))
     coded = coded.drop(*comparable, "tiles")

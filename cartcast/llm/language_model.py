@@ -135,7 +135,7 @@ def _train_phase(texts: DataFrame, lexicon: Lexicon, network: LogBilinear, seed:
         if seen:
             yield pa.record_batch({"sums": [(np.append(copy.table, np.float32(1)) * np.float32(seen)).tobytes()]})
 
-    # The copies are added up in a tree, so that neither one task nor the application's own process gets them all.
+    # The copies are added up in a tree, so that no one process gets them all.
     copies = texts.mapInArrow(train, "sums BINARY").rdd.map(lambda row: np.frombuffer(row.sums, np.float32))
     sums = copies.treeAggregate(np.zeros(1), add, add, depth=3)
     shared.unpersist()
@@ -169,7 +169,8 @@ def fit_language_model(
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     """The words above the lowest count that leaves at most ``limit``. N tokens have under sqrt(2N) different counts."""
-    histogram = vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
+    histogram = vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    histogram = histogram.sort_by([("count", "descending")])
     too_rare = histogram["count"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) > limit]
     frequent = vocabulary.where(F.col("count") > int(too_rare.max(initial=0))).toArrow()
     return frequent.sort_by([("count", "descending"), ("word", "ascending")])
@@ -212,8 +213,8 @@ def score_language(
             yield from (_score_stretch(batch[stretch], *tools()) for stretch in stretches(batch["text"]))
 
     texts = documents.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    partial = texts.mapInArrow(score, f"id {id_type}, n_tokens BIGINT, log_counts DOUBLE, lift DOUBLE, rare ARRAY<STRING>")
+    totals = "n_tokens BIGINT, log_counts DOUBLE, lift DOUBLE, rare ARRAY<STRING>"
+    partial = texts.mapInArrow(score, f"id {texts.schema['id'].dataType.simpleString()}, {totals}")
     partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
 
     fetched = lookup(partial.select("row", F.explode("rare").alias("word")), model.vocabulary, ["word"])

@@ -69,7 +69,8 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
             signed[stretch] = signatures(regions, weights[stretch], likeness.coordinates)
         return pa.StructArray.from_arrays([weights, pa.array(map(bytes, signed), pa.binary())], ["weight", "signature"])
 
-    return texts.select("node", digest("text").alias("digest"), sign("text").alias("own")).select("node", "digest", "own.*")
+    described = texts.select("node", digest("text").alias("digest"), sign("text").alias("own"))
+    return described.select("node", "digest", "own.*")
 
 
 def _bucket_members(distinct: DataFrame, likeness: Likeness) -> DataFrame:
@@ -78,7 +79,7 @@ def _bucket_members(distinct: DataFrame, likeness: Likeness) -> DataFrame:
     A text's reach is its number of bucket mates over all bands. In a group of copies the original has the most.
     """
     width = likeness.band_width
-    keys = (F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(likeness.bands))
+    keys = (F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(likeness.bands))
     placed = distinct.select("node", "weight", F.posexplode(F.array(*keys)).alias("band", "group"))
     crowded = materialize(placed.groupBy("group").agg((F.count("*") - 1).alias("mates")).where("mates > 0"))
     members = lookup(placed, crowded, ["group"], small=fits_broadcast(crowded))
@@ -139,7 +140,7 @@ def _shared_regions(regions: np.ndarray, weights: np.ndarray, low: np.ndarray, h
 
 
 def _meetings_across_classes(members: DataFrame, roots: DataFrame, likeness: Likeness) -> DataFrame:
-    """Tile the buckets that hold several classes. The tiles of the largest class come last and do not meet each other."""
+    """Tile the buckets that hold several classes. The largest one's tiles come last and do not meet each other."""
     load = F.greatest(F.col("weight"), F.lit(likeness.tile_shingles // likeness.tile_texts))
     classed = members.where("mates > 1").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     layouts = (
@@ -158,7 +159,7 @@ def _meetings_across_classes(members: DataFrame, roots: DataFrame, likeness: Lik
         "band",
         "node",
         "root",
-        "if(root = main_root, other_tiles + pmod(xxhash64(node), main_tiles), pmod(xxhash64(node), other_tiles)) AS tile",
+        "if(root = main_root, other_tiles + pmod(hash(node), main_tiles), pmod(hash(node), other_tiles)) AS tile",
         "if(root = main_root, other_tiles, other_tiles + main_tiles) AS partners",
     )
     return to_meetings(tiled, F.col("partners")).drop("partners")
@@ -200,7 +201,8 @@ def duplicate_classes(
     roots = connected_components(_links_to_leaders(members, compared, likeness))
     meetings = _meetings_across_classes(members, roots, likeness)
     copies = lookup(signed, distinct.selectExpr("digest", "node AS root"), ["digest"]).select("node", "root")
-    roots = connected_components(roots.union(_links_across_classes(meetings, distinct, compared, likeness)).union(copies))
+    across = _links_across_classes(meetings, distinct, compared, likeness)
+    roots = connected_components(roots.union(across).union(copies))
 
     class_id = F.coalesce("root", "node")
     return lookup(signed.select("node"), roots, ["node"], "left").select(

@@ -29,7 +29,8 @@ ALLOW_LIST = (
     # Numbers, dates and the like.
     r"^[0-9+/_=-]++$",
     # Words, names, paths and identifiers made of words, perhaps with short numbers between their parts.
-    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{3,}+(?![0-9])|[+/_=-]++|(?<![A-Za-z0-9])[A-Za-z]?[0-9]{0,8}+(?![A-Za-z0-9]))++[0-9]{0,4}$",
+    r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{3,}+(?![0-9])|[+/_=-]++"
+    + r"|(?<![A-Za-z0-9])[A-Za-z]?[0-9]{0,8}+(?![A-Za-z0-9]))++[0-9]{0,4}$",
     # UUIDs.
     r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     # Subresource-integrity hashes.

@@ -106,13 +106,14 @@ def write_warc(
     are ignored, and no pages give no records.
     """
     payload = F.coalesce(F.col(payload_column).cast("binary"), F.lit(b""))
-    rows = pages.select(F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url"), payload.alias("payload"))
-    rows = rows.withColumn("digest", F.unhex(F.sha2("payload", 256)))
+    page_id, url = F.col(id_column).cast("long").alias("id"), F.col(url_column).alias("url")
+    rows = pages.select(page_id, url, payload.alias("payload")).withColumn("digest", F.unhex(F.sha2("payload", 256)))
     groups = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
     repeated = groups.agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
     repeated = materialize(repeated.drop("last_id"))
     known = lookup(rows, repeated, ["digest"], "left", small=fits_broadcast(repeated))
-    known.select(_record(fetched_at or datetime.now(UTC), content_type)).write.text(folder, "none", _BLANK_LINE.decode())
+    records = known.select(_record(fetched_at or datetime.now(UTC), content_type))
+    records.write.text(folder, compression="none", lineSep=_BLANK_LINE.decode())
 
 
 def _read(file: str, start: int, end: int) -> bytes:
@@ -229,5 +230,6 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     originals = records.where(~is_revisit).select(F.col("record_id").alias("refers_to"), *columns)
-    revisits = lookup(records.where(is_revisit).drop(*columns), originals.dropDuplicates(["refers_to"]), ["refers_to"], "left")
+    originals = originals.dropDuplicates(["refers_to"])
+    revisits = lookup(records.where(is_revisit).drop(*columns), originals, ["refers_to"], "left")
     return records.where(~is_revisit).unionByName(revisits)

@@ -88,7 +88,7 @@ def test_exactly_the_threshold_links_and_repeats_weigh(spark):
 
 def test_odd_rows_have_defined_classes(spark):
     found = duplicate_classes(with_clashing_columns(table(spark, ODD_DOCUMENTS))).collect()
-    wanted = [(number, 1, number == 1) if number in (1, 2, 3) else (number, number, True) for number, *_ in ODD_DOCUMENTS]
+    wanted = [(n, 1, n == 1) if n in (1, 2, 3) else (n, n, True) for n, *_ in ODD_DOCUMENTS]
     assert Counter(map(tuple, found)) == Counter(wanted)
 
 

@@ -2,7 +2,7 @@ import os
 import random
 import zlib
 from collections import Counter
-from itertools import groupby, pairwise
+from itertools import combinations, groupby, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -91,7 +91,7 @@ def test_the_queue_finds_the_cheapest_of_all_ways_to_cut(seed):
         return sum(window - (end - start) + penalty[end] for start, end in pairwise(cuts))
 
     inner = places[1:-1]
-    ways = ([0, *(at for bit, at in enumerate(inner) if mask >> bit & 1), places[-1]] for mask in range(2 ** len(inner)))
+    ways = ([0, *cuts, places[-1]] for count in range(len(inner) + 1) for cuts in combinations(inner, count))
     fitting = [cuts for cuts in ways if max(np.diff(cuts)) <= window]
     found = best_cuts(places, list(penalty.values()), window)
     assert found in fitting and cost(found) == min(map(cost, fitting))
