@@ -58,7 +58,7 @@ def feature_tables(
 
 
 def with_category_size(tables: FeatureTables, categories: Callable[[], int]) -> FeatureTables:
-    """Mark the category table for broadcast if so many rows of its width fit. The matrix then never moves by category."""
+    """Broadcast the category table if so many rows of its width fit, so that the matrix need not move by category."""
     if CATEGORY in tables and fits_broadcast(tables[CATEGORY], categories()):
         return {**tables, CATEGORY: F.broadcast(tables[CATEGORY])}
     return tables

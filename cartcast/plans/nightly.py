@@ -98,8 +98,8 @@ class CascadeStages:
 
     def scores(self) -> DataFrame:
         """Each survivor's ``scores`` from all models, made in one pass, and their mean as ``score``."""
-        models = self.ensemble.only(self.cascade.models)
-        return self._folder.ensure(SCORES, lambda: score_models(self.survivors(), models, PAIR), None, self._scored_stamp)
+        models, stamp = self.ensemble.only(self.cascade.models), self._scored_stamp
+        return self._folder.ensure(SCORES, lambda: score_models(self.survivors(), models, PAIR), stamp=stamp)
 
     def predictions(self) -> DataFrame:
         """The same as a row per model and survivor, stored with one partition per model."""

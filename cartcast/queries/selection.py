@@ -33,10 +33,10 @@ def advance_nightly_run(spark: SparkSession, data_dir: str, as_of: date = PREDIC
     ensemble = load_ensemble(inputs, Cascade.models)
     shop.take_in(inputs)
 
-    def night(day: date, catalog_lines: DataFrame | None) -> DataFrame:
+    def night(day: date, update: DataFrame | None) -> DataFrame:
         log_lines = inputs.table("log_lines").where(f"closed_at <= {midnight(day)}")
         destinations = [shop.folder.path(f"results/{day}")]
-        selected = nightly.run_night(shop, ensemble, destinations, day, log_lines=log_lines, catalog_lines=catalog_lines)
+        selected = nightly.run_night(shop, ensemble, destinations, day, log_lines=log_lines, catalog_lines=update)
         return selected.selectExpr(f"DATE '{day}' AS as_of", "*")
 
     return night(as_of, None).union(night(as_of + timedelta(1), inputs.table("catalog_lines")))

@@ -97,7 +97,7 @@ class TableFolder:
         self.files.write_note(note, {"stamp": stamp})
 
     def load_partitions(self, name: str, partitions: Iterable[str]) -> DataFrame:
-        """Some ``column=value`` partitions of a table that need not be whole. Their stamps are the caller's to check."""
+        """Some ``column=value`` partitions of a table that need not be whole. The caller checks their stamps."""
         reader = self.spark.read.schema(self.schema(name)).option("basePath", self.path(name))
         return reader.parquet(*(self.path(f"{name}/{partition}") for partition in partitions))
 

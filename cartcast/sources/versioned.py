@@ -78,7 +78,7 @@ class VersionedTable:
         return [self.folder.path(self._name(version)) for version in self.versions(before) if version not in needed]
 
     def retire(self) -> None:
-        """Remove the superseded versions that this very object wrote. Those of earlier runs are their owner's to delete.
+        """Remove the superseded versions that this very object wrote. Those of earlier runs are left alone.
 
         The state before the last change stays, for readers that are under way and for a batch that is replayed.
         """

@@ -76,7 +76,8 @@ def test_a_model_trained_on_the_day_before_beats_chance_on_the_shop(spark, mediu
 def test_with_enough_purchases_the_model_clearly_beats_decayed_activity(spark, large_data):
     scored = learning.train_purchase_model(spark, large_data).toPandas()
     scored = scored.merge(expected(large_data, "user_item_count_features").select([*PAIR, "ui_d10_total"]).to_pandas())
-    assert area_under_curve(scored.probability, scored.label) >= area_under_curve(scored.ui_d10_total, scored.label) + 0.05
+    learnt, plain = (area_under_curve(scores, scored.label) for scores in (scored.probability, scored.ui_d10_total))
+    assert learnt >= plain + 0.05
     earlier = prediction_day(spark, large_data).previous()
     rate = earlier.candidates().join(earlier.bought(), PAIR).count() / earlier.candidates().count()
     assert rate / 2 <= scored.probability.mean() <= 2 * rate and scored.probability.between(0, 1, "neither").all()
@@ -209,7 +210,8 @@ def test_proposals_hit_like_the_most_popular_items_and_are_far_more_varied(spark
     on_the_day = "SELECT DISTINCT user_id, item_id FROM stated WHERE event_date = '2014-12-19'"
     next_day = expected(large_data, "logged_events", on_the_day).to_pandas()
     popular = touched.item_id.value_counts().sort_index().sort_values(ascending=False, kind="stable").index.tolist()
-    untouched = ((user, filterfalse(set(own).__contains__, popular)) for user, own in touched.groupby("user_id").item_id)
+    seen = touched.groupby("user_id").item_id.agg(set)
+    untouched = ((user, filterfalse(own.__contains__, popular)) for user, own in seen.items())
     baseline = pd.DataFrame([(user, item) for user, items in untouched for item in islice(items, 10)], columns=PAIR)
     proposed = learning.latent_item_candidates(spark, large_data).toPandas()
     assert 2 * len(proposed.merge(next_day)) >= len(baseline.merge(next_day)) >= 100

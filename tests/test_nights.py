@@ -69,7 +69,8 @@ def test_the_second_night_reads_no_old_log_file_and_refuses_a_changed_one(tiny,
 
 
 def test_a_one_line_delivery_re_aggregates_only_the_keys_that_it_touches(spark, tiny, folder):
-    names, late = ["u_total", "i_total", "ui_d5_total_rank", "c_d3_view", "uc_view"], event(3, 101, 1, 10, "2014-12-17 10")
+    names = ["u_total", "i_total", "ui_d5_total_rank", "c_d3_view", "uc_view"]
+    late = event(3, 101, 1, 10, "2014-12-17 10")
     shop = StoredShop(folder)
     shop.take_in(tiny)
     features = shop.features(AS_OF)

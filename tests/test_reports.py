@@ -108,7 +108,8 @@ def test_a_cart_is_open_until_a_buy_in_its_hour_or_later(spark, day):
 
 def test_an_audience_is_cut_at_a_hundred_by_score_and_then_user(spark, day):
     rows = [(user, 102, 2 + (user + 1) // 2 / 100) for user in range(151)] + [(1, 999, 5.0)]
-    found = rows_of(shortlists.item_audiences(frame(spark, rows, SCORES), day.scope), "place", "user_id", "audience_size")
+    audience = shortlists.item_audiences(frame(spark, rows, SCORES), day.scope)
+    found = rows_of(audience, "place", "user_id", "audience_size")
     assert len(found) == 100 and found[:2] + found[-1:] == [(1, 149, 150), (2, 150, 150), (100, 52, 150)]
 
 
@@ -117,7 +118,8 @@ def test_nearness_is_the_longest_prefix_shared_with_the_last_usable_place(spark)
     log = events(spark, [event(user, 1, 1, 1, f"2014-12-10 0{hour}", geohash=place) for user, hour, place in seen])
     catalog = frame(spark, [(1, "abcd000", 1), (1, "abcd000", 1), (1, "ab00000", 1), (2, None, 1)], "item_catalog")
     found = places.candidate_geo_proximity(frame(spark, [(1, 1), (1, 2), (2, 1), (3, 1)], PAIRS), log, catalog)
-    assert [row[2:] for row in rows_of(found)] == [("abcdefg", 2, 4), ("abcdefg", 0, None), ("q000000", 2, 0), (None, 2, None)]
+    wanted = [("abcdefg", 2, 4), ("abcdefg", 0, None), ("q000000", 2, 0), (None, 2, None)]
+    assert [row[2:] for row in rows_of(found)] == wanted
 
 
 def test_the_log_s_quality_and_the_catalogue_s_cover(day):
@@ -146,6 +148,7 @@ def test_crawlers_only_view_and_do_so_often(spark, day):
     hours = ["17 22", "17 23", "18 00", "18 00", "18 02"]
     viewed = [(101, hour) for hour in hours[:-1]] + [(999, hours[-1])]
     rows = [event(user, item, 1, 10, f"2014-12-{hour}") for user in (1, 2) for item, hour in viewed]
-    rows += [event(2, 101, 2, 10, "2014-12-01 00"), *[event(user, 999, 1, 10, "2014-12-01 00") for user in [3, 4] * 4 + [4]]]
+    rows += [event(2, 101, 2, 10, "2014-12-01 00")]
+    rows += [event(user, 999, 1, 10, "2014-12-01 00") for user in [3] * 4 + [4] * 5]
     found = audits.crawler_accounts(events(spark, rows), day.scope, AS_OF, min_views=5)
     assert rows_of(found) == [(1, 5, 2, 4, 3, 1), (4, 5, 1, 1, 1, 0)]

@@ -88,7 +88,8 @@ def test_shards_and_catalogue_read_the_same_as_their_tables(spark, tmp_path):
 
 def test_bad_lines_are_set_aside_whole_and_late_ones_are_counted(spark, folder, tmp_path):
     bad_id = line("x", 2, 3, "", 4, "2014-12-20 10")
-    files = {"behavior_log": [GOOD, GOOD + "\textra", bad_id, bad_id], "item_catalog": ["2\t\t4", "2,4"], "log_lines": [GOOD]}
+    log = [GOOD, GOOD + "\textra", bad_id, bad_id]
+    files = {"behavior_log": log, "item_catalog": ["2\t\t4", "2,4"], "log_lines": [GOOD]}
     for name, texts in files.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "part [1].txt").write_text("\n".join(texts))

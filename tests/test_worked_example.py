@@ -74,7 +74,8 @@ def test_first_and_last_times_end_before_the_day(spark, tiny):
 
 def test_sums_shares_and_decayed_counts(spark, tiny):
     category = by_key(features.category_profile(spark, tiny.folder), "category_id")[10]
-    assert values(category, "c_", "view_fav view_cart view_buy fav_cart fav_buy cart_buy total") == [8, 8, 9, 2, 3, 3, 11]
+    sums = values(category, "c_", "view_fav view_cart view_buy fav_cart fav_buy cart_buy total")
+    assert sums == [8, 8, 9, 2, 3, 3, 11]
     shares = values(category, "c_", "view_share fav_share cart_share fav_cart_share buy_share")
     assert shares == [7 / 11, 1 / 11, 1 / 11, 2 / 11, 2 / 11]
     item = by_key(features.item_features(spark, tiny.folder), "item_id")[102]
