@@ -12,7 +12,7 @@ import pyarrow as pa
 LEAF = -1
 
 # Following all rows down one level costs about as much as comparing this many whole columns.
-_SPLITS_PER_LEVEL = 12
+_SPLITS_PER_LEVEL = 8
 
 
 class Split(NamedTuple):
