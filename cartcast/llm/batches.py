@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
+from xxhash import xxh3_64_intdigest
 
 # A task's working memory is a small multiple of this much text, or of its longest document.
 STRETCH_BYTES = 4 * 2**20
@@ -49,23 +50,36 @@ def flat_words(split_texts: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     return pieces.filter(filled), pc.list_parent_indices(split_texts).to_numpy()[filled]
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    spelled = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(words))
+
+
 class WordMemo:
-    """Applies a costly function to each distinct word once, remembering up to ``capacity`` results."""
+    """Applies a costly function to words, remembering the results of the first ``capacity``: mostly the frequent ones.
+
+    A word's hash leads to one remembered word, which is then compared with it. So a collision only costs time.
+    """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 1_000_000, step: int = 20_000):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 1_500_000, step: int = 5_000):
         self._compute, self._capacity, self._step = compute, capacity, step
-        self._words = pa.array([], pa.string())
+        self._slots = np.zeros(6 * capacity, np.int32)
+        self._words = pa.array([""])
         self._results = compute(self._words)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        fresh = (coded.dictionary[at : at + self._step] for at in range(known, len(coded.dictionary), self._step))
-        results = pa.concat_arrays([self._results, *map(self._compute, fresh)])
-        # The words met first are mostly the frequent ones, so a full memo keeps those.
-        kept = len(results) if len(results) <= self._capacity else self._capacity // 2
-        self._words, self._results = coded.dictionary[:kept], results[:kept]
-        return results.take(coded.indices[known:])
+        coded = words.cast(pa.string()).dictionary_encode()
+        slots = hash_words(coded.dictionary) % len(self._slots)
+        places = self._slots[slots]
+        free, missed = places == 0, np.asarray(pc.not_equal(self._words.take(places), coded.dictionary))
+        fresh = coded.dictionary.filter(missed)
+        places[missed] = len(self._words) + np.arange(len(fresh))
+        computed = (self._compute(fresh[at : at + self._step]) for at in range(0, len(fresh), self._step))
+        results = pa.concat_arrays([self._results, *computed])
+        if len(results) <= self._capacity:
+            self._slots[slots[free]] = places[free]
+            self._words, self._results = pa.concat_arrays([self._words, fresh]), results
+        return results.take(places).take(coded.indices)
 
 
 def once_per_worker(spark: SparkSession, parts: object, build: Callable[..., Built]) -> Callable[[], Built]:

@@ -43,13 +43,18 @@ class Packing:
             raise ValueError("window, run_on_tokens and run_on_step must be positive")
 
 
+def _merged(*ascending: np.ndarray) -> np.ndarray:
+    places = np.sort(np.concatenate(ascending), kind="stable")
+    return places[np.diff(places, prepend=-1) > 0]
+
+
 def allowed_cuts(documents: np.ndarray, sentences: np.ndarray, packing: Packing) -> tuple[np.ndarray, np.ndarray]:
     """The places where a sequence may begin or end, ascending, and the penalty of each."""
-    boundaries = np.union1d(documents, sentences)
+    boundaries = _merged(documents, sentences)
     lengths, step = np.diff(boundaries), min(packing.run_on_step, packing.window)
     is_run_on = lengths > min(packing.run_on_tokens, packing.window)
     sentence, nth = owners_and_places(np.where(is_run_on, (lengths - 1) // step, 0))
-    places = np.sort(np.concatenate([boundaries, boundaries[sentence] + (nth + 1) * step]))
+    places = _merged(boundaries, boundaries[sentence] + (nth + 1) * step)
     penalties = np.full(len(places), packing.run_on_penalty)
     penalties[np.searchsorted(places, sentences)] = packing.sentence_penalty
     penalties[np.searchsorted(places, documents)] = 0
@@ -87,7 +92,7 @@ def _pack_stretch(rows: pa.RecordBatch, encoder: Encoder, packing: Packing, firs
 
     places, penalties = allowed_cuts(documents, sentences, packing)
     cuts = np.array(best_cuts(places.tolist(), penalties.tolist(), packing.window))
-    edges = np.union1d(cuts, documents)
+    edges = _merged(cuts, documents)
     document, sequence = (np.searchsorted(starts, edges[:-1], "right") - 1 for starts in (documents, cuts))
     id_buffers = [None, pa.py_buffer(edges * ids.itemsize), pa.py_buffer(ids)]
     return pa.record_batch(

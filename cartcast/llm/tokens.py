@@ -1,13 +1,14 @@
 """Token ids and sentence ends for batches of texts, by a tokenizer file of the ``tokenizers`` library."""
 
-import json
 import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from cartcast.llm.batches import WordMemo
+from cartcast.llm.batches import WordMemo, bounds_of
 
 _SENTENCE_END = re.compile(r"""[.!?…]["'’”»)\]]*$""")
 
@@ -15,15 +16,16 @@ _SENTENCE_END = re.compile(r"""[.!?…]["'’”»)\]]*$""")
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
 
-def _splits_at_words(definition: dict) -> bool:
-    """Whether the tokenizer is a plain byte-level one, in whose ids no word depends on its neighbours."""
-    splitter = definition.get("pre_tokenizer") or {}
-    plain_splitter = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+def _splits_at_words(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer is a plain byte-level one: its ids spell every byte, and no word's depend on another."""
+    splitter = tokenizer.pre_tokenizer
+    plain_splitter = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
     plain_specials = all(
-        re.fullmatch(r"[^\s.,]+", token["content"]) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
-        for token in definition.get("added_tokens", [])
+        re.fullmatch(r"[!-+/-~-]+", token.content) and not (token.lstrip or token.rstrip or token.single_word)
+        for token in tokenizer.get_added_tokens_decoder().values()
     )
-    return plain_splitter and plain_specials and not splitter["add_prefix_space"] and not definition.get("normalizer")
+    has_all_bytes = None not in map(tokenizer.token_to_id, ByteLevel.alphabet())
+    return plain_splitter and plain_specials and has_all_bytes and tokenizer.normalizer is None
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
@@ -50,20 +52,27 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = WordMemo(self._encode_each) if _splits_at_words(json.loads(definition)) else None
-        spellings = self._tokenizer.decode_batch([[token] for token in range(self._tokenizer.get_vocab_size())])
+        tokens, by_words = range(self._tokenizer.get_vocab_size()), _splits_at_words(self._tokenizer)
+        spellings = [self._tokenizer.decode([token]) for token in tokens]
         self._ends_sentence = np.array([bool(_SENTENCE_END.search(spelling)) for spelling in spellings])
         self._ends_line = np.array([spelling.endswith("\n") for spelling in spellings])
-        self._starts_word = np.array([spelling[:1].isspace() or not self._memo for spelling in spellings])
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_numpy(zero_copy_only=False).tolist(), False, False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        self._starts_word = np.array([spelling[:1].isspace() or not by_words for spelling in spellings])
+        self._token_bytes = np.array([len(self._tokenizer.id_to_token(token)) for token in tokens])
+        self._memo = WordMemo(self._encode_words) if by_words else None
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encoding the words as one sequence is twice as fast as one by one. Their ids are told apart by length."""
+        spelled = words.to_numpy(zero_copy_only=False).tolist()
+        [encoding] = self._tokenizer.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(pc.binary_length(words).to_numpy()))
+        return pa.ListArray.from_arrays(bounds, ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in one array, and the bounds of each text's ids in it."""
         if not self._memo:
-            encoded = self._encode_each(texts)
+            encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            encoded = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         _, offsets, buffer = pa.concat_arrays([texts.cast(pa.string())]).buffers()
         text_bounds = np.frombuffer(offsets, np.int32, len(texts) + 1)
