@@ -5,8 +5,9 @@ together. An expression that neither class has seen is therefore equally likely
 by what survives the discount, and an unseen form of a well-known stem inherits the stem's evidence.
 """
 
-from collections import deque
 from collections.abc import Iterator
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,31 @@ SHARED_ORDERS = 5
 DISCOUNT = 0.75
 
 _START, _END, _CODE_POINTS = "\x00", "\x01", 0x110000
+_CHARACTERS_AT_ONCE = 2**16
 
-# Sorted hashes, and for each a value per class.
-Table = tuple[np.ndarray, np.ndarray]
-# From the shortest order up: the n-grams' discounted shares, and the weights that their contexts pass down.
-Levels = list[tuple[Table, Table]]
+
+class Table(NamedTuple):
+    """Ascending hashes, and for each a value per class."""
+
+    hashes: np.ndarray
+    values: np.ndarray
+
+    def look_up(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted hashes the table has, and its values for all: 0 for the others."""
+        place = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        found = self.hashes[place] == wanted
+        return found, self.values.take(place, axis=0) * found[:, None]
+
+
+class Level(NamedTuple):
+    """For one order: the seen n-grams' log probabilities, and the log weights that contexts pass down to the next."""
+
+    chances: Table
+    weights: Table
+
+
+# From the longest order down.
+Levels = list[Level]
 
 
 class Spellings:
@@ -36,49 +57,79 @@ class Spellings:
         self.places = np.flatnonzero(~is_start).astype(np.int32)
         self.words = np.cumsum(is_start, dtype=np.int32)[self.places] - 1
 
-    def ngrams(self, places: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each order from 1 up: the hashes of the n-grams that end at ``places``, and of their contexts."""
-        contexts, behind, last = np.zeros(len(places), np.uint64), places, self.characters[places]
-        for _ in range(order):
-            yield scramble(contexts, last), contexts
-            behind = behind - (self.characters[behind] != ord(_START))
-            contexts = scramble(contexts, self.characters[behind] + _CODE_POINTS)
+    def contexts(self, places: np.ndarray) -> Iterator[np.ndarray]:
+        """The hashes of no characters before ``places``, of one, of two, and so on. Starts pad a word's beginning."""
+        hashes = np.zeros(len(places), np.uint64)
+        while True:
+            yield hashes
+            places = places - (self.characters[places] != ord(_START))
+            hashes = scramble(hashes, self.characters[places] + _CODE_POINTS)
 
 
-def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.stack([np.bincount(groups, column, size) for column in values.T], axis=1, dtype=np.float32)
+def _sums(groups: np.ndarray, values: np.ndarray, size: int, dtype: type = np.float32) -> np.ndarray:
+    return np.stack([np.bincount(groups, column, size) for column in values.T], axis=1, dtype=dtype)
 
 
-def _look_up(table: Table, hashes: np.ndarray, missing: float) -> np.ndarray:
-    known, values = table
-    found = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-    return np.where((known[found] == hashes)[:, None], values.take(found, axis=0), np.float32(missing))
+def _grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in ascending order, and for every position the number of its hash."""
+    ordered, numbers = np.sort(hashes), np.zeros(len(hashes), np.int32)
+    distinct = ordered[np.append(True, ordered[1:] != ordered[:-1])]
+    for part in _parts(len(hashes)):
+        order = np.argsort(hashes[part])
+        numbers[part][order] = np.searchsorted(distinct, hashes[part][order])
+    return distinct, numbers
 
 
-def fit_levels(spellings: Spellings, word_counts: np.ndarray) -> Levels:
-    """Estimate both models from each word's count in either class."""
-    seen = word_counts.any(axis=1)[spellings.words]
-    places, counts, levels = spellings.places[seen], word_counts.astype(np.float32)[spellings.words[seen]], []
-    for order in range(ORDER if len(places) else 0, 0, -1):
-        if order <= SHARED_ORDERS:
-            counts = np.ones((len(places), 2), np.float32)
-        [(ngrams, contexts)] = deque(spellings.ngrams(places, order), maxlen=1)
-        ngrams, first, ngram = np.unique(ngrams, return_index=True, return_inverse=True)
-        contexts, context = np.unique(contexts[first], return_inverse=True)
-        counts = _sums(ngram, counts, len(ngrams))
-        totals = _sums(context, counts, len(contexts))
-        shares = np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)[context]
-        passed_down = DISCOUNT * _sums(context, counts > 0, len(contexts)) / np.maximum(totals, 1)
-        levels.append(((ngrams, shares), (contexts, np.where(totals > 0, passed_down, np.float32(1)))))
+def _parts(size: int) -> Iterator[slice]:
+    return (slice(first, first + _CHARACTERS_AT_ONCE) for first in range(0, size, _CHARACTERS_AT_ONCE))
+
+
+def _fit_down(spellings: Spellings, places: np.ndarray, counts: np.ndarray, order: int) -> tuple[Levels, np.ndarray]:
+    """The levels of this order and all below, and for each of the ``places`` the number of its n-gram in the first."""
+
+    def hashed(wanted: np.ndarray, with_last: bool) -> np.ndarray:
+        hashes = np.zeros(len(wanted), np.uint64)
+        for part in _parts(len(wanted)):
+            contexts = next(islice(spellings.contexts(wanted[part]), order - 1, None))
+            hashes[part] = scramble(contexts, spellings.characters[wanted[part]]) if with_last else contexts
+        return hashes
+
+    ngrams, ngram = _grouped(hashed(places, with_last=True))
+    examples = np.zeros(len(ngrams), places.dtype)
+    examples[ngram] = places
+    counts = _sums(ngram, counts if order > SHARED_ORDERS else np.ones_like(counts), len(ngrams))
+    below, backoff = [], np.float32(1 / _CODE_POINTS)
+    if order > 1:
         # The next order counts in how many longer n-grams each of its own occurs, rather than how often.
-        places, counts = places[first], counts > 0
-    return levels[::-1]
+        below, shorter = _fit_down(spellings, examples, counts > 0, order - 1)
+        backoff = np.exp(below[0].chances.values.take(shorter, axis=0))
+
+    contexts, context = _grouped(hashed(examples, with_last=False))
+    totals = _sums(context, counts, len(contexts))
+    passed_down = np.where(totals > 0, DISCOUNT * _sums(context, counts > 0, len(contexts)) / np.maximum(totals, 1), 1)
+    chances = np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)[context] + passed_down[context] * backoff
+    return [Level(Table(ngrams, np.log(chances)), Table(contexts, np.log(passed_down))), *below], ngram
+
+
+def fit_levels(spellings: Spellings, word_counts: np.ndarray) -> Levels:
+    """Estimate both models from each word's count in either class. Every word must occur in one."""
+    counts = word_counts.astype(np.float32).take(spellings.words, axis=0)
+    return _fit_down(spellings, spellings.places, counts, ORDER)[0] if len(counts) else []
 
 
 def log_likelihoods(levels: Levels, spellings: Spellings) -> np.ndarray:
-    """Each word's natural log probability under either class's model."""
-    chances = np.full((len(spellings.places), 2), 1 / _CODE_POINTS)
-    for (shares, weights), (ngrams, contexts) in zip(levels, spellings.ngrams(spellings.places, ORDER)):
-        chances = _look_up(shares, ngrams, 0) + _look_up(weights, contexts, 1) * chances
-    logs = np.log(chances)
-    return np.stack([np.bincount(spellings.words, column, spellings.word_count) for column in logs.T], axis=1)
+    """Each word's natural log probability under either class's model.
+
+    A character is looked up from the longest order down only until its n-gram is found, which for most is at once.
+    """
+    logs, unseen = np.zeros((len(spellings.places), 2)), np.arange(len(spellings.places))
+    characters = spellings.characters[spellings.places]
+    contexts = list(islice(spellings.contexts(spellings.places), ORDER))
+    for chances, weights in levels:
+        context = contexts.pop()[unseen]
+        found, terms = chances.look_up(scramble(context, characters[unseen]))
+        terms[~found] = weights.look_up(context[~found])[1]
+        logs[unseen] += terms
+        unseen = unseen[~found]
+    logs[unseen] -= np.log(_CODE_POINTS)
+    return _sums(spellings.words, logs, spellings.word_count, np.float64)

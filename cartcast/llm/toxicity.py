@@ -10,6 +10,7 @@ lies, without a shuffle.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from cartcast.llm.batches import WordMemo, flat_words, once_per_worker, stretches
 from cartcast.llm.columns import text_or_empty
 from cartcast.llm.kneser_ney import Levels, Spellings, fit_levels, log_likelihoods
+from cartcast.operators.joins import lookup
 from cartcast.sources.store import materialize
 
 THRESHOLD = 0.3
@@ -29,7 +31,8 @@ _FOLDS = 4
 _TOXIC_SHARES = (0.01, 0.001, 0.0001)
 # Added to every length, so that one odd word does not decide about a very short text.
 _PRIOR_WORDS = 100
-_SPELLING_BYTES = 2**18
+_NO_WORD = r"[^\pL\pM\pN]+"
+_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,7 @@ class ToxicityModel:
 
         def remembering(levels: Levels) -> WordMemo:
             def weigh(chunks: pa.Array) -> pa.StructArray:
-                evidence, words = _evidence(levels, chunks, [toxic_share])
+                evidence, words = _evidence(levels, _Words.of(chunks), [toxic_share])
                 return pa.StructArray.from_arrays([evidence[0], words], ["evidence", "words"])
 
             return WordMemo(weigh)
@@ -64,23 +67,42 @@ class ToxicityModel:
         return toxicity(text_or_empty(text))
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct lower-cased runs of letters and digits, and for each occurrence its word and its text."""
-    words, owners = flat_words(pc.split_pattern_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN]+"))
-    coded = words.dictionary_encode()
-    return coded.dictionary, coded.indices.to_numpy(), owners
+class _Words(NamedTuple):
+    """Distinct lower-cased runs of letters and digits, and for each occurrence its word and its text."""
 
+    vocabulary: pa.Array
+    words: np.ndarray
+    owners: np.ndarray
+    text_count: int
 
-def _evidence(levels: Levels, texts: pa.Array, toxic_shares: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+    @classmethod
+    def of(cls, texts: pa.Array) -> "_Words":
+        pieces, owners = [], [np.zeros(0, np.int32)]
+        for stretch in stretches(texts, _AT_ONCE):
+            words, own = flat_words(pc.split_pattern_regex(pc.utf8_lower(texts[stretch]), _NO_WORD))
+            pieces.append(words.dictionary_encode())
+            owners.append((own + stretch.start).astype(np.int32))
+        coded = pa.chunked_array(pieces, pa.dictionary(pa.int32(), texts.type)).combine_chunks()
+        return cls(coded.dictionary, coded.indices.to_numpy(), np.concatenate(owners), len(texts))
+
+    def only(self, texts: np.ndarray) -> "_Words":
+        """As if the texts outside this mask were empty."""
+        words = self.words[texts[self.owners]]
+        used = np.bincount(words, minlength=len(self.vocabulary)) > 0
+        numbers = np.cumsum(used, dtype=np.int32) - 1
+        return _Words(self.vocabulary.filter(used), numbers[words], self.owners[texts[self.owners]], self.text_count)
+
+
+def _evidence(levels: Levels, texts: _Words, toxic_shares: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
     """Per share, each text's toxic log-likelihood less its ordinary one; and each text's number of words."""
-    vocabulary, words, owners = _words(texts)
+    vocabulary, words, owners, text_count = texts
     ratios = np.zeros(len(vocabulary))
-    for stretch in stretches(vocabulary, _SPELLING_BYTES):
+    for stretch in stretches(vocabulary, _AT_ONCE):
         ordinary, toxic = log_likelihoods(levels, Spellings(vocabulary[stretch])).T
         ratios[stretch] = toxic - ordinary
     per_word = (np.logaddexp(np.log1p(-share), np.log(share) + ratios) for share in toxic_shares)
-    evidence = np.array([np.bincount(owners, values[words], len(texts)) for values in per_word], float)
-    return evidence, np.bincount(owners, minlength=len(texts))
+    evidence = np.array([np.bincount(owners, values[words], text_count) for values in per_word], float)
+    return evidence, np.bincount(owners, minlength=text_count)
 
 
 def _contrast(evidence: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -92,14 +114,18 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _fit_models(texts: pa.Array, toxic: np.ndarray) -> Levels:
+def _continuation_counts(texts: _Words, chosen: np.ndarray) -> np.ndarray:
     """A word counts once for each different word before it, so copies and repeated passages add nothing."""
-    vocabulary, words, owners = _words(texts)
-    size = len(vocabulary) + 1
+    words, owners = (column[chosen[texts.owners]] for column in (texts.words, texts.owners))
+    size = len(texts.vocabulary) + 1
     before = np.where(np.diff(owners, prepend=-1) > 0, size - 1, np.roll(words, 1))
-    pairs = before.astype(np.int64) * size + words
-    followers = (pc.unique(pairs[toxic[owners] == label]).to_numpy() % size for label in (False, True))
-    return fit_levels(Spellings(vocabulary), np.stack([np.bincount(ids, minlength=size) for ids in followers], axis=1))
+    pairs = np.sort(before.astype(np.int64) * size + words)
+    return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % size, minlength=size)
+
+
+def _fit_models(texts: _Words, toxic: np.ndarray) -> Levels:
+    counts = np.stack([_continuation_counts(texts, chosen) for chosen in (~toxic, toxic)], axis=1)
+    return fit_levels(Spellings(texts.vocabulary), counts)
 
 
 def _fit_curve(contrasts: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
@@ -121,10 +147,10 @@ def _fit_curve(contrasts: np.ndarray, toxic: np.ndarray) -> tuple[float, float,
 
 def _sample(texts: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> tuple[pa.Table, dict[bool, int]]:
     """Distinct labelled texts of either class, in the order of their hashes; and how many there are in all."""
-    sized = texts.select("id", "draw", F.octet_length("text").alias("bytes")).distinct()
-    labelled = sized.join(labels, "id").groupBy("draw").agg(F.max("toxic").alias("toxic"), F.max("bytes").alias("bytes"))
-    labelled = materialize(labelled.where(F.col("bytes") <= max_bytes))
-    ordinary, toxic = (labelled.where(F.col("toxic") == label).orderBy("draw").limit(max_texts) for label in (False, True))
+    sized = texts.select("id", "draw", F.octet_length("text").alias("bytes")).where(F.col("bytes") <= max_bytes)
+    labelled = lookup(sized, labels, ["id"]).groupBy("draw", "bytes").agg(F.max("toxic").alias("toxic"))
+    labelled = materialize(labelled)
+    ordinary, toxic = (labelled.where(side).orderBy("draw").limit(max_texts) for side in ("NOT toxic", "toxic"))
     bytes_so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw"))
     drawn = ordinary.union(toxic).withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes)
     sample = texts.join(F.broadcast(drawn), "draw").select("draw", "toxic", "text").distinct()
@@ -149,13 +175,13 @@ def fit_toxicity(
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     marks = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg((F.max("label") == 1).alias("toxic"))
     sample, available = _sample(texts.withColumn("draw", F.xxhash64("text")), marks, max_texts, max_bytes)
-    sampled, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool)
+    sampled, toxic = _Words.of(sample["text"].combine_chunks()), sample["toxic"].to_numpy().astype(bool)
 
     contrasts, folds = np.zeros((len(_TOXIC_SHARES), len(toxic))), sample["draw"].to_numpy() % _FOLDS
     for fold in range(_FOLDS):
         held = folds == fold
-        levels = _fit_models(sampled.filter(~held), toxic[~held])
-        contrasts[:, held] = _contrast(*_evidence(levels, sampled.filter(held), _TOXIC_SHARES))
+        levels = _fit_models(sampled.only(~held), toxic)
+        contrasts[:, held] = _contrast(*_evidence(levels, sampled.only(held), _TOXIC_SHARES))[:, held]
     _, intercept, slope, share = min((*_fit_curve(row, toxic), share) for row, share in zip(contrasts, _TOXIC_SHARES))
     # The classes were sampled at different rates, and the odds are moved back to those of all labelled texts.
     rates = [(np.sum(toxic == label) + 1) / (available.get(label, 0) + 1) for label in (False, True)]
