@@ -28,7 +28,7 @@ def host_of(url: Column | str) -> Column:
 
 
 def visible_lines(html: Column | str) -> Column:
-    """A page's text without markup, one line per block element. Character references stay as they are written."""
+    """A page's text without markup, one line per block element. Entities stay as they are written."""
     blocks = F.regexp_replace(html, _MARKUP_WITHIN_LINES, "")
     return F.btrim(F.regexp_replace(blocks, _ANY_TAGS, "\n"), F.lit("\n"))
 

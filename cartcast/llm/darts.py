@@ -12,9 +12,8 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from xxhash import xxh3_64_intdigest
 
-from cartcast.llm.batches import bounds_of, flat_words, owners_and_places, scramble
+from cartcast.llm.batches import bounds_of, flat_words, hash_words, owners_and_places, scramble
 
 # Time passes in periods of doubling length. In the first, a region gets this many darts on average.
 _FIRST_PERIOD = 0.5
@@ -29,11 +28,10 @@ def regions_of(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndar
     """
     words, owners = flat_words(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
     coded = words.dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, coded.dictionary.cast(pa.binary()).to_numpy(False)), np.uint64)
     word_counts = np.bincount(owners, minlength=len(texts))
     # Zeros after each text keep shingles from reaching into the next one.
     spaced = np.zeros(len(words) + len(texts) * shingle_words, np.uint64)
-    spaced[np.arange(len(words)) + owners * shingle_words] = hashes[coded.indices.to_numpy()]
+    spaced[np.arange(len(words)) + owners * shingle_words] = hash_words(coded.dictionary)[coded.indices.to_numpy()]
     ahead = (spaced[lag : len(spaced) - shingle_words + 1 + lag] for lag in range(shingle_words))
     weights = np.maximum(word_counts - shingle_words + 1, 1)
     text, place = owners_and_places(weights)

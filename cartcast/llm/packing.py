@@ -109,11 +109,11 @@ def _pack_stretch(rows: pa.RecordBatch, encoder: Encoder, packing: Packing, firs
 
 
 def stored_order(documents: DataFrame) -> list[Column]:
-    """The order in which rows lie in their Parquet files, by file name; for other rows, their present order."""
+    """The order in which rows lie in their Parquet files, by file name. Other rows need none to stay as they lie."""
     try:
         origin = documents.metadataColumn("_metadata")
     except AnalysisException:
-        return [F.monotonically_increasing_id()]
+        return []
     return [origin["file_path"], origin["row_index"]]
 
 
