@@ -23,7 +23,6 @@ from cartcast.operators.ranks import rank_features, user_item_ranks
 from cartcast.operators.replay import day_keys
 from cartcast.operators.rollups import rollup
 from cartcast.operators.scope import CatalogScope
-from cartcast.sources.layout import clustered
 from cartcast.sources.store import materialize
 
 Names = Collection[str] | None
@@ -157,11 +156,8 @@ def fold_old_days(activity: DataFrame, as_of: date, settings: FeatureSettings =
 
 
 def shared_history(activity: DataFrame, first_day: date, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """A stored rollup for the features of ``first_day`` and later days, so that the log is read and parsed once.
-
-    It is clustered by user, so that the many aggregates by user that read it combine before they shuffle.
-    """
-    return materialize(clustered(rollup(fold_old_days(activity, first_day, settings)), "user_id"))
+    """A stored rollup for the features of ``first_day`` and later days, so that the log is read and parsed once."""
+    return materialize(rollup(fold_old_days(activity, first_day, settings)))
 
 
 def _ladder_days(activity: DataFrame, as_of: date, keys: Sequence[str], settings: FeatureSettings) -> DataFrame:
