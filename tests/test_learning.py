@@ -170,6 +170,14 @@ def test_segments_are_tight_and_users_lie_nearest_their_own_centre(spark, medium
     assert own.sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_an_item_learnt_in_parts_has_one_taste_and_stays_the_favourite(spark, folder):
+    links = [(user, item, 1.0) for user in range(90) for item in (0, 1 + user % 9)]
+    touched = frame(spark, links, "user_id BIGINT, item_id BIGINT, strength FLOAT")
+    learned = tastes.learn_tastes(touched, folder, rank=4, hub_users=30)
+    users, items = (np.array([taste for _, taste in rows_of(side)]) for side in learned)
+    assert len(items) == 10 and (users @ items.T).mean(axis=0).argmax() == 0
+
+
 def test_a_search_of_all_clusters_proposes_exactly_the_best_untouched_items(spark):
     dice = np.random.default_rng(6)
     users = dice.normal(size=(150, 3)).astype(np.float32)
