@@ -1,6 +1,7 @@
 """Night after night from the stored tables: the result of a run from scratch, at the cost of what has changed."""
 
 import os
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -15,10 +16,11 @@ from cartcast.plans.maintenance import StoredShop
 from cartcast.plans.nightly import Cascade, run_night, select_pairs
 from cartcast.queries.features import WEEK_AND_STEEP, rebuild_features_with_settings
 from cartcast.queries.selection import advance_nightly_run, select_pairs_cascade
+from cartcast.queries.sql import statement
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import load_ensemble
 from cartcast.sources.store import TableFolder
-from tests.compare import expected
+from tests.compare import assert_same_table, connect, expected
 from tests.shop import AS_OF, CATALOG, LOG, add_file, by_key, event, frame, line, result_pairs, rows_of, write_inputs
 
 CASCADE = Cascade(prefilter=[0], models=range(3), gate=1.25, budget=10)
@@ -114,6 +116,22 @@ def test_other_settings_give_other_features_and_never_reuse_a_table(spark, tiny,
     assert packed["ui_features"][10:17] == [0, 0, 0, 1 / 3, 1 / 3, None, 2]
 
 
+def test_the_matrix_under_other_settings_matches_its_statement_with_those_numbers(spark, small_data):
+    changes = {
+        "age <= 5": "age <= 7",
+        "age <= 10": "age <= 5",
+        "3465 // (1 + 2 * age)": "840 // (1 + age)",
+        "27720 // (1 + age)": "27720 // (1 + 2 * age)",
+        "range(1, 11)": "range(1, 6)",
+        "d5_": "d7_",
+        "d10_": "d5_",
+    }
+    restated = re.sub("|".join(map(re.escape, changes)), lambda found: changes[found[0]], statement("feature_matrix"))
+    with connect(small_data) as connection:
+        wanted = connection.sql(restated).to_arrow_table()
+    assert_same_table(rebuild_features_with_settings(spark, small_data).toArrow(), wanted)
+
+
 def test_the_command_runs_a_later_night_from_the_stored_tables_alone(spark, small_data, tmp_path):
     night = f"nightly --work {tmp_path}/work --result {tmp_path}/result --models {small_data} --rank-coefficient 1"
     main(f"{night} --day 2014-12-19 --input {small_data}".split(), spark)
