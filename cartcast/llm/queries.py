@@ -53,7 +53,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity, the verdict, and whether its label was kept from the model."""
+    """Each document's toxicity, the decision, and whether its label was kept from the model."""
     scored = toxicity.score_toxicity(corpus_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out_from_toxicity().alias("held_out"), "score", predicted)
