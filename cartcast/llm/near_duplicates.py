@@ -198,10 +198,11 @@ def duplicate_classes(
 
     wanted = materialize(members.select("node").distinct())
     compared = materialize(lookup(texts, wanted, ["node"], "left_semi", small=fits_broadcast(wanted)).distinct())
-    roots = connected_components(_links_to_leaders(members, compared, likeness))
+    # Links are stored first: two Python steps in one stage would double the workers that every executor keeps.
+    roots = connected_components(materialize(_links_to_leaders(members, compared, likeness)))
     meetings = _meetings_across_classes(members, roots, likeness)
     copies = lookup(signed, distinct.selectExpr("digest", "node AS root"), ["digest"]).select("node", "root")
-    across = _links_across_classes(meetings, distinct, compared, likeness)
+    across = materialize(_links_across_classes(meetings, distinct, compared, likeness))
     roots = connected_components(roots.union(across).union(copies))
 
     class_id = F.coalesce("root", "node")

@@ -1,6 +1,7 @@
 """Token ids and sentence ends for batches of texts, by a tokenizer file of the ``tokenizers`` library."""
 
 import re
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,15 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
     return places[np.where(data[places] <= 0x20, after_ink, after_letter)]
 
 
+def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """Encoding the words as one sequence is twice as fast as one by one. Their ids are told apart by length."""
+    spelled = words.to_numpy(zero_copy_only=False).tolist()
+    [encoding] = tokenizer.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
+    ids = np.array(encoding.ids, np.uint32)
+    bounds = np.searchsorted(bounds_of(token_bytes[ids]), bounds_of(pc.binary_length(words).to_numpy()))
+    return pa.ListArray.from_arrays(bounds, ids)
+
+
 class Encoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -57,16 +67,8 @@ class Encoder:
         self._ends_sentence = np.array([bool(_SENTENCE_END.search(spelling)) for spelling in spellings])
         self._ends_line = np.array([spelling.endswith("\n") for spelling in spellings])
         self._starts_word = np.array([spelling[:1].isspace() or not by_words for spelling in spellings])
-        self._token_bytes = np.array([len(self._tokenizer.id_to_token(token)) for token in tokens])
-        self._memo = WordMemo(self._encode_words) if by_words else None
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encoding the words as one sequence is twice as fast as one by one. Their ids are told apart by length."""
-        spelled = words.to_numpy(zero_copy_only=False).tolist()
-        [encoding] = self._tokenizer.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(pc.binary_length(words).to_numpy()))
-        return pa.ListArray.from_arrays(bounds, ids)
+        token_bytes = np.array([len(self._tokenizer.id_to_token(token)) for token in tokens])
+        self._memo = WordMemo(partial(_encode_words, self._tokenizer, token_bytes)) if by_words else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in one array, and the bounds of each text's ids in it."""
