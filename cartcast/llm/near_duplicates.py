@@ -1,10 +1,11 @@
 """Near-duplicate documents: classes of texts linked by the weighted Jaccard similarity of their word shingles.
 
 1. Equal texts are merged, and the bands of their DartMinHash signatures put the rest into buckets.
-2. Each text is compared with the leader of each of its buckets. That settles a group of copies of any size with about
-   one comparison per member.
+2. Each text is compared with the leader of each of its buckets, and joins the class of the best that it is like. That
+   settles a group of copies of any size with about one comparison per member.
 3. In the buckets that still hold several classes, all pairs from different classes are compared, in tiles: first by
    signature, and then exactly where the signatures leave a link possible. No bucket is capped or skipped.
+4. The connected components of all these links are the result.
 
 Every link is confirmed on the whole texts. A pair exactly at the threshold shares no bucket with a chance of five in
 a million, and a closer one less often still.
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.llm.batches import bounds_of, stretches
+from cartcast.llm.batches import bounds_of, release_memory, stretches
 from cartcast.llm.columns import digest, text_or_empty
 from cartcast.llm.darts import regions_of, signatures
 from cartcast.llm.tiles import MEETING, each_pair_once, marked_rows, sides, to_meetings
@@ -67,6 +68,7 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
         for stretch in stretches(batch, _SIGNING_BYTES, _DART_BYTES):
             regions, weights[stretch] = regions_of(batch[stretch], likeness.shingle_words)
             signed[stretch] = signatures(regions, weights[stretch], likeness.coordinates)
+        release_memory()
         return pa.StructArray.from_arrays([weights, pa.array(map(bytes, signed), pa.binary())], ["weight", "signature"])
 
     described = texts.select("node", digest("text").alias("digest"), sign("text").alias("own"))
@@ -74,7 +76,7 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _bucket_members(distinct: DataFrame, likeness: Likeness) -> DataFrame:
-    """``group, band, node, weight, mates, reach`` for the buckets with several texts.
+    """``group, band, node, weight, mates, reach, first_band`` for the buckets with several texts.
 
     A text's reach is its number of bucket mates over all bands. In a group of copies the original has the most.
     """
@@ -83,10 +85,13 @@ def _bucket_members(distinct: DataFrame, likeness: Likeness) -> DataFrame:
     placed = distinct.select("node", "weight", F.posexplode(F.array(*keys)).alias("band", "group"))
     crowded = materialize(placed.groupBy("group").agg((F.count("*") - 1).alias("mates")).where("mates > 0"))
     members = lookup(placed, crowded, ["group"], small=fits_broadcast(crowded))
-    return members.withColumn("reach", F.sum("mates").over(Window.partitionBy("node")))
+    own = Window.partitionBy("node")
+    return members.withColumns({"reach": F.sum("mates").over(own), "first_band": F.min("band").over(own)})
 
 
 def _links_to_leaders(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """``node, root, leader`` where a text is like the one of widest reach in one of its buckets."""
+
     @F.arrow_udf("boolean")
     def alike(own: pa.Array, leaders: pa.Array) -> pa.Array:
         linked = np.zeros(len(own), bool)
@@ -101,9 +106,9 @@ def _links_to_leaders(members: DataFrame, texts: DataFrame, likeness: Likeness)
     led = lookup(members, members.groupBy("group").agg(best), ["group"]).where("node <> leader.node")
     # The similarity cannot exceed the ratio of the weights.
     close = F.expr("least(weight, leader.weight) / greatest(weight, leader.weight)") >= likeness.threshold
-    pairs = led.where(close).selectExpr("node", "leader.node AS root").distinct()
+    pairs = led.where(close).selectExpr("node", "leader.node AS root", "leader").repartition("node").distinct()
     both = lookup(pairs.join(texts, "node"), texts.selectExpr("node AS root", "text AS leader_text"), ["root"])
-    return both.where(alike("text", "leader_text")).select("node", "root")
+    return both.where(alike("text", "leader_text")).select("node", "root", "leader")
 
 
 def _possible_links(meeting: pa.Table, likeness: Likeness) -> np.ndarray:
@@ -196,14 +201,15 @@ def duplicate_classes(
     distinct = materialize(distinct)
     members = materialize(_bucket_members(distinct, likeness))
 
-    wanted = materialize(members.select("node").distinct())
+    wanted = members.where("band = first_band").select("node")
     compared = materialize(lookup(texts, wanted, ["node"], "left_semi", small=fits_broadcast(wanted)).distinct())
     # Links are stored first: two Python steps in one stage would double the workers that every executor keeps.
-    roots = connected_components(materialize(_links_to_leaders(members, compared, likeness)))
-    meetings = _meetings_across_classes(members, roots, likeness)
+    led = materialize(_links_to_leaders(members, compared, likeness))
+    classes = led.groupBy("node").agg(F.min("leader")["node"].alias("root"))
+    meetings = _meetings_across_classes(members, classes, likeness)
     copies = lookup(signed, distinct.selectExpr("digest", "node AS root"), ["digest"]).select("node", "root")
     across = materialize(_links_across_classes(meetings, distinct, compared, likeness))
-    roots = connected_components(roots.union(across).union(copies))
+    roots = connected_components(led.drop("leader").union(across).union(copies))
 
     class_id = F.coalesce("root", "node")
     return lookup(signed.select("node"), roots, ["node"], "left").select(
