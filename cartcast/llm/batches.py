@@ -6,6 +6,7 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
@@ -84,12 +85,13 @@ class WordMemo:
 
 def once_per_worker(spark: SparkSession, parts: object, build: Callable[..., Built]) -> Callable[[], Built]:
     """Broadcast ``parts``. In a task, the returned function gives ``build(parts)``, which later tasks reuse."""
-    shared = spark.sparkContext.broadcast({"parts": parts})
+    # A plain broadcast would only name this package's classes, which workers need not have installed.
+    shared = spark.sparkContext.broadcast({"parts": cloudpickle.dumps(parts)})
 
     def built() -> Built:
         held = shared.value
         if "built" not in held:
-            held["built"] = build(held["parts"])
+            held["built"] = build(cloudpickle.loads(held.pop("parts")))
         return held["built"]
 
     return built
