@@ -11,11 +11,19 @@ from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
 # A task's working memory is a small multiple of this much text, or of its longest document.
-STRETCH_BYTES = 4 * 2**20
+STRETCH_BYTES = 2 * 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Built = TypeVar("Built")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python two stretches at a time rather than thirty-two, unless the session has its own limit."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * STRETCH_BYTES)
+
+
 def stretches(texts: pa.Array, size: int = STRETCH_BYTES, row_bytes: int = 1) -> Iterator[slice]:
     """Consecutive runs of rows with about ``size`` bytes of text, each row counting ``row_bytes`` besides its text."""
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + row_bytes
@@ -23,6 +31,12 @@ def stretches(texts: pa.Array, size: int = STRETCH_BYTES, row_bytes: int = 1) ->
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Left to the allocators, a reused worker stays at its largest size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where runs of these lengths begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -64,7 +78,7 @@ class WordMemo:
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = 1_500_000, step: int = 5_000):
         self._compute, self._capacity, self._step = compute, capacity, step
-        self._slots = np.zeros(6 * capacity, np.int32)
+        self._slots = np.zeros(4 * capacity, np.int32)
         self._words = pa.array([""])
         self._results = compute(self._words)
 
@@ -76,13 +90,19 @@ class WordMemo:
         fresh = coded.dictionary.filter(missed)
         places[missed] = len(self._words) + np.arange(len(fresh))
         computed = (self._compute(fresh[at : at + self._step]) for at in range(0, len(fresh), self._step))
-        results = pa.concat_arrays([self._results, *computed])
+        results = _grown(self._results, *computed)
         if len(results) <= self._capacity:
             self._slots[slots[free]] = places[free]
-            self._words, self._results = pa.concat_arrays([self._words, fresh]), results
+            self._results = results
+            self._words = _grown(self._words, fresh)
         return results.take(places).take(coded.indices)
 
 
+def _grown(*parts: pa.Array) -> pa.Array:
+    """Arrow's own allocator would hold on to every outgrown copy."""
+    return pa.concat_arrays(parts, memory_pool=pa.system_memory_pool())
+
+
 def once_per_worker(spark: SparkSession, parts: object, build: Callable[..., Built]) -> Callable[[], Built]:
     """Broadcast ``parts``. In a task, the returned function gives ``build(parts)``, which later tasks reuse."""
     # A plain broadcast would only name this package's classes, which workers need not have installed.
@@ -91,6 +111,7 @@ def once_per_worker(spark: SparkSession, parts: object, build: Callable[..., Bui
     def built() -> Built:
         held = shared.value
         if "built" not in held:
+            release_memory()
             held["built"] = build(cloudpickle.loads(held.pop("parts")))
         return held["built"]
 

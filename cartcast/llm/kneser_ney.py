@@ -11,8 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from cartcast.llm.batches import scramble
+from cartcast.llm.batches import scramble, stretches
 
 ORDER = 8
 SHARED_ORDERS = 5
@@ -50,7 +51,8 @@ class Spellings:
     """The characters to be predicted in a list of words: each one's own, and its end."""
 
     def __init__(self, words: pa.Array):
-        marked = "".join(f"{_START}{word}{_END}" for word in words.to_numpy(zero_copy_only=False))
+        spelled = (words[stretch].to_numpy(zero_copy_only=False) for stretch in stretches(words, _CHARACTERS_AT_ONCE))
+        marked = "".join(_START + (_END + _START).join(some) + _END for some in spelled)
         self.word_count = len(words)
         self.characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
         is_start = self.characters == ord(_START)
@@ -70,51 +72,64 @@ def _sums(groups: np.ndarray, values: np.ndarray, size: int, dtype: type = np.fl
     return np.stack([np.bincount(groups, column, size) for column in values.T], axis=1, dtype=dtype)
 
 
-def _grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes in ascending order, and for every position the number of its hash."""
-    ordered, numbers = np.sort(hashes), np.zeros(len(hashes), np.int32)
-    distinct = ordered[np.append(True, ordered[1:] != ordered[:-1])]
-    for part in _parts(len(hashes)):
-        order = np.argsort(hashes[part])
-        numbers[part][order] = np.searchsorted(distinct, hashes[part][order])
-    return distinct, numbers
-
-
 def _parts(size: int) -> Iterator[slice]:
     return (slice(first, first + _CHARACTERS_AT_ONCE) for first in range(0, size, _CHARACTERS_AT_ONCE))
 
 
-def _fit_down(spellings: Spellings, places: np.ndarray, counts: np.ndarray, order: int) -> tuple[Levels, np.ndarray]:
-    """The levels of this order and all below, and for each of the ``places`` the number of its n-gram in the first."""
+def _grouped(spellings: Spellings, places: np.ndarray, order: int, with_last: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of the n-grams at ``places``, or of their contexts, and for every place which is its own."""
+    hashes, numbers = np.zeros(len(places), np.uint64), np.zeros(len(places), np.int32)
+    for part in _parts(len(places)):
+        contexts = next(islice(spellings.contexts(places[part]), order - 1, None))
+        hashes[part] = scramble(contexts, spellings.characters[places[part]]) if with_last else contexts
+    distinct = np.sort(hashes)
+    distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])]
+    for part in _parts(len(places)):
+        ascending = np.argsort(hashes[part])
+        numbers[part][ascending] = np.searchsorted(distinct, hashes[part][ascending])
+    return distinct, numbers
 
-    def hashed(wanted: np.ndarray, with_last: bool) -> np.ndarray:
-        hashes = np.zeros(len(wanted), np.uint64)
-        for part in _parts(len(wanted)):
-            contexts = next(islice(spellings.contexts(wanted[part]), order - 1, None))
-            hashes[part] = scramble(contexts, spellings.characters[wanted[part]]) if with_last else contexts
-        return hashes
 
-    ngrams, ngram = _grouped(hashed(places, with_last=True))
-    examples = np.zeros(len(ngrams), places.dtype)
+def _merged(places: np.ndarray, counts: np.ndarray, ngram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each n-gram, one of its places and the sum of its counts."""
+    examples = np.zeros(ngram.max() + 1, places.dtype)
     examples[ngram] = places
-    counts = _sums(ngram, counts if order > SHARED_ORDERS else np.ones_like(counts), len(ngrams))
+    return examples, _sums(ngram, counts, len(examples))
+
+
+def _fit_down(spellings: Spellings, places: np.ndarray, counts: np.ndarray, order: int) -> tuple[Levels, np.ndarray]:
+    """The levels of this order and all below, and for each of the ``places`` the number of its n-gram in the first."""
+    ngrams, ngram = _grouped(spellings, places, order, with_last=True)
+    examples, counts = _merged(places, counts if order > SHARED_ORDERS else np.ones_like(counts), ngram)
     below, backoff = [], np.float32(1 / _CODE_POINTS)
     if order > 1:
         # The next order counts in how many longer n-grams each of its own occurs, rather than how often.
         below, shorter = _fit_down(spellings, examples, counts > 0, order - 1)
         backoff = np.exp(below[0].chances.values.take(shorter, axis=0))
 
-    contexts, context = _grouped(hashed(examples, with_last=False))
+    contexts, context = _grouped(spellings, examples, order, with_last=False)
     totals = _sums(context, counts, len(contexts))
     passed_down = np.where(totals > 0, DISCOUNT * _sums(context, counts > 0, len(contexts)) / np.maximum(totals, 1), 1)
     chances = np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)[context] + passed_down[context] * backoff
     return [Level(Table(ngrams, np.log(chances)), Table(contexts, np.log(passed_down))), *below], ngram
 
 
-def fit_levels(spellings: Spellings, word_counts: np.ndarray) -> Levels:
-    """Estimate both models from each word's count in either class. Every word must occur in one."""
-    counts = word_counts.astype(np.float32).take(spellings.words, axis=0)
-    return _fit_down(spellings, spellings.places, counts, ORDER)[0] if len(counts) else []
+def fit_levels(words: pa.Array, word_counts: np.ndarray) -> Levels:
+    """Estimate both models from each word's count in either class. Every word must occur in one.
+
+    Neighbours in alphabetical order share most of their n-grams, so merging those first saves most of the memory.
+    """
+    if not len(words):
+        return []
+    alphabetical = pc.sort_indices(words).to_numpy()
+    spellings, word_counts = Spellings(words.take(alphabetical)), word_counts[alphabetical]
+
+    def merge(part: slice) -> tuple[np.ndarray, np.ndarray]:
+        _, ngram = _grouped(spellings, spellings.places[part], ORDER, with_last=True)
+        return _merged(spellings.places[part], word_counts[spellings.words[part]], ngram)
+
+    places, counts = map(np.concatenate, zip(*map(merge, _parts(len(spellings.places)))))
+    return _fit_down(spellings, places, counts, ORDER)[0]
 
 
 def log_likelihoods(levels: Levels, spellings: Spellings) -> np.ndarray:

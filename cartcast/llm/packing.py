@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.batches import once_per_worker, owners_and_places, stretches
+from cartcast.llm.batches import once_per_worker, owners_and_places, release_memory, stretches
 from cartcast.llm.columns import text_or_empty
 from cartcast.llm.tokens import Encoder
 
@@ -88,7 +88,7 @@ def _pack_stretch(rows: pa.RecordBatch, encoder: Encoder, packing: Packing, firs
     # Every place moves up by the end ids that are put in before it.
     sentences += np.searchsorted(bounds[1:], sentences, "right")
     documents = bounds + np.arange(len(bounds))
-    ids = np.insert(ids, bounds[1:], packing.end_id).astype("<u4", copy=False)
+    ids = np.insert(ids.astype("<u4"), bounds[1:], packing.end_id)
 
     places, penalties = allowed_cuts(documents, sentences, packing)
     cuts = np.array(best_cuts(places.tolist(), penalties.tolist(), packing.window))
@@ -144,6 +144,7 @@ def pack_documents(
                 pieces = _pack_stretch(batch[stretch], encoder(), packing, next_sequence)
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
+            release_memory()
 
     columns = [F.col(id_column).alias("id"), text_or_empty(text_column).alias("text")]
     if order:

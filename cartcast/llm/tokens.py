@@ -46,7 +46,7 @@ def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array
     """Encoding the words as one sequence is twice as fast as one by one. Their ids are told apart by length."""
     spelled = words.to_numpy(zero_copy_only=False).tolist()
     [encoding] = tokenizer.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
-    ids = np.array(encoding.ids, np.uint32)
+    ids = np.array(encoding.ids, np.min_scalar_type(len(token_bytes)))
     bounds = np.searchsorted(bounds_of(token_bytes[ids]), bounds_of(pc.binary_length(words).to_numpy()))
     return pa.ListArray.from_arrays(bounds, ids)
 

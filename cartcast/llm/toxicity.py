@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartcast.llm.batches import WordMemo, flat_words, once_per_worker, stretches
+from cartcast.llm.batches import WordMemo, flat_words, once_per_worker, release_memory, stretches
 from cartcast.llm.columns import text_or_empty
 from cartcast.llm.kneser_ney import Levels, Spellings, fit_levels, log_likelihoods
 from cartcast.operators.joins import lookup
@@ -62,6 +62,7 @@ class ToxicityModel:
                 chunks, owners = flat_words(pc.ascii_split_whitespace(texts[stretch]))
                 totals = (np.bincount(owners, part, len(texts[stretch])) for part in memo()(chunks).flatten())
                 contrasts[stretch] = _contrast(*totals)
+            release_memory()
             return pa.array(_logistic(intercept + slope * contrasts))
 
         return toxicity(text_or_empty(text))
@@ -125,7 +126,8 @@ def _continuation_counts(texts: _Words, chosen: np.ndarray) -> np.ndarray:
 
 def _fit_models(texts: _Words, toxic: np.ndarray) -> Levels:
     counts = np.stack([_continuation_counts(texts, chosen) for chosen in (~toxic, toxic)], axis=1)
-    return fit_levels(Spellings(texts.vocabulary), counts)
+    release_memory()
+    return fit_levels(texts.vocabulary, counts)
 
 
 def _fit_curve(contrasts: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
@@ -145,8 +147,17 @@ def _fit_curve(contrasts: np.ndarray, toxic: np.ndarray) -> tuple[float, float,
     return loss(weights), float(weights[0]), float(weights[1])
 
 
-def _sample(texts: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> tuple[pa.Table, dict[bool, int]]:
-    """Distinct labelled texts of either class, in the order of their hashes; and how many there are in all."""
+class _Sample(NamedTuple):
+    """Texts with their labels and folds, and by how much the log odds of all labelled texts lie above the sample's."""
+
+    texts: _Words
+    toxic: np.ndarray
+    folds: np.ndarray
+    odds_shift: float
+
+
+def _sample(texts: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> _Sample:
+    """The first distinct labelled texts of either class, in the order of their hashes."""
     sized = texts.select("id", "draw", F.octet_length("text").alias("bytes")).where(F.col("bytes") <= max_bytes)
     labelled = lookup(sized, labels, ["id"]).groupBy("draw", "bytes").agg(F.max("toxic").alias("toxic"))
     labelled = materialize(labelled)
@@ -154,7 +165,10 @@ def _sample(texts: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int)
     bytes_so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw"))
     drawn = ordinary.union(toxic).withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes)
     sample = texts.join(F.broadcast(drawn), "draw").select("draw", "toxic", "text").distinct()
-    return sample.toArrow().sort_by("draw"), dict(labelled.groupBy("toxic").count().collect())
+    draws, marks, sampled = (column.combine_chunks() for column in sample.toArrow().sort_by("draw").columns)
+    marks, available = np.asarray(marks), dict(labelled.groupBy("toxic").count().collect())
+    rates = [(np.sum(marks == label) + 1) / (available.get(label, 0) + 1) for label in (False, True)]
+    return _Sample(_Words.of(sampled), marks, draws.to_numpy() % _FOLDS, float(np.log(rates[0] / rates[1])))
 
 
 def fit_toxicity(
@@ -174,18 +188,16 @@ def fit_toxicity(
     texts = documents.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     marks = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg((F.max("label") == 1).alias("toxic"))
-    sample, available = _sample(texts.withColumn("draw", F.xxhash64("text")), marks, max_texts, max_bytes)
-    sampled, toxic = _Words.of(sample["text"].combine_chunks()), sample["toxic"].to_numpy().astype(bool)
+    texts = texts.withColumn("draw", F.xxhash64("text"))
+    sampled, toxic, folds, odds_shift = _sample(texts, marks, max_texts, max_bytes)
 
-    contrasts, folds = np.zeros((len(_TOXIC_SHARES), len(toxic))), sample["draw"].to_numpy() % _FOLDS
+    contrasts = np.zeros((len(_TOXIC_SHARES), len(toxic)))
     for fold in range(_FOLDS):
         held = folds == fold
-        levels = _fit_models(sampled.only(~held), toxic)
-        contrasts[:, held] = _contrast(*_evidence(levels, sampled.only(held), _TOXIC_SHARES))[:, held]
+        evidence = _evidence(_fit_models(sampled.only(~held), toxic), sampled.only(held), _TOXIC_SHARES)
+        contrasts[:, held] = _contrast(*evidence)[:, held]
     _, intercept, slope, share = min((*_fit_curve(row, toxic), share) for row, share in zip(contrasts, _TOXIC_SHARES))
-    # The classes were sampled at different rates, and the odds are moved back to those of all labelled texts.
-    rates = [(np.sum(toxic == label) + 1) / (available.get(label, 0) + 1) for label in (False, True)]
-    return ToxicityModel(_fit_models(sampled, toxic), share, intercept + float(np.log(rates[0] / rates[1])), slope)
+    return ToxicityModel(_fit_models(sampled, toxic), share, intercept + odds_shift, slope)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
