@@ -2,12 +2,14 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 documents' own columns. ``run`` writes every stage's result to shared storage and reads it back for the next, so a lost
-executor costs a task and never a stage.
+executor costs a task and never a stage. The stages that run Python share their executors with large sorts, so they ask
+for small Arrow batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartcast.llm.batches import prefer_small_batches
 from cartcast.llm.boilerplate import remove_boilerplate
 from cartcast.llm.mixing import plan_mix
 from cartcast.llm.near_duplicates import drop_near_duplicates
@@ -19,6 +21,7 @@ from cartcast.sources.store import scratch
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model of the folder's labels rejects. Each row is judged by its text alone."""
+    prefer_small_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -29,6 +32,7 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, with the smallest id, of each group of copies. Null and empty texts are one group."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,6 +43,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, repeats included, in the order in which the mix stored them. A null text is an empty one."""
+    prefer_small_batches(spark)
     return piece_digests(pack_documents(docs, default_tokenizer(), stored_order(docs)))
 
 
