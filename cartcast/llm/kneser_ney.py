@@ -17,7 +17,8 @@ from cartcast.llm.batches import scramble, stretches
 
 ORDER = 8
 SHARED_ORDERS = 5
-DISCOUNT = 0.75
+# Higher than is usual for prediction: one sighting in one class says next to nothing about the classes.
+DISCOUNT = 0.95
 
 _START, _END, _CODE_POINTS = "\x00", "\x01", 0x110000
 _CHARACTERS_AT_ONCE = 2**16
