@@ -12,7 +12,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,8 +137,9 @@ def pack_documents(
     encoder = once_per_worker(documents.sparkSession, Path(tokenizer_file).read_text("utf-8"), Encoder)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_sequence = TaskContext.get().partitionId() << 32
+        next_sequence = 0
         for batch in batches:
+            next_sequence = max(next_sequence, batch["partition"][0].as_py() << 32)
             for stretch in stretches(batch["text"]):
                 pieces = _pack_stretch(batch[stretch], encoder(), packing, next_sequence)
                 next_sequence = pieces["sequence_id"][-1].as_py() + 1
@@ -153,4 +153,5 @@ def pack_documents(
     else:
         rows = documents.select(*columns)
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {_PIECE_COLUMNS}"
-    return rows.mapInArrow(pack, schema).withColumnRenamed("id", id_column)
+    pieces = rows.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, schema)
+    return pieces.withColumnRenamed("id", id_column)

@@ -120,6 +120,11 @@ def test_the_stored_order_follows_file_names_and_not_sizes(spark, tmp_path):
     assert [number for number, _ in unpacked(sequences)] == [7, 3, 9, 1, 7]
 
 
+def test_sequences_stay_apart_when_one_task_packs_several_partitions(spark):
+    rows = table(spark, [(number, prose(30, number)) for number in range(12)], partitions=4)
+    assert len(sequences_of(pack_documents(rows, default_tokenizer()).coalesce(1), 2048)) > 1
+
+
 def test_odd_rows_are_all_packed_whole(spark, tokenizer):
     pieces = pack_documents(with_clashing_columns(table(spark, ODD_DOCUMENTS)), default_tokenizer(), ["doc_id"])
     found = Counter((number, tuple(ids)) for number, ids in unpacked(sequences_of(pieces, 2048)))
