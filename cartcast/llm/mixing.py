@@ -18,7 +18,6 @@ from cartcast.llm.columns import WORD
 from cartcast.operators.joins import lookup
 from cartcast.operators.ordered import BLOCK, number_rows, running_sums
 from cartcast.sources.layout import shuffle_partitions
-from cartcast.sources.parameters import local_table
 from cartcast.sources.store import materialize
 
 # A weight by source, where unnamed sources weigh nothing; or weights dealt in turn to the sources by name, null last.
@@ -60,13 +59,13 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     given = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not given or not all(0 <= weight < float("inf") for weight in given):
         raise ValueError("give at least one weight, and none that is negative or not finite")
+    values = F.lit([float(weight) for weight in given])
     if isinstance(weights, Mapping):
-        pairs = [(source, float(weight)) for source, weight in weights.items()]
-        named = local_table(sources.sparkSession, pairs, "source STRING, weight DOUBLE")
-        return sources.join(named.selectExpr("array(source) AS queue", "weight"), "queue", "left").fillna(0.0, "weight")
+        queues = F.array(*(F.array(F.lit(source).cast("string")) for source in weights))
+        return sources.withColumn("weight", F.map_from_arrays(queues, values)[F.col("queue")]).fillna(0.0, "weight")
     numbered = number_rows(sources, [], [F.col("queue")[0].asc_nulls_last()], "number")
     turn = ((F.col("number") - 1) % len(given)).cast("int")
-    return numbered.withColumn("weight", F.array(*(F.lit(float(weight)) for weight in given))[turn]).drop("number")
+    return numbered.withColumn("weight", values[turn]).drop("number")
 
 
 def _with_targets(sources: DataFrame, budget: float, max_repeats: int) -> DataFrame:
