@@ -9,9 +9,8 @@ That vocabulary stays a table. Its most frequent words are broadcast, and only t
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +18,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from cartcast.llm.batches import bounds_of, flat_words, once_per_worker, stretches
+from cartcast.llm.batches import bounds_of, flat_words, hash_words, once_per_worker, stretches
 from cartcast.llm.columns import text_or_empty
 from cartcast.llm.log_bilinear import LogBilinear
 from cartcast.operators.joins import lookup
@@ -30,6 +28,9 @@ from cartcast.sources.store import materialize
 # No word is empty, so the empty string stands for the end of a text.
 END = ""
 _ENDING_BYTES = 3
+_LONGEST_BROADCAST_WORD = 64
+# So many trained copies of the network are added up in one place.
+_FAN_IN = 16
 
 
 @dataclass(frozen=True)
@@ -93,8 +94,7 @@ def _tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 
 def _ending_buckets(words: pa.Array, buckets: int) -> np.ndarray:
     endings = pc.binary_slice(pc.binary_reverse(words.cast(pa.binary())), 0, _ENDING_BYTES).dictionary_encode()
-    hashes = np.array([xxh3_64_intdigest(ending) % buckets for ending in endings.dictionary.to_pylist()], np.int32)
-    return hashes[endings.indices.to_numpy()]
+    return (hash_words(endings.dictionary) % buckets).astype(np.int32)[endings.indices.to_numpy()]
 
 
 def _count_words(texts: DataFrame, buckets: int) -> DataFrame:
@@ -109,6 +109,16 @@ def _count_words(texts: DataFrame, buckets: int) -> DataFrame:
     return partial.groupBy("word", "bucket").agg(F.sum("count").alias("count"))
 
 
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
+    """The words above the lowest count that leaves at most ``limit``. N tokens have under sqrt(2N) different counts."""
+    vocabulary = vocabulary.where(F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+    histogram = vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    histogram = histogram.sort_by([("count", "descending")])
+    too_rare = histogram["count"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) > limit]
+    frequent = vocabulary.where(F.col("count") > int(too_rare.max(initial=0))).toArrow()
+    return frequent.sort_by([("count", "descending"), ("word", "ascending")])
+
+
 def _symbol_shares(bucket_totals: pa.Table, lexicon: Lexicon) -> np.ndarray:
     """Each target symbol's add-one count: that of its word, or of all its words and one unknown."""
     predicted = lexicon.frequent[: lexicon.size.predicted_words]
@@ -118,6 +128,22 @@ def _symbol_shares(bucket_totals: pa.Table, lexicon: Lexicon) -> np.ndarray:
     return np.concatenate([buckets, own])
 
 
+def _sum_in_a_tree(arrays: DataFrame, count: int) -> np.ndarray:
+    """The sum of up to ``count`` rows of 32-bit floats, taken so that no one process gets more than a few."""
+
+    def total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+        rows = (np.frombuffer(row.as_buffer(), np.float32) for batch in batches for row in batch["sums"])
+        return sum(rows, np.zeros(1))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"sums": [total(batches).astype(np.float32).tobytes()]})
+
+    while count > _FAN_IN:
+        count = math.ceil(count / _FAN_IN)
+        arrays = arrays.repartition(count).mapInArrow(add_up, arrays.schema)
+    return total(arrays.toArrow().to_batches())
+
+
 def _train_phase(texts: DataFrame, lexicon: Lexicon, network: LogBilinear, seed: list[int]) -> LogBilinear:
     """Every task trains a copy of the network on its own texts, and the copies are averaged by their tokens."""
     size, unigram, shape = lexicon.size, network.unigram, network.table.shape
@@ -135,9 +161,7 @@ def _train_phase(texts: DataFrame, lexicon: Lexicon, network: LogBilinear, seed:
         if seen:
             yield pa.record_batch({"sums": [(np.append(copy.table, np.float32(1)) * np.float32(seen)).tobytes()]})
 
-    # The copies are added up in a tree, so that no one process gets them all.
-    copies = texts.mapInArrow(train, "sums BINARY").rdd.map(lambda row: np.frombuffer(row.sums, np.float32))
-    sums = copies.treeAggregate(np.zeros(1), add, add, depth=3)
+    sums = _sum_in_a_tree(texts.mapInArrow(train, "sums BINARY"), texts.rdd.getNumPartitions())
     shared.unpersist()
     return LogBilinear((sums[:-1] / sums[-1]).reshape(shape), unigram) if sums[-1] else network
 
@@ -167,15 +191,6 @@ def fit_language_model(
     return LanguageModel(vocabulary.select("word", "count"), tokens, distinct, lexicon, network)
 
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """The words above the lowest count that leaves at most ``limit``. N tokens have under sqrt(2N) different counts."""
-    histogram = vocabulary.groupBy("count").agg(F.count("*").alias("words")).toArrow()
-    histogram = histogram.sort_by([("count", "descending")])
-    too_rare = histogram["count"].to_numpy()[np.cumsum(histogram["words"].to_numpy()) > limit]
-    frequent = vocabulary.where(F.col("count") > int(too_rare.max(initial=0))).toArrow()
-    return frequent.sort_by([("count", "descending"), ("word", "ascending")])
-
-
 def _score_stretch(rows: pa.RecordBatch, lexicon: Lexicon, network: LogBilinear, sums: np.ndarray) -> pa.RecordBatch:
     """Each text's totals over all that the lexicon knows, and the ``rare`` words that it does not."""
     tokens, bounds = _tokens(rows["text"])

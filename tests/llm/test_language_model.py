@@ -54,6 +54,13 @@ def test_word_order_is_learnt_from_both_context_words(spark):
     assert best.score > best.base_score + 100 and all(best.score > row.score + 50 for row in worse)
 
 
+def test_copies_from_many_tasks_are_averaged_into_one_model(spark):
+    texts = [(seed, " ".join(random.Random(seed).choices(["ab", "cd"][seed % 2], k=3000))) for seed in range(600)]
+    rows = table(spark, texts, partitions=20)
+    [scored] = score_language(table(spark, texts[:1]), fit_language_model(rows, SMALL)).collect()
+    assert (scored.base_score, scored.score) == pytest.approx((3000 * math.log10(1 / 4), 3000 * math.log10(1 / 2)), 0.1)
+
+
 def test_odd_rows_are_counted_and_scored_exactly(spark):
     training = [*ODD_DOCUMENTS, (20, "Mixed CASE ÖL\x0bvertical\xa0tab")]
     rows = [*training, (21, prose(300, 77) + " never-seen never-seen")]
