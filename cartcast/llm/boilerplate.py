@@ -18,7 +18,8 @@ _BLOCK_TAGS = (
 )
 _HIDDEN = r"!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z)"
 _MARKUP_WITHIN_LINES = rf"(?is)<(?:{_HIDDEN}|(?!/?(?:{_BLOCK_TAGS})\b)[a-z/!?][^<>]*+>)"
-_ANY_TAGS = r"(?:<[a-zA-Z/][^<>]*+>\s*+)++"
+_TAG = r"<[a-zA-Z/][^<>]*+>\s*+"
+_ANY_TAGS = f"{_TAG}(?:{_TAG})*+"
 
 
 def host_of(url: Column | str) -> Column:
