@@ -51,13 +51,16 @@ class Lexicon:
     def __init__(self, frequent: pa.Table, size: ModelSize):
         self.frequent, self.size = frequent, size
 
-    def ranks(self, words: pa.Array) -> np.ndarray:
-        """Each word's place among the frequent ones, or -1."""
-        return pc.index_in(words, self.frequent["word"].combine_chunks()).fill_null(-1).to_numpy()
+    def ranks(self, words: pa.Array, limit: int | None = None) -> np.ndarray:
+        """The place of each of some distinct words among the frequent ones, or their first ``limit``; else -1."""
+        frequent, ranks = self.frequent["word"][:limit], np.full(len(words) + 1, -1, np.int32)
+        ranks[pc.index_in(frequent, words).fill_null(-1).to_numpy()] = np.arange(len(frequent))
+        return ranks[:-1]
 
     def symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The words' symbols as contexts and as targets."""
-        ranks, buckets = self.ranks(words), _ending_buckets(words, self.size.ending_buckets)
+        ranks = self.ranks(words, self.size.predicted_words)
+        buckets = _ending_buckets(words, self.size.ending_buckets)
         as_context, as_target = (
             np.where((0 <= ranks) & (ranks < own), self.size.ending_buckets + ranks, buckets)
             for own in (self.size.context_words, self.size.predicted_words)
