@@ -1,4 +1,4 @@
-"""Writing pages as WARC 1.1 records, and reading uncompressed archives of any size in parallel.
+"""Writing pages as WARC 1.1 records, and reading archives of any size in parallel.
 
 A task that starts in the middle of a file cannot tell a record's first line from the same bytes inside a payload,
 which may hold a whole archive. So reading goes in three steps:
@@ -8,11 +8,15 @@ which may hold a whole archive. So reading goes in three steps:
    time: within a range in the task, and across ranges by joins over the few offsets at which chains enter one.
 3. Each task reads the records that begin in its range. Payloads are never shuffled.
 
+In a file named ``*.gz`` each record is a gzip member of its own, as crawlers write them. The candidates are then the
+members that inflate to one record; a compressed archive inside a payload gives false ones just the same.
+
 Ranges are read with ``pyarrow.fs``, so archives must lie on a shared mount, HDFS, S3 or GCS.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import UTC, datetime
 from urllib.parse import quote
 
@@ -36,6 +40,11 @@ _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 _CONTENT_LENGTH = re.compile(rb"\r\n(?i:content-length):[ \t]*(\d{1,18})[ \t]*\r\n")
 _READ_AHEAD = 2**14
 
+_GZIP_SUFFIX = ".gz"
+_GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_GZIP_READ_AHEAD = 2**20
+
 _OFFSETS = pa.list_(pa.int64())
 _RANGE = [("file", pa.string()), ("size", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]
 _CANDIDATES = pa.schema([*_RANGE, ("offsets", _OFFSETS), ("successors", _OFFSETS), ("exits", _OFFSETS)])
@@ -122,7 +131,7 @@ def _read(file: str, start: int, end: int) -> bytes:
         return stream.read_at(end - start, start)
 
 
-def _candidates(file: str, size: int, start: int, end: int) -> Iterator[tuple[int, int]]:
+def _plain_candidates(file: str, size: int, start: int, end: int) -> Iterator[tuple[int, int]]:
     """The offset of everything in the range that looks like a record's header, and that of its successor."""
     data = _read(file, start, min(end + _READ_AHEAD, size))
     header_end, length = -1, None
@@ -140,6 +149,45 @@ def _candidates(file: str, size: int, start: int, end: int) -> Iterator[tuple[in
             yield start + at, start + header_end + int(length[1]) + 2 * len(_BLANK_LINE)
 
 
+def _record_size(record: bytearray) -> int | None:
+    """The size that a record's header announces; 0 if these bytes begin no record, None if it is too early to say."""
+    if len(record) >= len(b"WARC/1.1\r\n") and not _MAGIC.match(record):
+        return 0
+    if (header_end := record.find(_BLANK_LINE)) < 0:
+        return None
+    length = _CONTENT_LENGTH.search(record, 0, header_end + 2)
+    return header_end + int(length[1]) + 2 * len(_BLANK_LINE) if length else 0
+
+
+def _member_size(blocks: Iterable[bytes]) -> int | None:
+    """The compressed size of the gzip member that these blocks begin with, if it is whole and holds just one record."""
+    inflater, record, used, announced = zlib.decompressobj(_GZIP_FORMAT), bytearray(), 0, None
+    for block in blocks:
+        try:
+            record += inflater.decompress(block)
+        except zlib.error:
+            return None
+        used, announced = used + len(block), announced or _record_size(record)
+        if inflater.eof or (announced is not None and len(record) > announced):
+            break
+    return used - len(inflater.unused_data) if inflater.eof and len(record) == announced else None
+
+
+def _gzip_candidates(file: str, size: int, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The offset of every gzip member in the range that inflates to a record, and that of its successor."""
+    data = _read(file, start, min(end + _READ_AHEAD, size))
+
+    def blocks(at: int) -> Iterator[bytes]:
+        for first in range(at, len(data), _READ_AHEAD):
+            yield data[first : first + _READ_AHEAD]
+        for first in range(start + len(data), size, _GZIP_READ_AHEAD):
+            yield _read(file, first, min(first + _GZIP_READ_AHEAD, size))
+
+    for match in _GZIP_MAGIC.finditer(data):
+        if (offset := start + match.start()) < end and (member_size := _member_size(blocks(match.start()))):
+            yield offset, offset + member_size
+
+
 def _jump(offsets: np.ndarray, successors: np.ndarray, entry: int = -1) -> tuple[np.ndarray, np.ndarray]:
     """Pointer jumping in one range: where each candidate's chain leads, and which lie on the chain from ``entry``."""
     found = np.minimum(np.searchsorted(offsets, successors), len(offsets) - 1)
@@ -153,7 +201,8 @@ def _jump(offsets: np.ndarray, successors: np.ndarray, entry: int = -1) -> tuple
 def _scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in batch.to_pylist():
-            offsets, successors = np.array(list(_candidates(**part)), np.int64).reshape(-1, 2).T
+            candidates = _gzip_candidates if part["file"].endswith(_GZIP_SUFFIX) else _plain_candidates
+            offsets, successors = np.array(list(candidates(**part)), np.int64).reshape(-1, 2).T
             chains = {"offsets": offsets, "successors": successors, "exits": _jump(offsets, successors)[0]}
             yield pa.RecordBatch.from_pylist([part | chains], _CANDIDATES)
 
@@ -188,7 +237,8 @@ def _records(file: str, size: int, end: int, entry: int, offsets: list[int], suc
     reached = _jump(starts, ends, entry)[1] & (ends <= size)
     data, position = _read(file, entry, int(ends[reached].max(initial=entry))), entry
     for offset, successor in zip(starts[reached].tolist(), ends[reached].tolist()):
-        record = data[offset - entry : successor - entry]
+        stored = data[offset - entry : successor - entry]
+        record = zlib.decompress(stored, _GZIP_FORMAT) if file.endswith(_GZIP_SUFFIX) else stored
         if not record.endswith(_BLANK_LINE):
             break
         position = successor
@@ -208,7 +258,8 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) ->
 
     The names in ``headers`` are in lower case. The payload of an HTTP message is its body as stored. A task holds one
     range and one record at a time. Empty files have no records. A damaged or truncated file fails the job, naming the
-    offset, rather than lose what follows.
+    offset, rather than lose what follows. So does one that is compressed as a whole, which no two tasks could share.
+    Offsets count the bytes as stored.
     """
     files = spark.read.load(path, "binaryFile").selectExpr("path AS file", "length AS size").where("size > 0")
     per_file = F.ceil(F.col("size") / range_bytes)
