@@ -2,8 +2,10 @@
 
 A sketch keeps every shingle hash in the lowest ``fraction`` of the hash range (Irber et al., "Lightweight compositional
 analysis of metagenomes with FracMinHash", 2022). All documents thus sample the same shingles. A sketch grows with its
-text, so the share of a paragraph that lies in a book can be estimated, and the union of sketches is exactly the sketch
-of all their shingles. Sketches can be compared only if they were made with the same settings.
+text, so the share of a paragraph that lies in a book can be estimated, and sketches merge into exactly the sketch of
+all their shingles. Sketches can be compared only if they were made with the same settings.
+
+A very short text may have no hash that low. It keeps its lowest one instead, or all such texts would look the same.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,30 +17,39 @@ FRACTION = 1 / 8
 SHINGLE_WORDS = 5
 
 
+def _kept(hashes: Column, fraction: float) -> Column:
+    """The hashes in the lowest ``fraction`` of the range, distinct and ascending; failing those, the lowest."""
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be above 0 and at most 1")
+    highest = int(fraction * 2**63) - 1
+    low = F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= highest)))
+    lowest = F.array_compact(F.array(F.array_min(hashes)))
+    return let(low, lambda found: F.when(F.size(found) == 0, lowest).otherwise(found))
+
+
 def sketch(text: Column | str, fraction: float = FRACTION, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The kept hashes of a text's lower-cased word shingles, distinct and ascending. Fewer words make one shingle."""
-    if not 0 < fraction <= 1 or shingle_words < 1:
-        raise ValueError("fraction must be above 0 and at most 1, and shingle_words positive")
-    highest = int(fraction * 2**63) - 1
+    if shingle_words < 1:
+        raise ValueError("shingle_words must be positive")
 
     def kept_hashes(words: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - (shingle_words - 1), F.lit(1)))
         hashes = F.transform(firsts, lambda at: F.shiftrightunsigned(F.xxhash64(F.slice(words, at, shingle_words)), 1))
-        return F.when(F.size(words) > 0, F.filter(hashes, lambda value: value <= highest)).otherwise(F.array())
+        return F.when(F.size(words) > 0, _kept(hashes, fraction)).otherwise(F.array())
 
-    words = F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(WORD), 0)
-    return F.sort_array(F.array_distinct(let(words, kept_hashes)))
+    return let(F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(WORD), 0), kept_hashes)
 
 
-def merge(*sketches: Column | str) -> Column:
-    """The sketch of all the shingles behind these sketches."""
-    return F.sort_array(F.array_distinct(F.concat(*sketches)))
+def merge(*sketches: Column | str, fraction: float = FRACTION) -> Column:
+    """The sketch of all the shingles behind these sketches, at their own ``fraction`` or any smaller one."""
+    return _kept(F.concat(*sketches), fraction)
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
     """The estimated share of ``part``'s shingles that ``whole`` has too.
 
-    A very short text may have an empty sketch. That matches only another empty one: 1 with it, and 0 with any other.
+    A text without words matches only another such: 1 with it, and 0 with any other. One too short to have a hash in
+    the sampled range is found only in texts with the same lowest hash.
     """
     share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
     return F.coalesce(share, (F.size(whole) == 0).cast("double"))

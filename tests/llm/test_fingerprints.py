@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +58,20 @@ def test_an_empty_sketch_matches_only_another(spark):
     assert measure(spark, "", " ".join(words(200, 7)), containment, resemblance) == (0, 0)
 
 
+def test_short_texts_without_a_sampled_hash_do_not_look_alike(spark):
+    left, right, tiny = " ".join(words(9, 8)), " ".join(words(9, 9)), 2**-40
+    [[all_left, all_right]] = measure(spark, left, right, both, fraction=1)
+    found = measure(spark, left, right, both, containment, resemblance, partial(merge, fraction=tiny), fraction=tiny)
+    assert found == ([all_left[:1], all_right[:1]], 0, 0, [min(all_left + all_right)])
+    assert measure(spark, left, left.upper(), containment, resemblance, fraction=tiny) == (1, 1)
+
+
+def test_merging_at_a_smaller_fraction_gives_the_sketch_made_at_it(spark):
+    text = " ".join(words(2000, 10))
+    [merged] = measure(spark, text, "", partial(merge, fraction=1 / 64))
+    assert merged == measure(spark, text, "", both, fraction=1 / 64)[0][0]
+
+
 def test_odd_rows_and_empty_tables_pass_through_without_python(spark):
     sketched = fingerprint_documents(with_clashing_columns(table(spark, ODD_DOCUMENTS)))
     rows = sketched.select("doc_id", "sketch", as_text("sketch").alias("written")).collect()
