@@ -12,6 +12,7 @@ from cartcast.llm.boilerplate import host_of, remove_boilerplate, visible_lines
 from cartcast.llm.columns import in_fold
 from cartcast.llm.embeddings import link_embeddings
 from cartcast.llm.language_model import fit_language_model, score_language
+from cartcast.llm.main_text import extract_main_text
 from cartcast.llm.mixing import plan_mix
 from cartcast.llm.near_duplicates import duplicate_classes
 from cartcast.llm.packing import pack_documents
@@ -126,3 +127,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     refers_to = F.when(F.col("record_type") == "revisit", F.col("original")).alias("refers_to")
     resolved = warc.resolve_revisits(records, list(of_payload))
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article as plain text, by the wrappers that its host's pages give."""
+    extracted = extract_main_text(corpus_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
