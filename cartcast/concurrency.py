@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -11,10 +12,10 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run the steps side by side, in the caller's job group, and return their results in order.
+    """Run the steps side by side, in the caller's job group and scratch scope, and return their results in order.
 
     If one fails, the others still finish, so that a restart finds their output, and then its error is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -37,11 +37,12 @@ class Files:
         return f"{path}:{self.listing(path).selectExpr('bit_xor(xxhash64(name, content))').first()[0]}"
 
     def listing(self, path: str) -> DataFrame:
-        """The data files at or under ``path``: ``path``, the ``name`` below it, and size and time as ``content``."""
+        """The files at or under ``path``: ``path, uri``, the ``name`` below it, and size and time as ``content``."""
         root = self._fs.makeQualified(self._path(path)).toString()
         found = self._spark.read.load(path, "binaryFile", recursiveFileLookup=True)
         content = "concat_ws(':', length, unix_millis(modificationTime)) AS content"
-        return found.selectExpr("path", f"substring(path, {len(root) + 1}) AS name", content)
+        name = f"substring(path, {len(root) + 2}) AS name"
+        return found.selectExpr("path", "_metadata.file_path AS uri", name, content)
 
     def move(self, source: str, target: str) -> None:
         self._fs.mkdirs(self._path(target).getParent())
@@ -57,6 +58,7 @@ class Files:
         """Remove a folder that this object made. Any other is left alone."""
         if folder in self._made:
             self._fs.delete(self._path(folder), True)
+            self._fs.cancelDeleteOnExit(self._path(folder))
             self._made.remove(folder)
 
     def write_note(self, path: str, note: dict[str, Any]) -> None:
@@ -83,9 +85,9 @@ class Files:
             stream.close()
 
     def new_temporary_folder(self, parent: str, label: str) -> str:
-        """Make a uniquely named folder in ``parent`` that goes away when this application ends."""
+        """Make a uniquely named folder in ``parent`` that goes away when this application ends, at the latest."""
         folder = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(folder))
+        self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
         return folder
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -15,6 +17,8 @@ REWRITE = "_rewrite_"
 
 _OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class TableFolder:
     """The tables of one job. Only ``root/<table name>`` is ever replaced, never ``root`` or anything else in it.
@@ -122,10 +126,31 @@ class TableFolder:
         self.files.write_note(f"{self.path(name)}/{FINISHED}", {"stamp": stamp, "schema": schema.jsonValue()})
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """A block, or as a decorator a function, at whose end the scratch tables made inside it are removed.
+
+    It must store what it wants to keep in a folder made outside. Scopes nest, and cover steps run by ``together``;
+    other threads have their own.
+    """
+    with ExitStack() as releases:
+        releases.callback(_scope.reset, _scope.set(releases))
+        yield
+
+
+def at_scope_end(release: Callable[[], object]) -> None:
+    """Have the innermost ``scratch_scope`` call this when it ends. Outside any scope, it is never called."""
+    if (releases := _scope.get()) is not None:
+        releases.callback(release)
+
+
 def scratch(spark: SparkSession) -> TableFolder:
-    """A fresh folder on shared storage that lasts as long as this application."""
+    """A fresh folder on shared storage that lasts as long as the present scope, or else as this application."""
     shared = shared_folder(spark)
-    return TableFolder(spark, Files(spark, shared).new_temporary_folder(shared, "cartcast"))
+    files = Files(spark, shared)
+    folder = files.new_temporary_folder(shared, "cartcast")
+    at_scope_end(lambda: files.remove_own(folder))
+    return TableFolder(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cartcast.sources.store import TableFolder
+from cartcast.sources.store import TableFolder, scratch_scope
 from cartcast.sources.versioned import KeyedTable, VersionedTable
 
 
@@ -23,9 +23,11 @@ class StreamJob:
     def start(self, every: str | None = None, retire: bool = False) -> StreamingQuery:
         """Resume from saved progress. Runs a batch at an interval such as ``"1 minute"``, or until it has caught up.
 
-        With ``retire``, the job removes the versions that it has written as they are superseded.
+        A batch's scratch tables end with it. With ``retire``, the job also removes the versions that it has written as
+        they are superseded.
         """
 
+        @scratch_scope()
         def process(batch: DataFrame, batch_id: int) -> None:
             self.sink(batch, batch_id)
             for table in self.tables if retire else ():
