@@ -4,7 +4,7 @@ A change goes into a new folder ``version=<n>`` and counts once that folder is m
 never touched, so a stop at any moment leaves either the old or the new state, and writing a version again is harmless.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,9 +36,10 @@ class VersionedTable:
     def next_version(self) -> int:
         return max(self.versions(), default=0) + 1
 
-    def stamp(self) -> str | None:
-        """What the newest version was built from; None if there is none."""
-        return next((self.folder.stamp(self._name(version)) for version in self.versions()[-1:]), None)
+    def stamp(self, version: int | None = None) -> str | None:
+        """What a version, or the newest, was built from; None if there is none."""
+        wanted = self.versions()[-1:] if version is None else [version]
+        return next((self.folder.stamp(self._name(number)) for number in wanted), None)
 
     def columns(self) -> list[str]:
         return self.folder.schema(self._name(self.versions()[-1])).names
@@ -86,88 +87,150 @@ class VersionedTable:
             self.folder.files.remove_own(path)
 
 
-class PartitionedTable(VersionedTable):
+class _PiecewiseTable(VersionedTable):
+    """A table whose versions build on earlier ones. How each does so is noted in front of its stamp."""
+
+    def _role(self, version: int) -> str:
+        return super().stamp(version).partition(";")[0]
+
+    def stamp(self, version: int | None = None) -> str | None:
+        stored = super().stamp(version)
+        return stored and stored.partition(";")[2]
+
+
+class PartitionedTable(_PiecewiseTable):
     """A version holds only the partitions that it replaces; the others stay where they are."""
 
     def _index_path(self, version: int) -> str:
         return self.folder.path(f"{self._name(version)}/_index.json")
 
     def _index(self, before: int | None = None) -> dict[str, int]:
-        """The version that holds each partition. Versions are only listed back to the last one that noted this."""
-        newer: dict[str, int] = {}
+        """Versions are only listed back to the last one that noted the index."""
+        newer: dict[str, int | None] = {}
         for version in reversed(self.versions(before)):
             noted = self.folder.files.read_note(self._index_path(version))
             if noted is not None:
-                return noted | newer
-            newer = dict.fromkeys(self.partitions(version), version) | newer
-        return newer
+                newer = noted | newer
+                break
+            emptied = dict.fromkeys(self._role(version).split())
+            newer = emptied | dict.fromkeys(self.partitions(version), version) | newer
+        return {partition: version for partition, version in newer.items() if version is not None}
+
+    def index(self, version: int | None = None) -> dict[str, int]:
+        """The version that holds each ``column=value`` partition, now or as of a version."""
+        if version is not None and self.stamp(version) is None:
+            raise FileNotFoundError(f"version {version} of {self.folder.root} is gone")
+        return self._index(None if version is None else version + 1)
 
     def _needed(self, before: int | None = None) -> Collection[int]:
         return {*self._index(before).values(), *super()._needed(before)}
 
-    def write(self, version: int, rows: DataFrame, partition_by: str | None = None, stamp: str = "") -> None:
-        super().write(version, rows, partition_by, stamp)
+    def write(
+        self,
+        version: int,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        stamp: str = "",
+        replaced: Collection[str] = (),
+    ) -> None:
+        """Replace the partitions that ``rows`` have, and the ``replaced`` ones even if that leaves them empty."""
+        super().write(version, rows, partition_by, f"{' '.join(replaced)};{stamp}")
         self.folder.files.write_note(self._index_path(version), self._index())
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The present rows of all partitions, or of the given ``column=value`` ones."""
-        last, index = self.versions()[-1:], self._index()
-        wanted = index.keys() if partitions is None else index.keys() & set(partitions)
-        names = [f"{self._name(index[partition])}/{partition}" for partition in sorted(wanted)]
-        return self._scan(last[0], names).drop(VERSION) if names else self.union(last).limit(0)
+    def _folders(self, index: Mapping[str, int]) -> list[str]:
+        return [f"{self._name(version)}/{partition}" for partition, version in sorted(index.items())]
 
+    def holds(self, index: Mapping[str, int]) -> bool:
+        """Whether these versions of these partitions are all still there."""
+        return all(self.folder.files.exists(self.folder.path(name)) for name in self._folders(index))
 
-class KeyedTable(VersionedTable):
-    """A version holds only the keys that changed, so an upsert costs as much as the change, not as the table.
+    def can_read(self, version: int) -> bool:
+        return self.stamp(version) is not None and self.holds(self.index(version))
 
-    Readers take each key's rows from its newest version. Every ``compact_every``-th version is written whole, which
-    bounds how many they have to merge.
-    """
+    def read_from(self, index: Mapping[str, int]) -> DataFrame:
+        """The rows of these partitions, each as the given version wrote it."""
+        last = self.versions()[-1:]
+        return self._scan(last[0], self._folders(index)).drop(VERSION) if index else self.union(last).limit(0)
 
-    def __init__(
-        self, folder: TableFolder, keys: Sequence[str], compact_every: int = 16, partition_by: str | None = None
-    ):
+    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """The rows of all partitions or of the given ``column=value`` ones, now or as of a version."""
+        index = self.index(version)
+        return self.read_from(index if partitions is None else {key: index[key] for key in partitions if key in index})
+
+    def superseded_partitions(self) -> list[str]:
+        """The partition folders that the present state does not need, in versions that it needs or not."""
+        stored = (self._folders(dict.fromkeys(self.partitions(version), version)) for version in self.versions())
+        needed = set(self._folders(self.index()))
+        return [self.folder.path(name) for names in stored for name in names if name not in needed]
+
+
+class LayeredTable(_PiecewiseTable):
+    """A version either holds the whole table or adds rows to the *layers* before it."""
+
+    def __init__(self, folder: TableFolder, partition_by: str | None = None):
         super().__init__(folder)
-        self.keys = list(keys)
-        self.compact_every = compact_every
         self.partition_by = partition_by
 
-    def _needed(self, before: int | None = None) -> list[int]:
+    def layers(self, before: int | None = None) -> list[int]:
         """The last whole version and those after it."""
         live = []
         for version in reversed(self.versions(before)):
             live.insert(0, version)
-            if self.folder.stamp(self._name(version)).startswith(_WHOLE):
+            if self._role(version) == _WHOLE:
                 break
         return live
 
-    def stamp(self) -> str | None:
-        stored = super().stamp()
-        return stored and stored.partition(";")[2]
+    def _needed(self, before: int | None = None) -> Collection[int]:
+        return self.layers(before)
+
+    def _write_layer(self, rows: DataFrame, role: str, stamp: str, version: int | None) -> None:
+        self.write(self.next_version() if version is None else version, rows, self.partition_by, f"{role};{stamp}")
+
+    def replace(self, rows: DataFrame, stamp: str = "", version: int | None = None) -> None:
+        self._write_layer(rows, _WHOLE, stamp, version)
+
+    def append(self, rows: DataFrame, stamp: str = "", version: int | None = None) -> None:
+        self._write_layer(rows, _CHANGES, stamp, version)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it stood ``before`` a version."""
+        return self.union(self.layers(before))
+
+
+class KeyedTable(LayeredTable):
+    """A version holds only the keys that changed, so an upsert costs as much as the change, not as the table.
+
+    Readers take each key's rows from its newest version. Every ``compact_every``-th version is written whole, which
+    bounds how many they have to merge.
+    """
+
+    def __init__(
+        self, folder: TableFolder, keys: Sequence[str], compact_every: int = 16, partition_by: str | None = None
+    ):
+        super().__init__(folder, partition_by)
+        self.keys = list(keys)
+        self.compact_every = compact_every
 
     def _newest_rows(self, layers: DataFrame) -> DataFrame:
         newest = F.max(VERSION).over(Window.partitionBy(*self.keys))
         return layers.withColumn("newest", newest).where(f"{VERSION} = newest").drop(VERSION, "newest")
 
-    def _layers(self, versions: Sequence[int]) -> DataFrame:
+    def _numbered(self, versions: Sequence[int]) -> DataFrame:
         return self._scan(versions[-1], [self._name(version) for version in versions])
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table now, or as it stood ``before`` a version; optionally ``only`` the keys in a DataFrame."""
-        live = self._needed(before)
-        rows = self._layers(live) if len(live) > 1 else self.union(live)
+        live = self.layers(before)
+        rows = self._numbered(live) if len(live) > 1 else self.union(live)
         if only is not None:
             rows = rows.join(only, self.keys, "left_semi")
         return self._newest_rows(rows) if len(live) > 1 else rows
 
-    def replace(self, rows: DataFrame, stamp: str = "") -> None:
-        self.write(self.next_version(), rows, self.partition_by, f"{_WHOLE};{stamp}")
-
     def upsert(self, changed: DataFrame, version: int, stamp: str = "") -> None:
         """Replace all rows of the keys in ``changed``. Fits ``foreachBatch``, with the batch id as the version."""
-        live = self._needed(before=version)
+        live = self.layers(before=version)
         compact = len(live) >= self.compact_every
         if compact:
-            layers = self._layers(live).unionByName(changed.withColumn(VERSION, F.lit(version)))
+            layers = self._numbered(live).unionByName(changed.withColumn(VERSION, F.lit(version)))
             changed = self._newest_rows(layers)
-        self.write(version, changed, self.partition_by, f"{_WHOLE if compact or not live else _CHANGES};{stamp}")
+        self._write_layer(changed, _WHOLE if compact or not live else _CHANGES, stamp, version)

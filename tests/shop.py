@@ -1,13 +1,14 @@
 """A made-up shop, small enough to work out by hand, and helpers to write rows as input files."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from cartcast.sources.files import shared_folder
 from cartcast.sources.inputs import SCHEMAS
 
 AS_OF = date(2014, 12, 19)
@@ -115,6 +116,12 @@ def line(*fields: object) -> str:
     return "\t".join("" if field is None else str(field) for field in fields)
 
 
+def delivered(spark: SparkSession, events: Sequence[tuple], file_name: str = "late") -> DataFrame:
+    """Events as the lines of one delivered file."""
+    lines = [(file_name, number, datetime(2014, 12, 20), line(*row[:-1])) for number, row in enumerate(events)]
+    return frame(spark, lines, "log_lines")
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows, with nulls first."""
     rows = (table.select(*columns) if columns else table).toArrow().to_pylist()
@@ -134,5 +141,9 @@ def data_files(folder: str | Path) -> set[Path]:
     return {path for path in Path(folder).rglob("part-*.parquet")}
 
 
+def scratch_folders(spark: SparkSession) -> set[Path]:
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("cartcast-*"))
+
+
 def result_pairs(destination: str | Path) -> list[str]:
     return sorted(text for part in Path(destination).glob("pairs.tsv/part-*") for text in part.read_text().splitlines())

@@ -5,11 +5,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from cartcast.concurrency import together
 from cartcast.sources.files import shared_folder
-from cartcast.sources.store import FINISHED, materialize
-from cartcast.sources.versioned import KeyedTable, PartitionedTable
+from cartcast.sources.store import FINISHED, materialize, scratch_scope
+from cartcast.sources.versioned import KeyedTable, LayeredTable, PartitionedTable
 from tests.faults import Stopped, stop_after_writing
-from tests.shop import frame, rows_of
+from tests.shop import frame, rows_of, scratch_folders
 
 SCHEMA = "key INT, value STRING"
 
@@ -76,6 +77,37 @@ def test_a_partition_is_read_from_the_last_version_that_wrote_it(spark, folder):
     assert table.superseded() == [folder.path("version=1")]
 
 
+def test_an_emptied_partition_is_gone_even_after_a_stop_and_earlier_versions_stay_readable(spark, folder):
+    table = PartitionedTable(folder)
+    table.write(0, frame(spark, [(1, "a"), (2, "b")], SCHEMA), "key")
+    with pytest.raises(Stopped), stop_after_writing("version=1", marked=True):
+        table.write(1, frame(spark, [(3, "c")], SCHEMA), "key", replaced=["key=2", "key=3"])
+    assert rows_of(table.read()) == [(1, "a"), (3, "c")] and rows_of(table.read(version=0)) == [(1, "a"), (2, "b")]
+    assert table.superseded_partitions() == [folder.path("version=0/key=2")]
+    with pytest.raises(FileNotFoundError):
+        table.read(version=2)
+
+
+def test_layers_add_up_from_the_last_whole_version(spark, folder):
+    table = LayeredTable(folder)
+    for key, write in enumerate([table.append, table.append, table.replace, table.append]):
+        write(frame(spark, [(key, "a")], SCHEMA), stamp=f"step;{key}")
+    assert rows_of(table.read(), "key") == [(2,), (3,)] and rows_of(table.read(before=3), "key") == [(0,), (1,)]
+    assert table.stamp() == "step;3"
+
+
+def test_a_scope_removes_its_own_scratch_tables_even_when_it_fails(spark):
+    outside, before = materialize(spark.range(1)), scratch_folders(spark)
+    with pytest.raises(Stopped), scratch_scope():
+        outer = materialize(spark.range(2))
+        with scratch_scope():
+            together(spark, *[lambda: materialize(outer)] * 2)
+            assert len(scratch_folders(spark) - before) == 3
+        assert len(scratch_folders(spark) - before) == 1 and outer.count() == 2
+        raise Stopped
+    assert scratch_folders(spark) == before and outside.count() == 1
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     (path,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:") in path
