@@ -1,6 +1,6 @@
 """Loading delivered text files into typed tables, with a quarantine for bad lines."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from cartcast.operators.catalog import LISTING
 from cartcast.operators.events import EVENT
 from cartcast.operators.joins import lookup
 from cartcast.sources.layout import clustered
-from cartcast.sources.store import TableFolder, materialize
+from cartcast.sources.store import TableFolder, materialize, scratch_scope
 from cartcast.sources.text import LINE_KEY, OK, accepted, distinct_lines, parse_catalog_lines, parse_log_lines, rejected
-from cartcast.sources.versioned import VersionedTable
+from cartcast.sources.versioned import VERSION, LayeredTable, VersionedTable
 
 # A line is late if its file was closed more than this long after the event.
 LATE_AFTER = "INTERVAL 24 HOURS"
@@ -35,10 +35,10 @@ class EventStore:
         self._spark = folder.spark
         self._events = VersionedTable(folder.child("events"))
         self._quarantine = VersionedTable(folder.child("quarantine"))
-        self._ledger = VersionedTable(folder.child("ledger"))
+        self._ledger = LayeredTable(folder.child("ledger"))
 
     def loads(self) -> list[int]:
-        return self._ledger.versions()
+        return self._ledger.layers()
 
     def events(self, loads: Sequence[int] | None = None) -> DataFrame:
         return self._events.union(loads or self.loads())
@@ -78,11 +78,15 @@ class EventStore:
         seen = self.events(repeated).select(*LINE_KEY).union(self.quarantine(repeated).select(*LINE_KEY))
         return lines.join(seen, LINE_KEY, "left_anti")
 
-    def load(self, lines: DataFrame) -> None:
-        """Add the lines (``file_name, line_no, line_text`` and, if known, ``closed_at``) that are not stored yet."""
+    @scratch_scope()
+    def load(self, lines: DataFrame, screen: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Add the lines (``file_name, line_no, line_text`` and, if known, ``closed_at``) that are not stored yet.
+
+        Those that ``screen`` drops, once they are parsed, leave no trace.
+        """
         earlier = self.loads()
         load = max(earlier, default=0) + 1
-        parsed = materialize(parse_log_lines(self._unseen(distinct_lines(lines), earlier)))
+        parsed = materialize(screen(parse_log_lines(self._unseen(distinct_lines(lines), earlier))))
         if earlier and parsed.isEmpty():
             return
         together(
@@ -90,7 +94,23 @@ class EventStore:
             lambda: self._events.write(load, accepted(parsed).select(*LINE_KEY, *EVENT), "event_date"),
             lambda: self._quarantine.write(load, clustered(rejected(parsed), *LINE_KEY)),
         )
-        self._ledger.write(load, _ledger_entries(parsed).withColumn("load", F.lit(load)))
+        self._ledger.append(_ledger_entries(parsed).withColumn("load", F.lit(load)), version=load)
+
+    def rewrite(self, screen: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all loads by one with the events and bad lines that ``screen`` keeps. The ledger's counts stay."""
+        if earlier := self.loads():
+            load = earlier[-1] + 1
+            together(
+                self._spark,
+                lambda: self._events.write(load, screen(self.events(earlier)), "event_date"),
+                lambda: self._quarantine.write(load, screen(self.quarantine(earlier))),
+            )
+            self._ledger.replace(self._ledger.union(earlier).withColumn("load", F.lit(load)), version=load)
+
+    def superseded(self) -> list[str]:
+        """The folders of the loads that a ``rewrite`` has replaced."""
+        first, tables = min(self.loads(), default=0), (self._events, self._quarantine)
+        return [table.folder.path(f"{VERSION}={load}") for table in tables for load in table.versions(before=first)]
 
 
 def _ledger_entries(parsed: DataFrame) -> DataFrame:
