@@ -8,9 +8,14 @@ from cartcast.operators.joins import lookup
 LISTING = ["item_id", "item_geohash", "category_id"]
 
 
+def rows_digest(rows: DataFrame) -> str:
+    """Identifies the rows, in whatever order and files they lie. A hash skips nulls, so they are told apart first."""
+    values = ", ".join(f"{name} IS NULL, {name}" for name in rows.columns)
+    return str(rows.selectExpr(f"sum(CAST(xxhash64({values}) AS DECIMAL(20)))").first()[0])
+
+
 def catalog_digest(catalog: DataFrame) -> str:
-    """Identifies the listings, in whatever order and files they lie."""
-    return str(catalog.selectExpr(f"sum(CAST(xxhash64(struct({', '.join(LISTING)})) AS DECIMAL(20)))").first()[0])
+    return rows_digest(catalog.select(*LISTING))
 
 
 def upsert_listings(catalog: DataFrame, update: DataFrame) -> DataFrame:

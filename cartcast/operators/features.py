@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cartcast.functions.behavior import BEHAVIORS
 from cartcast.functions.decay import STEEP_FIVE_DAYS, TEN_DAYS, Decay
-from cartcast.functions.time import days_before, in_window
+from cartcast.functions.time import dated_before, days_before, in_window
 from cartcast.operators.candidates import CANDIDATE_DAYS
 from cartcast.operators.events import DAILY, IDS, PAIR, USER_CATEGORY, history_cutoff, trailing_window
 from cartcast.operators.families import Family, conversion, decay_ladder, decayed, profile, recency
@@ -54,6 +54,10 @@ class FeatureSettings:
     def rank_decay(self) -> Decay:
         return Decay(self.candidate_days, self.rank_coefficient)
 
+    @property
+    def longest_window(self) -> int:
+        return max(self.decay_days, self.candidate_days)
+
     def choose(self, names: Names = None) -> Collection[str]:
         """``names``, if these settings give all those features; for None, all the features that they give."""
         features = tuple(name for grain in GRAINS for name in grain.features_under(self))
@@ -151,13 +155,19 @@ def per_user_category(
 
 def fold_old_days(activity: DataFrame, as_of: date, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
     """Give one date to all activity older than the longest window. No feature for ``as_of`` or later can tell."""
-    oldest = days_before(as_of, max(settings.decay_days, settings.candidate_days) + 1)
+    oldest = days_before(as_of, settings.longest_window + 1)
     return activity.withColumn("event_date", F.expr(f"greatest(event_date, DATE '{oldest}')"))
 
 
-def shared_history(activity: DataFrame, first_day: date, settings: FeatureSettings = FeatureSettings()) -> DataFrame:
-    """A stored rollup for the features of ``first_day`` and later days, so that the log is read and parsed once."""
-    return materialize(rollup(fold_old_days(activity, first_day, settings)))
+def shared_history(
+    activity: DataFrame, scope: CatalogScope, first_day: date, settings: FeatureSettings = FeatureSettings()
+) -> DataFrame:
+    """A stored rollup for the features of ``first_day`` and later days, so that the log is read and parsed once.
+
+    Only ranks tell unlisted items apart, so before their window those need no id.
+    """
+    unranked = dated_before(days_before(first_day, settings.candidate_days))
+    return materialize(rollup(fold_old_days(scope.forget_unlisted(activity, unranked), first_day, settings)))
 
 
 def _ladder_days(activity: DataFrame, as_of: date, keys: Sequence[str], settings: FeatureSettings) -> DataFrame:

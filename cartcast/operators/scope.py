@@ -36,6 +36,16 @@ class CatalogScope:
         """The rows whose item occurs in the catalogue, with its number of ``listings``."""
         return lookup(rows, self.listings, ["item_id"], how, self._items_fit)
 
+    def forget_unlisted(self, rows: DataFrame, condition: str) -> DataFrame:
+        """Blank the id of an unlisted item in the rows that meet ``condition``, so that they aggregate into few.
+
+        It is not worth a shuffle of its own, so with a catalogue too large to broadcast the rows stay as they are.
+        """
+        if not self._items_fit:
+            return rows
+        item_id = F.expr(f"if(listings IS NULL AND {condition}, NULL, item_id)")
+        return self.with_listings(rows, "left").withColumn("item_id", item_id).select(*rows.columns)
+
     def on_items(self, rows: DataFrame) -> DataFrame:
         """The rows whose category and item each occur somewhere in the catalogue, with ``listings``."""
         return self.with_listings(self.in_categories(rows))

@@ -64,7 +64,7 @@ class PredictionDay:
     def tables(self, names: Names = None, days: int = 1) -> FeatureTables:
         """The day's feature tables; with more ``days``, those of the days before it too, told apart by ``as_of``."""
         dates = [days_before(self.as_of, back) for back in range(days)]
-        history = shared_history(self.activity, min(dates), self.settings)
+        history = shared_history(self.activity, self.scope, min(dates), self.settings)
         activity = replay(history, dates) if days > 1 else history
         return feature_tables(activity, self.scope, self.as_of, names, self.settings)
 
