@@ -18,7 +18,7 @@ from cartcast.operators.labels import SHUFFLE_SEED
 from cartcast.operators.scope import CatalogScope
 from cartcast.operators.selection import Budget
 from cartcast.plans import backfill as backfills
-from cartcast.plans import maintenance
+from cartcast.plans import erasure, maintenance, nights
 from cartcast.plans import nightly as runs
 from cartcast.plans.day import PredictionDay
 from cartcast.plans.feature_store import FeatureSource, FeatureStore, LogSource
@@ -58,6 +58,12 @@ OPTIONS = {
     "shard": {"type": int, "help": "the number of one shard"},
     "shard-count": {"type": int, "default": 0, "help": "fail unless shards 0 up to this number are all loaded"},
     "deliveries": {"help": "folder with the night's log_lines, catalog_lines or both"},
+    "archived": {"nargs": "+", "default": (), "help": "patterns for merged log files that are gone but still count"},
+    "replaces": {"nargs": "*", "default": ["*"], "help": "patterns for the merged files to withdraw; all by default"},
+    "reopen": {"action": "store_true", "help": "run a closed night on the present data, not on what it had"},
+    "accounts": {"help": "a Parquet table with a user_id column"},
+    "prefilter": {"nargs": "+", "type": int, "help": "the numbers of the gating models; by default as recorded"},
+    "ensemble": {"nargs": "+", "type": int, "help": "the numbers of the scoring models; by default as recorded"},
     "candidate-days": {"type": int, "help": "the window of candidates and ranks; 5 by default"},
     "decay-days": {"type": int, "help": "the window of decayed features; 10 by default"},
     "decay-coefficient": {"type": float, "help": "k in their weight 1 / (1 + k * age); 1 by default"},
@@ -132,7 +138,7 @@ class Run:
         """The stored tables, caught up with the input folder if there is one."""
         shop = maintenance.StoredShop(self.folder("work"))
         if self.options.input:
-            shop.take_in(self.inputs)
+            shop.take_in(self.inputs, self.options.archived)
         return shop
 
     def delivered(self, name: str) -> DataFrame | None:
@@ -152,12 +158,49 @@ def command(required: str, optional: str = "") -> Callable[[Job], Job]:
     return register
 
 
-@command("work result day", f"input deliveries models budget gate {WINDOWS}")
+@command("work result day", f"input archived deliveries models budget gate reopen {WINDOWS}")
 def nightly(run: Run) -> None:
     """One night: take in new log files and deliveries, and write the result files. Run it again to resume."""
-    cascade = run.cascade("budget", "gate")
+    options, cascade, settings = run.options, run.cascade("budget", "gate"), run.feature_settings
     models, lines = run.ensemble(cascade.models), map(run.delivered, ("log_lines", "catalog_lines"))
-    runs.run_night(run.shop(), models, run.options.result, run.options.day, cascade, run.feature_settings, *lines)
+    nights.run_night(run.shop(), models, options.result, options.day, cascade, settings, *lines, options.reopen)
+
+
+@command("work result day", "models prefilter ensemble budget gate output")
+def rescore(run: Run) -> None:
+    """Score a published night again on the data that it had. What is not given is taken from its record."""
+    options, shop = run.options, maintenance.StoredShop(run.folder("work"))
+    recorded = nights.Night(shop, options.day).stages()
+    saved_gate = load_gate(run.folder("models")) if options.models else None
+    gate = recorded.cascade.gate if saved_gate is None else saved_gate
+    cascade = replace(recorded.cascade, gate=gate, models=options.ensemble or recorded.cascade.models)
+    cascade = run.settings(cascade, "prefilter", "budget", "gate")
+    models = run.ensemble(cascade.all_models) if options.models else recorded.ensemble
+    changes = nights.rescore_night(shop, models, options.result, options.day, cascade)
+    if options.output:
+        run.folder("output").write("changes", changes)
+    changes.groupBy("outcome").count().orderBy("outcome").show()
+
+
+@command("work")
+def history(run: Run) -> None:
+    """Print the record of each published night, one line of JSON after its day."""
+    shop = maintenance.StoredShop(run.folder("work"))
+    for night in filter(nights.Night.is_published, (nights.Night(shop, day) for day in shop.days())):
+        print(night.as_of, night.record().to_json())
+
+
+@command("input work", "replaces")
+def replace_log(run: Run) -> None:
+    """Let a corrected or re-sharded export take the place of merged log files. Delivered events stay."""
+    maintenance.StoredShop(run.folder("work")).rollup.replace_log(run.inputs, run.options.replaces)
+
+
+@command("work accounts", "result")
+def erase(run: Run) -> None:
+    """Erase accounts, correct all published nights, and print the old folders that may still hold their rows."""
+    shop, accounts = maintenance.StoredShop(run.folder("work")), run.spark.read.parquet(run.options.accounts)
+    print(*erasure.erase_accounts(shop, accounts, run.options.result or ()), sep="\n")
 
 
 @command("features result day", f"input models model budget gate {WINDOWS}")
@@ -173,7 +216,7 @@ def load_shards(run: Run) -> None:
     ShardRollups(run.folder("shards")).load(run.inputs, run.options.day, run.options.shard)
 
 
-@command("work features day", f"input {WINDOWS}")
+@command("work features day", f"input archived {WINDOWS}")
 def features(run: Run) -> None:
     """Build and save the candidates and all features."""
     run.feature_store(run.shop()).build()
@@ -224,13 +267,13 @@ def ingest_catalog(run: Run) -> None:
     CatalogDeliveries(run.folder("output")).load(run.inputs.table("catalog_lines"))
 
 
-@command("input work")
+@command("input work", "archived")
 def merge_deliveries(run: Run) -> None:
     """Merge delivered log files into the stored daily rollup."""
     run.shop().rollup.add_deliveries(run.inputs.table("log_lines"))
 
 
-@command("input work")
+@command("input work", "archived")
 def update_catalog(run: Run) -> None:
     """Apply a delivered update to the stored catalogue."""
     run.shop().catalog.update(run.inputs.table("catalog_lines"))
@@ -242,7 +285,7 @@ def roll_candidates(run: Run) -> None:
     maintenance.roll_candidates(run.inputs, run.folder("output"), run.options.day)
 
 
-@command("input work day")
+@command("input work day", "archived")
 def restate_items(run: Run) -> None:
     """Correct the stored item features for late log lines."""
     maintenance.restate_items(run.shop(), run.inputs.table("log_lines"), run.options.day)

@@ -21,7 +21,7 @@ from cartcast.operators.matrix import (
 )
 from cartcast.plans.day import PredictionDay
 from cartcast.sources.inputs import Inputs
-from cartcast.sources.store import TableFolder
+from cartcast.sources.store import TableFolder, scratch_scope
 from cartcast.sources.versioned import KeyedTable
 
 CANDIDATES = "candidates"
@@ -91,6 +91,7 @@ class FeatureStore:
             raise FileNotFoundError(f"{self.folder.root} holds no features for {self.as_of} with {self.settings}")
         return stored
 
+    @scratch_scope()
     def _refresh(self, grains: Sequence[Grain], names: Collection[str], stamp: str) -> None:
         def usable_stamp(grain: Grain) -> str:
             held = self.stored[grain].stamp()
@@ -99,7 +100,9 @@ class FeatureStore:
         stale = {grain: held.rpartition(";") for grain in grains if (held := usable_stamp(grain)) != stamp}
         if stale and self._source is None:
             raise FileNotFoundError(f"{self.folder.root} lacks features of {[grain.name for grain in stale]}")
-        behind = {grain: int(since) for grain, (basis, _, since) in stale.items() if basis == stamp.rpartition(";")[0]}
+        basis, _, revision = stamp.rpartition(";")
+        related = {grain: int(since) for grain, (own, _, since) in stale.items() if own == basis}
+        behind = {grain: since for grain, since in related.items() if since < int(revision)}
         anew = self._source.feature_tables(self.as_of, names, self.settings) if len(behind) < len(stale) else {}
 
         def write(grain: Grain) -> None:
@@ -120,6 +123,15 @@ class FeatureStore:
         if self.folder.stamp(CANDIDATES) != stamp:
             self.folder.write(CANDIDATES, self.stored[USER_ITEM].read().select(*IDS), stamp=stamp)
 
+    def is_built(self) -> bool:
+        """Whether the last ``build`` was for the present data."""
+        return self.folder.stamp(CANDIDATES) == self.stamp()
+
+    def held(self) -> list[str]:
+        """The features under these settings that the tables have, be they current or not."""
+        columns = {name for table in self.stored.values() if table.versions() for name in table.columns()}
+        return [name for name in self.settings.choose() if name in columns]
+
     def table(self, grain: Grain) -> DataFrame:
         """One grain's current table with all its features. The other grains are left as they are."""
         self._refresh([grain], grain.features_under(self.settings), self.stamp())

@@ -1,172 +1,169 @@
 """Keeping stored tables current as deliveries arrive and days pass. Every job here may be repeated safely."""
 
 import json
+from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.concurrency import together
 from cartcast.operators.candidates import apply_changes, candidate_changes
-from cartcast.operators.catalog import LISTING, catalog_digest, upsert_listings
-from cartcast.operators.events import ROLLUP_KEY, as_activity, history_cutoff
-from cartcast.operators.features import ITEM, USER, USER_ITEM, FeatureSettings, Grain, Names
+from cartcast.operators.catalog import LISTING, catalog_digest, rows_digest, upsert_listings
+from cartcast.operators.events import history_cutoff
+from cartcast.operators.features import GRAINS, ITEM, USER, USER_ITEM, FeatureSettings, Grain, Names
 from cartcast.operators.joins import fits_broadcast, lookup
-from cartcast.operators.matrix import FeatureTables, feature_tables
-from cartcast.operators.rollups import MEASURES, measures, rollup_with_rejects
+from cartcast.operators.matrix import FeatureTables, needed_grains
 from cartcast.operators.scope import CatalogScope
 from cartcast.plans.day import PredictionDay
 from cartcast.plans.feature_store import FeatureSource, FeatureStore
-from cartcast.plans.ingest import CatalogDeliveries, EventStore
+from cartcast.plans.ingest import CatalogDeliveries
+from cartcast.plans.stored_rollup import StoredRollup
+from cartcast.plans.totals import RunningTotals
 from cartcast.sources.inputs import Inputs
-from cartcast.sources.store import TableFolder, materialize
-from cartcast.sources.versioned import PartitionedTable, VersionedTable
+from cartcast.sources.store import TableFolder, materialize, scratch_scope
+from cartcast.sources.text import LINE_KEY
+from cartcast.sources.versioned import VersionedTable
 
 
-class Progress(NamedTuple):
-    """How many loads of log files, and of delivered lines, a version of the rollup holds."""
+def _update_digest(lines: DataFrame) -> str:
+    return rows_digest(lines.select(*LINE_KEY, "line_text").distinct())
 
-    log_loads: int = 0
-    deliveries: int = 0
 
+class StoredCatalog:
+    """The catalogue with all updates so far. Each change is a new version, so a stop leaves the old one whole.
 
-class StoredRollup:
-    """The daily rollup from which every grain derives, partitioned by date.
-
-    Log files and delivered lines are merged in once each, and only the dates that they touch are read and written. A
-    version is stamped with its ``Progress``, which is how a restart knows what is still to merge. ``delivered`` counts
-    the events of a row that came from deliveries.
+    A version is stamped with the digest of the catalogue that it started from, and with those of the updates since.
     """
 
-    def __init__(self, folder: TableFolder):
-        self._spark = folder.spark
-        self._log_files = VersionedTable(folder.child("log_files"))
-        self._invalid_rows = VersionedTable(folder.child("invalid_rows"))
-        self.deliveries = EventStore(folder.child("deliveries"))
-        self.table = PartitionedTable(folder.child("rollup"))
-
-    def progress(self) -> Progress:
-        return Progress(*json.loads(self.table.stamp() or "[]"))
-
-    def _add(self, added: DataFrame, progress: Progress) -> None:
-        versions = self.table.versions()
-        if versions:
-            dates = added.selectExpr("concat('event_date=', event_date)").distinct().collect()
-            both = self.table.read([partition for (partition,) in dates]).unionByName(added)
-            added = both.groupBy(*ROLLUP_KEY).agg(*measures(), F.sum("delivered").alias("delivered"))
-        self.table.write(max(versions, default=-1) + 1, added, "event_date", json.dumps(progress))
-
-    def _unmerged(self, files: DataFrame, log_loads: int) -> DataFrame:
-        merged = self._log_files.union(range(1, log_loads + 1)).withColumnRenamed("content", "merged")
-        differing = files.join(merged, "name", "left").where("NOT content <=> merged")
-        if changed := differing.where("merged IS NOT NULL").first():
-            raise ValueError(f"{changed.path} is not the file that was merged; roll the log up in a new folder")
-        return differing
-
-    def add_log(self, inputs: Inputs) -> None:
-        """Merge the log's new files. Merged ones are never read again and may be archived, but must not change."""
-        progress, files = self.progress(), inputs.files("behavior_log")
-        if progress.log_loads:
-            files = self._unmerged(files, progress.log_loads)
-        paths = [path for (path,) in files.select("path").collect()]
-        if progress.log_loads and not paths:
-            return
-        activity, invalid = rollup_with_rejects(inputs.with_evidence("behavior_log", paths))
-        load = progress.log_loads + 1
-        together(
-            self._spark,
-            lambda: self._log_files.write(load, files.select("name", "content")),
-            lambda: self._invalid_rows.write(load, invalid),
-        )
-        self._add(activity.selectExpr("*", "0L AS delivered"), progress._replace(log_loads=load))
-
-    def add_deliveries(self, lines: DataFrame) -> None:
-        """Merge the delivered lines that are new."""
-        self.deliveries.load(lines)
-        progress = self.progress()
-        if not progress.log_loads:
-            raise FileNotFoundError(f"no log has been rolled up in {self.table.folder.root}")
-        if pending := [load for load in self.deliveries.loads() if load > progress.deliveries]:
-            added = as_activity(self.deliveries.events(pending)).selectExpr(*ROLLUP_KEY, *MEASURES, "cnt AS delivered")
-            self._add(added, progress._replace(deliveries=pending[-1]))
-
-    def activity(self) -> DataFrame:
-        return self.table.read().drop("delivered")
-
-    def invalid_rows(self) -> DataFrame:
-        """The log rows that were set aside, with their ``reason`` and number of ``copies``."""
-        return self._invalid_rows.union(range(1, self.progress().log_loads + 1))
-
-    def outcomes(self) -> DataFrame:
-        """The rollup, telling for each row whether deliveries left it alone, created it or added to it."""
-        outcome = "CASE delivered WHEN 0 THEN 'kept' WHEN cnt THEN 'inserted' ELSE 'updated' END AS outcome"
-        return self.table.read().selectExpr(*ROLLUP_KEY, *MEASURES, outcome)
-
-
-class StoredCatalog:
-    """The catalogue with all updates so far. Each change is a new version, so a stop leaves the old one whole."""
-
     def __init__(self, folder: TableFolder):
         self._folder = folder
         self._views: dict[int, tuple[str, CatalogScope]] = {}
         self.deliveries = CatalogDeliveries(folder.child("catalog_deliveries"))
         self.table = VersionedTable(folder.child("catalog"))
 
+    def _lineage(self, version: int | None = None) -> list[str]:
+        return json.loads(self.table.stamp(version) or "[]")
+
     def start(self, inputs: Inputs) -> None:
-        """Start from the input's catalogue, unless that has been done. A new one takes the place of all updates."""
-        stamp = inputs.fingerprint("item_catalog")
-        if self.table.stamp() != stamp:
+        """Start from the input's catalogue, unless that has been done. Other listings take the place of all updates."""
+        digest = catalog_digest(inputs.catalog)
+        if self._lineage()[:1] != [digest]:
             if inputs.is_text("item_catalog"):
                 unreadable = inputs.with_evidence("item_catalog").where("line_text IS NOT NULL")
                 self._folder.write("invalid_listings", unreadable.select("file_name", "line_text", "status"))
-            self.table.replace(inputs.catalog.withColumn("origin", F.lit("kept")), stamp)
+            self.table.replace(inputs.catalog.withColumn("origin", F.lit("kept")), json.dumps([digest]))
 
+    @scratch_scope()
     def update(self, lines: DataFrame) -> None:
         """Apply one delivered update."""
-        self.table.replace(upsert_listings(self.table.newest(), self.deliveries.load(lines)), self.table.stamp())
+        stamp = json.dumps([*self._lineage(), _update_digest(lines)])
+        self.table.replace(upsert_listings(self.table.newest(), self.deliveries.load(lines)), stamp)
+
+    def has_applied(self, lines: DataFrame, version: int | None = None) -> bool:
+        """Whether a version, or the newest, holds this update."""
+        return _update_digest(lines) in self._lineage(version)[1:]
 
-    def view(self) -> tuple[str, CatalogScope]:
-        """The digest of the present listings, and their scope."""
-        version = self.table.next_version()
+    def view(self, version: int) -> tuple[str, CatalogScope]:
+        """The digest of a version's listings, and their scope."""
         if version not in self._views:
-            listings = self.table.newest().select(*LISTING)
-            self._views = {version: (catalog_digest(listings), CatalogScope(listings))}
+            listings = self.table.union([version]).select(*LISTING)
+            first, *updates = self._lineage(version)
+            self._views[version] = catalog_digest(listings) if updates else first, CatalogScope(listings)
         return self._views[version]
 
 
-class StoredShop(FeatureSource):
-    """The rollup, the catalogue and each day's features in one folder, which the nightly run and the upkeep share."""
+@dataclass(frozen=True)
+class DataVersions:
+    """The state of a shop at one time: its tables' versions, and how many log loads and deliveries the rollup had."""
+
+    rollup: int
+    catalog: int
+    log_loads: int
+    deliveries: int
+
+
+class StoredShop:
+    """The rollup, its totals, the catalogue and each day's features in one folder, which all nightly jobs share."""
 
     def __init__(self, folder: TableFolder):
         self.folder = folder
         self.rollup = StoredRollup(folder)
         self.catalog = StoredCatalog(folder)
+        self.totals = {grain: RunningTotals(folder.child("totals"), self.rollup, grain) for grain in GRAINS}
+
+    def take_in(self, inputs: Inputs, archived: Collection[str] = ()) -> None:
+        """Catch up with the log's files and the catalogue in an input folder; see ``StoredRollup.add_log``."""
+        together(self.folder.spark, lambda: self.rollup.add_log(inputs, archived), lambda: self.catalog.start(inputs))
 
-    def take_in(self, inputs: Inputs) -> None:
-        """Catch up with the log's files and the catalogue in an input folder."""
-        together(self.folder.spark, lambda: self.rollup.add_log(inputs), lambda: self.catalog.start(inputs))
+    def versions(self) -> DataVersions:
+        progress, catalog = self.rollup.settled(), self.catalog.table.next_version() - 1
+        return DataVersions(self.rollup.version(), catalog, progress.log_loads, progress.deliveries)
 
-    def features(self, as_of: date, settings: FeatureSettings = FeatureSettings()) -> FeatureStore:
-        return FeatureStore(self.folder.child(f"as_of={as_of}"), as_of, self, settings)
+    def day_folder(self, as_of: date) -> TableFolder:
+        return self.folder.child(f"as_of={as_of}")
+
+    def days(self) -> list[date]:
+        """The prediction days that have a folder, in order."""
+        names = self.folder.files.names(self.folder.root, "as_of=????-??-??")
+        return [date.fromisoformat(name.removeprefix("as_of=")) for name in names]
+
+    def features(
+        self, as_of: date, settings: FeatureSettings = FeatureSettings(), data: DataVersions | None = None
+    ) -> FeatureStore:
+        """A day's features from these versions of the data, or else from whichever are the newest when asked."""
+        return FeatureStore(self.day_folder(as_of), as_of, ShopSource(self, data), settings)
+
+    def refresh_totals(self) -> None:
+        together(self.folder.spark, *(totals.refresh for totals in self.totals.values()))
+
+    def superseded(self) -> list[str]:
+        """The folders of the rollup and its totals that the present state does not need."""
+        return self.rollup.superseded() + [path for own in self.totals.values() for path in own.table.superseded()]
+
+
+@dataclass(frozen=True)
+class ShopSource(FeatureSource):
+    """Features from a shop's stored tables: as they are, or as they stood if ``pinned``. Erasures hold either way."""
+
+    shop: StoredShop
+    pinned: DataVersions | None = None
+
+    def _data(self) -> DataVersions:
+        return self.pinned or self.shop.versions()
 
     def fingerprint(self) -> str:
-        return f"{self.folder.root}:{self.rollup.progress().log_loads}:{self.catalog.view()[0]}"
+        data, erasures = self._data(), self.shop.rollup.settled().erasures
+        return f"{self.shop.folder.root}:{data.log_loads}:{erasures}:{self.shop.catalog.view(data.catalog)[0]}"
+
+    def revision(self) -> int:
+        return self._data().deliveries
+
+    def _activity(self, data: DataVersions, grain: Grain, as_of: date, settings: FeatureSettings) -> DataFrame:
+        """Totals are kept for the present rollup only. An earlier one is read whole."""
+        if data.rollup == self.shop.rollup.version():
+            return self.shop.totals[grain].activity(as_of, settings.longest_window)
+        return self.shop.rollup.activity(data.rollup)
 
     def feature_tables(self, as_of: date, names: Names, settings: FeatureSettings) -> FeatureTables:
-        return feature_tables(self.rollup.activity(), self.catalog.view()[1], as_of, names, settings)
+        data, grains = self._data(), needed_grains(settings.choose(names))
+        _, scope = self.shop.catalog.view(data.catalog)
 
-    def revision(self) -> int:
-        return self.rollup.progress().deliveries
+        def plan(grain: Grain) -> DataFrame:
+            return grain.build(self._activity(data, grain, as_of, settings), scope, as_of, names, settings)
+
+        return dict(zip(grains, together(self.shop.folder.spark, *(partial(plan, grain) for grain in grains))))
 
     def restated(self, grain: Grain, since: int, as_of: date, names: Names, settings: FeatureSettings) -> DataFrame:
-        """Only the touched keys are worked out anew, from their whole history, so nothing can be added twice."""
+        """Only the touched keys are worked out anew, from their totals and the ring, so nothing can be added twice."""
         # An event moves the ranks of all its user's pairs.
-        keys = USER.keys if grain is USER_ITEM else grain.keys
-        added = history_cutoff(self.rollup.deliveries.events(range(since + 1, self.revision() + 1)), as_of)
+        keys, data = USER.keys if grain is USER_ITEM else grain.keys, self._data()
+        added = history_cutoff(self.shop.rollup.deliveries.events(range(since + 1, data.deliveries + 1)), as_of)
         touched = materialize(added.select(*keys).distinct())
-        history = lookup(self.rollup.activity(), touched, keys, "left_semi", fits_broadcast(touched))
-        return grain.build(history, self.catalog.view()[1], as_of, names, settings)
+        history = lookup(self._activity(data, grain, as_of, settings), touched, keys, "semi", fits_broadcast(touched))
+        return grain.build(history, self.shop.catalog.view(data.catalog)[1], as_of, names, settings)
 
 
 def restate_items(shop: StoredShop, lines: DataFrame, as_of: date) -> DataFrame:

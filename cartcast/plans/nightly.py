@@ -1,17 +1,15 @@
-"""The selection runs: the two-stage cascade, stage by stage or as a whole, and the single-model run."""
+"""The selection runs: the stages of the cascade, and the single-model run."""
 
 import posixpath
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.concurrency import together
 from cartcast.operators.blending import ENSEMBLE_MODELS, blend, require_models, stack_predictions
 from cartcast.operators.events import IDS, PAIR
-from cartcast.operators.features import FeatureSettings
 from cartcast.operators.scoring import (
     by_model,
     cascade_prefilter,
@@ -22,10 +20,9 @@ from cartcast.operators.scoring import (
 )
 from cartcast.operators.selection import Budget, Grid, NothingSelected, best_threshold
 from cartcast.plans.feature_store import FeatureStore
-from cartcast.plans.maintenance import StoredShop
-from cartcast.sources.inputs import SCHEMAS, Inputs
+from cartcast.sources.inputs import SCHEMAS
 from cartcast.sources.layout import clustered
-from cartcast.sources.models import Ensemble, load_ensemble
+from cartcast.sources.models import Ensemble
 from cartcast.sources.store import REWRITE, TableFolder, materialize
 from cartcast.sources.text import write_pairs
 
@@ -33,8 +30,6 @@ SURVIVORS = "survivors"
 SCORES = "scores"
 PREDICTIONS = "predictions"
 
-_LATEST_NIGHT = "latest_night.json"
-
 
 @dataclass(frozen=True)
 class Cascade:
@@ -46,6 +41,10 @@ class Cascade:
     budget: Budget = 38_000
     grid: Grid = Grid(500, 2500, 500)
 
+    @property
+    def all_models(self) -> list[int]:
+        return sorted({*self.prefilter, *self.models})
+
 
 @dataclass(frozen=True)
 class SingleModel:
@@ -80,7 +79,8 @@ class CascadeStages:
         self._stamp = f"{features.stamp()};{self._prefilter.digest()};{cascade.gate}"
 
     @cached_property
-    def _scored_stamp(self) -> str:
+    def scored_stamp(self) -> str:
+        """Names all that the scores depend on."""
         return f"{self._stamp};{self.ensemble.only(self.cascade.models).digest()}"
 
     def _gated(self) -> DataFrame:
@@ -98,7 +98,7 @@ class CascadeStages:
 
     def scores(self) -> DataFrame:
         """Each survivor's ``scores`` from all models, made in one pass, and their mean as ``score``."""
-        models, stamp = self.ensemble.only(self.cascade.models), self._scored_stamp
+        models, stamp = self.ensemble.only(self.cascade.models), self.scored_stamp
         return self._folder.ensure(SCORES, lambda: score_models(self.survivors(), models, PAIR), stamp=stamp)
 
     def predictions(self) -> DataFrame:
@@ -107,13 +107,13 @@ class CascadeStages:
         def unstack() -> DataFrame:
             return by_model(self.scores(), self.cascade.models)
 
-        stored = self._folder.ensure(PREDICTIONS, unstack, "model_no", self._scored_stamp)
+        stored = self._folder.ensure(PREDICTIONS, unstack, "model_no", self.scored_stamp)
         return stored.select("model_no", *PAIR, "score")
 
     def rescore(self, model: int) -> DataFrame:
         """Replace the predictions of one model and return those of all models that have scored these survivors."""
         rows = model_predictions(self.survivors(), self.ensemble.only([model]))
-        self._folder.write_partition(PREDICTIONS, rows, "model_no", model, self._scored_stamp)
+        self._folder.write_partition(PREDICTIONS, rows, "model_no", model, self.scored_stamp)
         scored = _scored_survivors(self._folder, PREDICTIONS)
         current = [partition for partition, survivors in scored.items() if survivors == self._stamp]
         return self._folder.load_partitions(PREDICTIONS, current).select("model_no", *PAIR, "score")
@@ -135,13 +135,15 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["model_predictions"]).parquet(path)
 
 
-def publish(scores: DataFrame, budget: Budget, grid: Grid, destinations: Sequence[str]) -> DataFrame:
+def publish(
+    scores: DataFrame, budget: Budget, grid: Grid, destinations: Sequence[str], stamp: str | None = None
+) -> DataFrame:
     """Select from stored scores and write the pairs to each destination. Fails, writing nothing, if there are none."""
     cutoff = best_threshold(scores, budget, grid)
     if not cutoff.selected:
         raise NothingSelected(f"no pair scores above the threshold {cutoff.threshold}")
     selected = cutoff.apply(scores)
-    write_pairs(clustered(selected.select(*PAIR), *PAIR).sortWithinPartitions(*PAIR), destinations)
+    write_pairs(clustered(selected.select(*PAIR), *PAIR).sortWithinPartitions(*PAIR), destinations, stamp)
     return selected
 
 
@@ -158,57 +160,6 @@ def blend_and_select(
     return publish(scores, cascade.budget, cascade.grid, destinations)
 
 
-def run_night(
-    shop: StoredShop,
-    ensemble: Ensemble,
-    destinations: Sequence[str],
-    as_of: date,
-    cascade: Cascade = Cascade(),
-    settings: FeatureSettings = FeatureSettings(),
-    log_lines: DataFrame | None = None,
-    catalog_lines: DataFrame | None = None,
-) -> DataFrame:
-    """One night: apply its deliveries to the stored tables, select from those and write the result files.
-
-    Each stage is saved beside the day's features. A failure stops the later ones, and calling this again resumes after
-    the last that finished and is still current. Once a later night has begun, a scored one keeps its scores.
-    """
-    settings.choose(ensemble.manifest)
-    features, files, note = shop.features(as_of, settings), shop.folder.files, shop.folder.path(_LATEST_NIGHT)
-    if str(as_of) >= (files.read_note(note) or {}).get("as_of", ""):
-        files.write_note(note, {"as_of": str(as_of)})
-    elif features.folder.has(SCORES):
-        return publish(features.folder.load(SCORES), cascade.budget, cascade.grid, destinations)
-    deliveries = (shop.rollup.add_deliveries, log_lines), (shop.catalog.update, catalog_lines)
-    together(shop.folder.spark, *(partial(apply, lines) for apply, lines in deliveries if lines is not None))
-
-    stages = CascadeStages(features, ensemble, cascade)
-    if stages.survivors().isEmpty():
-        raise NothingSelected(f"no candidate passes the gate of {cascade.gate}")
-    stages.predictions()
-    return publish(stages.scores(), cascade.budget, cascade.grid, destinations)
-
-
-def select_pairs(
-    inputs: Inputs,
-    work: TableFolder,
-    destinations: Sequence[str],
-    as_of: date,
-    cascade: Cascade = Cascade(),
-    ensemble: Ensemble | None = None,
-    settings: FeatureSettings = FeatureSettings(),
-) -> DataFrame:
-    """Bring the stored tables in ``work`` up to date with an input folder, and run the night.
-
-    The models are those in ``inputs`` unless given. They are checked before any data is read.
-    """
-    ensemble = ensemble or load_ensemble(inputs, sorted({*cascade.prefilter, *cascade.models}))
-    settings.choose(ensemble.manifest)
-    shop = StoredShop(work)
-    shop.take_in(inputs)
-    return run_night(shop, ensemble, destinations, as_of, cascade, settings)
-
-
 def select_with_one_model(
     features: FeatureStore, ensemble: Ensemble, destinations: Sequence[str], run: SingleModel = SingleModel()
 ) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.plans.ingest import CatalogDeliveries, EventStore
-from cartcast.plans.maintenance import StoredCatalog, StoredRollup, StoredShop, restate_items, roll_candidates
+from cartcast.plans.maintenance import StoredCatalog, StoredShop, restate_items, roll_candidates
+from cartcast.plans.stored_rollup import StoredRollup
 from cartcast.queries import PREDICTION_DAY
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.store import scratch

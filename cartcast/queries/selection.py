@@ -5,18 +5,18 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartcast.analysis import explanations, shortlists, sketches
+from cartcast.analysis import audits, explanations, shortlists, sketches
 from cartcast.functions.time import midnight
 from cartcast.operators import scoring, selection
 from cartcast.operators.blending import blend
 from cartcast.operators.scope import CatalogScope
-from cartcast.plans import nightly
+from cartcast.plans import erasure, nightly, nights
 from cartcast.plans.feature_store import FeatureStore, LogSource
 from cartcast.plans.maintenance import StoredShop
 from cartcast.plans.nightly import Cascade, CascadeStages, SingleModel
 from cartcast.queries import PREDICTION_DAY, prediction_day
 from cartcast.sources.inputs import Inputs
-from cartcast.sources.models import load_ensemble
+from cartcast.sources.models import Ensemble, load_ensemble
 from cartcast.sources.store import materialize, scratch
 from cartcast.sources.text import read_pairs
 
@@ -24,24 +24,60 @@ from cartcast.sources.text import read_pairs
 def select_pairs_cascade(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The nightly run: from the log, through features and both scoring stages, to about 38,000 pairs."""
     work = scratch(spark)
-    return nightly.select_pairs(Inputs(spark, data_dir), work, [work.path("result")], as_of)
+    return nights.select_pairs(Inputs(spark, data_dir), work, [work.path("result")], as_of)
+
+
+def _opened_shop(inputs: Inputs) -> tuple[StoredShop, Ensemble]:
+    shop, ensemble = StoredShop(scratch(inputs.spark)), load_ensemble(inputs, Cascade.models)
+    shop.take_in(inputs)
+    return shop, ensemble
+
+
+def _results(shop: StoredShop, day: date) -> list[str]:
+    return [shop.folder.path(f"results/{day}")]
+
+
+def _closed_by(inputs: Inputs, day: date) -> DataFrame:
+    return inputs.table("log_lines").where(f"closed_at <= {midnight(day)}")
 
 
 def advance_nightly_run(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY + timedelta(2)) -> DataFrame:
     """Two nights from stored tables. Each takes the log lines closed by then, and the second the catalogue update."""
-    inputs, shop = Inputs(spark, data_dir), StoredShop(scratch(spark))
-    ensemble = load_ensemble(inputs, Cascade.models)
-    shop.take_in(inputs)
+    inputs = Inputs(spark, data_dir)
+    shop, ensemble = _opened_shop(inputs)
 
     def night(day: date, update: DataFrame | None) -> DataFrame:
-        log_lines = inputs.table("log_lines").where(f"closed_at <= {midnight(day)}")
-        destinations = [shop.folder.path(f"results/{day}")]
-        selected = nightly.run_night(shop, ensemble, destinations, day, log_lines=log_lines, catalog_lines=update)
+        deliveries = {"log_lines": _closed_by(inputs, day), "catalog_lines": update}
+        selected = nights.run_night(shop, ensemble, _results(shop, day), day, **deliveries)
         return selected.selectExpr(f"DATE '{day}' AS as_of", "*")
 
     return night(as_of, None).union(night(as_of + timedelta(1), inputs.table("catalog_lines")))
 
 
+def rescore_past_night(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
+    """How a night's selection changes when, three nights on, the ensemble's second half scores it under a lower gate.
+
+    The budget is the old selection's size. The deliveries and the catalogue update since then do not reach it.
+    """
+    inputs, later = Inputs(spark, data_dir), as_of + timedelta(3)
+    shop, ensemble = _opened_shop(inputs)
+    old = nights.run_night(shop, ensemble, _results(shop, as_of), as_of)
+    deliveries = {"log_lines": _closed_by(inputs, later), "catalog_lines": inputs.table("catalog_lines")}
+    nights.run_night(shop, ensemble, _results(shop, later), later, **deliveries)
+    second_half = Cascade(prefilter=range(25, 30), models=range(25, 50), gate=1.5, budget=old.count())
+    return nights.rescore_night(shop, ensemble, _results(shop, as_of), as_of, second_half)
+
+
+def erase_accounts(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
+    """Every remaining candidate's corrected features, score and fate once a finished night is rid of its crawlers."""
+    day, reported = prediction_day(spark, data_dir, as_of), ["i_total", "i_d10_total", "c_total", "c_d10_total"]
+    shop, ensemble = _opened_shop(day.inputs)
+    shop.features(as_of).build([*ensemble.manifest, *reported])
+    nights.run_night(shop, ensemble, _results(shop, as_of), as_of)
+    erasure.erase_accounts(shop, audits.crawler_accounts(day.events, day.scope, as_of), _results(shop, as_of))
+    return erasure.candidate_report(nights.Night(shop, as_of), reported)
+
+
 def explain_selected_pairs(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """The pairs that the cascade selects, each with its score split into a baseline and a share per feature."""
     day = prediction_day(spark, data_dir, as_of)

@@ -2,7 +2,8 @@
 
 The statements are written for clarity rather than speed: they join, pair and sort freely. Each expects the input tables
 as views and may name other statements, and those in ``shared/``, as tables. A statement covers the prediction day
-unless a line ``-- days: ...`` lists others; ``-- with deliveries`` adds the delivered lines to the log.
+unless a line ``-- days: ...`` lists others; ``-- with deliveries`` adds the delivered lines to the log, and
+``-- without: ...`` takes the users of another statement out of the history.
 """
 
 import re
@@ -37,6 +38,8 @@ def statement(name: str) -> str:
     days = listed.group(1).split() if listed else [PREDICTION_DAY]
     rows = ", ".join(f"(DATE '{day}', {'-- with deliveries' in text})" for day in days)
     tables = {"prediction_days": f"SELECT * FROM (VALUES {rows}) AS days(as_of, with_deliveries)\n"}
+    erased = re.search(r"^-- without: (\w+)$", text, re.MULTILINE)
+    tables["erased_users"] = statement(erased.group(1)) if erased else "SELECT NULL::BIGINT AS user_id WHERE false\n"
     _gather(text, tables)
     definitions = ",\n".join(f"{table} AS (\n{definition})" for table, definition in tables.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{text})"

@@ -41,6 +41,10 @@ class Ensemble:
         _require_models(numbers, self.models)
         return Ensemble(self.manifest, {number: self.models[number] for number in numbers})
 
+    def base_rows(self) -> list[tuple]:
+        """The rows of ``score_models``."""
+        return [(number, model.base_score) for number, model in self.models.items()]
+
     def node_rows(self) -> list[tuple]:
         """The rows of ``model_nodes``."""
         return [
@@ -52,8 +56,7 @@ class Ensemble:
 
     def digest(self) -> str:
         """Identifies the models and their manifest, for stamping the tables scored with them."""
-        bases = [(number, model.base_score) for number, model in self.models.items()]
-        return hashlib.sha256(repr((self.manifest, bases, self.node_rows())).encode()).hexdigest()
+        return hashlib.sha256(repr((self.manifest, self.base_rows(), self.node_rows())).encode()).hexdigest()
 
 
 def _require_models(wanted: Iterable[int], present: Iterable[int]) -> None:
@@ -102,6 +105,12 @@ def load_ensemble(inputs: Inputs, numbers: Iterable[int] | None = None) -> Ensem
     manifest, base_rows, node_rows = together(
         inputs.spark, lambda: load_manifest(inputs), lambda: rows("score_models"), lambda: rows("model_nodes")
     )
+    return _assemble(manifest, base_rows, node_rows, wanted)
+
+
+def _assemble(
+    manifest: Sequence[str], base_rows: Iterable[Sequence], node_rows: Iterable[Sequence], wanted: list[int] | None
+) -> Ensemble:
     bases = dict(base_rows)
     nodes = defaultdict(lambda: defaultdict(dict))
     for number, tree_no, node_no, *node in node_rows:
@@ -116,7 +125,7 @@ def load_ensemble(inputs: Inputs, numbers: Iterable[int] | None = None) -> Ensem
             bases[number], tuple(build_tree(tree, len(manifest), f"tree {no} of model {number}") for no, tree in trees)
         )
 
-    return Ensemble(manifest, {number: model(number) for number in wanted})
+    return Ensemble(tuple(manifest), {number: model(number) for number in wanted})
 
 
 def _save_table(folder: TableFolder, name: str, rows: Sequence[tuple]) -> None:
@@ -135,10 +144,31 @@ def load_gate(folder: TableFolder) -> float | None:
 def save_ensemble(folder: TableFolder, ensemble: Ensemble, gate: float | None = None) -> None:
     """Write the three tables that ``load_ensemble`` reads, and the gate that suits these models' scores."""
     folder.files.write_note(folder.path(_GATE_NOTE), {"gate": gate})
-    bases = [(number, model.base_score) for number, model in ensemble.models.items()]
     together(
         folder.spark,
         lambda: save_manifest(folder, ensemble.manifest),
         lambda: _save_table(folder, "model_nodes", ensemble.node_rows()),
-        lambda: _save_table(folder, "score_models", bases),
+        lambda: _save_table(folder, "score_models", ensemble.base_rows()),
     )
+
+
+class ModelArchive:
+    """Ensembles under their digests, so that a past run can be repeated after its models have been replaced."""
+
+    def __init__(self, folder: TableFolder):
+        self._folder = folder
+
+    def keep(self, ensemble: Ensemble) -> str:
+        digest, files = ensemble.digest(), self._folder.files
+        path = self._folder.path(f"{digest}.json")
+        if not files.exists(path):
+            parts = {"manifest": ensemble.manifest, "bases": ensemble.base_rows(), "nodes": ensemble.node_rows()}
+            files.write_note(f"{path}.unfinished", parts)
+            files.move(f"{path}.unfinished", path)
+        return digest
+
+    def load(self, digest: str) -> Ensemble:
+        parts = self._folder.files.read_note(self._folder.path(f"{digest}.json"))
+        if parts is None:
+            raise FileNotFoundError(f"{self._folder.root} lacks the models {digest}")
+        return _assemble(parts["manifest"], parts["bases"], parts["nodes"], None)

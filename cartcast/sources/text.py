@@ -16,6 +16,7 @@ OK = "ok"
 LINE_KEY = ["file_name", "line_no"]
 RESULT_NAME = "pairs.tsv"
 REPLACED_RESULTS = "_replaced"
+_STAMP_NOTE = "_stamp.json"
 
 _BEHAVIOR_CODES = ", ".join(f"'{code}'" for code in BEHAVIORS.values())
 
@@ -151,17 +152,34 @@ def _inside(destination: str, name: str) -> str:
     return f"{str(destination).rstrip('/')}/{name}"
 
 
-def write_pairs(pairs: DataFrame, destinations: Iterable[str]) -> None:
+def result_stamp(spark: SparkSession, destination: str) -> str | None:
+    """The stamp of the result in a destination folder; None if there is none, or it has none."""
+    note = Files(spark, str(destination)).read_note(_inside(destination, f"{RESULT_NAME}/{_STAMP_NOTE}"))
+    return note and note["stamp"]
+
+
+def replaced_results(spark: SparkSession, destination: str) -> list[str]:
+    """The folders of the earlier results that a destination keeps."""
+    kept = _inside(destination, REPLACED_RESULTS)
+    return [f"{kept}/{name}" for name in Files(spark, kept).names(kept)]
+
+
+def write_pairs(pairs: DataFrame, destinations: Iterable[str], stamp: str | None = None) -> None:
     """Write ``user_id, item_id`` as headerless tab-separated text to ``pairs.tsv`` in each destination folder.
 
     All copies are written beside their place before any is moved into it, so a failed write harms no earlier result.
-    That is kept under ``_replaced``, and whatever else the folder holds is left alone.
+    That is kept under ``_replaced``, and whatever else the folder holds is left alone. So is a result that already has
+    this ``stamp``, which names what the pairs were made from.
     """
-    run, folders = uuid.uuid4().hex, {str(folder): Files(pairs.sparkSession, str(folder)) for folder in destinations}
+    spark, run = pairs.sparkSession, uuid.uuid4().hex
+    due = (str(folder) for folder in destinations if not stamp or result_stamp(spark, folder) != stamp)
+    folders = {folder: Files(spark, folder) for folder in due}
     try:
         for folder, files in folders.items():
             files.make_folder(_inside(folder, f"_{run}"))
             pairs.select("user_id", "item_id").write.csv(_inside(folder, f"_{run}/new"), sep="\t", header=False)
+            if stamp:
+                files.write_note(_inside(folder, f"_{run}/new/{_STAMP_NOTE}"), {"stamp": stamp})
         for folder, files in folders.items():
             if files.exists(_inside(folder, RESULT_NAME)):
                 files.move(_inside(folder, RESULT_NAME), _inside(folder, f"{REPLACED_RESULTS}/{run}"))

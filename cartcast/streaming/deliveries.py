@@ -47,4 +47,5 @@ def rescore_candidates(
         shop.rollup.add_deliveries(number_lines(batch))
         refresh()
 
-    return StreamJob(lines, folder, sink, refresh, [shop.rollup.table, *features.stored.values(), scores])
+    totals = (own.table for own in shop.totals.values())
+    return StreamJob(lines, folder, sink, refresh, [shop.rollup.table, *totals, *features.stored.values(), scores])

@@ -1,5 +1,6 @@
 """Deliveries that repeat, break off or meet a stop are never counted twice or lost. The lines are made up."""
 
+import os
 from datetime import date, datetime
 
 import pytest
@@ -7,10 +8,11 @@ import pytest
 from cartcast.operators.features import ITEM
 from cartcast.plans.day import PredictionDay
 from cartcast.plans.ingest import CatalogDeliveries, EventStore
-from cartcast.plans.maintenance import StoredCatalog, StoredRollup, StoredShop, restate_items, roll_candidates
+from cartcast.plans.maintenance import StoredCatalog, StoredShop, restate_items, roll_candidates
+from cartcast.plans.stored_rollup import StoredRollup
 from cartcast.sources.versioned import VersionedTable
 from tests.faults import Stopped, stop_after_writing
-from tests.shop import AS_OF, by_key, data_files, frame, line, rows_of
+from tests.shop import AS_OF, add_file, by_key, data_files, frame, line, rows_of
 
 CLOSED = datetime(2014, 12, 20, 8)
 LATE_VIEW = line(1, 102, 1, "", 10, "2014-12-15 23")
@@ -94,6 +96,18 @@ def test_a_catalogue_update_is_all_or_nothing_and_repeatable(spark, tiny, folder
     assert [row[:3] for row in rows_of(update(*texts))] == [row[:3] for row in updated]
 
 
+def test_updates_outlast_a_touched_catalogue_file_but_not_other_listings(spark, tiny, folder):
+    catalog = StoredCatalog(folder)
+    catalog.start(tiny)
+    catalog.update(frame(spark, [("u", 1, "500\td\t50")], "catalog_lines"))
+    os.utime(f"{tiny.folder}/item_catalog.parquet/part-0000.parquet", (0, 1_000_000_000))
+    catalog.start(tiny)
+    assert rows_of(catalog.table.newest().where("item_id >= 500"), "item_id") == [(500,)]
+    add_file(tiny.folder, "item_catalog", [(600, None, 60)])
+    catalog.start(tiny)
+    assert rows_of(catalog.table.newest().where("item_id >= 500"), "item_id") == [(600,)]
+
+
 def test_rolled_candidates_equal_those_built_from_scratch(tiny, folder):
     day = date(2014, 12, 20)
     assert by_key(roll_candidates(tiny, folder, day), "user_id", "item_id")[6, 101]["outcome"] == "added"

@@ -2,7 +2,7 @@
 
 import os
 import re
-from datetime import date, datetime
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,7 +13,8 @@ from cartcast.operators.events import PAIR
 from cartcast.operators.features import GRAINS, FeatureSettings
 from cartcast.plans.feature_store import FeatureStore, LogSource
 from cartcast.plans.maintenance import StoredShop
-from cartcast.plans.nightly import Cascade, run_night, select_pairs
+from cartcast.plans.nightly import Cascade
+from cartcast.plans.nights import run_night, select_pairs
 from cartcast.queries.features import WEEK_AND_STEEP, rebuild_features_with_settings
 from cartcast.queries.selection import advance_nightly_run, select_pairs_cascade
 from cartcast.queries.sql import statement
@@ -21,17 +22,24 @@ from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import load_ensemble
 from cartcast.sources.store import TableFolder
 from tests.compare import assert_same_table, connect, expected
-from tests.shop import AS_OF, CATALOG, LOG, add_file, by_key, event, frame, line, result_pairs, rows_of, write_inputs
+from tests.shop import (
+    AS_OF,
+    CATALOG,
+    LOG,
+    add_file,
+    by_key,
+    delivered,
+    event,
+    frame,
+    result_pairs,
+    rows_of,
+    write_inputs,
+)
 
 CASCADE = Cascade(prefilter=[0], models=range(3), gate=1.25, budget=10)
 NEXT_DAY = date(2014, 12, 20)
 
 
-def delivered(spark, events):
-    lines = [("late", number, datetime(2014, 12, 20), line(*row[:-1])) for number, row in enumerate(events)]
-    return frame(spark, lines, "log_lines")
-
-
 def test_deliveries_change_the_next_night_as_a_rebuild_would_and_not_the_last(spark, tiny, folder, tmp_path):
     events = [
         event(7, 101, 1, 10, "2014-12-19 20"),

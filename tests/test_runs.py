@@ -12,16 +12,10 @@ from cartcast.operators.selection import NothingSelected
 from cartcast.plans import backfill
 from cartcast.plans.day import PredictionDay
 from cartcast.plans.feature_store import FeatureStore, LogSource
-from cartcast.plans.maintenance import StoredRollup
-from cartcast.plans.nightly import (
-    Cascade,
-    CascadeStages,
-    SingleModel,
-    read_predictions,
-    select_pairs,
-    select_with_one_model,
-)
+from cartcast.plans.nightly import Cascade, CascadeStages, SingleModel, read_predictions, select_with_one_model
+from cartcast.plans.nights import select_pairs
 from cartcast.plans.shards import ShardRollups, ShardSource
+from cartcast.plans.stored_rollup import StoredRollup
 from cartcast.queries.features import export_training_matrix
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import load_ensemble

@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, the batch boundaries and the restarts."""
 
 import os
+from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
@@ -18,7 +19,7 @@ from cartcast.sources.versioned import KeyedTable
 from cartcast.streaming import blending, conversions, counts, deliveries, sessions
 from tests.compare import assert_same_table, expected
 from tests.faults import stop_after_writing
-from tests.shop import AS_OF, add_file, event, line, rows_of
+from tests.shop import AS_OF, add_file, event, line, rows_of, scratch_folders
 
 # For each statement: the streamed table, the stored table whose second write is cut short, and the job.
 JOBS = {
@@ -133,3 +134,22 @@ def test_text_files_are_streamed_as_they_are_delivered_however_old(spark, folder
         os.utime(tmp_path / "log_lines" / name, (written_at, written_at))
         ledger = deliveries.ingest_deliveries(Inputs(spark, tmp_path).stream("log_lines"), folder).catch_up()
     assert rows_of(ledger, "file_name", "ok_lines", "rejected_lines") == [("a.txt", 2, 1), ("b.txt", 2, 1)]
+
+
+def test_twenty_batches_leave_no_scratch_and_few_versions_and_equal_a_rebuild(spark, tiny, folder):
+    for batch in range(20):
+        late = line(batch % 6, 101, 1, "", 10, f"2014-12-{2 + batch:02} 10")
+        add_file(tiny.folder, "log_lines", [(f"file {batch}", 1, at(22, 0), late)])
+    lines, model, held = tiny.stream("log_lines", files_per_batch=1), load_ensemble(tiny, [0]), []
+    job = deliveries.rescore_candidates(tiny, lines, model, DAY_AFTER_DELIVERIES, folder)
+
+    def watched(batch, batch_id):
+        held.append(scratch_folders(spark))
+        job.sink(batch, batch_id)
+
+    replace(job, sink=watched).start(retire=True).awaitTermination()
+    assert len(held) >= 20 and all(folders == scratch_folders(spark) for folders in held)
+    assert len(job.tables[-1].versions()) == 2
+    all_lines, anew = tiny.stream("log_lines"), folder.child("anew")
+    at_once = deliveries.rescore_candidates(tiny, all_lines, model, DAY_AFTER_DELIVERIES, anew)
+    assert rows_of(job.result()) == rows_of(at_once.catch_up()) != []
