@@ -178,7 +178,30 @@ def test_an_item_learnt_in_parts_has_one_taste_and_stays_the_favourite(spark, fo
     assert len(items) == 10 and (users @ items.T).mean(axis=0).argmax() == 0
 
 
-def test_a_search_of_all_clusters_proposes_exactly_the_best_untouched_items(spark):
+def test_an_item_learnt_in_parts_gets_the_taste_that_solves_its_own_equations(spark, folder):
+    strengths = [user % 4 / 2 for user in range(90)]
+    links = [(user, 0, strength) for user, strength in enumerate(strengths) if strength]
+    links += [(user, 1 + user % 9, 1.0) for user in range(90)]
+    touched = frame(spark, links, "user_id BIGINT, item_id BIGINT, strength FLOAT")
+    learned = tastes.learn_tastes(touched, folder, rank=4, hub_users=30)
+    users, items = (np.array([taste for _, taste in rows_of(side)]) for side in learned)
+    weights, liked = 1 + 10 * np.array(strengths), np.array(strengths) > 0
+    wanted = np.linalg.solve(users.T * weights @ users + liked.sum() * np.eye(4), users.T @ (weights * liked))
+    np.testing.assert_allclose(items[0], wanted, atol=1e-6)
+
+
+def test_no_item_exceeds_its_cluster_s_ceiling(spark):
+    dice = np.random.default_rng(5)
+    users, items = (dice.normal(size=(count, 4)) * dice.pareto(1, size=(count, 1)) for count in (200, 400))
+    users[0] = items[:30] = 0
+    rows = frame(spark, list(enumerate(items.astype(np.float32))), "item_id BIGINT, taste ARRAY<FLOAT>")
+    clustered, clusters = nearest.cluster_items(rows)
+    own, stored = map(np.array, zip(*rows_of(clustered, "cluster", "taste")))
+    assert (users @ stored.T <= clusters.ceilings(users)[:, own]).all()
+
+
+@pytest.mark.parametrize("probes", [1, 11])
+def test_the_search_proposes_exactly_the_best_untouched_items(spark, probes):
     dice = np.random.default_rng(6)
     users = dice.normal(size=(150, 3)).astype(np.float32)
     items = (dice.normal(size=(120, 3)) * dice.pareto(2, size=(120, 1))).astype(np.float32)
@@ -195,25 +218,27 @@ def test_a_search_of_all_clusters_proposes_exactly_the_best_untouched_items(spar
         for user in range(150)
         for place, item in enumerate([item for item in ranking[user] if not seen[user, item]][:4], start=1)
     ]
-    proposed = nearest.propose_items(learned, touched, limit=4, probes=11)
+    proposed = nearest.propose_items(learned, touched, limit=4, probes=probes)
     assert rows_of(proposed, "user_id", "place", "item_id") == wanted
 
 
-def test_on_flat_norms_users_search_few_items_and_find_most_of_the_best(spark):
+def test_on_flat_norms_users_search_few_items_and_find_all_the_best(spark):
     points = np.random.default_rng(7).normal(size=(10_200, 6))
     users, items = np.split((points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32), [200])
     learned = tastes.Tastes(
         frame(spark, list(enumerate(users)), "user_id BIGINT, taste ARRAY<FLOAT>"),
         frame(spark, list(enumerate(items)), "item_id BIGINT, taste ARRAY<FLOAT>"),
     )
-    clustered, centres = nearest.cluster_items(learned.items)
-    assert nearest.visits(learned.users, centres, range(8)).join(clustered, "cluster").count() < 0.1 * 200 * 10_000
     best = {(user, item) for user, own in enumerate(np.argsort(-users @ items.T)[:, :10].tolist()) for item in own}
     proposed = nearest.propose_items(learned, frame(spark, [], "user_id BIGINT, item_id BIGINT"))
-    assert len(best & set(rows_of(proposed, *PAIR))) > 0.95 * len(best)
+    assert set(rows_of(proposed, *PAIR)) == best
+    clustered, clusters = nearest.cluster_items(learned.items)
+    floored = learned.users.join(proposed.where("place = 10").selectExpr("user_id", "affinity AS floor"), "user_id")
+    first, every = (nearest.visits(floored, clusters, range(n)).join(clustered, "cluster").count() for n in (8, 100))
+    assert first < 0.1 * 200 * 10_000 and every < 0.2 * 200 * 10_000
 
 
-def test_proposals_hit_like_the_most_popular_items_and_are_far_more_varied(spark, large_data):
+def test_proposals_are_the_best_by_taste_hit_like_popular_items_and_are_more_varied(spark, large_data, folder):
     touched = expected(large_data, "item_history", "SELECT DISTINCT user_id, item_id FROM stated").to_pandas()
     on_the_day = "SELECT DISTINCT user_id, item_id FROM stated WHERE event_date = '2014-12-19'"
     next_day = expected(large_data, "logged_events", on_the_day).to_pandas()
@@ -221,10 +246,16 @@ def test_proposals_hit_like_the_most_popular_items_and_are_far_more_varied(spark
     seen = touched.groupby("user_id").item_id.agg(set)
     untouched = ((user, filterfalse(own.__contains__, popular)) for user, own in seen.items())
     baseline = pd.DataFrame([(user, item) for user, items in untouched for item in islice(items, 10)], columns=PAIR)
-    proposed = learning.latent_item_candidates(spark, large_data).toPandas()
+    proposed = learning.latent_item_candidates(spark, large_data, output=folder.root).toPandas()
     assert 2 * len(proposed.merge(next_day)) >= len(baseline.merge(next_day)) >= 100
     assert proposed.item_id.nunique() >= 2 * baseline.item_id.nunique()
 
+    users, items = (folder.load(f"{side}_tastes").toPandas().set_index(f"{side}_id") for side in ("user", "item"))
+    item_tastes, found = np.stack(items.taste).astype(float), proposed.groupby("user_id").affinity.agg(sorted)
+    for user, own in seen.items():
+        affinities = np.delete(item_tastes @ users.taste[user], items.index.get_indexer(list(own)))
+        np.testing.assert_allclose(found[user], np.sort(affinities)[-10:], rtol=1e-9)
+
 
 def test_every_user_gets_ten_untouched_items_and_lists_differ(spark, small_data):
     touched = expected(small_data, "item_history", "SELECT DISTINCT user_id, item_id FROM stated").to_pandas()
