@@ -1,6 +1,7 @@
 """Helpers for the Arrow batches that Python tasks work on."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 from xxhash import xxh3_64_intdigest
 
+from cartcast.sources.store import at_scope_end
+
 # A task's working memory is a small multiple of this much text, or of its longest document.
 STRETCH_BYTES = 2 * 2**20
 
@@ -19,7 +22,10 @@ Built = TypeVar("Built")
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
-    """Have Spark hand Python two stretches at a time rather than thirty-two, unless the session has its own limit."""
+    """Have Spark hand Python two stretches at a time rather than thirty-two, unless the session has its own limit.
+
+    The setting stays, as the rows are computed later. It saves memory and changes no result.
+    """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, 2 * STRETCH_BYTES)
 
@@ -31,6 +37,35 @@ def stretches(texts: pa.Array, size: int = STRETCH_BYTES, row_bytes: int = 1) ->
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
+def in_stretches(batches: Iterable[pa.RecordBatch], size: int = STRETCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Regroup rows into batches of about ``size`` bytes of ``text``, whose ends do not depend on those given."""
+
+    def joined(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+
+    held, room = [], size
+    for batch in batches:
+        before, first = bounds_of(pc.binary_length(batch["text"]).to_numpy() + 1), 0
+        while (end := np.searchsorted(before, before[first] + room)) <= len(batch):
+            yield joined([*held, batch[first:end]])
+            held, room, first = [], size, end
+        if first < len(batch):
+            held.append(batch[first:])
+            room -= before[-1] - before[first]
+    if held:
+        yield joined(held)
+
+
+def by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of an integer column by which the rows are sorted, with the batches of its rows."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        firsts = np.unique(batch[key].to_numpy(), return_index=True)[1].tolist()
+        return (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
+
+    return groupby((run for batch in batches for run in runs(batch)), lambda run: run[key][0].as_py())
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. Left to the allocators, a reused worker stays at its largest size."""
     pa.default_memory_pool().release_unused()
@@ -104,9 +139,13 @@ def _grown(*parts: pa.Array) -> pa.Array:
 
 
 def once_per_worker(spark: SparkSession, parts: object, build: Callable[..., Built]) -> Callable[[], Built]:
-    """Broadcast ``parts``. In a task, the returned function gives ``build(parts)``, which later tasks reuse."""
+    """Broadcast ``parts``. In a task, the returned function gives ``build(parts)``, which later tasks reuse.
+
+    The broadcast ends with the present scratch scope, if there is one.
+    """
     # A plain broadcast would only name this package's classes, which workers need not have installed.
     shared = spark.sparkContext.broadcast({"parts": cloudpickle.dumps(parts)})
+    at_scope_end(shared.destroy)
 
     def built() -> Built:
         held = shared.value

@@ -3,149 +3,181 @@
 Long character n-grams are counted per class. The short ones, to which both classes back off, are counted over both
 together. An expression that neither class has seen is therefore equally likely in both, one seen once differs only
 by what survives the discount, and an unseen form of a well-known stem inherits the stem's evidence.
+
+Spark's aggregates count the n-grams. They are then sharded by the two characters before their last, as in Brants et
+al., "Large Language Models in Machine Translation", 2007: a shard holds all that its n-grams back off through, down to
+the pairs of characters. Scoring needs only the ratio of the two classes' likelihoods, which is 1 at the shared orders,
+so only the longer ones are kept.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from cartcast.llm.batches import scramble, stretches
+from cartcast.llm.batches import scramble
 
 ORDER = 8
 SHARED_ORDERS = 5
 # Higher than is usual for prediction: one sighting in one class says next to nothing about the classes.
 DISCOUNT = 0.95
 
-_START, _END, _CODE_POINTS = "\x00", "\x01", 0x110000
-_CHARACTERS_AT_ONCE = 2**16
+_START, _END, _CODE_POINTS = "\x02", "\x03", 0x110000
+# The shards are so many sets of next-to-last characters, each divided by the character before that.
+_SHARDS, _SUBSHARDS = 16, 8
 
 
 class Table(NamedTuple):
-    """Ascending hashes, and for each a value per class."""
+    """Ascending keys with their values."""
 
-    hashes: np.ndarray
+    keys: np.ndarray
     values: np.ndarray
 
-    def look_up(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the wanted hashes the table has, and its values for all: 0 for the others."""
-        place = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        found = self.hashes[place] == wanted
-        return found, self.values.take(place, axis=0) * found[:, None]
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> "Table":
+        order = np.argsort(keys)
+        return cls(keys[order], values[order])
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the wanted keys the table has, and the values of those."""
+        places = np.searchsorted(self.keys, wanted)
+        found = places < len(self.keys)
+        found[found] = self.keys[places[found]] == wanted[found]
+        return found, self.values[places[found]]
+
 
+def ngrams_of(word: Column | str) -> Column:
+    """The longest n-gram that ends in each of a word's characters, and in its end. Starts pad its beginning."""
+    padded = F.concat(F.lit(_START * (ORDER - 1)), word, F.lit(_END))
+    return F.regexp_extract_all(padded, F.lit(rf"(?=(\P{{Cs}}{{{ORDER}}}))"), 1)
 
-class Level(NamedTuple):
-    """For one order: the seen n-grams' log probabilities, and the log weights that contexts pass down to the next."""
 
-    chances: Table
-    weights: Table
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-# From the longest order down.
-Levels = list[Level]
+def _context_keys(ngrams: np.ndarray) -> np.ndarray:
+    return reduce(scramble, ngrams.T[-2::-1] + _CODE_POINTS, np.zeros(len(ngrams), np.uint64))
 
 
-class Spellings:
-    """The characters to be predicted in a list of words: each one's own, and its end."""
+def _keys(ngrams: np.ndarray) -> np.ndarray:
+    return scramble(_context_keys(ngrams), ngrams[:, -1])
 
-    def __init__(self, words: pa.Array):
-        spelled = (words[stretch].to_numpy(zero_copy_only=False) for stretch in stretches(words, _CHARACTERS_AT_ONCE))
-        marked = "".join(_START + (_END + _START).join(some) + _END for some in spelled)
-        self.word_count = len(words)
-        self.characters = np.frombuffer(marked.encode("utf-32-le"), np.uint32)
-        is_start = self.characters == ord(_START)
-        self.places = np.flatnonzero(~is_start).astype(np.int32)
-        self.words = np.cumsum(is_start, dtype=np.int32)[self.places] - 1
 
-    def contexts(self, places: np.ndarray) -> Iterator[np.ndarray]:
-        """The hashes of no characters before ``places``, of one, of two, and so on. Starts pad a word's beginning."""
-        hashes = np.zeros(len(places), np.uint64)
-        while True:
-            yield hashes
-            places = places - (self.characters[places] != ord(_START))
-            hashes = scramble(hashes, self.characters[places] + _CODE_POINTS)
+def _unpacked(counted: pa.Table, order: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of one order as rows of code points, and their rows of counts."""
+    own = counted.filter(pc.equal(pc.utf8_length(counted["ngram"]), order))
+    counts = pc.list_flatten(own["counts"]).to_numpy().reshape(-1, width)
+    return _code_points("".join(own["ngram"].to_pylist())).reshape(-1, order), counts
 
 
-def _sums(groups: np.ndarray, values: np.ndarray, size: int, dtype: type = np.float32) -> np.ndarray:
-    return np.stack([np.bincount(groups, column, size) for column in values.T], axis=1, dtype=dtype)
+def _sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.stack([np.bincount(groups, column) for column in values.T], axis=1)
 
 
-def _parts(size: int) -> Iterator[slice]:
-    return (slice(first, first + _CHARACTERS_AT_ONCE) for first in range(0, size, _CHARACTERS_AT_ONCE))
+def _interpolated(ngrams: np.ndarray, counts: np.ndarray, backoff: np.ndarray | float) -> tuple[Table, Table]:
+    """The probabilities of distinct n-grams of one order, and the weights that their contexts pass down."""
+    contexts, context = np.unique(_context_keys(ngrams), return_inverse=True)
+    totals = _sums(context, counts)
+    weights = np.where(totals > 0, DISCOUNT * _sums(context, counts > 0) / np.maximum(totals, 1), 1)
+    chances = np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)[context] + weights[context] * backoff
+    return Table.of(_keys(ngrams), chances), Table(contexts, weights)
 
 
-def _grouped(spellings: Spellings, places: np.ndarray, order: int, with_last: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The ascending hashes of the n-grams at ``places``, or of their contexts, and for every place which is its own."""
-    hashes, numbers = np.zeros(len(places), np.uint64), np.zeros(len(places), np.int32)
-    for part in _parts(len(places)):
-        contexts = next(islice(spellings.contexts(places[part]), order - 1, None))
-        hashes[part] = scramble(contexts, spellings.characters[places[part]]) if with_last else contexts
-    distinct = np.sort(hashes)
-    distinct = distinct[np.append(True, distinct[1:] != distinct[:-1])]
-    for part in _parts(len(places)):
-        ascending = np.argsort(hashes[part])
-        numbers[part][ascending] = np.searchsorted(distinct, hashes[part][ascending])
-    return distinct, numbers
+def _levels(ngrams: np.ndarray, counts: np.ndarray, pairs: Table) -> list[Table]:
+    """The probabilities and the weights of these n-grams' order, then those of each order below, and last the pairs."""
+    order, seen = ngrams.shape[1], counts > 0
+    if order == 2:
+        return [pairs]
+    if order - 1 == SHARED_ORDERS:
+        seen = (seen[:, ::2] | seen[:, 1::2]).repeat(2, axis=1)
+    # The next order counts in how many longer n-grams each of its own occurs, rather than how often.
+    keys, firsts, shorter = np.unique(_keys(ngrams[:, 1:]), return_index=True, return_inverse=True)
+    below = _levels(ngrams[firsts, 1:], _sums(shorter, seen), pairs)
+    return [*_interpolated(ngrams, counts, below[0].find(keys)[1][shorter]), *below]
 
 
-def _merged(places: np.ndarray, counts: np.ndarray, ngram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each n-gram, one of its places and the sum of its counts."""
-    examples = np.zeros(ngram.max() + 1, places.dtype)
-    examples[ngram] = places
-    return examples, _sums(ngram, counts, len(examples))
+def _entries(ngrams: pa.Array, keys: np.ndarray, values: np.ndarray) -> pa.Table:
+    ratios = np.log(values[:, 1::2] / values[:, ::2]).astype(np.float32)
+    listed = pa.ListArray.from_arrays(np.arange(len(keys) + 1) * ratios.shape[1], ratios.ravel())
+    return pa.table({"ngram": ngrams, "key": keys.view(np.int64), "ratios": listed})
 
 
-def _fit_down(spellings: Spellings, places: np.ndarray, counts: np.ndarray, order: int) -> tuple[Levels, np.ndarray]:
-    """The levels of this order and all below, and for each of the ``places`` the number of its n-gram in the first."""
-    ngrams, ngram = _grouped(spellings, places, order, with_last=True)
-    examples, counts = _merged(places, counts if order > SHARED_ORDERS else np.ones_like(counts), ngram)
-    below, backoff = [], np.float32(1 / _CODE_POINTS)
-    if order > 1:
-        # The next order counts in how many longer n-grams each of its own occurs, rather than how often.
-        below, shorter = _fit_down(spellings, examples, counts > 0, order - 1)
-        backoff = np.exp(below[0].chances.values.take(shorter, axis=0))
+def _added_up(rows: DataFrame, ngram: Column, amounts: list[Column]) -> DataFrame:
+    return rows.groupBy(ngram.alias("ngram")).agg(F.array(*map(F.sum, amounts)).alias("counts"))
 
-    contexts, context = _grouped(spellings, examples, order, with_last=False)
-    totals = _sums(context, counts, len(contexts))
-    passed_down = np.where(totals > 0, DISCOUNT * _sums(context, counts > 0, len(contexts)) / np.maximum(totals, 1), 1)
-    chances = np.maximum(counts - DISCOUNT, 0) / np.maximum(totals, 1)[context] + passed_down[context] * backoff
-    return [Level(Table(ngrams, np.log(chances)), Table(contexts, np.log(passed_down))), *below], ngram
 
+def count_ngrams(words: DataFrame, fits: int) -> DataFrame:
+    """``ngram, counts`` from ``word, counts``. There are two counts, one per class, for each of several ``fits``."""
+    ngrams = words.select(F.explode(ngrams_of("word")).alias("ngram"), "counts")
+    return _added_up(ngrams, F.col("ngram"), [F.col("counts")[at] for at in range(2 * fits)])
 
-def fit_levels(words: pa.Array, word_counts: np.ndarray) -> Levels:
-    """Estimate both models from each word's count in either class. Every word must occur in one.
 
-    Neighbours in alphabetical order share most of their n-grams, so merging those first saves most of the memory.
+def estimate(ngrams: DataFrame, fits: int) -> DataFrame:
+    """``ngram, key, ratios`` from stored ``count_ngrams``: per fit, the log of the second class's value to the first's.
+
+    The keys are those of n-grams, whose values are probabilities, and of contexts, whose values are backoff weights.
+    Only the longest n-grams are also spelled out. A fit that has not seen one still gives it its probability.
     """
-    if not len(words):
-        return []
-    alphabetical = pc.sort_indices(words).to_numpy()
-    spellings, word_counts = Spellings(words.take(alphabetical)), word_counts[alphabetical]
 
-    def merge(part: slice) -> tuple[np.ndarray, np.ndarray]:
-        _, ngram = _grouped(spellings, spellings.places[part], ORDER, with_last=True)
-        return _merged(spellings.places[part], word_counts[spellings.words[part]], ngram)
+    def shortened(longer: DataFrame, order: int) -> DataFrame:
+        seen = [F.expr(f"bigint(counts[{at}] + counts[{at ^ 1}] > 0)") for at in range(2 * fits)]
+        return _added_up(longer, F.right("ngram", F.lit(order)), seen)
+
+    pairs = shortened(shortened(ngrams, 3), 2)
+    # There is a row per character, so Unicode bounds what is fetched.
+    singles, _ = _interpolated(*_unpacked(shortened(pairs, 1).toArrow(), 1, 2 * fits), 1 / _CODE_POINTS)
+
+    def estimate_shard(shard: pa.Table) -> pa.Table:
+        short, short_counts = _unpacked(shard, 2, 2 * fits)
+        pair_chances, _ = _interpolated(short, short_counts, singles.find(_keys(short[:, 1:]))[1])
+        longest, counts = _unpacked(shard, ORDER, 2 * fits)
+        top, *others = _levels(longest, counts, pair_chances)[: 2 * (ORDER - SHARED_ORDERS)]
+        spelled, keys = shard["ngram"].filter(pc.equal(pc.utf8_length(shard["ngram"]), ORDER)), _keys(longest)
+        unspelled = (_entries(pa.nulls(len(table.keys), spelled.type), *table) for table in others)
+        return pa.concat_tables([_entries(spelled, keys, top.find(keys)[1]), *unspelled])
+
+    def by_character(place: int, count: int) -> Column:
+        return F.pmod(F.hash(F.substring("ngram", place, 1)), F.lit(count))
+
+    everywhere = pairs.withColumn("subshard", F.explode(F.sequence(F.lit(0), F.lit(_SUBSHARDS - 1))))
+    both = ngrams.withColumn("subshard", by_character(-3, _SUBSHARDS)).union(everywhere)
+    shards = both.withColumn("shard", by_character(-2, _SHARDS)).groupBy("shard", "subshard")
+    return shards.applyInArrow(estimate_shard, "ngram STRING, key BIGINT, ratios ARRAY<FLOAT>")
+
+
+def ratio_table(entries: pa.Table) -> Table:
+    """One fit's ``key, ratio`` rows, ready for ``log_ratios``."""
+    return Table.of(entries["key"].to_numpy().view(np.uint64), entries["ratio"].to_numpy())
+
 
-    places, counts = map(np.concatenate, zip(*map(merge, _parts(len(spellings.places)))))
-    return _fit_down(spellings, places, counts, ORDER)[0]
+def _contexts(characters: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:
+    """The keys of no characters before ``places``, of one, of two, and so on."""
+    keys = np.zeros(len(places), np.uint64)
+    while True:
+        yield keys
+        places = places - (characters[places] != ord(_START))
+        keys = scramble(keys, characters[places] + _CODE_POINTS)
 
 
-def log_likelihoods(levels: Levels, spellings: Spellings) -> np.ndarray:
-    """Each word's natural log probability under either class's model.
+def log_ratios(table: Table, words: pa.Array) -> np.ndarray:
+    """Each word's natural log probability in the second class, less that in the first.
 
     A character is looked up from the longest order down only until its n-gram is found, which for most is at once.
     """
-    logs, unseen = np.zeros((len(spellings.places), 2)), np.arange(len(spellings.places))
-    characters = spellings.characters[spellings.places]
-    contexts = list(islice(spellings.contexts(spellings.places), ORDER))
-    for chances, weights in levels:
-        context = contexts.pop()[unseen]
-        found, terms = chances.look_up(scramble(context, characters[unseen]))
-        terms[~found] = weights.look_up(context[~found])[1]
-        logs[unseen] += terms
+    characters = _code_points("".join(_START + word + _END for word in words.to_numpy(zero_copy_only=False)))
+    places = np.flatnonzero(characters != ord(_START))
+    logs, unseen = np.zeros(len(places)), np.arange(len(places))
+    for contexts in reversed(list(islice(_contexts(characters, places), SHARED_ORDERS, ORDER))):
+        found, chances = table.find(scramble(contexts[unseen], characters[places[unseen]]))
+        logs[unseen[found]] += chances
         unseen = unseen[~found]
-    logs[unseen] -= np.log(_CODE_POINTS)
-    return _sums(spellings.words, logs, spellings.word_count, np.float64)
+        found, weights = table.find(contexts[unseen])
+        logs[unseen[found]] += weights
+    return np.bincount(np.cumsum(characters == ord(_START))[places] - 1, logs, len(words))

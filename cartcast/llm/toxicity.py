@@ -4,56 +4,59 @@ Even a toxic document is mostly ordinary words. Its likelihood as a toxic one th
 its words from the toxic model, and the rest from the ordinary one. The difference between that log-likelihood and the
 ordinary one, per word, is turned into a probability by a logistic curve fitted on cross-validated differences.
 
-Spark draws a bounded sample of the labelled texts, the models are fitted on it, and every text is scored where it
-lies, without a shuffle.
+Spark draws a bounded sample of the labelled texts, counts its words and n-grams for all folds at once, and scores
+each fold with the others' counts. No text reaches the driver: it gets three numbers per sampled text for the curve,
+and the finished table to broadcast. Every text is then scored where it lies, without a shuffle.
 """
 
-from collections.abc import Sequence
+import math
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.llm.batches import WordMemo, flat_words, once_per_worker, release_memory, stretches
+from cartcast.llm.batches import WordMemo, bounds_of, flat_words, once_per_worker, release_memory, stretches
 from cartcast.llm.columns import text_or_empty
-from cartcast.llm.kneser_ney import Levels, Spellings, fit_levels, log_likelihoods
+from cartcast.llm.kneser_ney import Table, count_ngrams, estimate, log_ratios, ngrams_of, ratio_table
 from cartcast.operators.joins import lookup
 from cartcast.sources.store import materialize
 
 THRESHOLD = 0.3
+# Added to every length, so that one odd word does not decide about a very short text.
+PRIOR_WORDS = 100
 
+# Each fold has a fit that leaves it out, and one more fit has all.
 _FOLDS = 4
 # The shares of toxic words in a toxic document among which cross-validation chooses.
 _TOXIC_SHARES = (0.01, 0.001, 0.0001)
-# Added to every length, so that one odd word does not decide about a very short text.
-_PRIOR_WORDS = 100
 _NO_WORD = r"[^\pL\pM\pN]+"
 _AT_ONCE = 2**17
+# Logarithms are added up as whole multiples of this, so that their order does not matter.
+_TICK = 2.0**-24
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    levels: Levels
+    """``ratios`` is a stored table of ``key, ratio``, whose size is bounded by that of the sample."""
+
+    ratios: DataFrame
     toxic_share: float
     intercept: float
     slope: float
 
-    def score(self, spark: SparkSession, text: Column | str) -> Column:
-        """The probability that a text is toxic. The broadcast tables are bounded by the size of the sample."""
+    def score(self, text: Column | str) -> Column:
+        """The probability that a text is toxic."""
         toxic_share, intercept, slope = self.toxic_share, self.intercept, self.slope
 
-        def remembering(levels: Levels) -> WordMemo:
-            def weigh(chunks: pa.Array) -> pa.StructArray:
-                evidence, words = _evidence(levels, _Words.of(chunks), [toxic_share])
-                return pa.StructArray.from_arrays([evidence[0], words], ["evidence", "words"])
+        def remembering(entries: pa.Table) -> WordMemo:
+            table = ratio_table(entries)
+            return WordMemo(lambda chunks: _evidence(table, chunks, toxic_share))
 
-            return WordMemo(weigh)
-
-        memo = once_per_worker(spark, self.levels, remembering)
+        memo = once_per_worker(self.ratios.sparkSession, self.ratios.toArrow(), remembering)
+        release_memory()
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -68,66 +71,58 @@ class ToxicityModel:
         return toxicity(text_or_empty(text))
 
 
-class _Words(NamedTuple):
-    """Distinct lower-cased runs of letters and digits, and for each occurrence its word and its text."""
-
-    vocabulary: pa.Array
-    words: np.ndarray
-    owners: np.ndarray
-    text_count: int
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Words":
-        pieces, owners = [], [np.zeros(0, np.int32)]
-        for stretch in stretches(texts, _AT_ONCE):
-            words, own = flat_words(pc.split_pattern_regex(pc.utf8_lower(texts[stretch]), _NO_WORD))
-            pieces.append(words.dictionary_encode())
-            owners.append((own + stretch.start).astype(np.int32))
-        coded = pa.chunked_array(pieces, pa.dictionary(pa.int32(), texts.type)).combine_chunks()
-        return cls(coded.dictionary, coded.indices.to_numpy(), np.concatenate(owners), len(texts))
-
-    def only(self, texts: np.ndarray) -> "_Words":
-        """As if the texts outside this mask were empty."""
-        words = self.words[texts[self.owners]]
-        used = np.bincount(words, minlength=len(self.vocabulary)) > 0
-        numbers = np.cumsum(used, dtype=np.int32) - 1
-        return _Words(self.vocabulary.filter(used), numbers[words], self.owners[texts[self.owners]], self.text_count)
-
-
-def _evidence(levels: Levels, texts: _Words, toxic_shares: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
-    """Per share, each text's toxic log-likelihood less its ordinary one; and each text's number of words."""
-    vocabulary, words, owners, text_count = texts
-    ratios = np.zeros(len(vocabulary))
-    for stretch in stretches(vocabulary, _AT_ONCE):
-        ordinary, toxic = log_likelihoods(levels, Spellings(vocabulary[stretch])).T
-        ratios[stretch] = toxic - ordinary
-    per_word = (np.logaddexp(np.log1p(-share), np.log(share) + ratios) for share in toxic_shares)
-    evidence = np.array([np.bincount(owners, values[words], text_count) for values in per_word], float)
-    return evidence, np.bincount(owners, minlength=text_count)
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased runs of letters and digits, and the number of the text that each comes from."""
+    return flat_words(pc.split_pattern_regex(pc.utf8_lower(texts), _NO_WORD))
+
+
+def _evidence(table: Table, texts: pa.Array, toxic_share: float) -> pa.StructArray:
+    """Each text's toxic log-likelihood less its ordinary one, and its number of words."""
+    words, owners = _words(texts)
+    coded = words.dictionary_encode()
+    ratios = np.zeros(len(coded.dictionary))
+    for stretch in stretches(coded.dictionary, _AT_ONCE):
+        ratios[stretch] = log_ratios(table, coded.dictionary[stretch])
+    per_word = np.logaddexp(np.log1p(-toxic_share), np.log(toxic_share) + ratios)[coded.indices.to_numpy()]
+    totals = np.bincount(owners, per_word, len(texts)).astype(float), np.bincount(owners, minlength=len(texts))
+    return pa.StructArray.from_arrays(totals, ["evidence", "words"])
 
 
 def _contrast(evidence: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The evidence per thousand words, on a scale on which a few blatant texts do not flatten the logistic curve."""
-    return np.arcsinh(1000 * evidence / (words + _PRIOR_WORDS))
+    return np.arcsinh(1000 * evidence / (words + PRIOR_WORDS))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
-def _continuation_counts(texts: _Words, chosen: np.ndarray) -> np.ndarray:
-    """A word counts once for each different word before it, so copies and repeated passages add nothing."""
-    words, owners = (column[chosen[texts.owners]] for column in (texts.words, texts.owners))
-    size = len(texts.vocabulary) + 1
-    before = np.where(np.diff(owners, prepend=-1) > 0, size - 1, np.roll(words, 1))
-    pairs = np.sort(before.astype(np.int64) * size + words)
-    return np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % size, minlength=size)
+def _continuation_counts(tokens: DataFrame) -> DataFrame:
+    """``word, counts`` for every fit and class.
+
+    A word counts once for each different word before it, so copies and repeated passages add nothing.
+    """
+    pairs = tokens.dropna(subset="word").groupBy("word", "before", "toxic").agg(F.expr("bit_or(1 << fold) AS folds"))
+    sides = [f"{side} AND folds <> {1 << fit}" for fit in range(_FOLDS + 1) for side in ("NOT toxic", "toxic")]
+    return pairs.groupBy("word").agg(F.array(*(F.count_if(F.expr(side)) for side in sides)).alias("counts"))
+
+
+def _exact_sum(values: Column) -> Column:
+    return F.coalesce(F.sum(F.floor(values / _TICK)), F.lit(0)) * _TICK
+
 
+def _held_out_evidence(tokens: DataFrame, words: DataFrame, entries: DataFrame) -> pa.Table:
+    """Per sampled text: ``toxic``, its ``words``, and its ``evidence`` for each share by the fit that left it out."""
+    spelled = words.select("word", F.explode(ngrams_of("word")).alias("ngram"))
+    per_fold = F.array(*(_exact_sum(F.col("ratios")[fold]) for fold in range(_FOLDS)))
+    ratios = lookup(spelled, entries.dropna(), ["ngram"]).groupBy("word").agg(per_fold.alias("ratios"))
 
-def _fit_models(texts: _Words, toxic: np.ndarray) -> Levels:
-    counts = np.stack([_continuation_counts(texts, chosen) for chosen in (~toxic, toxic)], axis=1)
-    release_memory()
-    return fit_levels(texts.vocabulary, counts)
+    def evidence(share: float) -> Column:
+        odds = F.col("ratios")[F.col("fold")] + math.log(share / (1 - share))
+        return _exact_sum(math.log1p(-share) + F.greatest(odds, F.lit(0.0)) + F.log1p(F.exp(-F.abs(odds))))
+
+    totals = F.count("word").alias("words"), F.array(*map(evidence, _TOXIC_SHARES)).alias("evidence")
+    return lookup(tokens, ratios, ["word"], "left").groupBy("draw", "toxic").agg(*totals).toArrow().sort_by("draw")
 
 
 def _fit_curve(contrasts: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
@@ -147,17 +142,8 @@ def _fit_curve(contrasts: np.ndarray, toxic: np.ndarray) -> tuple[float, float,
     return loss(weights), float(weights[0]), float(weights[1])
 
 
-class _Sample(NamedTuple):
-    """Texts with their labels and folds, and by how much the log odds of all labelled texts lie above the sample's."""
-
-    texts: _Words
-    toxic: np.ndarray
-    folds: np.ndarray
-    odds_shift: float
-
-
-def _sample(texts: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> _Sample:
-    """The first distinct labelled texts of either class, in the order of their hashes."""
+def _sample(texts: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int) -> tuple[DataFrame, dict[bool, int]]:
+    """The first distinct labelled texts of either class in the order of their hashes, and how many there are in all."""
     sized = texts.select("id", "draw", F.octet_length("text").alias("bytes")).where(F.col("bytes") <= max_bytes)
     labelled = lookup(sized, labels, ["id"]).groupBy("draw", "bytes").agg(F.max("toxic").alias("toxic"))
     labelled = materialize(labelled)
@@ -165,10 +151,20 @@ def _sample(texts: DataFrame, labels: DataFrame, max_texts: int, max_bytes: int)
     bytes_so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw"))
     drawn = ordinary.union(toxic).withColumn("bytes", bytes_so_far).where(F.col("bytes") <= max_bytes)
     sample = texts.join(F.broadcast(drawn), "draw").select("draw", "toxic", "text").distinct()
-    draws, marks, sampled = (column.combine_chunks() for column in sample.toArrow().sort_by("draw").columns)
-    marks, available = np.asarray(marks), dict(labelled.groupBy("toxic").count().collect())
-    rates = [(np.sum(marks == label) + 1) / (available.get(label, 0) + 1) for label in (False, True)]
-    return _Sample(_Words.of(sampled), marks, draws.to_numpy() % _FOLDS, float(np.log(rates[0] / rates[1])))
+    return sample, dict(labelled.groupBy("toxic").count().collect())
+
+
+def _tokens(sample: DataFrame) -> DataFrame:
+    """``draw, toxic, fold, word`` and the word ``before``, for each word of each text. No words give one null."""
+
+    @F.arrow_udf("array<string>")
+    def split(texts: pa.Array) -> pa.Array:
+        words, owners = _words(texts)
+        return pa.ListArray.from_arrays(bounds_of(np.bincount(owners, minlength=len(texts))), words)
+
+    pairs = "inline_outer(transform(words, (word, at) -> named_struct('word', word, 'before', get(words, at - 1))))"
+    fold = f"int(pmod(draw, {_FOLDS})) AS fold"
+    return sample.withColumn("words", split("text")).selectExpr("draw", "toxic", fold, pairs)
 
 
 def fit_toxicity(
@@ -188,29 +184,34 @@ def fit_toxicity(
     texts = documents.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"))
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     marks = marks.where(F.col("label").isin(0, 1)).groupBy("id").agg((F.max("label") == 1).alias("toxic"))
-    texts = texts.withColumn("draw", F.xxhash64("text"))
-    sampled, toxic, folds, odds_shift = _sample(texts, marks, max_texts, max_bytes)
-
-    contrasts = np.zeros((len(_TOXIC_SHARES), len(toxic)))
-    for fold in range(_FOLDS):
-        held = folds == fold
-        evidence = _evidence(_fit_models(sampled.only(~held), toxic), sampled.only(held), _TOXIC_SHARES)
-        contrasts[:, held] = _contrast(*evidence)[:, held]
+    sample, available = _sample(texts.withColumn("draw", F.xxhash64("text")), marks, max_texts, max_bytes)
+
+    tokens = materialize(_tokens(sample))
+    words = materialize(_continuation_counts(tokens))
+    entries = materialize(estimate(materialize(count_ngrams(words, _FOLDS + 1)), _FOLDS + 1))
+
+    held_out = _held_out_evidence(tokens, words, entries)
+    toxic, evidence = held_out["toxic"].to_numpy(), pc.list_flatten(held_out["evidence"]).to_numpy()
+    contrasts = _contrast(evidence.reshape(-1, len(_TOXIC_SHARES)).T, held_out["words"].to_numpy())
     _, intercept, slope, share = min((*_fit_curve(row, toxic), share) for row, share in zip(contrasts, _TOXIC_SHARES))
-    return ToxicityModel(_fit_models(sampled, toxic), share, intercept + odds_shift, slope)
+    # The classes were sampled at different rates, which the odds must make up for.
+    ordinary_rate, toxic_rate = ((np.sum(toxic == side) + 1) / (available.get(side, 0) + 1) for side in (False, True))
+    ratios = entries.select("key", F.col("ratios")[_FOLDS].alias("ratio"))
+    return ToxicityModel(ratios, share, intercept + math.log(ordinary_rate / toxic_rate), slope)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
     """Every row with a ``score`` from 0 to 1, which replaces a column of that name.
 
     A score depends on the whole text, however long, and on nothing else, so repeated rows score alike. A null or
-    empty text scores like any text without evidence either way.
+    empty text scores like any text without evidence either way. Other columns are carried along, nulls and all, and no
+    documents give no rows.
     """
-    return documents.withColumn("score", model.score(documents.sparkSession, text_column))
+    return documents.withColumn("score", model.score(text_column))
 
 
 def drop_toxic(
     documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD, text_column: str = "text"
 ) -> DataFrame:
     """The rows that score below ``threshold``, unchanged."""
-    return documents.where(model.score(documents.sparkSession, text_column) < threshold)
+    return documents.where(model.score(text_column) < threshold)
