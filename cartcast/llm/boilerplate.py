@@ -13,12 +13,16 @@ from cartcast.sources.store import materialize
 
 # The HTML elements that a browser starts on a new line.
 _BLOCK_TAGS = (
-    "address|article|aside|blockquote|br|dd|div|dl|dt|figcaption|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p"
-    "|pre|section|table|title|tr|ul"
+    "address|article|aside|blockquote|br|caption|dd|details|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]"
+    "|header|hr|legend|li|main|nav|ol|option|p|pre|section|summary|table|title|tr|ul"
 )
-_HIDDEN = r"!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z)"
-_MARKUP_WITHIN_LINES = rf"(?is)<(?:{_HIDDEN}|(?!/?(?:{_BLOCK_TAGS})\b)[a-z/!?][^<>]*+>)"
-_TAG = r"<[a-zA-Z/][^<>]*+>\s*+"
+# Angle brackets may stand in a quoted value.
+_ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_HIDDEN = r"!--.*?(?:-->|\z)|(?<raw>script|style)\b.*?(?:</\k<raw>\s*>|\z)"
+# Any markup. Of a tag that lays text out, the first two groups hold all but the attributes.
+_MARKUP = rf"(?is)(</?(?:{_BLOCK_TAGS}|t[dh])(?=[\s/>])){_ATTRIBUTES}(>)|<(?:{_HIDDEN}|[a-z/!?]{_ATTRIBUTES}>)"
+_CELL_START = r"(?i)<(?:/t[dh]>\s*+<)?t[dh]>"
+_TAG = r"</?\w++>\s*+"
 _ANY_TAGS = f"{_TAG}(?:{_TAG})*+"
 
 
@@ -29,9 +33,9 @@ def host_of(url: Column | str) -> Column:
 
 
 def visible_lines(html: Column | str) -> Column:
-    """A page's text without markup, one line per block element. Entities stay as they are written."""
-    blocks = F.regexp_replace(html, _MARKUP_WITHIN_LINES, "")
-    return F.btrim(F.regexp_replace(blocks, _ANY_TAGS, "\n"), F.lit("\n"))
+    """A page's text without markup: a line per block element, with tabs between cells. Entities stay as written."""
+    layout = F.regexp_replace(F.regexp_replace(html, _MARKUP, "$1$2"), _CELL_START, "\t")
+    return F.btrim(F.regexp_replace(layout, _ANY_TAGS, "\n"), F.lit("\n\t"))
 
 
 def _line_hash(line: Column) -> Column:
@@ -59,6 +63,7 @@ def remove_boilerplate(
     min_pages: int = 3,
     text_column: str = "text",
     count_column: str | None = None,
+    copies_count_once: bool = False,
 ) -> DataFrame:
     """Drop from each text the lines found on more than ``ratio`` of its site's pages, and on ``min_pages`` at least.
 
@@ -68,13 +73,16 @@ def remove_boilerplate(
 
     Every row is a page of its site, even a repeated one or one with a null or empty text; those have no lines and are
     unchanged. So are pages whose site is null. Texts of any length are handled whole, and no pages give no rows.
+
+    With ``copies_count_once``, a site's equal texts are one page. That suits a corpus whose duplicates are still in it,
+    where the lines of a much copied article would otherwise pass for boilerplate.
     """
     site, page = F.col(site_column).alias("site"), digest(text_column).alias("page")
     keyed = pages.select(F.struct("*").alias("row"), site, page)
     text, places = F.col("row")[text_column], F.col("places")
     lines = F.split(text, "\n")
-    hashed = materialize(keyed.select("site", "page", F.transform(lines, _line_hash).alias("lines")))
-    hashed = hashed.dropna(subset="site")
+    hashed = keyed.select("site", "page", F.transform(lines, _line_hash).alias("lines")).dropna(subset="site")
+    hashed = materialize(hashed.distinct() if copies_count_once else hashed)
 
     placed = hashed.select("site", "page", F.posexplode("lines").alias("place", "line")).dropna(subset="line")
     found = lookup(placed, _boilerplate(hashed, ratio, min_pages), ["site", "line"], "left_semi")

@@ -1,10 +1,17 @@
 import random
+import re
 from collections import Counter
+from html.parser import HTMLParser
+from urllib.parse import urlsplit
+
+import pyarrow.parquet as pq
 
 from cartcast.llm.boilerplate import host_of, remove_boilerplate, visible_lines
-from cartcast.llm.queries import corpus_table, pages_without_boilerplate
+from cartcast.llm.queries import pages_without_boilerplate
 from tests.llm.corpus import ODD_DOCUMENTS, table, with_clashing_columns
 
+PAGES = "page_id BIGINT, url STRING, html STRING"
+
 
 def cleaned(spark, rows, **settings):
     found = remove_boilerplate(table(spark, rows), "source", count_column="dropped", **settings)
@@ -54,7 +61,58 @@ def test_hosts_and_visible_lines(spark):
     assert table(spark, [(1, html)]).select(visible_lines("text")).first()[0] == "a b\n\nc < d\ne"
 
 
+def test_cells_stay_apart_and_quoted_brackets_end_no_tag(spark):
+    cases = {
+        "<td>price</td><td>12</td>": "price\t12",
+        "<table><tr><th>a</th> <TH>b<tr><td class=x>1</td><td></td><td>3</td></tr></table>c": "a\tb\n1\t\t3\nc",
+        '<a title="x>y">z</a>': "z",
+        """<p title="a<b" lang = '<!--'>it's "one"<p-badge data-x=5>!</p-badge><p alt='</p>'>2""": 'it\'s "one"!\n2',
+    }
+    found = table(spark, list(enumerate(cases))).orderBy("doc_id").select(visible_lines("text")).collect()
+    assert [text for (text,) in found] == list(cases.values())
+
+
+def test_copies_of_an_article_are_no_boilerplate_when_they_count_once(spark):
+    rows = [(n, f"own {n}\nmenu" if n < 40 else "an article\nmenu", "a") for n in range(43)]
+    assert cleaned(spark, rows)[39:] == [("own 39", 1), *[("", 2)] * 3]
+    assert cleaned(spark, rows, copies_count_once=True)[39:] == [("own 39", 1), *[("an article", 1)] * 3]
+
+
+class Lines(HTMLParser):
+    """The standard library's reading of pages whose only elements within lines are links and bold type."""
+
+    def __init__(self, source):
+        super().__init__(convert_charrefs=False)
+        self.text = ""
+        self.feed(source)
+        self.text = re.sub(r"\0[\0\s]*", "\n", self.text).strip("\n")
+
+    def handle_starttag(self, tag, attributes=()):
+        self.text += "" if tag in ("a", "b") else "\0"
+
+    handle_endtag = handle_starttag
+
+    def handle_data(self, data):
+        self.text += "" if self.cdata_elem in ("script", "style") else data
+
+    def handle_entityref(self, name):
+        self.text += f"&{name};"
+
+
 def test_the_query_cleans_every_page_by_its_host(spark, medium_data):
-    pages = corpus_table(spark, medium_data, "pages").select("page_id", visible_lines("html"), host_of("url"))
+    stored = pq.read_table(f"{medium_data}/pages.parquet").sort_by("page_id").to_pylist()
+    pages = [(page["page_id"], Lines(page["html"]).text, urlsplit(page["url"]).hostname) for page in stored]
     found = [(page.text, page.n_dropped) for page in sorted(pages_without_boilerplate(spark, medium_data).collect())]
-    assert found == cleaned_by_hand(sorted(pages.collect()), ratio=0.05) and any(dropped for _, dropped in found)
+    assert found == cleaned_by_hand(pages, ratio=0.05) and any(dropped for _, dropped in found)
+
+
+def test_the_query_takes_odd_pages_and_none(spark, tmp_path):
+    def result(name, rows):
+        with_clashing_columns(table(spark, rows, PAGES)).write.parquet(str(tmp_path / name / "pages.parquet"))
+        return sorted(map(tuple, pages_without_boilerplate(spark, str(tmp_path / name)).collect()))
+
+    lines = list(map(str, range(50_000)))
+    long = "<p>".join(lines) + "<img" + " a='>'" * 50_000 + ">"
+    rows = [(1, "//a", None), (2, None, "<p>b"), (3, "//a", ""), (4, "//a", long)]
+    assert result("odd", rows) == [(1, "a", None, 0), (2, None, "b", 0), (3, "a", "", 0), (4, "a", "\n".join(lines), 0)]
+    assert result("none", []) == []
