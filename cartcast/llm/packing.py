@@ -2,13 +2,15 @@
 
 The documents' ids are laid end to end, and a dynamic program chooses the cuts that make padding plus the penalties
 for cutting documents least. Each task does so for one stretch of some megabytes of text at a time, so memory is bounded
-and no task waits for another. The price is at most one partly filled sequence in several hundred.
+and no task waits for another. A stretch's last sequence stays open and is packed again with the next, so only the end
+of a partition leaves one partly filled.
 """
 
 from collections import deque
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +18,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.batches import once_per_worker, owners_and_places, release_memory, stretches
+from cartcast.llm.batches import in_stretches, once_per_worker, owners_and_places, release_memory
 from cartcast.llm.columns import text_or_empty
 from cartcast.llm.tokens import Encoder
+from cartcast.sources.layout import shuffle_partitions
 
 _PIECE_COLUMNS = "start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
+_SAMPLES_PER_RANGE = 64
 
 
 @dataclass(frozen=True)
@@ -81,30 +85,70 @@ def best_cuts(places: Sequence[int], penalties: Sequence[int], window: int) -> l
     return [places[cut] for cut in reversed(chosen)]
 
 
-def _pack_stretch(rows: pa.RecordBatch, encoder: Encoder, packing: Packing, first_sequence: int) -> pa.RecordBatch:
-    ids, bounds = encoder.encode(rows["text"])
-    sentences = encoder.sentence_starts(ids)
-    # Every place moves up by the end ids that are put in before it.
-    sentences += np.searchsorted(bounds[1:], sentences, "right")
-    documents = bounds + np.arange(len(bounds))
-    ids = np.insert(ids.astype("<u4"), bounds[1:], packing.end_id)
-
-    places, penalties = allowed_cuts(documents, sentences, packing)
-    cuts = np.array(best_cuts(places.tolist(), penalties.tolist(), packing.window))
-    edges = _merged(cuts, documents)
-    document, sequence = (np.searchsorted(starts, edges[:-1], "right") - 1 for starts in (documents, cuts))
-    id_buffers = [None, pa.py_buffer(edges * ids.itemsize), pa.py_buffer(ids)]
-    return pa.record_batch(
-        {
-            "id": rows["id"].take(document),
-            "start": edges[:-1] - documents[document],
-            "length": np.diff(edges),
-            "doc_tokens": np.diff(documents)[document],
-            "sequence_id": first_sequence + sequence,
-            "offset": edges[:-1] - cuts[sequence],
-            "ids": pa.Array.from_buffers(pa.large_binary(), len(document), id_buffers).cast(pa.binary()),
-        }
-    )
+class _Tokens(NamedTuple):
+    """Documents' ids end to end, with their bounds. The first bound is negative if that document began earlier."""
+
+    names: pa.Array
+    ids: np.ndarray
+    bounds: np.ndarray
+    sentences: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch, encoder: Encoder, end_id: int) -> "_Tokens":
+        ids, bounds = encoder.encode(rows["text"])
+        sentences = encoder.sentence_starts(ids)
+        # Every place moves up by the end ids that are put in before it.
+        sentences += np.searchsorted(bounds[1:], sentences, "right")
+        ids = np.insert(ids.astype("<u4"), bounds[1:], end_id)
+        return cls(rows["id"], ids, bounds + np.arange(len(bounds)), sentences)
+
+    def followed_by(self, later: "_Tokens") -> "_Tokens":
+        return _Tokens(
+            pa.concat_arrays([self.names, later.names]),
+            np.concatenate([self.ids, later.ids]),
+            np.concatenate([self.bounds[:-1], later.bounds + len(self.ids)]),
+            np.concatenate([self.sentences, later.sentences + len(self.ids)]),
+        )
+
+    def rest(self, cut: int) -> "_Tokens":
+        first, sentences = np.searchsorted(self.bounds, cut, "right") - 1, self.sentences[self.sentences > cut]
+        return _Tokens(self.names[first:], self.ids[cut:], self.bounds[first:] - cut, sentences - cut)
+
+    def cuts(self, packing: Packing) -> np.ndarray:
+        places, penalties = allowed_cuts(np.maximum(self.bounds, 0), self.sentences, packing)
+        return np.array(best_cuts(places.tolist(), penalties.tolist(), packing.window))
+
+    def pieces(self, cuts: np.ndarray, first_sequence: int) -> pa.RecordBatch:
+        """The pieces of the sequences between these cuts."""
+        edges = _merged(cuts, self.bounds.clip(0, cuts[-1]))
+        document, sequence = (np.searchsorted(starts, edges[:-1], "right") - 1 for starts in (self.bounds, cuts))
+        id_buffers = [None, pa.py_buffer(edges * self.ids.itemsize), pa.py_buffer(self.ids)]
+        return pa.record_batch(
+            {
+                "id": self.names.take(document),
+                "start": edges[:-1] - self.bounds[document],
+                "length": np.diff(edges),
+                "doc_tokens": np.diff(self.bounds)[document],
+                "sequence_id": first_sequence + sequence,
+                "offset": edges[:-1] - cuts[sequence],
+                "ids": pa.Array.from_buffers(pa.large_binary(), len(document), id_buffers).cast(pa.binary()),
+            }
+        )
+
+
+def _in_ranges(keyed: DataFrame) -> DataFrame:
+    """Partition rows by ranges of their ``key``. Unlike Spark's own ranges, these are the same in every run.
+
+    The bounds come from the rows with the lowest ``draw``, and a row finds its range by binary search.
+    """
+    count = shuffle_partitions(keyed.sparkSession)
+    sample = keyed.select("draw", "key").orderBy("draw", "key").limit(count * _SAMPLES_PER_RANGE)
+    spaced = f"filter(keys, (key, at) -> (at + 1L) * {count} DIV size(keys) > at * {count}L DIV size(keys))"
+    bounds = sample.agg(F.sort_array(F.collect_list("key")).alias("keys")).selectExpr(spaced).scalar()
+    placed = keyed.withColumns({"bounds": bounds, "range": F.lit(0)})
+    for step in (2**bit for bit in reversed(range((count - 1).bit_length()))):
+        placed = placed.withColumn("range", F.expr(f"range + if(get(bounds, range + {step - 1}) < key, {step}, 0)"))
+    return placed.drop("bounds").repartitionById(count, F.least("range", F.lit(count - 1)))
 
 
 def stored_order(documents: DataFrame) -> list[Column]:
@@ -131,25 +175,29 @@ def pack_documents(
     ``order``. Without an order nothing is shuffled, and the rows are packed as they lie in their partitions.
 
     A null or empty text is the end id alone, and a long one spans several sequences. Rows with a null or repeated id
-    are documents like any other. Ties in ``order`` are broken by the text. Other columns are ignored, and no documents
-    give no pieces.
+    are documents like any other. Ties in ``order`` go by a hash of id and text. Other columns are ignored, and no
+    documents give no pieces. With an order, the cuts depend only on the rows and on the number of shuffle partitions.
     """
     encoder = once_per_worker(documents.sparkSession, Path(tokenizer_file).read_text("utf-8"), Encoder)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_sequence = 0
-        for batch in batches:
-            next_sequence = max(next_sequence, batch["partition"][0].as_py() << 32)
-            for stretch in stretches(batch["text"]):
-                pieces = _pack_stretch(batch[stretch], encoder(), packing, next_sequence)
-                next_sequence = pieces["sequence_id"][-1].as_py() + 1
-                yield pieces
+        next_sequence, still_open = 0, None
+        for rows in in_stretches(batches):
+            next_sequence = max(next_sequence, rows["partition"][0].as_py() << 32)
+            tokens = _Tokens.of(rows, encoder(), packing.end_id)
+            tokens = still_open.followed_by(tokens) if still_open else tokens
+            closed = tokens.cuts(packing)[:-1]
+            yield tokens.pieces(closed, next_sequence)
+            next_sequence, still_open = next_sequence + len(closed) - 1, tokens.rest(closed[-1])
             release_memory()
+        if still_open:
+            yield still_open.pieces(np.array([0, len(still_open.ids)]), next_sequence)
 
     columns = [F.col(id_column).alias("id"), text_or_empty(text_column).alias("text")]
     if order:
-        keyed = documents.select(*columns, F.struct(*order).alias("key"), F.xxhash64(text_column).alias("tie"))
-        rows = keyed.repartitionByRange("key", "tie").sortWithinPartitions("key", "tie", "id").select("id", "text")
+        draw = F.xxhash64(id_column, text_column)
+        keyed = documents.select(*columns, F.struct(F.struct(*order), draw).alias("key"), draw.alias("draw"))
+        rows = _in_ranges(keyed).sortWithinPartitions("key").select("id", "text")
     else:
         rows = documents.select(*columns)
     schema = f"id {rows.schema['id'].dataType.simpleString()}, {_PIECE_COLUMNS}"

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from cartcast.llm.batches import WordMemo, stretches
+from cartcast.llm.batches import WordMemo, in_stretches, stretches
 from cartcast.llm.packing import Packing, best_cuts, pack_documents, stored_order
 from cartcast.llm.queries import default_tokenizer, packed_pieces
 from cartcast.llm.tokens import Encoder
@@ -81,6 +81,13 @@ def test_stretches_cover_all_rows_and_end_after_a_long_text():
     assert not list(stretches(texts[:0]))
 
 
+@given(st.lists(st.text("ab", max_size=12), min_size=1), st.integers(1, 5))
+def test_regrouped_stretches_do_not_depend_on_the_batches_given(texts, batch_rows):
+    given = map(pa.table({"text": texts}).to_batches, (batch_rows, None))
+    ours, whole = ([run["text"].to_pylist() for run in in_stretches(batches, 10)] for batches in given)
+    assert ours == whole and sum(ours, []) == texts and all(len("-".join(run[:-1])) < 10 for run in ours)
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_the_queue_finds_the_cheapest_of_all_ways_to_cut(seed):
     chance, window = random.Random(seed), 12
@@ -125,6 +132,20 @@ def test_sequences_stay_apart_when_one_task_packs_several_partitions(spark):
     assert len(sequences_of(pack_documents(rows, default_tokenizer()).coalesce(1), 2048)) > 1
 
 
+def test_cuts_depend_on_neither_layout_nor_batch_size_and_sequences_span_stretches(spark, configure, tokenizer):
+    rows = [(number, prose(300 + 4000 * (number % 50 == 0), number)) for number in range(5000)]
+    results = []
+    for partitions, batch_rows in (1, "10000"), (7, "90"):
+        configure({"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+        pieces = pack_documents(table(spark, rows, partitions=partitions), default_tokenizer(), ["doc_id"])
+        results.append(sequences_of(pieces, 2048))
+    assert results[0] == results[1] and {own[0].sequence_id >> 32 for own in results[0]} == {0, 1, 2}
+    documents = unpacked(results[0])
+    assert [number for number, _ in documents] == list(range(5000))
+    assert tokenizer.decode_batch([ids[:-1] for _, ids in documents]) == [text for _, text in rows]
+    assert sum(own[-1].offset + own[-1].length < 1500 for own in results[0]) <= 3
+
+
 def test_odd_rows_are_all_packed_whole(spark, tokenizer):
     pieces = pack_documents(with_clashing_columns(table(spark, ODD_DOCUMENTS)), default_tokenizer(), ["doc_id"])
     found = Counter((number, tuple(ids)) for number, ids in unpacked(sequences_of(pieces, 2048)))
