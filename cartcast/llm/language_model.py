@@ -6,6 +6,9 @@ a bucket a word has its add-one share, with one more share for unknown words, so
 vocabulary.
 
 That vocabulary stays a table. Its most frequent words are broadcast, and only the others' counts are fetched by a join.
+
+For training, texts are dealt by their content into phases, and within a phase into shards of about equally many tokens.
+Each shard trains a copy of the network, and the copies are averaged. Files, tasks and batches thus have no say in it.
 """
 
 import math
@@ -15,15 +18,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartcast.llm.batches import bounds_of, flat_words, hash_words, once_per_worker, stretches
+from cartcast.llm.batches import bounds_of, by_key, flat_words, hash_words, in_stretches, once_per_worker, stretches
 from cartcast.llm.columns import text_or_empty
 from cartcast.llm.log_bilinear import LogBilinear
 from cartcast.operators.joins import lookup
-from cartcast.sources.store import materialize
+from cartcast.sources.layout import shuffle_partitions
+from cartcast.sources.store import materialize, scratch, scratch_scope
 
 # No word is empty, so the empty string stands for the end of a text.
 END = ""
@@ -35,7 +38,7 @@ _FAN_IN = 16
 
 @dataclass(frozen=True)
 class ModelSize:
-    """Bounds on all that is broadcast or collected, and into how many phases the one pass of training is divided."""
+    """Bounds on all that is broadcast or collected, and how the one pass of training is divided."""
 
     broadcast_words: int = 2**18
     predicted_words: int = 8192
@@ -43,6 +46,7 @@ class ModelSize:
     ending_buckets: int = 1024
     dimensions: int = 16
     phases: int = 4
+    shard_tokens: int = 1_000_000
 
 
 class Lexicon:
@@ -132,14 +136,14 @@ def _symbol_shares(bucket_totals: pa.Table, lexicon: Lexicon) -> np.ndarray:
 
 
 def _sum_in_a_tree(arrays: DataFrame, count: int) -> np.ndarray:
-    """The sum of up to ``count`` rows of 32-bit floats, taken so that no one process gets more than a few."""
+    """The sum of up to ``count`` rows of doubles, taken so that no one process gets more than a few."""
 
     def total(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        rows = (np.frombuffer(row.as_buffer(), np.float32) for batch in batches for row in batch["sums"])
+        rows = (np.frombuffer(row.as_buffer()) for batch in batches for row in batch["sums"])
         return sum(rows, np.zeros(1))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sums": [total(batches).astype(np.float32).tobytes()]})
+        yield pa.record_batch({"sums": [total(batches).tobytes()]})
 
     while count > _FAN_IN:
         count = math.ceil(count / _FAN_IN)
@@ -147,35 +151,56 @@ def _sum_in_a_tree(arrays: DataFrame, count: int) -> np.ndarray:
     return total(arrays.toArrow().to_batches())
 
 
-def _train_phase(texts: DataFrame, lexicon: Lexicon, network: LogBilinear, seed: list[int]) -> LogBilinear:
-    """Every task trains a copy of the network on its own texts, and the copies are averaged by their tokens."""
+def _train_phase(texts: DataFrame, shards: int, lexicon: Lexicon, network: LogBilinear, seed: list[int]) -> LogBilinear:
+    """Every shard trains a copy of the network on its texts, in the order of their ``draw``. Tokens weigh the mean."""
     size, unigram, shape = lexicon.size, network.unigram, network.table.shape
     shared = texts.sparkSession.sparkContext.broadcast((lexicon.frequent[: size.predicted_words], network.table))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, table = shared.value
-        words, copy, seen = Lexicon(frequent, size), LogBilinear(table, unigram), 0
-        random = np.random.default_rng([*seed, TaskContext.get().partitionId()])
-        for batch in batches:
-            for stretch in stretches(batch["text"]):
-                contexts, targets = words.examples(*_tokens(batch["text"][stretch]))
+        words, sums = Lexicon(frequent, size), np.zeros(table.size + 1)
+        for shard, own in by_key(batches, "shard"):
+            copy, seen, random = LogBilinear(table, unigram), 0, np.random.default_rng([*seed, shard])
+            for stretch in in_stretches(own):
+                contexts, targets = words.examples(*_tokens(stretch["text"]))
                 copy.learn(contexts, targets, random)
                 seen += len(targets)
-        if seen:
-            yield pa.record_batch({"sums": [(np.append(copy.table, np.float32(1)) * np.float32(seen)).tobytes()]})
-
-    sums = _sum_in_a_tree(texts.mapInArrow(train, "sums BINARY"), texts.rdd.getNumPartitions())
-    shared.unpersist()
+            sums += np.append(copy.table, 1.0) * seen
+        if sums[-1]:
+            yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    tasks = min(shards, shuffle_partitions(texts.sparkSession))
+    dealt = texts.withColumn("shard", F.expr(f"int(pmod(draw, {shards}))")).repartitionById(tasks, "shard")
+    sums = _sum_in_a_tree(dealt.sortWithinPartitions("shard", "draw").mapInArrow(train, "sums BINARY"), tasks)
+    shared.destroy()
     return LogBilinear((sums[:-1] / sums[-1]).reshape(shape), unigram) if sums[-1] else network
 
 
+@scratch_scope()
+def _train(drawn: DataFrame, tokens: int, lexicon: Lexicon, network: LogBilinear, seed: int) -> LogBilinear:
+    """The texts are stored by phase once, so that each phase reads only its own."""
+    spark, phases = drawn.sparkSession, lexicon.size.phases
+    phased, path = drawn.withColumn("phase", F.pmod(F.hash("draw"), F.lit(phases))), scratch(spark).path("phases")
+    phased.write.partitionBy("phase").parquet(path)
+    stored = spark.read.schema(phased.schema).parquet(path)
+    shards = tokens // (phases * lexicon.size.shard_tokens) + 1
+    for phase in range(phases):
+        network = _train_phase(stored.where(F.col("phase") == phase), shards, lexicon, network, [seed, phase])
+    return network
+
+
 def fit_language_model(
-    documents: DataFrame, size: ModelSize = ModelSize(), seed: int = 0, text_column: str = "text"
+    documents: DataFrame,
+    size: ModelSize = ModelSize(),
+    seed: int = 0,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> LanguageModel:
     """Count and train on every token of every row, repeated ones included. A null text is an empty one.
 
-    The counts are exact. The network also depends on the seed and on how the rows are partitioned. Without any rows,
-    every word is unknown and all buckets are equally likely.
+    The counts are exact, and the network depends only on the rows and the seed. Ids, which may be null or repeat, only
+    serve to spread the copies of a text over the shards. Without any rows, every word is unknown and all buckets are
+    equally likely.
     """
     if not 0 <= size.context_words <= size.predicted_words <= size.broadcast_words:
         raise ValueError("context words must be among the predicted ones, and those among the broadcast ones")
@@ -187,10 +212,9 @@ def fit_language_model(
     shares = _symbol_shares(totals, lexicon)
     contexts = size.ending_buckets + min(size.context_words, len(lexicon.frequent))
     network = LogBilinear.untrained(contexts, shares / shares.sum(), size.dimensions, seed)
-    for phase in range(size.phases):
-        part = documents.where(F.pmod(F.xxhash64(text_column), F.lit(size.phases)) == phase)
-        network = _train_phase(part.select(text_or_empty(text_column).alias("text")), lexicon, network, [seed, phase])
     tokens, distinct = (int(totals[name].to_numpy().sum()) for name in ("tokens", "words"))
+    drawn = documents.select(F.xxhash64(id_column, text_column).alias("draw"), text_or_empty(text_column).alias("text"))
+    network = _train(drawn, tokens, lexicon, network, seed)
     return LanguageModel(vocabulary.select("word", "count"), tokens, distinct, lexicon, network)
 
 

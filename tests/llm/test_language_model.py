@@ -3,11 +3,13 @@ import random
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from cartcast.llm.language_model import ModelSize, fit_language_model, score_language
 from cartcast.llm.log_bilinear import LogBilinear
@@ -54,13 +56,54 @@ def test_word_order_is_learnt_from_both_context_words(spark):
     assert best.score > best.base_score + 100 and all(best.score > row.score + 50 for row in worse)
 
 
-def test_copies_from_many_tasks_are_averaged_into_one_model(spark):
+def test_copies_from_many_tasks_are_averaged_into_one_model(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "20"})
     texts = [(seed, " ".join(random.Random(seed).choices(["ab", "cd"][seed % 2], k=3000))) for seed in range(600)]
-    rows = table(spark, texts, partitions=20)
-    [scored] = score_language(table(spark, texts[:1]), fit_language_model(rows, SMALL)).collect()
+    model = fit_language_model(table(spark, texts), replace(SMALL, shard_tokens=46_000))
+    [scored] = score_language(table(spark, texts[:1]), model).collect()
     assert (scored.base_score, scored.score) == pytest.approx((3000 * math.log10(1 / 4), 3000 * math.log10(1 / 2)), 0.1)
 
 
+def test_scores_depend_on_neither_files_nor_partitions_nor_batches(spark, configure):
+    rows, scores = [(number, prose(400, number % 150)) for number in range(200)], []
+    for files, partitions, batch_rows in (1, "1", "10000"), (32, "5", "7"):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows})
+        documents = table(spark, rows, partitions=files)
+        scored = score_language(documents, fit_language_model(documents, replace(SMALL, shard_tokens=6000)))
+        scores.append([row.score for row in sorted(scored.collect())])
+    np.testing.assert_allclose(*scores, rtol=1e-9)
+
+
+def test_a_document_s_score_is_that_of_a_plain_softmax_over_all_symbols(spark):
+    training = [prose(300, number) for number in range(100)]
+    model, buckets = fit_language_model(table(spark, list(enumerate(training))), SMALL), SMALL.ending_buckets
+    counts = Counter(token for text in training for token in tokens(text))
+    ranked = sorted(counts, key=lambda word: (-counts[word], word))
+
+    def symbol(word, limit):
+        return buckets + ranked.index(word) if word in ranked[:limit] else xxh3_64_intdigest(word[::-1][:3]) % buckets
+
+    shares = np.array([1.0] * buckets + [0.0] * SMALL.predicted_words)
+    for word, count in counts.items():
+        shares[symbol(word, SMALL.predicted_words)] += count + 1
+    edges = np.cumsum([buckets + SMALL.context_words, len(shares), SMALL.dimensions])
+    vectors, outputs, near, far = np.split(model.network.table[:, :-1].astype(float), edges)
+
+    def by_hand(text):
+        own, total = [b"", b"", *tokens(text)], 0
+        for earlier, last, word in zip(own, own[1:], own[2:]):
+            first, second = (vectors[symbol(seen, SMALL.context_words), :-1] for seen in (last, earlier))
+            odds = shares * np.exp(outputs @ np.append(first @ near[:, :-1] + second @ far[:, :-1], 1))
+            target = symbol(word, SMALL.predicted_words)
+            total += math.log10(odds[target] / odds.sum() * (counts[word] + 1) / shares[target])
+        return total
+
+    texts = [training[0], prose(80, -1) + " Never-Seen", ""]
+    scored = score_language(table(spark, list(enumerate(texts))), model).orderBy("doc_id").collect()
+    np.testing.assert_allclose([row.score for row in scored], list(map(by_hand, texts)), rtol=1e-6)
+
+
 def test_odd_rows_are_counted_and_scored_exactly(spark):
     training = [*ODD_DOCUMENTS, (20, "Mixed CASE ÖL\x0bvertical\xa0tab")]
     rows = [*training, (21, prose(300, 77) + " never-seen never-seen")]
