@@ -6,17 +6,25 @@ to the meetings of tiles. With ``a = a' + e`` for a vector, its rounded form and
     a.b  <=  a'.b' + |e_a| + |e_b| + |e_a| |e_b|
 
 so a pair whose bound is below the threshold is certainly no link. Only vectors in a pair that is left are fetched in
-full, and only those pairs are worked out in double precision. No link is lost, at the price of tile products that grow
-with the square of a label's distinct vectors: labels should be cluster ids or the like.
+full, and only those pairs are worked out in double precision.
+
+A large label is tiled by geometry. Each vector belongs to the *cell* of its nearest reference direction. Two linked
+vectors are at most ``sqrt(2 - 2 threshold)`` apart, so each lies that close to the plane between their cells, and a
+vector travels only to the tiles of the cells that it is so close to. No link is lost. Clustered vectors meet few
+others; those that fill many dimensions evenly still meet all of their label.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cartcast.llm.batches import bounds_of
-from cartcast.llm.tiles import MEETING, each_pair_once, marked_rows, sides, to_meetings
+from cartcast.llm.directions import by_size, fit_directions, matrix_of, resized, unit_rows
+from cartcast.llm.tiles import MEETING, each_pair_once, in_parts, marked_rows, sides, to_meetings
 from cartcast.operators.components import connected_components, spanning_stars
 from cartcast.operators.joins import lookup
 from cartcast.sources.layout import shuffle_partitions
@@ -28,6 +36,13 @@ _EXACT_TERMS = 2**24 // 127**2
 _BOUND_SLACK = 1e-9
 _COMPONENTS_AT_ONCE = 2**18
 
+_CELLS = 256
+# Far more than the rounding of a vector's distance from the plane between two cells.
+_PLANE_SLACK = 1e-6
+# Rows are shuffled in tiles so many times larger than those that are multiplied, which saves as many copies of them.
+_SHUFFLED_TOGETHER = 8
+_COMPARABLE = ["label", "size"]
+
 
 def _rescaled(values: np.ndarray, peaks: np.ndarray) -> np.ndarray:
     """Divide by a power of two near the peak. That changes no cosine, and squares neither overflow nor vanish."""
@@ -54,14 +69,25 @@ def quantise(vectors: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["codes", "scale", "error"])
 
 
-def _matrix(meeting: pa.Table, column: str) -> np.ndarray:
-    return meeting[column].combine_chunks().flatten().to_numpy().reshape(len(meeting), -1)
+def cells_in_reach(vectors: pa.Array, directions: np.ndarray, threshold: float) -> pa.Array:
+    """Each vector's own ``cell``, and as ``near`` all those that can hold a vector linked to it."""
+    reach = math.sqrt(2 - 2 * threshold)
+
+    def locate(some: np.ndarray) -> np.ndarray:
+        centres = resized(directions, some.shape[1])
+        cosines, gaps = unit_rows(some) @ centres.T, np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))
+        own, lead = cosines.argmax(axis=1), cosines.max(axis=1, keepdims=True) - cosines
+        return np.column_stack([own, lead <= reach * gaps[own] + _PLANE_SLACK])
+
+    located = by_size(vectors, locate, 1 + len(directions)).astype(np.int16)
+    near = pa.ListArray.from_arrays(bounds_of(located[:, 1:].sum(axis=1)), located[:, 1:].nonzero()[1].astype(np.int16))
+    return pa.StructArray.from_arrays([located[:, 0], near], ["cell", "near"])
 
 
 def possible_links(meeting: pa.Table, threshold: float) -> np.ndarray:
     """The mask of the pairs whose cosine may reach the threshold, judged by their codes."""
     low, high = sides(meeting)
-    codes, scale, error = _matrix(meeting, "codes"), meeting["scale"].to_numpy(), meeting["error"].to_numpy()
+    codes, scale, error = matrix_of(meeting["codes"]), meeting["scale"].to_numpy(), meeting["error"].to_numpy()
     codes = codes.astype(np.float32 if codes.shape[1] <= _EXACT_TERMS else np.float64)
     bound = (codes[low] @ codes[high].T) * scale[low, None]
     bound *= scale[high]
@@ -71,7 +97,7 @@ def possible_links(meeting: pa.Table, threshold: float) -> np.ndarray:
 
 def _confirm(meeting: pa.Table, threshold: float) -> pa.Table:
     """For each vector with a link in this meeting: how many rows it links to, and the smallest id that it reaches."""
-    vectors = _matrix(meeting, "vector")
+    vectors = matrix_of(meeting["vector"])
     vectors = _rescaled(vectors, np.abs(vectors).max(axis=1, keepdims=True))
     squares = np.einsum("ij,ij->i", vectors, vectors)
     left, right = (side[rows] for side, rows in zip(sides(meeting), np.nonzero(possible_links(meeting, threshold))))
@@ -91,25 +117,58 @@ def _confirm(meeting: pa.Table, threshold: float) -> pa.Table:
     return found.filter(links > 0)
 
 
+def _described(merged: DataFrame, directions: np.ndarray, threshold: float) -> DataFrame:
+    """Add each distinct vector's ``node`` and ``size``, its ``codes, scale, error``, and its ``cell, near``."""
+
+    @F.arrow_udf("cell SMALLINT, near ARRAY<SMALLINT>")
+    def located(vectors: pa.Array) -> pa.Array:
+        return cells_in_reach(vectors, directions, threshold)
+
+    rounded = F.arrow_udf(quantise, "codes ARRAY<TINYINT>, scale DOUBLE, error DOUBLE")
+    plain = {"node": F.monotonically_increasing_id(), "size": F.size("vector")}
+    nested = {"int8": rounded("vector"), "place": located("vector")}
+    return merged.withColumns(plain | nested).select("*", "int8.*", "place.*").drop(*nested)
+
+
+def _meetings(distinct: DataFrame, tile_rows: int) -> DataFrame:
+    """The codes, copied to their meetings.
+
+    A label's cells are dealt into as many *regions* as it needs tiles. A region that gets far more than its share is
+    divided at random, so ``tiles`` lists for each region the numbers of its tiles.
+    """
+    cells = distinct.groupBy(*_COMPARABLE, "cell").agg(F.min("node").alias("node"), F.count("*").alias("members"))
+    groups = cells.groupBy(*_COMPARABLE).agg(
+        F.min("node").alias("group"),
+        F.expr(f"int(least(ceil(sum(members) / {tile_rows}), {_CELLS})) AS regions"),
+        F.collect_list(F.struct("cell", "members")).alias("cells"),
+    )
+    members = "aggregate(cells, 0L, (total, own) -> total + if(own.cell % regions = region, own.members, 0))"
+    own_tiles = f"sequence(region, region + regions * int({members} / {1.5 * tile_rows}), regions)"
+    tiles = F.expr(f"transform(sequence(0, regions - 1), region -> {own_tiles}) AS tiles")
+    placed = lookup(distinct.drop("vector"), groups.select(*_COMPARABLE, "group", tiles), _COMPARABLE)
+    at_home = F.expr("tiles[cell % size(tiles)]")
+    tiled = placed.withColumn("tile", at_home[F.pmod(F.hash("node"), F.size(at_home))])
+    regions = F.expr("array_distinct(transform(near, cell -> cell % size(tiles)))")
+    partners = F.flatten(F.transform(regions, lambda region: F.col("tiles")[region]))
+    return to_meetings(tiled, partners).select(*MEETING, "tile", "node", "codes", "scale", "error")
+
+
 def _links(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     def by_meeting(rows: DataFrame) -> GroupedData:
         # A fixed number of partitions, as meetings take far more work than their bytes suggest to adaptive execution.
         return rows.repartition(shuffle_partitions(rows.sparkSession), *MEETING).groupBy(*MEETING)
 
     def screen(meeting: pa.Table) -> pa.Table:
-        return marked_rows(meeting, possible_links(meeting, threshold))
+        marked = (marked_rows(part, possible_links(part, threshold)) for part in in_parts(meeting, tile_rows))
+        nodes = pa.chunked_array([chunk for rows in marked for chunk in rows["node"].chunks], pa.int64())
+        return meeting.select([*MEETING, "tile", "node"]).filter(pc.is_in(meeting["node"], nodes))
 
     def confirm(meeting: pa.Table) -> pa.Table:
-        return _confirm(meeting.sort_by("first_id"), threshold)
-
-    comparable = ["label", "size"]
-    tile_count = F.ceil(F.count("*") / tile_rows).alias("tiles")
-    tiles = distinct.groupBy(*comparable).agg(F.min("node").alias("group"), tile_count)
-    coded = lookup(distinct.select(*comparable, "node", "codes", "scale", "error"), tiles, comparable)
-    coded = to_meetings(coded.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles")), F.col("tiles"))
-    coded = coded.drop(*comparable, "tiles")
+        return pa.concat_tables(_confirm(part.sort_by("first_id"), threshold) for part in in_parts(meeting, tile_rows))
+
+    coded = _meetings(distinct, _SHUFFLED_TOGETHER * tile_rows)
     suspects = by_meeting(coded).applyInArrow(screen, coded.select(*MEETING, "tile", "node").schema)
-    in_full = suspects.join(distinct.drop(*comparable), "node")
+    in_full = suspects.join(distinct.drop(*_COMPARABLE, "cell", "near"), "node")
     return by_meeting(in_full).applyInArrow(confirm, "node BIGINT, first_id BIGINT, reached BIGINT, links BIGINT")
 
 
@@ -141,9 +200,7 @@ def link_embeddings(
     rows = embeddings.select(row_id.alias("id"), label.alias("label"), F.when(usable, vector).alias("vector"))
 
     merged = rows.dropna().groupBy("label", "vector").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    rounded = F.arrow_udf(quantise, "codes ARRAY<TINYINT>, scale DOUBLE, error DOUBLE")("vector")
-    described = merged.withColumns({"node": F.monotonically_increasing_id(), "size": F.size("vector"), "int8": rounded})
-    distinct = materialize(described.select("*", "int8.*").drop("int8"))
+    distinct = materialize(_described(merged, fit_directions(rows.dropna(), _CELLS), threshold))
 
     found = materialize(_links(distinct, threshold, tile_rows))
     roots = connected_components(found.select("first_id", "reached")).withColumnRenamed("node", "first_id")

@@ -7,12 +7,13 @@
    signature, and then exactly where the signatures leave a link possible. No bucket is capped or skipped.
 4. The connected components of all these links are the result.
 
-Every link is confirmed on the whole texts. A pair exactly at the threshold shares no bucket with a chance of five in
-a million, and a closer one less often still.
+Every link is confirmed on the whole texts. The bands follow from the threshold: a pair exactly at it shares a bucket as
+often as the wanted recall says, and a closer one more often still.
 """
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,23 +34,40 @@ _SIGNING_BYTES = 2**20
 # Signatures rule a pair out only if they agree this many standard deviations less than those of a link would.
 _SCREEN_DEVIATIONS = 5
 _SHARED_REGIONS_AT_ONCE = 4096
+# Bands are as wide as a signature of this many bytes allows, but never so narrow that unrelated texts often share one.
+_SIGNATURE_BYTES, _NARROWEST_BAND = 256, 4
 
 
 @dataclass(frozen=True)
 class Likeness:
-    """What makes texts near duplicates, how signatures are banded, and the mean size of a tile."""
+    """What makes texts near duplicates, the chance of finding a pair right at the threshold, and a tile's mean size."""
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 40
-    band_width: int = 6
+    recall: float = 0.99999
     tile_texts: int = 512
     tile_shingles: int = 500_000
 
     def __post_init__(self) -> None:
-        sizes = self.shingle_words, self.bands, self.band_width, self.tile_texts, self.tile_shingles
-        if not 0 < self.threshold <= 1 or min(sizes) < 1:
-            raise ValueError("the threshold must be above 0 and at most 1, and all sizes positive")
+        if not 0.3 <= self.threshold <= 1 or not 0 < self.recall < 1:
+            raise ValueError("the threshold must be from 0.3 to 1, and the recall between 0 and 1")
+        if min(self.shingle_words, self.tile_texts, self.tile_shingles) < 1:
+            raise ValueError("all sizes must be positive")
+
+    def _bands_of(self, width: int) -> int:
+        """How many bands of this width it takes to reach the recall."""
+        agreeing = self.threshold**width
+        return math.ceil(math.log1p(-self.recall) / math.log1p(-agreeing)) if agreeing < 1 else 1
+
+    @cached_property
+    def band_width(self) -> int:
+        """Wider bands put fewer unlike texts into one bucket, but more of them are needed."""
+        widths = range(_NARROWEST_BAND, _SIGNATURE_BYTES + 1)
+        return max((width for width in widths if width * self._bands_of(width) <= _SIGNATURE_BYTES), default=widths[0])
+
+    @property
+    def bands(self) -> int:
+        return self._bands_of(self.band_width)
 
     @property
     def coordinates(self) -> int:
@@ -167,7 +185,7 @@ def _meetings_across_classes(members: DataFrame, roots: DataFrame, likeness: Lik
         "if(root = main_root, other_tiles + pmod(hash(node), main_tiles), pmod(hash(node), other_tiles)) AS tile",
         "if(root = main_root, other_tiles, other_tiles + main_tiles) AS partners",
     )
-    return to_meetings(tiled, F.col("partners")).drop("partners")
+    return to_meetings(tiled, F.expr("sequence(0, partners - 1)")).drop("partners")
 
 
 def _links_across_classes(meetings: DataFrame, distinct: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:

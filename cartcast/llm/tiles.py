@@ -4,6 +4,9 @@ A group's rows are dealt into *tiles* of bounded size, and every two tiles that
 their own. Meetings are spread over all tasks, and each returns a few values per row, never its pairs.
 """
 
+from collections.abc import Iterator
+from itertools import combinations_with_replacement, product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,10 +16,9 @@ MEETING = ["group", "low_tile", "high_tile"]
 
 
 def to_meetings(rows: DataFrame, partners: Column) -> DataFrame:
-    """Copy each row of a ``group`` and ``tile`` to its meetings with the tiles numbered below ``partners``."""
-    paired = rows.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+    """Copy each row of a ``group`` and ``tile`` to its meetings with the tiles in the array ``partners``."""
     tiles = {"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")}
-    return paired.withColumns(tiles).drop("partner")
+    return rows.withColumn("partner", F.explode(partners)).withColumns(tiles).drop("partner")
 
 
 def sides(meeting: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -26,6 +28,18 @@ def sides(meeting: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return low, high
 
 
+def in_parts(meeting: pa.Table, tile_rows: int) -> Iterator[pa.Table]:
+    """Meetings of tiles of at most ``tile_rows``, which between them hold each of this meeting's pairs once."""
+    low, high = (np.split(side, range(tile_rows, len(side), tile_rows)) if len(side) else [] for side in sides(meeting))
+    with_itself = meeting["low_tile"][0] == meeting["high_tile"][0]
+    others = meeting.drop_columns(["tile", "low_tile", "high_tile"]).combine_chunks()
+    for left, right in combinations_with_replacement(low, 2) if with_itself else product(low, high):
+        rows = left if left is right else np.concatenate([left, right])
+        tile = (np.arange(len(rows)) >= len(left)).astype(np.int8)
+        tiles = {"tile": tile, "low_tile": np.zeros_like(tile), "high_tile": np.full_like(tile, tile[-1])}
+        yield pa.table(dict(zip(others.column_names, others.take(rows).columns)) | tiles)
+
+
 def each_pair_once(meeting: pa.Table, marked: np.ndarray) -> np.ndarray:
     """A mask of low rows by high rows, less its diagonal and mirror image where a tile meets itself."""
     return np.triu(marked, 1) if meeting["low_tile"][0] == meeting["high_tile"][0] else marked

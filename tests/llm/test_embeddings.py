@@ -2,7 +2,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cartcast.llm.embeddings import link_embeddings, possible_links, quantise
+from cartcast.llm import embeddings
+from cartcast.llm.embeddings import cells_in_reach, link_embeddings, possible_links, quantise
 from tests.llm.corpus import table, with_clashing_columns
 
 EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
@@ -33,7 +34,7 @@ def test_the_bound_loses_no_link_and_rules_out_distant_pairs(size):
     assert (exact >= 0.975).any() and possible[exact >= 0.975].all() and not possible[exact < 0.94].any()
 
 
-@pytest.mark.parametrize("tile_rows", [40, 1024])
+@pytest.mark.parametrize("tile_rows", [5, 40, 1024])
 def test_links_and_components_equal_those_of_all_pairs(spark, tile_rows):
     vectors = clustered(500, 16, 1)
     vectors[::3] = vectors[0]
@@ -47,6 +48,29 @@ def test_links_and_components_equal_those_of_all_pairs(spark, tile_rows):
     assert linked(spark, rows, tile_rows=tile_rows) == sorted(wanted, key=str)
 
 
+@pytest.mark.parametrize("size", [2, 16])
+def test_every_linked_vector_lies_in_a_cell_within_reach(size):
+    vectors, directions = clustered(400, size, 2), np.random.default_rng(3).normal(size=(30, 5))
+    cells, near = cells_in_reach(pa.array(list(vectors)), directions, 0.98).flatten()
+    in_reach = np.array([np.isin(cells, own) for own in near.to_pylist()])
+    assert in_reach[cosines(vectors) >= 0.98].all() and in_reach.mean() < 0.7
+
+
+def test_clustered_vectors_travel_to_few_meetings(spark, monkeypatch):
+    chance, copies, to_meetings = np.random.default_rng(4), [], embeddings.to_meetings
+    vectors = chance.normal(size=(60, 32))[np.arange(3000) % 60] + chance.normal(0, 0.1, (3000, 32))
+
+    def counting(rows, partners):
+        copies.append(to_meetings(rows, partners).count())
+        return to_meetings(rows, partners)
+
+    monkeypatch.setattr(embeddings, "to_meetings", counting)
+    found = sorted(linked(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], tile_rows=12))
+    assert [row[1] for row in found] == ((cosines(vectors) >= 0.98).sum(axis=1) - 1).tolist()
+    # Dealt at random into tiles of this size, each vector would travel to 32 meetings.
+    assert copies[0] < 8 * 3000
+
+
 def test_a_cosine_of_exactly_the_threshold_links(spark):
     rows = [(1, [1.0, 0.0], 0), (2, [4.0, 3.0], 0), (3, [4.0, -3.000001], 0)]
     assert linked(spark, rows, threshold=0.8) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]

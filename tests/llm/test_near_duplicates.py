@@ -22,10 +22,10 @@ def similarity(left, right):
     return shared / (left.total() + right.total() - shared)
 
 
-def classes_of_all_pairs(texts):
+def classes_of_all_pairs(texts, threshold=0.8):
     weighted, root = list(map(shingles, texts)), list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if root[a] != root[b] and similarity(weighted[a], weighted[b]) >= 0.8:
+        if root[a] != root[b] and similarity(weighted[a], weighted[b]) >= threshold:
             low, high = sorted((root[a], root[b]))
             root = [low if own == high else own for own in root]
     return root
@@ -80,6 +80,21 @@ def test_classes_equal_those_of_all_pairs(spark, configure, likeness):
     assert classes(spark, texts, likeness) == wanted and 85 < len(set(wanted)) < 200
 
 
+@pytest.mark.parametrize("recall", [0.9, 0.99999])
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 0.95, 1])
+def test_there_are_just_enough_bands_for_the_recall(threshold, recall):
+    likeness = Likeness(threshold, recall=recall)
+    missed_by_one = 1 - threshold**likeness.band_width
+    assert missed_by_one**likeness.bands <= 1 - recall < missed_by_one ** (likeness.bands - 1)
+
+
+def test_a_lower_threshold_catches_looser_copies_and_leaves_other_texts_alone(spark):
+    originals = [words(300, seed) for seed in range(120)]
+    copies = [edited(own, 3 * (1 + seed % 5), seed) for seed, own in enumerate(originals[:60])]
+    texts = [" ".join(own) for own in originals + copies]
+    assert classes(spark, texts, Likeness(0.5)) == classes_of_all_pairs(texts, 0.5) == [*range(120), *range(60)]
+
+
 def test_exactly_the_threshold_links_and_repeats_weigh(spark):
     exact, below, line = words(104, 1), words(104, 2), words(20, 3)
     texts = [" ".join(own) for own in (exact, exact[:84], below, below[:83], line * 10, line * 5, line * 9)]
