@@ -17,11 +17,15 @@ FRACTION = 1 / 8
 SHINGLE_WORDS = 5
 
 
-def _kept(hashes: Column, fraction: float) -> Column:
-    """The hashes in the lowest ``fraction`` of the range, distinct and ascending; failing those, the lowest."""
+def _highest(fraction: float) -> int:
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be above 0 and at most 1")
-    highest = int(fraction * 2**63) - 1
+    return int(fraction * 2**63) - 1
+
+
+def _kept(hashes: Column, fraction: float) -> Column:
+    """The hashes in the lowest ``fraction`` of the range, distinct and ascending; failing those, the lowest."""
+    highest = _highest(fraction)
     low = F.sort_array(F.array_distinct(F.filter(hashes, lambda value: value <= highest)))
     lowest = F.array_compact(F.array(F.array_min(hashes)))
     return let(low, lambda found: F.when(F.size(found) == 0, lowest).otherwise(found))
@@ -45,14 +49,15 @@ def merge(*sketches: Column | str, fraction: float = FRACTION) -> Column:
     return _kept(F.concat(*sketches), fraction)
 
 
-def containment(part: Column | str, whole: Column | str) -> Column:
-    """The estimated share of ``part``'s shingles that ``whole`` has too.
+def containment(part: Column | str, whole: Column | str, fraction: float = FRACTION) -> Column:
+    """The estimated share of ``part``'s shingles that ``whole`` has too; null where the sketches cannot tell.
 
-    A text without words matches only another such: 1 with it, and 0 with any other. One too short to have a hash in
-    the sampled range is found only in texts with the same lowest hash.
+    That is so if ``part`` is too short to have a hash in the sampled range, unless ``whole`` keeps the same lowest hash
+    or a higher one. A text without words matches only another such: 1 with it, and 0 with any other.
     """
     share = F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
-    return F.coalesce(share, (F.size(whole) == 0).cast("double"))
+    unsampled = (F.get(part, 0) > _highest(fraction)) & (F.get(whole, 0) < F.get(part, 0))
+    return F.when(unsampled, None).otherwise(F.coalesce(share, (F.size(whole) == 0).cast("double")))
 
 
 def resemblance(left: Column | str, right: Column | str) -> Column:

@@ -61,9 +61,18 @@ def test_an_empty_sketch_matches_only_another(spark):
 def test_short_texts_without_a_sampled_hash_do_not_look_alike(spark):
     left, right, tiny = " ".join(words(9, 8)), " ".join(words(9, 9)), 2**-40
     [[all_left, all_right]] = measure(spark, left, right, both, fraction=1)
-    found = measure(spark, left, right, both, containment, resemblance, partial(merge, fraction=tiny), fraction=tiny)
-    assert found == ([all_left[:1], all_right[:1]], 0, 0, [min(all_left + all_right)])
-    assert measure(spark, left, left.upper(), containment, resemblance, fraction=tiny) == (1, 1)
+    found = measure(spark, left, right, both, resemblance, partial(merge, fraction=tiny), fraction=tiny)
+    assert found == ([all_left[:1], all_right[:1]], 0, [min(all_left + all_right)])
+    inside, ordered = partial(containment, fraction=tiny), (left, right) if all_left < all_right else (right, left)
+    assert [measure(spark, *pair, inside, fraction=tiny) for pair in (ordered, ordered[::-1])] == [(0,), (None,)]
+    assert measure(spark, left, left.upper(), inside, resemblance, fraction=tiny) == (1, 1)
+
+
+def test_a_short_passage_is_found_in_its_text_or_left_open_but_never_denied(spark):
+    book = words(2400, 11)
+    passages = table(spark, [(at, " ".join(book[at : at + 12])) for at in range(0, 2400, 12)])
+    shares = passages.select(containment(sketch("text"), sketch(F.lit(" ".join(book))))).collect()
+    assert {share for (share,) in shares} == {1, None}
 
 
 def test_merging_at_a_smaller_fraction_gives_the_sketch_made_at_it(spark):
