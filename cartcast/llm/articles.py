@@ -24,6 +24,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
 _HEADER_WORDS = frozenset(["header", "head"])
+_TITLE_WORDS = frozenset(["headline", "title"])
 _ARTICLE_WORDS = frozenset("article body content entry main post story".split())
 # A name that begins like this describes its element without saying what it is, as "has-sidebar" does.
 _QUALIFIER = re.compile(r"(?:has|is|no|with|without|tag|category)[-_]")
@@ -86,21 +87,21 @@ def _slots(pattern: Pattern, pages: int, around: Sequence[Pattern] = ()) -> Iter
 
 
 def _without_furniture(slots: Sequence[_Slot]) -> list[_Slot]:
-    """Drop what is named as furniture, unless that wraps the title and most of the prose, as a page-wide form does.
+    """Drop what is named as furniture, unless it wraps the article and most of the prose, as a page-wide form does.
 
     Of a header only the main heading is left, which may be the article's.
     """
     words = {element: _words(element) for element in {element for slot in slots for element in slot.elements}}
     barred = {element for element, own in words.items() if own & _COMMENT_WORDS or HIDDEN in element.label.split(".")}
     slots = [slot for slot in slots if barred.isdisjoint(slot.elements)]
-    prose, titled, total = Counter(), set(), sum(slot.prose for slot in slots)
+    prose, titled = Counter(), set()
     for slot in slots:
-        prose.update(dict.fromkeys(slot.elements, slot.prose))
+        prose.update(dict.fromkeys(slot.elements, slot.prose / _EVIDENCE ** any(map(_is_record, slot.elements))))
         marks = (at for at, element in enumerate(slot.elements, 1) if _tag(element) in ("h1", "main", "article"))
         titled.update(slot.elements[: max(marks, default=0)])
 
     def is_furniture(element: Pattern, slot: _Slot) -> bool:
-        if element in titled and 2 * prose[element] > total:
+        if (element in titled or words[element] & _ARTICLE_WORDS) and 2 * prose[element] > prose[slot.elements[0]]:
             return False
         in_header = words[element] & _HEADER_WORDS and "h1" not in slot.tags
         return bool(in_header or _tag(element) in _FURNITURE_TAGS or words[element] & _FURNITURE_WORDS)
@@ -135,6 +136,21 @@ def _is_record(pattern: Pattern) -> bool:
     return not any(_tag(part) in _HEADINGS for part in pattern.parts)
 
 
+def _opening(before: Sequence[_Slot], way_in: Sequence[Pattern]) -> list[_Slot]:
+    """Of the slots before a body that has no title: the title, and the paragraphs between the two."""
+
+    def is_title(slot: _Slot) -> bool:
+        is_near = len(slot.elements) <= 2 or slot.elements[1] in way_in
+        if "h1" in slot.tags:
+            # A heading in the page's own header names the site.
+            return is_near or "header" not in slot.tags
+        is_heading = slot.tags & _HEADINGS or _words(slot.elements[-1]) & _TITLE_WORDS
+        return bool(is_heading) and is_near and slot is before[-1]
+
+    title = max((at for at, slot in enumerate(before) if is_title(slot)), default=len(before))
+    return [slot for slot in before[title:] if slot is before[title] or slot.prose and slot.tags & {"p", *_HEADINGS}]
+
+
 def _article(slots: Sequence[_Slot]) -> list[_Slot]:
     """The slots from the title to the end of the body, or those of the ``article`` element around the body."""
     body = _body(slots)
@@ -148,20 +164,18 @@ def _article(slots: Sequence[_Slot]) -> list[_Slot]:
         return kind[-1] not in ("div", "td") and [outer.label for outer in slot.elements[: len(kind)]] == kind
 
     inside = [at for at, slot in enumerate(slots) if top in slot.around or not marked and goes_on(slot)]
-    last_own = max(at for at in inside if slots[at].place() is body.place())
+    own = [at for at in inside if slots[at].place() is body.place()]
+    if len(around) == 1:
+        # Nothing but the page itself encloses the body, so it ends where its own paragraphs do.
+        inside = range(own[0], own[-1] + 1)
 
     def is_appended(at: int) -> bool:
         inner = slots[at].inside(top) if top in slots[at].around else ()
         apart = takewhile(lambda outer: outer.label != GROUP, inner)
-        return at > last_own and any(_tag(outer) == "article" or _is_record(outer) for outer in apart)
+        return at > own[-1] and any(_tag(outer) == "article" or _is_record(outer) for outer in apart)
 
     chosen = [slots[at] for at in inside if not is_appended(at)]
-    if not any("h1" in slot.tags for slot in chosen):
-        titles = [slot for slot in slots[: inside[0]] if "h1" in slot.tags and slot.prose]
-        # A heading in the page's own header names the site.
-        if titles and ("header" not in titles[-1].tags or titles[-1].elements[1] in around):
-            return [titles[-1], *chosen]
-    return chosen
+    return chosen if any("h1" in slot.tags for slot in chosen) else _opening(slots[: inside[0]], around) + chosen
 
 
 def article_blocks(wrapper: Pattern, pages: int) -> dict[Pattern, list[bool]]:

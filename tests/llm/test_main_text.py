@@ -30,6 +30,9 @@ TEMPLATES = {
         <div class="xw"><div class="vb"><h1>{title}</h1>{body}<p>Sign up for more.</p></div>
         <div class="zt"><h3>Your say</h3>{comments}</div></div><div class="mm">{noise}</div>""",
     "tabular": """<TABLE><TR><TD>{menu}<TD><H1>{title}</H1>{body}<TD>{noise}</TABLE><CENTER>All rights kept</CENTER>""",
+    "blog": """<h1>My Blog</h1><div id="main"><div class="e4"><h2><a href="/">{title}</a></h2>
+        <div class="text left-side content">{body}</div></div>{comments}</div><div id="right">{noise}</div>""",
+    "bare": """<div class="t">{noise}</div><h1>{title}</h1>{body}<div class="b">{noise}{menu}</div>""",
     "threaded": """<ul>{menu}</ul><article><h1>{title}</h1>{body}<h4>Your say</h4>{comments}</article>""",
 }
 
