@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 documents' own columns. ``run`` writes every stage's result to shared storage and reads it back for the next, so a lost
 executor costs a task and never a stage. The stages that run Python share their executors with large sorts, so they ask
 for small Arrow batches.
+
+Every stage reads whole texts, however long, and gives no rows for an empty table. Further columns, whatever their
+names and nulls, pass through the first four stages unchanged and are ignored by the last.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,33 +19,52 @@ from cartcast.llm.near_duplicates import drop_near_duplicates
 from cartcast.llm.packing import pack_documents, stored_order
 from cartcast.llm.queries import SOURCE_WEIGHTS, corpus_table, default_tokenizer, piece_digests, toxicity_model
 from cartcast.llm.toxicity import drop_toxic
-from cartcast.sources.store import scratch
+from cartcast.sources.store import scratch, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels rejects. Each row is judged by its text alone."""
+    """Drop the documents that a model of the folder's labels rejects.
+
+    Each row is judged by its text alone, so repeated rows stay or go together. A null or empty text holds no evidence,
+    and stays unless toxic labels are the rule. A score of exactly the threshold goes.
+    """
     prefer_small_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each source's boilerplate lines and bring ``n_chars`` up to date. Every row stays; null texts stay null."""
-    return remove_boilerplate(docs, "source").withColumn("n_chars", F.length("text").cast("long"))
+    """Drop each source's boilerplate lines and bring ``n_chars`` up to date. Every row stays.
+
+    Equal texts count as one page, so an article is left whole for the next stage however often it was copied. Null and
+    empty texts, and those without a source, are unchanged.
+    """
+    trimmed = remove_boilerplate(docs, "source", copies_count_once=True)
+    return trimmed.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of copies. Null and empty texts are one group."""
+    """Keep one row, with the smallest id, of each group of copies.
+
+    Null and empty texts are one group. Of rows that share an id the longest stays, and rows without one all do.
+    """
     prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by weight. A document comes as often as it is taken, and one without words never."""
+    """Interleave the sources by weight. A document comes as often as it is taken, which may be never.
+
+    A null or empty text is never taken, and a long one whole or not at all. A null source is a source of its own,
+    and repeated rows are taken or left together.
+    """
     return plan_mix(docs, SOURCE_WEIGHTS).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, in the order in which the mix stored them. A null text is an empty one."""
+    """Pack every row, repeats included, in the order in which the mix stored them. A null text is an empty one.
+
+    An empty text is the end id alone, and a long one spans several sequences. A null id is an id like any other.
+    """
     prefer_small_batches(spark)
     return piece_digests(pack_documents(docs, default_tokenizer(), stored_order(docs)))
 
@@ -57,8 +79,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The pieces of the packed sequences, with their token ids."""
+    """The pieces of the packed sequences, with their token ids. A stage's scratch and broadcasts end with it."""
     docs, folder = corpus_table(spark, sf_dir, "documents"), scratch(spark)
     for name, stage in STAGES:
-        docs = folder.save(name, stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = folder.save(name, stage(spark, docs, sf_dir))
     return docs
