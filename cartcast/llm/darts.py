@@ -26,7 +26,8 @@ def regions_of(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndar
 
     Words are lower-cased and end at white space. A text with too few words, or none, is a single shingle.
     """
-    words, owners = flat_words(pc.utf8_split_whitespace(pc.utf8_lower(texts)))
+    # Arrow looks one character past white space that ends a text, and keeps it in the word if it finds stale bytes.
+    words, owners = flat_words(pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(pc.utf8_lower(texts))))
     coded = words.dictionary_encode()
     word_counts = np.bincount(owners, minlength=len(texts))
     # Zeros after each text keep shingles from reaching into the next one.

@@ -4,6 +4,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from cartcast.llm.darts import regions_of, signatures
@@ -66,6 +67,13 @@ def test_a_signature_does_not_depend_on_the_texts_beside_it():
     np.testing.assert_array_equal(signatures(*regions_of(pa.array(texts), 5), 240), alone)
 
 
+def test_trailing_white_space_is_ignored_whatever_lies_behind_it_in_memory(monkeypatch):
+    # The buffer is given a stale byte on purpose, and is not copied before it is split.
+    stale = pa.StringArray.from_buffers(1, pa.py_buffer(np.array([0, 3], np.int32)), pa.py_buffer(b"ab\n\xa9"))
+    monkeypatch.setattr(pc, "utf8_lower", lambda texts: texts)
+    assert regions_of(stale, 5)[0] == regions_of(pa.array(["ab"]), 5)[0]
+
+
 @pytest.mark.parametrize("likeness", [Likeness(), Likeness(tile_texts=16)], ids=["one-tile", "many-tiles"])
 def test_classes_equal_those_of_all_pairs(spark, configure, likeness):
     if likeness != Likeness():

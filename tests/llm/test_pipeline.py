@@ -55,10 +55,25 @@ def test_every_stage_takes_odd_rows(spark, inputs, name, stage):
     rows = with_clashing_columns(table(spark, ODD_DOCUMENTS).withColumn("n_chars", F.lit(None).cast("long")))
     found = stage(spark, rows, inputs)
     ids = {row.doc_id for row in found.collect()}
-    gone = {"near_dedup": {2, 3}, "mixing": {1, 2, 3, 2**63 - 1, 10}}.get(name, set())
-    assert ids | gone == {number for number, *_ in ODD_DOCUMENTS} and not ids & gone & {1, 2, 3}
+    # The mix repeats the small sources, which leaves less of its budget than the longest text needs.
+    gone = {"near_dedup": {2, 3}, "mixing": {1, 2, 3, 2**63 - 1}}.get(name, set())
+    assert ids == {number for number, *_ in ODD_DOCUMENTS} - gone
     assert name == "packing" or found.columns == rows.columns
 
 
+def test_mixing_takes_very_long_texts_whole(spark, inputs):
+    rows = [(number, prose(30_000, number), source) for number, source in enumerate("abbccc")]
+    assert sorted(map(tuple, dict(STAGES)["mixing"](spark, table(spark, rows), inputs).collect())) == rows
+
+
+def test_one_whole_copy_of_a_hot_article_is_left_over_many_partitions(spark, inputs, tmp_path, configure, as_if_large):
+    configure({"spark.sql.shuffle.partitions": "17"})
+    texts = [prose(150, 1000 + (number if number < 200 else 7)) for number in range(500)]
+    rows = table(spark, [(number, text, "a") for number, text in enumerate(texts)], partitions=17)
+    _, _, unique, _, pieces = stage_results(spark, rows, inputs, tmp_path)
+    assert unique.sort_by("doc_id")["text"].to_pylist() == texts[:200]
+    assert sorted(piece["doc_id"] for piece in pieces.to_pylist() if piece["start"] == 0) == list(range(200))
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert run(spark, write_inputs(spark, tmp_path, [])).collect() == []
