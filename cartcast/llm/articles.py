@@ -86,6 +86,14 @@ def _slots(pattern: Pattern, pages: int, around: Sequence[Pattern] = ()) -> Iter
         yield from _slots(part, pages, (*around, pattern))
 
 
+def _is_record(element: Pattern) -> bool:
+    """Whether it looks like one of several comments or teasers: repeated, with fields, and not a section of a text."""
+    if not element.repeated or len(element.parts) < 2 or _tag(element) in {"section", *_TEXT_TAGS}:
+        return False
+    has_fields = any(part.label not in {GROUP, *_TEXT_TAGS} for part in element.parts)
+    return has_fields and not any(_tag(part) in _HEADINGS for part in element.parts)
+
+
 def _without_furniture(slots: Sequence[_Slot]) -> list[_Slot]:
     """Drop what is named as furniture, unless it wraps the article and most of the prose, as a page-wide form does.
 
@@ -129,13 +137,6 @@ def _body(slots: Sequence[_Slot]) -> _Slot:
     return firsts[max(claims, key=claim)]
 
 
-def _is_record(pattern: Pattern) -> bool:
-    """Whether it looks like one of several comments or teasers: repeated, with fields, and not a headed section."""
-    if not pattern.repeated or len(pattern.parts) < 2 or _tag(pattern) in {"section", *_TEXT_TAGS}:
-        return False
-    return not any(_tag(part) in _HEADINGS for part in pattern.parts)
-
-
 def _opening(before: Sequence[_Slot], way_in: Sequence[Pattern]) -> list[_Slot]:
     """Of the slots before a body that has no title: the title, and the paragraphs between the two."""
 

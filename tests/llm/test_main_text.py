@@ -147,6 +147,19 @@ def test_odd_pages(spark):
     assert extracted(spark, []) == []
 
 
+def test_any_tag_soup_gives_some_of_its_own_blocks_in_order(spark):
+    chance = random.Random(0)
+    tags = "div p li ul table tr td h1 h2 article main header nav section a br form dl dt".split()
+    openers = [f"<{tag}{more}>" for tag in tags for more in ("", "", " class=post", " class=x", " href=y")]
+    tokens = openers + [f"</{tag}>" for tag in tags] * 4 + ["same"] * 10 + [None] * 70
+    soups = [chance.choices(tokens, k=chance.randint(0, 120)) for _ in range(1500)]
+    sources = ["".join(token or f"{chance.random()} " for token in soup) for soup in soups]
+    texts = extracted(spark, [(number, f"//{number % 300}", source) for number, source in enumerate(sources)])
+    for source, text in zip(sources, texts):
+        blocks = iter(read_page(source)[1])
+        assert all(block in blocks for block in text.splitlines())
+
+
 def test_other_columns_are_carried_along(spark):
     pages = with_clashing_columns(table(spark, [(1, "//a", "<p>b")], PAGES)).selectExpr("*", "1 AS host", "2 AS text")
     (row,) = extract_main_text(pages).collect()
