@@ -12,7 +12,11 @@ from cartcast.sources.parameters import local_table, small_table
 
 
 def fit_calibration(labelled_scores: DataFrame) -> DataFrame:
-    """The non-decreasing step function nearest to the labels, as ``from_score, probability``, one row per step."""
+    """The non-decreasing step function nearest to the labels, as ``from_score, probability``, one row per step.
+
+    The steps come to the driver. Their probabilities are distinct fractions whose denominators add up to at most the
+    number of pairs, so n pairs give at most about ``n ** (2 / 3)`` of them: a million for a billion pairs.
+    """
     points = labelled_scores.groupBy("score").agg(F.avg("label").alias("rate"), F.count("*").alias("pairs"))
     fitted = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="pairs").fit(points)
     steps: list[tuple[float, float]] = []
