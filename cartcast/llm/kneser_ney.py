@@ -46,7 +46,9 @@ class Table(NamedTuple):
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of the wanted keys the table has, and the values of those."""
-        places = np.searchsorted(self.keys, wanted)
+        # Searching in ascending order keeps the path through a large table in the processor's cache.
+        ascending, places = np.argsort(wanted), np.zeros(len(wanted), np.int64)
+        places[ascending] = np.searchsorted(self.keys, wanted[ascending])
         found = places < len(self.keys)
         found[found] = self.keys[places[found]] == wanted[found]
         return found, self.values[places[found]]
