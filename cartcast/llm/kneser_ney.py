@@ -26,7 +26,7 @@ from cartcast.llm.batches import scramble
 ORDER = 8
 SHARED_ORDERS = 5
 # Higher than is usual for prediction: one sighting in one class says next to nothing about the classes.
-DISCOUNT = 0.95
+DISCOUNT = 0.99
 
 _START, _END, _CODE_POINTS = "\x02", "\x03", 0x110000
 # The shards are so many sets of next-to-last characters, each divided by the character before that.
