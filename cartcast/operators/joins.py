@@ -3,24 +3,33 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The most rows of a few numbers each that may be sent to every executor. The default makes some 100 MB.
+# The most rows of a few numbers each that may be sent to every executor. By default they make some 100 MB, or a
+# twentieth of the driver's heap if that is less.
 BROADCAST_ROWS_SETTING = "spark.cartcast.broadcastRows"
-_DEFAULT_BROADCAST_ROWS = "2000000"
+_DEFAULT_BROADCAST_ROWS = 2_000_000
+_HEAP_BYTES_PER_ROW = 1000
 _NUMBERS_IN_A_ROW = 4
 
 _ANY_NUMBER_OF_PARTITIONS = 1_000_000
 _STREAM_SALTS = 16
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    if (configured := spark.conf.get(BROADCAST_ROWS_SETTING, None)) is not None:
+        return int(configured)
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(_DEFAULT_BROADCAST_ROWS, heap // _HEAP_BYTES_PER_ROW)
+
+
 def fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
     """Whether a table of numbers may be broadcast. A wide row counts as several.
 
     Its rows are counted, as a small file can hold very many, unless a bound on their ``count`` is given.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, _DEFAULT_BROADCAST_ROWS))
+    limit = _broadcast_limit(rows.sparkSession)
     return (rows.count() if count is None else count) * math.ceil(len(rows.columns) / _NUMBERS_IN_A_ROW) <= limit
 
 
