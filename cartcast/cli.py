@@ -28,7 +28,7 @@ from cartcast.queries import all_queries
 from cartcast.session import build_session
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import Ensemble, load_ensemble, load_gate, load_manifest, save_ensemble
-from cartcast.sources.store import TableFolder
+from cartcast.sources.store import TableFolder, scratch_scope
 from cartcast.streaming import blending, conversions, counts, deliveries, sessions
 from cartcast.streaming.job import StreamJob
 
@@ -219,7 +219,7 @@ def load_shards(run: Run) -> None:
 @command("work features day", f"input archived {WINDOWS}")
 def features(run: Run) -> None:
     """Build and save the candidates and all features."""
-    run.feature_store(run.shop()).build()
+    run.feature_store(maintenance.ShopSource(run.shop())).build()
 
 
 @command("input shards features day", f"shard-count {WINDOWS}")
@@ -279,6 +279,12 @@ def update_catalog(run: Run) -> None:
     run.shop().catalog.update(run.inputs.table("catalog_lines"))
 
 
+@command("work day", f"input archived {WINDOWS}")
+def advance_totals(run: Run) -> None:
+    """Fold the days before this day's windows into the running totals, so that its night need not."""
+    run.shop().advance_totals(run.options.day, run.feature_settings)
+
+
 @command("input output day")
 def roll_candidates(run: Run) -> None:
     """Advance the stored candidates from the day before to this day."""
@@ -373,6 +379,7 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+@scratch_scope()
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = build_parser().parse_args(arguments)
     options.job(Run(spark or build_session(options.master), options))

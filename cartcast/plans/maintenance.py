@@ -4,18 +4,20 @@ import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.concurrency import together
+from cartcast.functions.time import days_before
 from cartcast.operators.candidates import apply_changes, candidate_changes
 from cartcast.operators.catalog import LISTING, catalog_digest, rows_digest, upsert_listings
-from cartcast.operators.events import history_cutoff
+from cartcast.operators.events import IDS, history_cutoff
 from cartcast.operators.features import GRAINS, ITEM, USER, USER_ITEM, FeatureSettings, Grain, Names
 from cartcast.operators.joins import fits_broadcast, lookup
 from cartcast.operators.matrix import FeatureTables, needed_grains
+from cartcast.operators.rollups import MEASURES
 from cartcast.operators.scope import CatalogScope
 from cartcast.plans.day import PredictionDay
 from cartcast.plans.feature_store import FeatureSource, FeatureStore
@@ -116,6 +118,18 @@ class StoredShop:
         """A day's features from these versions of the data, or else from whichever are the newest when asked."""
         return FeatureStore(self.day_folder(as_of), as_of, ShopSource(self, data), settings)
 
+    def advance_totals(self, as_of: date, settings: FeatureSettings = FeatureSettings()) -> None:
+        """Get all totals ready for a night ahead of time. A night that finds them behind advances them itself."""
+        ring_start = days_before(as_of, settings.longest_window)
+        self.rollup.settled()
+        together(self.folder.spark, *(partial(totals.advance, ring_start) for totals in self.totals.values()))
+
+    def all_totals(self) -> DataFrame:
+        """The totals of every ``grain``, with nulls for the ids that it does not have."""
+        tables = (totals.rows().withColumn("grain", F.lit(grain.name)) for grain, totals in self.totals.items())
+        stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+        return stacked.select("grain", *IDS, "behavior", *MEASURES)
+
     def refresh_totals(self) -> None:
         together(self.folder.spark, *(totals.refresh for totals in self.totals.values()))
 

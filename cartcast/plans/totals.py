@@ -82,6 +82,10 @@ class RunningTotals:
         if held := self._held():
             self.advance(date.fromisoformat(held.ring_start))
 
+    def rows(self) -> DataFrame:
+        """The totals with one row per key."""
+        return merge_rollups([self.table.read()], self._keys)
+
     def activity(self, as_of: date, ring_days: int) -> DataFrame:
         """Activity that gives this grain the same features for ``as_of`` as the whole rollup does."""
         self.advance(days_before(as_of, ring_days))

@@ -34,6 +34,18 @@ def merge_deliveries_into_rollup(spark: SparkSession, data_dir: str) -> DataFram
     return rollup.outcomes()
 
 
+def advance_running_totals(
+    spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY + timedelta(7)
+) -> DataFrame:
+    """Every grain's totals behind the ten recent days, once the night before's have gained a day and the late lines."""
+    inputs, shop = Inputs(spark, data_dir), StoredShop(scratch(spark))
+    shop.rollup.add_log(inputs)
+    shop.advance_totals(as_of - timedelta(1))
+    shop.rollup.add_deliveries(inputs.table("log_lines"))
+    shop.advance_totals(as_of)
+    return shop.all_totals()
+
+
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue after a delivered update, with where each listing came from."""
     inputs, catalog = Inputs(spark, data_dir), StoredCatalog(scratch(spark))

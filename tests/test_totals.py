@@ -4,9 +4,11 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
+from cartcast.cli import main
 from cartcast.operators.features import GRAINS, USER, FeatureSettings
 from cartcast.operators.rollups import rollup
 from cartcast.plans.day import PredictionDay
+from cartcast.plans.feature_store import FeatureStore
 from cartcast.plans.maintenance import StoredShop
 from cartcast.sources.inputs import Inputs
 from tests.shop import AS_OF, CATALOG, add_file, data_files, delivered, event, frame, rows_of, write_inputs
@@ -77,3 +79,12 @@ def test_a_longer_window_widens_the_ring(spark, folder, tmp_path):
     settings, names = FeatureSettings(candidate_days=14, decay_days=1), ["u_total", "u_d1_view", "ui_d14_total_rank"]
     rebuilt = PredictionDay(inputs, AS_OF, settings).matrix(names)
     assert rows_of(shop.features(AS_OF, settings).matrix(names), *rebuilt.columns) == rows_of(rebuilt)
+
+
+def test_totals_advanced_ahead_of_time_are_what_the_features_command_reads(spark, tiny, folder):
+    main(f"advance-totals --input {tiny.folder} --work {folder.root} --day {AS_OF}".split(), spark)
+    stored = data_files(folder.root)
+    main(f"features --work {folder.root} --features {folder.root}/day --day {AS_OF}".split(), spark)
+    assert data_files(folder.root) - data_files(folder.path("day")) == stored
+    rebuilt = PredictionDay(tiny, AS_OF).matrix(NAMES)
+    assert rows_of(FeatureStore(folder.child("day"), AS_OF).matrix(NAMES), *rebuilt.columns) == rows_of(rebuilt)
