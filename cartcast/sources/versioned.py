@@ -13,8 +13,6 @@ from cartcast.sources.store import TableFolder
 
 VERSION = "version"
 
-_WHOLE, _CHANGES = "whole", "changes"
-
 
 class VersionedTable:
     """Numbered folders, of which a reader wants the newest, or several together."""
@@ -172,25 +170,21 @@ class LayeredTable(_PiecewiseTable):
         self.partition_by = partition_by
 
     def layers(self, before: int | None = None) -> list[int]:
-        """The last whole version and those after it."""
-        live = []
-        for version in reversed(self.versions(before)):
-            live.insert(0, version)
-            if self._role(version) == _WHOLE:
-                break
-        return live
+        """The last whole version and those after it. Each version notes which that is, so only one is looked at."""
+        versions = self.versions(before)
+        base = int(self._role(versions[-1])) if versions else 0
+        return [version for version in versions if version >= base]
 
     def _needed(self, before: int | None = None) -> Collection[int]:
         return self.layers(before)
 
-    def _write_layer(self, rows: DataFrame, role: str, stamp: str, version: int | None) -> None:
-        self.write(self.next_version() if version is None else version, rows, self.partition_by, f"{role};{stamp}")
-
     def replace(self, rows: DataFrame, stamp: str = "", version: int | None = None) -> None:
-        self._write_layer(rows, _WHOLE, stamp, version)
+        version = self.next_version() if version is None else version
+        self.write(version, rows, self.partition_by, f"{version};{stamp}")
 
     def append(self, rows: DataFrame, stamp: str = "", version: int | None = None) -> None:
-        self._write_layer(rows, _CHANGES, stamp, version)
+        version = self.next_version() if version is None else version
+        self.write(version, rows, self.partition_by, f"{min(self.layers(version), default=version)};{stamp}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood ``before`` a version."""
@@ -229,8 +223,8 @@ class KeyedTable(LayeredTable):
     def upsert(self, changed: DataFrame, version: int, stamp: str = "") -> None:
         """Replace all rows of the keys in ``changed``. Fits ``foreachBatch``, with the batch id as the version."""
         live = self.layers(before=version)
-        compact = len(live) >= self.compact_every
-        if compact:
+        if len(live) < self.compact_every:
+            self.append(changed, stamp, version)
+        else:
             layers = self._numbered(live).unionByName(changed.withColumn(VERSION, F.lit(version)))
-            changed = self._newest_rows(layers)
-        self._write_layer(changed, _WHOLE if compact or not live else _CHANGES, stamp, version)
+            self.replace(self._newest_rows(layers), stamp, version)
