@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The directions are fitted on this many vectors, and on this many components of each.
+# The directions are fitted on at most this many vectors, and on this many components of each.
 SAMPLE_VECTORS, SAMPLE_COMPONENTS = 2048, 2048
 _REFINEMENTS = 4
 
@@ -44,9 +44,8 @@ def by_size(vectors: pa.Array, compute: Callable[[np.ndarray], np.ndarray], widt
 
 def fit_directions(rows: DataFrame, count: int) -> np.ndarray:
     """``count`` directions near which the ``vector`` column gathers: spherical k-means from a farthest-first start."""
-    drawn = rows.select(F.xxhash64("vector").alias("draw"), F.slice("vector", 1, SAMPLE_COMPONENTS).alias("vector"))
-    # Without the coalesce, every task would send its own lowest draws to the driver.
-    sampled = drawn.orderBy("draw").limit(SAMPLE_VECTORS).coalesce(1).toArrow().sort_by("draw")["vector"]
+    drawn = rows.sample(SAMPLE_VECTORS / max(rows.count(), SAMPLE_VECTORS), seed=0).limit(SAMPLE_VECTORS)
+    (sampled,) = drawn.select(F.slice("vector", 1, SAMPLE_COMPONENTS)).coalesce(1).toArrow().columns
     points = np.zeros((max(len(sampled), 1), max([1, *map(len, sampled)])))
     for point, vector in zip(points, sampled):
         point[: len(vector)] = vector.values
