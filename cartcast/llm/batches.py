@@ -57,11 +57,11 @@ def in_stretches(batches: Iterable[pa.RecordBatch], size: int = STRETCH_BYTES) -
 
 
 def by_key(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """Each value of an integer column by which the rows are sorted, with the batches of its rows."""
+    """Each run of rows that are equal in an integer column: its value there, and its batches."""
 
     def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        firsts = np.unique(batch[key].to_numpy(), return_index=True)[1].tolist()
-        return (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
+        changes = np.flatnonzero(np.diff(batch[key].to_numpy())) + 1
+        return (batch[first:end] for first, end in pairwise([0, *changes, len(batch)]) if first < end)
 
     return groupby((run for batch in batches for run in runs(batch)), lambda run: run[key][0].as_py())
 

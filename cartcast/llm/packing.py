@@ -15,16 +15,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.llm.batches import in_stretches, once_per_worker, owners_and_places, release_memory
-from cartcast.llm.columns import text_or_empty
+from cartcast.llm.batches import by_key, in_stretches, once_per_worker, owners_and_places, release_memory
+from cartcast.llm.columns import digest, text_or_empty
 from cartcast.llm.tokens import Encoder
+from cartcast.operators.joins import fits_broadcast, lookup
 from cartcast.sources.layout import shuffle_partitions
 
 _PIECE_COLUMNS = "start BIGINT, length BIGINT, doc_tokens BIGINT, sequence_id BIGINT, offset BIGINT, ids BINARY"
-_SAMPLES_PER_RANGE = 64
+_SAMPLES_PER_RANGE, _MOST_SAMPLES = 64, 1_000_000
 
 
 @dataclass(frozen=True)
@@ -139,10 +140,11 @@ class _Tokens(NamedTuple):
 def _in_ranges(keyed: DataFrame) -> DataFrame:
     """Partition rows by ranges of their ``key``. Unlike Spark's own ranges, these are the same in every run.
 
-    The bounds come from the rows with the lowest ``draw``, and a row finds its range by binary search.
+    The bounds come from a few rows chosen by their ``draw``, and a row finds its range by binary search.
     """
     count = shuffle_partitions(keyed.sparkSession)
-    sample = keyed.select("draw", "key").orderBy("draw", "key").limit(count * _SAMPLES_PER_RANGE)
+    one_in = keyed.count() // min(count * _SAMPLES_PER_RANGE, _MOST_SAMPLES) + 1
+    sample = keyed.where(F.col("draw") % one_in == 0).select("key").distinct()
     spaced = f"filter(keys, (key, at) -> (at + 1L) * {count} DIV size(keys) > at * {count}L DIV size(keys))"
     bounds = sample.agg(F.sort_array(F.collect_list("key")).alias("keys")).selectExpr(spaced).scalar()
     placed = keyed.withColumns({"bounds": bounds, "range": F.lit(0)})
@@ -151,13 +153,29 @@ def _in_ranges(keyed: DataFrame) -> DataFrame:
     return placed.drop("bounds").repartitionById(count, F.least("range", F.lit(count - 1)))
 
 
-def stored_order(documents: DataFrame) -> list[Column]:
-    """The order in which rows lie in their Parquet files, by file name. Other rows need none to stay as they lie."""
-    try:
-        origin = documents.metadataColumn("_metadata")
-    except AnalysisException:
-        return []
-    return [origin["file_path"], origin["row_index"]]
+def _pack_runs(rows: DataFrame, tokenizer_file: str | Path, packing: Packing) -> DataFrame:
+    """Pack each ``run`` of neighbouring rows on its own. Its sequences are numbered from its first row's ``number``."""
+    encoder = once_per_worker(rows.sparkSession, Path(tokenizer_file).read_text("utf-8"), Encoder)
+
+    def pack_run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, still_open = 0, None
+        for stretch in in_stretches(batches):
+            tokens = _Tokens.of(stretch, encoder(), packing.end_id)
+            if still_open:
+                tokens = still_open.followed_by(tokens)
+            else:
+                number = stretch["number"][0].as_py()
+            closed = tokens.cuts(packing)[:-1]
+            yield tokens.pieces(closed, number)
+            number, still_open = number + len(closed) - 1, tokens.rest(closed[-1])
+            release_memory()
+        yield still_open.pieces(np.array([0, len(still_open.ids)]), number)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pieces for _, run in by_key(batches, "run") for pieces in pack_run(run))
+
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, {_PIECE_COLUMNS}"
+    return rows.select("id", "text", "run", "number").mapInArrow(pack, schema)
 
 
 def pack_documents(
@@ -178,28 +196,42 @@ def pack_documents(
     are documents like any other. Ties in ``order`` go by a hash of id and text. Other columns are ignored, and no
     documents give no pieces. With an order, the cuts depend only on the rows and on the number of shuffle partitions.
     """
-    encoder = once_per_worker(documents.sparkSession, Path(tokenizer_file).read_text("utf-8"), Encoder)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_sequence, still_open = 0, None
-        for rows in in_stretches(batches):
-            next_sequence = max(next_sequence, rows["partition"][0].as_py() << 32)
-            tokens = _Tokens.of(rows, encoder(), packing.end_id)
-            tokens = still_open.followed_by(tokens) if still_open else tokens
-            closed = tokens.cuts(packing)[:-1]
-            yield tokens.pieces(closed, next_sequence)
-            next_sequence, still_open = next_sequence + len(closed) - 1, tokens.rest(closed[-1])
-            release_memory()
-        if still_open:
-            yield still_open.pieces(np.array([0, len(still_open.ids)]), next_sequence)
-
     columns = [F.col(id_column).alias("id"), text_or_empty(text_column).alias("text")]
     if order:
         draw = F.xxhash64(id_column, text_column)
         keyed = documents.select(*columns, F.struct(F.struct(*order), draw).alias("key"), draw.alias("draw"))
-        rows = _in_ranges(keyed).sortWithinPartitions("key").select("id", "text")
+        rows = _in_ranges(keyed).sortWithinPartitions("key")
     else:
         rows = documents.select(*columns)
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, {_PIECE_COLUMNS}"
-    pieces = rows.withColumn("partition", F.spark_partition_id()).mapInArrow(pack, schema)
-    return pieces.withColumnRenamed("id", id_column)
+    runs = rows.withColumn("run", F.spark_partition_id()).withColumn("number", F.expr("bigint(run) << 32"))
+    return _pack_runs(runs, tokenizer_file, packing).withColumnRenamed("id", id_column)
+
+
+def pack_as_stored(
+    documents: DataFrame,
+    tokenizer_file: str | Path,
+    packing: Packing = Packing(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """``pack_documents`` in the order in which rows lie in the Parquet files that they are read from, by file name.
+
+    No text is shuffled. Each split of a file is packed where it is read, and its sequences are numbered from the most
+    that all rows before it could need. Rows that come from no file are packed as they lie.
+    """
+    try:
+        origin = documents.metadataColumn("_metadata")
+    except AnalysisException:
+        return pack_documents(documents, tokenizer_file, (), packing, id_column, text_column)
+    file, row = origin["file_path"], origin["row_index"]
+    place = file.alias("file"), row.alias("row"), F.xxhash64(file, origin["file_block_start"]).alias("run")
+    rows = documents.select(F.col(id_column).alias("id"), text_or_empty(text_column).alias("text"), *place)
+
+    widths = rows.groupBy("file").agg(F.expr("max(octet_length(text)) + 2L AS width"), F.expr("max(row) + 1 AS rows"))
+    start = F.sum(F.expr("rows * width")).over(Window.orderBy("file")) - F.expr("rows * width")
+    starts = widths.select(digest("file").alias("file"), "width", start.alias("start"))
+    if not fits_broadcast(starts, len(documents.inputFiles())):
+        return pack_documents(documents, tokenizer_file, [file, row], packing, id_column, text_column)
+    runs = lookup(rows.withColumn("file", digest("file")), starts, ["file"], small=True)
+    numbered = runs.withColumn("number", F.expr("start + row * width"))
+    return _pack_runs(numbered, tokenizer_file, packing).withColumnRenamed("id", id_column)

@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from cartcast.llm.batches import WordMemo, in_stretches, stretches
-from cartcast.llm.packing import Packing, best_cuts, pack_documents, stored_order
+from cartcast.llm.packing import Packing, best_cuts, pack_as_stored, pack_documents
 from cartcast.llm.queries import default_tokenizer, packed_pieces
 from cartcast.llm.tokens import Encoder
+from cartcast.operators.joins import BROADCAST_ROWS_SETTING
 from tests.llm.corpus import ODD_DOCUMENTS, prose, table, with_clashing_columns
 
 AWKWARD = [*" \n\t\r.,'aZs1é日🙂\x1c\x7f\x85\xa0    　", "  ", "'ll", "<|endoftext|>", "the"]
@@ -119,12 +120,15 @@ def test_a_cut_between_documents_is_preferred_where_it_costs_no_window(spark):
     assert [[(piece.doc_id, piece.length) for piece in own] for own in sequences_of(pieces, 10)] == [[(1, 7)], [(2, 7)]]
 
 
-def test_the_stored_order_follows_file_names_and_not_sizes(spark, tmp_path):
-    for name, numbers, length in ("a", [7, 3], 5), ("b", [9, 1, 7], 3000):
-        pq.write_table(pa.table({"doc_id": numbers, "text": [prose(length, n) for n in numbers]}), tmp_path / name)
-    stored = spark.read.parquet(str(tmp_path))
-    sequences = sequences_of(pack_documents(stored, default_tokenizer(), stored_order(stored)), 2048)
-    assert [number for number, _ in unpacked(sequences)] == [7, 3, 9, 1, 7]
+@pytest.mark.parametrize("broadcast_rows", ["100", "1"])
+def test_the_stored_order_follows_file_names_and_not_sizes_or_splits(spark, configure, tmp_path, broadcast_rows):
+    configure({BROADCAST_ROWS_SETTING: broadcast_rows})
+    configure({"spark.sql.files.maxPartitionBytes": "20k", "spark.sql.files.openCostInBytes": "0"})
+    for name, numbers, length in ("a", [7, 3], 5), ("b", [9, 1, 7, 4], 3000), ("c", [2], 9):
+        texts = [prose(length, number) for number in numbers]
+        pq.write_table(pa.table({"doc_id": numbers, "text": texts}), tmp_path / name, row_group_size=1)
+    pieces = pack_as_stored(with_clashing_columns(spark.read.parquet(str(tmp_path))), default_tokenizer())
+    assert [number for number, _ in unpacked(sequences_of(pieces, 2048))] == [7, 3, 9, 1, 7, 4, 2]
 
 
 def test_sequences_stay_apart_when_one_task_packs_several_partitions(spark):
