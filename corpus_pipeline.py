@@ -16,7 +16,7 @@ from cartcast.llm.batches import prefer_small_batches
 from cartcast.llm.boilerplate import remove_boilerplate
 from cartcast.llm.mixing import plan_mix
 from cartcast.llm.near_duplicates import drop_near_duplicates
-from cartcast.llm.packing import pack_documents, stored_order
+from cartcast.llm.packing import pack_as_stored
 from cartcast.llm.queries import SOURCE_WEIGHTS, corpus_table, default_tokenizer, piece_digests, toxicity_model
 from cartcast.llm.toxicity import drop_toxic
 from cartcast.sources.store import scratch, scratch_scope
@@ -66,7 +66,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     An empty text is the end id alone, and a long one spans several sequences. A null id is an id like any other.
     """
     prefer_small_batches(spark)
-    return piece_digests(pack_documents(docs, default_tokenizer(), stored_order(docs)))
+    return piece_digests(pack_as_stored(docs, default_tokenizer()))
 
 
 STAGES = [
