@@ -174,7 +174,8 @@ class ShopSource(FeatureSource):
         """Only the touched keys are worked out anew, from their totals and the ring, so nothing can be added twice."""
         # An event moves the ranks of all its user's pairs.
         keys, data = USER.keys if grain is USER_ITEM else grain.keys, self._data()
-        added = history_cutoff(self.shop.rollup.deliveries.events(range(since + 1, data.deliveries + 1)), as_of)
+        deliveries = self.shop.rollup.deliveries
+        added = history_cutoff(deliveries.events([load for load in deliveries.loads() if load > since]), as_of)
         touched = materialize(added.select(*keys).distinct())
         history = lookup(self._activity(data, grain, as_of, settings), touched, keys, "semi", fits_broadcast(touched))
         return grain.build(history, self.shop.catalog.view(data.catalog)[1], as_of, names, settings)

@@ -77,6 +77,8 @@ def test_every_night_is_corrected_and_no_row_is_left_outside_the_listed_folders(
     files = data_files(shop.stored.folder.root)
     assert shop.erase(1, 5) == [] and data_files(shop.stored.folder.root) == files
     assert rescore_night(shop.stored, shop.models, [], AS_OF, Cascade([0], [1], 1.25, 10)).count() == 3
+    with_late_events = shop.stored.features(AS_OF).candidates()
+    assert rows_of(with_late_events, "user_id") == [(2,), (3,), (4,), (7,)]
     assert shop.stored.day_folder(AS_OF).root in shop.erase(7)
 
 
