@@ -19,11 +19,12 @@ _BLOCK_TAGS = (
 # Angle brackets may stand in a quoted value.
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _HIDDEN = r"!--.*?(?:-->|\z)|(?<raw>script|style)\b.*?(?:</\k<raw>\s*>|\z)"
-# Any markup. Of a tag that lays text out, the first two groups hold all but the attributes.
-_MARKUP = rf"(?is)(</?(?:{_BLOCK_TAGS}|t[dh])(?=[\s/>])){_ATTRIBUTES}(>)|<(?:{_HIDDEN}|[a-z/!?]{_ATTRIBUTES}>)"
-_CELL_START = r"(?i)<(?:/t[dh]>\s*+<)?t[dh]>"
-_TAG = r"</?\w++>\s*+"
-_ANY_TAGS = f"{_TAG}(?:{_TAG})*+"
+# Any markup. The group is the name of a tag that lays text out.
+_MARKUP = rf"(?is)<(?:(/?(?:{_BLOCK_TAGS}|t[dh]))(?=[\s/>]){_ATTRIBUTES}>|{_HIDDEN}|[a-z/!?]{_ATTRIBUTES}>)"
+# Each pass of a pattern costs as much as reading the page twice. So markup first becomes a mark that holds both a tab
+# and a line feed, and a single further pass keeps neither, the tab of a cell, or the line feed of a run of blocks.
+_MARK = "<$1\t\n>"
+_SEPARATORS = r"(?i)<(?:\t\n>|(?:/t[dh]\t\n>\s*+<)?t[dh](\t)\n>|/?\w++\t(\n)>(?:\s++|</?\w*+\t\n>)*+)"
 
 
 def host_of(url: Column | str) -> Column:
@@ -34,8 +35,8 @@ def host_of(url: Column | str) -> Column:
 
 def visible_lines(html: Column | str) -> Column:
     """A page's text without markup: a line per block element, with tabs between cells. Entities stay as written."""
-    layout = F.regexp_replace(F.regexp_replace(html, _MARKUP, "$1$2"), _CELL_START, "\t")
-    return F.btrim(F.regexp_replace(layout, _ANY_TAGS, "\n"), F.lit("\n\t"))
+    marked = F.regexp_replace(html, _MARKUP, _MARK)
+    return F.btrim(F.regexp_replace(marked, _SEPARATORS, "$1$2"), F.lit("\n\t"))
 
 
 def _line_hash(line: Column) -> Column:
