@@ -23,8 +23,11 @@ _HIDDEN = r"!--.*?(?:-->|\z)|(?<raw>script|style)\b.*?(?:</\k<raw>\s*>|\z)"
 _MARKUP = rf"(?is)<(?:(/?(?:{_BLOCK_TAGS}|t[dh]))(?=[\s/>]){_ATTRIBUTES}>|{_HIDDEN}|[a-z/!?]{_ATTRIBUTES}>)"
 # Each pass of a pattern costs as much as reading the page twice. So markup first becomes a mark that holds both a tab
 # and a line feed, and a single further pass keeps neither, the tab of a cell, or the line feed of a run of blocks.
+# The run that ends a page keeps nothing, because trimming from the right would walk the whole text once more.
 _MARK = "<$1\t\n>"
-_SEPARATORS = r"(?i)<(?:\t\n>|(?:/t[dh]\t\n>\s*+<)?t[dh](\t)\n>|/?\w++\t(\n)>(?:\s++|</?\w*+\t\n>)*+)"
+_REST_OF_RUN = r">(?:\s++|</?\w*+\t\n>)*+"
+_BLOCKS = rf"/?\w++\t(?:\n{_REST_OF_RUN}\z|(\n){_REST_OF_RUN})"
+_SEPARATORS = rf"(?i)<(?:\t\n>|(?:/t[dh]\t\n>\s*+<)?t[dh](\t)\n>|{_BLOCKS})"
 
 
 def host_of(url: Column | str) -> Column:
@@ -36,7 +39,7 @@ def host_of(url: Column | str) -> Column:
 def visible_lines(html: Column | str) -> Column:
     """A page's text without markup: a line per block element, with tabs between cells. Entities stay as written."""
     marked = F.regexp_replace(html, _MARKUP, _MARK)
-    return F.btrim(F.regexp_replace(marked, _SEPARATORS, "$1$2"), F.lit("\n\t"))
+    return F.ltrim(F.regexp_replace(marked, _SEPARATORS, "$1$2"), F.lit("\n\t"))
 
 
 def _line_hash(line: Column) -> Column:
