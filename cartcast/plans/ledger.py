@@ -7,17 +7,20 @@ any order and under any split into files.
 """
 
 import fnmatch
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.operators.events import ROLLUP_KEY
+from cartcast.sources.store import materialize
 
 FILE = ["name", "content"]
 COUNTED = "withdrawn_by IS NULL"
 
+_SIZE = "substring_index(content, ':', 1) AS size"
+
 
 class LogChanged(ValueError):
     """The log's files do not fit the ledger, so merging them could count events twice."""
@@ -36,20 +39,34 @@ def named(patterns: Collection[str]) -> Column:
     return F.col("name").rlike(rf"\A(?:{'|'.join(map(fnmatch.translate, patterns))})") if patterns else F.lit(False)
 
 
+def digest_by(keys: Sequence[str]) -> Column:
+    """An aggregate of activity that depends on the count of each key, and not on how rows share those counts."""
+    return F.expr(f"sum(cnt * CAST(xxhash64({', '.join(keys)}) AS DECIMAL(19)))")
+
+
+def daily_digests(activity: DataFrame) -> DataFrame:
+    """The number of ``events`` and their ``digest`` for each ``origin`` and ``event_date``."""
+    tallies = F.sum("cnt").alias("events"), digest_by(ROLLUP_KEY).alias("digest")
+    return activity.groupBy("origin", "event_date").agg(*tallies)
+
+
 def new_entries(files: DataFrame, activity: DataFrame, load: int) -> DataFrame:
     """The entries of ``files`` whose rollup is ``activity``. Both have an ``origin``."""
-    digest = F.expr(f"sum(cnt * CAST(xxhash64({', '.join(ROLLUP_KEY)}) AS DECIMAL(19))) AS digest")
-    daily = activity.groupBy("origin", "event_date").agg(F.sum("cnt").alias("events"), digest)
+    daily = daily_digests(activity)
     days = daily.groupBy("origin").agg(F.collect_list(F.struct("event_date", "events", "digest")).alias("days"))
     return files.join(days, "origin", "left").selectExpr(
         *FILE, "origin", f"{load} AS load", "false AS archived", "int(NULL) AS withdrawn_by", "days"
     )
 
 
+def partitions_of(rows: DataFrame) -> list[str]:
+    """The ``event_date=...`` partitions to which these rows belong."""
+    return [partition for (partition,) in rows.selectExpr("concat('event_date=', event_date)").distinct().collect()]
+
+
 def dates_of(entries: DataFrame) -> list[str]:
-    """The ``event_date=...`` partitions that hold these files' events."""
-    dates = entries.selectExpr("inline(days)").selectExpr("concat('event_date=', event_date)").distinct()
-    return [partition for (partition,) in dates.collect()]
+    """The partitions that hold these files' events."""
+    return partitions_of(entries.selectExpr("inline(days)"))
 
 
 def overlap(new: DataFrame, old: DataFrame) -> Overlap:
@@ -68,6 +85,12 @@ def refuse_changed(new_files: DataFrame, entries: DataFrame) -> None:
         raise LogChanged(f"{changed.path} is not the file that was merged; replace that one by it, or restore it")
 
 
+def refuse_resized(new_files: DataFrame, entries: DataFrame) -> None:
+    """Likewise, unless some new file has that other one's size: only reading it can tell whether it is the same."""
+    sized = entries.selectExpr("*", _SIZE)
+    refuse_changed(new_files, sized.join(new_files.selectExpr(_SIZE).distinct(), "size", "left_anti"))
+
+
 def _with_presence(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Add whether each entry counts although its file is not among ``files``, as ``missing``."""
     listed = entries.join(files.select(*FILE, "path"), FILE, "left")
@@ -78,15 +101,42 @@ def _withdrawn(entries: DataFrame, condition: Column, load: int) -> DataFrame:
     return entries.withColumn("withdrawn_by", F.when(condition, load).otherwise(F.col("withdrawn_by"))).drop("missing")
 
 
+def _successors(gone: DataFrame, added: DataFrame) -> DataFrame:
+    """Pairs the ``origin`` of a file that is gone with that of an added ``successor`` of equal size and events.
+
+    Equal files are paired off one to one, so a further copy is nobody's successor.
+    """
+
+    def numbered(entries: DataFrame, name: str) -> DataFrame:
+        described = entries.selectExpr(f"origin AS {name}", _SIZE, "xxhash64(sort_array(days)) AS events")
+        return described.withColumn("copy", F.row_number().over(Window.partitionBy("size", "events").orderBy(name)))
+
+    paired = numbered(gone, "origin").join(numbered(added, "successor"), ["size", "events", "copy"])
+    return paired.select("origin", "successor")
+
+
+def _follow_moves(entries: DataFrame, files: DataFrame, added: DataFrame, load: int) -> tuple[DataFrame, DataFrame]:
+    """Withdraw the entries of files that were touched, restored or renamed. Also returns those of their successors."""
+    entries = _with_presence(entries, files)
+    moves = materialize(_successors(entries.where("missing"), added))
+    followed = _withdrawn(entries.join(moves, "origin", "left"), F.col("successor").isNotNull(), load)
+    entries = materialize(followed.drop("successor"))
+    refuse_changed(files.join(added, FILE, "left_semi"), entries)
+    return entries, added.join(moves.selectExpr("successor AS origin"), "origin", "left_semi")
+
+
 def after_adding(
     entries: DataFrame, files: DataFrame, added: DataFrame, archived: Collection[str], load: int
 ) -> DataFrame:
     """The earlier entries once those ``added`` have joined them, the log now being ``files``.
 
-    A file that has vanished is archived if the caller says so. If instead the added files hold all the vanished ones'
-    events again, the log was merely exported anew, and they take their place. Anything else is refused, and so are
-    added files that repeat most of what stays.
+    A file that turns up under another name or time takes its own place. One that has vanished is archived if the caller
+    says so. If instead the added files hold all the vanished ones' events again, the log was merely exported anew, and
+    they take their place. Anything else is refused, and so are added files that repeat most of what stays.
     """
+    added = materialize(added)
+    entries, moved = _follow_moves(entries, files, added, load)
+    added = added.join(moved, "origin", "left_anti")
     declared = F.col("archived") | F.col("missing") & named(archived)
     entries = _with_presence(entries, files).withColumn("archived", declared)
     vanished = F.expr("missing AND NOT archived")
@@ -95,7 +145,7 @@ def after_adding(
         if found.repeated < found.old:
             raise LogChanged(f"merged files such as {example.name!r} are gone; declare them archived, or replace them")
     entries = _withdrawn(entries, vanished, load)
-    found = overlap(added, entries.where(COUNTED))
+    found = overlap(added, entries.where(COUNTED).unionByName(moved))
     if 2 * found.repeated > min(found.new, found.old):
         raise LogChanged("the new files repeat whole days of the merged log; say which files they replace, if any")
     return entries

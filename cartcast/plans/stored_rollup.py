@@ -1,7 +1,7 @@
 """The stored daily rollup from which every grain derives, and all the ways in which it changes."""
 
 import json
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,7 @@ from cartcast.sources.store import TableFolder, materialize, scratch_scope
 from cartcast.sources.versioned import LayeredTable, PartitionedTable, VersionedTable
 
 # The origin of all events that came as delivered lines.
-_DELIVERED = 0
+DELIVERED = 0
 _STORED_KEY = ["origin", *ROLLUP_KEY]
 # Whose a line of text is, even if it cannot be parsed.
 _FIRST_NUMBER = r"try_cast(regexp_extract(line_text, r'\A\W*(\d+)') AS BIGINT)"
@@ -38,7 +38,7 @@ class Progress(NamedTuple):
 
 
 class _LogLoad(NamedTuple):
-    """Newly read log files: their ledger entries, their rollup and their invalid rows."""
+    """Newly read log files: their ledger entries, their rollup and their invalid rows, erased accounts included."""
 
     entries: DataFrame
     activity: DataFrame
@@ -59,6 +59,8 @@ class StoredRollup:
         self._spark = folder.spark
         self._log_files = VersionedTable(folder.child("log_files"))
         self._invalid_rows = LayeredTable(folder.child("invalid_rows"))
+        # The daily digests of the logged events that are kept out as those of erased accounts.
+        self._withheld = LayeredTable(folder.child("withheld"))
         self.erased = VersionedTable(folder.child("erased_accounts"))
         self.deliveries = EventStore(folder.child("deliveries"))
         self.table = PartitionedTable(folder.child("rollup"))
@@ -83,12 +85,15 @@ class StoredRollup:
         log = log.withColumn("origin", F.xxhash64("_metadata.file_path", F.lit(load)))
         activity, invalid = rollup_with_rejects(log if paths else log.limit(0), "origin")
         entries = ledger.new_entries(files.withColumn("origin", F.xxhash64("uri", F.lit(load))), activity, load)
-        return _LogLoad(entries, self.without_erased(activity), self.without_erased(invalid))
+        return _LogLoad(entries, activity, invalid)
 
     def _merge_log(self, new: _LogLoad, earlier: DataFrame | None, before: Progress) -> None:
         """Add the new files, and take out those that the ``earlier`` entries have as withdrawn by this load."""
         progress, dates = before._replace(log_loads=before.log_loads + 1), []
-        (entries, activity, invalid), write_invalid = new, self._invalid_rows.append
+        entries, write_invalid = new.entries, self._invalid_rows.append
+        activity, invalid = self.without_erased(new.activity), self.without_erased(new.invalid)
+        if self.erased.versions():
+            self._withhold(new.activity, progress)
         if earlier is not None:
             earlier = materialize(earlier)
             withdrawn = earlier.where(F.col("withdrawn_by") == progress.log_loads)
@@ -112,7 +117,8 @@ class StoredRollup:
         """Merge the log's new files. Merged ones are never read again.
 
         Those that are gone and fit a shell pattern in ``archived`` are noted as such, and their events stay. A log that
-        holds the same events in other files gives the same counts. Any other change to it raises ``LogChanged``.
+        holds the same events in other files gives the same counts, and so does a file that was touched, restored or
+        renamed. Any other change to the log raises ``LogChanged``.
         """
         progress, files = self.settled(), inputs.files("behavior_log")
         if not progress.log_loads:
@@ -121,7 +127,7 @@ class StoredRollup:
         known, load = self.log_files(), progress.log_loads + 1
         unknown = files.join(known, ledger.FILE, "left_anti")
         if not unknown.isEmpty():
-            ledger.refuse_changed(unknown, known)
+            ledger.refuse_resized(unknown, known)
             new = self._read_log(inputs, unknown, load)
             self._merge_log(new, ledger.after_adding(known, files, new.entries, archived, load), progress)
 
@@ -142,12 +148,14 @@ class StoredRollup:
         if not (unknown.isEmpty() and earlier.where(F.col("withdrawn_by") == load).isEmpty()):
             self._merge_log(self._read_log(export, unknown, load), earlier, progress)
 
+    def _delivered(self, loads: Sequence[int]) -> DataFrame:
+        return as_activity(self.deliveries.events(loads)).withColumn("origin", F.lit(DELIVERED).cast("long"))
+
     def _merge_deliveries(self) -> None:
         progress = self.progress(self.version())
         if pending := [load for load in self.deliveries.loads() if load > progress.deliveries]:
-            added = as_activity(self.deliveries.events(pending)).withColumn("origin", F.lit(_DELIVERED).cast("long"))
-            stored, delivered = self.table.read(self.deliveries.dates(pending)), F.col("origin") == _DELIVERED
-            upserted = merge_rollups([stored.where(delivered), added], _STORED_KEY)
+            stored, delivered = self.table.read(self.deliveries.dates(pending)), F.col("origin") == DELIVERED
+            upserted = merge_rollups([stored.where(delivered), self._delivered(pending)], _STORED_KEY)
             self._commit(stored.where(~delivered).unionByName(upserted), progress._replace(deliveries=pending[-1]))
 
     def add_deliveries(self, lines: DataFrame) -> None:
@@ -165,6 +173,12 @@ class StoredRollup:
         """The rows, or lines of text, that belong to no erased account."""
         return self._of_erased(rows, "left_anti") if self.erased.versions() else rows
 
+    def _withhold(self, activity: DataFrame, progress: Progress) -> DataFrame:
+        """Note the erased accounts' share of this activity as part of a change, and return its daily digests."""
+        share = ledger.daily_digests(self._of_erased(activity, "left_semi"))
+        self._withheld.append(share, version=progress.invalid_version)
+        return self._withheld.union([progress.invalid_version])
+
     @scratch_scope()
     def erase(self, accounts: DataFrame) -> None:
         """Take every row of each ``user_id`` out of the rollup and the tables beside it, and let none in again."""
@@ -182,10 +196,9 @@ class StoredRollup:
         progress = before._replace(erasures=max(self.erased.versions(), default=0))
         if progress == before:
             return progress
-        touched = self._of_erased(self.table.read(), "left_semi").selectExpr("concat('event_date=', event_date)")
         dates, *_ = together(
             self._spark,
-            lambda: [partition for (partition,) in touched.distinct().collect()],
+            lambda: ledger.partitions_of(self._withhold(self.table.read(), progress)),
             lambda: self._invalid_rows.replace(self.without_erased(self._invalid()), version=progress.invalid_version),
             lambda: self.deliveries.rewrite(self.without_erased),
         )
@@ -200,9 +213,9 @@ class StoredRollup:
             version += 1
         return version
 
-    def activity(self, version: int | None = None) -> DataFrame:
+    def activity(self, version: int | None = None, dates: Collection[str] | None = None) -> DataFrame:
         """The rollup now, or as a version had it but for erased accounts. A key has a row for each of its origins."""
-        rows = self.table.read(version=version).drop("origin")
+        rows = self.table.read(dates, version).drop("origin")
         return rows if version is None else self.without_erased(rows)
 
     def log_files(self) -> DataFrame:
@@ -218,14 +231,30 @@ class StoredRollup:
 
     def outcomes(self) -> DataFrame:
         """One row per key, telling whether deliveries left it alone, created it or added to it."""
-        delivered = f"origin = {_DELIVERED}"
+        delivered = f"origin = {DELIVERED}"
         outcome = f"CASE WHEN every({delivered}) THEN 'inserted' WHEN some({delivered}) THEN 'updated' ELSE 'kept' END"
         return self.table.read().groupBy(*ROLLUP_KEY).agg(*measures(), F.expr(outcome).alias("outcome"))
 
-    def changes(self, since: int) -> DataFrame:
+    def expected_digests(self) -> DataFrame:
+        """Rows that add up to the rollup's ``ledger.daily_digests``, made from the tables beside it alone."""
+        progress = self.progress(self.version())
+        counted = self.log_files().where(ledger.COUNTED)
+        expected = counted.selectExpr("origin", "inline(days)")
+        if layers := self._withheld.layers(before=progress.invalid_version + 1):
+            withheld = self._withheld.union(layers).join(counted, "origin", "left_semi")
+            expected = expected.union(withheld.selectExpr("origin", "event_date", "-events", "-digest"))
+        if merged := [load for load in self.deliveries.loads() if load <= progress.deliveries]:
+            expected = expected.union(ledger.daily_digests(self._delivered(merged)))
+        return expected
+
+    def changed_dates(self, since: int) -> list[str]:
+        """The ``event_date=...`` partitions that were written or emptied after a version."""
+        return sorted({partition for partition, _ in self.table.index(since).items() ^ self.table.index().items()})
+
+    def changes(self, since: int, dates: Collection[str] | None = None) -> DataFrame:
         """One row per key of that version or the present one: its ``old_cnt``, and its count and times now."""
-        old = self.activity(since).selectExpr(*ROLLUP_KEY, "cnt AS old_cnt", "0L AS cnt")
-        new = self.activity().selectExpr(*ROLLUP_KEY, "0L AS old_cnt", *MEASURES)
+        old = self.activity(since, dates).selectExpr(*ROLLUP_KEY, "cnt AS old_cnt", "0L AS cnt")
+        new = self.activity(dates=dates).selectExpr(*ROLLUP_KEY, "0L AS old_cnt", *MEASURES)
         both = new.unionByName(old, allowMissingColumns=True)
         return both.groupBy(*ROLLUP_KEY).agg(F.sum("old_cnt").alias("old_cnt"), *measures())
 
