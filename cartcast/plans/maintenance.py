@@ -59,14 +59,16 @@ class StoredCatalog:
             self.table.replace(inputs.catalog.withColumn("origin", F.lit("kept")), json.dumps([digest]))
 
     @scratch_scope()
-    def update(self, lines: DataFrame) -> None:
-        """Apply one delivered update."""
-        stamp = json.dumps([*self._lineage(), _update_digest(lines)])
-        self.table.replace(upsert_listings(self.table.newest(), self.deliveries.load(lines)), stamp)
+    def update(self, lines: DataFrame, night: date | None = None) -> None:
+        """Apply one delivered update. That of a ``night`` is applied once, so repeating it cannot undo later ones."""
+        lineage, entry = self._lineage(), f"{_update_digest(lines)}@{night or ''}"
+        if night is None or entry not in lineage:
+            listings = upsert_listings(self.table.newest(), self.deliveries.load(lines))
+            self.table.replace(listings, json.dumps([*lineage, entry]))
 
     def has_applied(self, lines: DataFrame, version: int | None = None) -> bool:
         """Whether a version, or the newest, holds this update."""
-        return _update_digest(lines) in self._lineage(version)[1:]
+        return _update_digest(lines) in (entry.partition("@")[0] for entry in self._lineage(version)[1:])
 
     def view(self, version: int) -> tuple[str, CatalogScope]:
         """The digest of a version's listings, and their scope."""
@@ -156,10 +158,7 @@ class ShopSource(FeatureSource):
         return self._data().deliveries
 
     def _activity(self, data: DataVersions, grain: Grain, as_of: date, settings: FeatureSettings) -> DataFrame:
-        """Totals are kept for the present rollup only. An earlier one is read whole."""
-        if data.rollup == self.shop.rollup.version():
-            return self.shop.totals[grain].activity(as_of, settings.longest_window)
-        return self.shop.rollup.activity(data.rollup)
+        return self.shop.totals[grain].activity(as_of, settings.longest_window, data.rollup)
 
     def feature_tables(self, as_of: date, names: Names, settings: FeatureSettings) -> FeatureTables:
         data, grains = self._data(), needed_grains(settings.choose(names))

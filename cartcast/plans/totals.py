@@ -3,6 +3,8 @@
 No feature tells apart the days before its window. So a night reads a *ring* of recent days from the rollup, and for all
 earlier ones only each grain's totals. Moving on by a night folds one day into those, and a late delivery folds in what
 it added to its dates. The totals know nothing of the catalogue, so a change of that leaves them as they are.
+
+Earlier layers stay, each stamped with what it adds up. So a past night that is run again finds its totals there too.
 """
 
 import json
@@ -45,37 +47,61 @@ class RunningTotals:
         self.compact_every = compact_every
         self._rollup = rollup
         # An event counts for its item only if its category is in the catalogue too.
-        self._keys = [*grain.keys, *(["category_id"] if "item_id" in grain.keys else []), "behavior"]
+        self.keys = [*grain.keys, *(["category_id"] if "item_id" in grain.keys else []), "behavior"]
 
-    def _held(self) -> _Coverage | None:
-        stamp = self.table.stamp()
+    def _held(self, version: int | None = None) -> _Coverage | None:
+        stamp = self.table.stamp(version)
         return _Coverage(*json.loads(stamp)) if stamp else None
 
-    def _gains(self, held: _Coverage, wanted: _Coverage) -> DataFrame | None:
-        """What must be added to get from one to the other; None if adding cannot do that.
+    def covered(self) -> dict[str, int] | None:
+        """The version of each partition of the rollup that the totals add up; None if there are no totals."""
+        held = self._held()
+        return held and held.partitions
+
+    def _wanted(self, ring_start: date, rollup_version: int | None = None) -> _Coverage:
+        progress, index = self._rollup.progress(rollup_version), self._rollup.table.index(rollup_version)
+        before = {partition: version for partition, version in index.items() if partition < f"event_date={ring_start}"}
+        return _Coverage(str(ring_start), progress.withdrawals + progress.erasures, before)
+
+    def _leads_to(self, held: _Coverage | None, wanted: _Coverage) -> bool:
+        """Whether adding can get from one to the other."""
+        if held is None or held.removals != wanted.removals:
+            return False
+        outdated = _differing(held.partitions, wanted.partitions)
+        is_earlier = all(version < wanted.partitions.get(partition, -1) for partition, version in outdated.items())
+        return is_earlier and self._rollup.table.holds(outdated)
+
+    def _gains(self, held: _Coverage, wanted: _Coverage) -> DataFrame:
+        """What must be added to get from one to the other.
 
         A date that has changed adds its new counts less its old ones. Its times can only have moved outward.
         """
-        dates, outdated = self._rollup.table, _differing(held.partitions, wanted.partitions)
-        if held.removals != wanted.removals or outdated.keys() - wanted.partitions.keys() or not dates.holds(outdated):
-            return None
-        due = dates.read_from(_differing(wanted.partitions, held.partitions))
-        counted = dates.read_from(outdated).withColumn("cnt", -F.col("cnt"))
-        return merge_rollups([due, counted], self._keys).where("cnt > 0")
+        due = self._rollup.table.read_from(_differing(wanted.partitions, held.partitions))
+        counted = self._rollup.table.read_from(_differing(held.partitions, wanted.partitions))
+        return merge_rollups([due, counted.withColumn("cnt", -F.col("cnt"))], self.keys).where("cnt > 0")
+
+    def _recalled(self, wanted: _Coverage) -> DataFrame | None:
+        """These totals from the last stored version that leads to them, if any does. Nothing is written."""
+        for version in reversed(self.table.versions()):
+            held = self._held(version)
+            if self._leads_to(held, wanted) and self.table.can_read(version):
+                stored = self.table.read(before=version + 1)
+                return stored if held.partitions == wanted.partitions else stored.unionByName(self._gains(held, wanted))
+            if held and held.removals < wanted.removals:
+                break
+        return None
 
     def advance(self, ring_start: date) -> None:
         """Make the totals those of the present rollup's days before ``ring_start``."""
-        progress, index = self._rollup.progress(), self._rollup.table.index()
-        before = {partition: version for partition, version in index.items() if partition < f"event_date={ring_start}"}
-        held, wanted = self._held(), _Coverage(str(ring_start), progress.withdrawals + progress.erasures, before)
+        held, wanted = self._held(), self._wanted(ring_start)
         if held and held._replace(ring_start=wanted.ring_start) == wanted:
             return
-        gains = self._gains(held, wanted) if held else None
+        gains = self._gains(held, wanted) if self._leads_to(held, wanted) else None
         if gains is not None and len(self.table.layers()) < self.compact_every:
             self.table.append(gains, json.dumps(wanted))
         else:
-            parts = [self._rollup.table.read_from(before)] if gains is None else [self.table.read(), gains]
-            self.table.replace(merge_rollups(parts, self._keys), json.dumps(wanted))
+            parts = [self._rollup.table.read_from(wanted.partitions)] if gains is None else [self.table.read(), gains]
+            self.table.replace(merge_rollups(parts, self.keys), json.dumps(wanted))
 
     def refresh(self) -> None:
         """Catch up with the rollup without moving the ring, if there are any totals."""
@@ -84,11 +110,29 @@ class RunningTotals:
 
     def rows(self) -> DataFrame:
         """The totals with one row per key."""
-        return merge_rollups([self.table.read()], self._keys)
-
-    def activity(self, as_of: date, ring_days: int) -> DataFrame:
-        """Activity that gives this grain the same features for ``as_of`` as the whole rollup does."""
-        self.advance(days_before(as_of, ring_days))
-        ring = self._rollup.table.read([f"event_date={days_before(as_of, age + 1)}" for age in range(ring_days)])
-        totals = self.table.read().withColumn("event_date", F.expr(f"DATE '{days_before(as_of, ring_days + 1)}'"))
-        return ring.drop("origin").unionByName(totals, allowMissingColumns=True)
+        return merge_rollups([self.table.read()], self.keys)
+
+    def _before(self, ring_start: date, rollup_version: int) -> DataFrame | None:
+        """The totals of a version's days before ``ring_start``; None for an earlier one that none of them leads to."""
+        wanted = self._wanted(ring_start, rollup_version)
+        if rollup_version != self._rollup.version():
+            # Totals from before an erasure still count the erased accounts' events.
+            is_clean = self._rollup.progress(rollup_version).erasures == self._rollup.progress().erasures
+            return self._recalled(wanted) if is_clean else None
+        if not self._leads_to(self._held(), wanted) and (recalled := self._recalled(wanted)) is not None:
+            return recalled
+        self.advance(ring_start)
+        return self.table.read()
+
+    def activity(self, as_of: date, ring_days: int, rollup_version: int | None = None) -> DataFrame:
+        """Activity that gives this grain the same features for ``as_of`` as the whole rollup, or a version of it, does.
+
+        Going forward advances the stored totals. Going back, to an earlier day or version, builds on those stored then.
+        """
+        version = self._rollup.version() if rollup_version is None else rollup_version
+        totals = self._before(days_before(as_of, ring_days), version)
+        if totals is None:
+            return self._rollup.activity(version)
+        dates = [f"event_date={days_before(as_of, age + 1)}" for age in range(ring_days)]
+        dated = totals.withColumn("event_date", F.expr(f"DATE '{days_before(as_of, ring_days + 1)}'"))
+        return self._rollup.table.read(dates, version).drop("origin").unionByName(dated, allowMissingColumns=True)

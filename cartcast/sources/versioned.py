@@ -178,6 +178,10 @@ class LayeredTable(_PiecewiseTable):
     def _needed(self, before: int | None = None) -> Collection[int]:
         return self.layers(before)
 
+    def can_read(self, version: int) -> bool:
+        """Whether all layers up to this one are still there, in a table whose versions are numbered without gaps."""
+        return self.layers(before=version + 1) == list(range(int(self._role(version)), version + 1))
+
     def replace(self, rows: DataFrame, stamp: str = "", version: int | None = None) -> None:
         version = self.next_version() if version is None else version
         self.write(version, rows, self.partition_by, f"{version};{stamp}")

@@ -1,11 +1,12 @@
 """Features from running totals equal those from the whole log, and a night reads only what has changed."""
 
 import random
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
 from cartcast.cli import main
-from cartcast.operators.features import GRAINS, USER, FeatureSettings
+from cartcast.operators.features import GRAINS, ITEM, USER, FeatureSettings
 from cartcast.operators.rollups import rollup
 from cartcast.plans.day import PredictionDay
 from cartcast.plans.feature_store import FeatureStore
@@ -88,3 +89,48 @@ def test_totals_advanced_ahead_of_time_are_what_the_features_command_reads(spark
     assert data_files(folder.root) - data_files(folder.path("day")) == stored
     rebuilt = PredictionDay(tiny, AS_OF).matrix(NAMES)
     assert rows_of(FeatureStore(folder.child("day"), AS_OF).matrix(NAMES), *rebuilt.columns) == rows_of(rebuilt)
+
+
+def dates_read(activity):
+    names = {Path(path).parent.name for path in activity.inputFiles()}
+    return sorted(int(name[-2:]) for name in names if name.startswith("event_date="))
+
+
+def test_a_past_night_is_rebuilt_from_the_totals_that_it_had_and_stores_none(spark, folder, tmp_path):
+    shop, inputs = StoredShop(folder), Inputs(spark, write_inputs(tmp_path / "input", behavior_log=LOG))
+    shop.take_in(inputs)
+    shop.advance_totals(AS_OF)
+    as_it_stood = shop.versions()
+    shop.rollup.add_deliveries(delivered(spark, random_events(40, [3, 15], seed=1)))
+    shop.refresh_totals()
+    shop.advance_totals(NEXT_DAY)
+    stored = data_files(folder.path("totals"))
+
+    rebuilt = PredictionDay(inputs, AS_OF).matrix(NAMES)
+    assert rows_of(shop.features(AS_OF, data=as_it_stood).matrix(NAMES), *rebuilt.columns) == rows_of(rebuilt)
+    for totals in shop.totals.values():
+        for version in as_it_stood.rollup, None:
+            assert dates_read(totals.activity(AS_OF, 10, version)) == list(range(9, 19))
+    assert data_files(folder.path("totals")) == stored
+
+
+def test_earlier_totals_gain_what_they_lack_but_must_be_whole_and_free_of_erased_accounts(spark, folder, tmp_path):
+    shop = StoredShop(folder)
+    shop.rollup.add_log(Inputs(spark, write_inputs(tmp_path / "input", behavior_log=LOG)))
+    totals, ring = shop.totals[ITEM], list(range(9, 19))
+    totals.compact_every = 2
+    for day in 5, 8, 12:
+        totals.advance(AS_OF.replace(day=day))
+    shop.rollup.add_deliveries(delivered(spark, random_events(40, [3, 15], seed=1)))
+
+    def dates_behind(version):
+        found, whole = totals.activity(AS_OF, 10, version), shop.rollup.activity(version)
+        sums = [rows_of(rollup(rows.where(f"event_date < '{AS_OF}'"), totals.keys)) for rows in (found, whole)]
+        assert sums[0] == sums[1]
+        return dates_read(found)
+
+    assert dates_behind(0) == [8, *ring] and dates_behind(1) == [3, 8, *ring]
+    shutil.rmtree(totals.table.folder.path("version=1"))
+    assert dates_behind(0) == list(range(1, 22)) and dates_behind(1) == ring
+    shop.rollup.erase(frame(spark, [(3,)], "user_id BIGINT"))
+    assert dates_behind(1) == list(range(1, 22))
