@@ -18,7 +18,7 @@ from cartcast.operators.labels import SHUFFLE_SEED
 from cartcast.operators.scope import CatalogScope
 from cartcast.operators.selection import Budget
 from cartcast.plans import backfill as backfills
-from cartcast.plans import erasure, maintenance, nights
+from cartcast.plans import erasure, maintenance, nights, reconciliation
 from cartcast.plans import nightly as runs
 from cartcast.plans.day import PredictionDay
 from cartcast.plans.feature_store import FeatureSource, FeatureStore, LogSource
@@ -61,6 +61,7 @@ OPTIONS = {
     "archived": {"nargs": "+", "default": (), "help": "patterns for merged log files that are gone but still count"},
     "replaces": {"nargs": "*", "default": ["*"], "help": "patterns for the merged files to withdraw; all by default"},
     "reopen": {"action": "store_true", "help": "run a closed night on the present data, not on what it had"},
+    "edition": {"type": int, "help": "the number of one of the night's selections, as history lists them"},
     "accounts": {"help": "a Parquet table with a user_id column"},
     "prefilter": {"nargs": "+", "type": int, "help": "the numbers of the gating models; by default as recorded"},
     "ensemble": {"nargs": "+", "type": int, "help": "the numbers of the scoring models; by default as recorded"},
@@ -141,6 +142,15 @@ class Run:
             shop.take_in(self.inputs, self.options.archived)
         return shop
 
+    def night(self) -> nights.Night:
+        return nights.Night(maintenance.StoredShop(self.folder("work")), self.required("day"))
+
+    def report_changes(self, changes: DataFrame) -> None:
+        """Show how a selection has changed, and save the pairs if there is an output folder."""
+        if self.options.output:
+            self.folder("output").write("changes", changes)
+        changes.groupBy("outcome").count().orderBy("outcome").show()
+
     def delivered(self, name: str) -> DataFrame | None:
         folder = Inputs(self.spark, self.options.deliveries) if self.options.deliveries else None
         return folder.table(name) if folder and folder.has(name) else None
@@ -176,15 +186,44 @@ def rescore(run: Run) -> None:
     cascade = replace(recorded.cascade, gate=gate, models=options.ensemble or recorded.cascade.models)
     cascade = run.settings(cascade, "prefilter", "budget", "gate")
     models = run.ensemble(cascade.all_models) if options.models else recorded.ensemble
-    changes = nights.rescore_night(shop, models, options.result, options.day, cascade)
-    if options.output:
-        run.folder("output").write("changes", changes)
-    changes.groupBy("outcome").count().orderBy("outcome").show()
+    run.report_changes(nights.rescore_night(shop, models, options.result, options.day, cascade))
+
+
+@command("work result day edition", "output")
+def restore(run: Run) -> None:
+    """Undo a rescoring or a reopening: publish an earlier edition of a night again."""
+    options, shop = run.options, maintenance.StoredShop(run.folder("work"))
+    run.report_changes(nights.restore_night(shop, options.result, options.day, options.edition))
+
+
+@command("work day", "output")
+def missed(run: Run) -> None:
+    """Sum up the events before a published night that came or were withdrawn after it, and save them by pair."""
+    pairs = nights.missed_events(run.night())
+    if run.options.output:
+        pairs = run.folder("output").save("missed", pairs)
+    kinds = ["was_selected", "is_recent"]
+    pairs.groupBy(*kinds).agg({"*": "count", "gained": "sum", "lost": "sum"}).orderBy(*kinds).show()
 
 
 @command("work")
+def verify(run: Run) -> None:
+    """Hold the rollup against its ledger and the totals against the rollup. Fails if any part differs."""
+    parts = reconciliation.reconcile(maintenance.StoredShop(run.folder("work")))
+    # A part is a date or a behaviour of one of seven tables.
+    if faults := parts.where(parts.verdict != reconciliation.EQUAL).orderBy(*parts.columns).collect():
+        lines = (json.dumps(fault.asDict(), default=str) for fault in faults)
+        raise SystemExit("\n".join(["the stored tables disagree:", *lines]))
+    print("the stored tables agree")
+
+
+@command("work", "day")
 def history(run: Run) -> None:
-    """Print the record of each published night, one line of JSON after its day."""
+    """Print the record of each published night as JSON after its day, or that of each edition of one day's night."""
+    if run.options.day:
+        for number, record in run.night().editions().items():
+            print(number, record.to_json())
+        return
     shop = maintenance.StoredShop(run.folder("work"))
     for night in filter(nights.Night.is_published, (nights.Night(shop, day) for day in shop.days())):
         print(night.as_of, night.record().to_json())

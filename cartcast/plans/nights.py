@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from fractions import Fraction
 from functools import partial
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.concurrency import together
+from cartcast.functions.time import days_before
 from cartcast.operators.events import PAIR
 from cartcast.operators.features import FeatureSettings
 from cartcast.operators.selection import Grid, NothingSelected
@@ -76,6 +77,10 @@ class Night:
             raise FileNotFoundError(f"the night of {self.as_of} has not been published from {self.shop.folder.root}")
         return NightRecord.from_json(self.selections.stamp())
 
+    def editions(self) -> dict[int, NightRecord]:
+        """The record of every selection that it has published and still holds, by number. The last is in force."""
+        return {number: NightRecord.from_json(self.selections.stamp(number)) for number in self.selections.versions()}
+
     def _closed_through(self) -> str:
         return (self.shop.folder.files.read_note(self.shop.folder.path(_CLOSED)) or {}).get("through", "")
 
@@ -152,7 +157,7 @@ def run_night(
         if not shop.catalog.has_applied(catalog_lines, night.record().data.catalog):
             raise ValueError(f"the night of {as_of} is closed; give this catalogue update to the present one")
         catalog_lines = None
-    deliveries = (shop.rollup.add_deliveries, log_lines), (shop.catalog.update, catalog_lines)
+    deliveries = (shop.rollup.add_deliveries, log_lines), (partial(shop.catalog.update, night=as_of), catalog_lines)
     if steps := [partial(apply, lines) for apply, lines in deliveries if lines is not None]:
         night.close_earlier()
         together(shop.folder.spark, *steps)
@@ -196,3 +201,41 @@ def rescore_night(
     night = Night(shop, as_of)
     record, old = night.record(), night.selections.newest()
     return selection_changes(old, night.select(record.data, ensemble, destinations, cascade, record.settings))
+
+
+def restore_night(shop: StoredShop, destinations: Sequence[str], as_of: date, edition: int) -> DataFrame:
+    """Publish one of a night's earlier ``editions`` again, as its newest, and return the ``selection_changes``.
+
+    That undoes a rescoring or a reopening. The edition is made again from its record rather than copied, so accounts
+    that were erased since stay out of it.
+    """
+    night = Night(shop, as_of)
+    editions = night.editions()
+    if edition not in editions:
+        raise ValueError(f"the night of {as_of} has no edition {edition}, only {list(editions)}")
+    record, old = editions[edition], night.selections.newest()
+    data = replace(record.data, rollup=shop.rollup.after_erasures(record.data.rollup))
+    ensemble = night.models.load(record.models)
+    return selection_changes(old, night.select(data, ensemble, destinations, record.cascade, record.settings))
+
+
+def missed_events(night: Night) -> DataFrame:
+    """The pairs whose history before a published night has changed since, to judge whether to reopen it.
+
+    Each has the events that it ``gained`` and ``lost``, the ``last_date`` that changed, whether that ``is_recent``
+    enough to make or unmake a candidate, and whether it ``was_selected``. Only the dates written since are read, and
+    nothing is stored. Erased accounts are left out, as an erasure corrects the night itself.
+    """
+    rollup, record = night.shop.rollup, night.record()
+    dates = [name for name in rollup.changed_dates(record.data.rollup) if name < f"event_date={night.as_of}"]
+    changed = rollup.changes(record.data.rollup, dates).where("cnt <> old_cnt")
+    pairs = changed.groupBy(*PAIR).agg(
+        F.expr("sum(greatest(cnt - old_cnt, 0)) AS gained"),
+        F.expr("sum(greatest(old_cnt - cnt, 0)) AS lost"),
+        F.expr("max(event_date) AS last_date"),
+    )
+    return pairs.join(night.selections.newest(), PAIR, "left").selectExpr(
+        *pairs.columns,
+        f"last_date >= DATE '{days_before(night.as_of, record.settings.candidate_days)}' AS is_recent",
+        "threshold IS NOT NULL AS was_selected",
+    )

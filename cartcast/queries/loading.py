@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartcast.plans.ingest import CatalogDeliveries, EventStore
 from cartcast.plans.maintenance import StoredCatalog, StoredShop, restate_items, roll_candidates
+from cartcast.plans.reconciliation import reconcile
 from cartcast.plans.stored_rollup import StoredRollup
 from cartcast.queries import PREDICTION_DAY
 from cartcast.sources.inputs import Inputs
@@ -46,6 +47,15 @@ def advance_running_totals(
     return shop.all_totals()
 
 
+def reconcile_stored_tables(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
+    """Whether the stored rollup, date by date, and each grain's totals hold just the events that were put into them."""
+    inputs, shop = Inputs(spark, data_dir), StoredShop(scratch(spark))
+    shop.rollup.add_log(inputs)
+    shop.rollup.add_deliveries(inputs.table("log_lines"))
+    shop.advance_totals(as_of)
+    return reconcile(shop)
+
+
 def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalogue after a delivered update, with where each listing came from."""
     inputs, catalog = Inputs(spark, data_dir), StoredCatalog(scratch(spark))

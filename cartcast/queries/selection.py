@@ -68,6 +68,15 @@ def rescore_past_night(spark: SparkSession, data_dir: str, as_of: date = PREDICT
     return nights.rescore_night(shop, ensemble, _results(shop, as_of), as_of, second_half)
 
 
+def events_missed_by_night(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
+    """The pairs whose earlier events came only after the night was published, and whether it chose them."""
+    inputs = Inputs(spark, data_dir)
+    shop, ensemble = _opened_shop(inputs)
+    nights.run_night(shop, ensemble, _results(shop, as_of), as_of)
+    shop.rollup.add_deliveries(inputs.table("log_lines"))
+    return nights.missed_events(nights.Night(shop, as_of))
+
+
 def erase_accounts(spark: SparkSession, data_dir: str, as_of: date = PREDICTION_DAY) -> DataFrame:
     """Every remaining candidate's corrected features, score and fate once a finished night is rid of its crawlers."""
     day, reported = prediction_day(spark, data_dir, as_of), ["i_total", "i_d10_total", "c_total", "c_d10_total"]

@@ -3,18 +3,29 @@
 from dataclasses import replace
 from datetime import date
 from fractions import Fraction
+from pathlib import Path
 
 import pytest
 
 from cartcast.cli import main
 from cartcast.operators.features import FeatureSettings
 from cartcast.operators.selection import NothingSelected
+from cartcast.plans.erasure import erase_accounts
 from cartcast.plans.maintenance import StoredShop, restate_items
 from cartcast.plans.nightly import Cascade
-from cartcast.plans.nights import Night, NightRecord, rescore_night, run_night, select_pairs
+from cartcast.plans.nights import (
+    Night,
+    NightRecord,
+    missed_events,
+    rescore_night,
+    restore_night,
+    run_night,
+    select_pairs,
+)
+from cartcast.sources.inputs import Inputs
 from cartcast.sources.models import Ensemble, load_ensemble
 from tests.faults import Stopped, stop_after_writing
-from tests.shop import AS_OF, data_files, delivered, event, frame, result_pairs, rows_of
+from tests.shop import AS_OF, LOG, data_files, delivered, event, frame, result_pairs, rows_of, write_inputs
 
 CASCADE = Cascade(prefilter=[0], models=[0, 1, 2], gate=1.25, budget=10)
 NEXT_DAY = date(2014, 12, 20)
@@ -135,3 +146,46 @@ def test_the_commands_rescore_from_the_record_and_show_it(spark, nights, capsys)
     records = dict(text.split(" ", 1) for text in capsys.readouterr().out.splitlines())
     cascades = {day: NightRecord.from_json(record).cascade for day, record in records.items()}
     assert cascades == {str(AS_OF): replace(CASCADE, models=[1, 2], gate=1.75), str(NEXT_DAY): CASCADE}
+
+
+def test_repeating_a_failed_night_does_not_undo_a_later_catalogue_update(spark, tiny, folder):
+    shop, models, failing = StoredShop(folder), load_ensemble(tiny), replace(CASCADE, gate=9)
+    shop.take_in(tiny)
+    for day, place, kept in (19, "x", "x"), (20, "y", "y"), (19, "x", "y"), (21, "x", "x"):
+        update = frame(spark, [("update", 1, f"101\t{place}\t10")], "catalog_lines")
+        with pytest.raises(NothingSelected):
+            run_night(shop, models, [], AS_OF.replace(day=day), failing, catalog_lines=update)
+        assert rows_of(shop.catalog.table.newest().where("item_id = 101"), "item_geohash") == [(kept,)]
+
+
+def test_an_earlier_edition_is_restored_but_without_the_accounts_erased_since(spark, nights, capsys):
+    night, result = f"--work {nights.folder.root} --day {AS_OF}", nights.results / str(AS_OF)
+    published = nights.published()
+    nights.run(AS_OF, retrained(nights.models), reopen=True)
+    assert nights.published() != published
+    main(f"restore {night} --edition 1 --result {result}".split(), spark)
+    assert nights.published() == published and "dropped" in capsys.readouterr().out
+    main(f"history {night}".split(), spark)
+    editions = dict(text.split(" ", 1) for text in capsys.readouterr().out.splitlines())
+    assert list(editions) == ["1", "2", "3"] and editions["1"] == editions["3"] != editions["2"]
+
+    erase_accounts(nights.shop, frame(spark, [(5,)], "user_id BIGINT"))
+    changes = restore_night(nights.shop, [result], AS_OF, 2)
+    assert (7, 101) in rows_of(changes.where("outcome = 'added'"), "user_id", "item_id")
+    assert "5\t102" in published and "5\t102" not in nights.published()
+    with pytest.raises(ValueError, match="no edition 9"):
+        restore_night(nights.shop, [result], AS_OF, 9)
+
+
+def test_a_night_tells_which_events_it_missed_from_the_changed_dates_alone(spark, nights, tmp_path):
+    late = [(3, 201, 5, 0, date(2014, 12, 2), False, True), (7, 101, 1, 0, date(2014, 12, 18), True, False)]
+    missed = missed_events(Night(nights.shop, AS_OF))
+    assert rows_of(missed) == late and rows_of(missed_events(Night(nights.shop, NEXT_DAY))) == []
+    read = {Path(path).parent.name for path in missed.inputFiles() if "/rollup/" in path}
+    assert read == {"event_date=2014-12-02", "event_date=2014-12-18"}
+
+    shorter = [row for row in LOG if row[0] != 5]
+    nights.shop.rollup.replace_log(Inputs(spark, write_inputs(tmp_path / "export", behavior_log=shorter)))
+    main(f"missed --work {nights.folder.root} --day {AS_OF} --output {tmp_path}/report".split(), spark)
+    withdrawn = (5, 102, 0, 2, date(2014, 12, 18), True, True)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report/missed")) == sorted([*late, withdrawn])
