@@ -5,17 +5,18 @@ source's words up to its end, divided by the source's target. Sorted by that tim
 give a mix in which every prefix, not only the whole, has the sources in their target proportions.
 
 Planning moves a few numbers per document and no text. Both running sums go in blocks, so a source of any size is
-spread over all tasks, and the table of sources is never collected.
+spread over all tasks, and the table of sources is never collected. The texts then go straight to their range of the
+sorted mix, and those that it does not take are not shuffled at all.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartcast.llm.columns import WORD
-from cartcast.operators.joins import lookup
+from cartcast.operators.joins import fits_broadcast, lookup
 from cartcast.operators.ordered import BLOCK, number_rows, running_sums
 from cartcast.sources.layout import shuffle_partitions
 from cartcast.sources.store import materialize
@@ -25,11 +26,12 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 # A queue is named by an array of its source alone, because such arrays join even where the source is null.
 _ENTRY = ["queue", "draw"]
+_BLOCKS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class Mix:
-    """A planned mix. ``takes`` has a row for each time that an entry is taken, with the words before it."""
+    """A planned mix. ``takes`` has a row for each ``lap`` on which an entry is taken, with the words before it."""
 
     rows: DataFrame
     entries: DataFrame
@@ -51,8 +53,32 @@ class Mix:
         )
 
     def documents(self) -> DataFrame:
-        """The input rows, unchanged, in the mix's order and as often as it takes them."""
-        return lookup(self.rows, self.takes, _ENTRY).orderBy("position").select("row.*")
+        """The input rows, unchanged, in the mix's order and as often as it takes them.
+
+        The mix is cut into blocks of about equally many words. A row goes to its block and learns its position there.
+        """
+        words = (self.takes.agg(F.max("position")).first()[0] or 0) + 1
+        blocks = _BLOCKS_PER_PARTITION * shuffle_partitions(self.rows.sparkSession)
+        takes = self.takes.withColumn(BLOCK, F.expr(f"position div {words // blocks + 1}"))
+        met = _routed(self.rows, takes, blocks).unionByName(takes, allowMissingColumns=True)
+        position = F.max("position").over(Window.partitionBy(BLOCK, "draw", "queue", "lap"))
+        placed = met.repartitionByRange(BLOCK).withColumn("position", position)
+        return placed.where("row IS NOT NULL AND position IS NOT NULL").sortWithinPartitions("position").select("row.*")
+
+
+def _routed(rows: DataFrame, takes: DataFrame, blocks: int) -> DataFrame:
+    """Each row with every ``lap`` and ``block`` that may take it, found without a join on the documents' keys.
+
+    On one lap, a block takes an unbroken run of hashes from a queue. So the runs grow with the sources and the blocks,
+    not with the documents. They are filed in cells of the hash range, so that a row is held against a few only. Should
+    even the runs be too many to broadcast, the rows are shuffled to them.
+    """
+    cell_bits = max(1, blocks.bit_length() - 3)
+    cell = F.xxhash64("queue", F.shiftright("draw.hash", 64 - cell_bits)).alias("cell")
+    ends = F.min("draw.hash").alias("low"), F.max("draw.hash").alias("high")
+    runs = materialize(takes.groupBy(cell, "lap", BLOCK).agg(*ends))
+    offered = lookup(rows.select("*", cell), runs, ["cell"], small=fits_broadcast(runs))
+    return offered.where("draw.hash BETWEEN low AND high").select(*rows.columns, "lap", BLOCK)
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -90,12 +116,12 @@ def _fair_queue(entries: DataFrame, sources: DataFrame, budget: float, max_repea
     timed = (
         lookup(queued, sources.where("target > 0"), ["queue"])
         .withColumn("lap", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
-        .selectExpr(*_ENTRY, "words", "(lap * source_size + queued) / target AS finish")
+        .selectExpr(*_ENTRY, "lap", "words", "(lap * source_size + queued) / target AS finish")
     )
     order = ["finish", *_ENTRY]
     ranged = materialize(timed.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
     served = running_sums(ranged, [], order, {"served": F.col("words")})
-    return served.where(F.col("served") <= budget).selectExpr(*_ENTRY, "served - words AS position")
+    return served.where(F.col("served") <= budget).selectExpr(*_ENTRY, "lap", "served - words AS position")
 
 
 def plan_mix(

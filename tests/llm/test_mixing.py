@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartcast.llm.mixing import plan_mix
 from cartcast.llm.queries import source_mix
+from cartcast.operators.joins import BROADCAST_ROWS_SETTING
 from tests.llm.corpus import ODD_DOCUMENTS, runs_python, table, with_clashing_columns
 
 
@@ -58,6 +59,29 @@ def test_the_plan_depends_on_the_seed_but_not_on_partitions(spark, configure):
     assert mixed(1, 0) == mixed(7, 0) != mixed(2, 1)
 
 
+@pytest.mark.parametrize("broadcast_rows", ["1000", "-1"], ids=["runs-broadcast", "runs-shuffled"])
+def test_a_hot_source_is_spread_evenly_and_in_the_planned_order(spark, configure, as_if_large, broadcast_rows):
+    configure({"spark.sql.shuffle.partitions": "19", BROADCAST_ROWS_SETTING: broadcast_rows})
+    rows = documents({"hot": [n * 7 % 23 for n in range(2000)], "b": range(40), None: [3, 0, 5], "": [2]})
+    rows += [rows[5], rows[5], (None, "w w", "b"), (None, None, "b"), (7, "other words", "hot")]
+    mix = plan_mix(table(spark, rows), (1, 2, 3), share=0.7)
+    planned = mix.rows.join(mix.takes, ["queue", "draw"]).orderBy("position").select("row.*").collect()
+    mixed = mix.documents().withColumn("part", F.spark_partition_id()).collect()
+    assert [row[:-1] for row in mixed] == list(map(tuple, planned))
+
+    words = Counter()
+    for row in mixed:
+        words[row.part] += len(row.text.split())
+    assert len(words) == 19 and max(words.values()) < 2 * words.total() / 19
+
+
+def test_texts_are_shuffled_once_although_the_plan_is_too_large_to_broadcast(spark, configure, folder):
+    configure({BROADCAST_ROWS_SETTING: "200", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    mix = plan_mix(folder.save("documents", table(spark, documents({"a": [3] * 900, "b": [5] * 100}))), (1, 2))
+    plan = mix.documents()._jdf.queryExecution().executedPlan().toString()
+    assert mix.takes.count() > 200 and plan.count(" Exchange ") == plan.count("BroadcastExchange") == 1
+
+
 def test_unnamed_sources_are_left_out_and_ceilings_hold_above_any_budget(spark):
     mix = plan_mix(table(spark, documents({"a": [3, 4], "b": [50], None: [2]})), {"a": 1, None: 1}, 5, max_repeats=2)
     assert by_source(mix.report()) == {"a": [14, 14, 4], "b": [0, 0, 50], None: [4, 4, 2]}
