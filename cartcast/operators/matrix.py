@@ -74,11 +74,15 @@ def select_features(table: DataFrame, grain: Grain, names: Collection[str]) -> D
 
 
 def assemble_matrix(tables: FeatureTables) -> DataFrame:
-    """Attach the other grains' tables to the pair table. Where a table has no row, its features are null, never 0."""
+    """Attach the other grains' tables to the pair table. Where a table has no row, its features are null, never 0.
+
+    Only a table that is marked for it is broadcast. Spark must not choose: it takes an array for a single number, and
+    so a packed table of any size for a small one.
+    """
     matrix = tables[USER_ITEM]
     for grain in _JOIN_ORDER:
         if grain in tables:
-            matrix = lookup(matrix, tables[grain], _ids(tables[grain], grain), "left")
+            matrix = lookup(matrix.hint("merge"), tables[grain], _ids(tables[grain], grain), "left")
     return matrix
 
 

@@ -8,9 +8,10 @@ import pandas as pd
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from cartcast.learning import calibration, nearest, outside, segments, tastes, training
-from cartcast.learning.examples import MISSING, examples, read_trees
+from cartcast.learning.examples import MISSING, examples, learning_tasks, read_trees
 from cartcast.operators.events import PAIR
 from cartcast.operators.scoring import ensemble_mean
 from cartcast.operators.selection import NothingSelected
