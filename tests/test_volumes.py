@@ -44,3 +44,7 @@ def test_packed_tables_are_not_broadcast_for_looking_small(folder):
     tables = stored_tables(folder, FeatureSettings())
     for joined in packed_matrix(tables), feature_vectors(tables, [grain.features[0] for grain in GRAINS]):
         assert "Broadcast" not in plan(joined) and joined.count() == 3
+
+
+def test_nor_are_packed_tables_broadcast_under_other_settings(folder):
+    assert "Broadcast" not in plan(packed_matrix(stored_tables(folder, FeatureSettings(7, 5, 2, 1))))
