@@ -223,6 +223,38 @@ def test_the_search_proposes_exactly_the_best_untouched_items(spark, probes):
     assert rows_of(proposed, "user_id", "place", "item_id") == wanted
 
 
+def search_and_brute_force(spark, users, items, seen, **options):
+    learned = tastes.Tastes(
+        frame(spark, list(enumerate(users)), "user_id BIGINT, taste ARRAY<FLOAT>"),
+        frame(spark, list(enumerate(items)), "item_id BIGINT, taste ARRAY<FLOAT>"),
+    )
+    touched = frame(spark, np.argwhere(seen).tolist(), "user_id BIGINT, item_id BIGINT")
+    ranking = np.argsort(-users.astype(float) @ items.T.astype(float), axis=1)
+    lists = (ranked[~own[ranked]][:4].tolist() for ranked, own in zip(ranking, seen))
+    wanted = [(user, place, item) for user, best in enumerate(lists) for place, item in enumerate(best, start=1)]
+    return rows_of(nearest.propose_items(learned, touched, limit=4, **options), "user_id", "place", "item_id"), wanted
+
+
+def test_users_whom_the_longest_items_settle_are_sent_to_no_cluster(spark):
+    dice = np.random.default_rng(8)
+    users = dice.normal(size=(40, 4)).astype(np.float32)
+    items = dice.normal(size=(40_000, 4)).astype(np.float32)
+    with patch.object(nearest, "cluster_items", side_effect=AssertionError):
+        found, wanted = search_and_brute_force(spark, users, items, dice.random((40, 40_000)) < 0.05)
+    assert found == wanted
+
+
+@pytest.mark.parametrize("probes", [1, 11])
+def test_users_whom_a_short_head_does_not_settle_find_the_rest_in_clusters(spark, probes):
+    dice = np.random.default_rng(9)
+    users = dice.normal(size=(150, 3)).astype(np.float32)
+    items = (dice.normal(size=(120, 3)) * dice.pareto(2, size=(120, 1))).astype(np.float32)
+    seen = dice.random((150, 120)) < 0.2
+    seen[0], seen[1, 2:] = True, True
+    found, wanted = search_and_brute_force(spark, users, items, seen, probes=probes, head_items=20)
+    assert found == wanted
+
+
 def test_on_flat_norms_users_search_few_items_and_find_all_the_best(spark):
     points = np.random.default_rng(7).normal(size=(10_200, 6))
     users, items = np.split((points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32), [200])
