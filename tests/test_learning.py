@@ -62,6 +62,13 @@ def test_trees_read_from_mllib_score_like_mllib_itself(spark):
     np.testing.assert_allclose(rows_of(ensemble_mean(day, ours, PAIR)), theirs, atol=1e-6)
 
 
+def test_a_learning_task_gets_a_bounded_number_of_values_however_wide_the_rows(spark):
+    count, width = 9_000, 1_500
+    labelled = spark.range(count).selectExpr("id", f"array_repeat(0F, {width}) AS features", "int(id % 2) AS label")
+    sizes = [size for _, size in rows_of(examples(labelled).rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == count and max(sizes) * width <= 12_000_000
+
+
 def test_feature_choice_finds_the_features_that_matter(spark):
     chosen = training.choose_features(made_up_day(spark, 1), MANIFEST, sizes=(1, 2, 4), tolerance=0.03, trees=10)
     assert rows_of(chosen, "feature") == [("ui_cart",), ("ui_cart_hours",)]
