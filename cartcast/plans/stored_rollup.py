@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from cartcast.concurrency import together
 from cartcast.operators.events import ROLLUP_KEY, as_activity
 from cartcast.operators.joins import fits_broadcast, lookup
-from cartcast.operators.rollups import MEASURES, measures, merge_rollups, rollup_with_rejects
+from cartcast.operators.rollups import MEASURES, aggregate_in_order, measures, merge_rollups, rollup_with_rejects
 from cartcast.plans import ledger
 from cartcast.plans.ingest import EventStore
 from cartcast.sources.inputs import Inputs
+from cartcast.sources.layout import clustered
 from cartcast.sources.store import TableFolder, materialize, scratch_scope
 from cartcast.sources.versioned import LayeredTable, PartitionedTable, VersionedTable
 
@@ -75,8 +76,9 @@ class StoredRollup:
         return Progress() if stamp is None else Progress(*json.loads(stamp))
 
     def _commit(self, rows: DataFrame, progress: Progress, dates: Collection[str] = ()) -> None:
-        """Make ``rows`` all that there is on their dates and on ``dates``."""
-        self.table.write(max(self.table.versions(), default=-1) + 1, rows, "event_date", json.dumps(progress), dates)
+        """Make ``rows`` all that there is on their dates and on ``dates``. They lie by date, so they are not moved."""
+        version = max(self.table.versions(), default=-1) + 1
+        self.table.write(version, rows, "event_date", json.dumps(progress), dates, gather=False)
 
     def _read_log(self, inputs: Inputs, files: DataFrame, load: int) -> _LogLoad:
         # Spark's reader keeps every file's path on the driver in any case.
@@ -155,7 +157,8 @@ class StoredRollup:
         progress = self.progress(self.version())
         if pending := [load for load in self.deliveries.loads() if load > progress.deliveries]:
             stored, delivered = self.table.read(self.deliveries.dates(pending)), F.col("origin") == DELIVERED
-            upserted = merge_rollups([stored.where(delivered), self._delivered(pending)], _STORED_KEY)
+            merged = merge_rollups([stored.where(delivered), self._delivered(pending)], _STORED_KEY)
+            upserted = clustered(merged, "event_date")
             self._commit(stored.where(~delivered).unionByName(upserted), progress._replace(deliveries=pending[-1]))
 
     def add_deliveries(self, lines: DataFrame) -> None:
@@ -256,7 +259,7 @@ class StoredRollup:
         old = self.activity(since, dates).selectExpr(*ROLLUP_KEY, "cnt AS old_cnt", "0L AS cnt")
         new = self.activity(dates=dates).selectExpr(*ROLLUP_KEY, "0L AS old_cnt", *MEASURES)
         both = new.unionByName(old, allowMissingColumns=True)
-        return both.groupBy(*ROLLUP_KEY).agg(F.sum("old_cnt").alias("old_cnt"), *measures())
+        return aggregate_in_order(both, ROLLUP_KEY, F.sum("old_cnt").alias("old_cnt"), *measures())
 
     def superseded(self) -> list[str]:
         """The folders of events and invalid rows that the present state does not need."""

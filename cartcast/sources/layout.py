@@ -1,7 +1,11 @@
 """How to spread rows over tasks and files."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
+_MIN_ROWS_PER_RANGE, _MAX_ROWS_PER_RANGE = 50_000, 500_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -12,6 +16,16 @@ def task_count(spark: SparkSession, wanted: int) -> int:
     return min(max(wanted, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
 
 
+def in_ranges(rows: DataFrame, *order: str) -> DataFrame:
+    """Shuffle narrow rows into ranges of ``order`` whose number grows with them, so that a task's share does not.
+
+    The rows are counted and sampled first, so they should be cheap to read.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(1, min(count // _MIN_ROWS_PER_RANGE, cores), math.ceil(count / _MAX_ROWS_PER_RANGE))
+    return rows.repartitionByRange(ranges, *order)
+
+
 def clustered(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """Gather equal values into files that are few and evenly large. Spark splits a hot value over several tasks."""
     return rows.hint("rebalance", *columns)

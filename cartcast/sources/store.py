@@ -14,6 +14,8 @@ from cartcast.sources.layout import clustered
 
 FINISHED = "_finished.json"
 REWRITE = "_rewrite_"
+# The compression of tables that grow with the log and are written again and again.
+DENSE = "zstd"
 
 _OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
@@ -71,10 +73,22 @@ class TableFolder:
             raise FileNotFoundError(f"no finished table at {self.path(name)}")
         return self.spark.read.schema(self.schema(name)).parquet(self.path(name))
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None, stamp: str = "") -> None:
-        """Replace the table. A partition column comes last when the table is loaded."""
-        writer = clustered(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.options(**_OPTIONS).parquet(self.path(name), mode="overwrite")
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        stamp: str = "",
+        gather: bool = True,
+        compression: str | None = None,
+    ) -> None:
+        """Replace the table. A partition column comes last when the table is loaded.
+
+        If each task holds rows of only a few partitions already, there is no need to ``gather`` them by a shuffle.
+        """
+        placed = clustered(rows, partition_by) if partition_by and gather else rows
+        writer = placed.write.options(**_OPTIONS)
+        writer.parquet(self.path(name), mode="overwrite", partitionBy=partition_by, compression=compression)
         self._mark(name, rows.schema, stamp)
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None, stamp: str = "") -> DataFrame:

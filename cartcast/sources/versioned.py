@@ -9,7 +9,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartcast.sources.store import TableFolder
+from cartcast.sources.store import DENSE, TableFolder
 
 VERSION = "version"
 
@@ -42,9 +42,11 @@ class VersionedTable:
     def columns(self) -> list[str]:
         return self.folder.schema(self._name(self.versions()[-1])).names
 
-    def write(self, version: int, rows: DataFrame, partition_by: str | None = None, stamp: str = "") -> None:
+    def write(
+        self, version: int, rows: DataFrame, partition_by: str | None = None, stamp: str = "", gather: bool = True
+    ) -> None:
         self.folder.files.make_folder(self.folder.path(self._name(version)))
-        self.folder.write(self._name(version), rows, partition_by, stamp)
+        self.folder.write(self._name(version), rows, partition_by, stamp, gather, DENSE)
 
     def partitions(self, version: int) -> list[str]:
         """The partition folders of a version, as ``column=value``."""
@@ -130,9 +132,10 @@ class PartitionedTable(_PiecewiseTable):
         partition_by: str | None = None,
         stamp: str = "",
         replaced: Collection[str] = (),
+        gather: bool = True,
     ) -> None:
         """Replace the partitions that ``rows`` have, and the ``replaced`` ones even if that leaves them empty."""
-        super().write(version, rows, partition_by, f"{' '.join(replaced)};{stamp}")
+        super().write(version, rows, partition_by, f"{' '.join(replaced)};{stamp}", gather)
         self.folder.files.write_note(self._index_path(version), self._index())
 
     def _folders(self, index: Mapping[str, int]) -> list[str]:

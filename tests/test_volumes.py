@@ -48,3 +48,12 @@ def test_packed_tables_are_not_broadcast_for_looking_small(folder):
 
 def test_nor_are_packed_tables_broadcast_under_other_settings(folder):
     assert "Broadcast" not in plan(packed_matrix(stored_tables(folder, FeatureSettings(7, 5, 2, 1))))
+
+
+def test_a_log_is_shuffled_once_and_stays_in_place_when_lines_are_delivered(spark, tiny, folder, written):
+    rollup = StoredRollup(folder)
+    rollup.add_log(tiny)
+    rollup.add_deliveries(delivered(spark, [event(1, 102, 1, 10, "2014-12-15 10")]))
+    from_log = next(iter(written.values()))
+    assert from_log.count("Exchange") == 1 and "Exchange" not in written[folder.path("rollup/version=0")]
+    assert "Exchange" not in written[folder.path("rollup/version=1")].partition("FileScan")[0]
