@@ -23,7 +23,7 @@ from cartcast.plans.feature_store import FeatureStore
 from cartcast.sources.inputs import SCHEMAS
 from cartcast.sources.layout import clustered
 from cartcast.sources.models import Ensemble
-from cartcast.sources.store import REWRITE, TableFolder, materialize
+from cartcast.sources.store import DENSE, REWRITE, TableFolder, materialize
 from cartcast.sources.text import write_pairs
 
 SURVIVORS = "survivors"
@@ -102,13 +102,14 @@ class CascadeStages:
         return self._folder.ensure(SCORES, lambda: score_models(self.survivors(), models, PAIR), stamp=stamp)
 
     def predictions(self) -> DataFrame:
-        """The same as a row per model and survivor, stored with one partition per model."""
-
-        def unstack() -> DataFrame:
-            return by_model(self.scores(), self.cascade.models)
-
-        stored = self._folder.ensure(PREDICTIONS, unstack, "model_no", self.scored_stamp)
-        return stored.select("model_no", *PAIR, "score")
+        """The same as a row per model and survivor, stored with one partition per model.
+
+        Every task has equally many rows of each model, so it writes them where they are.
+        """
+        if self._folder.stamp(PREDICTIONS) != self.scored_stamp:
+            rows = by_model(self.scores(), self.cascade.models)
+            self._folder.write(PREDICTIONS, rows, "model_no", self.scored_stamp, gather=False, compression=DENSE)
+        return self._folder.load(PREDICTIONS).select("model_no", *PAIR, "score")
 
     def rescore(self, model: int) -> DataFrame:
         """Replace the predictions of one model and return those of all models that have scored these survivors."""

@@ -57,3 +57,10 @@ def test_a_log_is_shuffled_once_and_stays_in_place_when_lines_are_delivered(spar
     from_log = next(iter(written.values()))
     assert from_log.count("Exchange") == 1 and "Exchange" not in written[folder.path("rollup/version=0")]
     assert "Exchange" not in written[folder.path("rollup/version=1")].partition("FileScan")[0]
+
+
+def test_predictions_are_stored_by_model_without_a_shuffle(tiny, folder, written):
+    cascade, features = Cascade(range(3), range(3), gate=0), FeatureStore(folder, AS_OF, LogSource(tiny))
+    stages = CascadeStages(features, load_ensemble(tiny, cascade.models), cascade)
+    assert stages.predictions().count() == 3 * stages.survivors().count() > 0
+    assert "Exchange" not in written[folder.path("predictions")]
