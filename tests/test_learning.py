@@ -69,6 +69,10 @@ def test_a_learning_task_gets_a_bounded_number_of_values_however_wide_the_rows(s
     assert sum(sizes) == count and max(sizes) * width <= 12_000_000
 
 
+def test_the_rows_of_a_learning_task_stop_growing_with_the_day():
+    assert all(rows / learning_tasks(rows, 96) <= 125_000 for rows in (200_000, 2_000_000, 12_000_000))
+
+
 def test_feature_choice_finds_the_features_that_matter(spark):
     chosen = training.choose_features(made_up_day(spark, 1), MANIFEST, sizes=(1, 2, 4), tolerance=0.03, trees=10)
     assert rows_of(chosen, "feature") == [("ui_cart",), ("ui_cart_hours",)]
