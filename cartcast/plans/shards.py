@@ -37,6 +37,8 @@ from cartcast.sources.inputs import Inputs
 from cartcast.sources.store import TableFolder
 
 SHARD = "shard"
+# With no more shards than this, a file per task and shard costs less than shuffling every table again by shard.
+_FEW_SHARDS = 16
 
 PARTIAL_GRAINS = {
     "user": ["user_id"],
@@ -108,7 +110,7 @@ class ShardRollups:
 
         def save(name: str, rows: DataFrame) -> None:
             if shard is None:
-                self.folder.write(name, rows, SHARD, stamp)
+                self.folder.write(name, rows, SHARD, stamp, gather=len(seen) > _FEW_SHARDS)
             else:
                 self.folder.write_partition(name, rows, SHARD, shard, stamp)
 

@@ -64,3 +64,8 @@ def test_predictions_are_stored_by_model_without_a_shuffle(tiny, folder, written
     stages = CascadeStages(features, load_ensemble(tiny, cascade.models), cascade)
     assert stages.predictions().count() == 3 * stages.survivors().count() > 0
     assert "Exchange" not in written[folder.path("predictions")]
+
+
+def test_the_rollups_of_a_few_shards_are_not_shuffled_again_by_shard(tiny, folder, written):
+    ShardRollups(folder).load(tiny, AS_OF)
+    assert not any("REBALANCE" in written[folder.path(grain)] for grain in PARTIAL_GRAINS)
