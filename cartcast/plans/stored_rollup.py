@@ -236,7 +236,7 @@ class StoredRollup:
         """One row per key, telling whether deliveries left it alone, created it or added to it."""
         delivered = f"origin = {DELIVERED}"
         outcome = f"CASE WHEN every({delivered}) THEN 'inserted' WHEN some({delivered}) THEN 'updated' ELSE 'kept' END"
-        return self.table.read().groupBy(*ROLLUP_KEY).agg(*measures(), F.expr(outcome).alias("outcome"))
+        return aggregate_in_order(self.table.read(), ROLLUP_KEY, *measures(), F.expr(outcome).alias("outcome"))
 
     def expected_digests(self) -> DataFrame:
         """Rows that add up to the rollup's ``ledger.daily_digests``, made from the tables beside it alone."""

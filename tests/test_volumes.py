@@ -69,3 +69,10 @@ def test_predictions_are_stored_by_model_without_a_shuffle(tiny, folder, written
 def test_the_rollups_of_a_few_shards_are_not_shuffled_again_by_shard(tiny, folder, written):
     ShardRollups(folder).load(tiny, AS_OF)
     assert not any("REBALANCE" in written[folder.path(grain)] for grain in PARTIAL_GRAINS)
+
+
+def test_no_task_holds_its_whole_share_of_the_stored_rollup_before_the_shuffle(tiny, folder):
+    rollup = StoredRollup(folder)
+    rollup.add_log(tiny)
+    after_shuffle, before_shuffle = plan(rollup.outcomes()).split("Exchange")
+    assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
