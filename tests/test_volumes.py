@@ -76,3 +76,11 @@ def test_no_task_holds_its_whole_share_of_the_stored_rollup_before_the_shuffle(t
     rollup.add_log(tiny)
     after_shuffle, before_shuffle = plan(rollup.outcomes()).split("Exchange")
     assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_a_backfill_adds_up_each_day_s_copies_before_it_moves_them(tiny, folder, written):
+    backfill_pair_features(tiny, folder, AS_OF.replace(day=17), AS_OF)
+    of_pairs = r"HashAggregate\(keys=\[as_of#\d+, user_id#\d+L, item_id#\d+L\], functions=\[partial_"
+    steps = written[folder.path("pair_features")]
+    assert re.search(of_pairs, steps) and not re.search(rf"Exchange.*\n.*{of_pairs}", steps)
+    assert "REBALANCE" not in steps
