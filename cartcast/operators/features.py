@@ -244,9 +244,8 @@ def user_item_features(
     wanted = [name for name in rank_features(settings.candidate_days) if names is None or name in names]
     if not wanted:
         return pairs
-    ranks = user_item_ranks(activity if all_items is None else all_items, as_of, settings.rank_decay)
-    keys = day_keys(activity, PAIR)
-    return pairs.join(ranks.select(*keys, *wanted), keys, "left")
+    ranks = user_item_ranks(activity if all_items is None else all_items, as_of, settings.rank_decay, pairs)
+    return ranks.selectExpr(*pairs.columns, *wanted)
 
 
 def any_behavior_hours(prefix: str) -> str:

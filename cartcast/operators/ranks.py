@@ -39,14 +39,20 @@ def _mean_place(user: Sequence[str], score: str) -> Column:
     return at_or_above - (tied - 1) / 2
 
 
-def user_item_ranks(activity: DataFrame, as_of: date, decay: Decay = STEEP_FIVE_DAYS) -> DataFrame:
+def user_item_ranks(
+    activity: DataFrame, as_of: date, decay: Decay = STEEP_FIVE_DAYS, pairs: DataFrame | None = None
+) -> DataFrame:
     """Rank each user's items by decayed activity, and the carted ones by decayed cart adds. Ties share a mean rank.
 
     The ranks are worked out on each user's distinct scores and joined back. A crawler with millions of items has few
-    distinct scores, so its items are never sorted in one task.
+    distinct scores, so its items are never sorted in one task. With ``pairs``, only those rows get their ranks, and
+    keep their columns.
+
+    Scores and ranks grow with the log, while Spark guesses their size from compressed files, so neither is broadcast.
     """
-    scores = decayed_pair_scores(activity, as_of, decay)
-    user = day_keys(activity, ["user_id"])
+    # A join would add this filter to its own side alone, and the two uses of the scores could not share a shuffle.
+    scores = decayed_pair_scores(activity.where("user_id IS NOT NULL AND item_id IS NOT NULL"), as_of, decay)
+    keys, user = day_keys(activity, PAIR), day_keys(activity, ["user_id"])
     level = [*user, "total_ticks", "cart_ticks"]
     levels = scores.groupBy(*level).agg(F.count("*").alias("pairs"))
     total_rank, cart_rank = rank_features(decay.days)
@@ -55,8 +61,9 @@ def user_item_ranks(activity: DataFrame, as_of: date, decay: Decay = STEEP_FIVE_
         _mean_place(user, "total_ticks").alias(total_rank),
         F.when(F.col("cart_ticks") > 0, _mean_place(user, "cart_ticks")).alias(cart_rank),
     )
-    return lookup(scores, ranked, level).selectExpr(
-        *day_keys(activity, PAIR),
+    wanted = scores if pairs is None else pairs.join(scores.hint("merge"), keys, "left")
+    return lookup(wanted, ranked.hint("merge"), level, "left").selectExpr(
+        *(keys if pairs is None else pairs.columns),
         f"{decay.weight('total_ticks')} AS total_score",
         f"{decay.weight('nullif(cart_ticks, 0)')} AS cart_score",
         total_rank,

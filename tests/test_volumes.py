@@ -84,3 +84,9 @@ def test_a_backfill_adds_up_each_day_s_copies_before_it_moves_them(tiny, folder,
     steps = written[folder.path("pair_features")]
     assert re.search(of_pairs, steps) and not re.search(rf"Exchange.*\n.*{of_pairs}", steps)
     assert "REBALANCE" not in steps
+
+
+def test_a_rebuild_broadcasts_neither_the_ranks_nor_the_scores_behind_them(tiny, folder, written):
+    store = FeatureStore(folder, AS_OF, LogSource(tiny), FeatureSettings(7, 5, 2, 1))
+    assert store.matrix(["ui_d7_total_rank"]).dropna().count() == store.candidates().count() > 0
+    assert "BroadcastHashJoin [user_id" not in written[folder.path("user_item_features/version=1")]
