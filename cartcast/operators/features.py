@@ -186,7 +186,7 @@ def user_features(
     """One row for every user, or for each of the given ``users``."""
     keys = day_keys(activity, ["user_id"])
     days = _ladder_days(activity, as_of, keys, settings).repartition(*keys)
-    wanted = days if users is None else days.join(users, keys, "left_semi")
+    wanted = days if users is None else days.join(users.hint("merge"), keys, "left_semi")
     return _user_family(as_of, settings.decay).only(names).by(wanted, keys)
 
 

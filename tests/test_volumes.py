@@ -10,6 +10,7 @@ from cartcast.operators.features import GRAINS, FeatureSettings
 from cartcast.operators.matrix import feature_vectors, packed_matrix
 from cartcast.plans.backfill import backfill_pair_features
 from cartcast.plans.feature_store import FeatureStore, LogSource
+from cartcast.plans.maintenance import StoredShop
 from cartcast.plans.nightly import Cascade, CascadeStages
 from cartcast.plans.shards import PARTIAL_GRAINS, ShardRollups
 from cartcast.plans.stored_rollup import StoredRollup
@@ -17,6 +18,8 @@ from cartcast.sources.models import load_ensemble
 from tests.shop import AS_OF, delivered, event
 from tests.test_plans import plan
 
+OF_EACH_GRAIN = ["u_view", "i_view", "ui_view", "ui_d5_total_rank", "c_view", "uc_view"]
+
 
 @pytest.fixture
 def written():
@@ -90,3 +93,10 @@ def test_a_rebuild_broadcasts_neither_the_ranks_nor_the_scores_behind_them(tiny,
     store = FeatureStore(folder, AS_OF, LogSource(tiny), FeatureSettings(7, 5, 2, 1))
     assert store.matrix(["ui_d7_total_rank"]).dropna().count() == store.candidates().count() > 0
     assert "BroadcastHashJoin [user_id" not in written[folder.path("user_item_features/version=1")]
+
+
+def test_a_night_broadcasts_nothing_that_grows_with_the_users(tiny, folder, written):
+    shop = StoredShop(folder)
+    shop.take_in(tiny)
+    vectors = shop.features(AS_OF).vectors(OF_EACH_GRAIN)
+    assert not any("BroadcastHashJoin [user_id" in steps for steps in [*written.values(), plan(vectors)])
