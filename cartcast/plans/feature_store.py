@@ -46,6 +46,10 @@ class FeatureSource(ABC):
         """A grain's rows, among them all that events added after revision ``since`` have changed."""
         return self.feature_tables(as_of, names, settings)[grain]
 
+    def carried_over(self, grain: Grain, fingerprint: str, table: KeyedTable) -> DataFrame | None:
+        """A grain's present rows, if they follow from its ``table`` of this revision under an earlier fingerprint."""
+        return None
+
 
 @dataclass(frozen=True)
 class LogSource(FeatureSource):
@@ -80,17 +84,22 @@ class FeatureStore:
         self.settings = settings
         self.stored = {grain: KeyedTable(folder.child(f"{grain.name}_features"), grain.keys) for grain in GRAINS}
         self._source = source
+        self._purpose = f"{as_of};{settings};"
 
     def stamp(self) -> str:
         """Names the day, the settings and the data behind the tables. It ends with the source's revision."""
-        purpose = f"{self.as_of};{self.settings};"
         if self._source:
-            return f"{purpose}{self._source.fingerprint()};{self._source.revision()}"
+            return f"{self._purpose}{self._source.fingerprint()};{self._source.revision()}"
         stored = self.folder.stamp(CANDIDATES)
-        if not stored or not stored.startswith(purpose):
+        if not stored or not stored.startswith(self._purpose):
             raise FileNotFoundError(f"{self.folder.root} holds no features for {self.as_of} with {self.settings}")
         return stored
 
+    def _carried_over(self, grain: Grain, basis: str) -> DataFrame | None:
+        if not basis.startswith(self._purpose):
+            return None
+        return self._source.carried_over(grain, basis.removeprefix(self._purpose), self.stored[grain])
+
     @scratch_scope()
     def _refresh(self, grains: Sequence[Grain], names: Collection[str], stamp: str) -> None:
         def usable_stamp(grain: Grain) -> str:
@@ -103,7 +112,10 @@ class FeatureStore:
         basis, _, revision = stamp.rpartition(";")
         related = {grain: int(since) for grain, (own, _, since) in stale.items() if own == basis}
         behind = {grain: since for grain, since in related.items() if since < int(revision)}
-        anew = self._source.feature_tables(self.as_of, names, self.settings) if len(behind) < len(stale) else {}
+        carried = {grain: self._carried_over(grain, own) for grain, (own, _, at) in stale.items() if at == revision}
+        anew = {grain: rows for grain, rows in carried.items() if rows is not None}
+        if len(behind) + len(anew) < len(stale):
+            anew = {**self._source.feature_tables(self.as_of, names, self.settings), **anew}
 
         def write(grain: Grain) -> None:
             table = self.stored[grain]

@@ -27,7 +27,7 @@ from cartcast.plans.totals import RunningTotals
 from cartcast.sources.inputs import Inputs
 from cartcast.sources.store import TableFolder, materialize, scratch_scope
 from cartcast.sources.text import LINE_KEY
-from cartcast.sources.versioned import VersionedTable
+from cartcast.sources.versioned import KeyedTable, VersionedTable
 
 
 def _update_digest(lines: DataFrame) -> str:
@@ -150,10 +150,18 @@ class ShopSource(FeatureSource):
     def _data(self) -> DataVersions:
         return self.pinned or self.shop.versions()
 
-    def fingerprint(self) -> str:
-        data, erasures = self._data(), self.shop.rollup.settled().erasures
+    def _fingerprint(self, data: DataVersions, erasures: int) -> str:
         return f"{self.shop.folder.root}:{data.log_loads}:{erasures}:{self.shop.catalog.view(data.catalog)[0]}"
 
+    def fingerprint(self) -> str:
+        return self._fingerprint(self._data(), self.shop.rollup.settled().erasures)
+
+    def carried_over(self, grain: Grain, fingerprint: str, table: KeyedTable) -> DataFrame | None:
+        """A user's own features count nobody else's events, so erasures only take rows out of those tables."""
+        data, rollup = self._data(), self.shop.rollup
+        earlier = (self._fingerprint(data, erasures) for erasures in range(rollup.progress().erasures))
+        return rollup.without_erased(table.read()) if "user_id" in grain.keys and fingerprint in earlier else None
+
     def revision(self) -> int:
         return self._data().deliveries
 

@@ -1,7 +1,7 @@
 """The stored daily rollup from which every grain derives, and all the ways in which it changes."""
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -216,6 +216,13 @@ class StoredRollup:
             version += 1
         return version
 
+    def before_erasures(self) -> Iterator[int]:
+        """The earlier versions that differ from the present one by erasures alone, newest first."""
+        kept, version = set(self.table.versions()), self.version()
+        while version - 1 in kept and self.progress(version).erasures > self.progress(version - 1).erasures:
+            version -= 1
+            yield version
+
     def activity(self, version: int | None = None, dates: Collection[str] | None = None) -> DataFrame:
         """The rollup now, or as a version had it but for erased accounts. A key has a row for each of its origins."""
         rows = self.table.read(dates, version).drop("origin")

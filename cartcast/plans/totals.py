@@ -91,6 +91,13 @@ class RunningTotals:
                 break
         return None
 
+    def _only_lose_rows(self, held: _Coverage | None, ring_start: date) -> bool:
+        """Whether the totals are right but for erased accounts, and those have rows of their own."""
+        if held is None or "user_id" not in self.keys:
+            return False
+        earlier = (self._wanted(ring_start, version) for version in self._rollup.before_erasures())
+        return held._replace(ring_start=str(ring_start)) in earlier
+
     def advance(self, ring_start: date) -> None:
         """Make the totals those of the present rollup's days before ``ring_start``."""
         held, wanted = self._held(), self._wanted(ring_start)
@@ -99,6 +106,8 @@ class RunningTotals:
         gains = self._gains(held, wanted) if self._leads_to(held, wanted) else None
         if gains is not None and len(self.table.layers()) < self.compact_every:
             self.table.append(gains, json.dumps(wanted))
+        elif self._only_lose_rows(held, ring_start):
+            self.table.replace(self._rollup.without_erased(self.rows()), json.dumps(wanted))
         else:
             parts = [self._rollup.table.read_from(wanted.partitions)] if gains is None else [self.table.read(), gains]
             self.table.replace(merge_rollups(parts, self.keys), json.dumps(wanted))
@@ -109,8 +118,9 @@ class RunningTotals:
             self.advance(date.fromisoformat(held.ring_start))
 
     def rows(self) -> DataFrame:
-        """The totals with one row per key."""
-        return merge_rollups([self.table.read()], self.keys)
+        """The totals with one row per key, which is how a single layer holds them."""
+        stored = self.table.read()
+        return merge_rollups([stored], self.keys) if len(self.table.layers()) > 1 else stored
 
     def _before(self, ring_start: date, rollup_version: int) -> DataFrame | None:
         """The totals of a version's days before ``ring_start``; None for an earlier one that none of them leads to."""

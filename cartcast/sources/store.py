@@ -93,7 +93,7 @@ class TableFolder:
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None, stamp: str = "") -> DataFrame:
         """Replace the table and return it as stored, with its columns in their given order."""
-        self.write(name, rows, partition_by, stamp)
+        self.write(name, rows, partition_by, stamp, compression=DENSE)
         stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return stored.select(*rows.columns) if partition_by else stored
 

@@ -15,7 +15,7 @@ from cartcast.plans.nightly import Cascade, CascadeStages
 from cartcast.plans.shards import PARTIAL_GRAINS, ShardRollups
 from cartcast.plans.stored_rollup import StoredRollup
 from cartcast.sources.models import load_ensemble
-from tests.shop import AS_OF, delivered, event
+from tests.shop import AS_OF, delivered, event, frame, rows_of
 from tests.test_plans import plan
 
 OF_EACH_GRAIN = ["u_view", "i_view", "ui_view", "ui_d5_total_rank", "c_view", "uc_view"]
@@ -100,3 +100,28 @@ def test_a_night_broadcasts_nothing_that_grows_with_the_users(tiny, folder, writ
     shop.take_in(tiny)
     vectors = shop.features(AS_OF).vectors(OF_EACH_GRAIN)
     assert not any("BroadcastHashJoin [user_id" in steps for steps in [*written.values(), plan(vectors)])
+
+
+def test_an_erasure_filters_the_tables_by_user_and_gives_what_a_fresh_build_would(spark, tiny, folder, written):
+    def matrix(shop):
+        names = ["u_view", "i_view", "ui_view", "ui_d2_total_rank", "c_view", "uc_view"]
+        return rows_of(shop.features(AS_OF, FeatureSettings(2, 2)).matrix(names))
+
+    built, fresh = StoredShop(folder.child("built")), StoredShop(folder.child("fresh"))
+    for shop in built, fresh:
+        shop.take_in(tiny)
+    before = matrix(built)
+    for shop in built, fresh:
+        shop.rollup.erase(frame(spark, [(1,)], "user_id BIGINT"))
+        shop.refresh_totals()
+    assert before != matrix(built) == matrix(fresh)
+    for grain in GRAINS:
+        assert rows_of(built.totals[grain].rows()) == rows_of(fresh.totals[grain].rows())
+        for table in f"totals/{grain.name}", f"as_of={AS_OF}/{grain.name}_features":
+            assert ("Aggregate" in written[built.folder.path(f"{table}/version=2")]) == ("user_id" not in grain.keys)
+
+
+def test_log_rows_are_checked_and_cut_down_before_they_are_shuffled(tiny, folder, written):
+    StoredRollup(folder).add_log(tiny)
+    after_shuffle, before_shuffle = next(iter(written.values())).split("Exchange")
+    assert "RLIKE" in before_shuffle and "RLIKE" not in after_shuffle
