@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartcast.learning import calibration, nearest, outside, segments, tastes, training
 from cartcast.learning.examples import MISSING, examples, learning_tasks, read_trees
+from cartcast.learning.forests import forests_at_once
 from cartcast.operators.events import PAIR
 from cartcast.operators.scoring import ensemble_mean
 from cartcast.operators.selection import NothingSelected
@@ -105,6 +106,25 @@ def test_a_model_depends_on_its_own_seed_and_not_on_the_cluster(spark):
     assert both[0] != both[1] == second[0]
 
 
+def test_forests_on_shared_points_are_those_that_separate_fits_give(spark):
+    day = made_up_day(spark, 1, 12_000)
+    with patch.object(RandomForestRegressor, "fit", side_effect=AssertionError("decodes all rows again")):
+        ensemble, _ = training.train_ensemble(day, MANIFEST, models=2, seed=5)
+    data = examples(day)
+    for number, model in ensemble.models.items():
+        alone = training._forest(data, 2, 5, 5 + number).fit(data.rows).toDebugString
+        assert list(model.trees) == read_trees(alone, lambda _, value: training.SCORE_SPAN * value / 2)
+
+
+def test_a_forest_may_have_a_seed_of_more_than_32_bits(spark):
+    ensemble, _ = training.train_ensemble(made_up_day(spark, 1, 500), MANIFEST, models=2, depth=2, seed=2**31 - 1)
+    assert [len(model.trees) for model in ensemble.models.values()] == [2, 2]
+
+
+def test_fewer_forests_grow_at_a_time_as_the_rows_fill_the_cores():
+    assert [forests_at_once(tasks, cores=12) for tasks in (1, 8, 18, 100)] == [8, 5, 2, 1]
+
+
 def test_retraining_that_selects_nothing_leaves_the_earlier_result(spark, tiny, folder):
     write_pairs(frame(spark, [(1, 2)], "user_id BIGINT, item_id BIGINT"), [folder.root])
     with pytest.raises(NothingSelected):
