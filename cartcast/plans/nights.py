@@ -228,7 +228,7 @@ def missed_events(night: Night) -> DataFrame:
     """
     rollup, record = night.shop.rollup, night.record()
     dates = [name for name in rollup.changed_dates(record.data.rollup) if name < f"event_date={night.as_of}"]
-    changed = rollup.changes(record.data.rollup, dates).where("cnt <> old_cnt")
+    changed = rollup.changes(record.data.rollup, dates, net=True).where("cnt <> old_cnt")
     pairs = changed.groupBy(*PAIR).agg(
         F.expr("sum(greatest(cnt - old_cnt, 0)) AS gained"),
         F.expr("sum(greatest(old_cnt - cnt, 0)) AS lost"),

@@ -1,7 +1,7 @@
 """The stored daily rollup from which every grain derives, and all the ways in which it changes."""
 
 import json
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -261,10 +261,32 @@ class StoredRollup:
         """The ``event_date=...`` partitions that were written or emptied after a version."""
         return sorted({partition for partition, _ in self.table.index(since).items() ^ self.table.index().items()})
 
-    def changes(self, since: int, dates: Collection[str] | None = None) -> DataFrame:
-        """One row per key of that version or the present one: its ``old_cnt``, and its count and times now."""
-        old = self.activity(since, dates).selectExpr(*ROLLUP_KEY, "cnt AS old_cnt", "0L AS cnt")
-        new = self.activity(dates=dates).selectExpr(*ROLLUP_KEY, "0L AS old_cnt", *MEASURES)
+    def unshared(self, these: Mapping[str, int], those: Mapping[str, int]) -> DataFrame:
+        """The rows in ``these`` versions of partitions, less the ones that ``those`` are sure to hold but for erasures.
+
+        Only a log load changes a log file's share, so two versions without one between them differ in delivered rows.
+        """
+        loads = {version: self.progress(version).log_loads for version in {*these.values(), *those.values()}}
+        differing = {name: version for name, version in these.items() if those.get(name) != version}
+        whole = {name: version for name, version in differing.items() if loads.get(those.get(name)) != loads[version]}
+        same_log = self.table.read_from({name: version for name, version in differing.items() if name not in whole})
+        return self.table.read_from(whole).unionByName(same_log.where(F.col("origin") == DELIVERED))
+
+    def changes(self, since: int, dates: Collection[str] | None = None, net: bool = False) -> DataFrame:
+        """One row per key of that version or the present one: its ``old_cnt``, and its count and times now.
+
+        With ``net``, only the ``unshared`` rows are added up, which leaves the difference of the counts as it is.
+        """
+        if net:
+            then, now = (
+                {name: version for name, version in index.items() if dates is None or name in dates}
+                for index in (self.table.index(since), self.table.index())
+            )
+            old, new = self.without_erased(self.unshared(then, now)), self.unshared(now, then)
+        else:
+            old, new = self.activity(since, dates), self.activity(dates=dates)
+        old = old.selectExpr(*ROLLUP_KEY, "cnt AS old_cnt", "0L AS cnt")
+        new = new.selectExpr(*ROLLUP_KEY, "0L AS old_cnt", *MEASURES)
         both = new.unionByName(old, allowMissingColumns=True)
         return aggregate_in_order(both, ROLLUP_KEY, F.sum("old_cnt").alias("old_cnt"), *measures())
 

@@ -125,3 +125,13 @@ def test_log_rows_are_checked_and_cut_down_before_they_are_shuffled(tiny, folder
     StoredRollup(folder).add_log(tiny)
     after_shuffle, before_shuffle = next(iter(written.values())).split("Exchange")
     assert "RLIKE" in before_shuffle and "RLIKE" not in after_shuffle
+
+
+def test_net_changes_after_a_late_delivery_leave_out_the_logged_events(spark, tiny, folder):
+    rollup = StoredRollup(folder)
+    rollup.add_log(tiny)
+    logged = rollup.activity().first()
+    again = event(logged.user_id, logged.item_id, logged.behavior, logged.category_id, f"{logged.event_date} 10")
+    rollup.add_deliveries(delivered(spark, [again]))
+    assert rows_of(rollup.changes(0).where("cnt <> old_cnt"), "old_cnt", "cnt") == [(logged.cnt, logged.cnt + 1)]
+    assert rows_of(rollup.changes(0, net=True), "item_id", "old_cnt", "cnt") == [(logged.item_id, 0, 1)]
