@@ -1,6 +1,6 @@
 """Counts and first and last times per day and behaviour, at each grain."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -42,13 +42,19 @@ def rollup(activity: DataFrame, keys: Sequence[str] = tuple(ROLLUP_KEY)) -> Data
     return activity.groupBy(*keys).agg(*measures())
 
 
+def stored_order(columns: Collection[str]) -> list[str]:
+    """The order in which to store rows with these columns."""
+    return [name for name in _STORED_ORDER if name in columns]
+
+
 def aggregate_in_order(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate by ``keys``, which include ``ROLLUP_KEY``, into sorted ranges that each span few dates.
+    """Aggregate by ``keys`` about as fine as the rows' own, into sorted ranges that each span few dates.
 
     Keys this fine hardly repeat, so combining before the shuffle would only hold a task's whole input in memory. The
     rows are shuffled first instead.
     """
-    return in_ranges(rows, *_STORED_ORDER).groupBy(*keys).agg(*aggregates).sortWithinPartitions(*_STORED_ORDER)
+    order = stored_order(keys)
+    return in_ranges(rows, *order).groupBy(*keys).agg(*aggregates).sortWithinPartitions(*order)
 
 
 def rollup_with_rejects(log: DataFrame, *more_keys: str) -> tuple[DataFrame, DataFrame]:
@@ -86,9 +92,15 @@ def item_rollup(activity: DataFrame, scope: CatalogScope, keys: Sequence[str]) -
     return scope.aggregate_items(activity, keys, *measures()).selectExpr(*keys, "cnt * listings AS cnt", *TIMES)
 
 
-def merge_rollups(parts: Iterable[DataFrame], keys: Sequence[str] = tuple(ROLLUP_KEY)) -> DataFrame:
-    """Combine separately built rollups. A key may occur in any number of them."""
-    return rollup(reduce(DataFrame.unionByName, (part.select(*keys, *MEASURES) for part in parts)), keys)
+def merge_rollups(
+    parts: Iterable[DataFrame], keys: Sequence[str] = tuple(ROLLUP_KEY), in_order: bool = False
+) -> DataFrame:
+    """Combine separately built rollups. A key may occur in any number of them.
+
+    Stored parts whose keys hardly repeat are best merged ``in_order``; see ``aggregate_in_order``.
+    """
+    rows = reduce(DataFrame.unionByName, (part.select(*keys, *MEASURES) for part in parts))
+    return aggregate_in_order(rows, keys, *measures()) if in_order else rollup(rows, keys)
 
 
 def _of_candidates(rolled: DataFrame, keys: Sequence[str], latest: str, start: str) -> DataFrame:

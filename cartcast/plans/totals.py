@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartcast.functions.time import days_before
-from cartcast.operators.features import Grain
+from cartcast.operators.features import USER_ITEM, Grain
 from cartcast.operators.rollups import merge_rollups
 from cartcast.plans.stored_rollup import StoredRollup
 from cartcast.sources.store import TableFolder
@@ -48,6 +48,10 @@ class RunningTotals:
         self._rollup = rollup
         # An event counts for its item only if its category is in the catalogue too.
         self.keys = [*grain.keys, *(["category_id"] if "item_id" in grain.keys else []), "behavior"]
+        self._is_fine = grain is USER_ITEM
+
+    def _merged(self, *parts: DataFrame) -> DataFrame:
+        return merge_rollups(parts, self.keys, in_order=self._is_fine)
 
     def _held(self, version: int | None = None) -> _Coverage | None:
         stamp = self.table.stamp(version)
@@ -76,9 +80,9 @@ class RunningTotals:
 
         A date that has changed adds its new counts less its old ones. Its times can only have moved outward.
         """
-        due = self._rollup.table.read_from(_differing(wanted.partitions, held.partitions))
-        counted = self._rollup.table.read_from(_differing(held.partitions, wanted.partitions))
-        return merge_rollups([due, counted.withColumn("cnt", -F.col("cnt"))], self.keys).where("cnt > 0")
+        due = self._rollup.unshared(wanted.partitions, held.partitions)
+        counted = self._rollup.unshared(held.partitions, wanted.partitions)
+        return self._merged(due, counted.withColumn("cnt", -F.col("cnt"))).where("cnt > 0")
 
     def _recalled(self, wanted: _Coverage) -> DataFrame | None:
         """These totals from the last stored version that leads to them, if any does. Nothing is written."""
@@ -110,7 +114,7 @@ class RunningTotals:
             self.table.replace(self._rollup.without_erased(self.rows()), json.dumps(wanted))
         else:
             parts = [self._rollup.table.read_from(wanted.partitions)] if gains is None else [self.table.read(), gains]
-            self.table.replace(merge_rollups(parts, self.keys), json.dumps(wanted))
+            self.table.replace(self._merged(*parts), json.dumps(wanted))
 
     def refresh(self) -> None:
         """Catch up with the rollup without moving the ring, if there are any totals."""
@@ -120,7 +124,7 @@ class RunningTotals:
     def rows(self) -> DataFrame:
         """The totals with one row per key, which is how a single layer holds them."""
         stored = self.table.read()
-        return merge_rollups([stored], self.keys) if len(self.table.layers()) > 1 else stored
+        return self._merged(stored) if len(self.table.layers()) > 1 else stored
 
     def _before(self, ring_start: date, rollup_version: int) -> DataFrame | None:
         """The totals of a version's days before ``ring_start``; None for an earlier one that none of them leads to."""

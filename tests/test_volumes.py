@@ -6,8 +6,10 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from cartcast.operators.features import GRAINS, FeatureSettings
+from cartcast.operators.events import history_cutoff
+from cartcast.operators.features import GRAINS, USER_ITEM, FeatureSettings
 from cartcast.operators.matrix import feature_vectors, packed_matrix
+from cartcast.operators.rollups import merge_rollups
 from cartcast.plans.backfill import backfill_pair_features
 from cartcast.plans.feature_store import FeatureStore, LogSource
 from cartcast.plans.maintenance import StoredShop
@@ -135,3 +137,19 @@ def test_net_changes_after_a_late_delivery_leave_out_the_logged_events(spark, ti
     rollup.add_deliveries(delivered(spark, [again]))
     assert rows_of(rollup.changes(0).where("cnt <> old_cnt"), "old_cnt", "cnt") == [(logged.cnt, logged.cnt + 1)]
     assert rows_of(rollup.changes(0, net=True), "item_id", "old_cnt", "cnt") == [(logged.item_id, 0, 1)]
+
+
+def test_pair_totals_are_added_up_in_ranges_and_from_the_delivered_rows_of_a_late_date(spark, tiny, folder, written):
+    shop = StoredShop(folder)
+    shop.rollup.add_log(tiny)
+    totals = shop.totals[USER_ITEM]
+    totals.advance(AS_OF)
+    (first_day,) = shop.rollup.activity().selectExpr("min(event_date)").first()
+    shop.rollup.add_deliveries(delivered(spark, [event(1, 102, 1, 10, f"{first_day} 00")]))
+    totals.refresh()
+    expected = merge_rollups([history_cutoff(shop.rollup.activity(), AS_OF)], totals.keys)
+    assert rows_of(totals.rows()) == rows_of(expected)
+    whole, late = (written[folder.path(f"totals/user_item/version={version}")] for version in (1, 2))
+    after_shuffle, before_shuffle = whole.split("Exchange")
+    assert "Sort" in after_shuffle and "Aggregate" not in before_shuffle
+    assert len(re.findall(r"Filter .*origin#\d+L = 0", late)) == late.count("FileScan") == 2
