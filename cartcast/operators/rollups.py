@@ -87,9 +87,13 @@ def category_rollup(activity: DataFrame, scope: CatalogScope, keys: Sequence[str
     return scope.aggregate_categories(activity, keys, *measures()).select(*keys, *MEASURES)
 
 
-def item_rollup(activity: DataFrame, scope: CatalogScope, keys: Sequence[str]) -> DataFrame:
-    """The activity on catalogue items by ``keys``, each event counted once per listing of its item."""
-    return scope.aggregate_items(activity, keys, *measures()).selectExpr(*keys, "cnt * listings AS cnt", *TIMES)
+def item_rollup(activity: DataFrame, scope: CatalogScope, keys: Sequence[str], unique: bool = False) -> DataFrame:
+    """The activity on catalogue items by ``keys``, each event counted once per listing of its item.
+
+    If the keys are ``unique`` in the activity already, there is nothing to add up.
+    """
+    rolled = scope.on_items(activity) if unique else scope.aggregate_items(activity, keys, *measures())
+    return rolled.selectExpr(*keys, "cnt * listings AS cnt", *TIMES)
 
 
 def merge_rollups(

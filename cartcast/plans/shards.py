@@ -30,11 +30,12 @@ from cartcast.operators.rollups import (
     merge_rollups,
     rollup,
     rollup_with_rejects,
+    stored_order,
 )
 from cartcast.operators.scope import CatalogScope
 from cartcast.plans.feature_store import FeatureSource
 from cartcast.sources.inputs import Inputs
-from cartcast.sources.store import TableFolder
+from cartcast.sources.store import DENSE, TableFolder
 
 SHARD = "shard"
 # With no more shards than this, a file per task and shard costs less than shuffling every table again by shard.
@@ -50,7 +51,10 @@ PARTIAL_GRAINS = {
 
 
 def partial_tables(activity: DataFrame, scope: CatalogScope, as_of: date) -> dict[str, DataFrame]:
-    """The daily rollup of each grain and both candidate sets, all per shard. No shard depends on another."""
+    """The daily rollup of each grain and both candidate sets, all per shard. No shard depends on another.
+
+    ``activity`` is the finest rollup: one row per shard and ``ROLLUP_KEY``.
+    """
 
     def keys(grain: str) -> Sequence[str]:
         return [SHARD, *PARTIAL_GRAINS[grain], *DAILY]
@@ -60,7 +64,7 @@ def partial_tables(activity: DataFrame, scope: CatalogScope, as_of: date) -> dic
         "recent_pair": rollup(trailing_window(activity, as_of, CANDIDATE_DAYS), keys("recent_pair")),
         "category": category_rollup(activity, scope, keys("category")),
         "user_category": category_rollup(activity, scope, keys("user_category")),
-        "user_item": item_rollup(activity, scope, keys("user_item")),
+        "user_item": item_rollup(activity, scope, keys("user_item"), unique=True),
         "candidate_pairs": candidate_pairs(activity, scope, as_of, per=[SHARD]),
         "candidate_user_categories": candidate_user_categories(activity, scope, as_of, per=[SHARD]),
     }
@@ -110,7 +114,8 @@ class ShardRollups:
 
         def save(name: str, rows: DataFrame) -> None:
             if shard is None:
-                self.folder.write(name, rows, SHARD, stamp, gather=len(seen) > _FEW_SHARDS)
+                ordered = rows.sortWithinPartitions(SHARD, *stored_order(rows.columns))
+                self.folder.write(name, ordered, SHARD, stamp, gather=len(seen) > _FEW_SHARDS, compression=DENSE)
             else:
                 self.folder.write_partition(name, rows, SHARD, shard, stamp)
 
@@ -133,7 +138,8 @@ class ShardRollups:
 
     def merged(self, grain: str) -> DataFrame:
         """One grain's daily rollup over all shards loaded so far."""
-        return merge_rollups([self.folder.load(grain)], [*PARTIAL_GRAINS[grain], *DAILY])
+        keys = [*PARTIAL_GRAINS[grain], *DAILY]
+        return merge_rollups([self.folder.load(grain)], keys, in_order="user_id" in keys)
 
     def candidate_pairs(self) -> DataFrame:
         return self.folder.load("candidate_pairs").groupBy(*PAIR).agg(F.min("category_id").alias("category_id"))

@@ -153,3 +153,12 @@ def test_pair_totals_are_added_up_in_ranges_and_from_the_delivered_rows_of_a_lat
     after_shuffle, before_shuffle = whole.split("Exchange")
     assert "Sort" in after_shuffle and "Aggregate" not in before_shuffle
     assert len(re.findall(r"Filter .*origin#\d+L = 0", late)) == late.count("FileScan") == 2
+
+
+def test_shards_keep_their_finest_rollup_in_place_and_are_merged_in_ranges(tiny, folder, written):
+    shards = ShardRollups(folder)
+    shards.load(tiny, AS_OF)
+    assert not re.search(r"Exchange \w+partitioning\(.*user_id", written[folder.path("user_item")])
+    for grain in "user", "recent_pair", "user_category", "user_item":
+        after_shuffle, before_shuffle = plan(shards.merged(grain)).split("Exchange")
+        assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
