@@ -86,7 +86,9 @@ class EventStore:
         """
         earlier = self.loads()
         load = max(earlier, default=0) + 1
-        parsed = materialize(screen(parse_log_lines(self._unseen(distinct_lines(lines), earlier))))
+        screened = screen(parse_log_lines(self._unseen(distinct_lines(lines), earlier)))
+        # Only the quarantine needs a line's text.
+        parsed = materialize(screened.withColumn("line_text", F.when(F.col("status") != OK, F.col("line_text"))))
         if earlier and parsed.isEmpty():
             return
         together(

@@ -14,7 +14,6 @@ from cartcast.operators.rollups import MEASURES, aggregate_in_order, measures, m
 from cartcast.plans import ledger
 from cartcast.plans.ingest import EventStore
 from cartcast.sources.inputs import Inputs
-from cartcast.sources.layout import clustered
 from cartcast.sources.store import TableFolder, materialize, scratch_scope
 from cartcast.sources.versioned import LayeredTable, PartitionedTable, VersionedTable
 
@@ -157,8 +156,7 @@ class StoredRollup:
         progress = self.progress(self.version())
         if pending := [load for load in self.deliveries.loads() if load > progress.deliveries]:
             stored, delivered = self.table.read(self.deliveries.dates(pending)), F.col("origin") == DELIVERED
-            merged = merge_rollups([stored.where(delivered), self._delivered(pending)], _STORED_KEY)
-            upserted = clustered(merged, "event_date")
+            upserted = merge_rollups([stored.where(delivered), self._delivered(pending)], _STORED_KEY, in_order=True)
             self._commit(stored.where(~delivered).unionByName(upserted), progress._replace(deliveries=pending[-1]))
 
     def add_deliveries(self, lines: DataFrame) -> None:

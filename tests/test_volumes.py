@@ -162,3 +162,11 @@ def test_shards_keep_their_finest_rollup_in_place_and_are_merged_in_ranges(tiny,
     for grain in "user", "recent_pair", "user_category", "user_item":
         after_shuffle, before_shuffle = plan(shards.merged(grain)).split("Exchange")
         assert "Aggregate" in after_shuffle and "Aggregate" not in before_shuffle
+
+
+def test_delivered_events_are_shuffled_once_on_their_way_into_the_rollup(spark, tiny, folder, written):
+    rollup = StoredRollup(folder)
+    rollup.add_log(tiny)
+    rollup.add_deliveries(delivered(spark, [event(9, 102, 1, 10, "2014-12-15 10")] * 2))
+    assert written[folder.path("rollup/version=1")].count("Exchange") == 1
+    assert rows_of(rollup.changes(0).where("cnt <> old_cnt"), "user_id", "cnt") == [(9, 2)]
