@@ -17,12 +17,12 @@ from cartcast.functions.behavior import BEHAVIORS
 from cartcast.functions.decay import STEEP_FIVE_DAYS, TEN_DAYS, Decay
 from cartcast.functions.time import dated_before, days_before, in_window
 from cartcast.operators.candidates import CANDIDATE_DAYS
-from cartcast.operators.events import DAILY, IDS, PAIR, USER_CATEGORY, history_cutoff, trailing_window
+from cartcast.operators.events import DAILY, IDS, PAIR, ROLLUP_KEY, USER_CATEGORY, history_cutoff, trailing_window
 from cartcast.operators.families import Family, conversion, decay_ladder, decayed, profile, recency
 from cartcast.operators.ranks import rank_features, user_item_ranks
 from cartcast.operators.replay import day_keys
 from cartcast.operators.rollups import rollup
-from cartcast.operators.scope import CatalogScope
+from cartcast.operators.scope import KNOWN_LISTINGS, CatalogScope
 from cartcast.sources.store import materialize
 
 Names = Collection[str] | None
@@ -167,7 +167,8 @@ def shared_history(
     Only ranks tell unlisted items apart, so before their window those need no id.
     """
     unranked = dated_before(days_before(first_day, settings.candidate_days))
-    return materialize(rollup(fold_old_days(scope.forget_unlisted(activity, unranked), first_day, settings)))
+    folded = fold_old_days(scope.forget_unlisted(activity, unranked), first_day, settings)
+    return materialize(rollup(folded, [name for name in (*ROLLUP_KEY, KNOWN_LISTINGS) if name in folded.columns]))
 
 
 def _ladder_days(activity: DataFrame, as_of: date, keys: Sequence[str], settings: FeatureSettings) -> DataFrame:

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from cartcast.operators.joins import fits_broadcast, lookup
 
+# An item's listings, or null if it has none, in rows for which this scope has looked them up already.
+KNOWN_LISTINGS = "known_listings"
+
 
 class CatalogScope:
     """The categories and items of a catalogue, ready to be joined to activity.
@@ -39,15 +42,19 @@ class CatalogScope:
     def forget_unlisted(self, rows: DataFrame, condition: str) -> DataFrame:
         """Blank the id of an unlisted item in the rows that meet ``condition``, so that they aggregate into few.
 
+        All rows get their ``KNOWN_LISTINGS``, which spares each later ``on_items`` its own broadcast of the items.
         It is not worth a shuffle of its own, so with a catalogue too large to broadcast the rows stay as they are.
         """
         if not self._items_fit:
             return rows
         item_id = F.expr(f"if(listings IS NULL AND {condition}, NULL, item_id)")
-        return self.with_listings(rows, "left").withColumn("item_id", item_id).select(*rows.columns)
+        blanked = self.with_listings(rows, "left").withColumn("item_id", item_id)
+        return blanked.selectExpr(*rows.columns, f"listings AS {KNOWN_LISTINGS}")
 
     def on_items(self, rows: DataFrame) -> DataFrame:
         """The rows whose category and item each occur somewhere in the catalogue, with ``listings``."""
+        if KNOWN_LISTINGS in rows.columns:
+            return self.in_categories(rows.withColumnRenamed(KNOWN_LISTINGS, "listings").where("listings IS NOT NULL"))
         return self.with_listings(self.in_categories(rows))
 
     def aggregate_categories(self, activity: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:

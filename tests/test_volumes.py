@@ -170,3 +170,13 @@ def test_delivered_events_are_shuffled_once_on_their_way_into_the_rollup(spark,
     rollup.add_deliveries(delivered(spark, [event(9, 102, 1, 10, "2014-12-15 10")] * 2))
     assert written[folder.path("rollup/version=1")].count("Exchange") == 1
     assert rows_of(rollup.changes(0).where("cnt <> old_cnt"), "user_id", "cnt") == [(9, 2)]
+
+
+def growing_broadcasts(plans):
+    """The first key of each broadcast join, unless it is the category."""
+    return re.findall(r"BroadcastHashJoin \[(user_id|item_id)", "\n".join(plans))
+
+
+def test_features_from_the_log_broadcast_the_items_once(tiny, folder, written):
+    vectors = FeatureStore(folder, AS_OF, LogSource(tiny)).vectors(OF_EACH_GRAIN)
+    assert growing_broadcasts([*written.values(), plan(vectors)]) == ["item_id"]
