@@ -180,3 +180,14 @@ def growing_broadcasts(plans):
 def test_features_from_the_log_broadcast_the_items_once(tiny, folder, written):
     vectors = FeatureStore(folder, AS_OF, LogSource(tiny)).vectors(OF_EACH_GRAIN)
     assert growing_broadcasts([*written.values(), plan(vectors)]) == ["item_id"]
+
+
+@pytest.fixture
+def ungated(tiny, folder):
+    cascade = Cascade(range(3), range(3), gate=0)
+    return CascadeStages(FeatureStore(folder, AS_OF, LogSource(tiny)), load_ensemble(tiny, cascade.models), cascade)
+
+
+def test_the_first_scoring_stage_broadcasts_the_items_once_and_no_users(ungated, written):
+    assert not ungated.prefilter_scores().isEmpty()
+    assert growing_broadcasts(written.values()) == ["item_id"]
