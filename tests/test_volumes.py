@@ -191,3 +191,8 @@ def ungated(tiny, folder):
 def test_the_first_scoring_stage_broadcasts_the_items_once_and_no_users(ungated, written):
     assert not ungated.prefilter_scores().isEmpty()
     assert growing_broadcasts(written.values()) == ["item_id"]
+
+
+def test_the_second_scoring_stage_broadcasts_the_items_once_and_no_users(ungated, written):
+    assert not ungated.predictions().isEmpty()
+    assert growing_broadcasts(written.values()) == ["item_id"]
