@@ -11,6 +11,14 @@ from cartcast.operators.joins import fits_broadcast, lookup
 KNOWN_LISTINGS = "known_listings"
 
 
+def _counted_lookup(rows: DataFrame, table: DataFrame, key: str, how: str, fits: bool) -> DataFrame:
+    """Broadcast a ``table`` that ``fits`` by its count, and shuffle any other.
+
+    Spark must not choose: it goes by the catalogue's compressed files, and would collect the table for every join.
+    """
+    return lookup(rows, table if fits else table.hint("merge"), [key], how, fits)
+
+
 class CatalogScope:
     """The categories and items of a catalogue, ready to be joined to activity.
 
@@ -37,7 +45,7 @@ class CatalogScope:
 
     def with_listings(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The rows whose item occurs in the catalogue, with its number of ``listings``."""
-        return lookup(rows, self.listings, ["item_id"], how, self._items_fit)
+        return _counted_lookup(rows, self.listings, "item_id", how, self._items_fit)
 
     def forget_unlisted(self, rows: DataFrame, condition: str) -> DataFrame:
         """Blank the id of an unlisted item in the rows that meet ``condition``, so that they aggregate into few.

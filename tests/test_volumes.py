@@ -8,6 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from cartcast.operators.events import history_cutoff
 from cartcast.operators.features import GRAINS, USER_ITEM, FeatureSettings
+from cartcast.operators.joins import BROADCAST_ROWS_SETTING
 from cartcast.operators.matrix import feature_vectors, packed_matrix
 from cartcast.operators.rollups import merge_rollups
 from cartcast.plans.backfill import backfill_pair_features
@@ -196,3 +197,17 @@ def test_the_first_scoring_stage_broadcasts_the_items_once_and_no_users(ungated,
 def test_the_second_scoring_stage_broadcasts_the_items_once_and_no_users(ungated, written):
     assert not ungated.predictions().isEmpty()
     assert growing_broadcasts(written.values()) == ["item_id"]
+
+
+def built_anew(stages, inputs):
+    features = FeatureStore(stages.features.folder.child("anew"), AS_OF, LogSource(inputs))
+    return CascadeStages(features, stages.ensemble, stages.cascade)
+
+
+def test_the_first_scoring_stage_does_not_broadcast_items_beyond_the_row_limit(tiny, ungated, written, configure):
+    expected = rows_of(ungated.prefilter_scores())
+    written.clear()
+    configure({BROADCAST_ROWS_SETTING: str(tiny.catalog.count() - 1)})
+    assert rows_of(built_anew(ungated, tiny).prefilter_scores()) == expected != []
+    assert growing_broadcasts(written.values()) == []
+    assert any("BroadcastHashJoin [category_id" in steps for steps in written.values())
