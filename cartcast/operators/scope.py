@@ -36,12 +36,12 @@ class CatalogScope:
 
     def in_categories(self, rows: DataFrame) -> DataFrame:
         """The rows whose category occurs in the catalogue, whether or not their item does."""
-        return lookup(rows, self.categories, ["category_id"], "left_semi", self._categories_fit)
+        return _counted_lookup(rows, self.categories, "category_id", "left_semi", self._categories_fit)
 
     def flag_categories(self, rows: DataFrame) -> DataFrame:
         """All rows, with ``in_category`` telling whether their category occurs in the catalogue."""
         flags = self.categories.withColumn("in_category", F.lit(True))
-        return lookup(rows, flags, ["category_id"], "left", self._categories_fit).fillna({"in_category": False})
+        return _counted_lookup(rows, flags, "category_id", "left", self._categories_fit).fillna({"in_category": False})
 
     def with_listings(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """The rows whose item occurs in the catalogue, with its number of ``listings``."""

@@ -11,6 +11,7 @@ from cartcast.operators.features import GRAINS, USER_ITEM, FeatureSettings
 from cartcast.operators.joins import BROADCAST_ROWS_SETTING
 from cartcast.operators.matrix import feature_vectors, packed_matrix
 from cartcast.operators.rollups import merge_rollups
+from cartcast.operators.scope import CatalogScope
 from cartcast.plans.backfill import backfill_pair_features
 from cartcast.plans.feature_store import FeatureStore, LogSource
 from cartcast.plans.maintenance import StoredShop
@@ -211,3 +212,18 @@ def test_the_first_scoring_stage_does_not_broadcast_items_beyond_the_row_limit(t
     assert rows_of(built_anew(ungated, tiny).prefilter_scores()) == expected != []
     assert growing_broadcasts(written.values()) == []
     assert any("BroadcastHashJoin [category_id" in steps for steps in written.values())
+
+
+def test_the_second_scoring_stage_broadcasts_nothing_beyond_the_row_limit(tiny, ungated, written, configure):
+    expected = rows_of(ungated.predictions())
+    written.clear()
+    configure({BROADCAST_ROWS_SETTING: "1"})
+    assert rows_of(built_anew(ungated, tiny).predictions()) == expected != []
+    assert [path for path, steps in written.items() if "BroadcastExchange" in steps] == []
+
+
+def test_categories_beyond_the_row_limit_are_flagged_without_a_broadcast(spark, tiny, configure):
+    configure({BROADCAST_ROWS_SETTING: "1"})
+    flagged = CatalogScope(tiny.catalog).flag_categories(frame(spark, [(10,), (30,), (None,)], "category_id BIGINT"))
+    assert "BroadcastExchange" not in plan(flagged)
+    assert dict(flagged.collect()) == {10: True, 30: False, None: False}
